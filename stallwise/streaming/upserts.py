@@ -1,0 +1,64 @@
+"""A keyed Parquet table that a stream keeps up to date by writing only the rows that changed."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stallwise.operators.frames import derive, union_all
+from stallwise.sources import files
+
+# Every 16th batch also takes in the 15 before it, every 256th the 255 before it, and so on. Reading
+# then opens a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
+MERGE_FACTOR = 16
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """Folders named ``<first batch>-<last batch>``; the newest row of each key is the current one.
+
+    A batch that is run again sees only earlier batches and writes the same folder, so it counts once.
+    """
+
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current rows, or those before a batch; None if nothing has been written."""
+        return self._newest_rows(self._spans(before))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        width = 1
+        while (batch_id + 1) % (width * MERGE_FACTOR) == 0:
+            width *= MERGE_FACTOR
+        first = batch_id + 1 - width
+        absorbed = self._newest_rows([span for span in self._spans(batch_id) if span[0] >= first])
+        if absorbed is not None:
+            rows = union_all([rows, absorbed.join(rows, list(self.keys), "left_anti")])
+        derive(rows, _batch=f"{batch_id}L").write.parquet(self._path(first, batch_id), mode="overwrite")
+
+    def _path(self, first: int, last: int) -> str:
+        return f"{self.folder}/{first:010d}-{last:010d}"
+
+    def _spans(self, before: int | None) -> list[tuple[int, int]]:
+        """The fewest complete folders that cover all batches, newest first."""
+        names = (re.fullmatch(r"(\d+)-(\d+)", name) for name in files.list_names(self.spark, self.folder))
+        spans = []
+        for last, first in sorted(((int(name[2]), int(name[1])) for name in names if name), reverse=True):
+            if (before is None or last < before) and files.exists(self.spark, f"{self._path(first, last)}/_SUCCESS"):
+                spans.append((first, last))
+                before = first
+        return spans
+
+    def _newest_rows(self, spans: list[tuple[int, int]]) -> DataFrame | None:
+        if not spans:
+            return None
+        rows = self.spark.read.parquet(*(self._path(*span) for span in spans))
+        if len(spans) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)"
+            rows = derive(rows, _age=age).where("_age = 1")
+        return rows.drop("_batch", "_age")
