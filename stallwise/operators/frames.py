@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})
+    named = {name: f"{expression} AS {name}" for name, expression in columns.items()}
+    if named.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *named.values())
+    return rows.selectExpr(*({name: name for name in rows.columns} | named).values())
 
 
 def summarize(rows: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
@@ -51,3 +54,9 @@ def mark_matched(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: st
     """Add a boolean ``flag``: does any of ``others``, which may repeat, agree with the row in ``on``?"""
     values = others.selectExpr(*on, f"true AS {flag}").distinct()
     return lookup(rows, values, on).fillna({flag: False})
+
+
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two frames with the same columns hold the same rows, each as often."""
+    signed = union_all([derive(left, _sign="1"), derive(right, _sign="-1")])
+    return summarize(signed, *left.columns, _surplus="sum(_sign)").where("_surplus <> 0").isEmpty()
