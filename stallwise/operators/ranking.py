@@ -32,14 +32,9 @@ def rank_rows(rows: DataFrame, value: str, tie_break: str, tiles: int | None = N
     return ranked.rows.selectExpr(*rows.columns, "coalesce(_opens_tie, _tie_opened) AS rank", *tile)
 
 
-def highest_id(table: DataFrame, key: str) -> Column:
-    """The highest ``key`` in ``table`` as a scalar subquery; 0 if it is empty."""
-    return table.selectExpr(f"coalesce(max({key}), 0)").scalar()
-
-
-def with_new_ids(rows: DataFrame, table: DataFrame, key: str, order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Add ``key``: consecutive ids that continue those of ``table``, the same however rows are partitioned."""
-    return number_rows(rows, order).withColumn(key, highest_id(table, key) + F.col("position")).drop("position")
+def with_new_ids(rows: DataFrame, key: str, last_id: Column, order: Sequence[str]) -> DataFrame:
+    """Add ``key``: consecutive ids that follow ``last_id``, the same however the rows are partitioned."""
+    return number_rows(rows, order).withColumn(key, last_id + F.col("position")).drop("position")
 
 
 def _tile(rows_ahead: str, row_count: int, tiles: int) -> str:

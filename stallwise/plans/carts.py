@@ -12,7 +12,7 @@ from stallwise.functions.conditions import SUCCEEDED, first_match
 from stallwise.operators.changes import update_from_feed
 from stallwise.operators.frames import derive, lookup, mark_known, summarize, union_all
 from stallwise.operators.levels import fold_levels
-from stallwise.operators.ranking import number_rows, with_new_ids
+from stallwise.operators.ranking import number_rows
 from stallwise.plans.job import Applied, run_step
 from stallwise.session import checkpoint
 from stallwise.sources.store import Source, Store
@@ -110,13 +110,13 @@ def apply_to_carts(store: Store, applied: DataFrame) -> Applied:
         is_new="false",
     )
     inserted = derive(
-        with_new_ids(net.where("seq IS NOT NULL AND level > 0"), store["cart_item"], "cart_item_id"),
+        store.with_new_ids("cart_item", net.where("seq IS NOT NULL AND level > 0")),
         quantity="level",
         added_at="ts",
         is_new="true",
     )
     lines = union_all([kept, inserted]).select(*store["cart_item"].columns, "is_new")
-    return Applied(touch_carts(store.replace("cart_item", lines), applied), lines)
+    return Applied(touch_carts(store.replace("cart_item", kept).append("cart_item", inserted), applied), lines)
 
 
 def touch_carts(store: Store, requests: DataFrame) -> Store:

@@ -11,7 +11,6 @@ from stallwise.functions.conditions import SUCCEEDED
 from stallwise.functions.money import wide_or_zero
 from stallwise.functions.times import DEFAULT_RUN_TIME, instant
 from stallwise.operators.frames import derive, mark_known, summarize
-from stallwise.operators.ranking import highest_id
 from stallwise.plans.carts import change_carts
 from stallwise.plans.checkout import check_out
 from stallwise.plans.dispatch import dispatch
@@ -32,7 +31,7 @@ def order_lifecycle(
     """
     before = Store.open(spark, source)
     after, new_orders = run_step(run_journeys, spark, before, target, run_time=run_time)
-    raised = after["notification"].where(F.col("notification_id") > highest_id(before["notification"], "notification_id"))
+    raised = after["notification"].where(F.col("notification_id") > before.last_id("notification"))
     line_counts = summarize(after["cart_item"], "cart_id", lines="count(*)").join(after["cart"], "cart_id")
 
     users = mark_known(after["shop_user"].select("user_id"), before["shop_user"], "user_id", "was_stored")

@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.messages import ORDER_PLACED_NOTICE, order_numbers_in
-from stallwise.operators.changes import delete_where
 from stallwise.operators.frames import derive, lookup, mark_matched
-from stallwise.operators.ranking import with_new_ids
 from stallwise.plans.job import Applied, run_step
 from stallwise.sources.store import Source, Store
 
@@ -34,12 +32,12 @@ def announce_orders(store: Store) -> Applied:
 
 def purge_withdrawn(store: Store) -> Applied:
     marked = mark_withdrawn(store["notification"], store["request_log"])
-    return Applied(store.replace("notification", delete_where(marked, "deleted")), marked)
+    return Applied(store.remove("notification", marked.where("deleted"), "notification_id"), marked)
 
 
 def notify(store: Store, notices: DataFrame, order: Sequence[str] = ("seq",)) -> Applied:
     """Append unread notifications from ``user_id``, ``event_type``, ``message`` and ``notified_at``."""
-    numbered = with_new_ids(notices, store["notification"], "notification_id", order)
+    numbered = store.with_new_ids("notification", notices, order)
     return Applied(store.append("notification", derive(numbered, timestamp="notified_at")), numbered)
 
 

@@ -82,7 +82,7 @@ def move_stock(store: Store, cap: int | None = None) -> Applied:
 
 def count_stock(store: Store) -> Applied:
     """Whether a count applies does not depend on the level, so a window does here what needs a fold elsewhere."""
-    requests = with_stock(store, store.requests("set_stock"))
+    requests = store.requests("set_stock").join(stock_levels(store), "product_id", "left")
     judged = derive(requests, outcome=first_match("applied", **_UNUSABLE, negative_stock="quantity < 0"))
     decisions = (
         Timeline.of(judged, ["product_id"])
@@ -106,8 +106,9 @@ def top_up_stock(store: Store, floor: int, run_time: datetime) -> Applied:
 
 
 def with_stock(store: Store, requests: DataFrame) -> DataFrame:
-    """Add the stored ``stock_quantity``; null for an unknown product."""
-    return requests.join(stock_levels(store), "product_id", "left")
+    """Add the stored ``stock_quantity``, in 64 bits to calculate with; null for an unknown product."""
+    levels = store["product"].selectExpr("product_id", "bigint(stock_quantity) AS stock_quantity")
+    return requests.join(levels, "product_id", "left")
 
 
 def decide_stock(requests: DataFrame, cap: int | None = None) -> DataFrame:

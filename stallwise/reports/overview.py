@@ -7,21 +7,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.conditions import LIVE_ORDER
-from stallwise.operators.frames import derive, union_all
+from stallwise.operators.frames import union_all
 from stallwise.schema import STORED_TABLES
 from stallwise.sources.store import Source, Store
 
 CURRENCY_SIGN = "₹"
 
 
-def table_row_counts(spark: SparkSession, source: Source, expected: Mapping[str, int] | None = None) -> DataFrame:
-    """The row count of every stored table, to confirm a load; beside the ``expected`` counts if given."""
+def table_row_counts(spark: SparkSession, source: Source, expected_from: str | None = None) -> DataFrame:
+    """The row count of every stored table, to confirm a load; beside those of the folder ``expected_from`` if given."""
     store = Store.open(spark, source)
     counts = measure_frames({name: store[name] for name in STORED_TABLES}, "table_name").drop("column_count")
-    if not expected:
+    if expected_from is None:
         return counts
-    branches = " ".join(f"WHEN '{name}' THEN {expected[name]:d}L" for name in STORED_TABLES if name in expected)
-    return derive(counts, expected=f"CASE table_name {branches} END")
+    return counts.join(table_row_counts(spark, expected_from).withColumnRenamed("row_count", "expected"), "table_name")
 
 
 def kpi_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED, one_of
 from stallwise.operators.changes import fill_defaults
-from stallwise.operators.frames import union_all
+from stallwise.operators.frames import lookup, union_all
+from stallwise.operators.ranking import with_new_ids
 from stallwise.schema import REQUEST_LOG, STORED_TABLES, TABLES, request_columns
 from stallwise.session import run_concurrently, split_skewed_joins
 from stallwise.sources import files
@@ -36,16 +37,23 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Store:
-    """The tables as of one snapshot, plus changes that are not saved yet. Changing one gives a new one."""
+    """The tables as of one snapshot, plus changes that are not saved yet. Changing one gives a new one.
+
+    Besides the ``paths``, a snapshot keeps the schemas of ``widened`` tables, the ``runs`` that must not be
+    repeated, and the ``last_ids`` of tables that have lost rows, so that an id is never issued twice.
+    """
 
     spark: SparkSession
     folder: str
     version: int
     paths: Mapping[str, list[str]]
     widened: Mapping[str, str] = field(default_factory=dict)
-    runs: tuple[str, ...] = ()
+    runs: Sequence[str] = ()
+    last_ids: Mapping[str, int] = field(default_factory=dict)
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
+    ever_appended: Mapping[str, Sequence[DataFrame]] = field(default_factory=dict)
+    shrunk: frozenset[str] = frozenset()
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Store:
@@ -56,8 +64,7 @@ class Store:
         folder = files.qualified(spark, str(source))
         version = _latest_version(spark, folder)
         if version:
-            snapshot = json.loads(files.read_text(spark, _snapshot_path(folder, version)))
-            return cls(spark, folder, version, snapshot["paths"], snapshot["widened"], tuple(snapshot["runs"]))
+            return cls(spark, folder, version, **json.loads(files.read_text(spark, _snapshot_path(folder, version))))
         return cls(spark, folder, 0, {name: [f"{folder}/{name}.parquet"] for name in (*STORED_TABLES, REQUEST_LOG.name)})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -103,9 +110,23 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> Store:
         """Add rows to a table. Omitted columns take their defaults and extra ones are ignored."""
         added = fill_defaults(rows, TABLES[name])
-        if name in self.appended:
-            added = union_all([self.appended[name], added])
-        return replace(self, appended={**self.appended, name: added})
+        return replace(
+            self,
+            appended={**self.appended, name: union_all([self.appended[name], added]) if name in self.appended else added},
+            ever_appended={**self.ever_appended, name: (*self.ever_appended.get(name, ()), added)},
+        )
+
+    def remove(self, name: str, gone: DataFrame, on: str) -> Store:
+        """Drop the rows of a table whose ``on`` column occurs in ``gone``."""
+        return replace(self.replace(name, lookup(self[name], gone, on, "left_anti")), shrunk=self.shrunk | {name})
+
+    def last_id(self, name: str) -> Column:
+        """The highest id that the table has ever had, as a scalar subquery; 0 if it has had none."""
+        return self._last_id(name).scalar()
+
+    def with_new_ids(self, name: str, rows: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+        """Give rows the table's next ids, in ``order``."""
+        return with_new_ids(rows, TABLES[name].key, self.last_id(name), order)
 
     def record(self, decisions: DataFrame) -> Store:
         """Note each request's ``outcome``, so that it is never handled again, and keep the rejected ones."""
@@ -123,6 +144,7 @@ class Store:
         data = f"{target}/data/{version:08d}-{uuid.uuid4().hex}"
         changed = [name for name in TABLES if name in self.replaced or name in self.appended]
         schemas = run_concurrently(self.spark, (partial(self._write, name, f"{data}/{name}") for name in changed))
+        highest = run_concurrently(self.spark, (self._last_id(name).first for name in self.shrunk))
 
         paths = {name: [] if name in self.replaced else list(self.paths_of(name)) for name in TABLES}
         widened = {name: ddl for name, ddl in self.widened.items() if name not in self.replaced}
@@ -130,12 +152,18 @@ class Store:
             paths[name].append(f"{data}/{name}")
             if ddl != TABLES[name].ddl:
                 widened[name] = ddl
-        snapshot = json.dumps({"paths": paths, "widened": widened, "runs": self.runs}, indent=1)
+        last_ids = {**self.last_ids, **{name: row[0] for name, row in zip(self.shrunk, highest)}}
+        snapshot = {"paths": paths, "widened": widened, "runs": self.runs, "last_ids": last_ids}
         try:
-            files.create_text(self.spark, _snapshot_path(target, version), snapshot)
+            files.create_text(self.spark, _snapshot_path(target, version), json.dumps(snapshot, indent=1))
         except FileExistsError as error:
             raise ConcurrentChange(f"{target} got snapshot {version} from another job") from error
-        return Store(self.spark, target, version, paths, widened, self.runs)
+        return Store(self.spark, target, version, **snapshot)
+
+    def _last_id(self, name: str) -> DataFrame:
+        key = TABLES[name].key
+        ids = union_all(rows.selectExpr(key) for rows in (self._read(name), *self.ever_appended.get(name, ())))
+        return ids.selectExpr(f"coalesce(greatest(max({key}), {self.last_ids.get(name, 'NULL')}), 0)")
 
     def _read(self, name: str) -> DataFrame:
         paths = self.paths_of(name)

@@ -34,7 +34,7 @@ def checked_out_lines(spark: SparkSession, target: str) -> DataFrame:
     return _lines(spark, target).read().where("seq IS NOT NULL")
 
 
-def remaining_cart_items(spark: SparkSession, source: Source, target: str) -> DataFrame:
+def remaining_cart_items(spark: SparkSession, target: str, source: Source) -> DataFrame:
     """The cart lines that no checkout has taken so far."""
     return Store.open(spark, source)["cart_item"].join(checked_out_lines(spark, target), "cart_item_id", "left_anti")
 
