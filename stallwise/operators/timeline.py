@@ -126,16 +126,9 @@ class Timeline:
         per_key = summarize(
             sample, "_point.key", cuts=f"filter(array_sort(collect_list(_point)), (cut, i) -> (i + 1) % {stride} = 0)"
         )
-        found = (
-            per_key.selectExpr("array_sort(flatten(collect_list(cuts))) AS cuts")
-            .selectExpr("size(cuts) AS number", "to_json(cuts) AS text")
-            .first()
-        )
-        if found.number == 0:
-            return self
-        cuts = F.from_json(F.lit(found.text), ArrayType(located.schema["_point"].dataType))
-        sliced = located.withColumn(SLICE, _slice_of(F.col("_point"), cuts, found.number)).drop("_point")
-        return replace(self, sliced=sliced, is_cut=True)
+        in_order = "array_sort(flatten(collect_list(cuts)))"
+        cuts = per_key.selectExpr(f"transform({in_order}, cut -> to_json(cut))").first()[0]
+        return replace(self, sliced=_assign_slices(located, cuts), is_cut=True) if cuts else self
 
 
 def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], order: str = "seq", **measures: Measure) -> DataFrame:
@@ -158,18 +151,25 @@ def _over_earlier(measure: Measure, value: str, window: str) -> str:
     return f"{measure.over_window.format(value=value)} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def _slice_of(point: Column, cuts: Column, cut_count: int) -> Column:
-    """Binary search: count the cuts below ``point``, then see whether a neighbouring cut has its key."""
-    steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(cut_count.bit_length())))})")
-
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) < point, below + step).otherwise(below)
+def _assign_slices(located: DataFrame, cuts: list[str]) -> DataFrame:
+    """Count the cuts below each ``_point`` by binary search, then see whether a neighbouring cut has its key.
 
-    def number(below: Column) -> Column:
-        return (
-            F.when(F.get(cuts, below - 1)["key"] == point["key"], 2 * below)
-            .when(F.get(cuts, below)["key"] == point["key"], 2 * below + 1)
-            .otherwise(0)
-        )
-
-    return F.aggregate(steps, F.lit(0), advance, number)
+    The search is unrolled, one projection per halving, so that it compiles. Exploding the result from a
+    one-element array keeps the optimiser from inlining all of them into a filter on the slice.
+    """
+    array_type = ArrayType(located.schema["_point"].dataType)
+    point, below = F.col("_point"), F.col("_below")
+
+    def as_array(listed: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(listed)}]"), array_type)
+
+    rows = derive(located, _below="0")
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        pivot = F.get(as_array(cuts[step - 1 :: 2 * step]), below)
+        rows = rows.withColumn("_below", 2 * below + F.when(pivot < point, 1).otherwise(0))
+    number = (
+        F.when(F.get(as_array(cuts), below - 1)["key"] == point["key"], 2 * below)
+        .when(F.get(as_array(cuts), below)["key"] == point["key"], 2 * below + 1)
+        .otherwise(0)
+    )
+    return rows.withColumn(SLICE, F.explode(F.array(number))).drop("_point", "_below")

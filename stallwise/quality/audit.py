@@ -12,7 +12,7 @@ from stallwise.functions.money import totals_disagree
 from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.reports.measures import order_totals
 from stallwise.schema import STORED_TABLES, TABLES
-from stallwise.session import run_concurrently, work_folder
+from stallwise.session import checkpoint, run_concurrently, work_folder
 from stallwise.sources.store import Source, Store
 
 
@@ -57,9 +57,10 @@ def constraint_breaches(store: Store, name: str) -> DataFrame:
         stored.select(link.name).distinct().join(store[link.parent], link.name, "left_anti") for link in table.foreign_keys
     ]
     rows = derive(stored, _broken=any_of(unfit(field, field.name) for field in table.fields))
-    for values in bad_values:
-        joined = lookup(rows, derive(values, _listed="true"), values.columns)
-        rows = derive(joined, _broken="_broken OR _listed IS NOT NULL").drop("_listed")
+    for values in map(checkpoint, bad_values):
+        if not values.isEmpty():
+            joined = lookup(rows, derive(values, _listed="true"), values.columns)
+            rows = derive(joined, _broken="_broken OR _listed IS NOT NULL").drop("_listed")
     return rows.where("_broken").select(*table.columns)
 
 

@@ -316,7 +316,7 @@ REQUEST_KINDS = {
     "set_total": ("order_id", "amount"),
     "stock_delta": ("product_id", "quantity"),
     "set_stock": ("product_id", "quantity"),
-    "set_price": ("product_id", "amount", "actor"),
+    "set_price": ("product_id", "amount"),
     "delete_user": ("user_id",),
     "delete_seller": ("seller_id",),
     "delete_category": ("category_id",),
@@ -347,5 +347,5 @@ SUCCESS_OUTCOMES = ("accepted", "applied", "settled", "deleted", "available", "u
 
 def request_columns(*kinds: str) -> list[str]:
     """The log columns needed to handle these kinds, in the log's order."""
-    used = {"seq", "ts", "kind"}.union(*(REQUEST_KINDS[kind] for kind in kinds))
+    used = {"seq", "ts", "kind", "actor"}.union(*(REQUEST_KINDS[kind] for kind in kinds))
     return [name for name in REQUEST_LOG.columns if name in used]

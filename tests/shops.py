@@ -218,7 +218,7 @@ def _request(dice: _Dice, kind: str, number: int) -> dict:
         "comment": dice.choice([None, "", "Fine\n🙂"]),
         "payload": _payload(dice),
     }
-    used = REQUEST_KINDS.get(kind, ("user_id",))
+    used = ("actor", *REQUEST_KINDS.get(kind, ("user_id",)))
     return {"seq": 7 * number + 1, "ts": dice.time(), "kind": kind} | {name: values.get(name) for name in used}
 
 
