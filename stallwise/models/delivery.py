@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.times import days_between, instant, utc_date
-from stallwise.operators.frames import derive, lookup, summarize
+from stallwise.operators.frames import broadcast_if_small, derive, summarize
 from stallwise.session import checkpoint
 from stallwise.sources.store import Source, Store
 
@@ -35,9 +35,9 @@ def predict_delivery_days(spark: SparkSession, source: Source, cutoff: datetime
     past, future = (derive(rows, estimate=f"{typical!r}D") for rows in (past, shipments.where(f"NOT {is_past}")))
     for feature in FEATURES:
         effect = f"approx_percentile(actual_days - estimate, 0.5) * count(*) / (count(*) + {PRIOR_DELIVERIES})"
-        effects = checkpoint(summarize(past, feature, effect=effect))
+        effects = broadcast_if_small(summarize(past, feature, effect=effect))
         past, future = (
-            derive(lookup(rows, effects, feature), estimate="estimate + coalesce(effect, 0)").drop("effect")
+            derive(rows.join(effects, feature, "left"), estimate="estimate + coalesce(effect, 0)").drop("effect")
             for rows in (past, future)
         )
     return future.selectExpr("shipment_id", "courier_name", "actual_days", "greatest(estimate, 0) AS predicted_days")

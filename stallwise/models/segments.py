@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.functions.money import wide
 from stallwise.operators.frames import derive, summarize
 from stallwise.reports.measures import spend_of_every_customer
-from stallwise.session import checkpoint
+from stallwise.session import checkpoint, run_concurrently
 from stallwise.sources.store import Source, Store
 
 _AXES = {"frequency": "log1p(total_orders)", "spend": "log1p(lifetime_value)"}
@@ -17,6 +19,9 @@ _AXES = {"frequency": "log1p(total_orders)", "spend": "log1p(lifetime_value)"}
 # Customers are pooled into grid cells this many standard deviations wide before clustering.
 CELL_WIDTH = 0.01
 
+# One start can waste a centre on an outlier or leave it empty, so the best of several is kept.
+RESTARTS = 4
+
 
 def cluster_customers(spark: SparkSession, source: Source, segments: int = 4) -> DataFrame:
     """Give every customer one of ``segments`` k-means segments, numbered from the highest mean spend.
@@ -61,5 +66,7 @@ def _centres(customers: DataFrame, wanted: int) -> list[tuple[float, float]]:
         if points.count() <= wanted:
             return [(row.frequency, row.spend) for row in points.collect()] or [(0.0, 0.0)]
     features = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
-    model = KMeans(k=wanted, weightCol="weight", initSteps=5, seed=0).fit(features)
-    return sorted((float(frequency), float(spend)) for frequency, spend in model.clusterCenters())
+    attempts = (KMeans(k=wanted, weightCol="weight", tol=CELL_WIDTH, seed=seed) for seed in range(RESTARTS))
+    models = run_concurrently(customers.sparkSession, (partial(attempt.fit, features) for attempt in attempts))
+    best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
+    return sorted((float(frequency), float(spend)) for frequency, spend in best.clusterCenters())

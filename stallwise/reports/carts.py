@@ -1,4 +1,4 @@
-"""Reports on carts. Contents are valued at current prices, and stock is not checked."""
+"""Reports on carts. Contents are valued at current prices."""
 
 from __future__ import annotations
 
@@ -59,6 +59,18 @@ def cart_item_counts(spark: SparkSession, source: Source, cart_id: int | None =
     )
 
 
+def cart_shortfalls(spark: SparkSession, source: Source, user_id: int | None = None) -> DataFrame:
+    """Where a cart holds more of a product than is in stock, so that its owner can be warned before checkout."""
+    store = Store.open(spark, source)
+    return (
+        summarize(store["cart_item"], "cart_id", "product_id", wanted="sum(quantity)")
+        .join(store["product"], "product_id")
+        .where("wanted > stock_quantity")
+        .join(only(store["cart"], user_id=user_id), "cart_id")
+        .select("user_id", "cart_id", "product_id", "product_name", "wanted", "stock_quantity")
+    )
+
+
 def cart_abandonment(spark: SparkSession, source: Source, once_per_order: bool = True) -> DataFrame:
     """Customers with goods left in their cart, most valuable first, beside their latest order date.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.functions.money import ratio, wide, wide_or_zero
+from stallwise.functions.money import percentage, ratio, wide, wide_or_zero
+from stallwise.functions.times import month_label, utc_month
 from stallwise.operators.frames import derive, only, summarize
 from stallwise.operators.ranking import rank_rows
 from stallwise.reports.measures import cart_contents, customer_spend, live_orders, spend_of_every_customer
@@ -74,6 +75,26 @@ def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     return per_segment.orderBy("avg_orders_per_customer", ascending=False)
 
 
+def customer_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the customers who first bought in a UTC month, how many bought again in each later month.
+
+    Orders are reduced to one row per customer and month first, so the windows span at most the calendar.
+    """
+    active = live_orders(Store.open(spark, source)).selectExpr("user_id", f"{utc_month('order_date')} AS month")
+    dated = derive(active.distinct(), first_month="min(month) OVER (PARTITION BY user_id)")
+    share = percentage("customers", "max(customers) OVER (PARTITION BY first_month)")
+    return (
+        summarize(dated, "first_month", "month", customers="count(*)")
+        .selectExpr(
+            f"{month_label('first_month')} AS cohort",
+            "int(months_between(month, first_month)) AS months_later",
+            "customers",
+            f"{share} AS percentage",
+        )
+        .orderBy("cohort", "months_later")
+    )
+
+
 def customer_dashboard(spark: SparkSession, source: Source, user_id: int | None = None) -> DataFrame:
     """One row per customer: order count, the newest order with a payment and a shipment, cart and reviews."""
     store = Store.open(spark, source)

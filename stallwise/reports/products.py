@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.conditions import LIVE_ORDER
 from stallwise.functions.money import LINE_TOTAL, ratio, wide
+from stallwise.functions.times import DEFAULT_AS_OF, instant
 from stallwise.operators.frames import only, summarize
 from stallwise.reports.measures import LOW_STOCK_THRESHOLD, lines_of_orders
 from stallwise.reports.views import catalog_rows
@@ -36,6 +39,22 @@ def low_stock(spark: SparkSession, source: Source, threshold: int = LOW_STOCK_TH
     )
 
 
+def stock_cover(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """How many days each product's stock lasts at the pace of the ``days`` before ``as_of``, shortest first.
+
+    A fixed low-stock threshold flags slow sellers and misses fast ones. Products that sold nothing are left out.
+    """
+    store = Store.open(spark, source)
+    recent = f"{LIVE_ORDER} AND order_date >= {instant(as_of - timedelta(days))} AND order_date < {instant(as_of)}"
+    pace = summarize(lines_of_orders(store, recent), "product_id", units_sold="sum(quantity)")
+    cover = ratio(f"{days:d}L * stock_quantity", "units_sold", precision=20, places=1)
+    return (
+        pace.join(store["product"], "product_id")
+        .selectExpr("product_id", "product_name", "stock_quantity", "units_sold", f"{cover} AS days_of_cover")
+        .orderBy("days_of_cover", "product_id")
+    )
+
+
 def products_never_ordered(spark: SparkSession, source: Source) -> DataFrame:
     """Products that appear in no order, not even a cancelled one."""
     store = Store.open(spark, source)

@@ -61,6 +61,12 @@ def attach(spark: SparkSession, source: Source) -> Store:
     return store
 
 
+def run_sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
+    """Answer an ad hoc Spark SQL query over the store's tables, views and functions."""
+    attach(spark, source)
+    return spark.sql(statement)
+
+
 def _register_views_and_functions(store: Store) -> None:
     for view in VIEWS:
         view(store.spark, store)

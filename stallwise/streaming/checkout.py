@@ -18,6 +18,7 @@ from stallwise.session import checkpoint, run_concurrently, work_folder
 from stallwise.sources.store import Source, Store
 from stallwise.streaming.revising import ledger, reopen, run_on_requests
 from stallwise.streaming.runner import Feed
+from stallwise.streaming.scope import Scope
 from stallwise.streaming.upserts import UpsertTable
 
 
@@ -41,7 +42,7 @@ def remaining_cart_items(spark: SparkSession, target: str, source: Source) -> Da
 
 def _lines(spark: SparkSession, target: str) -> UpsertTable:
     """Cart lines that were sold at some time; ``seq`` is null for one that went back into its cart."""
-    return UpsertTable(spark, f"{target}/lines", ["cart_item_id"])
+    return UpsertTable(spark, f"{target}/lines", ["cart_id", "cart_item_id"])
 
 
 def _inventory(spark: SparkSession, target: str) -> UpsertTable:
@@ -57,9 +58,11 @@ def _check_out_batch(store: Store, target: str, batch: DataFrame, batch_id: int)
         decisions, sold = _decide(store, requests)
         changed_lines, sales = sold, _sales(sold)
     else:
-        taken = lines.read(batch_id).where("seq IS NOT NULL")
+        scope = Scope.of(store, requests)
+        store = scope.narrow(store)
+        taken = scope.filter(lines.read(batch_id)).where("seq IS NOT NULL")
         returned = checkpoint(lookup(taken, undone, "seq", "left_semi"))
-        standing = _add_up(inventory.read(batch_id), _sales(returned, sign=-1))
+        standing = _add_up(scope.filter(inventory.read(batch_id)), _sales(returned, sign=-1))
         rewound = _after_sales(store, standing, taken.join(returned, "cart_item_id", "left_anti"))
         decisions, sold = _decide(rewound, requests)
         changed_lines = union_all([sold, returned.join(sold, "cart_item_id", "left_anti").drop("seq", "ts")])

@@ -22,6 +22,7 @@ from stallwise.schema import request_columns
 from stallwise.session import checkpoint, run_concurrently
 from stallwise.sources.store import Store, empty_table
 from stallwise.streaming.runner import Feed
+from stallwise.streaming.scope import Scope
 from stallwise.streaming.upserts import UpsertTable
 
 
@@ -103,14 +104,15 @@ def _from_first_of(decided: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _revise(rule: KeyedRule, store: Store, target: str, state: UpsertTable, batch: DataFrame, batch_id: int) -> None:
-    decided, current = ledger(store.spark, target), state.read(batch_id)
+    decided = ledger(store.spark, target)
     requests, undone = reopen(decided.read(batch_id), batch, rule.keys)
-    attached, earlier = rule.attach(store, requests), None
-    if undone is not None:
-        earlier = checkpoint(_rewound(rule, current.join(requests.select(*rule.keys).distinct(), list(rule.keys)), undone))
-        resumed = earlier.selectExpr(*rule.keys, *(f"{name} AS _resumed_{name}" for name in rule.carried))
-        openings = {name: f"coalesce(_resumed_{name}, {name})" for name in rule.carried}
-        attached = derive(lookup(attached, resumed, rule.keys), **openings).select(*attached.columns)
+    if undone is None:
+        attached, earlier = rule.attach(store, requests), None
+    else:
+        scope = Scope.of(store, requests)
+        touched = scope.filter(state.read(batch_id)).join(requests.select(*rule.keys).distinct(), list(rule.keys))
+        earlier = checkpoint(_rewound(rule, touched, undone))
+        attached = _resumed(rule, rule.attach(scope.narrow(store), requests), earlier)
 
     decisions = checkpoint(rule.decide(attached))
     advanced = _advanced(rule, earlier, decisions)
@@ -137,6 +139,13 @@ def _rewound(rule: KeyedRule, current: DataFrame, undone: DataFrame) -> DataFram
     )
 
 
+def _resumed(rule: KeyedRule, attached: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Let each key that has a state row open from it rather than from the stored values."""
+    resumed = earlier.selectExpr(*rule.keys, *(f"{name} AS _resumed_{name}" for name in rule.carried))
+    openings = {name: f"coalesce(_resumed_{name}, {name})" for name in rule.carried}
+    return derive(lookup(attached, resumed, rule.keys), **openings).select(*attached.columns)
+
+
 def _advanced(rule: KeyedRule, earlier: DataFrame | None, decisions: DataFrame) -> DataFrame:
     """The new state rows of the keys that the decisions touch."""
     progress = summarize(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
+from copy import deepcopy
 from decimal import Decimal
 
 from stallwise.functions.times import DEFAULT_RUN_TIME
@@ -46,8 +47,9 @@ def new_ratings(shop: SerialShop) -> Expected:
 
 
 def delete_outcomes(shop: SerialShop) -> Expected:
-    handled = shop.run(*DELETES_FROM)
-    return handled, [r | {"target_id": r[TABLES[DELETES_FROM[r["kind"]]].key]} for r in handled]
+    handled = deepcopy(shop).run(*DELETES_FROM)
+    refused = [request for request in handled if request["outcome"] != "deleted"]
+    return refused, [r | {"target_id": r[TABLES[DELETES_FROM[r["kind"]]].key]} for r in handled]
 
 
 def removed_rows(shop: SerialShop) -> Expected:

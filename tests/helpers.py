@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -72,13 +73,16 @@ def assert_recorded(store: Store, handled: list[dict]) -> None:
     assert_same_rows(rejected, refusals, [*request_columns(*known), "reason"])
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, folder: str, ordered: bool = True) -> None:
-    """Same columns, types and rows as the statement gives in DuckDB; the same order too if it has one."""
+def run_in_duckdb(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SOURCE_TABLES:
             connection.read_parquet(str(Path(folder) / f"{name}.parquet")).create_view(name)
-        expected = connection.sql(statement).to_arrow_table()
-    actual = frame.toArrow()
+        return connection.sql(statement).to_arrow_table()
+
+
+def assert_matches_sql(frame: DataFrame, statement: str, folder: str, ordered: bool = True) -> None:
+    """Same columns, types and rows as the statement gives in DuckDB; the same order too if it has one."""
+    actual, expected = frame.toArrow(), run_in_duckdb(statement, folder)
     types = [[(field.name, re.sub(r", tz=.*\]", "]", str(field.type))) for field in table.schema] for table in (actual, expected)]
     assert types[0] == types[1]
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), frame.columns)

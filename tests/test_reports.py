@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 
 from stallwise.plain_sql import statements
-from stallwise.reports import carts, customers, orders, overview, products, reviews, sales, sellers
+from stallwise.plans.dispatch import dispatch_shipments
+from stallwise.plans.prices import audit_price_changes
+from stallwise.reports import carts, customers, logs, orders, overview, products, reviews, sales, sellers
 from stallwise.reports.publish import REPORT_PACK, publish_reports
 from tests import shops
 from tests.helpers import assert_matches_sql, values
@@ -90,6 +92,18 @@ def test_row_counts_can_be_set_beside_expected_ones(spark, corner_shop):
     assert ("product", 10, 10) in rows
 
 
+def test_the_logs_show_what_jobs_have_done(spark, tmp_path):
+    asked = shops.requests(*(("set_price", {"product_id": 1, "amount": amount}) for amount in (600, 599, 599, 0)))
+    shop = shops.write(shops.corner_shop() | {"request_log": asked}, tmp_path)
+    audit_price_changes(spark, shop, shop)
+    dispatch_shipments(spark, shop, shop)
+
+    assert values(logs.latest_price_changes(spark, shop), "audit_id", "price_change_amount") == [(2, -1), (1, 1)]
+    assert values(logs.request_outcome_mix(spark, shop), "percentage") == [75, 25]
+    unread = logs.user_notifications(spark, shop, user_id=3, unread_only=True)
+    assert values(unread, "message") == ["Your order #3 has been dispatched. Tracking: PARCEL3"]
+
+
 def test_publishing_twice_leaves_each_report_once(spark, crowded_shop, corner_shop, tmp_path):
     publish_reports(spark, corner_shop, str(tmp_path))
     sizes = {name: size for name, *size in values(publish_reports(spark, crowded_shop, str(tmp_path)))}

@@ -9,7 +9,7 @@ import pytest
 
 from stallwise import Store
 from stallwise.plans.checkout import place_orders
-from stallwise.plans.deletes import delete_restrict
+from stallwise.plans.deletes import delete_cascade
 from stallwise.plans.dispatch import dispatch_shipments
 from stallwise.plans.notifications import notify_order_placed
 from stallwise.plans.prices import reprice_category
@@ -75,7 +75,7 @@ def test_the_id_of_a_deleted_order_is_not_issued_again(spark, tmp_path):
     del tables["payment"][4], tables["shipment"][4]
     checkout = ("checkout", {"user_id": 1, "payment_method": "upi", "courier_name": "Van"})
     shop = shop_asked(tmp_path, ("delete_order", {"order_id": 5}), checkout, tables=tables)
-    assert values(delete_restrict(spark, shop, shop), "outcome") == ["deleted"]
+    assert ("shop_order", 5, 1) in values(delete_cascade(spark, shop, shop))
     assert values(place_orders(spark, shop, shop), "order_id", "total_amount") == [(6, 1697)]
 
 
