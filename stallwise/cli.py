@@ -54,7 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("source", help="folder of a store, or of <table>.parquet files")
         command.add_argument("--requests", help="take the request log from this Parquet file or folder")
-        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+        command.add_argument(
+            "--output", help="write the result to this new Parquet folder instead of showing its start"
+        )
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser

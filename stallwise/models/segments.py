@@ -59,7 +59,9 @@ def _standardised(customers: DataFrame) -> DataFrame:
 def _centres(customers: DataFrame, wanted: int) -> list[tuple[float, float]]:
     """Where the grid leaves too few cells, the distinct points themselves are clustered."""
     cells = derive(customers, **{f"{axis}_cell": f"floor({axis} / {CELL_WIDTH})" for axis in _AXES})
-    pooled = summarize(cells, "frequency_cell", "spend_cell", frequency="avg(frequency)", spend="avg(spend)", weight="count(*)")
+    pooled = summarize(
+        cells, "frequency_cell", "spend_cell", frequency="avg(frequency)", spend="avg(spend)", weight="count(*)"
+    )
     points = checkpoint(pooled.orderBy("frequency_cell", "spend_cell"))
     if points.count() <= wanted:
         points = checkpoint(summarize(customers, *_AXES, weight="count(*)").orderBy(*_AXES))

@@ -131,7 +131,9 @@ class Timeline:
         return replace(self, sliced=_assign_slices(located, cuts), is_cut=True) if cuts else self
 
 
-def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], order: str = "seq", **measures: Measure) -> DataFrame:
+def as_of(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], order: str = "seq", **measures: Measure
+) -> DataFrame:
     """Add to each probe the measures over the events of its key that come strictly before it.
 
     Unlike a range join, this never pairs a key's probes with its events. Measures must read only

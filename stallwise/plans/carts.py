@@ -50,7 +50,9 @@ def apply_cart_changes(spark: SparkSession, source: Source, target: str | None =
     return (
         store["cart"]
         .join(summarize(store["cart_item"], "cart_id", lines="count(*)", units="sum(quantity)"), "cart_id", "left")
-        .selectExpr("cart_id", "user_id", "coalesce(lines, 0) AS line_count", "coalesce(units, 0) AS total_units", "updated_at")
+        .selectExpr(
+            "cart_id", "user_id", "coalesce(lines, 0) AS line_count", "coalesce(units, 0) AS total_units", "updated_at"
+        )
     )
 
 

@@ -61,7 +61,9 @@ def run_journeys(store: Store, run_time: datetime) -> Applied:
     store = change_carts(store, kinds=("cart_add",)).store
     store, checkouts = check_out(store)
     orders = checkpoint(
-        checkouts.where(SUCCEEDED).selectExpr("seq", f"{instant(run_time)} AS ts", "order_id", "user_id", "total_amount")
+        checkouts.where(SUCCEEDED).selectExpr(
+            "seq", f"{instant(run_time)} AS ts", "order_id", "user_id", "total_amount"
+        )
     )
     payments = as_payment_changes(orders)
     deliveries = derive(payments, kind="'set_shipment'", status="'delivered'")

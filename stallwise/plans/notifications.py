@@ -15,7 +15,9 @@ from stallwise.sources.store import Source, Store
 def notify_order_placed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Notify the customer of every order that has not been announced yet, such as after a bulk load."""
     raised = run_step(announce_orders, spark, source, target).details
-    return raised.selectExpr("order_id", "user_id", "event_type", "message", "notified_at", "is_read", "notification_id")
+    return raised.selectExpr(
+        "order_id", "user_id", "event_type", "message", "notified_at", "is_read", "notification_id"
+    )
 
 
 def purge_notifications(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

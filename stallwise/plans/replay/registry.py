@@ -77,11 +77,13 @@ class Registry:
             sellers = {"seller": given._decide_accounts("seller")}
             return sellers | {"product": replace(given, decided=sellers)._decide_products()}
 
-        users, rest = run_concurrently(deletions.sparkSession, [partial(given._decide_accounts, "shop_user"), catalogue])
+        users, rest = run_concurrently(
+            deletions.sparkSession, [partial(given._decide_accounts, "shop_user"), catalogue]
+        )
         return replace(given, decided={"shop_user": users, **rest})
 
     def resolve(self, rows: DataFrame, name: str, *facts: str, moment: str = "seq") -> DataFrame:
-        """Add ``<x>_born`` and ``facts`` of the row that ``<x>_id`` names at each ``moment``; nulls if there is none."""
+        """Add ``<x>_born`` and ``facts`` of the row that ``<x>_id`` names at each ``moment``; nulls if none."""
         key = TABLES[name].key
         history = union_all([derive(self.lives(name), seq="born"), self.deleted(name).drop("born")]).selectExpr(
             key, f"seq AS {moment}", f"struct({', '.join((f'born AS {born_column(name)}', *facts))}) AS _state"
@@ -96,7 +98,9 @@ class Registry:
         return union_all([self.stored[name], inserted.selectExpr(*self.stored[name].columns)])
 
     def deleted(self, name: str) -> DataFrame:
-        return self.deletions.where(f"kind = '{DELETE_KIND[name]}'").selectExpr(f"target_id AS {TABLES[name].key}", "born", "seq")
+        return self.deletions.where(f"kind = '{DELETE_KIND[name]}'").selectExpr(
+            f"target_id AS {TABLES[name].key}", "born", "seq"
+        )
 
     def deleted_stored_rows(self) -> dict[str, DataFrame]:
         """Per table, the key and ``removed_at`` of the stored rows that are deleted."""
@@ -117,10 +121,14 @@ class Registry:
         """
         spans = union_all([holds, *self._stored_holds(store), *self._listing_holds()])
         births = (
-            self.lives(name).selectExpr(f"'{DELETE_KIND[name]}' AS kind", f"{TABLES[name].key} AS target_id", "born AS seq", "born AS _born")
+            self.lives(name).selectExpr(
+                f"'{DELETE_KIND[name]}' AS kind", f"{TABLES[name].key} AS target_id", "born AS seq", "born AS _born"
+            )
             for name in _FACTS
         )
-        edges = spans.selectExpr("kind", "target_id", "stack(2, since, 1, until, -1) AS (seq, _change)").where(f"seq < {NEVER}")
+        edges = spans.selectExpr(
+            "kind", "target_id", "stack(2, since, 1, until, -1) AS (seq, _change)"
+        ).where(f"seq < {NEVER}")
         target = ["kind", "target_id"]
         events = lookup(union_all([edges, *births]), requests.select(*target).distinct(), target, "left_semi")
 
@@ -168,7 +176,9 @@ def born_column(name: str) -> str:
 
 def hold(rows: DataFrame, name: str, since: str, until: str = NEVER) -> DataFrame:
     """The time for which each row keeps the row of table ``name`` that it refers to from being deleted."""
-    return rows.selectExpr(f"'{DELETE_KIND[name]}' AS kind", f"{TABLES[name].key} AS target_id", f"{since} AS since", f"{until} AS until")
+    return rows.selectExpr(
+        f"'{DELETE_KIND[name]}' AS kind", f"{TABLES[name].key} AS target_id", f"{since} AS since", f"{until} AS until"
+    )
 
 
 def _with_era(records: DataFrame, value: str, stored: DataFrame, released: DataFrame) -> DataFrame:

@@ -68,7 +68,11 @@ def guard_stock(spark: SparkSession, source: Source, target: str | None = None)
 
 
 def raise_stock_to_floor(
-    spark: SparkSession, source: Source, target: str | None = None, floor: int = 20, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    floor: int = 20,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Top up every product that shoppers are adding to carts to at least ``floor``. One row per product."""
     products = run_step(top_up_stock, spark, source, target, floor=floor, run_time=run_time).details

@@ -54,7 +54,8 @@ def constraint_breaches(store: Store, name: str) -> DataFrame:
         summarize(stored, *columns, copies="count(*)").where("copies > 1").drop("copies")
         for columns in ((table.key,), *table.unique)
     ] + [
-        stored.select(link.name).distinct().join(store[link.parent], link.name, "left_anti") for link in table.foreign_keys
+        stored.select(link.name).distinct().join(store[link.parent], link.name, "left_anti")
+        for link in table.foreign_keys
     ]
     rows = derive(stored, _broken=any_of(unfit(field, field.name) for field in table.fields))
     for values in map(checkpoint, bad_values):

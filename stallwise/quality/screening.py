@@ -26,7 +26,10 @@ def _column(path: str, required: bool = False) -> Field:
 # The stored column whose rules each log column must meet, by kind. A cart addition's quantity is a
 # change, not a level, so it has no range.
 _LOG_COLUMNS = {
-    "new_product": {"seller_id": _column("product.seller_id", True), "category_id": _column("product.category_id", True)},
+    "new_product": {
+        "seller_id": _column("product.seller_id", True),
+        "category_id": _column("product.category_id", True),
+    },
     "new_review": {
         "product_id": _column("review.product_id", True),
         "user_id": _column("review.user_id", True),
@@ -63,7 +66,11 @@ _LOG_COLUMNS = {
     "set_price": {"amount": _column("product.price")},
 }
 
-_UNIQUE_RULES = {"new_user": "shop_user.email", "new_seller": "seller.contact_email", "new_review": "review.product_user"}
+_UNIQUE_RULES = {
+    "new_user": "shop_user.email",
+    "new_seller": "seller.contact_email",
+    "new_review": "review.product_user",
+}
 
 
 @dataclass(frozen=True)
@@ -175,7 +182,9 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
         store[tables[kind].name].selectExpr(f"'{rule}' AS rule_name", f"{unique_value(kind, False)} AS value")
         for kind, rule in _UNIQUE_RULES.items()
     )
-    return store.unhandled(_with_clashes(incoming, stored).where("problem IS NOT NULL").select("seq", "rule_name", "problem"))
+    return store.unhandled(
+        _with_clashes(incoming, stored).where("problem IS NOT NULL").select("seq", "rule_name", "problem")
+    )
 
 
 def _inputs() -> Iterator[_Input]:
@@ -198,7 +207,9 @@ def _judged_inputs(store: Store, column: str, judge: Callable[[_Input], str | No
     verdicts = [(sent, verdict) for sent in _inputs() if (verdict := judge(sent))]
     per_kind = {
         kind: ", ".join(
-            f"struct('{sent.name}' AS field_name, {verdict} AS {column})" for sent, verdict in verdicts if sent.kind == kind
+            f"struct('{sent.name}' AS field_name, {verdict} AS {column})"
+            for sent, verdict in verdicts
+            if sent.kind == kind
         )
         for kind in dict.fromkeys(sent.kind for sent, _ in verdicts)
     }
@@ -216,7 +227,9 @@ def _by_kind(values: dict[str, str]) -> str:
 
 def _with_clashes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``problem`` where the columns of ``stored`` clash: a stored row wins, then the lowest ``seq``."""
-    holders = summarize(union_all([incoming, stored]), *stored.columns, is_stored="any(seq IS NULL)", first_seq="min(seq)")
+    holders = summarize(
+        union_all([incoming, stored]), *stored.columns, is_stored="any(seq IS NULL)", first_seq="min(seq)"
+    )
     return derive(
         lookup(incoming, holders, stored.columns),
         problem=first_match(stored_clash="is_stored", batch_clash="seq > first_seq"),

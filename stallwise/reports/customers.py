@@ -98,12 +98,12 @@ def customer_retention(spark: SparkSession, source: Source) -> DataFrame:
 def customer_dashboard(spark: SparkSession, source: Source, user_id: int | None = None) -> DataFrame:
     """One row per customer: order count, the newest order with a payment and a shipment, cart and reviews."""
     store = Store.open(spark, source)
+    progress = "total_amount, order_status, payment_status, shipment_status, delivery_date"
     orders = summarize(
         store["shop_order"].join(store["payment"].join(store["shipment"], "order_id"), "order_id", "left"),
         "user_id",
         orders="count(*)",
-        newest="""max(struct(order_date, order_id, total_amount, order_status, payment_status, shipment_status, delivery_date))
-                  FILTER (WHERE payment_status IS NOT NULL)""",
+        newest=f"max(struct(order_date, order_id, {progress})) FILTER (WHERE payment_status IS NOT NULL)",
     )
     reviews = summarize(store["review"], "user_id", reviews="count(*)")
     return (

@@ -12,7 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.money import wide_or_zero
-from stallwise.reports.measures import order_totals, product_review_stats, seller_earnings, stock_levels, user_order_stats
+from stallwise.reports.measures import (
+    order_totals,
+    product_review_stats,
+    seller_earnings,
+    stock_levels,
+    user_order_stats,
+)
 from stallwise.schema import TABLES
 from stallwise.sources.store import Source, Store
 
@@ -95,7 +101,9 @@ def check_product_availability(spark: SparkSession, source: Source) -> DataFrame
     return (
         store.requests("check_stock")
         .join(stock, "product_id", "left")
-        .selectExpr("seq", "product_id", "quantity", "nvl2(stock_quantity, stock_quantity >= quantity, false) AS available")
+        .selectExpr(
+            "seq", "product_id", "quantity", "nvl2(stock_quantity, stock_quantity >= quantity, false) AS available"
+        )
     )
 
 

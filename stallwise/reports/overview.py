@@ -30,7 +30,9 @@ def kpi_summary(spark: SparkSession, source: Source) -> DataFrame:
     figures = union_all(
         [
             store["product"].selectExpr("map('Total Products', string(count(*))) AS figures"),
-            store["shop_order"].selectExpr(f"map('Total Orders', string(count(*)), 'Total Revenue', {revenue}) AS figures"),
+            store["shop_order"].selectExpr(
+                f"map('Total Orders', string(count(*)), 'Total Revenue', {revenue}) AS figures"
+            ),
             store["shop_user"].selectExpr("map('Total Customers', string(count(*))) AS figures"),
         ]
     )

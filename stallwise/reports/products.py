@@ -21,7 +21,14 @@ def product_listing(spark: SparkSession, source: Source) -> DataFrame:
     return (
         catalog_rows(Store.open(spark, source))
         .selectExpr(
-            "product_id", "product_name", "description", "price", "stock_quantity", "seller_name", "category_name", "image_url"
+            "product_id",
+            "product_name",
+            "description",
+            "price",
+            "stock_quantity",
+            "seller_name",
+            "category_name",
+            "image_url",
         )
         .orderBy("product_id")
     )

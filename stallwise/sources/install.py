@@ -46,9 +46,14 @@ def install_store(spark: SparkSession, source: Source, target: str | None = None
     _create_catalog_tables(store, database)
     _register_views_and_functions(store)
     views = [view.__name__ for view in VIEWS]
-    objects = {name: spark.table(f"`{database}`.{name}") for name in _INSTALLED} | {name: spark.table(name) for name in views}
+    objects = {name: spark.table(f"`{database}`.{name}") for name in _INSTALLED} | {
+        name: spark.table(name) for name in views
+    }
     return measure_frames(objects, "object_name").selectExpr(
-        "object_name", f"IF({one_of('object_name', views)}, 'view', 'table') AS object_type", "column_count", "row_count"
+        "object_name",
+        f"IF({one_of('object_name', views)}, 'view', 'table') AS object_type",
+        "column_count",
+        "row_count",
     )
 
 

@@ -34,7 +34,9 @@ LAYOUTS = {
     "product": Layout(("category_id", "price"), bloom_filters=("seller_id",)),
     "cart": Layout(("user_id",)),
     "cart_item": Layout(("cart_id",), bloom_filters=("product_id",)),
-    "shop_order": Layout(("user_id", "order_date"), descending=("order_date",), folder="order_month", month_of="order_date"),
+    "shop_order": Layout(
+        ("user_id", "order_date"), descending=("order_date",), folder="order_month", month_of="order_date"
+    ),
     "order_item": Layout(("order_id",), bloom_filters=("product_id",)),
     "payment": Layout(("order_id",), folder="payment_status"),
     "shipment": Layout(("order_id",), folder="shipment_status", bloom_filters=("tracking_number",)),
@@ -58,7 +60,9 @@ def write_clustered(spark: SparkSession, source: Source, target: str | None = No
         )
 
     copies = run_concurrently(spark, [partial(copy, name) for name in LAYOUTS if store.has(name)])
-    return summarize(union_all(copies), "table_name", "folder_value", row_count="count(*)", min_id="min(id)", max_id="max(id)")
+    return summarize(
+        union_all(copies), "table_name", "folder_value", row_count="count(*)", min_id="min(id)", max_id="max(id)"
+    )
 
 
 def write_laid_out(rows: DataFrame, key: str, layout: Layout, path: str) -> DataFrame:

@@ -65,7 +65,9 @@ class Store:
         version = _latest_version(spark, folder)
         if version:
             return cls(spark, folder, version, **json.loads(files.read_text(spark, _snapshot_path(folder, version))))
-        return cls(spark, folder, 0, {name: [f"{folder}/{name}.parquet"] for name in (*STORED_TABLES, REQUEST_LOG.name)})
+        return cls(
+            spark, folder, 0, {name: [f"{folder}/{name}.parquet"] for name in (*STORED_TABLES, REQUEST_LOG.name)}
+        )
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.replaced[name] if name in self.replaced else self._read(name)
@@ -112,7 +114,10 @@ class Store:
         added = fill_defaults(rows, TABLES[name])
         return replace(
             self,
-            appended={**self.appended, name: union_all([self.appended[name], added]) if name in self.appended else added},
+            appended={
+                **self.appended,
+                name: union_all([self.appended[name], added]) if name in self.appended else added,
+            },
             ever_appended={**self.ever_appended, name: (*self.ever_appended.get(name, ()), added)},
         )
 
@@ -182,7 +187,9 @@ class Store:
             outgrown = f"{column} IS NOT NULL AND try_cast({column} AS int) IS NULL"
             if (types[column], actual) == ("int", "bigint") and not rows.where(outgrown).isEmpty():
                 types[column] = actual
-        rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())).write.parquet(path)
+        rows.selectExpr(
+            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
+        ).write.parquet(path)
         return ", ".join(f"{column} {kind}" for column, kind in types.items())
 
 

@@ -82,7 +82,9 @@ def _decide(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _after_sales(store: Store, sales: DataFrame, sold_lines: DataFrame) -> Store:
     products = store["product"].join(sales.select("product_id", "units_sold"), "product_id", "left")
     products = derive(products, stock_quantity="stock_quantity - coalesce(units_sold, 0)")
-    return store.replace("product", products).replace("cart_item", store["cart_item"].join(sold_lines, "cart_item_id", "left_anti"))
+    return store.replace("product", products).replace(
+        "cart_item", store["cart_item"].join(sold_lines, "cart_item_id", "left_anti")
+    )
 
 
 def _sales(lines: DataFrame, sign: int = 1) -> DataFrame:
@@ -96,4 +98,6 @@ def _sales(lines: DataFrame, sign: int = 1) -> DataFrame:
 
 
 def _add_up(*sales: DataFrame) -> DataFrame:
-    return summarize(union_all(sales), "product_id", **{name: f"sum({name})" for name in ("order_count", "units_sold", "revenue")})
+    return summarize(
+        union_all(sales), "product_id", **{name: f"sum({name})" for name in ("order_count", "units_sold", "revenue")}
+    )

@@ -15,7 +15,9 @@ from stallwise.streaming.runner import Feed
 QUARANTINE = "quarantine"
 
 
-def stream_request_intake(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_request_intake(
+    spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Append each request once, unchanged, to ``target/requests/route=<kind>``; unknown kinds go to quarantine.
 
     A repeat may come at any time, so the state remembers every ``seq``, and nothing else, without a
@@ -28,4 +30,6 @@ def stream_request_intake(spark: SparkSession, source: Source, target: str | Non
     feed.run(routed.writeStream.format("parquet").partitionBy("route").option("path", folder), target)
 
     landed = derive(spark.read.schema(routed.schema).parquet(folder), request_date=utc_date("ts"))
-    return summarize(landed, "route", "request_date", request_count="count(*)", first_seq="min(seq)", last_seq="max(seq)")
+    return summarize(
+        landed, "route", "request_date", request_count="count(*)", first_seq="min(seq)", last_seq="max(seq)"
+    )

@@ -23,7 +23,9 @@ def stream_order_notifications(
     return spark.read.schema(notices.schema).parquet(folder)
 
 
-def stream_daily_sales(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_daily_sales(
+    spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep orders and revenue per UTC date current in ``target/daily_totals``.
 
     There is no watermark, because a backdated order must count however late it is. The state is one row per day.

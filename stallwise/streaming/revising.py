@@ -116,7 +116,9 @@ def _revise(rule: KeyedRule, store: Store, target: str, state: UpsertTable, batc
 
     decisions = checkpoint(rule.decide(attached))
     advanced = _advanced(rule, earlier, decisions)
-    run_concurrently(store.spark, [partial(decided.upsert, decisions, batch_id), partial(state.upsert, advanced, batch_id)])
+    run_concurrently(
+        store.spark, [partial(decided.upsert, decisions, batch_id), partial(state.upsert, advanced, batch_id)]
+    )
 
 
 def _rewound(rule: KeyedRule, current: DataFrame, undone: DataFrame) -> DataFrame:

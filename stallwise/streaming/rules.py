@@ -46,7 +46,10 @@ _STATUSES = KeyedRule(
     attach=with_progress,
     decide=decide_statuses,
     carried={name: (f"{name}_before", f"{name}_after") for name in PROGRESS},
-    tallies={"payment_notices": "event_type = 'payment_received'", "delivery_notices": "event_type = 'order_delivered'"},
+    tallies={
+        "payment_notices": "event_type = 'payment_received'",
+        "delivery_notices": "event_type = 'order_delivered'",
+    },
 )
 
 _CARTS = KeyedRule(
@@ -65,19 +68,25 @@ _CARTS = KeyedRule(
 )
 
 
-def stream_stock_levels(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_stock_levels(
+    spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep stock levels and the low-stock flag current. One row per product that had a usable movement."""
     return run_keyed_rule(_STOCK, Store.open(spark, source), target or work_folder(spark, "stock_levels"), feed)
 
 
-def stream_price_audit(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_price_audit(
+    spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Write the price audit as updates arrive. One row per real change."""
     target = target or work_folder(spark, "price_audit")
     run_keyed_rule(_PRICES, Store.open(spark, source), target, feed)
     return streamed_price_changes(spark, target)
 
 
-def stream_order_status(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Keep order, payment and shipment statuses current and notify customers. One row per changed order."""
     return run_keyed_rule(_STATUSES, Store.open(spark, source), target or work_folder(spark, "order_status"), feed)
 

@@ -13,6 +13,9 @@ from tests import shops
 
 pytest.register_assert_rewrite("tests.helpers")
 
+# Thousands of tiny Spark jobs run faster with a small heap and quick compilation.
+SMALL_JVM = "-XX:+UseSerialGC -Xmn192m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -28,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "1",
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xmn192m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": SMALL_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -11,7 +11,19 @@ from copy import deepcopy
 from decimal import Decimal
 
 from stallwise.functions.times import DEFAULT_RUN_TIME
-from stallwise.plans import carts, checkout, deletes, dispatch, imports, lifecycle, prices, records, statuses, stock, totals
+from stallwise.plans import (
+    carts,
+    checkout,
+    deletes,
+    dispatch,
+    imports,
+    lifecycle,
+    prices,
+    records,
+    statuses,
+    stock,
+    totals,
+)
 from stallwise.plans.notifications import notify_order_placed
 from stallwise.schema import DELETES_FROM, TABLES
 from stallwise.streaming import rules
@@ -54,7 +66,9 @@ def delete_outcomes(shop: SerialShop) -> Expected:
 
 def removed_rows(shop: SerialShop) -> Expected:
     handled = shop.run(*DELETES_FROM)
-    return handled, [dict(zip(("table_name", "row_id", "seq"), row)) for row in shop.removed if row[0] != "notification"]
+    return handled, [
+        dict(zip(("table_name", "row_id", "seq"), row)) for row in shop.removed if row[0] != "notification"
+    ]
 
 
 def merged_lines(shop: SerialShop) -> Expected:
@@ -97,7 +111,9 @@ def topped_up(shop: SerialShop) -> Expected:
         before = product["stock_quantity"]
         if key in wanted:
             product.update(stock_quantity=max(before, 20), updated_at=DEFAULT_RUN_TIME)
-        rows.append(product | {"matched": key in wanted, "stock_before": before, "stock_after": product["stock_quantity"]})
+        rows.append(
+            product | {"matched": key in wanted, "stock_before": before, "stock_after": product["stock_quantity"]}
+        )
     return [], rows
 
 
@@ -127,7 +143,12 @@ def announced_orders(shop: SerialShop) -> Expected:
     rows = []
     for key, order in sorted(shop.rows["shop_order"].items()):
         shop.notify(order, order["order_date"], "order_placed", f"Your order #{key} has been placed successfully.")
-        rows.append(shop.rows["notification"][shop.last_id["notification"]] | {"order_id": key, "notified_at": order["order_date"]})
+        rows.append(
+            shop.rows["notification"][shop.last_id["notification"]] | {
+                "order_id": key,
+                "notified_at": order["order_date"],
+            }
+        )
     return [], rows
 
 
@@ -147,7 +168,9 @@ def journeys(shop: SerialShop) -> Expected:
         "new_orders": placed,
         "cart_lines": [shop.rows["cart"][line["cart_id"]] for line in shop.find("cart_item")],
         "review_count": shop.find("review"),
-        "notification_count": [row for key, row in shop.rows["notification"].items() if key not in shop.stored_ids["notification"]],
+        "notification_count": [
+            row for key, row in shop.rows["notification"].items() if key not in shop.stored_ids["notification"]
+        ],
     }
     by_user = {column: grouped(rows, "user_id") for column, rows in counted.items()}
     return handled, [
@@ -165,7 +188,9 @@ def stock_levels(shop: SerialShop) -> Expected:
         product | {"applied_count": tally[key, "applied"], "refused_count": tally[key, "insufficient_stock"]}
         for key, product in shop.rows["product"].items()
     ]
-    return handled, [row | {"is_low": row["stock_quantity"] < 25} for row in rows if row["applied_count"] + row["refused_count"]]
+    return handled, [
+        row | {"is_low": row["stock_quantity"] < 25} for row in rows if row["applied_count"] + row["refused_count"]
+    ]
 
 
 def order_progress(shop: SerialShop) -> Expected:
@@ -194,10 +219,16 @@ def touched_lines(shop: SerialShop) -> Expected:
 
 def sold_products(shop: SerialShop) -> Expected:
     handled = shop.run("checkout")
-    sold = grouped((line for key, line in shop.rows["order_item"].items() if key not in shop.stored_ids["order_item"]), "product_id")
+    sold = grouped(
+        (line for key, line in shop.rows["order_item"].items() if key not in shop.stored_ids["order_item"]),
+        "product_id",
+    )
     return handled, [
         shop.rows["product"][key]
-        | {"order_count": len({line["order_id"] for line in lines}), "units_sold": sum(line["quantity"] for line in lines)}
+        | {
+            "order_count": len({line["order_id"] for line in lines}),
+            "units_sold": sum(line["quantity"] for line in lines),
+        }
         | {"revenue": sum(line["quantity"] * line["price_at_purchase"] for line in lines)}
         for key, lines in sold.items()
     ]

@@ -65,10 +65,13 @@ def assert_recorded(store: Store, handled: list[dict]) -> None:
     """Every request has its outcome, and each rejected one is kept as it was sent."""
     kinds = {request["kind"] for request in handled}
     outcomes, rejected = (
-        [row for row in saved_rows(store, name) if row["kind"] in kinds] for name in ("request_outcome", "rejected_request")
+        [row for row in saved_rows(store, name) if row["kind"] in kinds]
+        for name in ("request_outcome", "rejected_request")
     )
     assert_same_rows(outcomes, handled, ["seq", "kind", "outcome"])
-    refusals = [request | {"reason": request["outcome"]} for request in handled if request["outcome"] not in SUCCESS_OUTCOMES]
+    refusals = [
+        request | {"reason": request["outcome"]} for request in handled if request["outcome"] not in SUCCESS_OUTCOMES
+    ]
     known = {request["kind"] for request in handled if request["outcome"] != "unknown_kind"}
     assert_same_rows(rejected, refusals, [*request_columns(*known), "reason"])
 
@@ -83,7 +86,10 @@ def run_in_duckdb(statement: str, folder: str) -> pa.Table:
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str, ordered: bool = True) -> None:
     """Same columns, types and rows as the statement gives in DuckDB; the same order too if it has one."""
     actual, expected = frame.toArrow(), run_in_duckdb(statement, folder)
-    types = [[(field.name, re.sub(r", tz=.*\]", "]", str(field.type))) for field in table.schema] for table in (actual, expected)]
+    types = [
+        [(field.name, re.sub(r", tz=.*\]", "]", str(field.type))) for field in table.schema]
+        for table in (actual, expected)
+    ]
     assert types[0] == types[1]
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), frame.columns)
     if ordered and "\nORDER BY" in statement:

@@ -36,10 +36,14 @@ class SerialShop:
 
     def __init__(self, folder: str) -> None:
         loaded = shops.read(folder)
-        self.rows = {name: {row[TABLES[name].key]: row for row in loaded[name]} for name in (*STORED_TABLES, *LOG_TABLES)}
+        self.rows = {
+            name: {row[TABLES[name].key]: row for row in loaded[name]} for name in (*STORED_TABLES, *LOG_TABLES)
+        }
         self.stored_ids = {name: set(rows) for name, rows in self.rows.items()}
         self.last_id = {name: max(rows, default=0) for name, rows in self.rows.items()}
-        self.log = sorted({request["seq"]: request for request in loaded["request_log"]}.values(), key=lambda r: r["seq"])
+        self.log = sorted(
+            {request["seq"]: request for request in loaded["request_log"]}.values(), key=lambda r: r["seq"]
+        )
         self.removed: list[tuple[str, int, int]] = []
         self.cap: int | None = None
         self.stock_before_total = False
@@ -61,7 +65,9 @@ class SerialShop:
         headers = {seq: request["outcome"] for seq, request in handled.items() if request["kind"] == "import_order"}
         return [
             handled.get(r["seq"])
-            or r | {"outcome": headers.get(r["parent_seq"], "no_header") if r["kind"] == "import_line" else "unknown_kind"}
+            or r | {
+                "outcome": headers.get(r["parent_seq"], "no_header") if r["kind"] == "import_line" else "unknown_kind"
+            }
             for r in self.log
         ]
 
@@ -78,7 +84,9 @@ class SerialShop:
         key = TABLES[table].key
         if key not in values:
             values[key] = self.last_id[table] = self.last_id[table] + 1
-        stamped = {f.name: ts if f.type == "timestamp" and f.name != "delivery_date" else None for f in TABLES[table].fields}
+        stamped = {
+            f.name: ts if f.type == "timestamp" and f.name != "delivery_date" else None for f in TABLES[table].fields
+        }
         self.rows[table][values[key]] = stamped | values
         return self.rows[table][values[key]]
 
@@ -117,7 +125,9 @@ class SerialShop:
         require(product["price"] > 0 and product["stock_quantity"] >= 0, "out_of_range")
         require(r["product_id"] not in self.rows["product"], "duplicate_key")
         require(r["seller_id"] in self.rows["seller"] and r["category_id"] in self.rows["category"], "unknown_parent")
-        r |= self.insert("product", r["ts"], description=form.get("description"), image_url=form.get("image_url"), **product)
+        r |= self.insert(
+            "product", r["ts"], description=form.get("description"), image_url=form.get("image_url"), **product
+        )
         return "accepted"
 
     def new_review(self, r: dict) -> str:
@@ -135,7 +145,9 @@ class SerialShop:
         for line in lines:
             line["quantity"] += r["quantity"]
         if not lines:
-            self.insert("cart_item", r["ts"], cart_id=cart["cart_id"], product_id=r["product_id"], quantity=r["quantity"])
+            self.insert(
+                "cart_item", r["ts"], cart_id=cart["cart_id"], product_id=r["product_id"], quantity=r["quantity"]
+            )
         return self._touch(cart, r)
 
     def cart_set(self, r: dict) -> str:
@@ -177,7 +189,9 @@ class SerialShop:
     def import_order(self, r: dict) -> str:
         lines = [line for line in self.log if line["parent_seq"] == r["seq"] and line["kind"] == "import_line"]
         r["line_count"] = len(lines)
-        require(r["user_id"] in self.rows["shop_user"] and r["amount"] is not None and r["amount"] >= 0, "invalid_header")
+        require(
+            r["user_id"] in self.rows["shop_user"] and r["amount"] is not None and r["amount"] >= 0, "invalid_header"
+        )
         require(r["status"] in (None, *schema.ORDER_STATUSES), "invalid_header")
         require(r["payment_method"] in (None, *schema.PAYMENT_METHODS), "invalid_header")
         require(len(r["courier_name"] or "") <= 255, "invalid_header")
@@ -197,7 +211,9 @@ class SerialShop:
         if r["status"] == "completed" != old_status:
             if order["order_status"] == "pending":
                 order.update(order_status="confirmed", updated_at=r["ts"])
-            r["message"] = self.notify(order, r["ts"], "payment_received", f"Payment received for order #{r['order_id']}")
+            r["message"] = self.notify(
+                order, r["ts"], "payment_received", f"Payment received for order #{r['order_id']}"
+            )
         r.update(old_status=old_status, new_status=r["status"], order_status=order["order_status"])
         return "applied"
 
@@ -210,7 +226,9 @@ class SerialShop:
         if r["status"] == "delivered" != old_status:
             order.update(order_status="delivered", updated_at=r["ts"])
             shipment["delivery_date"] = shipment["delivery_date"] or r["ts"]
-            r["message"] = self.notify(order, r["ts"], "order_delivered", f"Your order #{r['order_id']} has been delivered.")
+            r["message"] = self.notify(
+                order, r["ts"], "order_delivered", f"Your order #{r['order_id']} has been delivered."
+            )
         r.update(old_status=old_status, new_status=r["status"], order_status=order["order_status"])
         r["delivery_date"] = shipment["delivery_date"]
         return "applied"

@@ -51,7 +51,8 @@ def read(folder: str) -> Tables:
 def requests(*asked: tuple[str, dict]) -> list[dict]:
     """A request log numbered from 1, one request a minute."""
     return [
-        {"seq": seq, "ts": NOON + timedelta(minutes=seq), "kind": kind, **fields} for seq, (kind, fields) in enumerate(asked, 1)
+        {"seq": seq, "ts": NOON + timedelta(minutes=seq), "kind": kind, **fields}
+        for seq, (kind, fields) in enumerate(asked, 1)
     ]
 
 
@@ -71,7 +72,9 @@ def corner_shop() -> Tables:
     return {
         "shop_user": table("shop_user", "name email", *((f"Buyer {n}", f"buyer{n}@shop.test") for n in five)),
         "seller": table(
-            "seller", "seller_name contact_email rating", *((f"Stall {n}", f"stall{n}@shop.test", r) for n, r in zip(five, ratings))
+            "seller",
+            "seller_name contact_email rating",
+            *((f"Stall {n}", f"stall{n}@shop.test", r) for n, r in zip(five, ratings)),
         ),
         "category": table("category", "category_name", *((f"Aisle {n}",) for n in five)),
         "product": table(
@@ -81,15 +84,26 @@ def corner_shop() -> Tables:
         ),
         "cart": table("cart", "user_id", (1,), (2,), (3,), created_date=dates[0]),
         "cart_item": table(
-            "cart_item", "cart_id product_id quantity", (1, 1, 2), (1, 3, 1), (2, 5, 1), (2, 7, 2), (3, 9, 3), (3, 10, 1)
+            "cart_item",
+            "cart_id product_id quantity",
+            (1, 1, 2),
+            (1, 3, 1),
+            (2, 5, 1),
+            (2, 7, 2),
+            (3, 9, 3),
+            (3, 10, 1),
         ),
         "shop_order": table(
             "shop_order",
             "user_id order_date total_amount order_status",
-            *zip(five, dates, (2997, 1598, 1198, 3499, 648), ("delivered", "shipped", "confirmed", "pending", "pending")),
+            *zip(
+                five, dates, (2997, 1598, 1198, 3499, 648), ("delivered", "shipped", "confirmed", "pending", "pending")
+            ),
         ),
         "order_item": table(
-            "order_item", "order_id product_id quantity price_at_purchase", *((*line, prices[line[1] - 1]) for line in sold)
+            "order_item",
+            "order_id product_id quantity price_at_purchase",
+            *((*line, prices[line[1] - 1]) for line in sold),
         ),
         "payment": table(
             "payment",
@@ -104,7 +118,14 @@ def corner_shop() -> Tables:
             *((n, f"Van {n}", f"PARCEL{n}", "pending", None) for n in (3, 4, 5)),
         ),
         "review": table(
-            "review", "user_id product_id rating", (1, 2, 5), (1, 3, 4), (2, 5, 5), (2, 7, 4), (3, 1, 3), review_date=NOON
+            "review",
+            "user_id product_id rating",
+            (1, 2, 5),
+            (1, 3, 4),
+            (2, 5, 5),
+            (2, 7, 4),
+            (3, 1, 3),
+            review_date=NOON,
         ),
     }
 
@@ -147,7 +168,9 @@ class _Dice(random.Random):
         return _BIG + (0 if self.random() < 0.3 else self.randrange(below))
 
     def time(self) -> datetime:
-        return NOON + timedelta(days=self.randrange(-60, 16, 5), hours=self.choice([0, 11]), microseconds=self.randrange(2))
+        return NOON + timedelta(
+            days=self.randrange(-60, 16, 5), hours=self.choice([0, 11]), microseconds=self.randrange(2)
+        )
 
     def price(self) -> Decimal:
         return Decimal(self.choice(["0.01", "5.00", "5.01", "10.00", "19.95"]))
@@ -173,7 +196,11 @@ def _crowded_tables(dice: _Dice) -> Tables:
         return {"seller_id": dice.id(6), "category_id": dice.id(6), "price": price, "stock_quantity": stock, **names}
 
     def order() -> dict:
-        return {"user_id": dice.id(9), "total_amount": dice.price(), "order_status": dice.choice(("pending", *schema.ORDER_STATUSES))}
+        return {
+            "user_id": dice.id(9),
+            "total_amount": dice.price(),
+            "order_status": dice.choice(("pending", *schema.ORDER_STATUSES)),
+        }
 
     def line() -> dict:
         return {"product_id": dice.id(9), "quantity": dice.randint(1, 4), "price_at_purchase": dice.price()}
@@ -184,12 +211,22 @@ def _crowded_tables(dice: _Dice) -> Tables:
 
     def shipment(number: int) -> dict:
         status = dice.choice(schema.SHIPMENT_STATUSES)
-        return {"courier_name": dice.choice(["Van", "van", "Bike"]), "tracking_number": f"P{number}", "shipment_status": status}
+        return {
+            "courier_name": dice.choice(["Van", "van", "Bike"]),
+            "tracking_number": f"P{number}",
+            "shipment_status": status,
+        }
 
     reviewed = sorted({(dice.id(16), dice.id(18)) for _ in range(50)})
     rows = {
-        "category": [{"category_name": name} for name in ("Smart Devices", "smart devices", "Pots", "Pots ", "Rugs", "Tea", "Oil")],
-        "seller": [{"seller_name": "Stall", "contact_email": f"a{n}@shop.test", "rating": dice.choice([None, 4])} for n in range(7)],
+        "category": [
+            {"category_name": name}
+            for name in ("Smart Devices", "smart devices", "Pots", "Pots ", "Rugs", "Tea", "Oil")
+        ],
+        "seller": [
+            {"seller_name": "Stall", "contact_email": f"a{n}@shop.test", "rating": dice.choice([None, 4])}
+            for n in range(7)
+        ],
         "shop_user": [{"name": dice.choice(["Ann", " Ann", "安"]), "email": f"a{n}@shop.test"} for n in range(18)],
         "product": [product(number) for number in range(16)],
         "cart": [{"user_id": _BIG + number} for number in range(15)],
@@ -198,8 +235,12 @@ def _crowded_tables(dice: _Dice) -> Tables:
         "order_item": [{"order_id": dice.id(30), **line()} for _ in range(40)],
         "payment": [{"order_id": _BIG + number, **payment()} for number in range(20)],
         "shipment": [{"order_id": _BIG + number, **shipment(number)} for number in (0, *range(3, 22))],
-        "review": [{"product_id": product, "user_id": user, "rating": dice.randint(1, 5)} for product, user in reviewed],
-        "notification": [{"user_id": _BIG + n, "event_type": "order_delivered", "message": "Earlier news"} for n in range(18)],
+        "review": [
+            {"product_id": product, "user_id": user, "rating": dice.randint(1, 5)} for product, user in reviewed
+        ],
+        "notification": [
+            {"user_id": _BIG + n, "event_type": "order_delivered", "message": "Earlier news"} for n in range(18)
+        ],
     }
     return {name: table(name, listed) for name, listed in rows.items()}
 

@@ -24,7 +24,10 @@ def deliveries(folder):
     tables = shops.read(folder)
     ordered_at = {order["order_id"]: order["order_date"] for order in tables["shop_order"]}
     return [
-        row | {"order_date": ordered_at[row["order_id"]], "days": (row["delivery_date"] - ordered_at[row["order_id"]]).total_seconds() / 86400}
+        row | {
+            "order_date": ordered_at[row["order_id"]],
+            "days": (row["delivery_date"] - ordered_at[row["order_id"]]).total_seconds() / 86400,
+        }
         for row in tables["shipment"]
         if row["shipment_status"] == "delivered" and row["delivery_date"]
     ]
@@ -43,7 +46,10 @@ def test_monthly_customers_are_within_five_percent(spark, sample):
 @pytest.mark.parametrize("shop", ["sample", "crowded_shop"])
 def test_quartiles_are_within_one_percent_of_the_places(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    spend = {key: sum(order["total_amount"] for order in orders) for key, orders in grouped(live_orders(folder), "user_id").items()}
+    spend = {
+        key: sum(order["total_amount"] for order in orders)
+        for key, orders in grouped(live_orders(folder), "user_id").items()
+    }
     ranked, slack = sorted(spend.values(), reverse=True), 0.01 * len(spend) + 2
     rows = values(approx_customer_quartiles(spark, folder))
 
@@ -61,7 +67,9 @@ def test_delivery_percentiles_are_within_one_percent_of_the_places(spark, sample
     for courier, count, *estimates in rows:
         days = sorted(row["days"] for row in by_courier[courier])
         for fraction, estimate in zip((0.5, 0.9, 0.99), estimates):
-            low, high = max(math.floor((fraction - 0.01) * count), 1), min(math.ceil((fraction + 0.01) * count) + 1, count)
+            low, high = max(math.floor((fraction - 0.01) * count), 1), min(
+                math.ceil((fraction + 0.01) * count) + 1, count
+            )
             assert days[low - 1] - 1e-4 <= estimate <= days[high - 1] + 1e-4
 
 
@@ -73,7 +81,9 @@ def test_predicted_ratings_beat_the_mean_and_ignore_the_true_ones(spark, sample,
     assert len(rows) >= 250 and 1 <= predicted.min() and predicted.max() <= 5
     assert np.linalg.norm(true - predicted) <= 0.95 * np.linalg.norm(true - mean)
 
-    blinded = [review if review["review_date"] < ratings.DEFAULT_CUTOFF else review | {"rating": 1} for review in reviews]
+    blinded = [
+        review if review["review_date"] < ratings.DEFAULT_CUTOFF else review | {"rating": 1} for review in reviews
+    ]
     again = ratings.predict_review_ratings(spark, shops.write({"review": blinded}, tmp_path))
     assert values(again.orderBy("review_id"), "predicted_rating") == pytest.approx(predicted)
 
@@ -100,10 +110,14 @@ def test_segments_are_tight_and_numbered_by_spend(spark, sample):
 
     assert len(rows) == len(shops.read(sample)["shop_user"]) and set(segments) == {1, 2, 3, 4}
     assert np.all(np.diff([raw[member, 1].mean() for member in members]) < 0)
-    assert sum(((points[member] - points[member].mean(axis=0)) ** 2).sum() for member in members) <= 0.1 * (points**2).sum()
+    assert sum(
+        ((points[member] - points[member].mean(axis=0)) ** 2).sum() for member in members
+    ) <= 0.1 * (points**2).sum()
 
 
-@pytest.mark.parametrize(("totals", "expected"), [([], [1] * 5), ([7, 7], [1, 1, 2, 2, 2]), ([9002, 9001, 9000], [1, 2, 3, 4, 4])])
+@pytest.mark.parametrize(
+    ("totals", "expected"), [([], [1] * 5), ([7, 7], [1, 1, 2, 2, 2]), ([9002, 9001, 9000], [1, 2, 3, 4, 4])]
+)
 def test_few_distinct_customers_get_a_segment_each(spark, tmp_path, totals, expected):
     tables = shops.corner_shop()
     tables["shop_order"] = [order | {"total_amount": total} for order, total in zip(tables["shop_order"], totals)]

@@ -22,7 +22,9 @@ from stallwise.schema import TABLES
 from tests.expectations import grouped
 from tests.helpers import assert_returns, records, values
 
-few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+few_examples = settings(
+    max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def frame(spark, rows: list[dict]):
@@ -33,7 +35,11 @@ def skewed_rows(count: int, seed: int) -> list[dict]:
     """Keys 1 and 2 and the null key are hot; the others are not."""
     dice = random.Random(seed)
     return [
-        {"key": dice.choice([1, 1, 2, None, dice.randrange(40)]), "seq": 3 * seq - 100, "value": dice.choice([None, dice.randint(-9, 8)])}
+        {
+            "key": dice.choice([1, 1, 2, None, dice.randrange(40)]),
+            "seq": 3 * seq - 100,
+            "value": dice.choice([None, dice.randint(-9, 8)]),
+        }
         for seq in range(count)
     ]
 
@@ -44,7 +50,9 @@ def test_scans_equal_a_loop_and_no_slice_holds_a_hot_key(spark, tiny_slices):
     for group in grouped(rows, "key").values():
         seen = []
         for row in group:
-            expected.append(row | {"summed": sum(seen), "last": seen[-1] if seen else None, "first": seen[0] if seen else None})
+            expected.append(
+                row | {"summed": sum(seen), "last": seen[-1] if seen else None, "first": seen[0] if seen else None}
+            )
             seen += [row["value"]] if row["value"] is not None else []
 
     timeline = Timeline.of(frame(spark, rows).repartition(5), ["key"])
@@ -62,7 +70,9 @@ def test_as_of_sees_only_strictly_earlier_events(spark, tiny_slices):
 @pytest.mark.parametrize("count", [3, 203])
 def test_ranks_and_tiles_equal_the_window_functions_across_a_large_tie(spark, tiny_slices, count):
     rows = spark.range(count).selectExpr("id", "IF(id % 3 = 0, 5, id * 7 % 11) AS value")
-    expected = rows.selectExpr("*", "rank() OVER (ORDER BY value DESC) AS rank", "ntile(4) OVER (ORDER BY value DESC, id) AS tile")
+    expected = rows.selectExpr(
+        "*", "rank() OVER (ORDER BY value DESC) AS rank", "ntile(4) OVER (ORDER BY value DESC, id) AS tile"
+    )
     assert_returns(rank_rows(rows, "value", "id", tiles=4), records(expected))
 
 
@@ -79,7 +89,10 @@ def test_row_numbers_do_not_depend_on_sampling_or_partitioning(spark):
 def test_folded_levels_equal_a_loop(spark, tiny_slices, low, high, cap, reset_share):
     dice = random.Random(2)
     rows = [
-        row | {"value": dice.choice([None, -60, *[dice.randint(low, high)] * 20]), "resets": int(dice.random() < reset_share)}
+        row | {
+            "value": dice.choice([None, -60, *[dice.randint(low, high)] * 20]),
+            "resets": int(dice.random() < reset_share),
+        }
         for row in skewed_rows(300, seed=3)
     ]
     expected = []
@@ -122,7 +135,9 @@ def check_allocation(spark, supplies: list[int], wishes: list[dict[int, int]]):
 @few_examples
 @given(
     supplies=st.lists(st.integers(0, 25), min_size=5, max_size=5),
-    wishes=st.lists(st.dictionaries(st.integers(0, 4), st.integers(1, 5), min_size=1, max_size=3), min_size=20, max_size=40),
+    wishes=st.lists(
+        st.dictionaries(st.integers(0, 4), st.integers(1, 5), min_size=1, max_size=3), min_size=20, max_size=40
+    ),
 )
 def test_allocation_equals_serving_in_order(spark, tiny_slices, supplies, wishes):
     check_allocation(spark, supplies, wishes)
@@ -134,8 +149,17 @@ def test_allocation_gets_through_a_chain_behind_an_oversized_request(spark, tiny
 
 
 def test_ratios_are_rounded_once_and_half_away_from_zero(spark):
-    cases = [("100.00", 20_001), ("0.05", 2), ("-0.05", 2), ("0.00", 7), ("4999999999999999999.99", 10**21), ("1e27", 3)]
-    computed = spark.range(1).selectExpr(*(ratio(f"{Decimal(top):f}BD", str(bottom), 38) for top, bottom in cases), ratio("1", "0", 5))
+    cases = [
+        ("100.00", 20_001),
+        ("0.05", 2),
+        ("-0.05", 2),
+        ("0.00", 7),
+        ("4999999999999999999.99", 10**21),
+        ("1e27", 3),
+    ]
+    computed = spark.range(1).selectExpr(
+        *(ratio(f"{Decimal(top):f}BD", str(bottom), 38) for top, bottom in cases), ratio("1", "0", 5)
+    )
     with localcontext(prec=60):
         exact = [(Decimal(top) / bottom).quantize(Decimal("0.01"), ROUND_HALF_UP) for top, bottom in cases]
     assert list(computed.first()) == [*exact, None]
@@ -149,7 +173,9 @@ def test_updates_see_old_values_and_a_null_condition_changes_nothing(spark):
 
 def test_the_last_value_in_a_feed_wins_per_column(spark):
     table = frame(spark, [{"id": 1, "a": 0, "b": 0}, {"id": 2, "a": 0, "b": None}])
-    feed = frame(spark, [dict(zip(("id", "seq", "x", "y"), row)) for row in [(1, 2, 7, None), (1, 1, 5, 6), (9, 3, 1, 1)]])
+    feed = frame(
+        spark, [dict(zip(("id", "seq", "x", "y"), row)) for row in [(1, 2, 7, None), (1, 1, 5, 6), (9, 3, 1, 1)]]
+    )
     assert sorted(values(update_from_feed(table, feed, "id", a="x", b="y"))) == [(1, 7, 6), (2, 0, None)]
 
 

@@ -45,7 +45,9 @@ def test_report_gives_the_answer_worked_out_by_hand(spark, corner_shop, report,
 def test_reports_can_be_narrowed_to_one_key(spark, corner_shop):
     assert values(orders.user_order_history(spark, corner_shop, user_id=1), "order_id") == [1]
     assert sorted(values(orders.order_lines(spark, corner_shop, order_id=1), "line_total")) == [499, 2499]
-    assert values(sellers.seller_orders(spark, corner_shop, seller_id=1), "order_id", "seller_revenue") == [(3, 1198), (1, 2499)]
+    assert values(
+        sellers.seller_orders(spark, corner_shop, seller_id=1), "order_id", "seller_revenue"
+    ) == [(3, 1198), (1, 2499)]
     assert values(products.find_product_by_name(spark, corner_shop, product_name="Ware 7")) == [("Ware 7", 1, 7)]
 
 
@@ -63,8 +65,12 @@ def test_gross_reports_count_cancelled_orders_unless_told_not_to(spark, tmp_path
 
     assert dict(values(sales.sales_by_category(spark, shop), "category_name", "total_revenue"))["Aisle 1"] == 1198
     for exclude, seller_revenue, product_revenue in ((False, 3697, 2499), (True, 1198, None)):
-        assert dict(values(sellers.seller_performance(spark, shop, exclude), "seller_id", "total_revenue"))[1] == seller_revenue
-        assert dict(values(products.product_profitability(spark, shop, exclude), "product_id", "total_revenue"))[2] == product_revenue
+        assert dict(
+            values(sellers.seller_performance(spark, shop, exclude), "seller_id", "total_revenue")
+        )[1] == seller_revenue
+        assert dict(
+            values(products.product_profitability(spark, shop, exclude), "product_id", "total_revenue")
+        )[2] == product_revenue
 
 
 def test_abandoned_carts_count_once_per_order_unless_told_not_to(spark, tmp_path):
@@ -84,7 +90,9 @@ def test_a_recent_window_includes_its_start_but_not_its_end(spark, corner_shop):
 def test_negative_delivery_times_round_away_from_zero(spark, tmp_path):
     tables = shops.corner_shop()
     tables["shipment"][0]["delivery_date"] = tables["shop_order"][0]["order_date"] - timedelta(hours=6)
-    assert values(orders.courier_performance(spark, shops.write(tables, tmp_path)), "avg_delivery_days") == [Decimal("-0.3")]
+    assert values(
+        orders.courier_performance(spark, shops.write(tables, tmp_path)), "avg_delivery_days"
+    ) == [Decimal("-0.3")]
 
 
 def test_row_counts_can_be_set_beside_expected_ones(spark, corner_shop):

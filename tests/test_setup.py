@@ -22,12 +22,18 @@ from tests.helpers import assert_returns, assert_same_rows, records, saved_rows,
 
 def test_installing_again_replaces_the_tables_but_keeps_the_price_audit(spark, corner_shop, tmp_path):
     source = shops.read(corner_shop)
-    expected = {(name, "table", len(TABLES[name].columns), len(source[name])) for name in (*STORED_TABLES, "notification")}
+    expected = {
+        (name, "table", len(TABLES[name].columns), len(source[name])) for name in (*STORED_TABLES, "notification")
+    }
     expected |= {("order_summary", "view", 13, 5), ("product_catalog", "view", 11, 10)}
 
-    assert set(values(install_store(spark, corner_shop, str(tmp_path)))) == expected | {("product_price_audit", "table", 6, 0)}
+    assert set(values(install_store(spark, corner_shop, str(tmp_path)))) == expected | {
+        ("product_price_audit", "table", 6, 0)
+    }
     reprice_category(spark, str(tmp_path), str(tmp_path), "Aisle 1")
-    assert set(values(install_store(spark, corner_shop, str(tmp_path)))) == expected | {("product_price_audit", "table", 6, 2)}
+    assert set(values(install_store(spark, corner_shop, str(tmp_path)))) == expected | {
+        ("product_price_audit", "table", 6, 2)
+    }
 
     store = Store.open(spark, str(tmp_path))
     for name in STORED_TABLES:
@@ -46,14 +52,18 @@ def test_a_file_with_another_schema_stops_the_installation(spark, tmp_path):
 def test_views_and_functions_answer_in_sql(spark, corner_shop):
     attach(spark, corner_shop)
     calls = """
-        SELECT calculate_order_total(1), calculate_order_total(99), get_product_avg_rating(2), get_product_avg_rating(4),
-               get_user_order_count(1), get_user_order_count(NULL), check_product_availability(1, 50),
-               check_product_availability(1, 51), check_product_availability(1, NULL), check_product_availability(99, NULL)
+        SELECT calculate_order_total(1), calculate_order_total(99),
+               get_product_avg_rating(2), get_product_avg_rating(4),
+               get_user_order_count(1), get_user_order_count(NULL),
+               check_product_availability(1, 50), check_product_availability(1, 51),
+               check_product_availability(1, NULL), check_product_availability(99, NULL)
     """
     assert tuple(spark.sql(calls).first()) == (2998, 0, 5, 0, 1, 0, True, False, None, False)
     leaderboard = spark.sql("SELECT get_seller_revenue(seller_id) AS revenue FROM seller ORDER BY seller_id")
     assert values(leaderboard, "revenue") == [3697, 499, 899, 799, 0]
-    assert spark.sql("SELECT (SELECT count(*) FROM order_summary), (SELECT count(*) FROM product_catalog)").first() == (5, 10)
+    assert spark.sql(
+        "SELECT (SELECT count(*) FROM order_summary), (SELECT count(*) FROM product_catalog)"
+    ).first() == (5, 10)
 
 
 def test_the_audit_finds_each_planted_fault(spark, tmp_path):

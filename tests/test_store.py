@@ -42,7 +42,10 @@ def test_a_later_log_continues_from_the_saved_state(spark, tmp_path):
     adjust_stock(spark, shop, shop)
     shops.write_table("request_log", shops.requests(move, move, move), tmp_path / "later.parquet")
     later = Store.open(spark, shop).with_request_log(str(tmp_path / "later.parquet"))
-    assert sorted(values(adjust_stock(spark, later, shop), "seq", "outcome")) == [(2, "applied"), (3, "insufficient_stock")]
+    assert sorted(values(adjust_stock(spark, later, shop), "seq", "outcome")) == [
+        (2, "applied"),
+        (3, "insufficient_stock"),
+    ]
 
 
 def test_a_job_stopped_before_its_snapshot_has_no_effect_and_can_be_rerun(spark, tmp_path, monkeypatch):
@@ -90,10 +93,16 @@ def test_stock_beyond_32_bits_is_kept_whole(spark, tmp_path):
 def test_jobs_without_requests_do_nothing_the_second_time(spark, tmp_path):
     shop = shop_asked(tmp_path)
     for expected in ([2, 3, 5], [0, 0, 0]):
-        runs = [reprice_category(spark, shop, shop, "Aisle 1"), dispatch_shipments(spark, shop, shop), notify_order_placed(spark, shop, shop)]
+        runs = [
+            reprice_category(spark, shop, shop, "Aisle 1"),
+            dispatch_shipments(spark, shop, shop),
+            notify_order_placed(spark, shop, shop),
+        ]
         assert [rows.count() for rows in runs] == expected
     assert product(spark, shop, 1)["price"] == Decimal("658.90")
-    assert sorted(row["notification_id"] for row in saved_rows(Store.open(spark, shop), "notification")) == list(range(1, 9))
+    assert sorted(
+        row["notification_id"] for row in saved_rows(Store.open(spark, shop), "notification")
+    ) == list(range(1, 9))
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

@@ -57,17 +57,25 @@ def test_a_late_checkout_takes_the_stock_from_one_already_accepted(spark, tmp_pa
     tables = shops.corner_shop()
     tables["cart_item"][2].update(product_id=1, quantity=49)
     source = shops.write(tables, tmp_path / "shop")
-    first, second = shops.requests(*(("checkout", {"user_id": n, "payment_method": "upi", "courier_name": "Van"}) for n in (1, 2)))
+    first, second = shops.requests(
+        *(("checkout", {"user_id": n, "payment_method": "upi", "courier_name": "Van"}) for n in (1, 2))
+    )
     inbox = Inbox(tmp_path)
 
-    assert sorted(values(stream_checkout(spark, source, **inbox.deliver([second])), "product_id", "stock_quantity")) == [(1, 1), (7, 58)]
-    assert sorted(values(stream_checkout(spark, source, **inbox.deliver([first])), "product_id", "stock_quantity")) == [(1, 48), (3, 99)]
+    assert sorted(
+        values(stream_checkout(spark, source, **inbox.deliver([second])), "product_id", "stock_quantity")
+    ) == [(1, 1), (7, 58)]
+    assert sorted(
+        values(stream_checkout(spark, source, **inbox.deliver([first])), "product_id", "stock_quantity")
+    ) == [(1, 48), (3, 99)]
     assert values(checked_out_lines(spark, inbox.arguments["target"]), "seq") == [1, 1]
     assert sorted(values(remaining_cart_items(spark, inbox.arguments["target"], source), "cart_id")) == [2, 2, 3, 3]
 
 
 def test_a_late_payment_change_withdraws_and_raises_notifications(spark, corner_shop, tmp_path):
-    changes = shops.requests(*(("set_payment", {"order_id": 4, "status": s}) for s in ("completed", "failed", "completed")))
+    changes = shops.requests(
+        *(("set_payment", {"order_id": 4, "status": s}) for s in ("completed", "failed", "completed"))
+    )
     inbox = Inbox(tmp_path)
     for arriving, notified in ((changes[2], [3]), (changes[0], [1]), (changes[1], [1, 3])):
         state = stream_order_status(spark, corner_shop, **inbox.deliver([arriving]))
