@@ -7,8 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.times import days_between, instant, utc_date
-from stallwise.operators.frames import broadcast_if_small, derive, summarize
-from stallwise.session import checkpoint
+from stallwise.operators.frames import derive, summarize
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 DEFAULT_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -29,13 +29,13 @@ def predict_delivery_days(spark: SparkSession, source: Source, cutoff: datetime
     """
     shipments = derive(timed_shipments(Store.open(spark, source)), **FEATURES)
     is_past = f"order_date < {instant(cutoff)}"
-    past = checkpoint(shipments.where(f"{is_past} AND actual_days IS NOT NULL").select("actual_days", *FEATURES))
+    past = materialize(shipments.where(f"{is_past} AND actual_days IS NOT NULL").select("actual_days", *FEATURES))
     typical = past.selectExpr("coalesce(approx_percentile(actual_days, 0.5), 0)").first()[0]
 
     past, future = (derive(rows, estimate=f"{typical!r}D") for rows in (past, shipments.where(f"NOT {is_past}")))
     for feature in FEATURES:
         effect = f"approx_percentile(actual_days - estimate, 0.5) * count(*) / (count(*) + {PRIOR_DELIVERIES})"
-        effects = broadcast_if_small(summarize(past, feature, effect=effect))
+        effects = materialize(summarize(past, feature, effect=effect))
         past, future = (
             derive(rows.join(effects, feature, "left"), estimate="estimate + coalesce(effect, 0)").drop("effect")
             for rows in (past, future)

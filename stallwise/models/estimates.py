@@ -9,7 +9,7 @@ from stallwise.functions.times import month_label, utc_month
 from stallwise.models.delivery import timed_shipments
 from stallwise.operators.frames import derive, summarize
 from stallwise.reports.measures import customer_spend, live_orders
-from stallwise.session import checkpoint
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 # 2^16 registers give a standard error of 0.4%; quantiles are off by at most 1/10,000 of the rows.
@@ -35,7 +35,7 @@ def approx_monthly_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_customer_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Buyers in spend quartiles, 1 the highest, by three estimated cut points. Equal spend shares a quartile."""
-    spend = checkpoint(customer_spend(Store.open(spark, source)).select("user_id", "lifetime_value"))
+    spend = materialize(customer_spend(Store.open(spark, source)).select("user_id", "lifetime_value"))
     cuts = spend.selectExpr(f"approx_percentile(double(lifetime_value), array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY})")
     above = " + ".join(f"int(cuts[{index}] > double(lifetime_value))" for index in range(3))
     return spend.withColumn("cuts", cuts.scalar()).selectExpr(

@@ -7,8 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.times import instant
-from stallwise.operators.frames import lookup, summarize
-from stallwise.session import checkpoint
+from stallwise.operators.frames import summarize
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 DEFAULT_CUTOFF = datetime(2024, 5, 1, tzinfo=timezone.utc)
@@ -34,15 +34,16 @@ def predict_review_ratings(
 
     def fit(rows: DataFrame, key: str, name: str, explained: str) -> DataFrame:
         offset = f"sum(rating - {mean!r}D - {explained}) / (count(*) + {PRIOR_REVIEWS})"
-        return checkpoint(summarize(rows, key, **{name: offset}))
+        return materialize(summarize(rows, key, **{name: offset}))
 
     products = fit(past, "product_id", "quality", explained="0")
-    users = fit(lookup(past, products, "product_id"), "user_id", "generosity", explained="quality")
+    users = fit(past.join(products, "product_id"), "user_id", "generosity", explained="quality")
     for _ in range(sweeps - 1):
-        products = fit(lookup(past, users, "user_id"), "product_id", "quality", explained="generosity")
-        users = fit(lookup(past, products, "product_id"), "user_id", "generosity", explained="quality")
+        products = fit(past.join(users, "user_id"), "product_id", "quality", explained="generosity")
+        users = fit(past.join(products, "product_id"), "user_id", "generosity", explained="quality")
 
     estimate = f"{mean!r}D + coalesce(quality, 0) + coalesce(generosity, 0)"
-    return lookup(lookup(reviews.where(f"NOT {is_past}"), products, "product_id"), users, "user_id").selectExpr(
+    later = reviews.where(f"NOT {is_past}").join(products, "product_id", "left").join(users, "user_id", "left")
+    return later.selectExpr(
         "review_id", "product_id", "user_id", "rating", f"least(greatest({estimate}, 1), 5) AS predicted_rating"
     )

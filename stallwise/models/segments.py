@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.functions.money import wide
 from stallwise.operators.frames import derive, summarize
 from stallwise.reports.measures import spend_of_every_customer
-from stallwise.session import checkpoint, run_concurrently
+from stallwise.session import materialize, run_concurrently
 from stallwise.sources.store import Source, Store
 
 _AXES = {"frequency": "log1p(total_orders)", "spend": "log1p(lifetime_value)"}
 
 # Customers are pooled into grid cells this many standard deviations wide before clustering.
 CELL_WIDTH = 0.01
+GRID_PARTITIONS = 2
 
 # One start can waste a centre on an outlier or leave it empty, so the best of several is kept.
 RESTARTS = 4
@@ -29,7 +30,7 @@ def cluster_customers(spark: SparkSession, source: Source, segments: int = 4) ->
     Both axes are logarithmic and standardised. K-means runs on weighted grid cells, so its iterations do not
     grow with the number of customers; each customer then goes to the nearest centre.
     """
-    customers = _standardised(checkpoint(derive(spend_of_every_customer(Store.open(spark, source)), **_AXES)))
+    customers = _standardised(materialize(derive(spend_of_every_customer(Store.open(spark, source)), **_AXES)))
     distances = ", ".join(
         f"struct(hypot(frequency - {frequency!r}D, spend - {spend!r}D) AS distance, {index} AS cluster)"
         for index, (frequency, spend) in enumerate(_centres(customers, segments))
@@ -58,16 +59,15 @@ def _standardised(customers: DataFrame) -> DataFrame:
 
 def _centres(customers: DataFrame, wanted: int) -> list[tuple[float, float]]:
     """Where the grid leaves too few cells, the distinct points themselves are clustered."""
-    cells = derive(customers, **{f"{axis}_cell": f"floor({axis} / {CELL_WIDTH})" for axis in _AXES})
-    pooled = summarize(
-        cells, "frequency_cell", "spend_cell", frequency="avg(frequency)", spend="avg(spend)", weight="count(*)"
-    )
-    points = checkpoint(pooled.orderBy("frequency_cell", "spend_cell"))
+    cells = derive(customers, **{axis: f"round({axis} / {CELL_WIDTH}) * {CELL_WIDTH}" for axis in _AXES})
+    points = materialize(summarize(cells, *_AXES, weight="count(*)"))
     if points.count() <= wanted:
-        points = checkpoint(summarize(customers, *_AXES, weight="count(*)").orderBy(*_AXES))
+        points = materialize(summarize(customers, *_AXES, weight="count(*)"))
         if points.count() <= wanted:
             return [(row.frequency, row.spend) for row in points.collect()] or [(0.0, 0.0)]
-    features = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
+    # A fixed split and order make the seeded starts repeatable.
+    ordered = points.repartition(GRID_PARTITIONS, *_AXES).sortWithinPartitions(*_AXES)
+    features = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(ordered)
     attempts = (KMeans(k=wanted, weightCol="weight", tol=CELL_WIDTH, seed=seed) for seed in range(RESTARTS))
     models = run_concurrently(customers.sparkSession, (partial(attempt.fit, features) for attempt in attempts))
     best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.operators.ranking import number_rows
 from stallwise.operators.timeline import Timeline, total
-from stallwise.session import checkpoint, slice_rows
+from stallwise.session import materialize, slice_rows
 
 # A pass that leaves more than this share of the claims open has met a chain of dependent requests.
 _STALLED = 0.9
@@ -33,17 +33,17 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     while True:
         hopeless = claims.where("wanted > supply").select("seq").distinct()
         refused.append(hopeless)
-        claims = checkpoint(_contested(claims.join(hopeless.hint("rebalance"), "seq", "left_anti")))
+        claims = materialize(_contested(claims.join(hopeless.hint("rebalance"), "seq", "left_anti")))
         still_open = claims.count()
         if still_open <= limit:
             if still_open:
                 refused.append(_serve_in_order(claims).where("NOT served").select("seq"))
-            return checkpoint(union_all(refused))
+            return materialize(union_all(refused))
         if open_before and still_open > _STALLED * open_before:
-            verdicts, open_before = checkpoint(_serve_in_order(_earliest_requests(claims, limit))), None
+            verdicts, open_before = materialize(_serve_in_order(_earliest_requests(claims, limit))), None
             refused.append(verdicts.where("NOT served").select("seq"))
         else:
-            verdicts, open_before = checkpoint(_certain_to_fit(claims)), still_open
+            verdicts, open_before = materialize(_certain_to_fit(claims)), still_open
         claims = _without_settled(claims, verdicts)
 
 
@@ -62,7 +62,7 @@ def _certain_to_fit(claims: DataFrame) -> DataFrame:
 def _earliest_requests(claims: DataFrame, limit: int) -> DataFrame:
     """The whole requests among the first ``limit`` claims; later ones cannot affect them."""
     numbered = number_rows(claims, ["seq", "resource"]).where(f"position <= {limit + 1}")
-    head = checkpoint(numbered.drop("position"))
+    head = materialize(numbered.drop("position"))
     return head.where(head["seq"] < head.selectExpr("max(seq)").first()[0])
 
 

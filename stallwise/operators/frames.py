@@ -8,10 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.session import checkpoint
-
-MAX_BROADCAST_ROWS = 500_000
-
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
@@ -49,12 +45,6 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint and count a narrow frame, and mark it for broadcasting only if it is small."""
-    saved = checkpoint(rows)
-    return F.broadcast(saved) if saved.count() <= MAX_BROADCAST_ROWS else saved
-
-
 def mark_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean ``flag``: does ``table``, whose primary key is ``key``, hold the row's ``key``?"""
     return rows.join(table.selectExpr(key, f"true AS {flag}"), key, "left").fillna({flag: False})

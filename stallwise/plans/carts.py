@@ -14,7 +14,7 @@ from stallwise.operators.frames import derive, lookup, mark_known, summarize, un
 from stallwise.operators.levels import fold_levels
 from stallwise.operators.ranking import number_rows
 from stallwise.plans.job import Applied, run_step
-from stallwise.session import checkpoint
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 CART_KINDS = ("cart_add", "cart_set", "cart_remove")
@@ -57,7 +57,7 @@ def apply_cart_changes(spark: SparkSession, source: Source, target: str | None =
 
 
 def change_carts(store: Store, kinds: tuple[str, ...] = CART_KINDS) -> Applied:
-    decisions = checkpoint(decide_cart_changes(with_cart_lines(store, store.requests(*kinds))))
+    decisions = materialize(decide_cart_changes(with_cart_lines(store, store.requests(*kinds))))
     return apply_to_carts(store.record(decisions), decisions.where(SUCCEEDED))
 
 
@@ -94,7 +94,7 @@ def decide_cart_changes(requests: DataFrame) -> DataFrame:
 
 def apply_to_carts(store: Store, applied: DataFrame) -> Applied:
     """Rewrite the cart lines and stamp the carts. The details are all lines afterwards, with ``is_new``."""
-    net = checkpoint(
+    net = materialize(
         summarize(
             applied,
             *LINE_KEY,

@@ -14,7 +14,7 @@ from stallwise.operators.changes import update_where
 from stallwise.operators.frames import mark_known
 from stallwise.plans.job import Applied, run_step
 from stallwise.plans.notifications import notify
-from stallwise.session import checkpoint
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def dispatch_shipments(
 
 def dispatch(store: Store, run_time: datetime) -> Applied:
     reason = first_match(unknown_order="user_id IS NULL", missing_value="tracking_number IS NULL")
-    pending = checkpoint(
+    pending = materialize(
         store["shipment"]
         .where(_PENDING)
         .join(store["shop_order"], "order_id", "left")

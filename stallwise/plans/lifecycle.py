@@ -17,7 +17,7 @@ from stallwise.plans.dispatch import dispatch
 from stallwise.plans.job import Applied, run_step
 from stallwise.plans.records import insert_reviews, insert_users
 from stallwise.plans.statuses import as_payment_changes, date_payments, set_statuses
-from stallwise.session import checkpoint
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 
@@ -60,7 +60,7 @@ def run_journeys(store: Store, run_time: datetime) -> Applied:
     store = insert_users(store).store
     store = change_carts(store, kinds=("cart_add",)).store
     store, checkouts = check_out(store)
-    orders = checkpoint(
+    orders = materialize(
         checkouts.where(SUCCEEDED).selectExpr(
             "seq", f"{instant(run_time)} AS ts", "order_id", "user_id", "total_amount"
         )

@@ -18,7 +18,7 @@ from stallwise.operators.timeline import as_of, latest, total
 from stallwise.plans.deletes import NEVER, blocked_until
 from stallwise.plans.records import decide_inserts, parse_records
 from stallwise.schema import DELETES_FROM, INSERTS_INTO, PAYLOAD_FIELDS, TABLES
-from stallwise.session import checkpoint, run_concurrently
+from stallwise.session import materialize, run_concurrently
 from stallwise.sources.store import Store
 
 # A seq before every request.
@@ -54,10 +54,10 @@ class Registry:
             rows = rows.join(store["request_log"].select(key).distinct(), key, "left_semi")
             if name == "shop_user":
                 rows = mark_known(rows, store["cart"], "user_id", "has_cart")
-            return checkpoint(rows.selectExpr(key, f"{STORED} AS born", *_FACTS[name]))
+            return materialize(rows.selectExpr(key, f"{STORED} AS born", *_FACTS[name]))
 
         def parsed(kind: str) -> DataFrame:
-            return checkpoint(parse_records(store.requests(kind), kind))
+            return materialize(parse_records(store.requests(kind), kind))
 
         spark = store.spark
         stored = dict(zip(_FACTS, run_concurrently(spark, (partial(named, name) for name in _FACTS))))
@@ -136,7 +136,7 @@ class Registry:
         first_free = summarize(seen.where("holders = 0"), *target, "born", removed_at="min(seq)")
         verdict = first_match("restricted", deleted="seq = removed_at", not_found="born IS NULL OR seq > removed_at")
         judged = lookup(seen, first_free, [*target, "born"])
-        return checkpoint(judged.selectExpr(*requests.columns, "born", f"{verdict} AS outcome"))
+        return materialize(judged.selectExpr(*requests.columns, "born", f"{verdict} AS outcome"))
 
     def _stored_holds(self, store: Store) -> list[DataFrame]:
         removed = self.deleted_stored_rows()

@@ -14,7 +14,7 @@ from stallwise.operators.levels import fold_levels
 from stallwise.operators.timeline import Timeline, latest
 from stallwise.plans.job import Applied, run_step
 from stallwise.reports.measures import stock_levels
-from stallwise.session import checkpoint
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 _STOCK_REPORT = ("seq", "product_id", "quantity", "outcome", "stock_before", "stock_after")
@@ -80,7 +80,7 @@ def raise_stock_to_floor(
 
 
 def move_stock(store: Store, cap: int | None = None) -> Applied:
-    decisions = checkpoint(decide_stock(with_stock(store, store.requests("stock_delta")), cap))
+    decisions = materialize(decide_stock(with_stock(store, store.requests("stock_delta")), cap))
     return Applied(apply_stock(store, decisions).record(decisions), decisions)
 
 

@@ -12,7 +12,7 @@ from stallwise.functions.money import totals_disagree
 from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.reports.measures import order_totals
 from stallwise.schema import STORED_TABLES, TABLES
-from stallwise.session import checkpoint, run_concurrently, work_folder
+from stallwise.session import materialize, run_concurrently, work_folder
 from stallwise.sources.store import Source, Store
 
 
@@ -40,7 +40,8 @@ def verify_store(spark: SparkSession, source: Source, target: str | None = None)
 
 def constraint_checks(store: Store) -> dict[str, DataFrame]:
     """The rows of each stored table that break a declared rule, by check name."""
-    return {f"{name}.constraints": constraint_breaches(store, name) for name in STORED_TABLES}
+    breaches = run_concurrently(store.spark, (partial(constraint_breaches, store, name) for name in STORED_TABLES))
+    return {f"{name}.constraints": rows for name, rows in zip(STORED_TABLES, breaches)}
 
 
 def constraint_breaches(store: Store, name: str) -> DataFrame:
@@ -58,9 +59,9 @@ def constraint_breaches(store: Store, name: str) -> DataFrame:
         for link in table.foreign_keys
     ]
     rows = derive(stored, _broken=any_of(unfit(field, field.name) for field in table.fields))
-    for values in map(checkpoint, bad_values):
+    for values in map(materialize, bad_values):
         if not values.isEmpty():
-            joined = lookup(rows, derive(values, _listed="true"), values.columns)
+            joined = rows.join(derive(values, _listed="true"), values.columns, "left")
             rows = derive(joined, _broken="_broken OR _listed IS NOT NULL").drop("_listed")
     return rows.where("_broken").select(*table.columns)
 

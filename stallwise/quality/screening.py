@@ -136,13 +136,15 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     store = Store.open(spark, source)
 
     def existing(name: str, parent: str) -> DataFrame:
-        rows = store[parent].where("kind = 'import_order'") if parent == "request_log" else store[parent]
+        rows = store[parent]
+        if parent == "request_log":
+            rows = rows.where("kind = 'import_order'").select("seq").distinct()
         return rows.selectExpr(f"'{name}' AS field_name", f"{TABLES[parent].key} AS missing_id")
 
     parents = {sent.name: sent.rules.parent for sent in _inputs() if sent.rules.parent}
-    known = union_all(existing(name, parent) for name, parent in parents.items()).distinct()
+    known = union_all(existing(name, parent) for name, parent in parents.items())
     named = _judged_inputs(store, "missing_id", lambda sent: sent.value if sent.rules.parent else None)
-    broken = lookup(named, known, ["field_name", "missing_id"], "left_anti")
+    broken = named.join(known, ["field_name", "missing_id"], "left_anti")
     return store.unhandled(broken.select("seq", "kind", "field_name", "missing_id"))
 
 

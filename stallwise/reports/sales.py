@@ -12,15 +12,18 @@ from stallwise.functions.money import LINE_TOTAL, ratio, totals_disagree, wide,
 from stallwise.functions.times import DEFAULT_AS_OF, instant, month_label, utc_date, utc_month
 from stallwise.operators.frames import derive, summarize
 from stallwise.reports.measures import lines_of_orders, live_orders, order_totals
-from stallwise.session import checkpoint
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 
 def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders, units and revenue per category. An order that spans categories counts in each."""
+    """Orders, units and revenue per category. An order that spans categories counts in each.
+
+    The join to the orders comes last, so that counting them distinctly reuses its partitioning.
+    """
     store = Store.open(spark, source)
     per_category = summarize(
-        lines_of_orders(store, LIVE_ORDER).join(store["product"], "product_id"),
+        store["order_item"].join(store["product"], "product_id").join(live_orders(store), "order_id"),
         "category_id",
         total_orders="count(DISTINCT order_id)",
         total_units_sold="sum(quantity)",
@@ -60,7 +63,7 @@ def category_sales_rank(spark: SparkSession, source: Source) -> DataFrame:
     per_product = summarize(
         lines_of_orders(store, LIVE_ORDER), "product_id", units="sum(quantity)", revenue=f"sum({LINE_TOTAL})"
     )
-    per_name = checkpoint(
+    per_name = materialize(
         summarize(
             per_product.join(store["product"], "product_id"),
             "category_id",

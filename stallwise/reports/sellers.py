@@ -42,27 +42,24 @@ def seller_performance(spark: SparkSession, source: Source, exclude_cancelled: b
 
 
 def seller_orders(spark: SparkSession, source: Source, seller_id: int | None = None) -> DataFrame:
-    """Each seller's orders of any status, newest first, with the customer and that seller's share."""
+    """Each seller's orders of any status, newest first, with the customer and that seller's share.
+
+    Lines are summed after the join to their orders, whose partitioning the grouping reuses.
+    """
     store = Store.open(spark, source)
+    customers = store["shop_user"].selectExpr("user_id", "name AS customer_name", "email AS customer_email")
+    lines = store["order_item"].join(only(store["product"], seller_id=seller_id), "product_id")
     shares = summarize(
-        store["order_item"].join(only(store["product"], seller_id=seller_id), "product_id"),
+        lines.join(store["shop_order"].join(customers, "user_id"), "order_id"),
         "seller_id",
         "order_id",
+        "order_date",
+        "customer_name",
+        "customer_email",
+        "order_status",
         seller_revenue=wide(f"sum({LINE_TOTAL})"),
     )
-    return (
-        shares.join(store["shop_order"].join(store["shop_user"], "user_id"), "order_id")
-        .selectExpr(
-            "seller_id",
-            "order_id",
-            "order_date",
-            "name AS customer_name",
-            "email AS customer_email",
-            "order_status",
-            "seller_revenue",
-        )
-        .orderBy(["seller_id", "order_date", "order_id"], ascending=[True, False, True])
-    )
+    return shares.orderBy(["seller_id", "order_date", "order_id"], ascending=[True, False, True])
 
 
 def seller_scorecard(spark: SparkSession, source: Source, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:

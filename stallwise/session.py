@@ -1,29 +1,35 @@
-"""Session settings, the shared work folder and reliable checkpoints."""
+"""Session settings, the shared work folder and intermediate results that survive the loss of executors."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwise.sources import files
+
 T = TypeVar("T")
 
 SLICE_ROWS_SETTING = "spark.stallwise.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 MAX_CONCURRENT_JOBS = 8
 
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+_APPLICATION_SCRATCH: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,14 +77,45 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, so that they outlive any executor.
+
+    Parquet serves better than an RDD checkpoint here. It is far smaller, later passes read only the columns
+    they need, and Spark plans joins from its measured size, so a small change set never has a large table
+    shuffled. The files go when the enclosing ``scratch_space`` ends, or else when the application does.
+    """
+    spark = rows.sparkSession
+    path = f"{_SCRATCH.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is materialized within the block when it ends. Frames built on it are then unusable."""
+    folder = work_folder(spark, "scratch")
+    outer = _SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(outer)
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _application_scratch(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context not in _APPLICATION_SCRATCH:
+        folder = work_folder(spark, "scratch")
+        file_system, path = files.resolve(spark, folder)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        _APPLICATION_SCRATCH[context] = folder
+    return _APPLICATION_SCRATCH[context]

@@ -4,29 +4,31 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as a Hadoop object."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     return file_system.exists(located)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, located = _resolve(spark, folder)
+    file_system, located = resolve(spark, folder)
     if not file_system.exists(located):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     stream = file_system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -36,14 +38,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, valid from any working directory."""
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     return file_system.makeQualified(located).toString()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole or not at all. Raises FileExistsError rather than replace one."""
-    file_system, located = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    file_system, located = resolve(spark, path)
+    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

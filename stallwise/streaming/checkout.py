@@ -14,7 +14,7 @@ from stallwise.functions.money import LINE_TOTAL, wide
 from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.plans.checkout import decide_checkouts
 from stallwise.plans.stock import with_stock
-from stallwise.session import checkpoint, run_concurrently, work_folder
+from stallwise.session import materialize, run_concurrently, work_folder
 from stallwise.sources.store import Source, Store
 from stallwise.streaming.revising import ledger, reopen, run_on_requests
 from stallwise.streaming.runner import Feed
@@ -61,7 +61,7 @@ def _check_out_batch(store: Store, target: str, batch: DataFrame, batch_id: int)
         scope = Scope.of(store, requests)
         store = scope.narrow(store)
         taken = scope.filter(lines.read(batch_id)).where("seq IS NOT NULL")
-        returned = checkpoint(lookup(taken, undone, "seq", "left_semi"))
+        returned = materialize(lookup(taken, undone, "seq", "left_semi"))
         standing = _add_up(scope.filter(inventory.read(batch_id)), _sales(returned, sign=-1))
         rewound = _after_sales(store, standing, taken.join(returned, "cart_item_id", "left_anti"))
         decisions, sold = _decide(rewound, requests)
@@ -76,7 +76,7 @@ def _check_out_batch(store: Store, target: str, batch: DataFrame, batch_id: int)
 
 def _decide(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     decisions, sold = decide_checkouts(store, requests)
-    return decisions, checkpoint(sold.withColumnRenamed("line_key", "cart_item_id"))
+    return decisions, materialize(sold.withColumnRenamed("line_key", "cart_item_id"))
 
 
 def _after_sales(store: Store, sales: DataFrame, sold_lines: DataFrame) -> Store:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.functions.conditions import SUCCEEDED, one_of
 from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.schema import request_columns
-from stallwise.session import checkpoint, run_concurrently
+from stallwise.session import materialize, run_concurrently, scratch_space
 from stallwise.sources.store import Store, empty_table
 from stallwise.streaming.runner import Feed
 from stallwise.streaming.scope import Scope
@@ -78,22 +78,26 @@ def run_on_requests(
     def wanted(log: DataFrame) -> DataFrame:
         return log.where(one_of("kind", kinds)).selectExpr(*request_columns(*kinds))
 
-    feed.run(wanted(feed.read(store, "request_log")).writeStream.foreachBatch(handle), target)
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(store.spark):
+            handle(batch, batch_id)
+
+    feed.run(wanted(feed.read(store, "request_log")).writeStream.foreachBatch(handle_and_tidy), target)
     if ledger(store.spark, target).read() is None:
-        handle(wanted(empty_table(store.spark, "request_log")), 0)
+        handle_and_tidy(wanted(empty_table(store.spark, "request_log")), 0)
 
 
 def reopen(decided: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> Reopened:
     """Drop a batch's repeats and find the decisions it may overturn. Without keys, that is all later ones."""
     if decided is None:
         return Reopened(batch.distinct(), None)
-    arrived = checkpoint(batch.distinct())
-    new = checkpoint(arrived.join(_from_first_of(decided, arrived), "seq", "left_anti"))
+    arrived = materialize(batch.distinct())
+    new = materialize(arrived.join(_from_first_of(decided, arrived), "seq", "left_anti"))
     undone = _from_first_of(decided, new)
     if keys:
         rewinds = summarize(new, *keys, _rewind="min(seq)")
         undone = lookup(undone, rewinds, keys, "inner").where("seq > _rewind").drop("_rewind")
-    undone = checkpoint(undone)
+    undone = materialize(undone)
     return Reopened(union_all([new, undone.select(*batch.columns)]), undone)
 
 
@@ -111,10 +115,10 @@ def _revise(rule: KeyedRule, store: Store, target: str, state: UpsertTable, batc
     else:
         scope = Scope.of(store, requests)
         touched = scope.filter(state.read(batch_id)).join(requests.select(*rule.keys).distinct(), list(rule.keys))
-        earlier = checkpoint(_rewound(rule, touched, undone))
+        earlier = materialize(_rewound(rule, touched, undone))
         attached = _resumed(rule, rule.attach(scope.narrow(store), requests), earlier)
 
-    decisions = checkpoint(rule.decide(attached))
+    decisions = materialize(rule.decide(attached))
     advanced = _advanced(rule, earlier, decisions)
     run_concurrently(
         store.spark, [partial(decided.upsert, decisions, batch_id), partial(state.upsert, advanced, batch_id)]

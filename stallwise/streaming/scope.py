@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.frames import MAX_BROADCAST_ROWS
-from stallwise.session import checkpoint
+from stallwise.session import materialize
 from stallwise.sources.store import Store
 
+MAX_BROADCAST_IDS = 500_000
+
 _SCOPED_TABLES = ("product", "cart", "cart_item", "shop_order", "payment", "shipment")
 
 
@@ -51,5 +52,5 @@ class Scope:
         return store
 
     def _with(self, rows: DataFrame, column: str) -> Scope:
-        values = checkpoint(rows.select(column).distinct())
-        return Scope({**self.ids, column: values}) if values.count() <= MAX_BROADCAST_ROWS else self
+        values = materialize(rows.select(column).distinct())
+        return Scope({**self.ids, column: values}) if values.count() <= MAX_BROADCAST_IDS else self

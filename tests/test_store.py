@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ from stallwise.plans.dispatch import dispatch_shipments
 from stallwise.plans.notifications import notify_order_placed
 from stallwise.plans.prices import reprice_category
 from stallwise.plans.stock import adjust_stock, move_stock
-from stallwise.session import shared_folder
+from stallwise.session import materialize, run_concurrently, scratch_space, shared_folder
 from stallwise.sources import files
 from stallwise.sources.store import ConcurrentChange
 from tests import shops
@@ -106,7 +107,17 @@ def test_jobs_without_requests_do_nothing_the_second_time(spark, tmp_path):
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+    assert all(spark.conf.get("spark.checkpoint.dir") in name for name in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scratch_space_removes_only_what_was_made_in_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_space(spark):
+        (inside,) = run_concurrently(spark, [lambda: materialize(spark.range(3))])
+        written = [Path(name.removeprefix("file://")) for name in inside.inputFiles()]
+        assert written and all(path.exists() for path in written)
+    assert not any(path.exists() for path in written)
+    assert outside.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
