@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session()
     store = Store.open(spark, source)
-    result = COMMANDS[function](spark, store.with_request_log(requests) if requests else store, **options)
+    result = COMMANDS[function](spark, store.reading("request_log", requests) if requests else store, **options)
     if output:
         result.write.parquet(output)
     else:

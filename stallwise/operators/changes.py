@@ -1,4 +1,4 @@
-"""UPDATE, DELETE and column defaults for immutable tables: each returns the table as it would be."""
+"""Updates and column defaults for immutable tables: each returns the table as it would be."""
 
 from __future__ import annotations
 
@@ -13,11 +13,6 @@ def update_where(table: DataFrame, condition: str, /, **assignments: str) -> Dat
     return derive(table, **{name: f"IF({condition}, {value}, {name})" for name, value in assignments.items()})
 
 
-def delete_where(table: DataFrame, condition: str) -> DataFrame:
-    """Drop the rows where ``condition`` is true; a null keeps the row."""
-    return table.where(f"({condition}) IS NOT TRUE")
-
-
 def update_from_feed(table: DataFrame, feed: DataFrame, key: str, /, **assignments: str) -> DataFrame:
     """Assign from a feed of changes: per key and column, the non-null value with the highest ``seq`` wins.
 

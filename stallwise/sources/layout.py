@@ -7,7 +7,7 @@ a foreign key, so that a lookup skips most of them. Bloom filters do so for colu
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from stallwise.functions.times import month_label, utc_date
 from stallwise.operators.frames import derive, summarize, union_all
 from stallwise.schema import TABLES
 from stallwise.session import run_concurrently, work_folder
-from stallwise.sources.store import Source, Store
+from stallwise.sources import files
+from stallwise.sources.store import MONTH_FOLDERS, Source, Store
 
 
 @dataclass(frozen=True)
@@ -35,34 +36,50 @@ LAYOUTS = {
     "cart": Layout(("user_id",)),
     "cart_item": Layout(("cart_id",), bloom_filters=("product_id",)),
     "shop_order": Layout(
-        ("user_id", "order_date"), descending=("order_date",), folder="order_month", month_of="order_date"
+        ("user_id", "order_date"), descending=("order_date",), folder=MONTH_FOLDERS["shop_order"], month_of="order_date"
     ),
     "order_item": Layout(("order_id",), bloom_filters=("product_id",)),
     "payment": Layout(("order_id",), folder="payment_status"),
     "shipment": Layout(("order_id",), folder="shipment_status", bloom_filters=("tracking_number",)),
     "review": Layout(("product_id",), bloom_filters=("user_id",)),
-    "notification": Layout(("user_id", "is_read"), folder="notification_month", month_of="timestamp"),
+    "notification": Layout(("user_id", "is_read"), folder=MONTH_FOLDERS["notification"], month_of="timestamp"),
 }
 
 
 def write_clustered(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write a laid-out copy of each large table to ``target/<table>``, replacing an earlier copy.
 
-    Returns the row count and id range of every folder, read back from the written files.
+    The target is then a store that reports and jobs can read. Returns the row count and id range of every
+    folder, read back from the written files.
     """
     store = Store.open(spark, source)
-    target = target or work_folder(spark, "clustered")
+    target = files.qualified(spark, target or work_folder(spark, "clustered"))
+    paths = {name: f"{target}/{name}" for name in LAYOUTS if store.has(name)}
+    if any(path in store.paths_of(name) for name, path in paths.items()):
+        raise ValueError(f"The source reads from {target}, so the copies there cannot be replaced")
 
     def copy(name: str) -> DataFrame:
-        layout = LAYOUTS[name]
-        return write_laid_out(store[name], TABLES[name].key, layout, f"{target}/{name}").selectExpr(
-            f"'{name}' AS table_name", f"{layout.folder or repr('all')} AS folder_value", f"{TABLES[name].key} AS id"
+        layout, key = LAYOUTS[name], TABLES[name].key
+        return write_laid_out(store[name], key, layout, paths[name]).selectExpr(
+            f"'{name}' AS table_name", f"{layout.folder or repr('all')} AS folder_value", f"{key} AS id"
         )
 
-    copies = run_concurrently(spark, [partial(copy, name) for name in LAYOUTS if store.has(name)])
-    return summarize(
-        union_all(copies), "table_name", "folder_value", row_count="count(*)", min_id="min(id)", max_id="max(id)"
-    )
+    copies = union_all(run_concurrently(spark, (partial(copy, name) for name in paths)))
+    reduce(lambda moved, name: moved.reading(name, paths[name]), paths, store).save(target)
+    return summarize(copies, "table_name", "folder_value", row_count="count(*)", min_id="min(id)", max_id="max(id)")
+
+
+def bucket_by_order(store: Store, target: str, buckets: int, prefix: str = "by_order") -> Store:
+    """Copy orders, payments and shipments into bucketed catalog tables, and return a store that reads those.
+
+    Joining them then needs no shuffle. Order lines are left out: one huge order would fill one bucket, and
+    Spark cannot split a bucket as it splits a hot join key.
+    """
+    for name in ("shop_order", "payment", "shipment"):
+        writer = store[name].repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
+        writer.saveAsTable(f"{prefix}_{name}", "parquet", "overwrite", path=f"{target}/{prefix}_{name}")
+        store = store.replace(name, store.spark.table(f"{prefix}_{name}"))
+    return store
 
 
 def write_laid_out(rows: DataFrame, key: str, layout: Layout, path: str) -> DataFrame:
@@ -76,6 +93,7 @@ def write_laid_out(rows: DataFrame, key: str, layout: Layout, path: str) -> Data
     folders = [layout.folder] if layout.folder else []
     order = [F.desc(name) if name in layout.descending else F.asc(name) for name in (*folders, *layout.sort, key)]
     options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.bloom_filters}
+    options |= {"parquet.bloom.filter.adaptive.enabled": "true", "partitionOverwriteMode": "static"}
     writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**options)
-    writer.option("parquet.bloom.filter.adaptive.enabled", "true").parquet(path, mode="overwrite", partitionBy=folders)
+    writer.parquet(path, mode="overwrite", partitionBy=folders)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

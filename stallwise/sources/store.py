@@ -24,6 +24,9 @@ from stallwise.schema import REQUEST_LOG, STORED_TABLES, TABLES, request_columns
 from stallwise.session import run_concurrently, split_skewed_joins
 from stallwise.sources import files
 
+# Tables that may be split into folders by month, and the name of those folders, which is not a column.
+MONTH_FOLDERS = {"shop_order": "order_month", "notification": "notification_month"}
+
 _SNAPSHOTS = "_snapshots"
 
 
@@ -91,9 +94,12 @@ class Store:
             if found not in (declared, {column.name: column.type for column in TABLES[name].fields}):
                 raise SchemaMismatch(f"{path} has {found}, but {name} is declared as {declared}")
 
-    def with_request_log(self, path: str) -> Store:
-        """Take requests from another Parquet file or folder."""
-        return replace(self, paths={**self.paths, REQUEST_LOG.name: [files.qualified(self.spark, path)]})
+    def reading(self, name: str, path: str) -> Store:
+        """Take a table, such as the request log, from another Parquet file or folder."""
+        paths = {**self.paths, name: [files.qualified(self.spark, path)]}
+        return replace(
+            self, paths=paths, replaced=_without(self.replaced, name), appended=_without(self.appended, name)
+        )
 
     def requests(self, *kinds: str) -> DataFrame:
         """One row per request of these kinds that no job has handled, with the columns they use."""
@@ -106,8 +112,8 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame) -> Store:
         """Give a table new contents."""
-        others = {table: added for table, added in self.appended.items() if table != name}
-        return replace(self, replaced={**self.replaced, name: rows.selectExpr(*TABLES[name].columns)}, appended=others)
+        contents = rows.selectExpr(*TABLES[name].columns)
+        return replace(self, replaced={**self.replaced, name: contents}, appended=_without(self.appended, name))
 
     def append(self, name: str, rows: DataFrame) -> Store:
         """Add rows to a table. Omitted columns take their defaults and extra ones are ignored."""
@@ -171,10 +177,13 @@ class Store:
         return ids.selectExpr(f"coalesce(greatest(max({key}), {self.last_ids.get(name, 'NULL')}), 0)")
 
     def _read(self, name: str) -> DataFrame:
+        """The first path is read apart from those appended to it, as only it may be split into folders."""
         paths = self.paths_of(name)
         if not paths:
             return empty_table(self.spark, name)
-        return self.spark.read.schema(self.widened.get(name, TABLES[name].ddl)).parquet(*paths)
+        reader = self.spark.read.schema(self.widened.get(name, TABLES[name].ddl))
+        parts = (reader.parquet(*part) for part in (paths[:1], paths[1:]) if part)
+        return union_all(rows.drop(MONTH_FOLDERS[name]) if name in MONTH_FOLDERS else rows for rows in parts)
 
     def _write(self, name: str, path: str) -> str:
         """Write a table's unsaved rows in its declared types and return the schema used.
@@ -200,6 +209,10 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return fill_defaults(spark.range(0).limit(0), TABLES[name])
 
 
+def _without(changes: Mapping[str, DataFrame], name: str) -> dict[str, DataFrame]:
+    return {table: rows for table, rows in changes.items() if table != name}
+
+
 def _snapshot_path(folder: str, version: int) -> str:
     return f"{folder}/{_SNAPSHOTS}/{version:08d}.json"
 

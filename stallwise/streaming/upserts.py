@@ -15,6 +15,8 @@ from stallwise.sources import files
 # then opens a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
 MERGE_FACTOR = 16
 
+_WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -39,7 +41,8 @@ class UpsertTable:
         absorbed = self._newest_rows([span for span in self._spans(batch_id) if span[0] >= first])
         if absorbed is not None:
             rows = union_all([rows, absorbed.join(rows, list(self.keys), "left_anti")])
-        derive(rows, _batch=f"{batch_id}L").write.parquet(self._path(first, batch_id), mode="overwrite")
+        writer = derive(rows, _batch=f"{batch_id}L").write.option(_WRITE_SUCCESS_FILE, "true")
+        writer.parquet(self._path(first, batch_id), mode="overwrite")
 
     def _path(self, first: int, last: int) -> str:
         return f"{self.folder}/{first:010d}-{last:010d}"

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from tests import shops
 pytest.register_assert_rewrite("tests.helpers")
 
 # Thousands of tiny Spark jobs run faster with a small heap and quick compilation.
-SMALL_JVM = "-XX:+UseSerialGC -Xmn192m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+SMALL_JVM = "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "1",
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": SMALL_JVM,
         },
     )
@@ -38,12 +39,33 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Treat any key with over a dozen rows as hot, so that small inputs take the paths meant for huge ones."""
-    spark.conf.set(SLICE_ROWS_SETTING, "12")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+@pytest.fixture(scope="session")
+def slicing_spark(spark: SparkSession) -> SparkSession:
+    """A session that treats any key with over a dozen rows as hot, so small inputs take the paths of huge ones."""
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "12")
+    return session
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[object, Future]]]:
+    """Start a check for every selected value of a test parameter in this module, and return the futures.
+
+    A Spark job on a few rows spends its time planning on one core, so the cases are run together, and each
+    test only waits for its own.
+    """
+    selected = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
+
+    def start(parameter: str, check: Callable[[object], None]) -> dict[object, Future]:
+        return {case[parameter]: pool.submit(check, case[parameter]) for case in selected if parameter in case}
+
+    pool = ThreadPoolExecutor(min(6, os.cpu_count() or 1))
+    yield start
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,6 @@ from tests.expectations import JOBS
 from tests.helpers import assert_recorded, assert_returns, assert_same_tables
 from tests.serial_shop import SerialShop
 
-each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-
 
 def check_job(spark, job, source, target):
     shop = SerialShop(source)
@@ -21,6 +19,12 @@ def check_job(spark, job, source, target):
     assert_recorded(store, handled)
 
 
-@each_job
-def test_job_equals_serial_run_with_hot_keys_split(spark, tiny_slices, crowded_shop, tmp_path, job):
-    check_job(spark, job, crowded_shop, tmp_path)
+@pytest.fixture(scope="module")
+def checks(side_by_side, slicing_spark, crowded_shop, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("jobs")
+    return side_by_side("job", lambda job: check_job(slicing_spark, job, crowded_shop, folder / job.__name__))
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_equals_serial_run_with_hot_keys_split(checks, job):
+    checks[job].result()

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from stallwise.functions.money import ratio
 from stallwise.operators.allocation import refused_requests
-from stallwise.operators.changes import delete_where, fill_defaults, update_from_feed, update_where
+from stallwise.operators.changes import fill_defaults, update_from_feed, update_where
 from stallwise.operators.frames import differing_rows
 from stallwise.operators.levels import fold_levels
 from stallwise.operators.ranking import number_rows, rank_rows
@@ -44,7 +44,7 @@ def skewed_rows(count: int, seed: int) -> list[dict]:
     ]
 
 
-def test_scans_equal_a_loop_and_no_slice_holds_a_hot_key(spark, tiny_slices):
+def test_scans_equal_a_loop_and_no_slice_holds_a_hot_key(slicing_spark):
     rows = skewed_rows(600, seed=1)
     expected = []
     for group in grouped(rows, "key").values():
@@ -55,21 +55,23 @@ def test_scans_equal_a_loop_and_no_slice_holds_a_hot_key(spark, tiny_slices):
             )
             seen += [row["value"]] if row["value"] is not None else []
 
-    timeline = Timeline.of(frame(spark, rows).repartition(5), ["key"])
+    timeline = Timeline.of(frame(slicing_spark, rows).repartition(5), ["key"])
     assert_returns(timeline.scan(summed=total("value"), last=latest("value"), first=earliest("value")).rows, expected)
     assert max(Counter(values(timeline.sliced, "key", SLICE)).values()) <= 12
 
 
-def test_as_of_sees_only_strictly_earlier_events(spark, tiny_slices):
+def test_as_of_sees_only_strictly_earlier_events(slicing_spark):
     events = [{"key": 1, "seq": seq, "value": 10 * seq} for seq in range(0, 100, 2)]
     probes = [{"key": key, "seq": seq} for key in (1, 2) for seq in range(100)]
     expected = [p | {"found": 10 * ((p["seq"] - 1) // 2 * 2) if p["key"] == 1 and p["seq"] else None} for p in probes]
-    assert_returns(as_of(frame(spark, probes), frame(spark, events), ["key"], found=latest("value")), expected)
+    assert_returns(
+        as_of(frame(slicing_spark, probes), frame(slicing_spark, events), ["key"], found=latest("value")), expected
+    )
 
 
 @pytest.mark.parametrize("count", [3, 203])
-def test_ranks_and_tiles_equal_the_window_functions_across_a_large_tie(spark, tiny_slices, count):
-    rows = spark.range(count).selectExpr("id", "IF(id % 3 = 0, 5, id * 7 % 11) AS value")
+def test_ranks_and_tiles_equal_the_window_functions_across_a_large_tie(slicing_spark, count):
+    rows = slicing_spark.range(count).selectExpr("id", "IF(id % 3 = 0, 5, id * 7 % 11) AS value")
     expected = rows.selectExpr(
         "*", "rank() OVER (ORDER BY value DESC) AS rank", "ntile(4) OVER (ORDER BY value DESC, id) AS tile"
     )
@@ -86,7 +88,7 @@ def test_row_numbers_do_not_depend_on_sampling_or_partitioning(spark):
     [(-9, 8, None, 0), (-5, 9, None, 0), (-9, 9, 15, 0.03)],
     ids=["hovering_at_zero", "drifting_up", "capped_with_resets"],
 )
-def test_folded_levels_equal_a_loop(spark, tiny_slices, low, high, cap, reset_share):
+def test_folded_levels_equal_a_loop(slicing_spark, low, high, cap, reset_share):
     dice = random.Random(2)
     rows = [
         row | {
@@ -106,7 +108,7 @@ def test_folded_levels_equal_a_loop(spark, tiny_slices, low, high, cap, reset_sh
             level = after
 
     folded = fold_levels(
-        frame(spark, rows),
+        frame(slicing_spark, rows),
         ["key"],
         opening="key + 9",
         amount="value",
@@ -139,13 +141,13 @@ def check_allocation(spark, supplies: list[int], wishes: list[dict[int, int]]):
         st.dictionaries(st.integers(0, 4), st.integers(1, 5), min_size=1, max_size=3), min_size=20, max_size=40
     ),
 )
-def test_allocation_equals_serving_in_order(spark, tiny_slices, supplies, wishes):
-    check_allocation(spark, supplies, wishes)
+def test_allocation_equals_serving_in_order(slicing_spark, supplies, wishes):
+    check_allocation(slicing_spark, supplies, wishes)
 
 
-def test_allocation_gets_through_a_chain_behind_an_oversized_request(spark, tiny_slices):
+def test_allocation_gets_through_a_chain_behind_an_oversized_request(slicing_spark):
     oversized = dict.fromkeys(range(40, 55), 1)
-    check_allocation(spark, [1] * 55, [oversized, *({n: 1, n + 1: 1} for n in range(36)), oversized])
+    check_allocation(slicing_spark, [1] * 55, [oversized, *({n: 1, n + 1: 1} for n in range(36)), oversized])
 
 
 def test_ratios_are_rounded_once_and_half_away_from_zero(spark):
@@ -168,7 +170,6 @@ def test_ratios_are_rounded_once_and_half_away_from_zero(spark):
 def test_updates_see_old_values_and_a_null_condition_changes_nothing(spark):
     rows = frame(spark, [{"a": 1, "b": 2}, {"a": None, "b": 3}, {"a": 5, "b": 4}])
     assert values(update_where(rows, "a < b", a="b", b="a")) == [(2, 1), (None, 3), (5, 4)]
-    assert values(delete_where(rows, "a < b")) == [(None, 3), (5, 4)]
 
 
 def test_the_last_value_in_a_feed_wins_per_column(spark):

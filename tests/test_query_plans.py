@@ -8,9 +8,12 @@ import re
 
 import pytest
 
+from stallwise import Store
 from stallwise.cli import COMMANDS
 from stallwise.plain_sql import statements
 from stallwise.sources.install import run_sql
+from stallwise.sources.layout import bucket_by_order
+from tests.helpers import assert_matches_sql
 
 # Their only unpartitioned windows run over one row per day or per listed value.
 CALENDAR_OR_LIST_SIZED = {"daily_sales", "order_status_mix", "payment_method_mix", "rating_distribution"}
@@ -45,6 +48,12 @@ def test_filters_and_projections_reach_the_files(spark, corner_shop):
     assert one_order.count("EqualTo(order_id,3)") == 2
 
 
+def test_bucketed_orders_join_without_a_shuffle(spark, crowded_shop, tmp_path):
+    report = COMMANDS["fulfilment_status"](spark, bucket_by_order(Store.open(spark, crowded_shop), str(tmp_path), 4))
+    assert "Exchange" not in plan_of(report)
+    assert_matches_sql(report, statements()["fulfilment_status"], crowded_shop)
+
+
 def test_a_sql_function_over_a_column_becomes_a_join(spark, corner_shop):
     plan = plan_of(run_sql(spark, corner_shop, "SELECT calculate_order_total(order_id) FROM shop_order"))
     assert "SortMergeJoin" in plan and "Subquery" not in plan

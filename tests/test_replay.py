@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+
 from stallwise import Store
 from stallwise.plans.replay.job import replay_request_log
+from tests import shops
 from tests.helpers import assert_recorded, assert_returns, assert_same_tables
 from tests.serial_shop import SerialShop
 
@@ -15,8 +20,79 @@ def check_replay(spark, source, target):
     store = Store.open(spark, str(target))
     assert_same_tables(store, shop)
     assert_recorded(store, handled)
-    return [request["outcome"] for request in handled]
 
 
-def test_replay_equals_serial_run(spark, small_sample, tmp_path):
-    check_replay(spark, small_sample, tmp_path)
+def tangled_shop() -> shops.Tables:
+    """Ids and emails are freed and used again, and each kind decides another. The requests are made up for the test."""
+
+    def sign_up(user_id, email):
+        return "new_user", {"user_id": user_id, "payload": json.dumps({"name": "N", "email": email})}
+
+    def listing(stock):
+        form = json.dumps({"product_name": "Kite", "price": "7", "stock_quantity": str(stock)})
+        return "new_product", {"product_id": 4, "seller_id": 1, "category_id": 1, "payload": form}
+
+    def cart(kind, user_id, product_id, quantity=None):
+        return kind, {"user_id": user_id, "product_id": product_id, "quantity": quantity}
+
+    def checkout(user_id):
+        return "checkout", {"user_id": user_id, "payment_method": "upi", "courier_name": "Van"}
+
+    script = [
+        (sign_up(9, "x@shop.test"), "accepted"),
+        (sign_up(8, "x@shop.test"), "duplicate_email"),
+        (cart("cart_add", 9, 4, 2), "applied"),
+        (("new_review", {"user_id": 1, "product_id": 4, "rating": 2}), "accepted"),
+        (("delete_product", {"product_id": 4}), "restricted"),
+        (("delete_user", {"user_id": 9}), "deleted"),
+        (listing(3), "duplicate_key"),
+        (("delete_product", {"product_id": 4}), "deleted"),
+        (sign_up(9, "x@shop.test"), "accepted"),
+        (cart("cart_add", 9, 4, 2), "unknown_product"),
+        (listing(3), "accepted"),
+        (("new_review", {"user_id": 1, "product_id": 4, "rating": 5}), "accepted"),
+        (cart("cart_add", 9, 4, 2), "applied"),
+        (cart("cart_add", 1, 4, 2), "applied"),
+        (cart("cart_add", 1, 1, -1), "applied"),
+        (checkout(9), "accepted"),
+        (checkout(1), "insufficient_stock"),
+        (("stock_delta", {"product_id": 4, "quantity": 1}), "applied"),
+        (("set_price", {"product_id": 4, "amount": 8}), "applied"),
+        (checkout(1), "accepted"),
+        (("stock_delta", {"product_id": 4, "quantity": -1}), "insufficient_stock"),
+        (cart("cart_remove", 1, 1), "no_line"),
+        (cart("cart_add", 1, 1, 1), "applied"),
+        (("delete_user", {"user_id": 9}), "restricted"),
+        *[
+            (("set_payment", {"order_id": 1, "status": "pending"}), "applied"),
+            (("settle_payment", {"user_id": 1}), "settled"),
+        ] * 7,
+        (("settle_payment", {"user_id": 1}), "nothing_pending"),
+    ]
+    tables = shops.corner_shop()
+    tables["cart_item"].append(tables["cart_item"][0] | {"cart_item_id": 7, "quantity": 5})
+    return tables | {
+        "request_log": shops.requests(*((kind, fields | {"outcome": outcome}) for (kind, fields), outcome in script))
+    }
+
+
+@pytest.fixture(scope="module")
+def checks(side_by_side, spark, slicing_spark, small_sample, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("replay")
+    cases = {
+        "sample": (spark, small_sample),
+        "crowded": (spark, shops.write(shops.crowded_shop(seed=2, request_count=500), folder / "crowded")),
+        "tangled": (slicing_spark, shops.write(tangled_shop(), folder / "tangled")),
+    }
+    return side_by_side("shop", lambda shop: check_replay(*cases[shop], folder / f"{shop}_after"))
+
+
+@pytest.mark.parametrize("shop", ["sample", "crowded", "tangled"])
+def test_replay_equals_serial_run(checks, shop):
+    checks[shop].result()
+
+
+def test_the_serial_shop_gives_the_outcomes_worked_out_by_hand(tmp_path):
+    tables = tangled_shop()
+    handled = SerialShop(shops.write(tables, tmp_path)).replay()
+    assert [request["outcome"] for request in handled] == [request["outcome"] for request in tables["request_log"]]

@@ -118,6 +118,12 @@ def test_clustered_copies_are_whole_sorted_and_prunable(spark, corner_shop, crow
             expected.append(dict(zip(summary.columns, (name, folder, len(ids), min(ids), max(ids)))))
     assert_returns(summary, expected)
 
+    clustered = Store.open(spark, str(tmp_path))
+    grown = clustered.append("shop_order", clustered["shop_order"]).save(str(tmp_path / "grown"))
+    assert_returns(grown["shop_order"], source["shop_order"] * 2)
+    with pytest.raises(ValueError, match="cannot be replaced"):
+        write_clustered(spark, clustered, str(tmp_path))
+
     # Other months' files are corrupted for the test; a filter on the month must not open them.
     june = spark.read.parquet(str(tmp_path / "shop_order")).where("order_month = '2024-06'")
     for file in (tmp_path / "shop_order").glob("order_month=2024-0[45]/*.parquet"):

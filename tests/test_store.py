@@ -42,7 +42,7 @@ def test_a_later_log_continues_from_the_saved_state(spark, tmp_path):
     shop = shop_asked(tmp_path / "shop", move)
     adjust_stock(spark, shop, shop)
     shops.write_table("request_log", shops.requests(move, move, move), tmp_path / "later.parquet")
-    later = Store.open(spark, shop).with_request_log(str(tmp_path / "later.parquet"))
+    later = Store.open(spark, shop).reading("request_log", str(tmp_path / "later.parquet"))
     assert sorted(values(adjust_stock(spark, later, shop), "seq", "outcome")) == [
         (2, "applied"),
         (3, "insufficient_stock"),

@@ -28,7 +28,7 @@ class Inbox:
 
     def __init__(self, folder: Path, table: str = "request_log") -> None:
         self.folder, self.table, self.delivered = folder / "inbox", table, 0
-        self.folder.mkdir()
+        self.folder.mkdir(parents=True)
         self.arguments = {"target": str(folder / "stream"), "feed": Feed(str(self.folder), files_per_batch=1)}
 
     def deliver(self, *files: list[dict]) -> dict:
@@ -38,21 +38,31 @@ class Inbox:
         return self.arguments
 
 
-@pytest.mark.parametrize("stream", REVISING_STREAMS, ids=lambda stream: stream.__name__)
-def test_late_requests_and_a_restart_give_the_serial_result(spark, crowded_shop, tmp_path, stream):
-    handled, expected = REVISING_STREAMS[stream](SerialShop(crowded_shop))
-    deliveries = shops.read(crowded_shop)["request_log"]
+def check_stream(spark, stream, source, folder):
+    handled, expected = REVISING_STREAMS[stream](SerialShop(source))
+    deliveries = shops.read(source)["request_log"]
     late, on_time = deliveries[:60], sorted(deliveries[60:], key=lambda request: request["seq"])
 
-    inbox = Inbox(tmp_path)
-    stream(spark, crowded_shop, **inbox.deliver(on_time[:300]))
-    result = stream(spark, crowded_shop, **inbox.deliver(on_time[280:], late))
+    inbox = Inbox(folder)
+    stream(spark, source, **inbox.deliver(on_time[:300]))
+    result = stream(spark, source, **inbox.deliver(on_time[280:], late))
 
     assert_returns(result, expected)
     skipped = [r | {"reason": r["outcome"]} for r in handled if r["outcome"] not in SUCCESS_OUTCOMES]
     assert_returns(skipped_requests(spark, inbox.arguments["target"]).select("seq", "reason"), skipped)
 
 
+@pytest.fixture(scope="module")
+def checks(side_by_side, spark, crowded_shop, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    return side_by_side("stream", lambda stream: check_stream(spark, stream, crowded_shop, folder / stream.__name__))
+
+
+@pytest.mark.parametrize("stream", REVISING_STREAMS, ids=lambda stream: stream.__name__)
+def test_late_requests_and_a_restart_give_the_serial_result(checks, stream):
+    checks[stream].result()
+
+
 def test_a_late_checkout_takes_the_stock_from_one_already_accepted(spark, tmp_path):
     tables = shops.corner_shop()
     tables["cart_item"][2].update(product_id=1, quantity=49)
