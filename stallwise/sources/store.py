@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED, one_of
 from stallwise.operators.changes import fill_defaults
-from stallwise.operators.frames import lookup, union_all
+from stallwise.operators.frames import derive, lookup, union_all
 from stallwise.operators.ranking import with_new_ids
 from stallwise.schema import REQUEST_LOG, STORED_TABLES, TABLES, request_columns
 from stallwise.session import run_concurrently, split_skewed_joins
@@ -44,6 +44,8 @@ class Store:
 
     Besides the ``paths``, a snapshot keeps the schemas of ``widened`` tables, the ``runs`` that must not be
     repeated, and the ``last_ids`` of tables that have lost rows, so that an id is never issued twice.
+    Unsaved are the ``replaced`` contents and the rows ``appended`` after them; ``ever_appended`` and ``shrunk``
+    track the ids that those changes use and give up.
     """
 
     spark: SparkSession
@@ -53,9 +55,9 @@ class Store:
     widened: Mapping[str, str] = field(default_factory=dict)
     runs: Sequence[str] = ()
     last_ids: Mapping[str, int] = field(default_factory=dict)
-    replaced: Mapping[str, DataFrame] = field(default_factory=dict)
-    appended: Mapping[str, DataFrame] = field(default_factory=dict)
-    ever_appended: Mapping[str, Sequence[DataFrame]] = field(default_factory=dict)
+    replaced: dict[str, DataFrame] = field(default_factory=dict)
+    appended: dict[str, DataFrame] = field(default_factory=dict)
+    ever_appended: dict[str, Sequence[DataFrame]] = field(default_factory=dict)
     shrunk: frozenset[str] = frozenset()
 
     @classmethod
@@ -68,9 +70,8 @@ class Store:
         version = _latest_version(spark, folder)
         if version:
             return cls(spark, folder, version, **json.loads(files.read_text(spark, _snapshot_path(folder, version))))
-        return cls(
-            spark, folder, 0, {name: [f"{folder}/{name}.parquet"] for name in (*STORED_TABLES, REQUEST_LOG.name)}
-        )
+        paths = {name: [f"{folder}/{name}.parquet"] for name in (*STORED_TABLES, REQUEST_LOG.name)}
+        return cls(spark, folder, 0, paths)
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.replaced[name] if name in self.replaced else self._read(name)
@@ -90,7 +91,7 @@ class Store:
         """Raise SchemaMismatch unless the table's files have exactly its declared columns and types."""
         declared = dict(self._read(name).dtypes)
         for path in self.paths_of(name):
-            found = dict(self.spark.read.parquet(path).dtypes)
+            found = dict(self.spark.read.parquet(path).drop(*MONTH_FOLDERS.values()).dtypes)
             if found not in (declared, {column.name: column.type for column in TABLES[name].fields}):
                 raise SchemaMismatch(f"{path} has {found}, but {name} is declared as {declared}")
 
@@ -118,14 +119,9 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> Store:
         """Add rows to a table. Omitted columns take their defaults and extra ones are ignored."""
         added = fill_defaults(rows, TABLES[name])
-        return replace(
-            self,
-            appended={
-                **self.appended,
-                name: union_all([self.appended[name], added]) if name in self.appended else added,
-            },
-            ever_appended={**self.ever_appended, name: (*self.ever_appended.get(name, ()), added)},
-        )
+        unsaved = union_all([self.appended[name], added]) if name in self.appended else added
+        ever = (*self.ever_appended.get(name, ()), added)
+        return replace(self, appended=self.appended | {name: unsaved}, ever_appended=self.ever_appended | {name: ever})
 
     def remove(self, name: str, gone: DataFrame, on: str) -> Store:
         """Drop the rows of a table whose ``on`` column occurs in ``gone``."""
@@ -196,9 +192,7 @@ class Store:
             outgrown = f"{column} IS NOT NULL AND try_cast({column} AS int) IS NULL"
             if (types[column], actual) == ("int", "bigint") and not rows.where(outgrown).isEmpty():
                 types[column] = actual
-        rows.selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
-        ).write.parquet(path)
+        derive(rows, **{column: f"CAST({column} AS {kind})" for column, kind in types.items()}).write.parquet(path)
         return ", ".join(f"{column} {kind}" for column, kind in types.items())
 
 

@@ -1,4 +1,10 @@
-"""Landing the request stream exactly once, sorted into a folder per kind."""
+"""Landing the request stream exactly once, sorted into a folder per kind.
+
+A repeat may come at any time, so no watermark can expire what has been seen, and a streaming
+``dropDuplicates`` would hold every ``seq`` in executor state and send all copies of one to a single task.
+Here copies collapse before the shuffle, and the seen ``seq`` values lie in Parquet, of which a batch reads
+only the part from its own lowest one on.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +15,8 @@ from stallwise.functions.times import utc_date
 from stallwise.operators.frames import derive, summarize
 from stallwise.schema import REQUEST_KINDS
 from stallwise.session import work_folder
-from stallwise.sources.store import Source, Store
+from stallwise.sources.store import Source, Store, empty_table
+from stallwise.streaming.revising import ledger, run_on_requests, unseen
 from stallwise.streaming.runner import Feed
 
 QUARANTINE = "quarantine"
@@ -20,16 +27,29 @@ def stream_request_intake(
 ) -> DataFrame:
     """Append each request once, unchanged, to ``target/requests/route=<kind>``; unknown kinds go to quarantine.
 
-    A repeat may come at any time, so the state remembers every ``seq``, and nothing else, without a
-    watermark. Returns the count and ``seq`` range per route and UTC date, read back from the folders.
+    Returns the count and ``seq`` range per route and UTC date, read back from the folders.
     """
     target = target or work_folder(spark, "request_intake")
-    folder = f"{target}/requests"
-    requests = feed.read(Store.open(spark, source), "request_log").dropDuplicates(["seq"])
-    routed = derive(requests, route=f"IF({one_of('kind', REQUEST_KINDS)}, kind, '{QUARANTINE}')")
-    feed.run(routed.writeStream.format("parquet").partitionBy("route").option("path", folder), target)
+    folder, seen = f"{target}/requests", ledger(spark, target)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        """A batch that is run again replaces just its own subfolders."""
+        new = unseen(seen.read(batch_id), batch)
+        writer = derive(_routed(new), batch=f"{batch_id}L").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, mode="overwrite", partitionBy=["route", "batch"])
+        seen.upsert(new.select("seq"), batch_id)
 
-    landed = derive(spark.read.schema(routed.schema).parquet(folder), request_date=utc_date("ts"))
+    run_on_requests(land, None, Store.open(spark, source), target, feed)
+    landed = spark.read.schema(_routed(empty_table(spark, "request_log")).schema).parquet(folder)
     return summarize(
-        landed, "route", "request_date", request_count="count(*)", first_seq="min(seq)", last_seq="max(seq)"
+        derive(landed, request_date=utc_date("ts")),
+        "route",
+        "request_date",
+        request_count="count(*)",
+        first_seq="min(seq)",
+        last_seq="max(seq)",
     )
+
+
+def _routed(requests: DataFrame) -> DataFrame:
+    return derive(requests, route=f"IF({one_of('kind', REQUEST_KINDS)}, kind, '{QUARANTINE}')")

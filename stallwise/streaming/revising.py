@@ -3,8 +3,8 @@
 A late request can overturn decisions that were already written, and no watermark says how late is too
 late. So every decision goes into a ledger with the state it started from. A micro-batch reopens only the
 decisions that follow one of its requests for the same key, decides them again with the batch rule, and
-upserts the result. Its cost follows the batch and its lateness, not the length of the history, and no
-key's history is ever held in one task's state.
+upserts the result. What it shuffles follows the batch and its lateness, not the length of the history,
+and no key's history is ever held in one task's state.
 """
 
 from __future__ import annotations
@@ -71,12 +71,12 @@ def run_keyed_rule(rule: KeyedRule, store: Store, target: str, feed: Feed) -> Da
 
 
 def run_on_requests(
-    handle: Callable[[DataFrame, int], None], kinds: Sequence[str], store: Store, target: str, feed: Feed
+    handle: Callable[[DataFrame, int], None], kinds: Sequence[str] | None, store: Store, target: str, feed: Feed
 ) -> None:
-    """Call ``handle`` with each micro-batch of these kinds. Its tables exist afterwards even if none came."""
+    """Call ``handle`` with each micro-batch of these kinds, or of all. Its tables exist even if none came."""
 
     def wanted(log: DataFrame) -> DataFrame:
-        return log.where(one_of("kind", kinds)).selectExpr(*request_columns(*kinds))
+        return log.where(one_of("kind", kinds)).selectExpr(*request_columns(*kinds)) if kinds else log
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_space(store.spark):
@@ -87,12 +87,19 @@ def run_on_requests(
         handle_and_tidy(wanted(empty_table(store.spark, "request_log")), 0)
 
 
+def unseen(decided: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """One copy of each request in the batch that the ledger does not hold."""
+    arrived = materialize(batch.distinct())
+    if decided is None:
+        return arrived
+    return materialize(arrived.join(_from_first_of(decided, arrived), "seq", "left_anti"))
+
+
 def reopen(decided: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> Reopened:
     """Drop a batch's repeats and find the decisions it may overturn. Without keys, that is all later ones."""
     if decided is None:
         return Reopened(batch.distinct(), None)
-    arrived = materialize(batch.distinct())
-    new = materialize(arrived.join(_from_first_of(decided, arrived), "seq", "left_anti"))
+    new = unseen(decided, batch)
     undone = _from_first_of(decided, new)
     if keys:
         rewinds = summarize(new, *keys, _rewind="min(seq)")

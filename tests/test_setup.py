@@ -119,6 +119,7 @@ def test_clustered_copies_are_whole_sorted_and_prunable(spark, corner_shop, crow
     assert_returns(summary, expected)
 
     clustered = Store.open(spark, str(tmp_path))
+    clustered.check_schema("shop_order")
     grown = clustered.append("shop_order", clustered["shop_order"]).save(str(tmp_path / "grown"))
     assert_returns(grown["shop_order"], source["shop_order"] * 2)
     with pytest.raises(ValueError, match="cannot be replaced"):
