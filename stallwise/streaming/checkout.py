@@ -16,7 +16,7 @@ from stallwise.plans.checkout import decide_checkouts
 from stallwise.plans.stock import with_stock
 from stallwise.session import materialize, run_concurrently, work_folder
 from stallwise.sources.store import Source, Store
-from stallwise.streaming.revising import ledger, reopen, run_on_requests
+from stallwise.streaming.revising import ledger, reopen, run_on_requests, starting_store
 from stallwise.streaming.runner import Feed
 from stallwise.streaming.scope import Scope
 from stallwise.streaming.upserts import UpsertTable
@@ -24,8 +24,8 @@ from stallwise.streaming.upserts import UpsertTable
 
 def stream_checkout(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Check out carts as requests arrive. One row per product sold, with its sales and remaining stock."""
-    store = Store.open(spark, source)
     target = target or work_folder(spark, "checkout")
+    store = starting_store(spark, source, target)
     run_on_requests(partial(_check_out_batch, store, target), ["checkout"], store, target, feed)
     return _inventory(spark, target).read().where("order_count > 0")
 
@@ -37,7 +37,8 @@ def checked_out_lines(spark: SparkSession, target: str) -> DataFrame:
 
 def remaining_cart_items(spark: SparkSession, target: str, source: Source) -> DataFrame:
     """The cart lines that no checkout has taken so far."""
-    return Store.open(spark, source)["cart_item"].join(checked_out_lines(spark, target), "cart_item_id", "left_anti")
+    lines = starting_store(spark, source, target)["cart_item"]
+    return lines.join(checked_out_lines(spark, target), "cart_item_id", "left_anti")
 
 
 def _lines(spark: SparkSession, target: str) -> UpsertTable:

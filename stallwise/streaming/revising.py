@@ -20,7 +20,7 @@ from stallwise.functions.conditions import SUCCEEDED, one_of
 from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.schema import request_columns
 from stallwise.session import materialize, run_concurrently, scratch_space
-from stallwise.sources.store import Store, empty_table
+from stallwise.sources.store import Source, Store, empty_table
 from stallwise.streaming.runner import Feed
 from stallwise.streaming.scope import Scope
 from stallwise.streaming.upserts import UpsertTable
@@ -63,8 +63,15 @@ def skipped_requests(spark: SparkSession, target: str) -> DataFrame:
     return ledger(spark, target).read().where(f"NOT {SUCCEEDED}").withColumnRenamed("outcome", "reason")
 
 
-def run_keyed_rule(rule: KeyedRule, store: Store, target: str, feed: Feed) -> DataFrame:
+def starting_store(spark: SparkSession, source: Source, target: str) -> Store:
+    """The store as it was when the stream at ``target`` first started, whatever jobs have done to it since."""
+    pinned = Store.open(spark, f"{target}/start")
+    return pinned if pinned.version else Store.open(spark, source).save(pinned.folder)
+
+
+def run_keyed_rule(rule: KeyedRule, spark: SparkSession, source: Source, target: str, feed: Feed) -> DataFrame:
     """Apply the rule to the request stream and return the state table."""
+    store = starting_store(spark, source, target)
     state = UpsertTable(store.spark, f"{target}/state", rule.keys)
     run_on_requests(partial(_revise, rule, store, target, state), rule.kinds, store, target, feed)
     return state.read()

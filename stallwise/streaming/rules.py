@@ -2,7 +2,7 @@
 
 Each stream reuses its batch rule and keeps two tables under its target: ``ledger``, with every request
 and its outcome, and ``state``, with a row per key. Late requests count, and neither batching nor a restart
-changes the final result. A stream must always be resumed on the same state of the store.
+changes the final result. A stream keeps working from the state of the store that it first started on.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from stallwise.plans.statuses import PROGRESS, STATUS_KINDS, decide_statuses, st
 from stallwise.plans.stock import decide_stock, with_stock
 from stallwise.reports.measures import LOW_STOCK_THRESHOLD
 from stallwise.session import work_folder
-from stallwise.sources.store import Source, Store
+from stallwise.sources.store import Source
 from stallwise.streaming.revising import KeyedRule, ledger, run_keyed_rule
 from stallwise.streaming.runner import Feed
 
@@ -72,7 +72,7 @@ def stream_stock_levels(
     spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep stock levels and the low-stock flag current. One row per product that had a usable movement."""
-    return run_keyed_rule(_STOCK, Store.open(spark, source), target or work_folder(spark, "stock_levels"), feed)
+    return run_keyed_rule(_STOCK, spark, source, target or work_folder(spark, "stock_levels"), feed)
 
 
 def stream_price_audit(
@@ -80,7 +80,7 @@ def stream_price_audit(
 ) -> DataFrame:
     """Write the price audit as updates arrive. One row per real change."""
     target = target or work_folder(spark, "price_audit")
-    run_keyed_rule(_PRICES, Store.open(spark, source), target, feed)
+    run_keyed_rule(_PRICES, spark, source, target, feed)
     return streamed_price_changes(spark, target)
 
 
@@ -88,12 +88,12 @@ def stream_order_status(
     spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep order, payment and shipment statuses current and notify customers. One row per changed order."""
-    return run_keyed_rule(_STATUSES, Store.open(spark, source), target or work_folder(spark, "order_status"), feed)
+    return run_keyed_rule(_STATUSES, spark, source, target or work_folder(spark, "order_status"), feed)
 
 
 def stream_cart_merge(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Merge cart additions as they arrive. One row per changed cart and product, with the cart's last activity."""
-    lines = run_keyed_rule(_CARTS, Store.open(spark, source), target or work_folder(spark, "cart_merge"), feed)
+    lines = run_keyed_rule(_CARTS, spark, source, target or work_folder(spark, "cart_merge"), feed)
     activity = summarize(lines, "cart_id", cart_updated_at="max_by(changed_at, changed_seq)")
     return lookup(lines, activity, "cart_id").select("cart_id", "product_id", "quantity", "added_at", "cart_updated_at")
 

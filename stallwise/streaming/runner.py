@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from stallwise.schema import TABLES
+from stallwise.sources import files
 from stallwise.sources.store import Store
 
 
@@ -31,7 +32,9 @@ class Feed:
         paths = [self.path] if self.path else store.paths_of(table)
         if len(paths) != 1:
             raise ValueError(f"{table} lies in {len(paths)} places; name the one to watch with Feed(path=...)")
-        return reader.parquet(_as_pattern(paths[0]))
+        if not files.exists(store.spark, paths[0]):
+            raise FileNotFoundError(paths[0])
+        return reader.parquet(_as_pattern(files.qualified(store.spark, paths[0])))
 
     def run(self, writer: DataStreamWriter, target: str) -> None:
         """Start the query, resuming from the checkpoint under ``target``, and wait for it."""
@@ -45,5 +48,5 @@ class Feed:
 
 def _as_pattern(path: str) -> str:
     """A glob that matches just this path. Given plainly, a stream accepts a folder but not a single file."""
-    parent, _, name = re.sub(r"([*?\[\]{}\\])", r"\\\1", path.rstrip("/")).rpartition("/")
+    parent, _, name = re.sub(r"([*?\[\]{}\\])", r"\\\1", path).rpartition("/")
     return f"{parent}/{{{name}}}"

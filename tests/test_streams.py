@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stallwise import Store
 from stallwise.reports.sales import daily_sales
 from stallwise.schema import REQUEST_KINDS, SUCCESS_OUTCOMES, TABLES
 from stallwise.streaming import upserts
@@ -110,6 +112,23 @@ def test_a_batch_that_fails_after_writing_counts_once(spark, corner_shop, tmp_pa
     assert values(stream_stock_levels(spark, corner_shop, **inbox.deliver(moves))) == [(6, 9, 2, 1, True)]
 
 
+def test_a_resumed_stream_ignores_later_changes_to_the_store(spark, tmp_path):
+    shop = shops.write(shops.corner_shop(), tmp_path / "shop")
+    first, second = shops.requests(*(("stock_delta", {"product_id": key, "quantity": -1}) for key in (1, 2)))
+    inbox = Inbox(tmp_path)
+    stream_stock_levels(spark, shop, **inbox.deliver([first]))
+    store = Store.open(spark, shop)
+    store.replace("product", store["product"].limit(0)).save(shop)
+    assert sorted(values(stream_stock_levels(spark, shop, **inbox.deliver([second])), "stock_quantity")) == [29, 49]
+
+
+def test_a_feed_may_be_a_relative_path_to_one_file_but_must_exist(spark, corner_shop):
+    orders = os.path.relpath(f"{corner_shop}/shop_order.parquet")
+    assert stream_order_notifications(spark, corner_shop, feed=Feed(orders)).count() == 5
+    with pytest.raises(FileNotFoundError):
+        stream_order_notifications(spark, corner_shop, feed=Feed("no_such_inbox"))
+
+
 def test_streams_without_files_return_no_rows(spark, corner_shop, tmp_path):
     feed = Inbox(tmp_path).arguments["feed"]
     for stream in (stream_stock_levels, stream_daily_sales, stream_order_notifications, stream_request_intake):
