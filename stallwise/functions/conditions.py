@@ -19,7 +19,7 @@ def any_of(conditions: Iterable[str]) -> str:
     return f"coalesce({joined or 'false'}, false)"
 
 
-def first_match(otherwise: str | None = None, **conditions: str) -> str:
+def first_match(*, otherwise: str | None = None, **conditions: str) -> str:
     """The name of the first keyword whose condition holds, else ``otherwise``."""
     branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
     fallback = f"ELSE '{otherwise}' " if otherwise else ""

@@ -19,8 +19,8 @@ def update_from_feed(table: DataFrame, feed: DataFrame, key: str, /, **assignmen
     The feed is reduced before it is shuffled, so a key with very many changes costs one row.
     """
     newest = {f"_new_{name}": f"max_by({value}, nvl2({value}, seq, NULL))" for name, value in assignments.items()}
-    joined = table.join(summarize(feed, key, **newest), key, "left")
-    return derive(joined, **{name: f"coalesce(_new_{name}, {name})" for name in assignments}).select(*table.columns)
+    merged = (f"coalesce(_new_{name}, {name}) AS {name}" if name in assignments else name for name in table.columns)
+    return table.join(summarize(feed, key, **newest), key, "left").selectExpr(*merged)
 
 
 def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:

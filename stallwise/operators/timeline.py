@@ -58,7 +58,7 @@ def earliest(value: str) -> Measure:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in ascending ``order`` within ``keys``. The order must be unique within a key."""
+    """Rows in ascending ``order`` within ``keys``. Rows that tie come in any order and are never cut apart."""
 
     sliced: DataFrame
     keys: tuple[str, ...]
@@ -124,9 +124,9 @@ class Timeline:
         stride = min(size, SAMPLES_PER_SLICE)
         sample = located.sample(stride / size, seed=0).select("_point").limit(2 * stride * MAX_SLICES)
         per_key = summarize(
-            sample, "_point.key", cuts=f"filter(array_sort(collect_list(_point)), (cut, i) -> (i + 1) % {stride} = 0)"
+            sample, "_point.key", cuts=f"filter(sort_array(collect_list(_point)), (cut, i) -> (i + 1) % {stride} = 0)"
         )
-        in_order = "array_sort(flatten(collect_list(cuts)))"
+        in_order = "sort_array(flatten(collect_list(cuts)))"
         cuts = per_key.selectExpr(f"transform({in_order}, cut -> to_json(cut))").first()[0]
         return replace(self, sliced=_assign_slices(located, cuts), is_cut=True) if cuts else self
 
@@ -140,8 +140,10 @@ def as_of(
     columns that the probes do not have.
     """
     both = union_all([derive(probes, _is_event="false"), derive(events, _is_event="true")])
-    scanned = Timeline.of(both, keys, (order, "_is_event")).scan(**measures).rows
-    return scanned.where("NOT _is_event").select(*probes.columns, *measures)
+    # An arbitrary last sort key lets a large tie be cut too.
+    spread = derive(both, _tie_break="monotonically_increasing_id()")
+    scanned = Timeline.of(spread, keys, (order, "_is_event", "_tie_break")).scan(**measures).rows
+    return scanned.where("NOT _is_event").selectExpr(*probes.columns, *measures)
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:

@@ -83,6 +83,7 @@ def bulk_delete(
 
 
 def insert_all(store: Store, table: str, rows: DataFrame, run_time: datetime) -> Applied:
+    """Append ``rows``, which have any of the table's columns in any type that converts."""
     spec = TABLES[table]
     _require_columns(rows.columns, spec.columns)
     typed = {name: f"try_cast({name} AS {spec[name].type})" for name in rows.columns}
@@ -100,6 +101,7 @@ def insert_all(store: Store, table: str, rows: DataFrame, run_time: datetime) ->
 def update_matching(
     store: Store, table: str, where: str, assignments: Mapping[str, str], actor: str, run_time: datetime
 ) -> Applied:
+    """Update a table, check it, and let the business rule of that table react."""
     spec, now = TABLES[table], instant(run_time)
     _require_columns(assignments, spec.columns[1:])
     values = {name: f"CAST(({value}) AS {spec[name].type})" for name, value in assignments.items()}
@@ -128,6 +130,7 @@ def update_matching(
 
 
 def delete_matching(store: Store, table: str, where: str, run_time: datetime) -> Applied:
+    """Delete from a table unless a restricting child still refers to one of the rows."""
     key = TABLES[table].key
     matched = materialize(store[table].where(where))
     for child in restricting_children(table):

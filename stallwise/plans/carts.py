@@ -27,12 +27,12 @@ CART_STEP = {
     "at_least": "IF(kind = 'cart_add', 1L - quantity, 1)",
 }
 CART_OUTCOME = first_match(
-    "out_of_range",
     applied="applied",
     no_cart="NOT has_cart",
     unknown_product="NOT has_product",
     no_line="kind <> 'cart_add' AND level_before = 0",
     missing_value="quantity IS NULL",
+    otherwise="out_of_range",
 )
 
 
@@ -57,11 +57,13 @@ def apply_cart_changes(spark: SparkSession, source: Source, target: str | None =
 
 
 def change_carts(store: Store, kinds: tuple[str, ...] = CART_KINDS) -> Applied:
+    """Handle the cart requests of these kinds. The details are all lines afterwards."""
     decisions = materialize(decide_cart_changes(with_cart_lines(store, store.requests(*kinds))))
     return apply_to_carts(store.record(decisions), decisions.where(SUCCEEDED))
 
 
 def with_cart_id(store: Store, requests: DataFrame) -> DataFrame:
+    """Add the ``cart_id`` of each request's customer; null if they have none."""
     return requests.join(store["cart"].select("user_id", "cart_id"), "user_id", "left")
 
 

@@ -36,6 +36,7 @@ def dispatch_shipments(
 
 
 def dispatch(store: Store, run_time: datetime) -> Applied:
+    """The details are the notifications, one per dispatched shipment."""
     reason = first_match(unknown_order="user_id IS NULL", missing_value="tracking_number IS NULL")
     pending = materialize(
         store["shipment"]

@@ -26,6 +26,7 @@ def purge_notifications(spark: SparkSession, source: Source, target: str | None
 
 
 def announce_orders(store: Store) -> Applied:
+    """The details are the new notifications."""
     notices = store["shop_order"].selectExpr(*ORDER_PLACED_NOTICE)
     if store.has("notification"):
         notices = notices.join(store["notification"].where("event_type = 'order_placed'"), "message", "left_anti")
@@ -33,6 +34,7 @@ def announce_orders(store: Store) -> Applied:
 
 
 def purge_withdrawn(store: Store) -> Applied:
+    """The details are all notifications as they were, with ``deleted``."""
     marked = mark_withdrawn(store["notification"], store["request_log"])
     return Applied(store.remove("notification", marked.where("deleted"), "notification_id"), marked)
 

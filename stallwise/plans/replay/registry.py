@@ -134,7 +134,9 @@ class Registry:
 
         seen = as_of(requests, events, target, born=latest("_born"), holders=total("_change"))
         first_free = summarize(seen.where("holders = 0"), *target, "born", removed_at="min(seq)")
-        verdict = first_match("restricted", deleted="seq = removed_at", not_found="born IS NULL OR seq > removed_at")
+        verdict = first_match(
+            deleted="seq = removed_at", not_found="born IS NULL OR seq > removed_at", otherwise="restricted"
+        )
         judged = lookup(seen, first_free, [*target, "born"])
         return materialize(judged.selectExpr(*requests.columns, "born", f"{verdict} AS outcome"))
 
@@ -171,6 +173,7 @@ class Registry:
 
 
 def born_column(name: str) -> str:
+    """The column that says which row a resolved id means, such as ``user_born``."""
     return TABLES[name].key.replace("_id", "_born")
 
 

@@ -27,7 +27,11 @@ STOCK_STEP = {
     "at_least": "IF(kind = 'set_stock', NULL, -bigint(quantity))",
 }
 STOCK_OUTCOME = first_match(
-    "insufficient_stock", applied="applied", **_UNUSABLE, negative_stock="kind = 'set_stock'", over_cap="quantity > 0"
+    applied="applied",
+    **_UNUSABLE,
+    negative_stock="kind = 'set_stock'",
+    over_cap="quantity > 0",
+    otherwise="insufficient_stock",
 )
 
 
@@ -80,6 +84,7 @@ def raise_stock_to_floor(
 
 
 def move_stock(store: Store, cap: int | None = None) -> Applied:
+    """Handle the stock_delta requests. The details are the decisions."""
     decisions = materialize(decide_stock(with_stock(store, store.requests("stock_delta")), cap))
     return Applied(apply_stock(store, decisions).record(decisions), decisions)
 
@@ -87,7 +92,7 @@ def move_stock(store: Store, cap: int | None = None) -> Applied:
 def count_stock(store: Store) -> Applied:
     """Whether a count applies does not depend on the level, so a window does here what needs a fold elsewhere."""
     requests = store.requests("set_stock").join(stock_levels(store), "product_id", "left")
-    judged = derive(requests, outcome=first_match("applied", **_UNUSABLE, negative_stock="quantity < 0"))
+    judged = derive(requests, outcome=first_match(**_UNUSABLE, negative_stock="quantity < 0", otherwise="applied"))
     decisions = (
         Timeline.of(judged, ["product_id"])
         .scan(counted=latest(f"IF({SUCCEEDED}, quantity, NULL)"))
@@ -99,6 +104,7 @@ def count_stock(store: Store) -> Applied:
 
 
 def top_up_stock(store: Store, floor: int, run_time: datetime) -> Applied:
+    """The details are all products afterwards, with ``matched`` and ``stock_before``."""
     wanted = store["request_log"].where("kind = 'cart_add'")
     products = update_where(
         derive(mark_matched(store["product"], wanted, ["product_id"], "matched"), stock_before="stock_quantity"),
@@ -133,6 +139,7 @@ def decide_stock(requests: DataFrame, cap: int | None = None) -> DataFrame:
 
 
 def apply_stock(store: Store, decisions: DataFrame) -> Store:
+    """Write each product's final stock, stamped by its last applied request."""
     applied = decisions.where(SUCCEEDED)
     products = update_from_feed(store["product"], applied, "product_id", stock_quantity="stock_after", updated_at="ts")
     return store.replace("product", products)

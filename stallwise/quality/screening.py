@@ -27,37 +27,37 @@ def _column(path: str, required: bool = False) -> Field:
 # change, not a level, so it has no range.
 _LOG_COLUMNS = {
     "new_product": {
-        "seller_id": _column("product.seller_id", True),
-        "category_id": _column("product.category_id", True),
+        "seller_id": _column("product.seller_id", required=True),
+        "category_id": _column("product.category_id", required=True),
     },
     "new_review": {
-        "product_id": _column("review.product_id", True),
-        "user_id": _column("review.user_id", True),
-        "rating": _column("review.rating", True),
+        "product_id": _column("review.product_id", required=True),
+        "user_id": _column("review.user_id", required=True),
+        "rating": _column("review.rating", required=True),
     },
     "cart_add": {
-        "user_id": _column("cart.user_id", True),
-        "product_id": _column("cart_item.product_id", True),
+        "user_id": _column("cart.user_id", required=True),
+        "product_id": _column("cart_item.product_id", required=True),
         "quantity": Field("quantity", "int", required=True),
     },
     "cart_set": {"quantity": _column("cart_item.quantity")},
     "checkout": {
         "user_id": Field("user_id", "bigint", required=True),
-        "payment_method": _column("payment.payment_method", True),
-        "courier_name": _column("shipment.courier_name", True),
+        "payment_method": _column("payment.payment_method", required=True),
+        "courier_name": _column("shipment.courier_name", required=True),
     },
     "import_order": {
-        "user_id": _column("shop_order.user_id", True),
-        "amount": _column("shop_order.total_amount", True),
+        "user_id": _column("shop_order.user_id", required=True),
+        "amount": _column("shop_order.total_amount", required=True),
         "status": _column("shop_order.order_status"),
         "payment_method": _column("payment.payment_method"),
         "courier_name": _column("shipment.courier_name"),
     },
     "import_line": {
         "parent_seq": Field("parent_seq", "bigint", required=True, parent="request_log"),
-        "product_id": _column("order_item.product_id", True),
-        "quantity": _column("order_item.quantity", True),
-        "amount": _column("order_item.price_at_purchase", True),
+        "product_id": _column("order_item.product_id", required=True),
+        "quantity": _column("order_item.quantity", required=True),
+        "amount": _column("order_item.price_at_purchase", required=True),
     },
     "set_payment": {"status": _column("payment.payment_status")},
     "set_shipment": {"status": _column("shipment.shipment_status")},

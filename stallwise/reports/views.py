@@ -42,6 +42,7 @@ def product_catalog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def catalog_rows(store: Store) -> DataFrame:
+    """The rows of ``product_catalog``, without registering the view."""
     return (
         store["product"]
         .join(store["seller"], "seller_id")

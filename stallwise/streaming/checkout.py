@@ -35,8 +35,8 @@ def checked_out_lines(spark: SparkSession, target: str) -> DataFrame:
     return _lines(spark, target).read().where("seq IS NOT NULL")
 
 
-def remaining_cart_items(spark: SparkSession, target: str, source: Source) -> DataFrame:
-    """The cart lines that no checkout has taken so far."""
+def remaining_cart_items(spark: SparkSession, source: Source, target: str) -> DataFrame:
+    """The cart lines that the checkout stream at ``target`` has not taken so far."""
     lines = starting_store(spark, source, target)["cart_item"]
     return lines.join(checked_out_lines(spark, target), "cart_item_id", "left_anti")
 
@@ -83,9 +83,7 @@ def _decide(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _after_sales(store: Store, sales: DataFrame, sold_lines: DataFrame) -> Store:
     products = store["product"].join(sales.select("product_id", "units_sold"), "product_id", "left")
     products = derive(products, stock_quantity="stock_quantity - coalesce(units_sold, 0)")
-    return store.replace("product", products).replace(
-        "cart_item", store["cart_item"].join(sold_lines, "cart_item_id", "left_anti")
-    )
+    return store.replace("product", products).remove("cart_item", sold_lines, "cart_item_id")
 
 
 def _sales(lines: DataFrame, sign: int = 1) -> DataFrame:

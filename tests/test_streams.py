@@ -81,7 +81,7 @@ def test_a_late_checkout_takes_the_stock_from_one_already_accepted(spark, tmp_pa
         values(stream_checkout(spark, source, **inbox.deliver([first])), "product_id", "stock_quantity")
     ) == [(1, 48), (3, 99)]
     assert values(checked_out_lines(spark, inbox.arguments["target"]), "seq") == [1, 1]
-    assert sorted(values(remaining_cart_items(spark, inbox.arguments["target"], source), "cart_id")) == [2, 2, 3, 3]
+    assert sorted(values(remaining_cart_items(spark, source, inbox.arguments["target"]), "cart_id")) == [2, 2, 3, 3]
 
 
 def test_a_late_payment_change_withdraws_and_raises_notifications(spark, corner_shop, tmp_path):
