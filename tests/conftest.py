@@ -14,8 +14,8 @@ from tests import shops
 
 pytest.register_assert_rewrite("tests.helpers")
 
-# Thousands of tiny Spark jobs run faster with a small heap and quick compilation.
-SMALL_JVM = "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny Spark jobs need little heap but much room for generated code.
+SMALL_JVM = "-XX:+UseParallelGC -Xmn384m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
