@@ -85,13 +85,14 @@ def business_checks(store: Store) -> dict[str, DataFrame]:
 
 def write_failures(spark: SparkSession, checks: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Write each failing row's key to a folder per check; return ``check_name`` and ``row_key`` as read back."""
+    folders = {check: f"{target}/check_name={check}" for check in checks}
 
     def write(check: str) -> None:
         keys = checks[check].selectExpr(f"{TABLES[_table_of(check)].key} AS row_key")
-        keys.write.parquet(f"{target}/check_name={check}", mode="overwrite")
+        keys.write.parquet(folders[check], mode="overwrite")
 
     run_concurrently(spark, (partial(write, check) for check in checks))
-    return spark.read.schema("row_key bigint, check_name string").parquet(target)
+    return spark.read.schema("row_key bigint, check_name string").option("basePath", target).parquet(*folders.values())
 
 
 def _table_of(check: str) -> str:

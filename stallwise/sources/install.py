@@ -32,6 +32,7 @@ def install_store(spark: SparkSession, source: Source, target: str | None = None
     """
     incoming = Store.open(spark, source)
     target = target or work_folder(spark, "store")
+    _refuse_managed_tables(spark, database)
     run_concurrently(spark, (partial(incoming.check_schema, name) for name in STORED_TABLES))
     breaches = write_failures(spark, constraint_checks(incoming), f"{target}/breaches").count()
     if breaches:
@@ -78,6 +79,13 @@ def _register_views_and_functions(store: Store) -> None:
     define_sql_functions(store)
 
 
+def _refuse_managed_tables(spark: SparkSession, database: str) -> None:
+    """Replacing a managed table would delete its data, and no installation makes one."""
+    for name in (f"`{database}`.{table}" for table in _INSTALLED):
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; install into another database")
+
+
 def _create_catalog_tables(store: Store, database: str) -> None:
     """Point commented external tables at the installed files. Dropping one leaves its files alone."""
     spark = store.spark

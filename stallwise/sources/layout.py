@@ -70,14 +70,14 @@ def write_clustered(spark: SparkSession, source: Source, target: str | None = No
 
 
 def bucket_by_order(store: Store, target: str, buckets: int, prefix: str = "by_order") -> Store:
-    """Copy orders, payments and shipments into bucketed catalog tables, and return a store that reads those.
+    """Copy orders, payments and shipments into new bucketed catalog tables, and return a store that reads those.
 
     Joining them then needs no shuffle. Order lines are left out: one huge order would fill one bucket, and
     Spark cannot split a bucket as it splits a hot join key.
     """
     for name in ("shop_order", "payment", "shipment"):
         writer = store[name].repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
-        writer.saveAsTable(f"{prefix}_{name}", "parquet", "overwrite", path=f"{target}/{prefix}_{name}")
+        writer.saveAsTable(f"{prefix}_{name}", "parquet", path=f"{target}/{prefix}_{name}")
         store = store.replace(name, store.spark.table(f"{prefix}_{name}"))
     return store
 

@@ -49,6 +49,14 @@ def test_a_file_with_another_schema_stops_the_installation(spark, tmp_path):
     assert not (tmp_path / "store").exists()
 
 
+def test_an_installation_never_drops_a_managed_table(spark, corner_shop):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(3).write.saveAsTable("occupied.product")
+    with pytest.raises(ValueError, match="not an external table"):
+        install_store(spark, corner_shop, database="occupied")
+    assert spark.table("occupied.product").count() == 3
+
+
 def test_views_and_functions_answer_in_sql(spark, corner_shop):
     attach(spark, corner_shop)
     calls = """
