@@ -1,0 +1,57 @@
+"""Connected components by repeated contraction, without gathering any component in one place."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stallwise.llm.batches import scramble
+from stallwise.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between the longs ``node`` and ``other``: each linked ``node`` and a ``root`` shared by its component.
+
+    Every batch of links is contracted to the roots of its own components. A node that several batches hold links
+    their roots, and those links are the next, smaller graph. A node has at most one row per batch, whatever its
+    degree. Roots are the first nodes in a fixed pseudo-random order, so even a chain takes logarithmically many passes.
+    """
+    levels = []
+    while not levels or not links.isEmpty():
+        stars = links.select("node", "other").mapInArrow(_contract, "node long, root long, draw long")
+        first_root = Window.partitionBy("node").orderBy("draw")
+        ranked = stars.withColumns({"best": F.first("root").over(first_root), "place": F.row_number().over(first_root)})
+        level = materialize(ranked.where("place = 1 OR root <> best").select("node", "root", "best"))
+        levels.append(level.where("root = best").select("node", "root"))
+        links = level.where("root <> best").selectExpr("root AS node", "best AS other").distinct()
+    return reduce(_follow, reversed(levels))
+
+
+def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links, and for each the root of its component within those links."""
+    ends = np.concatenate([left, right])
+    _, first, numbers = np.unique(scramble(ends).view(np.int64), return_index=True, return_inverse=True)
+    parent, numbers = np.arange(len(first)), numbers.reshape(2, -1)
+    while numbers.size:
+        np.minimum.at(parent, numbers.max(axis=0), numbers.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        numbers = parent[numbers]
+        numbers = numbers[:, numbers[0] != numbers[1]]
+    return ends[first], ends[first[parent]]
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, roots = local_roots(batch["node"].to_numpy(), batch["other"].to_numpy())
+        yield pa.record_batch([nodes, roots, scramble(roots).view(np.int64)], ["node", "root", "draw"])
+
+
+def _follow(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    onward = upper.selectExpr("node AS root", "root AS final")
+    return lower.join(onward, "root", "left").selectExpr("node", "coalesce(final, root) AS root")
