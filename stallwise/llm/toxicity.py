@@ -7,7 +7,7 @@ works out which tokens account for the labels. The model is small, so ``tag_toxi
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,11 @@ from stallwise.llm.spans import ARROW_SPANS, SPANS, Span
 from stallwise.session import run_concurrently
 
 # The parts of a word that are features besides the word itself, as slices.
-_AFFIXES = ((0, 4), (0, 5), (-4, None))
+_AFFIXES = ((0, 4), (0, 5), (0, 6), (-4, None))
 # Marginals below this do not add up, or sheer length would make a document toxic.
 _NOISE_FLOOR = 0.1
 _TOKENS_PER_STEP = 40_000
+_MIN_SUPPORT = 3
 
 
 @dataclass(frozen=True)
@@ -69,12 +70,17 @@ class Tokens:
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """Per template, the values seen on a toxic token; their weights end to end, after a 0 for all other values."""
+    """``features`` has, per template, the values seen on a toxic token; ``weights`` has theirs, after a 0 for others.
+
+    ``pooling`` turns a text's marginals into the log-odds that it is toxic. It weighs the log-odds that some token is
+    toxic, the logarithms of the expected number of toxic tokens and of the text's length, and 1.
+    """
 
     features: list[pa.Array]
     weights: np.ndarray
     bias: np.ndarray
     transitions: np.ndarray
+    pooling: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
 
     def feature_ids(self, tokens: Tokens) -> np.ndarray:
         firsts = 1 + offsets_of([len(known) for known in self.features])
@@ -86,6 +92,9 @@ class ToxicityTagger:
     def infer(self, feature_ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return forward_backward(self.weights[feature_ids].sum(axis=0) + self.bias, opens, self.transitions)
 
+    def marginals(self, tokens: Tokens) -> np.ndarray:
+        return self.infer(self.feature_ids(tokens), tokens.opens)[0]
+
 
 def train_tagger(tokens: Tokens, toxic: np.ndarray, steps: int = 300, l2: float = 0.1) -> ToxicityTagger:
     """Maximise the penalised likelihood of the tokens' tags. Without a toxic token, nothing is ever tagged."""
@@ -118,27 +127,33 @@ def train_tagger(tokens: Tokens, toxic: np.ndarray, steps: int = 300, l2: float
 def blame_tokens(tokens: Tokens, toxic_texts: np.ndarray, min_lift: float = 20.0) -> np.ndarray:
     """Token tags from text labels: the tokens of toxic texts that have a word or affix which marks toxicity.
 
-    A marker is ``min_lift`` times as common in toxic texts as in clean ones, and in so many of them that chance is
-    not expected to give one such feature among all those that are as frequent.
+    Each word counts once per text. A marker is ``min_lift`` times as common in toxic texts as in clean ones, and so
+    common there that chance is not expected to give one such feature among all those that are as frequent. The toxic
+    texts that no marker accounts for are then searched again on their own, which lets rarer kinds of abuse stand out.
     """
     owners, blamed = tokens.owners, np.zeros(len(tokens.words), bool)
-    in_toxic_text = toxic_texts[owners]
-    if in_toxic_text.all() or not in_toxic_text.any():
-        return np.zeros(len(owners), bool)
-    share = in_toxic_text.mean()
-    for values in tokens.spellings():
-        coded = values.dictionary_encode()
-        feature_of, size = coded.indices.to_numpy(), len(coded.dictionary)
-        text, feature = np.divmod(pc.unique(owners * size + feature_of[tokens.word_at]).to_numpy(), size)
-        texts, toxic = np.bincount(feature), np.bincount(feature, toxic_texts[text])
-        surprise = sum(
-            seen * np.log(np.maximum(seen, 1) / (texts * chance))
-            for seen, chance in ((toxic, share), (texts - toxic, 1 - share))
-        )
-        as_frequent = np.cumsum(np.bincount(texts)[::-1])[::-1][texts]
-        lifted = toxic / share >= min_lift * (texts - toxic) / (1 - share)
-        blamed |= (lifted & (surprise >= np.log(10 * as_frequent)))[feature_of]
-    return blamed[tokens.word_at] & in_toxic_text
+    text, word = np.divmod(pc.unique(owners * len(blamed) + tokens.word_at).to_numpy(), len(blamed))
+    features_of_words = [values.dictionary_encode().indices.to_numpy() for values in tokens.spellings()]
+
+    suspects, clean_size = toxic_texts, tokens.lengths[~toxic_texts].sum()
+    while clean_size and suspects.sum() >= _MIN_SUPPORT and (size := tokens.lengths[suspects].sum()):
+        for feature_of in features_of_words:
+            in_suspects, in_clean = (np.bincount(feature_of[word], texts[text]) for texts in (suspects, ~toxic_texts))
+            blamed |= _is_marker(in_suspects, in_clean, size / (size + clean_size), min_lift)[feature_of]
+        accounted_for = suspects & (np.bincount(owners, blamed[tokens.word_at], len(suspects)) > 0)
+        suspects = suspects & ~accounted_for & accounted_for.any()
+    return blamed[tokens.word_at] & toxic_texts[owners]
+
+
+def calibrate(tagger: ToxicityTagger, tokens: Tokens, toxic_texts: np.ndarray) -> ToxicityTagger:
+    """Fit the pooling to text labels, by logistic regression with a pull towards the pooling that it has."""
+    summaries, pooling = _summaries(tokens, tagger.marginals(tokens)), np.array(tagger.pooling)
+
+    def gradients(_: int) -> list[np.ndarray]:
+        return [(_logistic(summaries @ pooling) - toxic_texts) @ summaries + pooling - tagger.pooling]
+
+    minimise([pooling], gradients, steps=500, rate=0.05)
+    return replace(tagger, pooling=tuple(pooling))
 
 
 def learn_from_documents(
@@ -158,15 +173,17 @@ def learn_from_documents(
     sample = pa.concat_tables(run_concurrently(docs.sparkSession, [lambda: sample_of(1), lambda: sample_of(0)]))
     unlike = _unlike_earlier(Tokens.of(sample["text"].combine_chunks()))
     sample = sample.take(np.random.default_rng(0).permutation(np.flatnonzero(unlike)))
-    tokens = Tokens.of(sample["text"].combine_chunks())
-    return train_tagger(tokens, blame_tokens(tokens, sample["toxic"].to_numpy()))
+    tokens, toxic_texts = Tokens.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
+    tags = blame_tokens(tokens, toxic_texts)
+    tagger = train_tagger(tokens, tags)
+    return calibrate(tagger, tokens, toxic_texts) if tags.any() else tagger
 
 
 def tag_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     """Every row, repeated or not, with its ``toxicity`` from 0 to 1 and the offending ``toxic_spans``.
 
-    ``toxicity`` is the chance that some token is toxic, taking the tokens' marginals as independent, and at least the
-    highest marginal. Spans are runs of tokens with a marginal of one half or more. A text without tokens scores 0.
+    ``toxicity`` pools the marginals of all the text's tokens. Spans are runs of tokens with a marginal of one half or
+    more. A text without tokens, such as a null one, scores 0.
     """
     verdict = unused_name(docs, "verdict")
     tagged = map_texts(lambda texts: _judge(texts, tagger), f"struct<toxicity: double, toxic_spans: {SPANS}>")
@@ -174,18 +191,40 @@ def tag_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     return docs.withColumn(verdict, tagged).withColumns(columns).drop(verdict)
 
 
+def _is_marker(in_toxic: np.ndarray, in_clean: np.ndarray, toxic_share: float, min_lift: float) -> np.ndarray:
+    uses = (in_toxic + in_clean).astype(np.int64)
+    surprise = sum(
+        seen * np.log(np.maximum(seen, 1) / (np.maximum(uses, 1) * chance))
+        for seen, chance in ((in_toxic, toxic_share), (in_clean, 1 - toxic_share))
+    )
+    as_frequent = np.cumsum(np.bincount(uses)[::-1])[::-1][uses]
+    lifted = in_toxic / toxic_share >= min_lift * in_clean / (1 - toxic_share)
+    return lifted & (in_toxic >= _MIN_SUPPORT) & (surprise >= np.log(10 * as_frequent))
+
+
+def _summaries(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
+    """Per text, the values that ``ToxicityTagger.pooling`` weighs."""
+    owners, texts, counted = tokens.owners, len(tokens.lengths), marginals * (marginals >= _NOISE_FLOOR)
+    highest, all_clean = np.zeros(texts), np.ones(texts)
+    np.maximum.at(highest, owners, marginals)
+    np.multiply.at(all_clean, owners, 1 - counted)
+    chance = np.clip(np.maximum(highest, 1 - all_clean), 1e-9, 1 - 1e-9)
+    expected = np.bincount(owners, counted, texts)
+    return np.column_stack([np.log(chance / (1 - chance)), np.log1p(expected), np.log1p(tokens.lengths), [1] * texts])
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _judge(texts: pa.Array, tagger: ToxicityTagger) -> pa.StructArray:
     tokens = Tokens.of(texts)
-    marginals, _ = tagger.infer(tagger.feature_ids(tokens), tokens.opens)
-    owners, starts = tokens.owners, offsets_of(tokens.lengths)
-    highest, all_clean = np.zeros(len(texts)), np.ones(len(texts))
-    np.maximum.at(highest, owners, marginals)
-    np.multiply.at(all_clean, owners, 1 - marginals * (marginals >= _NOISE_FLOOR))
+    marginals, starts = tagger.marginals(tokens), offsets_of(tokens.lengths)
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
-    for row in np.flatnonzero(highest >= 0.5).tolist():
+    for row in np.unique(tokens.owners[marginals >= 0.5]).tolist():
         own = slice(starts[row], starts[row + 1])
         spans[row] = _locate(texts[row].as_py(), tokens.as_written[own].to_pylist(), (marginals[own] >= 0.5).tolist())
-    scores = np.maximum(highest, 1 - all_clean).round(12)
+    scores = (_logistic(_summaries(tokens, marginals) @ tagger.pooling) * (tokens.lengths > 0)).round(12)
     return pa.StructArray.from_arrays([scores, pa.array(spans, ARROW_SPANS)], ["toxicity", "toxic_spans"])
 
 
