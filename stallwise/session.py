@@ -84,10 +84,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     they need, and Spark plans joins from its measured size, so a small change set never has a large table
     shuffled. The files go when the enclosing ``scratch_space`` ends, or else when the application does.
     """
-    spark = rows.sparkSession
-    path = f"{_SCRATCH.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
+    path = _scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but a join on ``key`` need not shuffle the result. For rows with few keys per task.
+
+    Spark learns of buckets only from its catalog, so an external table is registered for a moment.
+    """
+    spark, table = rows.sparkSession, f"stallwise_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=files.qualified(spark, _scratch_path(spark)))
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return written
 
 
 @contextmanager
@@ -110,6 +121,10 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [future.result() for future in futures]
 
 
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{_SCRATCH.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
+
+
 def _application_scratch(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _APPLICATION_SCRATCH:
