@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.llm.batches import offsets_of, places_in_runs, scramble, slices
-from stallwise.llm.pruned_graph import build_graph, directions, on_sphere, search_graph
+from stallwise.llm.pruned_graph import build_graph, search_graph
 from stallwise.operators.frames import lookup
 from stallwise.session import materialize, split_skewed_joins
 
@@ -42,7 +42,7 @@ def build_index(
         node_of, ids = np.unique(np.column_stack([node_of.ravel(), rows["id"].to_numpy()]), axis=0).T
         members = _lists(np.bincount(node_of), ids)
         order = np.argsort(scramble(ids[members.offsets.to_numpy()[:-1]]), kind="stable")
-        edges = build_graph(on_sphere(distinct[order]), degree, beam, alpha).astype(np.int32)
+        edges = build_graph(distinct[order], degree, beam, alpha).astype(np.int32)
         shard = {name: rows[name][: len(order)] for name in ("dimension", "part", "parts")}
         nodes = {
             "node": np.arange(len(order), dtype=np.int32),
@@ -69,7 +69,7 @@ def search_index(
         degrees = lists.value_lengths().to_numpy()
         edges = np.full((len(nodes), degrees.max()), len(nodes), np.int32)
         edges[np.repeat(np.arange(len(nodes)), degrees), places_in_runs(degrees)] = lists.flatten().to_numpy()
-        return search_graph(on_sphere(vectors), edges, directions(asked), max(beam, k + 1))
+        return search_graph(vectors, edges, asked, max(beam, k + 1))
 
     return _nearest(index, queries, k, block_size, search)
 

@@ -1,6 +1,9 @@
 """The search graph of one shard (Subramanya et al., "DiskANN", 2019), built and searched in batches.
 
-Points are unit vectors. ``edges[node]`` lists a node's out-neighbours, padded with the number of points.
+Inner product is no metric, so the graph links vectors that are near after inversion in the unit sphere, which makes
+it navigable by inner product (Zhou et al., "Möbius Transformation for Fast Inner Product Search on Graph", 2019).
+For vectors of equal length that changes nothing. ``edges[node]`` lists a node's out-neighbours, padded with the
+number of nodes.
 """
 
 from __future__ import annotations
@@ -15,31 +18,21 @@ _ENTRY_POINTS = 32
 _VACANT = np.iinfo(np.int64).max
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors with one more coordinate, for which distance to a query ranks like the original inner product."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    return (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
-
-
-def directions(queries: np.ndarray) -> np.ndarray:
-    """Queries as unit vectors in the space of ``on_sphere``."""
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    return np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
-
-
-def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
-    """Insert the points, which must be in random order, in growing batches.
+def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
+    """Insert the vectors, which must be in random order, in growing batches.
 
     A greedy search for each new point proposes the nodes that it expands; pruning keeps a diverse few, and those
     link back. Finally every node links to the next, so that all can be reached whatever was pruned.
     """
-    size = len(points)
+    size, scaled = len(vectors), _scaled(vectors)
+    points = scaled / np.maximum(np.square(scaled).sum(axis=1, keepdims=True), 1e-12)
+    squares, ones = np.square(points).sum(axis=1), np.ones(size, np.float32)
+    as_node, as_query = np.column_stack([points, squares, ones]), np.column_stack([-2 * points, ones, squares])
     edges = np.full((size, degree + degree // 2), size, np.int32)
     inserted = 1
     while inserted < size:
         new = np.arange(inserted, min(size, inserted + min(_BATCH, 1 + inserted // 4)))
-        _, expanded = beam_search(points, edges, points[new], beam, entry_points=min(inserted, _ENTRY_POINTS))
+        _, expanded = beam_search(as_node, edges, as_query[new], beam, np.arange(min(inserted, _ENTRY_POINTS)))
         edges[new, :degree] = robust_prune(points, new, expanded, degree, alpha)
         _link_back(points, edges, new, degree, alpha)
         inserted += len(new)
@@ -47,28 +40,34 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     return np.hstack([edges, np.where((edges == following).any(axis=1, keepdims=True), size, following)])
 
 
-def search_graph(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """For each query, the ``beam`` nearest nodes found, or all nodes if there are fewer."""
-    beam, entry_points = min(beam, len(points)), min(_ENTRY_POINTS, len(points))
-    batches = (queries[start : start + _BATCH] for start in range(0, len(queries), _BATCH))
-    return np.vstack([beam_search(points, edges, batch, beam, entry_points)[0] for batch in batches])
+def search_graph(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+    """For each query, the ``beam`` best nodes found by inner product, or all nodes if there are fewer."""
+    scaled = _scaled(vectors)
+    entries = np.union1d(np.arange(len(scaled))[:_ENTRY_POINTS], np.square(scaled).sum(axis=1).argsort()[-_ENTRY_POINTS:])
+    as_node = np.pad(scaled, ((0, 0), (0, 1)), constant_values=1)
+    as_query = np.pad([-_scaled(query[None])[0] for query in queries], ((0, 0), (0, 1)), constant_values=1)
+    batches = (as_query[start : start + _BATCH] for start in range(0, len(queries), _BATCH))
+    return np.vstack([beam_search(as_node, edges, batch, min(beam, len(scaled)), entries)[0] for batch in batches])
 
 
 def beam_search(
-    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int, entry_points: int
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int, entries: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Expand each query's nearest open node until its beam has none. Returns the beams and the expanded nodes."""
+    """Expand each query's nearest open node until its beam has none. Returns the beams and the expanded nodes.
+
+    Points and queries are given in a form in which their distance is their inner product.
+    """
     size = len(points)
     seen = np.zeros((len(queries), size + 1), bool)
     seen[:, size] = True
     beams = np.full((len(queries), width), _VACANT)
-    active, proposed, trail = np.arange(len(queries)), np.tile(np.arange(entry_points), (len(queries), 1)), []
+    active, proposed, trail = np.arange(len(queries)), np.tile(entries, (len(queries), 1)), []
     while len(active):
         rows, columns = np.nonzero(~seen[active[:, None], proposed])
         asking, nodes = active[rows], proposed[rows, columns].astype(np.int64)
         seen[asking, nodes] = True
         # Positive floats sort like their bits.
-        distances = 2 - np.einsum("ij,ij->i", points.take(nodes, axis=0), queries.take(asking, axis=0))
+        distances = np.abs(np.einsum("ij,ij->i", points.take(nodes, axis=0), queries.take(asking, axis=0)))
         fresh = np.full(proposed.shape, _VACANT)
         fresh[rows, columns] = distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
         merged = np.sort(np.hstack([beams[active], fresh]), axis=1)[:, :width]
@@ -107,6 +106,12 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
     return chosen
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, shrunk or grown alike until the longest has length 1."""
+    bounded = vectors / np.abs(vectors).max()
+    return (bounded / np.linalg.norm(bounded, axis=1).max()).astype(np.float32)
+
+
 def _link_back(points: np.ndarray, edges: np.ndarray, new: np.ndarray, degree: int, alpha: float) -> None:
     """Add the reverse of the new nodes' edges. A node that has no room left is pruned back to ``degree`` first."""
     size, room = edges.shape
