@@ -8,8 +8,10 @@ cross any number of windows. Nothing is shuffled.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +38,12 @@ _FOUND = f"struct<rule_spans: {SPANS}, spans: {SPANS}>"
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """Tag 0 is outside; tags 2k + 1 and 2k + 2 begin and continue a span of ``kinds[k]``."""
+    """Tag 0 is outside; tags 2k + 1 and 2k + 2 begin and continue a span of the k-th of ``kinds``.
 
-    kinds: tuple[str, ...]
+    ``kinds`` maps each to the lengths that a span of it can plausibly have.
+    """
+
+    kinds: dict[str, range]
     network: BiLstmCrf
 
     def tag(self, texts: list[str]) -> list[list[Span]]:
@@ -55,9 +60,10 @@ class PiiTagger:
 
     def _spans(self, tags: np.ndarray) -> list[Span]:
         """Runs of one kind. Where windows disagree, a run may lack its opening tag; it still counts."""
-        kinds = (tags + 1) // 2
+        names, kinds = list(self.kinds), (tags + 1) // 2
         bounds = np.append(np.flatnonzero((tags % 2 == 1) | (np.diff(kinds, prepend=0) != 0)), len(tags)).tolist()
-        return [(self.kinds[kinds[start] - 1], start, end) for start, end in zip(bounds, bounds[1:]) if kinds[start]]
+        runs = ((names[kinds[start] - 1], start, end) for start, end in pairwise(bounds) if kinds[start])
+        return [(kind, start, end) for kind, start, end in runs if end - start in self.kinds[kind]]
 
 
 def rule_spans(text: str | Column = "text") -> Column:
@@ -93,13 +99,14 @@ def fit_tagger(texts: list[str], marked: list[list[Span]], hidden: int, steps: i
         for kind, start, end in of_text
         if None not in (kind, start, end) and max(start, 0) < min(end, len(text))
     ]
-    kinds, random = tuple(sorted({kind for kind, _, _ in spans})), np.random.default_rng(seed)
+    kinds, random = _plausible_lengths(spans), np.random.default_rng(seed)
     network = BiLstmCrf.initial(_traits(), 1 + 2 * len(kinds), hidden - 1, hidden, random)
     if not spans:
         return PiiTagger(kinds, network)
     tags = np.zeros(len(symbols), np.int16)
     for kind, start, end in spans:
-        tags[start], tags[start + 1 : end] = 2 * kinds.index(kind) + 1, 2 * kinds.index(kind) + 2
+        tags[start] = 2 * list(kinds).index(kind) + 1
+        tags[start + 1 : end] = tags[start] + 1
     middles = np.array([(start + end) // 2 for _, start, end in spans])
     unusual = _places_by_symbol(symbols, tags == 0, random)
 
@@ -150,6 +157,14 @@ def _add_spans(text: str, matched: list[Span], tagged: Iterable[Span]) -> list[S
     return sorted(matched + added, key=lambda span: span[1])
 
 
+def _plausible_lengths(spans: list[Span]) -> dict[str, range]:
+    """Per kind, from half the length of its shortest labelled span to twice that of its longest."""
+    lengths = defaultdict(list)
+    for kind, start, end in spans:
+        lengths[kind].append(end - start)
+    return {kind: range(-(-min(seen) // 2), 2 * max(seen) + 1) for kind, seen in sorted(lengths.items())}
+
+
 def _lay_out(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' symbols after one margin, and where each text starts, not counting that margin.
 
