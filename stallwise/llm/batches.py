@@ -9,11 +9,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the user chose a size, send tasks a few megabytes at a time; Spark's default suits short rows."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
 
 def whole_text(column: str | Column = "text") -> Column:
     """A text column with null read as empty and invalid UTF-8 replaced."""
@@ -22,6 +30,8 @@ def whole_text(column: str | Column = "text") -> Column:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and the whole ``text``, ready to be read in Arrow batches."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
@@ -51,12 +61,15 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
             if size >= limit:
                 yield pa.concat_batches(held)
                 held, size = [], 0
+                _release_memory()
     if held:
         yield pa.concat_batches(held)
+    _release_memory()
 
 
 def map_texts(work: Callable[[pa.Array], pa.Array], returns: str, text: str | Column = "text") -> Column:
     """A column computed by ``work``, which is given a few megabytes of whole texts at a time."""
+    use_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
@@ -123,3 +136,8 @@ def flatten_items(strings: Sequence[bytes], item_type: str) -> tuple[np.ndarray,
     """The inverse of ``split_items``: how many values each byte string holds, and all of them."""
     lengths = np.fromiter(map(len, strings), np.int64, len(strings))
     return lengths // np.dtype(item_type).itemsize, np.frombuffer(b"".join(strings), item_type)
+
+
+def _release_memory() -> None:
+    """Arrow's allocator keeps what it has freed, also while the worker lies idle between tasks."""
+    pa.default_memory_pool().release_unused()

@@ -3,7 +3,7 @@
 1. Blocks of documents are exploded into pre-tokens. A block keeps its layout, which says what word stands at each
    position, and names each of its words once, so the commonest word costs a block no more than the rarest.
 2. Words are shuffled to buckets by their hash. There each distinct word is encoded and answered for every block.
-3. The ids are joined back to the layouts, and the documents are reassembled by position.
+3. The ids are joined back to the layouts, which are never shuffled, and the documents are reassembled by position.
 
 Token ids are held as little-endian unsigned 32-bit integers in one binary value.
 """
@@ -13,7 +13,9 @@ from __future__ import annotations
 import heapq
 import struct
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ from stallwise.llm.batches import (
     text_slices,
 )
 from stallwise.llm.bundles import groups, pack, unpack
-from stallwise.session import materialize
+from stallwise.session import materialize_bucketed
 
 # Contractions; letters, digits or other marks with one leading space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +46,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _TEXT_BYTES_PER_BUCKET = 32 << 20
 _MAX_BUCKETS = 1 << 16
 _EXPLODED = pa.schema(
-    {"block": pa.int64(), "bucket": pa.int64(), "doc_ids": pa.list_(pa.int64()), "payload": pa.binary()}
+    {"block": "int64", "doc_ids": pa.list_(pa.int64()), "layout": "binary", "bucket": "int64", "payload": "binary"}
 )
 
 
@@ -61,12 +63,13 @@ def encode_documents(
     texts = ids_and_texts(docs)
     buckets = shard_count(texts, _TEXT_BYTES_PER_BUCKET, _MAX_BUCKETS)
     # Blocks depend on the order of rows. Once written, they are the same for every retry of a later task.
-    exploded = materialize(_explode(texts, pattern, block_bytes, buckets))
-    layouts = exploded.where("bucket IS NULL").select("block", "doc_ids", "payload")
+    exploded = materialize_bucketed(_explode(texts, pattern, block_bytes, buckets), "block", buckets)
+    layouts = exploded.where("bucket IS NULL").select("block", "doc_ids", "layout")
     words = exploded.where("bucket IS NOT NULL").select("block", "bucket", "payload")
 
     in_bucket_order = F.sort_array(F.collect_list(F.struct("bucket", "payload")))["payload"]
-    word_ids = _encode_words(words, ranks).groupBy("block").agg(in_bucket_order.alias("word_ids"))
+    answers = _encode_words(words, ranks).repartition(buckets, "block")
+    word_ids = answers.groupBy("block").agg(in_bucket_order.alias("word_ids"))
     encoded = layouts.join(word_ids, "block", "left").mapInArrow(_reassemble, "doc_id long, ids binary")
     return encoded.withColumn("n_tokens", F.expr("length(ids) div 4"))
 
@@ -120,11 +123,11 @@ def _explode(texts: DataFrame, pattern: str, block_bytes: int, buckets: int) ->
         for block, docs in enumerate(text_blocks(batches, block_bytes), first_block):
             words, word_at, words_per_doc = _number_words(docs["text"], splitter)
             bucket_of = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
-            layout = {"doc_ids": docs["doc_id"].to_pylist(), "payload": pack(words_per_doc, word_at, bucket_of)}
+            layout = {"doc_ids": docs["doc_id"].to_pylist(), "layout": pack(words_per_doc, word_at, bucket_of)}
             asked = [{"bucket": key, "payload": pack(*flatten_items(words[at], "u1"))} for key, at in groups(bucket_of)]
             yield pa.RecordBatch.from_pylist([{"block": block, **row} for row in (layout, *asked)], _EXPLODED)
 
-    return texts.mapInArrow(explode, "block long, bucket long, doc_ids array<long>, payload binary")
+    return texts.mapInArrow(explode, "block long, doc_ids array<long>, layout binary, bucket long, payload binary")
 
 
 def _number_words(texts: pa.Array, splitter: regex.Pattern) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,17 +135,14 @@ def _number_words(texts: pa.Array, splitter: regex.Pattern) -> tuple[np.ndarray,
 
     Frequent words get small numbers, which keeps the layout small.
     """
-    lists = pa.chunked_array(
-        pa.array(map(splitter.findall, texts[rows].to_pylist()), pa.list_(pa.binary()))
-        for rows in text_slices(texts, 1 << 18)
-    )
-    coded = pc.list_flatten(lists).dictionary_encode().combine_chunks()
-    codes = coded.indices.to_numpy()
-    uses = pa.table({"count": np.bincount(codes), "word": coded.dictionary})
+    first_seen: dict[str, int] = defaultdict(count().__next__)
+    codes = [np.fromiter(map(first_seen.__getitem__, splitter.findall(text.as_py())), np.int32) for text in texts]
+    words_per_text, codes = np.array([len(of_text) for of_text in codes]), np.concatenate(codes)
+    uses = pa.table({"count": np.bincount(codes), "word": pa.array(list(first_seen), pa.binary())})
+    first_seen.clear()
     order = pc.sort_indices(uses, [("count", "descending"), ("word", "ascending")])
     number = np.argsort(order.to_numpy()).astype(np.int32)
-    words = coded.dictionary.take(order).to_numpy(zero_copy_only=False)
-    return words, number[codes], pc.list_value_length(lists).to_numpy()
+    return uses["word"].take(order).to_numpy(), number[codes], words_per_text
 
 
 def _encode_words(words: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -167,7 +167,7 @@ def _encode_words(words: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_ids, layout, answers in zip(batch["doc_ids"], batch["payload"], batch["word_ids"]):
+        for doc_ids, layout, answers in zip(batch["doc_ids"], batch["layout"], batch["word_ids"]):
             words_per_doc, word_at, bucket_of = unpack(layout.as_py())
             by_bucket = [split_items(*unpack(answer), "<u4") for answer in answers.as_py() or ()]
             place = np.argsort(np.argsort(bucket_of, kind="stable"))

@@ -17,12 +17,13 @@ BUNDLES = "key long, payload binary"
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress integer columns. Bytes of equal significance are stored together, as they look alike."""
-    wide = [np.ascontiguousarray(column, "<i8").view("<u8") for column in columns]
-    shapes = [((int(column.max(initial=0)).bit_length() + 7) // 8, len(column)) for column in wide]
+    columns = [np.ascontiguousarray(column, "<i8" if column.min(initial=0) < 0 else None) for column in columns]
+    unsigned = [column.view(f"<u{column.itemsize}") for column in columns]
+    shapes = [((int(column.max(initial=0)).bit_length() + 7) // 8, len(column)) for column in unsigned]
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [stream.compress(bytes([len(wide)]) + np.array(shapes, "<u4").tobytes())]
-    for column, (width, _) in zip(wide, shapes):
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
+    parts = [stream.compress(bytes([len(columns)]) + np.array(shapes, "<u4").tobytes())]
+    for column, (width, _) in zip(columns, shapes):
+        for plane in column.view(np.uint8).reshape(-1, column.itemsize).T[:width]:
             parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
