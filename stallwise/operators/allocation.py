@@ -1,7 +1,8 @@
 """First come, first served over shared resources, with all-or-nothing requests.
 
 A refused request leaves what it wanted to later ones, so one running sum refuses too much. Requests are
-settled in passes instead, each of which decides only what is certain, so the result is the serial one.
+settled in passes instead, each of which decides only what is certain, so the result is the serial one. Where
+requests hinge on each other in chains, the groups that share no resource are served in order, side by side.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stallwise.operators.components import connected_components
 from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.operators.ranking import number_rows
 from stallwise.operators.timeline import Timeline, total
-from stallwise.session import materialize, slice_rows
+from stallwise.session import materialize, scratch_space, slice_rows
 
 # A pass that leaves more than this share of the claims open has met a chain of dependent requests.
 _STALLED = 0.9
@@ -30,29 +32,44 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     """
     limit = slice_rows(claims.sparkSession)
     refused, open_before = [], None
-    while True:
-        hopeless = claims.where("wanted > supply").select("seq").distinct()
-        refused.append(hopeless)
-        claims = materialize(_contested(claims.join(hopeless.hint("rebalance"), "seq", "left_anti")))
-        still_open = claims.count()
-        if still_open <= limit:
-            if still_open:
-                refused.append(_serve_in_order(claims).where("NOT served").select("seq"))
-            return materialize(union_all(refused))
-        if open_before and still_open > _STALLED * open_before:
-            verdicts, open_before = materialize(_serve_in_order(_earliest_requests(claims, limit))), None
-            refused.append(verdicts.where("NOT served").select("seq"))
-        else:
-            verdicts, open_before = materialize(_certain_to_fit(claims)), still_open
-        claims = _without_settled(claims, verdicts)
-
-
-def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on resources that cannot satisfy everyone; no other claim can cause a refusal."""
+    with scratch_space(claims.sparkSession) as keep:
+        while True:
+            refused.append(_hopeless(claims))
+            claims = materialize(contested(claims))
+            still_open = claims.count()
+            if still_open <= limit:
+                if still_open:
+                    refused.append(_serve_in_order(derive(claims, group="0L")).where("NOT served").select("seq"))
+                return keep(union_all(refused))
+            if open_before and still_open > _STALLED * open_before:
+                heads = _earliest_requests(with_groups(claims, "seq"), limit)
+                verdicts, open_before = materialize(_serve_in_order(heads, tasks=still_open // limit + 1)), None
+                refused.append(verdicts.where("NOT served").select("seq"))
+            else:
+                verdicts, open_before = materialize(_certain_to_fit(claims)), still_open
+            claims = _without_settled(claims, verdicts)
+
+
+def contested(claims: DataFrame, claimant: str = "seq") -> DataFrame:
+    """The claims whose fate can depend on the order of service.
+
+    Those are the claims on resources that cannot satisfy everyone, not counting claimants who fail in any case.
+    """
+    claims = lookup(claims, _hopeless(claims, claimant), claimant, "left_anti")
     scarce = summarize(claims, "resource", is_scarce="sum(wanted) > max(supply)").where("is_scarce")
     return lookup(claims, scarce, "resource", "left_semi")
 
 
+def with_groups(claims: DataFrame, claimant: str) -> DataFrame:
+    """Add a ``group`` that claimants share whenever resources link them. Colliding hashes only join two groups."""
+    links = claims.selectExpr(f"{claimant} AS node", "xxhash64(resource) AS other")
+    return claims.join(connected_components(links).selectExpr(f"node AS {claimant}", "root AS group"), claimant)
+
+
+def _hopeless(claims: DataFrame, claimant: str = "seq") -> DataFrame:
+    return claims.where("wanted > supply").select(claimant).distinct()
+
+
 def _certain_to_fit(claims: DataFrame) -> DataFrame:
     """Requests that fit even if every earlier open one is served. The first open request is always one."""
     queued = Timeline.of(claims, ["resource"]).scan(ahead=total("wanted")).rows
@@ -60,28 +77,30 @@ def _certain_to_fit(claims: DataFrame) -> DataFrame:
 
 
 def _earliest_requests(claims: DataFrame, limit: int) -> DataFrame:
-    """The whole requests among the first ``limit`` claims; later ones cannot affect them."""
-    numbered = number_rows(claims, ["seq", "resource"]).where(f"position <= {limit + 1}")
-    head = materialize(numbered.drop("position"))
-    return head.where(head["seq"] < head.selectExpr("max(seq)").first()[0])
+    """The whole requests among each group's first ``limit`` claims; later ones cannot affect them."""
+    head = materialize(number_rows(claims, ["seq", "resource"], ["group"]).where(f"position <= {limit + 1}"))
+    cuts = head.where(f"position > {limit}").selectExpr("group", "seq AS cut_at")
+    return head.join(cuts, "group", "left").where("cut_at IS NULL OR seq < cut_at")
 
 
-def _serve_in_order(claims: DataFrame) -> DataFrame:
-    """Decide a set of claims one request at a time. Callers have checked that it fits one slice."""
+def _serve_in_order(claims: DataFrame, tasks: int = 1) -> DataFrame:
+    """Decide each group's claims one request at a time. Callers have checked that a group fits one slice."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        left, seqs, served = {}, [], []
-        for seq, request in groupby(rows, itemgetter(0)):
-            after = {resource: left.get(resource, supply) - wanted for _, resource, wanted, supply in request}
-            seqs.append(seq)
-            served.append(min(after.values()) >= 0)
-            if served[-1]:
-                left.update(after)
+        seqs, served = [], []
+        for _, of_group in groupby(rows, itemgetter(0)):
+            left = {}
+            for seq, request in groupby(of_group, itemgetter(1)):
+                after = {resource: left.get(resource, supply) - wanted for *_, resource, wanted, supply in request}
+                seqs.append(seq)
+                served.append(min(after.values()) >= 0)
+                if served[-1]:
+                    left.update(after)
         yield pa.record_batch({"seq": pa.array(seqs, pa.int64()), "served": pa.array(served, pa.bool_())})
 
-    queue = claims.select("seq", "resource", "wanted", "supply").repartition(1).sortWithinPartitions("seq")
-    return queue.mapInArrow(serve, "seq bigint, served boolean")
+    queues = claims.select("group", "seq", "resource", "wanted", "supply").repartition(tasks, "group")
+    return queues.sortWithinPartitions("group", "seq").mapInArrow(serve, "seq bigint, served boolean")
 
 
 def _without_settled(claims: DataFrame, verdicts: DataFrame) -> DataFrame:

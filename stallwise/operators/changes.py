@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallwise.operators.frames import derive, summarize
-from stallwise.schema import REQUEST_TIME, Table
+from stallwise.schema import REQUEST_TIME, Field, Table
 
 
 def update_where(table: DataFrame, condition: str, /, **assignments: str) -> DataFrame:
@@ -25,11 +25,16 @@ def update_from_feed(table: DataFrame, feed: DataFrame, key: str, /, **assignmen
 
 def fill_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns. An omitted one takes its default; an explicit null stays null."""
+    defaults = defaults_for(rows, table)
+    return rows.selectExpr(*(f"{defaults[name]} AS {name}" if name in defaults else name for name in table.columns))
+
+
+def defaults_for(rows: DataFrame, table: Table) -> dict[str, str]:
+    """The default of each of the table's columns that ``rows`` lack."""
     given = set(rows.columns)
 
-    def default(name: str) -> str:
-        field = table[name]
+    def default(field: Field) -> str:
         usable = field.default is not None and (field.default != REQUEST_TIME or REQUEST_TIME in given)
-        return f"CAST({field.default if usable else 'NULL'} AS {field.type}) AS {name}"
+        return f"CAST({field.default if usable else 'NULL'} AS {field.type})"
 
-    return rows.selectExpr(*(name if name in given else default(name) for name in table.columns))
+    return {field.name: default(field) for field in table.fields if field.name not in given}

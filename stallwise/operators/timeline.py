@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stallwise.operators.frames import derive, summarize, union_all
-from stallwise.session import materialize, slice_rows
+from stallwise.session import is_plain_scan, materialize, slice_rows
 
 # 0 for a key that is not cut. A cut key starts with an odd slice and goes on with rising even ones,
 # and no two keys share one.
@@ -68,8 +68,8 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> Timeline:
-        """Materialize ``rows`` and cut the keys that are too large. Without keys, all rows form one."""
-        saved = materialize(derive(rows, **{SLICE: "0"}))
+        """Materialize ``rows`` if need be, and cut the keys that are too large. Without keys, all rows form one."""
+        saved = derive(rows if is_plain_scan(rows) else materialize(rows), **{SLICE: "0"})
         count = saved.count()
         whole = cls(saved, tuple(keys), tuple(order), count)
         size = slice_rows(rows.sparkSession)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from itertools import count
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -89,6 +90,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only filter and project files, so that reading them again is as good as materializing them."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if not plan.deterministic():
+        return False
+    while plan.nodeName() in ("Project", "Filter") and plan.subqueries().isEmpty():
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Like ``materialize``, but a join on ``key`` need not shuffle the result. For rows with few keys per task.
 
@@ -102,16 +113,36 @@ def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Remove whatever is materialized within the block when it ends. Frames built on it are then unusable."""
-    folder = work_folder(spark, "scratch")
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove whatever is materialized within the block when it ends. Frames built on it are then unusable.
+
+    Gives a function that materializes a result outside the block, so that it lasts.
+    """
+    folder, outside = _scratch_path(spark), copy_context()
     outer = _SCRATCH.set(folder)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
+    finally:
+        _SCRATCH.reset(outer)
+        _remove_scratch(spark, folder)
+
+
+@contextmanager
+def rolling_scratch(spark: SparkSession) -> Iterator[Iterator[int]]:
+    """Count the passes of a loop from 1. What a pass materializes is removed when the pass after the next begins."""
+    folder = _scratch_path(spark)
+
+    def passes() -> Iterator[int]:
+        for number in count(1):
+            _remove_scratch(spark, f"{folder}/{number - 2}")
+            _SCRATCH.set(f"{folder}/{number}")
+            yield number
+
+    outer = _SCRATCH.set(folder)
+    try:
+        yield passes()
     finally:
         _SCRATCH.reset(outer)
-        file_system, path = files.resolve(spark, folder)
-        file_system.delete(path, True)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -125,6 +156,11 @@ def _scratch_path(spark: SparkSession) -> str:
     return f"{_SCRATCH.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _application_scratch(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _APPLICATION_SCRATCH:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -12,8 +13,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from stallwise.functions.money import ratio
+from stallwise.operators import allocation
 from stallwise.operators.allocation import refused_requests
 from stallwise.operators.changes import fill_defaults, update_from_feed, update_where
+from stallwise.operators.components import connected_components
 from stallwise.operators.frames import differing_rows
 from stallwise.operators.levels import fold_levels
 from stallwise.operators.ranking import number_rows, rank_rows
@@ -150,6 +153,30 @@ def test_allocation_gets_through_a_chain_behind_an_oversized_request(slicing_spa
     check_allocation(slicing_spark, [1] * 55, [oversized, *({n: 1, n + 1: 1} for n in range(36)), oversized])
 
 
+def test_independent_chains_are_served_side_by_side(slicing_spark, monkeypatch):
+    serve, busy_tasks = allocation._serve_in_order, []
+
+    def watched(claims, **options):
+        verdicts = serve(claims, **options)
+        busy_tasks.append(verdicts.selectExpr("spark_partition_id()").distinct().count())
+        return verdicts
+
+    monkeypatch.setattr(allocation, "_serve_in_order", watched)
+    monkeypatch.setattr(allocation, "slice_rows", lambda _: 100)
+    chains = [{50 * chain + link: 1, 50 * chain + link + 1: 1} for link in range(45) for chain in range(10)]
+    check_allocation(slicing_spark, [1] * 500, chains)
+    assert len(busy_tasks) == 1 and busy_tasks[0] >= 4
+
+
+def test_components_join_a_long_chain_and_a_hub_across_tiny_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    links = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1001, 1300)), (-1, -2), (-2, -1), (-5, -5)]
+    found = records(connected_components(session.createDataFrame(links, "node long, other long").repartition(5)))
+    members = sorted(sorted(row["node"] for row in rows) for rows in grouped(found, "root").values())
+    assert members == [[-5], [-2, -1], list(range(300)), list(range(1000, 1300))]
+
+
 def test_ratios_are_rounded_once_and_half_away_from_zero(spark):
     cases = [
         ("100.00", 20_001),
