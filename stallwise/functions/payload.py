@@ -8,12 +8,17 @@ from __future__ import annotations
 from stallwise.functions.conditions import first_match, too_long
 from stallwise.schema import Field
 
-# from_json ignores whatever follows the first value, so the payload is parsed as the only element
-# of an array. The result is null unless the whole payload is one JSON object.
+# from_json ignores whatever follows the first value. So the payload is parsed as the first of two array
+# elements. The second holds the payload's digest, which no payload can contain, and is reached only if the
+# whole payload was one JSON value. The result is null unless that value is an object.
 FORM = """
     transform(
-        array(from_json(concat('[', payload, ']'), 'array<map<string,string>>', map('allowSingleQuotes', 'false'))),
-        parsed -> IF(size(parsed) = 1 AND payload RLIKE '[}][ \\t\\r\\n]*$', get(parsed, 0), NULL)
+        array(from_json(
+            concat('[', payload, ',{"end":"', sha2(payload, 256), '"}]'),
+            'array<map<string,string>>',
+            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')
+        )),
+        parsed -> IF(size(parsed) = 2 AND get(parsed, 1)['end'] = sha2(payload, 256), get(parsed, 0), NULL)
     )[0]
 """
 
