@@ -16,9 +16,8 @@ from stallwise.sources.store import Source, Store
 
 _AXES = {"frequency": "log1p(total_orders)", "spend": "log1p(lifetime_value)"}
 
-# Customers are pooled into grid cells this many standard deviations wide before clustering.
-CELL_WIDTH = 0.01
-GRID_PARTITIONS = 2
+# K-means stops when no centre moves further than this many standard deviations.
+TOLERANCE = 0.01
 
 # One start can waste a centre on an outlier or leave it empty, so the best of several is kept.
 RESTARTS = 4
@@ -27,8 +26,8 @@ RESTARTS = 4
 def cluster_customers(spark: SparkSession, source: Source, segments: int = 4) -> DataFrame:
     """Give every customer one of ``segments`` k-means segments, numbered from the highest mean spend.
 
-    Both axes are logarithmic and standardised. K-means runs on weighted grid cells, so its iterations do not
-    grow with the number of customers; each customer then goes to the nearest centre.
+    Both axes are logarithmic and standardised. K-means runs on the distinct points, weighted by their
+    customers; each customer then goes to the nearest centre.
     """
     customers = _standardised(materialize(derive(spend_of_every_customer(Store.open(spark, source)), **_AXES)))
     distances = ", ".join(
@@ -58,17 +57,15 @@ def _standardised(customers: DataFrame) -> DataFrame:
 
 
 def _centres(customers: DataFrame, wanted: int) -> list[tuple[float, float]]:
-    """Where the grid leaves too few cells, the distinct points themselves are clustered."""
-    cells = derive(customers, **{axis: f"round({axis} / {CELL_WIDTH}) * {CELL_WIDTH}" for axis in _AXES})
-    points = materialize(summarize(cells, *_AXES, weight="count(*)"))
-    if points.count() <= wanted:
-        points = materialize(summarize(customers, *_AXES, weight="count(*)"))
-        if points.count() <= wanted:
-            return [(row.frequency, row.spend) for row in points.collect()] or [(0.0, 0.0)]
-    # A fixed split and order make the seeded starts repeatable.
-    ordered = points.repartition(GRID_PARTITIONS, *_AXES).sortWithinPartitions(*_AXES)
-    features = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(ordered)
-    attempts = (KMeans(k=wanted, weightCol="weight", tol=CELL_WIDTH, seed=seed) for seed in range(RESTARTS))
+    """A step of initialisation per centre finds ``wanted`` different starts even where points nearly coincide."""
+    # Sorting makes the seeded starts repeatable.
+    points = materialize(summarize(customers, *_AXES, weight="count(*)").orderBy(*_AXES))
+    if points.isEmpty():
+        return [(0.0, 0.0)]
+    features = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
+    attempts = (
+        KMeans(k=wanted, weightCol="weight", initSteps=wanted, tol=TOLERANCE, seed=seed) for seed in range(RESTARTS)
+    )
     models = run_concurrently(customers.sparkSession, (partial(attempt.fit, features) for attempt in attempts))
     best = min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))
     return sorted((float(frequency), float(spend)) for frequency, spend in best.clusterCenters())
