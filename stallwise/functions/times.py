@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -18,6 +18,11 @@ def instant(moment: datetime) -> str:
     return f"TIMESTAMP_LTZ '{zoned.isoformat()}'"
 
 
+def days_before(moment: datetime, days: int) -> datetime:
+    """The time that lies ``days`` of 24 hours earlier, whatever the clocks did in between."""
+    return (moment.astimezone(timezone.utc) if moment.tzinfo else moment) - timedelta(days)
+
+
 def utc_date(time: str) -> str:
     micros = f"unix_micros({time})"
     return f"date_from_unix_date(int(({micros} - pmod({micros}, {MICROS_PER_DAY})) DIV {MICROS_PER_DAY}))"

@@ -1,11 +1,14 @@
 """Additions to, changes of and removals from carts.
 
 A request acts on all of a cart's lines for its product, and must leave each above zero. So one number
-decides it: the smallest quantity among those lines, 0 if there is none.
+decides it: the smallest quantity among those lines, 0 if there is none. The largest, which must not
+overflow, lies a fixed ``spread`` above it until a request sets or removes the lines.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED, first_match
@@ -14,7 +17,8 @@ from stallwise.operators.frames import derive, lookup, mark_known, summarize, un
 from stallwise.operators.levels import fold_levels
 from stallwise.operators.ranking import number_rows
 from stallwise.plans.job import Applied, run_step
-from stallwise.session import materialize
+from stallwise.schema import MAX_QUANTITY
+from stallwise.session import materialize, run_concurrently
 from stallwise.sources.store import Source, Store
 
 CART_KINDS = ("cart_add", "cart_set", "cart_remove")
@@ -25,22 +29,27 @@ CART_STEP = {
     "amount": "CASE WHEN kind = 'cart_remove' THEN 0 WHEN kind = 'cart_add' OR quantity > 0 THEN quantity END",
     "resets": "kind <> 'cart_add'",
     "at_least": "IF(kind = 'cart_add', 1L - quantity, 1)",
+    "at_most": f"IF(kind = 'cart_add', {MAX_QUANTITY}L - spread - quantity, NULL)",
 }
+LEVELS_LINES = "kind = 'cart_remove' OR kind = 'cart_set' AND quantity > 0"
 CART_OUTCOME = first_match(
     applied="applied",
     no_cart="NOT has_cart",
     unknown_product="NOT has_product",
     no_line="kind <> 'cart_add' AND level_before = 0",
     missing_value="quantity IS NULL",
+    quantity_overflow="quantity > 0",
     otherwise="out_of_range",
 )
 
 
 def merge_cart_items(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Add to a cart's lines for a product, or insert one if it has none. One row per line afterwards."""
-    lines = run_step(change_carts, spark, source, target, kinds=("cart_add",)).details
-    return number_rows(lines, ["cart_item_id"], LINE_KEY).selectExpr(
-        *LINE_KEY, "int(position) AS line_no", "cart_item_id", "quantity", "added_at", "is_new"
+    store = Store.open(spark, source)
+    merge = partial(run_step, change_carts, spark, store, target, kinds=("cart_add",))
+    (_, lines), places = run_concurrently(spark, [merge, partial(_places_of_repeated_lines, store["cart_item"])])
+    return lines.join(places, "cart_item_id", "left").selectExpr(
+        *LINE_KEY, "int(coalesce(position, 1)) AS line_no", "cart_item_id", "quantity", "added_at", "is_new"
     )
 
 
@@ -58,7 +67,11 @@ def apply_cart_changes(spark: SparkSession, source: Source, target: str | None =
 
 def change_carts(store: Store, kinds: tuple[str, ...] = CART_KINDS) -> Applied:
     """Handle the cart requests of these kinds. The details are all lines afterwards."""
-    decisions = materialize(decide_cart_changes(with_cart_lines(store, store.requests(*kinds))))
+    requests = with_cart_lines(store, store.requests(*kinds))
+    if set(kinds) != {"cart_add"}:
+        levelled = summarize(requests.where(f"spread > 0 AND ({LEVELS_LINES})"), *LINE_KEY, levelled_at="min(seq)")
+        requests = derive(lookup(requests, levelled, LINE_KEY), spread="IF(seq > levelled_at, 0, spread)")
+    decisions = materialize(decide_cart_changes(requests))
     return apply_to_carts(store.record(decisions), decisions.where(SUCCEEDED))
 
 
@@ -75,17 +88,24 @@ def held_quantities(cart_items: DataFrame) -> DataFrame:
         held_lines="count(*)",
         held_units="sum(quantity)",
         held_smallest="bigint(min(quantity))",
+        held_spread="bigint(max(quantity)) - min(quantity)",
         held_since="min(added_at)",
     )
 
 
 def with_cart_lines(store: Store, requests: DataFrame) -> DataFrame:
     """Add the user's ``cart_id``, what it holds of the product, and ``smallest``: null if either is unknown."""
-    placed = mark_known(with_cart_id(store, requests), store["product"], "product_id", "has_product")
+    return with_held(store, with_cart_id(store, requests))
+
+
+def with_held(store: Store, requests: DataFrame) -> DataFrame:
+    """Like ``with_cart_lines``, for requests that name their cart."""
+    placed = mark_known(requests, store["product"], "product_id", "has_product")
     return derive(
         lookup(placed, held_quantities(store["cart_item"]), LINE_KEY),
         has_cart="cart_id IS NOT NULL",
         smallest="IF(cart_id IS NOT NULL AND has_product, coalesce(held_smallest, 0), NULL)",
+        spread="coalesce(held_spread, 0)",
     )
 
 
@@ -95,7 +115,11 @@ def decide_cart_changes(requests: DataFrame) -> DataFrame:
 
 
 def apply_to_carts(store: Store, applied: DataFrame) -> Applied:
-    """Rewrite the cart lines and stamp the carts. The details are all lines afterwards, with ``is_new``."""
+    """Rewrite the cart lines and stamp the carts. The details are all lines afterwards, with ``is_new``.
+
+    A new line takes the ``cart_item_id`` of its request, or the table's next id if requests bring none.
+    """
+    inherited = [name for name in ("seq", "ts", "cart_item_id", "added_at") if name in applied.columns]
     net = materialize(
         summarize(
             applied,
@@ -104,21 +128,18 @@ def apply_to_carts(store: Store, applied: DataFrame) -> Applied:
             added="sum(level_after - level_before)",
             was_set="any(kind = 'cart_set')",
             was_removed="any(kind = 'cart_remove')",
-            seq="max(seq) FILTER (WHERE level_before = 0)",
-            ts="max_by(ts, seq) FILTER (WHERE level_before = 0)",
+            **{name: f"max_by({name}, seq) FILTER (WHERE level_before = 0)" for name in inherited},
         )
     )
     kept = derive(
-        lookup(store["cart_item"], net, LINE_KEY).where("was_removed IS NOT TRUE"),
+        lookup(store["cart_item"], net.drop(*inherited), LINE_KEY).where("was_removed IS NOT TRUE"),
         quantity="IF(was_set, level, quantity + coalesce(added, 0))",
         is_new="false",
     )
-    inserted = derive(
-        store.with_new_ids("cart_item", net.where("seq IS NOT NULL AND level > 0")),
-        quantity="level",
-        added_at="ts",
-        is_new="true",
-    )
+    opened = net.where("seq IS NOT NULL AND level > 0")
+    if "cart_item_id" not in inherited:
+        opened = derive(store.with_new_ids("cart_item", opened), added_at="ts")
+    inserted = derive(opened, quantity="level", is_new="true")
     lines = union_all([kept, inserted]).select(*store["cart_item"].columns, "is_new")
     return Applied(touch_carts(store.replace("cart_item", kept).append("cart_item", inserted), applied), lines)
 
@@ -126,3 +147,10 @@ def apply_to_carts(store: Store, applied: DataFrame) -> Applied:
 def touch_carts(store: Store, requests: DataFrame) -> Store:
     """Stamp each cart with the time of the last request that changed its lines."""
     return store.replace("cart", update_from_feed(store["cart"], requests, "cart_id", updated_at="ts"))
+
+
+def _places_of_repeated_lines(cart_items: DataFrame) -> DataFrame:
+    """The ``position`` of each line that shares its cart and product. Additions never make another such line."""
+    repeated = summarize(cart_items, *LINE_KEY, lines="count(*)").where("lines > 1")
+    lines = lookup(cart_items.select(*LINE_KEY, "cart_item_id"), repeated, LINE_KEY, "left_semi")
+    return number_rows(lines, ["cart_item_id"], LINE_KEY).select("cart_item_id", "position")

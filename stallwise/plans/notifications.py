@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stallwise.functions.messages import ORDER_PLACED_NOTICE, order_numbers_in
-from stallwise.operators.frames import derive, lookup, mark_matched
+from stallwise.functions.messages import MESSAGES, ORDER_PLACED_NOTICE, order_numbers_in
+from stallwise.functions.times import DEFAULT_RUN_TIME, instant
+from stallwise.operators.frames import derive, lookup, mark_matched, summarize, union_all
 from stallwise.plans.job import Applied, run_step
+from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
+# When an order's customer should have had each notification.
+_DUE = {
+    "order_placed": "true",
+    "payment_received": "payment_status = 'completed'",
+    "shipment_dispatched": "shipment_status <> 'pending'",
+    "order_delivered": "shipment_status = 'delivered'",
+}
+
 
 def notify_order_placed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Notify the customer of every order that has not been announced yet, such as after a bulk load."""
+    """Notify the customer of every order that no job has announced yet, such as after an installation.
+
+    Notifications that came with the source files do not count; ``reconcile_notifications`` goes by those too.
+    """
     raised = run_step(announce_orders, spark, source, target).details
     return raised.selectExpr(
         "order_id", "user_id", "event_type", "message", "notified_at", "is_read", "notification_id"
@@ -25,11 +40,51 @@ def purge_notifications(spark: SparkSession, source: Source, target: str | None
     return run_step(purge_withdrawn, spark, source, target).details
 
 
+def reconcile_notifications(
+    spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Add the notifications that orders, payments and shipments should have raised but did not.
+
+    One row per order and due event. ``stored_count`` shows repeats: it counts the stored notifications of that type
+    that went to the order's customer and name the order. ``message`` and ``notification_id`` are those of an added one.
+    """
+    events = run_step(add_missing_notifications, spark, source, target, run_time=run_time).details
+    return events.select("order_id", "event_type", "user_id", "stored_count", "message", "notification_id")
+
+
+def add_missing_notifications(store: Store, run_time: datetime) -> Applied:
+    """The details are all due events."""
+    listed = ", ".join(f"'{event}', {due}, {MESSAGES[event]}" for event, due in _DUE.items())
+    due = (
+        store["shop_order"]
+        .join(store["payment"], "order_id", "left")
+        .join(store["shipment"], "order_id", "left")
+        .selectExpr("order_id", "user_id", f"stack({len(_DUE)}, {listed}) AS (event_type, is_due, message)")
+        .where("is_due")
+    )
+    named = derive(store["notification"], order_number=f"explode(array_distinct({order_numbers_in('message')}))")
+    event = ("order_number", "user_id", "event_type")
+    counted = derive(due, order_number="string(order_id)").join(
+        summarize(named, *event, stored_count="count(*)"), list(event), "left"
+    )
+    events = materialize(
+        derive(counted, stored_count="coalesce(stored_count, 0)", message="nvl2(stored_count, NULL, message)")
+    )
+    missing = derive(events.where("stored_count = 0"), notified_at=instant(run_time))
+    missing = derive(missing, stage=f"array_position(array{tuple(_DUE)}, event_type)")
+    changed, added = notify(store, missing, order=["order_id", "stage"])
+    return Applied(changed, union_all([events.where("stored_count > 0"), added]))
+
+
 def announce_orders(store: Store) -> Applied:
     """The details are the new notifications."""
     notices = store["shop_order"].selectExpr(*ORDER_PLACED_NOTICE)
     if store.has("notification"):
-        notices = notices.join(store["notification"].where("event_type = 'order_placed'"), "message", "left_anti")
+        announced = store["notification"].where("event_type = 'order_placed'")
+        if store.origin:
+            inherited = Store.open(store.spark, store.origin, version=0).last_id("notification")
+            announced = announced.where(F.col("notification_id") > inherited)
+        notices = notices.join(announced, "message", "left_anti")
     return notify(store, notices, order=["order_id"])
 
 

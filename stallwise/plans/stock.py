@@ -14,29 +14,31 @@ from stallwise.operators.levels import fold_levels
 from stallwise.operators.timeline import Timeline, latest
 from stallwise.plans.job import Applied, run_step
 from stallwise.reports.measures import stock_levels
+from stallwise.schema import MAX_QUANTITY
 from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
 _STOCK_REPORT = ("seq", "product_id", "quantity", "outcome", "stock_before", "stock_after")
 _UNUSABLE = {"unknown_product": "stock_quantity IS NULL", "missing_value": "quantity IS NULL"}
 
-# How a request acts on a stock level: a count replaces it, anything else adds to it, and neither may leave it negative.
+# How a request acts on a stock level: a count replaces it, anything else adds to it. The result must fit its column.
 STOCK_STEP = {
     "amount": "IF(kind = 'set_stock' AND quantity < 0, NULL, quantity)",
     "resets": "kind = 'set_stock'",
     "at_least": "IF(kind = 'set_stock', NULL, -bigint(quantity))",
+    "at_most": f"IF(kind = 'set_stock', NULL, {MAX_QUANTITY}L - quantity)",
 }
 STOCK_OUTCOME = first_match(
     applied="applied",
     **_UNUSABLE,
     negative_stock="kind = 'set_stock'",
-    over_cap="quantity > 0",
+    stock_overflow="quantity > 0",
     otherwise="insufficient_stock",
 )
 
 
 def adjust_stock(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Apply stock movements in order, refusing any that would go below zero. One row per request."""
+    """Apply stock movements in order, refusing any that would go below zero or overflow. One row per request."""
     return run_step(move_stock, spark, source, target).details.selectExpr(*_STOCK_REPORT)
 
 
@@ -126,15 +128,13 @@ def decide_stock(requests: DataFrame, cap: int | None = None) -> DataFrame:
 
     Each product opens at the ``stock_quantity`` on its requests. A refused request affects no later one.
     """
-    folded = fold_levels(
-        requests,
-        ["product_id"],
-        opening="stock_quantity",
-        at_most="NULL" if cap is None else f"IF(kind = 'stock_delta' AND quantity > 0, {cap:d}L - quantity, NULL)",
-        **STOCK_STEP,
-    )
+    step, outcome = STOCK_STEP, STOCK_OUTCOME
+    if cap is not None and cap <= MAX_QUANTITY:
+        step = step | {"at_most": f"IF(kind = 'stock_delta' AND quantity > 0, {cap:d}L - quantity, NULL)"}
+        outcome = f"replace({outcome}, 'stock_overflow', 'over_cap')"
+    folded = fold_levels(requests, ["product_id"], opening="stock_quantity", **step)
     return folded.selectExpr(
-        *requests.columns, f"{STOCK_OUTCOME} AS outcome", "level_before AS stock_before", "level_after AS stock_after"
+        *requests.columns, f"{outcome} AS outcome", "level_before AS stock_before", "level_after AS stock_after"
     )
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.conditions import LIVE_ORDER
 from stallwise.functions.money import LINE_TOTAL, ratio, wide
-from stallwise.functions.times import DEFAULT_AS_OF, instant
+from stallwise.functions.times import DEFAULT_AS_OF, days_before
 from stallwise.operators.frames import only, summarize
 from stallwise.reports.measures import LOW_STOCK_THRESHOLD, lines_of_orders
 from stallwise.reports.views import catalog_rows
@@ -52,8 +52,8 @@ def stock_cover(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_A
     A fixed low-stock threshold flags slow sellers and misses fast ones. Products that sold nothing are left out.
     """
     store = Store.open(spark, source)
-    recent = f"{LIVE_ORDER} AND order_date >= {instant(as_of - timedelta(days))} AND order_date < {instant(as_of)}"
-    pace = summarize(lines_of_orders(store, recent), "product_id", units_sold="sum(quantity)")
+    recent = store.orders_between(days_before(as_of, days), as_of).where(LIVE_ORDER)
+    pace = summarize(store["order_item"].join(recent, "order_id", "left_semi"), "product_id", units_sold="sum(quantity)")
     cover = ratio(f"{days:d}L * stock_quantity", "units_sold", precision=20, places=1)
     return (
         pace.join(store["product"], "product_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.conditions import EARNED_ORDER, LIVE_ORDER
 from stallwise.functions.money import LINE_TOTAL, ratio, totals_disagree, wide, wide_or_zero
-from stallwise.functions.times import DEFAULT_AS_OF, instant, month_label, utc_date, utc_month
+from stallwise.functions.times import DEFAULT_AS_OF, days_before, instant, month_label, utc_date, utc_month
 from stallwise.operators.frames import derive, summarize
 from stallwise.reports.measures import lines_of_orders, live_orders, order_totals
 from stallwise.session import materialize
@@ -135,7 +135,7 @@ def recent_orders(
     """Orders and revenue in overlapping windows that end just before ``as_of``, from one filtered scan."""
 
     def start(days: int) -> str:
-        return f"timestamp_micros(unix_micros({instant(as_of)}) - {days:d} * 86400000000)"
+        return instant(days_before(as_of, days))
 
     windows = ", ".join(
         f"""struct({days:d} AS days_back, {start(days)} AS window_start,
@@ -144,8 +144,9 @@ def recent_orders(
         for days in sorted(set(days_back))
     )
     return (
-        live_orders(Store.open(spark, source))
-        .where(f"order_date >= {start(max(days_back))} AND order_date < {instant(as_of)}")
+        Store.open(spark, source)
+        .orders_between(days_before(as_of, max(days_back)), as_of)
+        .where(LIVE_ORDER)
         .selectExpr(f"array({windows}) AS windows")
         .selectExpr("inline(windows)")
     )

@@ -99,4 +99,4 @@ def seller_scorecard(spark: SparkSession, source: Source, threshold: int = LOW_S
             f"{mean_rating('stars', 'reviews')} AS average_rating",
         )
     )
-    return rank_rows(scores, "earned_revenue", "seller_id").drop("position").withColumnRenamed("rank", "revenue_rank")
+    return rank_rows(scores, "earned_revenue", "seller_id").withColumnRenamed("rank", "revenue_rank")

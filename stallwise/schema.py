@@ -8,9 +8,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 MONEY = "decimal(10,2)"
-MONEY_LIMIT = 100_000_000
 RATING = "decimal(3,2)"
 
+# The most that a stock level or the quantity of a line can be.
+MAX_QUANTITY = 2**31 - 1
+
 # Default of a time column: the time of the request that inserts the row.
 REQUEST_TIME = "ts"
 
@@ -284,6 +286,20 @@ _BOOKKEEPING = (
         "Requests that had no effect, as sent, with the reason",
         (*REQUEST_LOG.fields, Field("reason", "string")),
     ),
+    Table(
+        "streamed_request",
+        "Requests that a stream has applied to the store and that a late one can still overturn",
+        REQUEST_LOG.fields,
+    ),
+    Table(
+        "rejected_row",
+        "Rows that a bulk change could not insert, update or delete, as JSON, with the rule in the way",
+        (
+            Field("row_id", "bigint"),
+            *(Field(name, "string") for name in ("table_name", "change", "reason", "content")),
+            _stamp("rejected_at"),
+        ),
+    ),
     Table(
         "skipped_shipment",
         "Pending shipments that the latest dispatch had to leave",

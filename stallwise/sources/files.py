@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, located = resolve(spark, folder)
+    file_system.mkdirs(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, located = resolve(spark, folder)

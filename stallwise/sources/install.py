@@ -15,7 +15,7 @@ from stallwise.reports.overview import measure_frames
 from stallwise.reports.views import VIEWS
 from stallwise.schema import LOG_TABLES, STORED_TABLES, TABLES
 from stallwise.session import run_concurrently, work_folder
-from stallwise.sources.store import Source, Store
+from stallwise.sources.store import Source, Store, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,8 @@ def install_store(spark: SparkSession, source: Source, target: str | None = None
     """Copy the source files into a store at ``target`` and register its tables, views and functions.
 
     A file that lacks its declared schema raises SchemaMismatch before anything is written. Rows that break
-    a constraint are loaded all the same, logged, and listed under ``target/breaches``. An earlier
-    installation is replaced, except for its price audit. Returns the size of every table and view.
+    a constraint are loaded all the same, logged, and listed under ``target/breaches``. The two logs start
+    empty. An earlier installation is replaced, except for its price audit. Returns the size of every table and view.
     """
     incoming = Store.open(spark, source)
     target = target or work_folder(spark, "store")
@@ -39,10 +39,10 @@ def install_store(spark: SparkSession, source: Source, target: str | None = None
         log.warning("%d rows break a declared constraint; their keys are in %s/breaches", breaches, target)
 
     earlier = Store.open(spark, target)
-    contents = {name: incoming[name] for name in _INSTALLED}
+    contents = {name: incoming[name] if name in STORED_TABLES else empty_table(spark, name) for name in _INSTALLED}
     if earlier.has(_PRICE_AUDIT):
         contents[_PRICE_AUDIT] = earlier[_PRICE_AUDIT]
-    store = replace(incoming, replaced=contents, appended={}).save(target)
+    store = replace(incoming, origin=None, replaced=contents, appended={}).save(target)
 
     _create_catalog_tables(store, database)
     _register_views_and_functions(store)
@@ -61,7 +61,7 @@ def install_store(spark: SparkSession, source: Source, target: str | None = None
 def attach(spark: SparkSession, source: Source) -> Store:
     """Make a store's current tables, both views and the five functions usable in this session's SQL."""
     store = Store.open(spark, source)
-    for name in (*_INSTALLED, "request_outcome", "rejected_request"):
+    for name in (*_INSTALLED, "request_outcome", "rejected_request", "rejected_row"):
         store[name].createOrReplaceTempView(name)
     _register_views_and_functions(store)
     return store

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.times import month_label, utc_date
 from stallwise.operators.frames import derive, summarize, union_all
-from stallwise.schema import TABLES
+from stallwise.schema import STORED_TABLES, TABLES
 from stallwise.session import run_concurrently, work_folder
 from stallwise.sources import files
 from stallwise.sources.store import MONTH_FOLDERS, Source, Store
@@ -50,7 +50,7 @@ def write_clustered(spark: SparkSession, source: Source, target: str | None = No
     """Write a laid-out copy of each large table to ``target/<table>``, replacing an earlier copy.
 
     The target is then a store that reports and jobs can read. Returns the row count and id range of every
-    folder, read back from the written files.
+    folder, read back from the written files; the notification log is laid out too, but not listed.
     """
     store = Store.open(spark, source)
     target = files.qualified(spark, target or work_folder(spark, "clustered"))
@@ -64,7 +64,8 @@ def write_clustered(spark: SparkSession, source: Source, target: str | None = No
             f"'{name}' AS table_name", f"{layout.folder or repr('all')} AS folder_value", f"{key} AS id"
         )
 
-    copies = union_all(run_concurrently(spark, (partial(copy, name) for name in paths)))
+    written = run_concurrently(spark, (partial(copy, name) for name in paths))
+    copies = union_all(rows for name, rows in zip(paths, written) if name in STORED_TABLES)
     reduce(lambda moved, name: moved.reading(name, paths[name]), paths, store).save(target)
     return summarize(copies, "table_name", "folder_value", row_count="count(*)", min_id="min(id)", max_id="max(id)")
 

@@ -12,11 +12,13 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED, one_of
+from stallwise.functions.times import instant, month_label, utc_date
 from stallwise.operators.changes import fill_defaults
 from stallwise.operators.frames import derive, lookup, union_all
 from stallwise.operators.ranking import with_new_ids
@@ -28,6 +30,7 @@ from stallwise.sources import files
 MONTH_FOLDERS = {"shop_order": "order_month", "notification": "notification_month"}
 
 _SNAPSHOTS = "_snapshots"
+_SNAPSHOT_FIELDS = ("paths", "origin", "runs", "last_ids")
 
 
 class SchemaMismatch(ValueError):
@@ -42,8 +45,8 @@ class ConcurrentChange(RuntimeError):
 class Store:
     """The tables as of one snapshot, plus changes that are not saved yet. Changing one gives a new one.
 
-    Besides the ``paths``, a snapshot keeps the schemas of ``widened`` tables, the ``runs`` that must not be
-    repeated, and the ``last_ids`` of tables that have lost rows, so that an id is never issued twice.
+    Besides the ``paths``, a snapshot keeps the folder of files that is its ``origin``, the ``runs`` that must not
+    be repeated, and the ``last_ids`` of tables that have lost rows, so that an id is never issued twice.
     Unsaved are the ``replaced`` contents and the rows ``appended`` after them; ``ever_appended`` and ``shrunk``
     track the ids that those changes use and give up.
     """
@@ -52,31 +55,41 @@ class Store:
     folder: str
     version: int
     paths: Mapping[str, list[str]]
-    widened: Mapping[str, str] = field(default_factory=dict)
+    origin: str | None = None
     runs: Sequence[str] = ()
     last_ids: Mapping[str, int] = field(default_factory=dict)
     replaced: dict[str, DataFrame] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
     ever_appended: dict[str, Sequence[DataFrame]] = field(default_factory=dict)
     shrunk: frozenset[str] = frozenset()
+    offered: DataFrame | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source) -> Store:
-        """The latest state in a folder. A store that is already open is returned as it is."""
+    def open(cls, spark: SparkSession, source: Source, version: int | None = None) -> Store:
+        """The latest state in a folder, or an earlier ``version``. A store that is open is returned as it is."""
         if isinstance(source, Store):
             return source
         split_skewed_joins(spark)
         folder = files.qualified(spark, str(source))
-        version = _latest_version(spark, folder)
+        version = _latest_version(spark, folder) if version is None else version
         if version:
-            return cls(spark, folder, version, **json.loads(files.read_text(spark, _snapshot_path(folder, version))))
+            snapshot = json.loads(files.read_text(spark, _snapshot_path(folder, version)))
+            return cls(spark, folder, version, *map(snapshot.get, _SNAPSHOT_FIELDS))
         paths = {name: [f"{folder}/{name}.parquet"] for name in (*STORED_TABLES, REQUEST_LOG.name)}
-        return cls(spark, folder, 0, paths)
+        return cls(spark, folder, 0, paths, origin=folder)
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.replaced[name] if name in self.replaced else self._read(name)
         return rows.unionByName(self.appended[name]) if name in self.appended else rows
 
+    def orders_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The orders from ``start`` until just before ``end``. Folders of other months are not opened."""
+        name, month = "shop_order", MONTH_FOLDERS["shop_order"]
+        first, last = (month_label(utc_date(instant(moment))) for moment in (start, end))
+        pruned = {name: self._read(name, folders=f"{month} BETWEEN {first} AND {last}")}
+        orders = replace(self, replaced=pruned | self.replaced)[name]
+        return orders.where(f"order_date >= {instant(start)} AND order_date < {instant(end)}")
+
     def paths_of(self, name: str) -> list[str]:
         """Where a table's saved rows lie. A table that only jobs write may have none."""
         if name in self.paths or self.version:
@@ -89,10 +102,10 @@ class Store:
 
     def check_schema(self, name: str) -> None:
         """Raise SchemaMismatch unless the table's files have exactly its declared columns and types."""
-        declared = dict(self._read(name).dtypes)
+        declared = {column.name: column.type for column in TABLES[name].fields}
         for path in self.paths_of(name):
             found = dict(self.spark.read.parquet(path).drop(*MONTH_FOLDERS.values()).dtypes)
-            if found not in (declared, {column.name: column.type for column in TABLES[name].fields}):
+            if found != declared:
                 raise SchemaMismatch(f"{path} has {found}, but {name} is declared as {declared}")
 
     def reading(self, name: str, path: str) -> Store:
@@ -102,19 +115,25 @@ class Store:
             self, paths=paths, replaced=_without(self.replaced, name), appended=_without(self.appended, name)
         )
 
+    def offering(self, requests: DataFrame) -> Store:
+        """Have jobs handle these requests in place of the log's. The log itself stays as it is."""
+        return replace(self, offered=fill_defaults(requests, REQUEST_LOG))
+
     def requests(self, *kinds: str) -> DataFrame:
         """One row per request of these kinds that no job has handled, with the columns they use."""
-        return self.unhandled(self[REQUEST_LOG.name].where(one_of("kind", kinds)).selectExpr(*request_columns(*kinds)))
+        deliveries = self[REQUEST_LOG.name] if self.offered is None else self.offered
+        return self.unhandled(deliveries.where(one_of("kind", kinds)).selectExpr(*request_columns(*kinds)))
 
     def unhandled(self, deliveries: DataFrame) -> DataFrame:
         """Log rows without their copies and without those that already have an outcome."""
         once = deliveries.distinct()
         return once.join(self["request_outcome"], "seq", "left_anti") if self.has("request_outcome") else once
 
-    def replace(self, name: str, rows: DataFrame) -> Store:
-        """Give a table new contents."""
-        contents = rows.selectExpr(*TABLES[name].columns)
-        return replace(self, replaced={**self.replaced, name: contents}, appended=_without(self.appended, name))
+    def replace(self, name: str, rows: DataFrame, loses_rows: bool = False) -> Store:
+        """Give a table new contents. If it ``loses_rows``, its highest id is remembered."""
+        contents = {**self.replaced, name: rows.selectExpr(*TABLES[name].columns)}
+        shrunk = self.shrunk | {name} if loses_rows else self.shrunk
+        return replace(self, replaced=contents, appended=_without(self.appended, name), shrunk=shrunk)
 
     def append(self, name: str, rows: DataFrame) -> Store:
         """Add rows to a table. Omitted columns take their defaults and extra ones are ignored."""
@@ -125,7 +144,7 @@ class Store:
 
     def remove(self, name: str, gone: DataFrame, on: str) -> Store:
         """Drop the rows of a table whose ``on`` column occurs in ``gone``."""
-        return replace(self.replace(name, lookup(self[name], gone, on, "left_anti")), shrunk=self.shrunk | {name})
+        return self.replace(name, lookup(self[name], gone, on, "left_anti"), loses_rows=True)
 
     def last_id(self, name: str) -> Column:
         """The highest id that the table has ever had, as a scalar subquery; 0 if it has had none."""
@@ -150,17 +169,14 @@ class Store:
         version = 1 + (self.version if target == self.folder else _latest_version(self.spark, target))
         data = f"{target}/data/{version:08d}-{uuid.uuid4().hex}"
         changed = [name for name in TABLES if name in self.replaced or name in self.appended]
-        schemas = run_concurrently(self.spark, (partial(self._write, name, f"{data}/{name}") for name in changed))
+        run_concurrently(self.spark, (partial(self._write, name, f"{data}/{name}") for name in changed))
         highest = run_concurrently(self.spark, (self._last_id(name).first for name in self.shrunk))
 
         paths = {name: [] if name in self.replaced else list(self.paths_of(name)) for name in TABLES}
-        widened = {name: ddl for name, ddl in self.widened.items() if name not in self.replaced}
-        for name, ddl in zip(changed, schemas):
+        for name in changed:
             paths[name].append(f"{data}/{name}")
-            if ddl != TABLES[name].ddl:
-                widened[name] = ddl
         last_ids = {**self.last_ids, **{name: row[0] for name, row in zip(self.shrunk, highest)}}
-        snapshot = {"paths": paths, "widened": widened, "runs": self.runs, "last_ids": last_ids}
+        snapshot = dict(zip(_SNAPSHOT_FIELDS, (paths, self.origin, self.runs, last_ids)))
         try:
             files.create_text(self.spark, _snapshot_path(target, version), json.dumps(snapshot, indent=1))
         except FileExistsError as error:
@@ -172,28 +188,22 @@ class Store:
         ids = union_all(rows.selectExpr(key) for rows in (self._read(name), *self.ever_appended.get(name, ())))
         return ids.selectExpr(f"coalesce(greatest(max({key}), {self.last_ids.get(name, 'NULL')}), 0)")
 
-    def _read(self, name: str) -> DataFrame:
-        """The first path is read apart from those appended to it, as only it may be split into folders."""
+    def _read(self, name: str, folders: str | None = None) -> DataFrame:
+        """The first path is read apart from those appended to it, as only it may be split into ``folders``."""
         paths = self.paths_of(name)
         if not paths:
             return empty_table(self.spark, name)
-        reader = self.spark.read.schema(self.widened.get(name, TABLES[name].ddl))
-        parts = (reader.parquet(*part) for part in (paths[:1], paths[1:]) if part)
-        return union_all(rows.drop(MONTH_FOLDERS[name]) if name in MONTH_FOLDERS else rows for rows in parts)
-
-    def _write(self, name: str, path: str) -> str:
-        """Write a table's unsaved rows in its declared types and return the schema used.
-
-        Quantities are added up in 64 bits. A column that has outgrown 32 stays wide rather than lose units.
-        """
+        reader = self.spark.read.schema(TABLES[name].ddl)
+        rows = reader.parquet(paths[0])
+        if name in MONTH_FOLDERS and MONTH_FOLDERS[name] in rows.columns:
+            rows = (rows.where(folders) if folders else rows).drop(MONTH_FOLDERS[name])
+        return rows.unionByName(reader.parquet(*paths[1:])) if paths[1:] else rows
+
+    def _write(self, name: str, path: str) -> None:
+        """Write a table's unsaved rows in its declared types. Jobs refuse whatever would not fit them."""
         rows = self[name] if name in self.replaced else self.appended[name]
-        types = {column.name: column.type for column in TABLES[name].fields}
-        for column, actual in rows.dtypes:
-            outgrown = f"{column} IS NOT NULL AND try_cast({column} AS int) IS NULL"
-            if (types[column], actual) == ("int", "bigint") and not rows.where(outgrown).isEmpty():
-                types[column] = actual
-        derive(rows, **{column: f"CAST({column} AS {kind})" for column, kind in types.items()}).write.parquet(path)
-        return ", ".join(f"{column} {kind}" for column, kind in types.items())
+        declared = {column.name: f"CAST({column.name} AS {column.type})" for column in TABLES[name].fields}
+        derive(rows, **declared).write.parquet(path)
 
 
 Source = str | Store
