@@ -8,6 +8,7 @@ put right, and a guess that confirms itself is the serial result.
 
 - ``registry`` works out which customers, sellers, categories and products exist at each moment.
 - ``trading`` works out carts, stock, checkouts and imports among those.
+- ``retries`` keeps a cart that is tried again and again from being listed at every try.
 - ``settling`` finds the payment that each settlement completes.
-- ``job`` repeats the first two until the deletes hold, and writes the tables.
+- ``job`` repeats ``registry`` and ``trading`` until the deletes hold, and writes the tables.
 """
