@@ -1,27 +1,39 @@
 """Continuous checkout.
 
-Checkouts affect each other through shared products, so a late one reopens every checkout after it: their
-lines go back into the carts and their units back into stock, and the batch rule decides them again.
+Checkouts affect each other only through a shared cart or a product that is too scarce for all of them. A late one
+reopens the later checkouts that are linked to it that way: their lines go back into the carts and their units back
+into stock, and the batch rule decides them again.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.money import LINE_TOTAL, wide
+from stallwise.operators.allocation import contested, with_groups
 from stallwise.operators.frames import derive, lookup, summarize, union_all
+from stallwise.plans.carts import with_cart_id
 from stallwise.plans.checkout import decide_checkouts
 from stallwise.plans.stock import with_stock
 from stallwise.session import materialize, run_concurrently, work_folder
 from stallwise.sources.store import Source, Store
-from stallwise.streaming.revising import ledger, reopen, run_on_requests, starting_store
-from stallwise.streaming.runner import Feed
+from stallwise.streaming.revising import following, from_first_of, ledger, run_on_requests, unseen
+from stallwise.streaming.runner import Feed, starting_store
 from stallwise.streaming.scope import Scope
 from stallwise.streaming.upserts import UpsertTable
 
 
+class _Rewound(NamedTuple):
+    """The store without some decided checkouts, the lines that those give back, and the sales that still stand."""
+
+    store: Store
+    returned: DataFrame
+    standing: DataFrame
+
+
 def stream_checkout(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Check out carts as requests arrive. One row per product sold, with its sales and remaining stock."""
     target = target or work_folder(spark, "checkout")
@@ -53,19 +65,22 @@ def _inventory(spark: SparkSession, target: str) -> UpsertTable:
 def _check_out_batch(store: Store, target: str, batch: DataFrame, batch_id: int) -> None:
     spark = store.spark
     decided, lines, inventory = ledger(spark, target), _lines(spark, target), _inventory(spark, target)
-    requests, undone = reopen(decided.read(batch_id), batch, keys=())
+    earlier = decided.read(batch_id)
+    new = unseen(earlier, store.unhandled(batch))
 
-    if undone is None:
-        decisions, sold = _decide(store, requests)
+    if earlier is None:
+        decisions, sold = _decide(store, new)
         changed_lines, sales = sold, _sales(sold)
     else:
-        scope = Scope.of(store, requests)
+        undone = materialize(from_first_of(earlier, new).select(*new.columns))
+        scope = Scope.of(store, union_all([new, undone]))
         store = scope.narrow(store)
         taken = scope.filter(lines.read(batch_id)).where("seq IS NOT NULL")
-        returned = materialize(lookup(taken, undone, "seq", "left_semi"))
-        standing = _add_up(scope.filter(inventory.read(batch_id)), _sales(returned, sign=-1))
-        rewound = _after_sales(store, standing, taken.join(returned, "cart_item_id", "left_anti"))
-        decisions, sold = _decide(rewound, requests)
+        rewind = partial(_rewind, store, taken, scope.filter(inventory.read(batch_id)))
+        if not undone.isEmpty():
+            undone = materialize(_linked(rewind(undone).store, undone, new))
+        rewound, returned, standing = rewind(undone)
+        decisions, sold = _decide(rewound, union_all([new, undone]))
         changed_lines = union_all([sold, returned.join(sold, "cart_item_id", "left_anti").drop("seq", "ts")])
         touched = changed_lines.select("product_id").distinct()
         sales = _add_up(standing.join(touched, "product_id", "left_semi"), _sales(sold))
@@ -75,6 +90,25 @@ def _check_out_batch(store: Store, target: str, batch: DataFrame, batch_id: int)
     run_concurrently(spark, (partial(table.upsert, rows, batch_id) for table, rows in writes))
 
 
+def _rewind(store: Store, taken: DataFrame, sales: DataFrame, undone: DataFrame) -> _Rewound:
+    returned = materialize(lookup(taken, undone, "seq", "left_semi"))
+    standing = _add_up(sales, _sales(returned, sign=-1))
+    kept = taken.join(returned, "cart_item_id", "left_anti")
+    return _Rewound(_after_sales(store, standing, kept), returned, standing)
+
+
+def _linked(store: Store, later: DataFrame, new: DataFrame) -> DataFrame:
+    """Those of the ``later`` checkouts that a ``new`` one can overturn, in a store that has seen none of either."""
+    asked = materialize(with_cart_id(store, union_all([derive(later, is_new="false"), derive(new, is_new="true")])))
+    lines = lookup(store["cart_item"], asked.select("cart_id").distinct(), "cart_id", "left_semi")
+    claims = with_stock(store, summarize(lines, "cart_id", "product_id", wanted="sum(quantity)")).selectExpr(
+        "cart_id", "product_id AS resource", "wanted", "stock_quantity AS supply"
+    )
+    groups = with_groups(materialize(contested(claims, "cart_id")), "cart_id").select("cart_id", "group").distinct()
+    asked = derive(lookup(asked, groups, "cart_id"), group="coalesce(group, cart_id)")
+    return following(asked.where("NOT is_new"), asked.where("is_new"), ["group"]).select(*later.columns)
+
+
 def _decide(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     decisions, sold = decide_checkouts(store, requests)
     return decisions, materialize(sold.withColumnRenamed("line_key", "cart_item_id"))

@@ -8,7 +8,7 @@ from stallwise.functions.messages import ORDER_PLACED_NOTICE
 from stallwise.reports.sales import daily_totals
 from stallwise.session import work_folder
 from stallwise.sources.store import Source, Store, empty_table
-from stallwise.streaming.runner import Feed
+from stallwise.streaming.runner import Feed, inserted_paths
 from stallwise.streaming.upserts import UpsertTable
 
 
@@ -18,7 +18,7 @@ def stream_order_notifications(
     """Append exactly one notification per arriving order to ``target/notifications``, and return them all."""
     target = target or work_folder(spark, "order_notifications")
     folder = f"{target}/notifications"
-    notices = feed.read(Store.open(spark, source), "shop_order").selectExpr(*ORDER_PLACED_NOTICE)
+    notices = _arriving_orders(spark, source, target, feed).selectExpr(*ORDER_PLACED_NOTICE)
     feed.run(notices.writeStream.format("parquet").option("path", folder), target)
     return spark.read.schema(notices.schema).parquet(folder)
 
@@ -32,7 +32,11 @@ def stream_daily_sales(
     """
     target = target or work_folder(spark, "daily_sales")
     table = UpsertTable(spark, f"{target}/daily_totals", ["sale_date"])
-    totals = daily_totals(feed.read(Store.open(spark, source), "shop_order"))
+    totals = daily_totals(_arriving_orders(spark, source, target, feed))
     feed.run(totals.writeStream.outputMode("update").foreachBatch(table.upsert), target)
     current = table.read()
     return daily_totals(empty_table(spark, "shop_order")) if current is None else current
+
+
+def _arriving_orders(spark: SparkSession, source: Source, target: str, feed: Feed) -> DataFrame:
+    return feed.read(spark, "shop_order", lambda: inserted_paths(Store.open(spark, source), "shop_order", target))

@@ -21,7 +21,7 @@ from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.schema import request_columns
 from stallwise.session import materialize, run_concurrently, scratch_space
 from stallwise.sources.store import Source, Store, empty_table
-from stallwise.streaming.runner import Feed
+from stallwise.streaming.runner import Feed, starting_store
 from stallwise.streaming.scope import Scope
 from stallwise.streaming.upserts import UpsertTable
 
@@ -63,12 +63,6 @@ def skipped_requests(spark: SparkSession, target: str) -> DataFrame:
     return ledger(spark, target).read().where(f"NOT {SUCCEEDED}").withColumnRenamed("outcome", "reason")
 
 
-def starting_store(spark: SparkSession, source: Source, target: str) -> Store:
-    """The store as it was when the stream at ``target`` first started, whatever jobs have done to it since."""
-    pinned = Store.open(spark, f"{target}/start")
-    return pinned if pinned.version else Store.open(spark, source).save(pinned.folder)
-
-
 def run_keyed_rule(rule: KeyedRule, spark: SparkSession, source: Source, target: str, feed: Feed) -> DataFrame:
     """Apply the rule to the request stream and return the state table."""
     store = starting_store(spark, source, target)
@@ -89,7 +83,8 @@ def run_on_requests(
         with scratch_space(store.spark):
             handle(batch, batch_id)
 
-    feed.run(wanted(feed.read(store, "request_log")).writeStream.foreachBatch(handle_and_tidy), target)
+    log = feed.read(store.spark, "request_log", partial(store.paths_of, "request_log"))
+    feed.run(wanted(log).writeStream.foreachBatch(handle_and_tidy), target)
     if ledger(store.spark, target).read() is None:
         handle_and_tidy(wanted(empty_table(store.spark, "request_log")), 0)
 
@@ -99,23 +94,25 @@ def unseen(decided: DataFrame | None, batch: DataFrame) -> DataFrame:
     arrived = materialize(batch.distinct())
     if decided is None:
         return arrived
-    return materialize(arrived.join(_from_first_of(decided, arrived), "seq", "left_anti"))
+    return materialize(arrived.join(from_first_of(decided, arrived), "seq", "left_anti"))
 
 
 def reopen(decided: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> Reopened:
-    """Drop a batch's repeats and find the decisions it may overturn. Without keys, that is all later ones."""
+    """Drop a batch's repeats and find the decisions it may overturn: the later ones of the same key."""
     if decided is None:
         return Reopened(batch.distinct(), None)
     new = unseen(decided, batch)
-    undone = _from_first_of(decided, new)
-    if keys:
-        rewinds = summarize(new, *keys, _rewind="min(seq)")
-        undone = lookup(undone, rewinds, keys, "inner").where("seq > _rewind").drop("_rewind")
-    undone = materialize(undone)
+    undone = materialize(following(from_first_of(decided, new), new, keys))
     return Reopened(union_all([new, undone.select(*batch.columns)]), undone)
 
 
-def _from_first_of(decided: DataFrame, requests: DataFrame) -> DataFrame:
+def following(decided: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The decisions that come after a new request with the same key."""
+    rewinds = summarize(new, *keys, _rewind="min(seq)")
+    return lookup(decided, rewinds, keys, "inner").where("seq > _rewind").drop("_rewind")
+
+
+def from_first_of(decided: DataFrame, requests: DataFrame) -> DataFrame:
     """The bound is a literal, so that Parquet statistics skip the older part of the ledger."""
     lowest = requests.selectExpr("min(seq)").first()[0]
     return decided.where("false" if lowest is None else f"seq >= {lowest}")
@@ -123,7 +120,7 @@ def _from_first_of(decided: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _revise(rule: KeyedRule, store: Store, target: str, state: UpsertTable, batch: DataFrame, batch_id: int) -> None:
     decided = ledger(store.spark, target)
-    requests, undone = reopen(decided.read(batch_id), batch, rule.keys)
+    requests, undone = reopen(decided.read(batch_id), store.unhandled(batch), rule.keys)
     if undone is None:
         attached, earlier = rule.attach(store, requests), None
     else:

@@ -2,7 +2,8 @@
 
 Each stream reuses its batch rule and keeps two tables under its target: ``ledger``, with every request
 and its outcome, and ``state``, with a row per key. Late requests count, and neither batching nor a restart
-changes the final result. A stream keeps working from the state of the store that it first started on.
+changes the final result. A stream keeps working from the state of the store that it first started on,
+and skips the requests that a job had handled by then.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _STOCK = KeyedRule(
     attach=with_stock,
     decide=decide_stock,
     carried={"stock_quantity": ("stock_before", "stock_after")},
-    tracked="outcome IN ('applied', 'insufficient_stock')",
+    tracked="outcome IN ('applied', 'insufficient_stock', 'stock_overflow')",
     tallies={"applied_count": SUCCEEDED, "refused_count": f"NOT {SUCCEEDED}"},
     marks={"is_low": f"stock_after < {LOW_STOCK_THRESHOLD}"},
 )

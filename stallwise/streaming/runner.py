@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stallwise.schema import TABLES
 from stallwise.sources import files
-from stallwise.sources.store import Store
+from stallwise.sources.store import Source, Store
 
 
 @dataclass(frozen=True)
@@ -25,16 +26,15 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, store: Store, table: str) -> DataFrame:
-        reader = store.spark.readStream.schema(TABLES[table].ddl)
+    def read(self, spark: SparkSession, table: str, stored: Callable[[], Sequence[str]]) -> DataFrame:
+        """The rows of ``path``, or else of the paths that ``stored`` gives, in the table's declared schema."""
+        reader = spark.readStream.schema(TABLES[table].ddl).option("recursiveFileLookup", "true")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        paths = [self.path] if self.path else store.paths_of(table)
-        if len(paths) != 1:
-            raise ValueError(f"{table} lies in {len(paths)} places; name the one to watch with Feed(path=...)")
-        if not files.exists(store.spark, paths[0]):
-            raise FileNotFoundError(paths[0])
-        return reader.parquet(_as_pattern(files.qualified(store.spark, paths[0])))
+        paths = [self.path] if self.path else stored()
+        if missing := [path for path in paths if not files.exists(spark, path)]:
+            raise FileNotFoundError(missing[0])
+        return reader.parquet(_as_pattern([files.qualified(spark, path) for path in paths]))
 
     def run(self, writer: DataStreamWriter, target: str) -> None:
         """Start the query, resuming from the checkpoint under ``target``, and wait for it."""
@@ -46,7 +46,34 @@ class Feed:
             query.stop()
 
 
-def _as_pattern(path: str) -> str:
-    """A glob that matches just this path. Given plainly, a stream accepts a folder but not a single file."""
-    parent, _, name = re.sub(r"([*?\[\]{}\\])", r"\\\1", path).rpartition("/")
-    return f"{parent}/{{{name}}}"
+def starting_store(spark: SparkSession, source: Source, target: str) -> Store:
+    """The store as it was when the stream at ``target`` first started, whatever jobs have done to it since."""
+    pinned = Store.open(spark, f"{target}/start")
+    return pinned if pinned.version else Store.open(spark, source).save(pinned.folder)
+
+
+def inserted_paths(store: Store, table: str, target: str) -> list[str]:
+    """Paths that hold each of the table's rows once, and that only ever gain files from one start to the next.
+
+    A job that updates a table writes all its rows to new files, which a file stream would take for new rows. So the
+    stream keeps the files that it started on, and the rows inserted since are copied under its ``target``.
+    """
+    spark, folder = store.spark, files.qualified(store.spark, f"{target}/inserted")
+    starting = starting_store(spark, store, target).paths_of(table)
+    paths = [path for path in starting if _file_system(path) == _file_system(folder)]
+    files.make_folder(spark, folder)
+    if store.paths_of(table) != paths:
+        known = spark.read.schema(TABLES[table].ddl).parquet(*paths, folder, recursiveFileLookup=True)
+        store[table].join(known, TABLES[table].key, "left_anti").write.parquet(folder, mode="append")
+    return [*paths, folder]
+
+
+def _file_system(path: str) -> str:
+    return re.match(r"[^:]+:(//[^/]*)?", path)[0]
+
+
+def _as_pattern(paths: Sequence[str]) -> str:
+    """One glob that matches just these paths, as a stream cannot gain sources or be given a single file plainly."""
+    (root,) = set(map(_file_system, paths))
+    escaped = (re.sub(r"([*?\[\]{},\\])", r"\\\1", path.removeprefix(f"{root}/")) for path in paths)
+    return f"{root}/{{{','.join(escaped)}}}"
