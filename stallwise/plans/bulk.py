@@ -1,32 +1,40 @@
 """Bulk inserts, updates and deletes on any table, for changes that no request kind covers.
 
-Like a single SQL statement, each is all or nothing: one offending row raises RuleViolation and nothing
-is saved. Conditions and values are Spark SQL over the table's columns.
+The constraints hold and the business rules react as they do to requests. An insert judges each row by itself; an
+update or delete is all or nothing, like a single SQL statement. Rows in the way are kept in ``rejected_row``.
+Conditions and values are Spark SQL over the table's columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.functions.conditions import any_of
+from stallwise.functions.conditions import SUCCEEDED, unfit
+from stallwise.functions.messages import MESSAGES, notice
 from stallwise.functions.money import totals_disagree
 from stallwise.functions.times import DEFAULT_RUN_TIME, instant
-from stallwise.operators.changes import fill_defaults, update_where
-from stallwise.operators.frames import derive
-from stallwise.plans.carts import touch_carts
-from stallwise.plans.deletes import restricting_children, without_deleted
+from stallwise.operators.allocation import refused_requests
+from stallwise.operators.changes import defaults_for
+from stallwise.operators.frames import derive, lookup, mark_known, mark_matched, summarize, union_all
+from stallwise.operators.ranking import number_rows
+from stallwise.plans import carts
+from stallwise.plans.deletes import removed_rows, restricting_children, without_deleted
 from stallwise.plans.job import Applied, run_step
+from stallwise.plans.notifications import notify
 from stallwise.plans.prices import DEFAULT_ACTOR, log_price_changes
 from stallwise.plans.statuses import set_statuses
-from stallwise.quality.audit import constraint_breaches
 from stallwise.reports.measures import order_totals
-from stallwise.schema import TABLES
+from stallwise.schema import LOG_TABLES, STORED_TABLES, TABLES
 from stallwise.session import materialize
-from stallwise.sources.store import Source, Store
+from stallwise.sources.store import Source, Store, empty_table
+
+log = logging.getLogger(__name__)
 
 
 class RuleViolation(ValueError):
@@ -41,13 +49,17 @@ def bulk_insert(
     target: str | None = None,
     file_format: str = "parquet",
     run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = True,
 ) -> DataFrame:
     """Load Parquet, JSON or CSV rows into a table, converting types and filling in omitted columns and ids.
 
-    Constraints are checked, but as with an installation no business rule reacts. Returns the rows as loaded.
+    Returns every row with its ``outcome``. If ``strict``, one rejected row raises RuleViolation and nothing is saved.
     """
     rows = spark.read.load(path, file_format, header=True, mode="FAILFAST")
-    return run_step(insert_all, spark, source, target, table=table, rows=rows, run_time=run_time).details
+    _require_columns(rows.columns, TABLES[table].columns)
+    rows = derive(rows, place="monotonically_increasing_id()")
+    step = _once(["insert", table, path], run_time, strict, lambda store: insert_rows(store, table, rows, "place", run_time))
+    return run_step(step, spark, source, target).details.drop("place")
 
 
 def bulk_update(
@@ -59,15 +71,18 @@ def bulk_update(
     target: str | None = None,
     actor: str = DEFAULT_ACTOR,
     run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = True,
 ) -> DataFrame:
-    """Apply assignments such as ``price = price * 0.9`` to the rows that match, and return those rows.
+    """Apply assignments such as ``price = price * 0.9`` to the rows that match, and return those with their ``outcome``.
 
-    The business rules react as they do to requests: products and carts are stamped, price changes audited,
-    totals checked, and payments and deliveries move their orders on and notify the customers.
+    A refused update changes no table. If ``strict`` it raises RuleViolation, and else its offending rows are recorded.
     """
     assignments = {column.strip(): value for column, _, value in (text.partition("=") for text in assign)}
-    change = {"table": table, "where": where, "assignments": assignments, "actor": actor, "run_time": run_time}
-    return run_step(update_matching, spark, source, target, **change).details
+
+    def update(store: Store) -> Applied:
+        return update_matching(store, table, where, assignments, actor, run_time)
+
+    return run_step(_once(["update", table, where, assignments], run_time, strict, update), spark, source, target).details
 
 
 def bulk_delete(
@@ -77,80 +92,230 @@ def bulk_delete(
     where: str,
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = True,
+    without: Sequence[str] = (),
 ) -> DataFrame:
-    """Delete the rows that match, with the rows that cascade from them, and return the former."""
-    return run_step(delete_matching, spark, source, target, table=table, where=where, run_time=run_time).details
+    """Delete the rows that match, with the rows that cascade from them, and list both.
 
+    ``without`` names tables in which a row must have no child to match. A refused delete changes no table. If
+    ``strict`` it raises RuleViolation, and else the restricted rows are recorded and listed.
+    """
 
-def insert_all(store: Store, table: str, rows: DataFrame, run_time: datetime) -> Applied:
-    """Append ``rows``, which have any of the table's columns in any type that converts."""
-    spec = TABLES[table]
-    _require_columns(rows.columns, spec.columns)
-    typed = {name: f"try_cast({name} AS {spec[name].type})" for name in rows.columns}
-    unreadable = any_of(f"{name} IS NOT NULL AND {value} IS NULL" for name, value in typed.items())
-    _require_none(rows.where(unreadable), "has a value that does not fit its type")
+    def delete(store: Store) -> Applied:
+        return _checked(delete_matching(store, table, where, without, run_time), strict)
+
+    return run_step(delete, spark, source, target).details
 
-    rows = materialize(derive(rows, **typed, ts=instant(run_time), seq="monotonically_increasing_id()"))
-    if spec.key not in typed:
-        rows = store.with_new_ids(table, rows)
-    changed = store.append(table, rows)
-    _require_constraints(changed, table, rows)
-    return Applied(changed, fill_defaults(rows, spec))
+
+def insert_rows(store: Store, table: str, rows: DataFrame, order: str, run_time: datetime = DEFAULT_RUN_TIME) -> Applied:
+    """Insert ``rows`` by their column ``order``. They have any of the table's columns, in any type that converts.
+
+    Unless rows bring ids, the n-th uses up the n-th next one. A new order notifies its customer. A cart line for a
+    product that the cart holds adds to those lines instead, and either stamps the cart. The details are the rows with
+    ``order``, ``outcome`` (inserted, merged or rejected), the ``reason`` of a rejection and an order's ``message``.
+    """
+    spec, given = TABLES[table], [name for name in TABLES[table].columns if name in rows.columns]
+    typed = {name: f"try_cast({name} AS {spec[name].type})" for name in given}
+    offered = number_rows(rows.select(*dict.fromkeys([order, *given])), [order]).withColumnRenamed("position", "seq")
+    offered = derive(offered, asked=f"struct({', '.join(given)})", ts=instant(run_time), **typed)
+    if spec.key not in given:
+        offered = offered.withColumn(spec.key, store.last_id(table) + F.col("seq"))
+    offered = derive(offered, **defaults_for(offered, spec))
+    judged = _with_duplicates(store, table, materialize(_with_reason(store, table, offered, spec.columns)), given)
+    judged = derive(judged, outcome="nvl2(reason, 'rejected', 'inserted')")
+
+    if table == "cart_item":
+        changed, judged = _merge_lines(store, judged)
+    else:
+        changed = store.append(table, judged.where("reason IS NULL"))
+    details = judged.select(*dict.fromkeys([order, *spec.columns]), "outcome", "reason")
+    if table == "shop_order":
+        details = derive(details, message=f"nvl2(reason, NULL, {MESSAGES['order_placed']})")
+        notices = judged.where("reason IS NULL").selectExpr("seq", "user_id", *notice("order_placed"), "ts AS notified_at")
+        changed = notify(changed, notices).store
+    return Applied(_record(changed, table, "insert", judged, "asked", run_time), details)
 
 
 def update_matching(
-    store: Store, table: str, where: str, assignments: Mapping[str, str], actor: str, run_time: datetime
+    store: Store,
+    table: str,
+    where: str,
+    assignments: Mapping[str, str],
+    actor: str = DEFAULT_ACTOR,
+    run_time: datetime = DEFAULT_RUN_TIME,
 ) -> Applied:
-    """Update a table, check it, and let the business rule of that table react."""
+    """Update the rows that match, unless a new value breaks a rule.
+
+    Products and carts are stamped, price changes audited, totals checked, and payments and deliveries move their orders
+    on and notify the customers. The details are the matched rows as they are afterwards, with their ``old`` values,
+    those ``asked`` for, ``outcome`` (applied, violation or undone) and the ``reason`` of a violation.
+    """
     spec, now = TABLES[table], instant(run_time)
     _require_columns(assignments, spec.columns[1:])
-    values = {name: f"CAST(({value}) AS {spec[name].type})" for name, value in assignments.items()}
-    if table == "product":
-        values["updated_at"] = now
+    asked = ", ".join(f"({value}) AS {name}" for name, value in assignments.items())
+    typed = {name: f"try_cast(asked.{name} AS {spec[name].type})" for name in assignments}
+    matched = derive(store[table].where(where), old="struct(*)", asked=f"struct({asked})", seq=spec.key, ts=now)
+    others = store[table].where(f"({where}) IS NOT TRUE")
+    matched = _with_reason(store, table, derive(matched, **typed), assignments)
+    matched = materialize(_with_clashes(store, table, matched, others, assignments))
 
-    marked = derive(store[table], old="struct(*)", is_matched=where, seq=spec.key, ts=now)
-    updated = materialize(update_where(derive(marked, old="IF(is_matched, old, NULL)"), "is_matched", **values))
-    matched, changed = updated.where("is_matched"), store.replace(table, updated)
-    _require_constraints(changed, table, matched)
+    if not matched.where("reason IS NOT NULL").isEmpty():
+        log.warning("An update of %s was refused; rejected_row lists why", table)
+        changed, outcome = _record(store, table, "update", matched, "asked", run_time), "nvl2(reason, 'violation', 'undone')"
+    else:
+        changed, outcome = _react_to_update(store, table, matched, others, assignments, actor), "'applied'"
+    verdicts = matched.selectExpr(spec.key, "old", "asked", f"{outcome} AS outcome", "reason")
+    return Applied(changed, changed[table].join(verdicts, spec.key))
 
-    if table == "product":
-        changes = matched.where("price <> old.price").withColumn("changed_by", F.lit(actor))
-        changes = derive(changes, old_price="old.price", new_price="price").drop("old")
-        changed = log_price_changes(changed, changes).store
-    elif table == "cart_item":
-        changed = touch_carts(changed, matched)
-    elif "total_amount" in values:
-        totalled = matched.join(order_totals(store), "order_id", "left")
-        _require_none(totalled.where(totals_disagree("total_amount", "coalesce(order_total, 0)")), "has a wrong total")
-    elif (status := f"{table}_status") in values:
-        requests = matched.selectExpr("seq", "ts", f"'set_{table}' AS kind", "order_id", f"{status} AS status")
-        unmoved = store.replace(table, update_where(updated, "is_matched", **{status: f"old.{status}"}))
-        changed = set_statuses(unmoved, requests, (f"set_{table}",)).store
-    return Applied(changed, changed[table].join(matched, spec.key, "left_semi"))
 
+def delete_matching(
+    store: Store, table: str, where: str, without: Sequence[str] = (), run_time: datetime = DEFAULT_RUN_TIME
+) -> Applied:
+    """Delete the rows that match and have no child in the tables ``without``, unless a child restricts one of them.
 
-def delete_matching(store: Store, table: str, where: str, run_time: datetime) -> Applied:
-    """Delete from a table unless a restricting child still refers to one of the rows."""
+    The details have ``table_name``, ``row_id``, ``outcome`` (deleted, cascaded or restricted) and a restriction's
+    ``reason``.
+    """
     key = TABLES[table].key
-    matched = materialize(store[table].where(where))
-    for child in restricting_children(table):
-        _require_none(matched.join(store[child].select(key).distinct(), key, "left_semi"), f"is needed by a {child}")
-    changed = without_deleted(store, {table: matched.selectExpr(key, "0L AS removed_at")})
+    matched = derive(store[table].where(where), row="struct(*)", reason="string(NULL)")
+    for child in without:
+        matched = matched.join(store[child].select(key).distinct(), key, "left_anti")
+    for child in (child for child in restricting_children(table) if child not in without):
+        matched = _blamed(mark_matched(matched, store[child], [key], "_found"), "_found", f"needed by a {child}")
+    matched = materialize(matched)
+
+    def listed(name: str, rows: DataFrame, outcome: str, reason: str = "string(NULL)") -> DataFrame:
+        return rows.selectExpr(
+            f"'{name}' AS table_name", f"{TABLES[name].key} AS row_id", f"'{outcome}' AS outcome", f"{reason} AS reason"
+        )
+
+    if not (restricted := matched.where("reason IS NOT NULL")).isEmpty():
+        log.warning("A delete from %s was refused; rejected_row lists why", table)
+        changed = _record(store, table, "delete", restricted, "row", run_time)
+        return Applied(changed, listed(table, restricted, "restricted", "reason"))
+
+    deleted = {table: matched.selectExpr(key, "0L AS removed_at")}
+    changed = without_deleted(store, deleted)
     if table == "cart_item":
-        changed = touch_carts(changed, derive(matched, seq=key, ts=instant(run_time)))
-    return Applied(changed, matched)
+        changed = carts.touch_carts(changed, derive(matched, seq=key, ts=instant(run_time)))
+    removed = (
+        listed(name, rows, "deleted" if name == table else "cascaded")
+        for name in (*STORED_TABLES, *LOG_TABLES)
+        if (rows := removed_rows(store, name, deleted)) is not None
+    )
+    return Applied(changed, union_all(removed))
+
+
+def _once(
+    change: list[object], run_time: datetime, strict: bool, step: Callable[[Store], Applied]
+) -> Callable[[Store], Applied]:
+    """The step, made to do nothing if the store has had this very change: kind, table, arguments and run time."""
+    run = json.dumps([*change, instant(run_time)])
+
+    def bulk_change(store: Store) -> Applied:
+        if run in store.runs:
+            log.info("The store has already had the change %s", run)
+            return Applied(store, derive(empty_table(store.spark, change[1]), outcome="''", reason="''"))
+        changed, details = _checked(step(store), strict)
+        was_refused = not details.where("outcome = 'violation'").isEmpty()
+        return Applied(changed if was_refused else changed.with_run(run), details)
+
+    return bulk_change
 
 
-def _require_columns(given: Sequence[str] | Mapping[str, str], allowed: Sequence[str]) -> None:
+def _checked(result: Applied, strict: bool) -> Applied:
+    if strict and (example := result.details.where("reason IS NOT NULL").first()):
+        raise RuleViolation(f"Nothing was changed, because of this row ({example.reason}): {example.asDict()}")
+    return result
+
+
+def _require_columns(given: Iterable[str], allowed: Sequence[str]) -> None:
     if unknown := sorted(set(given) - set(allowed)):
         raise ValueError(f"Cannot set {unknown}; the columns are {allowed}")
 
 
-def _require_constraints(store: Store, table: str, rows: DataFrame) -> None:
-    breaches = constraint_breaches(store, table).join(rows, TABLES[table].key, "left_semi")
-    _require_none(breaches, "would break a constraint")
+def _blamed(rows: DataFrame, condition: str, reason: str) -> DataFrame:
+    """Give ``reason`` to the rows that meet the condition and have none yet."""
+    return derive(rows, reason=f"coalesce(reason, IF({condition}, '{reason}', NULL))").drop("_found")
+
+
+def _with_reason(store: Store, table: str, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add ``reason``: the first type, rule or reference that these columns break. ``asked`` has them as sent."""
+    spec, rows = TABLES[table], derive(rows, reason="string(NULL)")
+    for name in rows.schema["asked"].dataType.names:
+        rows = _blamed(rows, f"asked.{name} IS NOT NULL AND {name} IS NULL", f"{name} does not fit its type")
+    for name in columns:
+        rows = _blamed(rows, unfit(spec[name], name), f"{name} is missing or not allowed")
+    for link in (link for link in spec.foreign_keys if link.name in columns):
+        rows = _blamed(mark_known(rows, store[link.parent], link.name, "_found"), "NOT _found", f"{link.name} is unknown")
+    return rows
+
+
+def _with_duplicates(store: Store, table: str, rows: DataFrame, given: Sequence[str]) -> DataFrame:
+    """Blame new rows with a unique value that the table or an earlier inserted row has."""
+    spec = TABLES[table]
+    unique = [*([(spec.key,)] if spec.key in given else []), *spec.unique]
+    if not unique:
+        return rows
+    for columns in unique:
+        rows = _blamed(mark_matched(rows, store[table], columns, "_found"), "_found", f"{', '.join(columns)} is taken")
+    rows = materialize(rows)
+    values = ", ".join(f"to_json(struct({', '.join(columns)}))" for columns in unique)
+    claims = rows.where("reason IS NULL").selectExpr(
+        "seq", f"explode(array({values})) AS resource", "1L AS wanted", "1L AS supply"
+    )
+    return _blamed(mark_known(rows, refused_requests(claims), "seq", "_found"), "_found", "repeats an earlier row")
+
+
+def _with_clashes(store: Store, table: str, matched: DataFrame, others: DataFrame, assigned: Iterable[str]) -> DataFrame:
+    """Blame updated rows whose new unique value another row has, or whose new total is not that of their lines."""
+    for columns in (columns for columns in TABLES[table].unique if set(columns) & set(assigned)):
+        shared = summarize(union_all([matched, others]), *columns, _found="count(*) > 1").where("_found")
+        matched = _blamed(lookup(matched, shared, columns), "_found", f"{', '.join(columns)} is taken")
+    if "total_amount" in assigned:
+        wrong = totals_disagree("total_amount", "coalesce(order_total, 0)")
+        matched = _blamed(matched.join(order_totals(store), "order_id", "left"), wrong, "total_amount is not its lines")
+    return matched
+
+
+def _merge_lines(store: Store, judged: DataFrame) -> Applied:
+    """Apply the sound rows as cart additions. The details are all rows with their final outcome."""
+    additions = derive(judged.where("reason IS NULL").drop("outcome"), kind="'cart_add'")
+    decided = materialize(carts.decide_cart_changes(carts.with_held(store, additions)))
+    merged = derive(
+        decided,
+        outcome="IF(applied, IF(level_before > 0, 'merged', 'inserted'), 'rejected')",
+        reason="IF(applied, NULL, 'the merged quantity does not fit its type')",
+    )
+    changed = carts.apply_to_carts(store, decided.where(SUCCEEDED)).store
+    return Applied(changed, union_all([merged.select(*judged.columns), judged.where("reason IS NOT NULL")]))
+
+
+def _react_to_update(
+    store: Store, table: str, matched: DataFrame, others: DataFrame, assigned: Iterable[str], actor: str
+) -> Store:
+    def holding(rows: DataFrame) -> Store:
+        return store.replace(table, union_all([others, rows]))
+
+    if table == "product":
+        changes = matched.where("price <> old.price").withColumn("changed_by", F.lit(actor))
+        changes = derive(changes, old_price="old.price", new_price="price").drop("old", "asked")
+        return log_price_changes(holding(derive(matched, updated_at="ts")), changes).store
+    if table == "cart_item":
+        return carts.touch_carts(holding(matched), matched)
+    if (status := f"{table}_status") in assigned:
+        requests = matched.selectExpr("seq", "ts", f"'set_{table}' AS kind", "order_id", f"{status} AS status")
+        return set_statuses(holding(derive(matched, **{status: f"old.{status}"})), requests, (f"set_{table}",)).store
+    return holding(matched)
 
 
-def _require_none(offenders: DataFrame, problem: str) -> None:
-    if example := offenders.first():
-        raise RuleViolation(f"Nothing was changed, because this row {problem}: {example.asDict()}")
+def _record(store: Store, table: str, change: str, rows: DataFrame, content: str, run_time: datetime) -> Store:
+    rejected = rows.where("reason IS NOT NULL").selectExpr(
+        f"{TABLES[table].key} AS row_id",
+        f"'{table}' AS table_name",
+        f"'{change}' AS change",
+        "reason",
+        f"to_json({content}) AS content",
+        f"{instant(run_time)} AS ts",
+    )
+    return store.append("rejected_row", rejected)
