@@ -185,7 +185,9 @@ def stock_levels(shop: SerialShop) -> Expected:
     handled = shop.run("stock_delta")
     tally = Counter((r["product_id"], r["outcome"]) for r in handled)
     rows = [
-        product | {"applied_count": tally[key, "applied"], "refused_count": tally[key, "insufficient_stock"]}
+        product
+        | {"applied_count": tally[key, "applied"]}
+        | {"refused_count": tally[key, "insufficient_stock"] + tally[key, "stock_overflow"]}
         for key, product in shop.rows["product"].items()
     ]
     return handled, [

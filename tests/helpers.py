@@ -50,15 +50,17 @@ def assert_returns(frame: DataFrame, expected: Iterable[dict]) -> None:
     assert_same_rows(records(frame), expected, frame.columns)
 
 
-def assert_same_tables(store: Store, model: SerialShop) -> None:
+def assert_same_tables(store: Store, model: SerialShop, free_ids: Sequence[str] = ()) -> None:
+    free_ids = (*_FREE_IDS, *free_ids)
     actual = {name: saved_rows(store, name) for name in model.rows}
     expected = {name: list(rows.values()) for name, rows in model.rows.items()}
     for name, rows in actual.items():
         ids = [row[TABLES[name].key] for row in rows]
         assert len(ids) == len(set(ids)), f"{name} has repeated ids"
-        if name in _FREE_IDS and (new_ids := set(ids) - model.stored_ids[name]):
+        if name in free_ids and (new_ids := set(ids) - model.stored_ids[name]):
             assert min(new_ids) > max(model.stored_ids[name], default=0)
-        assert_same_rows(_anonymous(name, actual, model), _anonymous(name, expected, model), TABLES[name].columns)
+        found, wanted = (_anonymous(name, tables, model, name in free_ids) for tables in (actual, expected))
+        assert_same_rows(found, wanted, TABLES[name].columns)
 
 
 def assert_recorded(store: Store, handled: list[dict]) -> None:
@@ -100,10 +102,10 @@ def _without_suffix(value: object) -> object:
     return re.sub(r"(TRK\d+)\d{4}$", r"\1....", value) if isinstance(value, str) else value
 
 
-def _anonymous(name: str, tables: dict[str, list[dict]], model: SerialShop) -> Iterable[dict]:
+def _anonymous(name: str, tables: dict[str, list[dict]], model: SerialShop, ids_are_free: bool) -> Iterable[dict]:
     """Rows without their free ids. A line names its cart by the owner instead."""
     key, owners = TABLES[name].key, {cart["cart_id"]: cart["user_id"] for cart in tables["cart"]}
     for row in tables[name]:
-        if name in _FREE_IDS and row[key] not in model.stored_ids[name]:
+        if ids_are_free and row[key] not in model.stored_ids[name]:
             row = row | {key: None}
         yield row | {"cart_id": owners[row["cart_id"]]} if name == "cart_item" else row

@@ -46,7 +46,6 @@ class SerialShop:
         )
         self.removed: list[tuple[str, int, int]] = []
         self.cap: int | None = None
-        self.stock_before_total = False
 
     def run(self, *kinds: str) -> list[dict]:
         """Handle the requests of these kinds and return them with their ``outcome``."""
@@ -59,8 +58,6 @@ class SerialShop:
         return handled
 
     def replay(self) -> list[dict]:
-        self.stock_before_total = True
-        self.last_id["shop_order"] = max([self.last_id["shop_order"], *(r["order_id"] or 0 for r in self.log)])
         handled = {request["seq"]: request for request in self.run(*set(schema.REQUEST_KINDS) - {"import_line"})}
         headers = {seq: request["outcome"] for seq, request in handled.items() if request["kind"] == "import_order"}
         return [
@@ -142,6 +139,7 @@ class SerialShop:
         cart, lines = self._cart_lines(r)
         require(r["quantity"] is not None, "missing_value")
         require(min((line["quantity"] for line in lines), default=0) + r["quantity"] > 0, "out_of_range")
+        require(all(line["quantity"] + r["quantity"] < 2**31 for line in lines), "quantity_overflow")
         for line in lines:
             line["quantity"] += r["quantity"]
         if not lines:
@@ -177,7 +175,6 @@ class SerialShop:
         require(held, "empty_cart")
         lines = [line | {"amount": self.rows["product"][line["product_id"]]["price"]} for line in held]
         total = sum(line["quantity"] * line["amount"] for line in lines)
-        require(self._in_stock(lines) or not self.stock_before_total, "insufficient_stock")
         require(total < 10**8, "total_overflow")
         require(self._in_stock(lines), "insufficient_stock")
         require(r["payment_method"] in schema.PAYMENT_METHODS, "invalid_request")
@@ -260,6 +257,7 @@ class SerialShop:
         level = product["stock_quantity"] + r["quantity"]
         require(level >= 0, "insufficient_stock")
         require(self.cap is None or r["quantity"] <= 0 or level <= self.cap, "over_cap")
+        require(level < 2**31, "stock_overflow")
         r["stock_after"] = product["stock_quantity"] = level
         return self._touch(product, r)
 
@@ -368,7 +366,7 @@ class SerialShop:
 
 def _form(request: dict, **longest: int) -> dict:
     try:
-        form = json.loads(request["payload"])
+        form = json.loads(request["payload"], parse_constant=lambda _: require(False, "malformed"))
     except (TypeError, ValueError):
         form = None
     require(isinstance(form, dict), "malformed")

@@ -12,12 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stallwise import schema
-from stallwise.schema import REQUEST_KINDS, STORED_TABLES, TABLES
+from stallwise.schema import LOG_TABLES, REQUEST_KINDS, STORED_TABLES, TABLES
 
 Tables = dict[str, list[dict]]
 
 NOON = datetime(2024, 6, 15, 12, tzinfo=timezone.utc)
-SOURCE_TABLES = (*STORED_TABLES, "request_log")
+SOURCE_TABLES = (*STORED_TABLES, *LOG_TABLES, "request_log")
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -56,77 +56,78 @@ def requests(*asked: tuple[str, dict]) -> list[dict]:
     ]
 
 
+def checkout(user_id: int, method: str = "upi") -> tuple[str, dict]:
+    return "checkout", {"user_id": user_id, "payment_method": method, "courier_name": "Van"}
+
+
 def corner_shop() -> Tables:
-    """Five of nearly everything: small enough to work every answer out by hand."""
+    """Small enough to work every answer out by hand.
+
+    Every seller spans categories. Buyer 1 orders twice, buyer 3 cancels and buyer 6 never orders. Order 1 was entered
+    10 too low, ware 4 is in no order or cart, and cart 3 holds more of ware 9 than there is.
+    """
 
     def table(name: str, columns: str, *rows: tuple, **same: object) -> list[dict]:
         key = TABLES[name].key
         return [{key: number, **dict(zip(columns.split(), row)), **same} for number, row in enumerate(rows, 1)]
 
-    five = range(1, 6)
-    dates = [NOON - timedelta(days=days) for days in (5, 3, 2, 1, 0)]
-    prices = [599, 2499, 499, 1299, 899, 3499, 799, 1499, 299, 349]
-    stock = [50, 30, 100, 75, 40, 20, 60, 35, 80, 70]
-    sold = [(1, 2, 1), (1, 3, 1), (2, 5, 1), (2, 7, 1), (3, 1, 2), (4, 6, 1), (5, 9, 1), (5, 10, 1)]
-    ratings = map(Decimal, ("4.5", "4.2", "4.7", "4.0", "4.8"))
+    # Seller, category, price and stock of each ware; order, ware and quantity of each line.
+    wares = [
+        (1, 1, 12, 44),
+        (1, 2, 2100, 9),
+        (2, 1, 35, 120),
+        (2, 3, 80, 26),
+        (3, 2, 150, 31),
+        (3, 3, 7, 18),
+        (1, 3, 60, 55),
+        (4, 1, 20, 90),
+        (4, 2, 410, 2),
+    ]
+    sold = [(1, 2, 1), (1, 3, 2), (2, 5, 2), (2, 1, 5), (3, 7, 3), (4, 1, 10), (4, 6, 4), (5, 7, 7), (6, 8, 6), (6, 9, 1)]
+    dates = [NOON - timedelta(days=days) for days in (40, 20, 6, 3, 3, 0)]
+    statuses = ("delivered", "shipped", "cancelled", "confirmed", "pending", "pending")
+    methods = ("upi", "credit_card", "upi", "net_banking", "cash_on_delivery", "upi")
+    paid = ("completed", "completed", "refunded", "completed", "pending", "pending")
+    ratings = (Decimal("3.9"), None, Decimal("4.6"), Decimal("2.5"))
+    held = [(1, 1, 3), (1, 3, 2), (2, 5, 4), (2, 7, 1), (3, 8, 5), (3, 9, 3)]
+    stars = [(1, 2, 4), (1, 1, 2), (2, 1, 5), (2, 5, 3), (1, 3, 4)]
     return {
-        "shop_user": table("shop_user", "name email", *((f"Buyer {n}", f"buyer{n}@shop.test") for n in five)),
+        "shop_user": table("shop_user", "name email", *((f"Buyer {n}", f"buyer{n}@shop.test") for n in range(1, 7))),
         "seller": table(
             "seller",
             "seller_name contact_email rating",
-            *((f"Stall {n}", f"stall{n}@shop.test", r) for n, r in zip(five, ratings)),
+            *((f"Stall {n}", f"stall{n}@shop.test", rating) for n, rating in enumerate(ratings, 1)),
         ),
-        "category": table("category", "category_name", *((f"Aisle {n}",) for n in five)),
+        "category": table("category", "category_name", *((f"Aisle {n}",) for n in (1, 2, 3))),
         "product": table(
             "product",
-            "seller_id category_id product_name price stock_quantity",
-            *((n // 2 + 1, n // 2 + 1, f"Ware {n + 1}", prices[n], stock[n]) for n in range(10)),
-        ),
-        "cart": table("cart", "user_id", (1,), (2,), (3,), created_date=dates[0]),
-        "cart_item": table(
-            "cart_item",
-            "cart_id product_id quantity",
-            (1, 1, 2),
-            (1, 3, 1),
-            (2, 5, 1),
-            (2, 7, 2),
-            (3, 9, 3),
-            (3, 10, 1),
+            "product_name seller_id category_id price stock_quantity",
+            *((f"Ware {n}", *ware) for n, ware in enumerate(wares, 1)),
         ),
+        "cart": table("cart", "user_id", (1,), (2,), (5,), created_date=dates[0]),
+        "cart_item": table("cart_item", "cart_id product_id quantity", *held),
         "shop_order": table(
             "shop_order",
             "user_id order_date total_amount order_status",
-            *zip(
-                five, dates, (2997, 1598, 1198, 3499, 648), ("delivered", "shipped", "confirmed", "pending", "pending")
-            ),
+            *zip((1, 2, 3, 1, 4, 5), dates, (2160, 360, 180, 148, 420, 530), statuses),
         ),
         "order_item": table(
             "order_item",
             "order_id product_id quantity price_at_purchase",
-            *((*line, prices[line[1] - 1]) for line in sold),
+            *((*line, wares[line[1] - 1][2]) for line in sold),
         ),
         "payment": table(
-            "payment",
-            "order_id payment_method payment_status payment_date",
-            *zip(five, schema.PAYMENT_METHODS, ["completed"] * 3 + ["pending"] * 2, dates),
+            "payment", "order_id payment_method payment_status payment_date", *zip(range(1, 7), methods, paid, dates)
         ),
         "shipment": table(
             "shipment",
             "order_id courier_name tracking_number shipment_status delivery_date",
-            (1, "Van 1", "PARCEL1", "delivered", dates[2]),
-            (2, "Van 2", "PARCEL2", "in_transit", None),
-            *((n, f"Van {n}", f"PARCEL{n}", "pending", None) for n in (3, 4, 5)),
-        ),
-        "review": table(
-            "review",
-            "user_id product_id rating",
-            (1, 2, 5),
-            (1, 3, 4),
-            (2, 5, 5),
-            (2, 7, 4),
-            (3, 1, 3),
-            review_date=NOON,
+            (1, "Van", "PARCEL1", "delivered", dates[0] + timedelta(days=4)),
+            (2, "Bike", "PARCEL2", "in_transit", None),
+            (3, "Bike", "PARCEL3", "returned", None),
+            *((n, "Barge", f"PARCEL{n}", "pending", None) for n in (4, 5, 6)),
         ),
+        "review": table("review", "user_id product_id rating", *stars, review_date=NOON),
     }
 
 
@@ -239,7 +240,13 @@ def _crowded_tables(dice: _Dice) -> Tables:
             {"product_id": product, "user_id": user, "rating": dice.randint(1, 5)} for product, user in reviewed
         ],
         "notification": [
-            {"user_id": _BIG + n, "event_type": "order_delivered", "message": "Earlier news"} for n in range(18)
+            {"user_id": _BIG + n % 18 * (n < 24), "event_type": "order_delivered", "message": "Earlier news"}
+            | {"is_read": (True, False, None)[n % 3]}
+            for n in range(60)
+        ],
+        "product_price_audit": [
+            {"product_id": dice.id(12), "old_price": dice.mostly(dice.price(), None), "new_price": dice.price()}
+            for _ in range(50)
         ],
     }
     return {name: table(name, listed) for name, listed in rows.items()}

@@ -8,7 +8,7 @@ import pytest
 
 from stallwise import Store
 from stallwise.functions.times import DEFAULT_RUN_TIME
-from stallwise.plans.bulk import RuleViolation, bulk_delete, bulk_insert, bulk_update
+from stallwise.plans.bulk import RuleViolation, bulk_delete, bulk_insert, bulk_update, insert_rows
 from tests.helpers import saved_rows, values
 
 
@@ -17,39 +17,102 @@ def saved(spark, folder, table, *columns):
 
 
 def test_csv_rows_get_types_defaults_and_ids(spark, corner_shop, tmp_path):
-    (tmp_path / "new.csv").write_text("seller_id,category_id,product_name,price\n1,2,Kite,12.345\n5,5,Yarn,3\n")
+    (tmp_path / "new.csv").write_text("seller_id,category_id,product_name,price\n1,2,Kite,12.345\n4,3,Yarn,3\n")
     bulk_insert(spark, corner_shop, "product", str(tmp_path / "new.csv"), str(tmp_path), "csv")
     assert saved(spark, tmp_path, "product", "product_id", "price", "stock_quantity", "created_at")[-2:] == [
-        (11, Decimal("12.35"), 0, DEFAULT_RUN_TIME),
-        (12, 3, 0, DEFAULT_RUN_TIME),
+        (10, Decimal("12.35"), 0, DEFAULT_RUN_TIME),
+        (11, 3, 0, DEFAULT_RUN_TIME),
     ]
 
 
 @pytest.mark.parametrize("line", ["1,2,Kite,cheap", "999,2,Kite,3"])
 def test_one_bad_row_stops_a_load(spark, corner_shop, tmp_path, line):
-    (tmp_path / "new.csv").write_text(f"seller_id,category_id,product_name,price\n5,5,Yarn,3\n{line}\n")
+    (tmp_path / "new.csv").write_text(f"seller_id,category_id,product_name,price\n4,3,Yarn,3\n{line}\n")
     with pytest.raises(RuleViolation, match="Kite"):
         bulk_insert(spark, corner_shop, "product", str(tmp_path / "new.csv"), str(tmp_path / "store"), "csv")
     assert not (tmp_path / "store").exists()
 
 
+def insert(spark, source, target, table, columns, *rows):
+    offered = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], f"line int, {columns}")
+    changed, details = insert_rows(Store.open(spark, source), table, offered, "line")
+    changed.save(str(target))
+    return details.orderBy("line")
+
+
+def test_a_rejected_order_uses_up_its_id_and_an_inserted_one_is_announced(spark, corner_shop, tmp_path):
+    orders = insert(spark, corner_shop, tmp_path, "shop_order", "user_id int, total_amount int", (9, 5), (6, 5), (6, -5))
+    assert values(orders, "order_id", "outcome") == [(7, "rejected"), (8, "inserted"), (9, "rejected")]
+    assert saved(spark, tmp_path, "notification", "user_id", "message", "timestamp", "is_read") == [
+        (6, "Your order #8 has been placed successfully.", DEFAULT_RUN_TIME, False)
+    ]
+    assert saved(spark, tmp_path, "rejected_row", "reason", "content") == [
+        ("total_amount is missing or not allowed", '{"user_id":6,"total_amount":-5}'),
+        ("user_id is unknown", '{"user_id":9,"total_amount":5}'),
+    ]
+
+
+def test_cart_lines_merge_with_stored_and_earlier_ones_and_stamp_their_carts(spark, corner_shop, tmp_path):
+    offered = [(1, 1, 4), (1, 4, 0), (1, 4, 2), (1, 4, 5), (2, 5, 2**31 - 4), (None, 1, 1)]
+    lines = insert(spark, corner_shop, tmp_path, "cart_item", "cart_id int, product_id int, quantity int", *offered)
+    assert values(lines, "outcome") == ["merged", "rejected", "inserted", "merged", "rejected", "rejected"]
+    quantities = dict(saved(spark, tmp_path, "cart_item", "cart_item_id", "quantity"))
+    assert quantities == {1: 7, 2: 2, 3: 4, 4: 1, 5: 5, 6: 3, 9: 7}
+    assert saved(spark, tmp_path, "cart", "cart_id", "updated_at") == [(1, DEFAULT_RUN_TIME), (2, None), (3, None)]
+
+
+def test_a_unique_value_goes_to_the_first_row_that_is_otherwise_sound(spark, corner_shop, tmp_path):
+    offered = [(1, "N", "a"), (7, "N", "buyer1@shop.test"), (7, None, "a"), (7, "N", "a"), (8, "N", "a"), (8, "N", "b")]
+    users = insert(spark, corner_shop, tmp_path, "shop_user", "user_id int, name string, email string", *offered)
+    assert values(users.where("outcome = 'inserted'"), "line") == [3, 5]
+
+
+def test_the_same_change_at_the_same_run_time_is_made_once(spark, corner_shop, tmp_path):
+    (tmp_path / "new.csv").write_text("cart_id,product_id,quantity\n1,1,10\n")
+    for source in (corner_shop, str(tmp_path)):
+        bulk_insert(spark, source, "cart_item", str(tmp_path / "new.csv"), str(tmp_path), "csv")
+        bulk_update(spark, str(tmp_path), "cart_item", "true", ["quantity = quantity * 2"], str(tmp_path))
+    assert saved(spark, tmp_path, "cart_item", "cart_item_id", "quantity")[0] == (1, 26)
+
+
+def test_a_refused_update_reports_its_violations_and_changes_nothing(spark, corner_shop, tmp_path):
+    assign = ["stock_quantity = (stock_quantity - 10L) * 30000000"]
+    rows = bulk_update(spark, corner_shop, "product", "product_id <= 3", assign, str(tmp_path), strict=False)
+    assert sorted(values(rows, "product_id", "outcome")) == [(1, "undone"), (2, "violation"), (3, "violation")]
+    assert saved(spark, tmp_path, "product", "product_id", "stock_quantity")[:3] == [(1, 44), (2, 9), (3, 120)]
+    assert saved(spark, tmp_path, "rejected_row", "row_id", "reason") == [
+        (2, "stock_quantity is missing or not allowed"),
+        (3, "stock_quantity does not fit its type"),
+    ]
+
+
+def test_a_delete_lists_what_blocks_it_or_what_it_removes(spark, corner_shop, tmp_path):
+    refused = bulk_delete(spark, corner_shop, "shop_user", "user_id >= 5", str(tmp_path), strict=False)
+    assert values(refused) == [("shop_user", 5, "restricted", "needed by a shop_order")]
+    assert len(saved(spark, tmp_path, "shop_user", "user_id")) == 6
+    insert(spark, str(tmp_path), tmp_path, "cart", "user_id int", (6,))
+    removed = bulk_delete(spark, str(tmp_path), "shop_user", "user_id >= 5", without=["shop_order"])
+    assert values(removed.drop("reason")) == [("shop_user", 6, "deleted"), ("cart", 4, "cascaded")]
+
+
 def test_updated_products_are_stamped_and_real_price_changes_audited(spark, corner_shop, tmp_path):
     assign = ["price = least(price, 1000)"]
     updated = bulk_update(spark, corner_shop, "product", "seller_id = 1", assign, str(tmp_path), actor="sale")
-    assert sorted(values(updated, "price", "updated_at")) == [(599, DEFAULT_RUN_TIME), (1000, DEFAULT_RUN_TIME)]
+    assert sorted(values(updated, "price", "updated_at")) == [(price, DEFAULT_RUN_TIME) for price in (12, 60, 1000)]
     audit = saved(spark, tmp_path, "product_price_audit", "product_id", "old_price", "changed_by", "changed_at")
-    assert audit == [(2, 2499, "sale", DEFAULT_RUN_TIME)]
+    assert audit == [(2, 2100, "sale", DEFAULT_RUN_TIME)]
 
 
 def test_completing_payments_confirms_their_orders(spark, corner_shop, tmp_path):
-    bulk_update(spark, corner_shop, "payment", "order_id IN (3, 4)", ["payment_status = 'completed'"], str(tmp_path))
-    assert saved(spark, tmp_path, "payment", "order_id", "payment_status")[3:] == [(4, "completed"), (5, "pending")]
-    assert saved(spark, tmp_path, "shop_order", "order_id", "order_status")[3:] == [(4, "confirmed"), (5, "pending")]
-    assert saved(spark, tmp_path, "notification", "message") == [("Payment received for order #4",)]
+    bulk_update(spark, corner_shop, "payment", "order_id IN (4, 5)", ["payment_status = 'completed'"], str(tmp_path))
+    assert saved(spark, tmp_path, "payment", "order_id", "payment_status")[4:] == [(5, "completed"), (6, "pending")]
+    assert saved(spark, tmp_path, "shop_order", "order_id", "order_status")[4:] == [(5, "confirmed"), (6, "pending")]
+    assert saved(spark, tmp_path, "notification", "message") == [("Payment received for order #5",)]
 
 
 @pytest.mark.parametrize(
-    ("table", "assignment"), [("product", "stock_quantity = stock_quantity - 25"), ("shop_order", "total_amount = 648")]
+    ("table", "assignment"),
+    [("product", "stock_quantity = stock_quantity - 25"), ("shop_order", "total_amount = 530"), ("cart", "user_id = 6")],
 )
 def test_an_update_that_breaks_a_rule_is_refused(spark, corner_shop, table, assignment):
     with pytest.raises(RuleViolation):
@@ -60,6 +123,6 @@ def test_deletes_cascade_stamp_carts_and_respect_restrictions(spark, corner_shop
     with pytest.raises(RuleViolation, match="needed by a product"):
         bulk_delete(spark, corner_shop, "seller", "seller_id = 1")
     bulk_delete(spark, corner_shop, "cart", "user_id > 1", str(tmp_path))
-    bulk_delete(spark, str(tmp_path), "cart_item", "quantity = 2 OR added_at > now()", str(tmp_path))
+    bulk_delete(spark, str(tmp_path), "cart_item", "quantity = 3 OR added_at > now()", str(tmp_path))
     assert saved(spark, tmp_path, "cart_item", "cart_item_id") == [(2,)]
     assert saved(spark, tmp_path, "cart", "cart_id", "updated_at") == [(1, DEFAULT_RUN_TIME)]

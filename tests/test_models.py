@@ -98,7 +98,7 @@ def test_predicted_delivery_days_beat_the_median(spark, sample):
 
 def test_models_predict_without_any_history(spark, corner_shop):
     assert values(ratings.predict_review_ratings(spark, corner_shop), "predicted_rating") == [3] * 5
-    assert values(delivery.predict_delivery_days(spark, corner_shop), "predicted_days") == [0] * 5
+    assert values(delivery.predict_delivery_days(spark, corner_shop), "predicted_days") == [0] * 6
 
 
 def test_segments_are_tight_and_numbered_by_spend(spark, sample):
@@ -116,7 +116,7 @@ def test_segments_are_tight_and_numbered_by_spend(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("totals", "expected"), [([], [1] * 5), ([7, 7], [1, 1, 2, 2, 2]), ([9002, 9001, 9000], [1, 2, 3, 4, 4])]
+    ("totals", "expected"), [([], [1] * 6), ([7, 7], [1, 1, 2, 2, 2, 2]), ([9002, 9001, 9000], [1, 2, 3, 4, 4, 4])]
 )
 def test_few_distinct_customers_get_a_segment_each(spark, tmp_path, totals, expected):
     tables = shops.corner_shop()

@@ -12,7 +12,7 @@ from stallwise import Store
 from stallwise.cli import COMMANDS
 from stallwise.plain_sql import statements
 from stallwise.sources.install import run_sql
-from stallwise.sources.layout import bucket_by_order
+from stallwise.sources.layout import bucket_by_order, write_clustered
 from tests.helpers import assert_matches_sql
 
 # Their only unpartitioned windows run over one row per day or per listed value.
@@ -48,6 +48,16 @@ def test_filters_and_projections_reach_the_files(spark, corner_shop):
     assert one_order.count("EqualTo(order_id,3)") == 2
 
 
+def test_date_reports_open_only_their_months_of_a_clustered_store(spark, crowded_shop, tmp_path):
+    write_clustered(spark, crowded_shop, str(tmp_path))
+    # The files of earlier months are corrupted for the test.
+    assert [file.write_bytes(b"not parquet") for file in tmp_path.glob("shop_order/order_month=2024-0[45]/*.parquet")]
+    for name in ("recent_orders", "stock_cover"):
+        report = COMMANDS[name](spark, str(tmp_path))
+        assert re.search(r"PartitionFilters: \[.*order_month#\d+ >= 2024-06", plan_of(report, "formatted"))
+        assert_matches_sql(report, statements()[name], crowded_shop)
+
+
 def test_bucketed_orders_join_without_a_shuffle(spark, crowded_shop, tmp_path):
     report = COMMANDS["fulfilment_status"](spark, bucket_by_order(Store.open(spark, crowded_shop), str(tmp_path), 4))
     assert "Exchange" not in plan_of(report)

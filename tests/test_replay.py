@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
 from stallwise import Store
+from stallwise.plans.replay import job, trading
 from stallwise.plans.replay.job import replay_request_log
 from tests import shops
-from tests.helpers import assert_recorded, assert_returns, assert_same_tables
+from tests.helpers import assert_recorded, assert_returns, assert_same_tables, values
 from tests.serial_shop import SerialShop
+from tests.shops import checkout
 
 
 def check_replay(spark, source, target):
@@ -22,6 +25,16 @@ def check_replay(spark, source, target):
     assert_recorded(store, handled)
 
 
+def cart(kind, user_id, product_id, quantity=None):
+    return kind, {"user_id": user_id, "product_id": product_id, "quantity": quantity}
+
+
+def scripted(tables: shops.Tables, script: list[tuple]) -> shops.Tables:
+    """Each request carries the outcome that was worked out for it by hand."""
+    asked = ((kind, fields | {"outcome": outcome}) for (kind, fields), outcome in script)
+    return tables | {"request_log": shops.requests(*asked)}
+
+
 def tangled_shop() -> shops.Tables:
     """Ids and emails are freed and used again, and each kind decides another. The requests are made up for the test."""
 
@@ -32,12 +45,6 @@ def tangled_shop() -> shops.Tables:
         form = json.dumps({"product_name": "Kite", "price": "7", "stock_quantity": str(stock)})
         return "new_product", {"product_id": 4, "seller_id": 1, "category_id": 1, "payload": form}
 
-    def cart(kind, user_id, product_id, quantity=None):
-        return kind, {"user_id": user_id, "product_id": product_id, "quantity": quantity}
-
-    def checkout(user_id):
-        return "checkout", {"user_id": user_id, "payment_method": "upi", "courier_name": "Van"}
-
     script = [
         (sign_up(9, "x@shop.test"), "accepted"),
         (sign_up(8, "x@shop.test"), "duplicate_email"),
@@ -71,9 +78,62 @@ def tangled_shop() -> shops.Tables:
     ]
     tables = shops.corner_shop()
     tables["cart_item"].append(tables["cart_item"][0] | {"cart_item_id": 7, "quantity": 5})
-    return tables | {
-        "request_log": shops.requests(*((kind, fields | {"outcome": outcome}) for (kind, fields), outcome in script))
-    }
+    return scripted(tables, script)
+
+
+def journey_shop() -> shops.Tables:
+    """Requests name the orders that the log itself places, too early, in time and too late."""
+
+    def about(order_id, kind, **fields):
+        return kind, {"order_id": order_id, **fields}
+
+    script = [
+        (("import_order", {"user_id": 6, "amount": 1}), "accepted"),
+        (("import_line", {"parent_seq": 1, "product_id": 4, "quantity": 2, "amount": 5}), "accepted"),
+        (about(2**63 - 1, "delete_order"), "not_found"),
+        (about(8, "set_payment", status="completed"), "no_payment"),
+        (about(8, "set_total", amount=106), "unknown_order"),
+        (about(8, "delete_order"), "not_found"),
+        (checkout(1), "accepted"),
+        (about(8, "set_payment", status="completed"), "applied"),
+        (("settle_payment", {"user_id": 1}), "nothing_pending"),
+        (about(8, "set_shipment", status="delivered"), "applied"),
+        (about(8, "delete_order"), "restricted"),
+        (about(7, "set_total", amount=10), "applied"),
+        (about(7, "set_shipment", status="delivered"), "no_shipment"),
+        (("delete_user", {"user_id": 6}), "restricted"),
+        (("delete_product", {"product_id": 4}), "restricted"),
+        (about(7, "delete_order"), "deleted"),
+        (about(7, "delete_order"), "not_found"),
+        (about(7, "set_total", amount=10), "unknown_order"),
+        (("delete_user", {"user_id": 6}), "deleted"),
+        (("delete_product", {"product_id": 4}), "deleted"),
+        (cart("cart_add", 2, 2, 50_000), "applied"),
+        (checkout(2), "total_overflow"),
+        (("set_price", {"product_id": 2, "amount": 1}), "applied"),
+        (checkout(2), "insufficient_stock"),
+        (cart("cart_add", 2, 2, 2**31 - 1), "quantity_overflow"),
+        (("stock_delta", {"product_id": 2, "quantity": 2**31 - 1}), "stock_overflow"),
+    ]
+    return scripted(shops.corner_shop(), script)
+
+
+def stubborn_shop(size: int, commotion: int = 0) -> shops.Tables:
+    """Buyer 5 adds ``size`` wares and tries as often, short of ware 9. Meanwhile others move stock and prices."""
+    tables, dice = shops.corner_shop(), random.Random(size)
+    tables["product"] += [tables["product"][0] | {"product_id": 100 + n} for n in range(size)]
+    tries = [checkout(5, dice.choice(["upi"] * 9 + ["cheque"])) for _ in range(size)]
+    events = [
+        [("set_stock", {"product_id": 100, "quantity": 1}), cart("cart_add", 1, 100, 1), checkout(1)],
+        [("set_price", {"product_id": 8, "amount": 30_000_000})],
+        [("stock_delta", {"product_id": 9, "quantity": 1})],
+        [("set_price", {"product_id": 8, "amount": 21})],
+        [("stock_delta", {"product_id": 100, "quantity": 1}), cart("cart_add", 2, 100, 1), checkout(2)],
+        [("stock_delta", {"product_id": 100, "quantity": 1})],
+    ]
+    for number, event in reversed(list(enumerate(events[:commotion], 1))):
+        tries[number * size // 7 : number * size // 7] = event
+    return tables | {"request_log": shops.requests(*(cart("cart_add", 5, 100 + n, 1) for n in range(size)), *tries)}
 
 
 @pytest.fixture(scope="module")
@@ -83,16 +143,36 @@ def checks(side_by_side, spark, slicing_spark, small_sample, tmp_path_factory):
         "sample": (spark, small_sample),
         "crowded": (spark, shops.write(shops.crowded_shop(seed=2, request_count=500), folder / "crowded")),
         "tangled": (slicing_spark, shops.write(tangled_shop(), folder / "tangled")),
+        "journey": (spark, shops.write(journey_shop(), folder / "journey")),
+        "stubborn": (spark, shops.write(stubborn_shop(70, commotion=6), folder / "stubborn")),
     }
     return side_by_side("shop", lambda shop: check_replay(*cases[shop], folder / f"{shop}_after"))
 
 
-@pytest.mark.parametrize("shop", ["sample", "crowded", "tangled"])
+@pytest.mark.parametrize("shop", ["sample", "crowded", "tangled", "journey", "stubborn"])
 def test_replay_equals_serial_run(checks, shop):
     checks[shop].result()
 
 
-def test_the_serial_shop_gives_the_outcomes_worked_out_by_hand(tmp_path):
-    tables = tangled_shop()
+def test_a_cart_tried_as_often_as_it_has_lines_costs_linear_rows_and_later_passes_fewer(spark, tmp_path, monkeypatch):
+    size, folded, fold = 300, [], trading._fold_stock
+
+    def counted(steps, opening):
+        folded.append(steps.count())
+        return fold(steps, opening)
+
+    monkeypatch.setattr(trading, "_fold_stock", counted)
+    tables = stubborn_shop(size)
+    elsewhere = shops.requests(*[("stock_delta", {"product_id": 2, "quantity": 1})] * 5_000)
+    tables["request_log"] += [request | {"seq": 1000 + request["seq"]} for request in elsewhere]
+    history = job._settle_history(Store.open(spark, shops.write(tables, tmp_path)))
+
+    assert values(history.orders, "outcome") == ["insufficient_stock"] * size
+    assert folded[0] <= len(elsewhere) + 4 * size and 0 < max(folded[1:]) <= 6 * size
+
+
+@pytest.mark.parametrize("shop", [tangled_shop, journey_shop])
+def test_the_serial_shop_gives_the_outcomes_worked_out_by_hand(tmp_path, shop):
+    tables = shop()
     handled = SerialShop(shops.write(tables, tmp_path)).replay()
     assert [request["outcome"] for request in handled] == [request["outcome"] for request in tables["request_log"]]

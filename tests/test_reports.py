@@ -16,24 +16,29 @@ from tests import shops
 from tests.helpers import assert_matches_sql, values
 
 BY_HAND = [
-    (sales.sales_by_category, ("total_orders", "total_revenue"), [(2, 4398), (2, 3697), (1, 799), (1, 648), (1, 499)]),
-    (sales.best_sellers, ("product_id",), [1, 2, 3, 5, 6]),
-    (sales.category_sales_rank, ("percentile_rank",), [0, 1, 0, 0, 0, 0, 0, 0]),
-    (sales.daily_sales, ("cumulative_revenue",), [2997, 4595, 5793, 9292, 9940]),
-    (sales.daily_sales, ("moving_avg_7day",), [2997, 2297.5, 1931, 2323, 1988]),
-    (sales.monthly_sales, (), [("2024-06", 5, 9940, 1988, 5)]),
-    (reviews.product_ratings, ("product_id", "average_rating"), [(2, 5), (5, 5), (3, 4), (7, 4), (1, 3)]),
-    (reviews.rating_distribution, ("rating", "percentage"), [(5, 40), (4, 40), (3, 20)]),
-    (sellers.seller_performance, ("seller_id", "total_products"), [(3, 2), (1, 2), (4, 2), (5, 2), (2, 2)]),
-    (products.low_stock, ("product_id",), [6]),
-    (products.products_never_ordered, ("product_id",), [4, 8]),
-    (products.product_profitability, ("product_id",), [6, 2, 1, 5, 7, 3, 10, 9, 4, 8]),
-    (customers.above_average_customers, ("user_id", "overall_avg"), [(4, 1988), (1, 1988)]),
-    (customers.customer_lifetime_value, ("user_id", "customer_quartile"), [(4, 1), (1, 1), (2, 2), (3, 3), (5, 4)]),
-    (customers.customer_segments, (), [("Occasional Customer", 5, 1988, 1)]),
-    (orders.order_status_mix, ("percentage",), [40, 20, 20, 20]),
-    (orders.courier_performance, (), [("Van 1", 1, 1, 100, 3)]),
-    (carts.cart_abandonment, ("user_id", "cart_value"), [(2, 2497), (1, 1697), (3, 1246)]),
+    (sales.sales_by_category, ("total_orders", "total_revenue"), [(3, 2810), (2, 448), (4, 370)]),
+    (sales.best_sellers, ("product_id",), [1, 7, 8, 6, 3]),
+    (sales.category_sales_rank, ("percentile_rank",), [0, 0.5, 1, 0, 0.5, 0.5, 0, 1]),
+    (sales.daily_sales, ("cumulative_revenue",), [2160, 2520, 3088, 3618]),
+    (sales.daily_sales, ("moving_avg_7day",), [2160, 1260, Decimal("1029.33"), 904.5]),
+    (sales.monthly_sales, (), [("2024-06", 3, 1098, 366, 3), ("2024-05", 2, 2520, 1260, 2)]),
+    (reviews.product_ratings, ("product_id", "average_rating"), [(2, 4), (3, 4), (1, 3.5), (5, 3)]),
+    (reviews.rating_distribution, ("rating", "percentage"), [(5, 20), (4, 40), (3, 20), (2, 20)]),
+    (sellers.seller_performance, ("seller_id", "total_products"), [(1, 3), (4, 2), (3, 2), (2, 2)]),
+    (products.low_stock, ("product_id",), [9, 2, 6]),
+    (products.products_never_ordered, ("product_id",), [4]),
+    (products.product_profitability, ("product_id",), [2, 7, 9, 5, 1, 8, 3, 6, 4]),
+    (products.stock_cover, ("product_id", "days_of_cover"), [(9, 60), (1, 132), (6, 135), (7, Decimal("235.7")), (8, 450)]),
+    (customers.above_average_customers, ("user_id", "avg_order_value", "overall_avg"), [(1, 1154, Decimal("723.6"))]),
+    (customers.customer_lifetime_value, ("user_id", "lifetime_value"), [(1, 2308), (5, 530), (4, 420), (2, 360)]),
+    (customers.customer_lifetime_value, ("customer_quartile",), [1, 2, 3, 4]),
+    (customers.customer_segments, ("customer_count", "avg_lifetime_value"), [(4, 904.5), (2, 0)]),
+    (customers.customer_retention, (), [("2024-05", 0, 2, 100), ("2024-05", 1, 1, 50), ("2024-06", 0, 2, 100)]),
+    (customers.users_without_orders, ("user_id",), [6]),
+    (orders.order_status_mix, ("percentage",), [Decimal("33.33"), *[Decimal("16.67")] * 4]),
+    (orders.courier_performance, (), [("Van", 1, 1, 100, 4)]),
+    (carts.cart_abandonment, ("user_id", "cart_value"), [(5, 1330), (2, 660), (1, 212)]),
+    (carts.cart_shortfalls, (), [(5, 3, 9, "Ware 9", 3, 2)]),
 ]
 
 
@@ -43,48 +48,38 @@ def test_report_gives_the_answer_worked_out_by_hand(spark, corner_shop, report,
 
 
 def test_reports_can_be_narrowed_to_one_key(spark, corner_shop):
-    assert values(orders.user_order_history(spark, corner_shop, user_id=1), "order_id") == [1]
-    assert sorted(values(orders.order_lines(spark, corner_shop, order_id=1), "line_total")) == [499, 2499]
+    assert values(orders.user_order_history(spark, corner_shop, user_id=1), "order_id") == [4, 1]
+    assert sorted(values(orders.order_lines(spark, corner_shop, order_id=1), "line_total")) == [70, 2100]
     assert values(
-        sellers.seller_orders(spark, corner_shop, seller_id=1), "order_id", "seller_revenue"
-    ) == [(3, 1198), (1, 2499)]
+        sellers.seller_orders(spark, corner_shop, seller_id=3), "order_id", "seller_revenue"
+    ) == [(4, 28), (2, 300)]
     assert values(products.find_product_by_name(spark, corner_shop, product_name="Ware 7")) == [("Ware 7", 1, 7)]
 
 
-def test_one_customers_reviews_show_everyones_mean(spark, tmp_path):
-    tables = shops.corner_shop()
-    tables["review"].append(tables["review"][4] | {"review_id": 6, "user_id": 4, "rating": 4})
-    shown = reviews.user_reviews(spark, shops.write(tables, tmp_path), user_id=3)
-    assert values(shown, "rating", "current_product_avg_rating") == [(3, 3.5)]
-
+def test_one_customers_reviews_show_everyones_mean(spark, corner_shop):
+    shown = reviews.user_reviews(spark, corner_shop, user_id=2)
+    assert sorted(values(shown, "rating", "current_product_avg_rating")) == [(3, 3), (5, 3.5)]
 
-def test_gross_reports_count_cancelled_orders_unless_told_not_to(spark, tmp_path):
-    tables = shops.corner_shop()
-    tables["shop_order"][0]["order_status"] = "cancelled"
-    shop = shops.write(tables, tmp_path)
 
-    assert dict(values(sales.sales_by_category(spark, shop), "category_name", "total_revenue"))["Aisle 1"] == 1198
-    for exclude, seller_revenue, product_revenue in ((False, 3697, 2499), (True, 1198, None)):
+def test_gross_reports_count_cancelled_orders_unless_told_not_to(spark, corner_shop):
+    for exclude, seller_revenue, product_revenue in ((False, 2880, 600), (True, 2700, 420)):
         assert dict(
-            values(sellers.seller_performance(spark, shop, exclude), "seller_id", "total_revenue")
+            values(sellers.seller_performance(spark, corner_shop, exclude), "seller_id", "total_revenue")
         )[1] == seller_revenue
         assert dict(
-            values(products.product_profitability(spark, shop, exclude), "product_id", "total_revenue")
-        )[2] == product_revenue
+            values(products.product_profitability(spark, corner_shop, exclude), "product_id", "total_revenue")
+        )[7] == product_revenue
 
 
-def test_abandoned_carts_count_once_per_order_unless_told_not_to(spark, tmp_path):
-    tables = shops.corner_shop()
-    tables["shop_order"][1]["user_id"] = 1
-    shop = shops.write(tables, tmp_path)
-    for once_per_order, expected in ((True, (4, 3394)), (False, (2, 1697))):
-        rows = carts.cart_abandonment(spark, shop, once_per_order).where("user_id = 1")
+def test_abandoned_carts_count_once_per_order_unless_told_not_to(spark, corner_shop):
+    for once_per_order, expected in ((True, (4, 212)), (False, (2, 106))):
+        rows = carts.cart_abandonment(spark, corner_shop, once_per_order).where("user_id = 1")
         assert values(rows, "items_in_cart", "cart_value") == [expected]
 
 
 def test_a_recent_window_includes_its_start_but_not_its_end(spark, corner_shop):
-    rows = sales.recent_orders(spark, corner_shop, as_of=shops.NOON, days_back=[1, 3])
-    assert values(rows) == [(1, shops.NOON - timedelta(days=1), 1, 3499), (3, shops.NOON - timedelta(days=3), 3, 6295)]
+    rows = sales.recent_orders(spark, corner_shop, as_of=shops.NOON, days_back=[3, 20])
+    assert values(rows) == [(3, shops.NOON - timedelta(days=3), 2, 568), (20, shops.NOON - timedelta(days=20), 3, 928)]
 
 
 def test_negative_delivery_times_round_away_from_zero(spark, tmp_path):
@@ -97,19 +92,40 @@ def test_negative_delivery_times_round_away_from_zero(spark, tmp_path):
 
 def test_row_counts_can_be_set_beside_expected_ones(spark, corner_shop):
     rows = values(overview.table_row_counts(spark, corner_shop, expected_from=corner_shop))
-    assert ("product", 10, 10) in rows
+    assert ("product", 9, 9) in rows
 
 
 def test_the_logs_show_what_jobs_have_done(spark, tmp_path):
-    asked = shops.requests(*(("set_price", {"product_id": 1, "amount": amount}) for amount in (600, 599, 599, 0)))
+    asked = shops.requests(*(("set_price", {"product_id": 1, "amount": amount}) for amount in (13, 12, 12, 0)))
     shop = shops.write(shops.corner_shop() | {"request_log": asked}, tmp_path)
     audit_price_changes(spark, shop, shop)
     dispatch_shipments(spark, shop, shop)
 
     assert values(logs.latest_price_changes(spark, shop), "audit_id", "price_change_amount") == [(2, -1), (1, 1)]
     assert values(logs.request_outcome_mix(spark, shop), "percentage") == [75, 25]
-    unread = logs.user_notifications(spark, shop, user_id=3, unread_only=True)
-    assert values(unread, "message") == ["Your order #3 has been dispatched. Tracking: PARCEL3"]
+    unread = logs.user_notifications(spark, shop, user_id=4, unread_only=True)
+    assert values(unread, "message") == ["Your order #5 has been dispatched. Tracking: PARCEL5"]
+
+
+def test_unread_notifications_keep_their_numbers_and_a_null_flag_is_not_unread(spark, tmp_path):
+    flags = {7: True, 3: None, 9: False, 4: False}
+    shop = shops.write({"notification": [{"notification_id": n, "user_id": 1, "is_read": flags[n]} for n in flags]}, tmp_path)
+    unread = logs.user_notifications(spark, shop, unread_only=True)
+    assert sorted(values(unread, "notification_id", "entry_no", "unread_count")) == [(4, 2, 2), (9, 4, 2)]
+
+
+def test_the_list_price_is_that_of_the_last_change_up_to_the_order(spark, tmp_path):
+    tables = shops.corner_shop()
+    with_order_4 = tables["shop_order"][3]["order_date"]
+    changes = [(2, 15, 14, with_order_4), (1, 11, 15, with_order_4), (3, None, 99, with_order_4), (4, 14, 12, shops.NOON)]
+    columns = ("audit_id", "old_price", "new_price", "changed_at")
+    tables["product_price_audit"] = [dict(zip(columns, change), product_id=1) for change in changes]
+    lines = logs.list_price_at_purchase(spark, shops.write(tables, tmp_path)).where("product_id <= 2")
+    assert sorted(values(lines, "order_id", "list_price", "price_source", "audit_id", "discount")) == [
+        (1, 2100, "current", None, 0),
+        (2, 11, "before_change", 1, -5),
+        (4, 14, "after_change", 2, 20),
+    ]
 
 
 def test_publishing_twice_leaves_each_report_once(spark, crowded_shop, corner_shop, tmp_path):

@@ -20,19 +20,19 @@ from tests.expectations import grouped
 from tests.helpers import assert_returns, assert_same_rows, records, saved_rows, values
 
 
-def test_installing_again_replaces_the_tables_but_keeps_the_price_audit(spark, corner_shop, tmp_path):
-    source = shops.read(corner_shop)
-    expected = {
-        (name, "table", len(TABLES[name].columns), len(source[name])) for name in (*STORED_TABLES, "notification")
-    }
-    expected |= {("order_summary", "view", 13, 5), ("product_catalog", "view", 11, 10)}
+def test_installing_again_replaces_the_tables_but_keeps_the_price_audit(spark, tmp_path):
+    source = shops.corner_shop() | {"notification": [{"notification_id": 1}], "product_price_audit": [{"audit_id": 1}]}
+    corner_shop = shops.write(source, tmp_path / "source")
+    expected = {(name, "table", len(TABLES[name].columns), len(source[name])) for name in STORED_TABLES}
+    expected |= {("notification", "table", 6, 0)}
+    expected |= {("order_summary", "view", 13, 6), ("product_catalog", "view", 11, 9)}
 
     assert set(values(install_store(spark, corner_shop, str(tmp_path)))) == expected | {
         ("product_price_audit", "table", 6, 0)
     }
     reprice_category(spark, str(tmp_path), str(tmp_path), "Aisle 1")
     assert set(values(install_store(spark, corner_shop, str(tmp_path)))) == expected | {
-        ("product_price_audit", "table", 6, 2)
+        ("product_price_audit", "table", 6, 3)
     }
 
     store = Store.open(spark, str(tmp_path))
@@ -63,15 +63,15 @@ def test_views_and_functions_answer_in_sql(spark, corner_shop):
         SELECT calculate_order_total(1), calculate_order_total(99),
                get_product_avg_rating(2), get_product_avg_rating(4),
                get_user_order_count(1), get_user_order_count(NULL),
-               check_product_availability(1, 50), check_product_availability(1, 51),
+               check_product_availability(1, 44), check_product_availability(1, 45),
                check_product_availability(1, NULL), check_product_availability(99, NULL)
     """
-    assert tuple(spark.sql(calls).first()) == (2998, 0, 5, 0, 1, 0, True, False, None, False)
+    assert tuple(spark.sql(calls).first()) == (2170, 0, 4, 0, 2, 0, True, False, None, False)
     leaderboard = spark.sql("SELECT get_seller_revenue(seller_id) AS revenue FROM seller ORDER BY seller_id")
-    assert values(leaderboard, "revenue") == [3697, 499, 899, 799, 0]
+    assert values(leaderboard, "revenue") == [2280, 70, 328, 0]
     assert spark.sql(
         "SELECT (SELECT count(*) FROM order_summary), (SELECT count(*) FROM product_catalog)"
-    ).first() == (5, 10)
+    ).first() == (6, 9)
 
 
 def test_the_audit_finds_each_planted_fault(spark, tmp_path):
@@ -83,7 +83,7 @@ def test_the_audit_finds_each_planted_fault(spark, tmp_path):
     tables["product"][3]["seller_id"] = 999
     tables["product"][7]["price"] = -5
     tables["cart_item"].append(tables["cart_item"][0] | {"cart_item_id": 7})
-    tables["payment"][3]["payment_status"] = "completed"
+    tables["payment"][5]["payment_status"] = "completed"
     tables["payment"][4]["payment_method"] = "UPI"
     tables["shipment"][1]["shipment_status"] = "delivered"
     tables["review"].append(tables["review"][0] | {"review_id": 6})
@@ -93,9 +93,9 @@ def test_the_audit_finds_each_planted_fault(spark, tmp_path):
         "product.constraints": [4, 8],
         "payment.constraints": [5],
         "review.constraints": [1, 6],
-        "shop_order.total": [1, 2],
+        "shop_order.total": [1],
         "cart_item.repeat": [7],
-        "payment.unconfirmed": [4],
+        "payment.unconfirmed": [6],
         "shipment.order_open": [2],
         "shipment.undated": [2],
     }
@@ -124,7 +124,7 @@ def test_clustered_copies_are_whole_sorted_and_prunable(spark, corner_shop, crow
         for folder, rows in grouped(source[name], "folder").items():
             ids = [row[TABLES[name].key] for row in rows]
             expected.append(dict(zip(summary.columns, (name, folder, len(ids), min(ids), max(ids)))))
-    assert_returns(summary, expected)
+    assert_returns(summary, (folder for folder in expected if folder["table_name"] in STORED_TABLES))
 
     clustered = Store.open(spark, str(tmp_path))
     clustered.check_schema("shop_order")
@@ -143,4 +143,4 @@ def test_clustered_copies_are_whole_sorted_and_prunable(spark, corner_shop, crow
 def test_the_command_line_passes_options_and_writes_the_result(spark, corner_shop, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["low_stock", corner_shop, "--threshold", "31", "--output", str(tmp_path / "low")])
-    assert sorted(pq.read_table(tmp_path / "low")["product_id"].to_pylist()) == [2, 6]
+    assert sorted(pq.read_table(tmp_path / "low")["product_id"].to_pylist()) == [2, 4, 6, 9]

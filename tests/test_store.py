@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import islice
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,8 @@ from stallwise.plans.dispatch import dispatch_shipments
 from stallwise.plans.notifications import notify_order_placed
 from stallwise.plans.prices import reprice_category
 from stallwise.plans.stock import adjust_stock, move_stock
-from stallwise.session import materialize, run_concurrently, scratch_space, shared_folder
+from stallwise.reports.products import low_stock
+from stallwise.session import is_plain_scan, materialize, rolling_scratch, run_concurrently, scratch_space, shared_folder
 from stallwise.sources import files
 from stallwise.sources.store import ConcurrentChange
 from tests import shops
@@ -32,9 +34,9 @@ def product(spark, folder, product_id):
 
 def test_a_request_is_applied_once_however_often_the_job_runs(spark, tmp_path):
     shop = shop_asked(tmp_path, ("stock_delta", {"product_id": 1, "quantity": -20}))
-    assert values(adjust_stock(spark, shop, shop), "stock_after") == [30]
+    assert values(adjust_stock(spark, shop, shop), "stock_after") == [24]
     assert adjust_stock(spark, shop, shop).isEmpty()
-    assert product(spark, shop, 1)["stock_quantity"] == 30
+    assert product(spark, shop, 1)["stock_quantity"] == 24
 
 
 def test_a_later_log_continues_from_the_saved_state(spark, tmp_path):
@@ -58,10 +60,10 @@ def test_a_job_stopped_before_its_snapshot_has_no_effect_and_can_be_rerun(spark,
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, "create_text", stop)
         adjust_stock(spark, shop, shop)
-    assert product(spark, shop, 1)["stock_quantity"] == 50
+    assert product(spark, shop, 1)["stock_quantity"] == 44
 
     adjust_stock(spark, shop, shop)
-    assert product(spark, shop, 1)["stock_quantity"] == 30
+    assert product(spark, shop, 1)["stock_quantity"] == 24
 
 
 def test_an_open_store_keeps_its_state_and_cannot_overwrite_a_newer_one(spark, tmp_path):
@@ -69,41 +71,43 @@ def test_an_open_store_keeps_its_state_and_cannot_overwrite_a_newer_one(spark, t
     earlier = Store.open(spark, shop)
     adjust_stock(spark, shop, shop)
 
-    assert values(earlier["product"].where("product_id = 1"), "stock_quantity") == [50]
+    assert values(earlier["product"].where("product_id = 1"), "stock_quantity") == [44]
     with pytest.raises(ConcurrentChange):
         move_stock(earlier).store.save(shop)
 
 
 def test_the_id_of_a_deleted_order_is_not_issued_again(spark, tmp_path):
     tables = shops.corner_shop()
-    del tables["payment"][4], tables["shipment"][4]
+    del tables["payment"][5], tables["shipment"][5]
     checkout = ("checkout", {"user_id": 1, "payment_method": "upi", "courier_name": "Van"})
-    shop = shop_asked(tmp_path, ("delete_order", {"order_id": 5}), checkout, tables=tables)
-    assert ("shop_order", 5, 1) in values(delete_cascade(spark, shop, shop))
-    assert values(place_orders(spark, shop, shop), "order_id", "total_amount") == [(6, 1697)]
+    shop = shop_asked(tmp_path, ("delete_order", {"order_id": 6}), checkout, tables=tables)
+    assert ("shop_order", 6, 1) in values(delete_cascade(spark, shop, shop))
+    assert values(place_orders(spark, shop, shop), "order_id", "total_amount") == [(7, 106)]
 
 
-def test_stock_beyond_32_bits_is_kept_whole(spark, tmp_path):
-    shop = shop_asked(tmp_path, *[("stock_delta", {"product_id": 1, "quantity": 2**31 - 1})] * 2)
+def test_stock_beyond_32_bits_is_refused_and_the_column_keeps_its_type(spark, tmp_path):
+    shop = shop_asked(tmp_path, *(("stock_delta", {"product_id": 1, "quantity": 2**31 - n}) for n in (44, 45)))
     adjust_stock(spark, shop, shop)
     store = Store.open(spark, shop)
     store.check_schema("product")
-    assert values(store["product"].where("product_id = 1"), "stock_quantity") == [2**32 + 48]
+    assert values(store["rejected_request"], "seq", "reason") == [(1, "stock_overflow")]
+    assert product(spark, shop, 1)["stock_quantity"] == 2**31 - 1
+    assert ("stock_quantity", "int") in low_stock(spark, shop).dtypes
 
 
 def test_jobs_without_requests_do_nothing_the_second_time(spark, tmp_path):
     shop = shop_asked(tmp_path)
-    for expected in ([2, 3, 5], [0, 0, 0]):
+    for expected in ([3, 3, 6], [0, 0, 0]):
         runs = [
             reprice_category(spark, shop, shop, "Aisle 1"),
             dispatch_shipments(spark, shop, shop),
             notify_order_placed(spark, shop, shop),
         ]
         assert [rows.count() for rows in runs] == expected
-    assert product(spark, shop, 1)["price"] == Decimal("658.90")
+    assert product(spark, shop, 1)["price"] == Decimal("13.20")
     assert sorted(
         row["notification_id"] for row in saved_rows(Store.open(spark, shop), "notification")
-    ) == list(range(1, 9))
+    ) == list(range(1, 10))
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
@@ -120,6 +124,18 @@ def test_a_scratch_space_removes_only_what_was_made_in_it(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_the_results_of_its_last_two_passes(spark):
+    with rolling_scratch(spark) as passes:
+        written = [materialize(spark.range(number)).inputFiles()[0] for number in islice(passes, 4)]
+    assert [Path(name.removeprefix("file://")).exists() for name in written] == [False, False, True, True]
+
+
+def test_only_filtered_and_projected_files_count_as_a_plain_scan(spark):
+    written = materialize(spark.range(3))
+    assert is_plain_scan(written.where("id > 0").selectExpr("id + 1"))
+    assert not any(map(is_plain_scan, (spark.range(3), written.distinct(), written.selectExpr("rand()").select("*"))))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

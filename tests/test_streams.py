@@ -10,19 +10,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallwise import Store
+from stallwise.plans.carts import CART_KINDS, merge_cart_items
+from stallwise.plans.checkout import place_orders
+from stallwise.plans.prices import audit_price_changes
+from stallwise.plans.statuses import STATUS_KINDS, confirm_on_payment
+from stallwise.plans.stock import adjust_stock
+from stallwise.reports.products import low_stock
 from stallwise.reports.sales import daily_sales
 from stallwise.schema import REQUEST_KINDS, SUCCESS_OUTCOMES, TABLES
-from stallwise.streaming import upserts
+from stallwise.streaming import rules, upserts
 from stallwise.streaming.checkout import checked_out_lines, remaining_cart_items, stream_checkout
 from stallwise.streaming.intake import stream_request_intake
+from stallwise.streaming.into_store import stream_into_store
 from stallwise.streaming.orders import stream_daily_sales, stream_order_notifications
-from stallwise.streaming.revising import skipped_requests
+from stallwise.streaming.revising import ledger, skipped_requests
 from stallwise.streaming.rules import stream_order_status, stream_stock_levels, streamed_notifications
 from stallwise.streaming.runner import Feed
 from tests import shops
 from tests.expectations import REVISING_STREAMS, announced_orders, grouped
-from tests.helpers import assert_returns, assert_same_rows, records, values
+from tests.helpers import assert_recorded, assert_returns, assert_same_rows, assert_same_tables, records, values
 from tests.serial_shop import SerialShop
+from tests.shops import checkout
 
 
 class Inbox:
@@ -67,26 +75,109 @@ def test_late_requests_and_a_restart_give_the_serial_result(checks, stream):
 
 def test_a_late_checkout_takes_the_stock_from_one_already_accepted(spark, tmp_path):
     tables = shops.corner_shop()
-    tables["cart_item"][2].update(product_id=1, quantity=49)
+    tables["cart_item"][2].update(product_id=1, quantity=42)
     source = shops.write(tables, tmp_path / "shop")
-    first, second = shops.requests(
-        *(("checkout", {"user_id": n, "payment_method": "upi", "courier_name": "Van"}) for n in (1, 2))
-    )
+    first, second = shops.requests(checkout(1), checkout(2))
     inbox = Inbox(tmp_path)
 
     assert sorted(
         values(stream_checkout(spark, source, **inbox.deliver([second])), "product_id", "stock_quantity")
-    ) == [(1, 1), (7, 58)]
+    ) == [(1, 2), (7, 54)]
     assert sorted(
         values(stream_checkout(spark, source, **inbox.deliver([first])), "product_id", "stock_quantity")
-    ) == [(1, 48), (3, 99)]
+    ) == [(1, 41), (3, 118)]
     assert values(checked_out_lines(spark, inbox.arguments["target"]), "seq") == [1, 1]
     assert sorted(values(remaining_cart_items(spark, source, inbox.arguments["target"]), "cart_id")) == [2, 2, 3, 3]
 
 
+def test_a_late_checkout_reopens_only_those_linked_to_it(spark, tmp_path):
+    tables = shops.corner_shop()
+    # Buyers 1 and 2 cannot both have ware 1. Buyers 1 and 5 share only ware 3, of which there is plenty.
+    tables["cart_item"][2].update(product_id=1, quantity=42)
+    tables["cart_item"][5].update(product_id=3)
+    source, inbox = shops.write(tables, tmp_path / "shop"), Inbox(tmp_path)
+    late, *on_time = shops.requests(*map(checkout, (1, 5, 2, 5, 6, 1)))
+    stream_checkout(spark, source, **inbox.deliver(on_time))
+    inventory = stream_checkout(spark, source, **inbox.deliver([late]))
+
+    assert sorted(values(inventory, "product_id", "stock_quantity")) == [(1, 41), (3, 115), (8, 85)]
+    second_batch = spark.read.parquet(f"{inbox.arguments['target']}/ledger/*-0000000001")
+    assert sorted(values(second_batch, "seq", "outcome")) == [(1, "accepted"), (3, "insufficient_stock"), (6, "empty_cart")]
+
+
+@pytest.mark.parametrize(
+    ("job", "twin", "asked"),
+    [
+        (adjust_stock, stream_stock_levels, ("stock_delta", {"product_id": 1, "quantity": -7})),
+        (audit_price_changes, rules.stream_price_audit, ("set_price", {"product_id": 1, "amount": 9})),
+        (confirm_on_payment, stream_order_status, ("set_payment", {"order_id": 5, "status": "completed"})),
+        (merge_cart_items, rules.stream_cart_merge, ("cart_add", {"user_id": 1, "product_id": 1, "quantity": 1})),
+        (place_orders, stream_checkout, checkout(1)),
+    ],
+    ids=["stock", "prices", "statuses", "carts", "checkout"],
+)
+def test_a_stream_skips_what_its_batch_twin_has_handled(spark, tmp_path, job, twin, asked):
+    shop, inbox = shops.write(shops.corner_shop() | {"request_log": shops.requests(asked)}, tmp_path), Inbox(tmp_path)
+    job(spark, shop, shop)
+    twin(spark, shop, **inbox.deliver(shops.requests(asked, asked)))
+    assert values(ledger(spark, inbox.arguments["target"]).read(), "seq") == [2]
+
+
+def test_order_streams_follow_a_store_through_appends_and_rewrites(spark, tmp_path):
+    log = shops.requests(checkout(1), ("set_payment", {"order_id": 5, "status": "completed"}), checkout(2))
+    shop = shops.write(shops.corner_shop() | {"request_log": log[:2]}, tmp_path / "shop")
+    shops.write_table("request_log", log, tmp_path / "later.parquet")
+
+    def assert_current(orders: int) -> None:
+        notices = stream_order_notifications(spark, shop, str(tmp_path / "notices"))
+        assert sorted(values(notices, "order_id")) == list(range(1, orders + 1))
+        assert_returns(stream_daily_sales(spark, shop, str(tmp_path / "sales")), records(daily_sales(spark, shop)))
+
+    place_orders(spark, shop, shop)
+    assert_current(7)
+    place_orders(spark, Store.open(spark, shop).reading("request_log", str(tmp_path / "later.parquet")), shop)
+    confirm_on_payment(spark, shop, shop)
+    assert_current(8)
+    assert_current(8)
+
+
+def test_late_requests_and_a_restart_leave_the_store_as_a_serial_run_does(spark, crowded_shop, tmp_path):
+    shop, inbox = SerialShop(crowded_shop), Inbox(tmp_path)
+    handled = shop.run(*STATUS_KINDS, *CART_KINDS, "set_price", "set_stock", "stock_delta")
+    deliveries = shops.read(crowded_shop)["request_log"]
+    late, on_time = deliveries[:30], sorted(deliveries[30:], key=lambda request: request["seq"])
+    stream_into_store(spark, crowded_shop, **inbox.deliver(on_time[:700]))
+    stream_into_store(spark, crowded_shop, **inbox.deliver(on_time[650:] + late))
+
+    store = Store.open(spark, inbox.arguments["target"])
+    assert_same_tables(store, shop, free_ids=("notification", "product_price_audit"))
+    assert_recorded(store, handled)
+
+
+def test_the_store_stream_builds_on_what_other_jobs_did_in_between(spark, tmp_path):
+    moves = [("stock_delta", {"product_id": 1, "quantity": quantity}) for quantity in (-1, -20)]
+    late, on_time, bought, paid = shops.requests(*moves, checkout(1), ("set_payment", {"order_id": 5, "status": "completed"}))
+    shop = shops.write(shops.corner_shop() | {"request_log": [bought, paid]}, tmp_path / "stream")
+    inbox = Inbox(tmp_path)
+    assert values(stream_into_store(spark, shop, **inbox.deliver([on_time]))) == [("product", 1, "stock_quantity", "44", "24")]
+    assert (1, 24) in values(low_stock(spark, shop), "product_id", "stock_quantity")
+
+    place_orders(spark, shop, shop)
+    confirm_on_payment(spark, shop, shop)
+    assert set(values(stream_into_store(spark, shop, **inbox.deliver([late, on_time, paid])))) == {
+        ("product", 1, "stock_quantity", "44", "20"),
+        ("product", 3, "stock_quantity", "120", "118"),
+        ("cart", 1, "total_units", "5", "0"),
+        ("payment", 5, "payment_status", "pending", "completed"),
+        ("shop_order", 5, "order_status", "pending", "confirmed"),
+        ("shop_user", 1, "notification_count", "0", "1"),
+        ("shop_user", 4, "notification_count", "0", "1"),
+    }
+
+
 def test_a_late_payment_change_withdraws_and_raises_notifications(spark, corner_shop, tmp_path):
     changes = shops.requests(
-        *(("set_payment", {"order_id": 4, "status": s}) for s in ("completed", "failed", "completed"))
+        *(("set_payment", {"order_id": 5, "status": s}) for s in ("completed", "failed", "completed"))
     )
     inbox = Inbox(tmp_path)
     for arriving, notified in ((changes[2], [3]), (changes[0], [1]), (changes[1], [1, 3])):
@@ -109,7 +200,7 @@ def test_a_batch_that_fails_after_writing_counts_once(spark, corner_shop, tmp_pa
         patch.setattr(upserts.UpsertTable, "upsert", write_then_fail)
         stream_stock_levels(spark, corner_shop, **inbox.deliver(moves[:1]))
 
-    assert values(stream_stock_levels(spark, corner_shop, **inbox.deliver(moves))) == [(6, 9, 2, 1, True)]
+    assert values(stream_stock_levels(spark, corner_shop, **inbox.deliver(moves))) == [(6, 7, 2, 1, True)]
 
 
 def test_a_resumed_stream_ignores_later_changes_to_the_store(spark, tmp_path):
@@ -119,12 +210,12 @@ def test_a_resumed_stream_ignores_later_changes_to_the_store(spark, tmp_path):
     stream_stock_levels(spark, shop, **inbox.deliver([first]))
     store = Store.open(spark, shop)
     store.replace("product", store["product"].limit(0)).save(shop)
-    assert sorted(values(stream_stock_levels(spark, shop, **inbox.deliver([second])), "stock_quantity")) == [29, 49]
+    assert sorted(values(stream_stock_levels(spark, shop, **inbox.deliver([second])), "stock_quantity")) == [8, 43]
 
 
 def test_a_feed_may_be_a_relative_path_to_one_file_but_must_exist(spark, corner_shop):
     orders = os.path.relpath(f"{corner_shop}/shop_order.parquet")
-    assert stream_order_notifications(spark, corner_shop, feed=Feed(orders)).count() == 5
+    assert stream_order_notifications(spark, corner_shop, feed=Feed(orders)).count() == 6
     with pytest.raises(FileNotFoundError):
         stream_order_notifications(spark, corner_shop, feed=Feed("no_such_inbox"))
 
