@@ -8,10 +8,3 @@ docstring adds its own:
 - Other columns never affect a result. Where they are passed on, one named like a result column is replaced.
 - Offsets count code points of the original text, and ends are exclusive.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with the job, so executors need the third-party libraries but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallwise.operators.components import scramble
+
 SLICE_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -107,14 +109,6 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of 64-bit integers (the SplitMix64 finaliser), for sharding and random orders."""
-    mixed = values.astype(np.uint64)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
-
-
 def shard_of(values: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
     return (scramble(values) >> 1).astype(np.int64) % shards
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.batches import offsets_of, places_in_runs, slices, sum_matrices
-from stallwise.llm.components import local_roots
+from stallwise.operators.components import local_roots
 from stallwise.operators.frames import lookup
 
 BITS = 64

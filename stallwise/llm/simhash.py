@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash (Charikar, 2002; Manku et al., 2007).
 
 Copies collapse to one fingerprint before the search, so a group of any size costs it one row. Distinct
-fingerprints are linked by ``pigeonhole`` and grouped by ``components``; neither drops a link.
+fingerprints are linked by ``pigeonhole`` and grouped into connected components; no link is dropped.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.batches import map_texts
-from stallwise.llm.components import connected_components
 from stallwise.llm.documents import document_key, unused_name
 from stallwise.llm.pigeonhole import link_fingerprints, plan_partitions
+from stallwise.operators.components import connected_components
 from stallwise.operators.frames import lookup
 from stallwise.session import materialize, split_skewed_joins
 

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.adam import minimise
-from stallwise.llm.batches import map_texts, offsets_of, places_in_runs, scramble, slices
+from stallwise.llm.batches import map_texts, offsets_of, places_in_runs, slices
 from stallwise.llm.binary_crf import forward_backward
 from stallwise.llm.documents import having_ids, training_sample, unused_name
 from stallwise.llm.spans import ARROW_SPANS, SPANS, Span
+from stallwise.operators.components import scramble
 from stallwise.session import run_concurrently
 
 # The parts of a word that are features besides the word itself, as slices.
