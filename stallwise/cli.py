@@ -40,7 +40,7 @@ def _find_commands() -> dict[str, Callable[..., DataFrame]]:
                 signature = inspect.signature(function)
                 if list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation == "DataFrame":
                     commands[name] = function
-    return commands
+    return {name: function for name, function in commands.items() if not name.startswith("_")}
 
 
 COMMANDS = _find_commands()

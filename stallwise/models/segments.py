@@ -60,7 +60,8 @@ def _centres(customers: DataFrame, wanted: int) -> list[tuple[float, float]]:
     """A step of initialisation per centre finds ``wanted`` different starts even where points nearly coincide."""
     # Sorting makes the seeded starts repeatable.
     points = materialize(summarize(customers, *_AXES, weight="count(*)").orderBy(*_AXES))
-    if points.isEmpty():
+    wanted = min(wanted, points.count())
+    if wanted < 2:
         return [(0.0, 0.0)]
     features = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
     attempts = (

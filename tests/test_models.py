@@ -120,5 +120,7 @@ def test_segments_are_tight_and_numbered_by_spend(spark, sample):
 )
 def test_few_distinct_customers_get_a_segment_each(spark, tmp_path, totals, expected):
     tables = shops.corner_shop()
-    tables["shop_order"] = [order | {"total_amount": total} for order, total in zip(tables["shop_order"], totals)]
+    tables["shop_order"] = [
+        order | {"total_amount": total, "order_status": "pending"} for order, total in zip(tables["shop_order"], totals)
+    ]
     assert values(cluster_customers(spark, shops.write(tables, tmp_path)).orderBy("user_id"), "segment") == expected

@@ -118,7 +118,7 @@ def test_clustered_copies_are_whole_sorted_and_prunable(spark, corner_shop, crow
         for file in Path(tmp_path / name).rglob("*.parquet"):
             part = pq.ParquetFile(file).read(list(layout.sort))
             order = [(column, "descending" if column in layout.descending else "ascending") for column in layout.sort]
-            assert part.equals(part.sort_by(order))
+            assert part.equals(part.sort_by(order, null_placement="at_start"))
         for row in source[name]:
             row["folder"] = f"{row[layout.month_of]:%Y-%m}" if layout.month_of else row.get(layout.folder, "all")
         for folder, rows in grouped(source[name], "folder").items():
