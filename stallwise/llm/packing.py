@@ -5,12 +5,13 @@ sequences. Token ids are held as little-endian unsigned 32-bit integers in one b
 
 Packing is hierarchical. Groups of pieces are packed side by side by best fit decreasing (Ding et al., "Fewer
 Truncations Improve Language Modeling", 2024). Nearly full bins are final. The others become the items of the next
-level, which has fewer groups, up to a root that sees all that is still open.
+level, which has fewer groups, until one group holds them all or no more of them merge.
 """
 
 from __future__ import annotations
 
 import math
+import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -37,8 +38,8 @@ from stallwise.llm.documents import unused_name
 from stallwise.llm.vocabularies import read_vocabulary
 from stallwise.session import materialize
 
-_BLOCK_BYTES = 4 << 20
-_CACHED_WORDS = 600_000
+_BLOCK_BYTES = 6 << 20
+_CACHED_BYTES = 48 << 20
 _BINS_PER_GROUP = 1 << 36
 
 
@@ -53,13 +54,13 @@ def cut_pieces(
     ``by_words`` tokenises each distinct word once, which is several times faster. It gives the same ids for
     tokenizers that drop white space and never merge across it; leave it off for all others.
     """
-    definition = read_vocabulary(docs.sparkSession, tokenizer_file)
-    end = end_id.to_bytes(4, "little")
+    spark, end = docs.sparkSession, end_id.to_bytes(4, "little")
+    # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has seen.
+    shared = spark.sparkContext.broadcast({"definition": read_vocabulary(spark, tokenizer_file)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = shared.value["encoder"] = shared.value.get("encoder") or _Encoder(shared.value["definition"])
         for block in text_blocks(batches, _BLOCK_BYTES):
-            encoder = encoder or _Encoder(definition)
             ids = encoder.by_words(block["text"]) if by_words else encoder.whole(block["text"])
             yield _pieces(block["doc_id"], pc.binary_join_element_wise(ids, end, b""), capacity)
 
@@ -192,9 +193,11 @@ def _pieces(doc_ids: pa.Array, ids: pa.Array, capacity: int) -> pa.RecordBatch:
 
 
 class _Encoder:
-    """A tokenizer that returns packed ids and remembers those of a bounded number of words."""
+    """A tokenizer that returns packed ids and remembers those of the first words it meets, up to a bound."""
 
     def __init__(self, definition: str) -> None:
+        # Spark has given the task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -220,5 +223,6 @@ class _Encoder:
         place[known.drop_null().to_numpy()] = pc.indices_nonzero(known.is_valid()).to_numpy()
         place[is_new] = len(self.words) + np.arange(len(new_words))
         ids = pa.concat_arrays([self.ids, self.whole(new_words)])
-        self.words, self.ids = pa.concat_arrays([self.words, new_words])[:_CACHED_WORDS], ids[:_CACHED_WORDS]
+        if self.words.nbytes + self.ids.nbytes < _CACHED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new_words]), ids
         return join_runs(ids.take(place[coded.indices.to_numpy()]), words.value_lengths().to_numpy())
