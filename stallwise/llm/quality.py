@@ -119,17 +119,29 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so that a text of n words takes n log n steps."""
+    """Sorting brings equal windows together, so that a text of n words takes n log n steps.
+
+    All windows are sorted by a hash, with their position in its low half. Only those whose hash repeats are then
+    compared as text. The last two windows are shorter than all others, so they equal none.
+    """
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, F.get(words, at + 1), F.get(words, at + 2)).cast("long"), 32) + at
+
+    def spelt_out(candidate: Column) -> Column:
+        at = candidate.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("words"), at.alias("at"))
+
+    candidates = _with_twins(F.transform(words, hashed), lambda one: F.shiftright(one, 32))
+    repeated = _with_twins(F.transform(candidates, spelt_out), lambda one: one["words"])
+    places = F.transform(repeated, lambda one: F.array(one["at"], one["at"] + 1, one["at"] + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
 
-    def window(word: Column, at: Column) -> Column:
-        # The last two windows are shorter than all others, so they equal none.
-        return F.struct(F.concat_ws(" ", word, F.get(words, at + 1), F.get(words, at + 2)).alias("words"), at.alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(one: Column, place: Column) -> Column:
-            return one["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Items must sort by their key."""
 
-        places = F.transform(F.filter(ordered, has_twin), lambda one: F.array(one["at"], one["at"] + 1, one["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
 
-    return _let(F.sort_array(F.transform(words, window)), covered)
+    return _let(F.sort_array(items), among)
