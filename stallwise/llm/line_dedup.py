@@ -2,13 +2,14 @@
 
 Only digests and offsets are grouped. The earliest occurrence is a partial aggregate, so a line that most documents
 share is never gathered in one place, and the join that marks the other occurrences is one that Spark can split.
+Long passages that do not keep to line breaks are found the same way, with windows of words as units; see ``passages``.
 """
 
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -17,20 +18,23 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.batches import map_texts
 from stallwise.llm.documents import document_key, unused_name
-from stallwise.llm.spans import replace_spans
+from stallwise.llm.passages import extend_echoes, find_echoes, normalised
 from stallwise.operators.frames import lookup
 from stallwise.session import materialize, split_skewed_joins
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[^\S\n]*+\n)++"}
 
-_RANGES = "array<struct<start: long, end: long>>"
+_CUT = "struct<text: string, removed: array<struct<start: long, end: long>>>"
+_ARROW_CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))})
 _UNITS = "array<struct<digest: binary, start: long, end: long, chars: long, after: long>>"
 _ARROW_UNITS = pa.list_(
     pa.struct({"digest": pa.binary(), "start": pa.int64(), "end": pa.int64(), "chars": pa.int64(), "after": pa.int64()})
 )
 
 
-def remove_repeats(docs: DataFrame, unit: str = "line", min_chars: int = 20, rank: Column | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, unit: str = "line", min_chars: int = 20, min_words: int | None = 50, rank: Column | None = None
+) -> DataFrame:
     """Every row with later occurrences of its units cut from ``text``, and what was cut.
 
     Units are equal if they are after NFKC normalisation, case folding and collapsing white space. The occurrence
@@ -38,28 +42,57 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_chars: int = 20, ran
     repeats form a passage, which goes with its closing separator if it has ``min_chars`` normalised characters;
     shorter ones repeat by chance and stay. Blank units never count as repeats.
 
+    Unless ``min_words`` is None, so many consecutive words also go wherever they stand, if a different, earlier text
+    has them. They can be missed only if a still earlier text has a third of them but not all.
+
     ``removed`` lists the passages' ``start`` and ``end`` in the original text, and ``n_removed_chars`` their total.
     A null text stays null, and a text can become empty. Rows equal in id and text are one document and get the
     same result; different texts under one id are ranked by their hash.
     """
     split_skewed_joins(docs.sparkSession)
     ranking = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
-    keyed = docs.select(F.struct(*ranking, document_key().alias("key")).alias("owner"), _units(unit).alias("units"))
+    owner = F.struct(*ranking, document_key().alias("key"))
+    keyed = docs.select(owner.alias("owner"), _units(unit).alias("units"))
     units = materialize(keyed.select("owner", F.inline_outer("units")).where("digest IS NOT NULL"))
 
     occurrence = F.struct("owner", "start")
     earliest = units.groupBy("digest").agg(F.min(occurrence).alias("earliest"), F.count("*").alias("uses"))
     repeats = lookup(units, earliest.where("uses > 1"), "digest", "inner").where(occurrence != F.col("earliest"))
     passages = _passages(repeats.select("owner.key", "start", "end", "chars", "after").distinct(), min_chars)
+    if min_words is None:
+        findings = passages.withColumn("echoes", F.lit(None).cast("array<int>"))
+    else:
+        findings = passages.join(find_echoes(docs, owner, min_words), "key", "full")
+
+    @F.arrow_udf(_CUT)
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = (_cut(text.as_py(), of_text.as_py(), min_words) for text, of_text in zip(texts, found))
+        return pa.array(rows, _ARROW_CUT, size=len(texts))
 
     rest = docs.drop("removed", "n_removed_chars")
-    key = unused_name(rest, "key")
-    marked = lookup(rest.withColumn(key, document_key()), passages.withColumnRenamed("key", key), key).drop(key)
-    removed = F.coalesce("removed", F.array().cast(_RANGES))
-    total = F.aggregate(removed, F.lit(0).cast("long"), lambda so_far, cut: so_far + cut["end"] - cut["start"])
-    return marked.withColumns(
-        {"text": replace_spans(F.col("text"), removed, ""), "removed": removed, "n_removed_chars": total}
-    )
+    key, found = unused_name(rest, "key"), unused_name(rest, "found")
+    findings = findings.select(F.col("key").alias(key), F.struct("passages", "echoes").alias(found))
+    marked = lookup(rest.withColumn(key, document_key()), findings, key)
+    marked = marked.withColumn(found, cut(F.make_valid_utf8(F.col("text").cast("string")), found))
+    removed = F.col(found)["removed"]
+    total = F.aggregate(removed, F.lit(0).cast("long"), lambda so_far, one: so_far + one["end"] - one["start"])
+    columns = {"text": F.col(found)["text"], "removed": removed, "n_removed_chars": total}
+    return marked.withColumns(columns).drop(key, found)
+
+
+def _cut(text: str | None, found: dict | None, min_words: int | None) -> tuple[str | None, list[tuple[int, int]]]:
+    """The text without what was found in it, and the offsets of that, with overlaps merged."""
+    if found is None:
+        return text, []
+    ranges = [(passage["start"], passage["end"]) for passage in found["passages"] or ()]
+    ranges += extend_echoes(text, found["echoes"], min_words) if found["echoes"] else ()
+    removed: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if removed and start <= removed[-1][1]:
+            start, end = removed[-1][0], max(end, removed.pop()[1])
+        removed.append((start, end))
+    bounds = [0, *chain.from_iterable(removed), len(text)]
+    return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), removed
 
 
 def _units(unit: str) -> Column:
@@ -71,7 +104,7 @@ def _units(unit: str) -> Column:
         """Digest, offsets and normalised length of each unit that is not blank, and where the last one ended."""
         start = after = 0
         for end in [*(match.end() for match in separator.finditer(text)), len(text)]:
-            if normal := " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split()):
+            if normal := " ".join(normalised(text[start:end]).split()):
                 yield xxhash.xxh3_128_digest(normal.encode()), start, end, len(normal), after
                 after = end
             start = end
@@ -90,5 +123,5 @@ def _passages(repeats: DataFrame, min_chars: int) -> DataFrame:
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("chars").alias("chars"))
         .where(F.col("chars") >= min_chars)
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        .agg(F.collect_list(F.struct("start", "end")).alias("passages"))
     )

@@ -26,7 +26,7 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
 FROM texts LEFT JOIN repeated USING (doc_id) LEFT JOIN lines USING (doc_id)
 """
 
-# ``line_dedup.remove_repeats`` by lines, for texts whose normal form needs only lower case and collapsed spaces.
+# ``line_dedup.remove_repeats`` by whole lines only, for texts whose normal form is lower case with single spaces.
 TEXTS_WITHOUT_REPEATED_LINES = r"""
 WITH lines AS (
     SELECT doc_id, unnest(split) AS line, generate_subscripts(split, 1) AS place

@@ -89,7 +89,7 @@ def find_neighbours(spark: SparkSession, source: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Each document without the lines that occur earlier in the corpus, and where those stood."""
+    """Each document without the lines and long passages that occur earlier in the corpus, and where those stood."""
     return remove_repeats(read_table(spark, source, "documents").select("doc_id", "text"))
 
 

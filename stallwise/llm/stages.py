@@ -32,7 +32,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that occur earlier, and drop the documents that this leaves blank. Null and empty texts stay."""
+    """Cut lines and passages that occur earlier, and drop documents that this leaves blank. Empty texts stay."""
     cut = remove_repeats(_wrapped(docs))
     return _unwrapped(cut.where((F.col("n_removed_chars") == 0) | F.col("text").rlike(r"\S")))
 

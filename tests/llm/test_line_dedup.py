@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from stallwise.llm.line_dedup import remove_repeats
 from stallwise.llm.plain_sql import TEXTS_WITHOUT_REPEATED_LINES
-from stallwise.llm.queries import remove_repeated_lines
-from tests.helpers import values
+from stallwise.llm.queries import read_table, remove_repeated_lines
+from tests.helpers import records, values
 from tests.llm.corpora import ODD_ROWS, bag, documents, frozen, prose
 
 FOOTER = "Straße der fine footer lines"
@@ -43,17 +44,46 @@ def test_a_rank_comes_before_the_id_and_a_null_rank_last(spark):
 
 
 def test_a_passage_in_most_documents_survives_once_and_nothing_else_goes(spark):
-    passage, own = prose(0, 60), [prose(n, 24) + "\n" for n in range(1, 200)]
+    passage, own = prose(0, 60), [f"{prose(n, 24)} {n}\n" for n in range(1, 200)]
     assert texts_after(spark, [text + passage for text in own]) == [own[0] + passage, *own[1:]]
 
 
+def test_a_passage_within_a_line_goes_to_the_word_from_fifty_words_on(spark):
+    words = prose(0, 130).split()
+    hosts = [(f"own{n} start{n} ", f"end{n}\nlast{n}") for n in range(5)]
+    quotes = [words[:49], words, words[49:99], [word.upper() for word in words[3:]], words[81:]]
+    texts = [f"{opening}{'  '.join(quote)} {closing}" for (opening, closing), quote in zip(hosts, quotes)]
+    assert texts_after(spark, texts[1:]) == [texts[1], "".join(hosts[2]), "".join(hosts[3]), texts[4]]
+    assert texts_after(spark, texts[:2]) == texts[:2] and texts_after(spark, texts, min_words=None) == texts
+
+
 def test_odd_rows_without_repeats_pass_unchanged_with_their_columns(spark):
     cut = remove_repeats(documents(spark, ODD_ROWS, ["key", "digest", "removed", "start"]))
     assert bag(cut) == Counter((*row, "extra", "extra", "extra", (), 0) for row in ODD_ROWS)
     assert values(remove_repeats(documents(spark, []))) == []
 
 
-def test_the_report_matches_plain_sql(spark, sample, sample_sql):
-    expected = sample_sql(TEXTS_WITHOUT_REPEATED_LINES)
-    assert bag(remove_repeated_lines(spark, sample)) == Counter(map(frozen, expected))
+def test_removing_whole_lines_matches_plain_sql(spark, sample, sample_sql):
+    expected, docs = sample_sql(TEXTS_WITHOUT_REPEATED_LINES), read_table(spark, sample, "documents")
+    assert bag(remove_repeats(docs.select("doc_id", "text"), min_words=None)) == Counter(map(frozen, expected))
     assert any(row["removed"] for row in expected)
+
+
+def test_the_report_removes_what_comparing_all_lines_and_windows_would(spark, sample, sample_rows, sample_sql):
+    def covered(row: dict) -> set[int]:
+        return {at for cut in row["removed"] for at in range(cut["start"], cut["end"])}
+
+    by_lines = {row["doc_id"]: covered(row) for row in sample_sql(TEXTS_WITHOUT_REPEATED_LINES)}
+    report = {row["doc_id"]: row for row in records(remove_repeated_lines(spark, sample))}
+    first_text, beyond_lines, missed = {}, 0, 0
+    for doc_id, text in sorted(sample_rows):
+        words, starts = text.casefold().split(), [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
+        repeated = set(by_lines[doc_id])
+        for at in range(len(words) - 49):
+            if first_text.setdefault(hash(tuple(words[at : at + 50])), text) != text:
+                repeated.update(range(starts[at], starts[at + 50]))
+        removed = covered(report[doc_id])
+        assert by_lines[doc_id] <= removed <= repeated
+        assert report[doc_id]["text"] == "".join(letter for at, letter in enumerate(text) if at not in removed)
+        beyond_lines, missed = beyond_lines + len(repeated - by_lines[doc_id]), missed + len(repeated - removed)
+    assert missed < 0.01 * beyond_lines
