@@ -38,6 +38,16 @@ def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` distinct rows with the lowest 64-bit hash ``draw``.
+
+    Hashes are uniform, so a cutoff that about twice as many pass spares shuffling or fetching the others.
+    """
+    distinct = rows.agg(F.approx_count_distinct("draw")).first()[0]
+    cutoff = min(2**64 * (2 * count + 100) // max(1, distinct), 2**64 - 1) - 2**63
+    return rows.where(F.col("draw") <= cutoff).distinct().orderBy("draw").limit(count)
+
+
 def training_sample(labelled: DataFrame, label: str, max_documents: int, max_bytes: int) -> pa.Table:
     """Fetch whole, distinct texts with their ``label``, within both bounds.
 
@@ -45,7 +55,7 @@ def training_sample(labelled: DataFrame, label: str, max_documents: int, max_byt
     disagree get their greatest label.
     """
     rows = labelled.select(whole_text().alias("text"), label).withColumn("draw", F.xxhash64("text"))
-    sizes = rows.select("draw", F.octet_length("text")).distinct().orderBy("draw").limit(max_documents)
+    sizes = lowest_draws(rows.select("draw", F.octet_length("text")), max_documents)
     drawn, room = [], max_bytes
     for draw, size in sizes.collect():
         if size <= room:

@@ -136,6 +136,12 @@ def _vocabulary(target: DataFrame, size: int, min_count: int) -> pa.Array:
             yield pa.record_batch(_words(block["text"])[0].value_counts().flatten(), ["word", "uses"])
 
     counts = target.mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    counts = materialize(counts.where(F.col("uses") >= min_count))
+    # Finding the count of the last word that fits first keeps every task from sending its own ``size`` commonest.
+    words_per_count, room = counts.groupBy("uses").count().orderBy(F.desc("uses")).collect(), size
+    for min_count, words in words_per_count:
+        if (room := room - words) <= 0:
+            break
     commonest = counts.where(F.col("uses") >= min_count).orderBy(F.desc("uses"), "word").limit(size)
     return commonest.toArrow()["word"].combine_chunks()
 

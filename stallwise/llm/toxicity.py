@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stallwise.llm.adam import minimise
 from stallwise.llm.batches import map_texts, offsets_of, places_in_runs, slices
 from stallwise.llm.binary_crf import forward_backward
-from stallwise.llm.documents import having_ids, training_sample, unused_name
+from stallwise.llm.documents import having_ids, lowest_draws, training_sample, unused_name
 from stallwise.llm.spans import ARROW_SPANS, SPANS, Span
 from stallwise.operators.components import scramble
 from stallwise.session import run_concurrently
@@ -167,8 +167,8 @@ def learn_from_documents(
     """
 
     def sample_of(label: int) -> pa.Table:
-        ids = labels.where(F.col("toxic") == label).select("doc_id").distinct()
-        drawn = having_ids(docs.select("doc_id", "text"), ids.orderBy(F.xxhash64("doc_id")).limit(max_per_class))
+        ids = labels.where(F.col("toxic") == label).select("doc_id", F.xxhash64("doc_id").alias("draw"))
+        drawn = having_ids(docs.select("doc_id", "text"), lowest_draws(ids, max_per_class))
         return training_sample(drawn.withColumn("toxic", F.lit(label > 0)), "toxic", max_per_class, max_bytes_per_class)
 
     sample = pa.concat_tables(run_concurrently(docs.sparkSession, [lambda: sample_of(1), lambda: sample_of(0)]))
