@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+from stallwise.llm import __main__ as command_line
 from stallwise.llm.queries import scan_secrets
 from stallwise.llm.secret_scan import BASE58, BASE62, GENERIC_RULES, find_secrets, redact_secrets
 from tests.helpers import records, values
@@ -74,3 +75,9 @@ def test_the_report_counts_and_digests_every_document(spark, sample, sample_rows
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")}
         assert report[doc_id] == counts | {"base_sha256": hashlib.sha256(listed.encode()).hexdigest(), "spans": listed}
+
+
+def test_the_command_line_writes_a_report(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["scan_secrets", sample, str(tmp_path / "report")])
+    assert bag(spark.read.parquet(str(tmp_path / "report"))) == bag(scan_secrets(spark, sample))
