@@ -11,6 +11,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,8 @@ def bulk_insert(
     rows = spark.read.load(path, file_format, header=True, mode="FAILFAST")
     _require_columns(rows.columns, TABLES[table].columns)
     rows = derive(rows, place="monotonically_increasing_id()")
-    step = _once(["insert", table, path], run_time, strict, lambda store: insert_rows(store, table, rows, "place", run_time))
+    insert = partial(insert_rows, table=table, rows=rows, order="place", run_time=run_time)
+    step = _once(["insert", table, path], run_time, strict, insert)
     return run_step(step, spark, source, target).details.drop("place")
 
 
@@ -73,16 +75,14 @@ def bulk_update(
     run_time: datetime = DEFAULT_RUN_TIME,
     strict: bool = True,
 ) -> DataFrame:
-    """Apply assignments such as ``price = price * 0.9`` to the rows that match, and return those with their ``outcome``.
+    """Apply assignments such as ``price = price * 0.9`` to the rows that match, and return their ``outcome``.
 
     A refused update changes no table. If ``strict`` it raises RuleViolation, and else its offending rows are recorded.
     """
     assignments = {column.strip(): value for column, _, value in (text.partition("=") for text in assign)}
-
-    def update(store: Store) -> Applied:
-        return update_matching(store, table, where, assignments, actor, run_time)
-
-    return run_step(_once(["update", table, where, assignments], run_time, strict, update), spark, source, target).details
+    update = partial(update_matching, table=table, where=where, assignments=assignments, actor=actor, run_time=run_time)
+    step = _once(["update", table, where, assignments], run_time, strict, update)
+    return run_step(step, spark, source, target).details
 
 
 def bulk_delete(
@@ -107,7 +107,9 @@ def bulk_delete(
     return run_step(delete, spark, source, target).details
 
 
-def insert_rows(store: Store, table: str, rows: DataFrame, order: str, run_time: datetime = DEFAULT_RUN_TIME) -> Applied:
+def insert_rows(
+    store: Store, table: str, rows: DataFrame, order: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> Applied:
     """Insert ``rows`` by their column ``order``. They have any of the table's columns, in any type that converts.
 
     Unless rows bring ids, the n-th uses up the n-th next one. A new order notifies its customer. A cart line for a
@@ -131,7 +133,7 @@ def insert_rows(store: Store, table: str, rows: DataFrame, order: str, run_time:
     details = judged.select(*dict.fromkeys([order, *spec.columns]), "outcome", "reason")
     if table == "shop_order":
         details = derive(details, message=f"nvl2(reason, NULL, {MESSAGES['order_placed']})")
-        notices = judged.where("reason IS NULL").selectExpr("seq", "user_id", *notice("order_placed"), "ts AS notified_at")
+        notices = judged.where("reason IS NULL").selectExpr("*", *notice("order_placed"), "ts AS notified_at")
         changed = notify(changed, notices).store
     return Applied(_record(changed, table, "insert", judged, "asked", run_time), details)
 
@@ -161,7 +163,8 @@ def update_matching(
 
     if not matched.where("reason IS NOT NULL").isEmpty():
         log.warning("An update of %s was refused; rejected_row lists why", table)
-        changed, outcome = _record(store, table, "update", matched, "asked", run_time), "nvl2(reason, 'violation', 'undone')"
+        changed = _record(store, table, "update", matched, "asked", run_time)
+        outcome = "nvl2(reason, 'violation', 'undone')"
     else:
         changed, outcome = _react_to_update(store, table, matched, others, assignments, actor), "'applied'"
     verdicts = matched.selectExpr(spec.key, "old", "asked", f"{outcome} AS outcome", "reason")
@@ -247,7 +250,8 @@ def _with_reason(store: Store, table: str, rows: DataFrame, columns: Iterable[st
     for name in columns:
         rows = _blamed(rows, unfit(spec[name], name), f"{name} is missing or not allowed")
     for link in (link for link in spec.foreign_keys if link.name in columns):
-        rows = _blamed(mark_known(rows, store[link.parent], link.name, "_found"), "NOT _found", f"{link.name} is unknown")
+        rows = mark_known(rows, store[link.parent], link.name, "_found")
+        rows = _blamed(rows, "NOT _found", f"{link.name} is unknown")
     return rows
 
 
@@ -267,7 +271,9 @@ def _with_duplicates(store: Store, table: str, rows: DataFrame, given: Sequence[
     return _blamed(mark_known(rows, refused_requests(claims), "seq", "_found"), "_found", "repeats an earlier row")
 
 
-def _with_clashes(store: Store, table: str, matched: DataFrame, others: DataFrame, assigned: Iterable[str]) -> DataFrame:
+def _with_clashes(
+    store: Store, table: str, matched: DataFrame, others: DataFrame, assigned: Iterable[str]
+) -> DataFrame:
     """Blame updated rows whose new unique value another row has, or whose new total is not that of their lines."""
     for columns in (columns for columns in TABLES[table].unique if set(columns) & set(assigned)):
         shared = summarize(union_all([matched, others]), *columns, _found="count(*) > 1").where("_found")

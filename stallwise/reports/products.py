@@ -53,7 +53,8 @@ def stock_cover(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_A
     """
     store = Store.open(spark, source)
     recent = store.orders_between(days_before(as_of, days), as_of).where(LIVE_ORDER)
-    pace = summarize(store["order_item"].join(recent, "order_id", "left_semi"), "product_id", units_sold="sum(quantity)")
+    lines = store["order_item"].join(recent, "order_id", "left_semi")
+    pace = summarize(lines, "product_id", units_sold="sum(quantity)")
     cover = ratio(f"{days:d}L * stock_quantity", "units_sold", precision=20, places=1)
     return (
         pace.join(store["product"], "product_id")

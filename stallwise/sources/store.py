@@ -169,8 +169,8 @@ class Store:
         version = 1 + (self.version if target == self.folder else _latest_version(self.spark, target))
         data = f"{target}/data/{version:08d}-{uuid.uuid4().hex}"
         changed = [name for name in TABLES if name in self.replaced or name in self.appended]
-        run_concurrently(self.spark, (partial(self._write, name, f"{data}/{name}") for name in changed))
-        highest = run_concurrently(self.spark, (self._last_id(name).first for name in self.shrunk))
+        writes = (partial(self._write, name, f"{data}/{name}") for name in changed)
+        highest = run_concurrently(self.spark, [*(self._last_id(name).first for name in self.shrunk), *writes])
 
         paths = {name: [] if name in self.replaced else list(self.paths_of(name)) for name in TABLES}
         for name in changed:

@@ -83,7 +83,8 @@ def corner_shop() -> Tables:
         (4, 1, 20, 90),
         (4, 2, 410, 2),
     ]
-    sold = [(1, 2, 1), (1, 3, 2), (2, 5, 2), (2, 1, 5), (3, 7, 3), (4, 1, 10), (4, 6, 4), (5, 7, 7), (6, 8, 6), (6, 9, 1)]
+    sold = [(1, 2, 1), (1, 3, 2), (2, 5, 2), (2, 1, 5), (3, 7, 3)]
+    sold += [(4, 1, 10), (4, 6, 4), (5, 7, 7), (6, 8, 6), (6, 9, 1)]
     dates = [NOON - timedelta(days=days) for days in (40, 20, 6, 3, 3, 0)]
     statuses = ("delivered", "shipped", "cancelled", "confirmed", "pending", "pending")
     methods = ("upi", "credit_card", "upi", "net_banking", "cash_on_delivery", "upi")

@@ -41,7 +41,8 @@ def insert(spark, source, target, table, columns, *rows):
 
 
 def test_a_rejected_order_uses_up_its_id_and_an_inserted_one_is_announced(spark, corner_shop, tmp_path):
-    orders = insert(spark, corner_shop, tmp_path, "shop_order", "user_id int, total_amount int", (9, 5), (6, 5), (6, -5))
+    offered = [(9, 5), (6, 5), (6, -5)]
+    orders = insert(spark, corner_shop, tmp_path, "shop_order", "user_id int, total_amount int", *offered)
     assert values(orders, "order_id", "outcome") == [(7, "rejected"), (8, "inserted"), (9, "rejected")]
     assert saved(spark, tmp_path, "notification", "user_id", "message", "timestamp", "is_read") == [
         (6, "Your order #8 has been placed successfully.", DEFAULT_RUN_TIME, False)
@@ -112,7 +113,11 @@ def test_completing_payments_confirms_their_orders(spark, corner_shop, tmp_path)
 
 @pytest.mark.parametrize(
     ("table", "assignment"),
-    [("product", "stock_quantity = stock_quantity - 25"), ("shop_order", "total_amount = 530"), ("cart", "user_id = 6")],
+    [
+        ("product", "stock_quantity = stock_quantity - 25"),
+        ("shop_order", "total_amount = 530"),
+        ("cart", "user_id = 6"),
+    ],
 )
 def test_an_update_that_breaks_a_rule_is_refused(spark, corner_shop, table, assignment):
     with pytest.raises(RuleViolation):

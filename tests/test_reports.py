@@ -28,7 +28,8 @@ BY_HAND = [
     (products.low_stock, ("product_id",), [9, 2, 6]),
     (products.products_never_ordered, ("product_id",), [4]),
     (products.product_profitability, ("product_id",), [2, 7, 9, 5, 1, 8, 3, 6, 4]),
-    (products.stock_cover, ("product_id", "days_of_cover"), [(9, 60), (1, 132), (6, 135), (7, Decimal("235.7")), (8, 450)]),
+    (products.stock_cover, ("product_id", "units_sold"), [(9, 1), (1, 10), (6, 4), (7, 7), (8, 6)]),
+    (products.stock_cover, ("days_of_cover",), [60, 132, 135, Decimal("235.7"), 450]),
     (customers.above_average_customers, ("user_id", "avg_order_value", "overall_avg"), [(1, 1154, Decimal("723.6"))]),
     (customers.customer_lifetime_value, ("user_id", "lifetime_value"), [(1, 2308), (5, 530), (4, 420), (2, 360)]),
     (customers.customer_lifetime_value, ("customer_quartile",), [1, 2, 3, 4]),
@@ -109,15 +110,16 @@ def test_the_logs_show_what_jobs_have_done(spark, tmp_path):
 
 def test_unread_notifications_keep_their_numbers_and_a_null_flag_is_not_unread(spark, tmp_path):
     flags = {7: True, 3: None, 9: False, 4: False}
-    shop = shops.write({"notification": [{"notification_id": n, "user_id": 1, "is_read": flags[n]} for n in flags]}, tmp_path)
+    rows = [{"notification_id": key, "user_id": 1, "is_read": flag} for key, flag in flags.items()]
+    shop = shops.write({"notification": rows}, tmp_path)
     unread = logs.user_notifications(spark, shop, unread_only=True)
     assert sorted(values(unread, "notification_id", "entry_no", "unread_count")) == [(4, 2, 2), (9, 4, 2)]
 
 
 def test_the_list_price_is_that_of_the_last_change_up_to_the_order(spark, tmp_path):
     tables = shops.corner_shop()
-    with_order_4 = tables["shop_order"][3]["order_date"]
-    changes = [(2, 15, 14, with_order_4), (1, 11, 15, with_order_4), (3, None, 99, with_order_4), (4, 14, 12, shops.NOON)]
+    fourth = tables["shop_order"][3]["order_date"]
+    changes = [(2, 15, 14, fourth), (1, 11, 15, fourth), (3, None, 99, fourth), (4, 14, 12, shops.NOON)]
     columns = ("audit_id", "old_price", "new_price", "changed_at")
     tables["product_price_audit"] = [dict(zip(columns, change), product_id=1) for change in changes]
     lines = logs.list_price_at_purchase(spark, shops.write(tables, tmp_path)).where("product_id <= 2")

@@ -17,7 +17,14 @@ from stallwise.plans.notifications import notify_order_placed
 from stallwise.plans.prices import reprice_category
 from stallwise.plans.stock import adjust_stock, move_stock
 from stallwise.reports.products import low_stock
-from stallwise.session import is_plain_scan, materialize, rolling_scratch, run_concurrently, scratch_space, shared_folder
+from stallwise.session import (
+    is_plain_scan,
+    materialize,
+    rolling_scratch,
+    run_concurrently,
+    scratch_space,
+    shared_folder,
+)
 from stallwise.sources import files
 from stallwise.sources.store import ConcurrentChange
 from tests import shops

@@ -102,7 +102,7 @@ def test_a_late_checkout_reopens_only_those_linked_to_it(spark, tmp_path):
 
     assert sorted(values(inventory, "product_id", "stock_quantity")) == [(1, 41), (3, 115), (8, 85)]
     second_batch = spark.read.parquet(f"{inbox.arguments['target']}/ledger/*-0000000001")
-    assert sorted(values(second_batch, "seq", "outcome")) == [(1, "accepted"), (3, "insufficient_stock"), (6, "empty_cart")]
+    assert dict(values(second_batch, "seq", "outcome")) == {1: "accepted", 3: "insufficient_stock", 6: "empty_cart"}
 
 
 @pytest.mark.parametrize(
@@ -156,10 +156,12 @@ def test_late_requests_and_a_restart_leave_the_store_as_a_serial_run_does(spark,
 
 def test_the_store_stream_builds_on_what_other_jobs_did_in_between(spark, tmp_path):
     moves = [("stock_delta", {"product_id": 1, "quantity": quantity}) for quantity in (-1, -20)]
-    late, on_time, bought, paid = shops.requests(*moves, checkout(1), ("set_payment", {"order_id": 5, "status": "completed"}))
+    payment = ("set_payment", {"order_id": 5, "status": "completed"})
+    late, on_time, bought, paid = shops.requests(*moves, checkout(1), payment)
     shop = shops.write(shops.corner_shop() | {"request_log": [bought, paid]}, tmp_path / "stream")
     inbox = Inbox(tmp_path)
-    assert values(stream_into_store(spark, shop, **inbox.deliver([on_time]))) == [("product", 1, "stock_quantity", "44", "24")]
+    changes = stream_into_store(spark, shop, **inbox.deliver([on_time]))
+    assert values(changes) == [("product", 1, "stock_quantity", "44", "24")]
     assert (1, 24) in values(low_stock(spark, shop), "product_id", "stock_quantity")
 
     place_orders(spark, shop, shop)
