@@ -13,17 +13,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import offsets_of, places_in_runs, scramble, slices
+from stallwise.llm.batches import offsets_of, places_in_runs, slices
 from stallwise.llm.pruned_graph import build_graph, search_graph
-from stallwise.operators.frames import lookup
-from stallwise.session import materialize, split_skewed_joins
+from stallwise.operators.components import scramble
+from stallwise.session import materialize
 
 _NODES = "dimension int, part long, parts long, node int, vec_ids array<long>, vector array<double>, edges array<int>"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _VALUES_AT_ONCE = 1 << 22
+_MAX_PARTITIONS = 1 << 17
 
 
 def build_index(
@@ -52,11 +53,12 @@ def build_index(
         }
         return pa.table(shard | nodes)
 
-    return materialize(_deal(vectors, shard_size).groupBy("dimension", "part").applyInArrow(build, _NODES))
+    dealt, shards = _deal(vectors, shard_size)
+    return materialize(_grouped(dealt, sum(shards.values()), "dimension", "part").applyInArrow(build, _NODES))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128, block_size: int = 4_000
+    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 160, block_size: int = 4_000
 ) -> DataFrame:
     """For each usable query (``vec_id``, ``embedding``), the ``k`` nearest found rows that have another id.
 
@@ -89,17 +91,26 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
 
-def _deal(vectors: DataFrame, part_size: int) -> DataFrame:
-    """The usable vectors, each in a ``part`` of about ``part_size`` out of the ``parts`` of its dimension."""
-    split_skewed_joins(vectors.sparkSession)
+def _deal(vectors: DataFrame, part_size: int) -> tuple[DataFrame, dict[int, int]]:
+    """The usable vectors, each in a ``part`` of about ``part_size``, and how many ``parts`` each dimension has."""
     usable = (
         vectors.selectExpr("CAST(vec_id AS long) AS id", "CAST(embedding AS array<double>) AS vector")
         .where("id IS NOT NULL AND exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))")
-        .distinct()
         .withColumn("dimension", F.size("vector"))
     )
-    counts = usable.groupBy("dimension").agg(F.ceil(F.count("*") / part_size).alias("parts"))
-    return lookup(usable, counts, "dimension", "inner").withColumn("part", F.expr("pmod(xxhash64(id, vector), parts)"))
+    parts = dict(usable.groupBy("dimension").agg(F.ceil(F.count("*") / part_size)).collect())
+    sized = usable.distinct().withColumn("parts", _by_dimension(parts))
+    return sized.withColumn("part", F.expr("pmod(xxhash64(id, vector), parts)")), parts
+
+
+def _by_dimension(counts: dict[int, int]) -> Column:
+    listed = ", ".join(f"{dimension}, {count}" for dimension, count in counts.items())
+    return F.expr(f"try_element_at(CAST(map({listed}) AS map<int, long>), dimension)")
+
+
+def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """Groups take far longer than their bytes suggest, so they get partitions that Spark will not coalesce."""
+    return rows.repartition(min(1 + 2 * groups, _MAX_PARTITIONS), *keys).groupBy(*keys)
 
 
 def _nearest(
@@ -110,15 +121,14 @@ def _nearest(
     propose: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
     """Meet every shard with every block of queries, and rank the nodes that ``propose`` names."""
-    blocks = _deal(queries, block_size)
-    shards_of = index.selectExpr("dimension", "parts AS shards").distinct()
-    blocks_of = blocks.selectExpr("dimension", "parts AS blocks").distinct()
-    nodes = lookup(index, blocks_of, "dimension", "inner").selectExpr(
-        "dimension", "part AS shard", "explode(sequence(0, blocks - 1)) AS block", "node", "vec_ids", "vector", "edges"
-    )
-    asked = lookup(blocks, shards_of, "dimension", "inner").selectExpr(
-        "dimension", "explode(sequence(0, shards - 1)) AS shard", "part AS block", "id", "vector"
-    )
+    dealt, blocks = _deal(queries, block_size)
+    shards = dict(index.select("dimension", "parts").distinct().collect())
+
+    def each_of(counts: dict[int, int]) -> Column:
+        return F.explode(F.sequence(F.lit(0), _by_dimension(counts) - 1))
+
+    nodes = index.withColumnRenamed("part", "shard").withColumn("block", each_of(blocks))
+    asked = dealt.withColumnRenamed("part", "block").withColumn("shard", each_of(shards))
 
     def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
@@ -132,8 +142,8 @@ def _nearest(
             for some in slices(work, _VALUES_AT_ONCE)
         )
 
-    cell = ("dimension", "shard", "block")
-    met = nodes.groupBy(*cell).cogroup(asked.groupBy(*cell))
+    cell, cells = ("dimension", "shard", "block"), sum(shards.get(size, 0) * count for size, count in blocks.items())
+    met = _grouped(nodes, cells, *cell).cogroup(_grouped(asked, cells, *cell))
     found = met.applyInArrow(meet, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -43,7 +43,8 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, alpha: float) -> np
 def search_graph(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
     """For each query, the ``beam`` best nodes found by inner product, or all nodes if there are fewer."""
     scaled = _scaled(vectors)
-    entries = np.union1d(np.arange(len(scaled))[:_ENTRY_POINTS], np.square(scaled).sum(axis=1).argsort()[-_ENTRY_POINTS:])
+    longest = np.square(scaled).sum(axis=1).argsort()[-_ENTRY_POINTS:]
+    entries = np.union1d(np.arange(len(longest)), longest)
     as_node = np.pad(scaled, ((0, 0), (0, 1)), constant_values=1)
     as_query = np.pad([-_scaled(query[None])[0] for query in queries], ((0, 0), (0, 1)), constant_values=1)
     batches = (as_query[start : start + _BATCH] for start in range(0, len(queries), _BATCH))
@@ -83,7 +84,9 @@ def beam_search(
     return np.minimum((beams & 0xFFFFFFFF) >> 1, size), np.column_stack(trail)
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """For each node, up to ``degree`` of its candidates, nearest first, skipping those that a chosen one covers.
 
     A candidate is covered if a chosen neighbour is nearer to it than the node is. When only covered ones are
