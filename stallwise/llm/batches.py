@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.components import scramble
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -22,7 +22,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def use_small_batches(spark: SparkSession) -> None:
     """Unless the user chose a size, send tasks a few megabytes at a time; Spark's default suits short rows."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -63,17 +63,32 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
             if size >= limit:
                 yield pa.concat_batches(held)
                 held, size = [], 0
-                _release_memory()
+                release_memory()
     if held:
         yield pa.concat_batches(held)
-    _release_memory()
+    release_memory()
+
+
+def arrow_function(returns: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
+    """Like ``arrow_udf``, for functions of bulky values: the memory that a batch needed is given back after it."""
+
+    def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
+        def over_batch(*columns: pa.Array) -> pa.Array:
+            result = function(*columns)
+            release_memory()
+            return result
+
+        over_batch.__name__ = function.__name__
+        return F.arrow_udf(over_batch, returns)
+
+    return decorate
 
 
 def map_texts(work: Callable[[pa.Array], pa.Array], returns: str, text: str | Column = "text") -> Column:
-    """A column computed by ``work``, which is given a few megabytes of whole texts at a time."""
+    """A column computed by ``work``, which is given about a megabyte of whole texts at a time."""
     use_small_batches(SparkSession.active())
 
-    @F.arrow_udf(returns)
+    @arrow_function(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts)])
 
@@ -132,6 +147,6 @@ def flatten_items(strings: Sequence[bytes], item_type: str) -> tuple[np.ndarray,
     return lengths // np.dtype(item_type).itemsize, np.frombuffer(b"".join(strings), item_type)
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Arrow's allocator keeps what it has freed, also while the worker lies idle between tasks."""
     pa.default_memory_pool().release_unused()

@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.batches import (
     SLICE_BYTES,
+    arrow_function,
     flatten_items,
     ids_and_texts,
     join_runs,
     offsets_of,
+    release_memory,
     shard_count,
     slices,
     split_items,
@@ -81,7 +83,7 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     """
     token_ids, token_bytes = pa.array(ranks.values(), pa.uint32()), pa.array(ranks.keys(), pa.binary())
 
-    @F.arrow_udf("binary")
+    @arrow_function("binary")
     def decode(ids: pa.Array) -> pa.Array:
         parts = []
         for rows in text_slices(ids.fill_null(b"")):
@@ -176,3 +178,4 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for docs in slices(words_per_doc + 1, SLICE_BYTES // 4):
                 ids = ids_of_word.take(word_at[starts[docs.start] : starts[docs.stop]])
                 yield pa.record_batch([doc_ids.values[docs], join_runs(ids, words_per_doc[docs])], ["doc_id", "ids"])
+            release_memory()

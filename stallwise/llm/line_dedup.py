@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import map_texts
+from stallwise.llm.batches import arrow_function, map_texts
 from stallwise.llm.documents import document_key, unused_name
 from stallwise.llm.passages import extend_echoes, find_echoes, normalised
 from stallwise.operators.frames import lookup
@@ -64,7 +64,7 @@ def remove_repeats(
     else:
         findings = passages.join(find_echoes(docs, owner, min_words), "key", "full")
 
-    @F.arrow_udf(_CUT)
+    @arrow_function(_CUT)
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = (_cut(text.as_py(), of_text.as_py(), min_words) for text, of_text in zip(texts, found))
         return pa.array(rows, _ARROW_CUT, size=len(texts))
@@ -73,7 +73,9 @@ def remove_repeats(
     key, found = unused_name(rest, "key"), unused_name(rest, "found")
     findings = findings.select(F.col("key").alias(key), F.struct("passages", "echoes").alias(found))
     marked = lookup(rest.withColumn(key, document_key()), findings, key)
-    marked = marked.withColumn(found, cut(F.make_valid_utf8(F.col("text").cast("string")), found))
+    # Otherwise a later filter on the result would be given a second evaluation of its own.
+    once = cut.asNondeterministic()
+    marked = marked.withColumn(found, once(F.make_valid_utf8(F.col("text").cast("string")), found))
     removed = F.col(found)["removed"]
     total = F.aggregate(removed, F.lit(0).cast("long"), lambda so_far, one: so_far + one["end"] - one["start"])
     columns = {"text": F.col(found)["text"], "removed": removed, "n_removed_chars": total}

@@ -38,7 +38,7 @@ from stallwise.llm.documents import unused_name
 from stallwise.llm.vocabularies import read_vocabulary
 from stallwise.session import materialize
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 5 << 20
 _CACHED_BYTES = 48 << 20
 _BINS_PER_GROUP = 1 << 36
 

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import map_texts, offsets_of, whole_text
+from stallwise.llm.batches import arrow_function, map_texts, offsets_of, whole_text
 from stallwise.llm.documents import document_key, having_ids
 from stallwise.operators.components import scramble
 from stallwise.operators.frames import lookup
@@ -64,8 +64,8 @@ def extend_echoes(text: str, echoes: Iterable[dict], min_words: int) -> Iterator
     """Offsets of the stretches around the anchors that repeat ``min_words`` or more, with the white space after."""
     hashes, starts = _word_hashes(text), [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
     for echo in echoes:
-        first = echo["word"] - _agreement(hashes[: echo["word"]][::-1], echo["before"][::-1])
-        end = echo["word"] + _agreement(hashes[echo["word"] :], echo["onward"])
+        word, (before, onward) = echo["word"], (np.frombuffer(echo[side], "<u4") for side in ("before", "onward"))
+        first, end = word - _agreement(hashes[:word][::-1], before[::-1]), word + _agreement(hashes[word:], onward)
         if end - first >= min_words:
             yield starts[first], starts[end]
 
@@ -73,15 +73,14 @@ def extend_echoes(text: str, echoes: Iterable[dict], min_words: int) -> Iterator
 def _with_surroundings(docs: DataFrame, sources: DataFrame, min_words: int) -> DataFrame:
     """Per anchor, the hashes of the words ``before`` its earliest occurrence and from there ``onward``."""
 
-    @F.arrow_udf("array<struct<digest: long, before: array<int>, onward: array<int>>>")
+    @arrow_function("array<struct<digest: long, before: binary, onward: binary>>")
     def surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        def around(hashes: np.ndarray, digest: int, word: int) -> tuple[int, np.ndarray, np.ndarray]:
-            return digest, hashes[max(0, word - min_words) : word], hashes[word : word + min_words]
+        def around(hashes: np.ndarray, digest: int, word: int) -> tuple[int, bytes, bytes]:
+            return digest, hashes[max(0, word - min_words) : word].tobytes(), hashes[word : word + min_words].tobytes()
 
         hashed = map(_word_hashes, texts.to_pylist())
         found = [[around(hashes, **one) for one in anchors] for hashes, anchors in zip(hashed, wanted.to_pylist())]
-        words = pa.list_(pa.int32())
-        return pa.array(found, pa.list_(pa.struct({"digest": pa.int64(), "before": words, "onward": words})))
+        return pa.array(found, pa.list_(pa.struct({"digest": "int64", "before": "binary", "onward": "binary"})))
 
     wanted = sources.groupBy("key").agg(F.collect_list(F.struct("digest", "word")).alias("wanted"))
     keyed = docs.select(document_key().alias("key"), whole_text().alias("text")).withColumn("doc_id", F.col("key.id"))
@@ -92,7 +91,7 @@ def _with_surroundings(docs: DataFrame, sources: DataFrame, min_words: int) -> D
 
 def _word_hashes(text: str) -> np.ndarray:
     words = normalised("\n".join(text.split())).encode().splitlines()
-    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)).view(np.int32)
+    return np.fromiter(map(zlib.crc32, words), "<u4", len(words))
 
 
 def _winnow(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +106,8 @@ def _winnow(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]
     return digests[places], places
 
 
-def _agreement(own: np.ndarray, other: list[int]) -> int:
+def _agreement(own: np.ndarray, other: np.ndarray) -> int:
     """How many leading words are the same."""
     length = min(len(own), len(other))
-    return int(np.append(own[:length] != other[:length], True).argmax())
+    differing = (own[:length] != other[:length]).nonzero()[0]
+    return int(differing[0]) if len(differing) else length

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.adam import minimise
-from stallwise.llm.batches import map_texts, offsets_of, places_in_runs, slices
+from stallwise.llm.batches import map_texts, offsets_of, places_in_runs, release_memory, slices
 from stallwise.llm.binary_crf import forward_backward
 from stallwise.llm.documents import having_ids, lowest_draws, training_sample, unused_name
 from stallwise.llm.spans import ARROW_SPANS, SPANS, Span
@@ -29,6 +29,7 @@ _AFFIXES = ((0, 4), (0, 5), (0, 6), (-4, None))
 _NOISE_FLOOR = 0.1
 _TOKENS_PER_STEP = 40_000
 _MIN_SUPPORT = 3
+_SHINGLE_WEIGHTS = scramble(np.arange(1, 6))
 
 
 @dataclass(frozen=True)
@@ -85,10 +86,10 @@ class ToxicityTagger:
 
     def feature_ids(self, tokens: Tokens) -> np.ndarray:
         firsts = 1 + offsets_of([len(known) for known in self.features])
-        rows = []
-        for (values, value_at), known, first in zip(tokens.templates(), self.features, firsts):
-            rows.append(np.append(pc.add(pc.index_in(values, known), first).fill_null(0).to_numpy(), 0)[value_at])
-        return np.array(rows, np.int32)
+        ids = np.empty((len(self.features), len(tokens.word_at)), np.int32)
+        for row, (values, value_at), known, first in zip(ids, tokens.templates(), self.features, firsts):
+            row[:] = np.append(pc.add(pc.index_in(values, known), first).fill_null(0).to_numpy(), 0)[value_at]
+        return ids
 
     def infer(self, feature_ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return forward_backward(self.weights[feature_ids].sum(axis=0) + self.bias, opens, self.transitions)
@@ -175,7 +176,9 @@ def learn_from_documents(
     unlike = _unlike_earlier(Tokens.of(sample["text"].combine_chunks()))
     sample = sample.take(np.random.default_rng(0).permutation(np.flatnonzero(unlike)))
     tokens, toxic_texts = Tokens.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
+    release_memory()
     tags = blame_tokens(tokens, toxic_texts)
+    release_memory()
     tagger = train_tagger(tokens, tags)
     return calibrate(tagger, tokens, toxic_texts) if tags.any() else tagger
 
@@ -245,13 +248,10 @@ def _unlike_earlier(tokens: Tokens, sketch_size: int = 8) -> np.ndarray:
 
     Many variants of one toxic text would otherwise make each of its words look like a marker.
     """
-    shingles = np.zeros(len(tokens.word_at), np.uint64)
-    places = places_in_runs(tokens.lengths)
-    for back in range(5):
-        shingles = scramble(shingles + np.where(places >= back, np.roll(tokens.word_at, back) + 1, 0).astype(np.uint64))
     seen, unlike = set(), []
-    for of_text in np.split(shingles, offsets_of(tokens.lengths)[1:])[:-1]:
-        sketch = set(np.sort(of_text)[:sketch_size].tolist())
+    for words in np.split(tokens.word_at, offsets_of(tokens.lengths)[1:])[:-1]:
+        shingles = np.convolve(scramble(words + 1), _SHINGLE_WEIGHTS) if len(words) else words
+        sketch = set(np.sort(shingles)[:sketch_size].tolist())
         unlike.append(2 * len(sketch & seen) < len(sketch))
         seen |= sketch
     return np.array(unlike, bool)
