@@ -142,6 +142,6 @@ def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Items must sort by their key."""
 
     def among(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, at: key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        return F.filter(ordered, lambda one, at: key(one).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
 
     return _let(F.sort_array(items), among)

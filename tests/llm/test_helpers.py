@@ -51,7 +51,8 @@ def test_a_sample_keeps_both_bounds_and_ignores_copies_and_partitioning(spark):
 
 
 def test_ids_too_many_to_broadcast_select_the_same_documents(spark, monkeypatch):
-    docs, ids = documents(spark, [(n, "a") for n in (1, 2, 2, 3, None)]), documents(spark, [(2, ""), (2, ""), (None, "")])
+    docs = documents(spark, [(n, "a") for n in (1, 2, 2, 3, None)])
+    ids = documents(spark, [(2, ""), (2, ""), (None, "")])
     for limit in (100, 1):
         monkeypatch.setattr(document_helpers, "MAX_BROADCAST_IDS", limit)
         assert values(having_ids(docs, ids), "doc_id") == [2, 2]

@@ -58,7 +58,8 @@ def assert_scores(scored, rows, target, size=250_000, discount=1.0):
 def test_the_dictionary_model_is_a_distribution():
     model = KneserNey([prose(1), prose(2)], set(words_in(prose(1))), 0.75)
     for context in (BOUNDARY, UNKNOWN, "never seen"):
-        assert sum(model.probability(context, word) for word in (*model.vocabulary, BOUNDARY, UNKNOWN)) == pytest.approx(1)
+        chances = [model.probability(context, word) for word in (*model.vocabulary, BOUNDARY, UNKNOWN)]
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_scores_are_exact_over_many_shards_a_hot_bigram_and_odd_rows(spark):

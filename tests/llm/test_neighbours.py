@@ -80,6 +80,7 @@ def test_empty_tables_give_no_neighbours(spark):
 
 def test_the_report_finds_the_neighbours_of_every_twentieth_embedding(spark, sample):
     table = pq.read_table(f"{sample}/embeddings.parquet").sort_by("vec_id")
-    expected = {(query, other): score for query, _, other, score in rank_plainly(np.array(table["embedding"].to_pylist()))}
+    points = np.array(table["embedding"].to_pylist())
+    expected = {(query, other): score for query, _, other, score in rank_plainly(points)}
     found = {(query, other): score for query, _, other, score in values(find_neighbours(spark, sample))}
     assert len(found) == len(expected) and len(found.items() & expected.items()) >= 0.99 * len(expected)

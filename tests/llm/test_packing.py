@@ -41,7 +41,8 @@ def count_valid_sequences(placed: list[dict], capacity: int) -> int:
 
 
 def pieces_of(spark, rows):
-    return spark.createDataFrame([(doc_id, 0, length) for doc_id, length in rows], "doc_id long, piece int, length long")
+    pieces = [(doc_id, 0, length) for doc_id, length in rows]
+    return spark.createDataFrame(pieces, "doc_id long, piece int, length long")
 
 
 @pytest.mark.parametrize(("name", "by_words"), [(PACKING_TOKENIZER, True), ("byte_bpe_50k.json", False)])
@@ -75,12 +76,16 @@ def test_merging_underfull_bins_makes_up_for_tiny_groups(spark):
     assert bag(pack_pieces(pieces_of(spark, rows[::-1]).repartition(5), 100, 0.97, 12)) == bag(packed)
 
 
-@pytest.mark.parametrize("rows", [[], [(None, 30)] * 200, [(n, 51) for n in range(60)]], ids=["none", "copies", "unmergeable"])
-def test_degenerate_inputs_are_packed_whole(spark, rows):
+@pytest.mark.parametrize(
+    ("rows", "sequences"),
+    [([], 0), ([(None, 30)] * 200, 67), ([(n, 51) for n in range(60)], 60)],
+    ids=["none", "copies", "unmergeable"],
+)
+def test_degenerate_inputs_are_packed_whole(spark, rows, sequences):
     pieces = pieces_of(spark, rows).selectExpr("*", "1 AS offset", "2 AS fill", "3 AS group", "4 AS bin", "5 AS move")
     packed = pack_pieces(pieces, 100, group_items=10)
     assert bag(packed, "doc_id", "length", "fill", "group", "bin", "move") == Counter((*r, 2, 3, 4, 5) for r in rows)
-    assert count_valid_sequences(records(packed), 100) == (rows and math.ceil(len(rows) / (100 // rows[0][1])) or 0)
+    assert count_valid_sequences(records(packed), 100) == sequences
 
 
 def test_a_piece_longer_than_a_sequence_is_refused(spark):

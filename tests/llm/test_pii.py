@@ -81,7 +81,7 @@ def path_scores(network: BiLstmCrf, window: np.ndarray) -> dict[tuple, float]:
 
 
 def test_patterns_equal_plain_searches_on_tangled_texts():
-    parts = ["a", "b.c", "@", "@d.e", "_", ".", ".", "-", " ", "+1", "(", "0", "25", "256", "1.2.3", "4111 1111", "é", "٣"]
+    parts = "a|b.c|@|@d.e|_|.|.|-| |+1|(|0|25|256|1.2.3|4111 1111|é|٣".split("|")
     dice, kinds = random.Random(7), set()
     for _ in range(3000):
         text = "".join(dice.choices(parts, k=40))

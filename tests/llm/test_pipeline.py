@@ -27,7 +27,8 @@ PLANTED = [
 
 
 def corpus(spark, folder, rows):
-    docs = documents(spark, rows, ["toxicity", "removed", "row", "key"]).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = documents(spark, rows, ["toxicity", "removed", "row", "key"])
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = docs.where("doc_id BETWEEN 110 AND 220").selectExpr("doc_id", "int(doc_id >= 200) AS toxic")
     labels.write.parquet(f"{folder}/labels.parquet")

@@ -35,8 +35,8 @@ def in_digits(number: int, alphabet: str, width: int) -> str:
 
 
 def test_the_prefilter_loses_nothing_on_tangled_and_odd_texts(spark):
-    parts = "token PassWord passwd secreT api_key APIKEY AKIA akia = : ' \" 0123abcd deadBEEF ffffffffff ZZZZZZZ é 🙂 ſecret"
-    dice, parts = random.Random(1), [*parts.split(), " ", "=", "\n"]
+    parts = "token PassWord passwd secreT api_key APIKEY AKIA akia = : ' \" 0123abcd deadBEEF ffffffffff ZZZZZZZ"
+    dice, parts = random.Random(1), [*parts.split(), "é", "🙂", "ſecret", " ", "=", "\n"]
     rows = [(n, "".join(dice.choices(parts, k=60))) for n in range(1500)] + ODD_ROWS + [(0, "a" * 100_000)]
     expected = Counter((doc_id, search_everywhere(text)) for doc_id, text in rows)
     assert bag(find_secrets(documents(spark, rows, ["spans"]), GENERIC_RULES), "doc_id", "spans") == expected
