@@ -24,7 +24,7 @@ from stallwise.llm.batches import map_texts, offsets_of
 from stallwise.llm.bilstm_crf import BiLstmCrf
 from stallwise.llm.documents import training_sample, unused_name
 from stallwise.llm.pii_rules import match_rules
-from stallwise.llm.spans import ARROW_SPANS, SPANS, Span, replace_spans
+from stallwise.llm.spans import ARROW_SPANS, SPANS, Span, redact
 
 # A window is its core, whose tags count, with a margin of context on either side.
 CORE, MARGIN = 256, 32
@@ -112,7 +112,7 @@ def fit_tagger(texts: list[str], marked: list[list[Span]], hidden: int, steps: i
 
     def gradients(_: int) -> list[np.ndarray]:
         quarter = _CROPS_PER_STEP // 4
-        around = [random.choice(middles, 2 * quarter), random.choice(unusual, quarter), random.choice(len(tags), quarter)]
+        around = [random.choice(places, quarter) for places in (middles, middles, unusual, len(tags))]
         first = np.concatenate(around) - _CROP // 2 + random.integers(-_CROP // 5, _CROP // 5, _CROPS_PER_STEP)
         places = np.clip(first, 0, len(tags) - _CROP) + np.arange(_CROP)[:, None]
         raw = network.gradients(symbols[places], tags[places])
@@ -128,25 +128,25 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     The tagger adds the spans that overlap none of the patterns'. Null and empty texts have none.
     """
+
+    def find(texts: pa.Array) -> pa.StructArray:
+        columns = [pa.array(spans, ARROW_SPANS) for spans in _find(texts.to_pylist(), tagger)]
+        return pa.StructArray.from_arrays(columns, ["rule_spans", "spans"])
+
     found = unused_name(docs, "found")
     columns = {name: F.col(found)[name] for name in ("rule_spans", "spans")}
-    return docs.withColumn(found, _found(tagger)).withColumns(columns).drop(found)
+    return docs.withColumn(found, map_texts(find, _FOUND)).withColumns(columns).drop(found)
 
 
 def redact_pii(docs: DataFrame, tagger: PiiTagger, placeholder: str = "[PERSONAL]") -> DataFrame:
     """Every row with the personal data in its ``text`` replaced. A null text stays null."""
-    return docs.withColumn("text", replace_spans(F.col("text"), _found(tagger)["spans"], placeholder))
+    return redact(docs, lambda texts: _find(texts, tagger)[1], placeholder)
 
 
-def _found(tagger: PiiTagger) -> Column:
-    def find(batch: pa.Array) -> pa.StructArray:
-        texts = batch.to_pylist()
-        matched = [match_rules(text) for text in texts]
-        both = map(_add_spans, texts, matched, tagger.tag(texts))
-        columns = [pa.array(spans, ARROW_SPANS) for spans in (matched, both)]
-        return pa.StructArray.from_arrays(columns, ["rule_spans", "spans"])
-
-    return map_texts(find, _FOUND)
+def _find(texts: list[str], tagger: PiiTagger) -> tuple[list[list[Span]], list[list[Span]]]:
+    """The patterns' spans of each text, and all its spans."""
+    matched = [match_rules(text) for text in texts]
+    return matched, list(map(_add_spans, texts, matched, tagger.tag(texts)))
 
 
 def _add_spans(text: str, matched: list[Span], tagged: Iterable[Span]) -> list[Span]:

@@ -17,10 +17,9 @@ from dataclasses import dataclass
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stallwise.llm.batches import map_texts
-from stallwise.llm.spans import ARROW_SPANS, SPANS, Span, replace_spans
+from stallwise.llm.spans import ARROW_SPANS, SPANS, Span, redact
 
 # The digits of the encodings that checksummed tokens use, and the generator of the Bech32 checksum.
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -139,4 +138,4 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[SECRET]", rules: Sequence[Rule] = RULES) -> DataFrame:
     """Every row with the secrets in its ``text`` replaced. A null text stays null."""
-    return docs.withColumn("text", replace_spans(F.col("text"), secret_spans("text", rules), placeholder))
+    return redact(docs, lambda texts: map(_Scanner(rules).scan, texts), placeholder)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import text_slices
+from stallwise.llm.batches import map_texts
 
 Span = tuple[str, int, int]
 
@@ -16,27 +16,22 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def replace_spans(text: Column, spans: Column, placeholder: str) -> Column:
-    """The text with each span, or group of overlapping spans, replaced. Spans must be in order of ``start``.
+def redact(docs: DataFrame, find: Callable[[list[str]], Iterable[list[Span]]], placeholder: str) -> DataFrame:
+    """Replace each span, or group of overlapping spans, in ``text``. A null text stays null.
 
-    A null text stays null, and null spans are none.
+    ``find`` gives the spans of each of some texts, in order of their start.
     """
 
-    @F.arrow_udf("string")
-    def replaced(texts: pa.Array, marked: pa.Array) -> pa.Array:
-        parts = []
-        for rows in text_slices(texts.fill_null("")):
-            pairs = zip(texts[rows].to_pylist(), marked[rows].to_pylist())
-            parts.append(pa.array([one and _replace(one, found or (), placeholder) for one, found in pairs], "string"))
-        return pa.concat_arrays(parts)
+    def replaced(text: str, spans: list[Span]) -> str:
+        parts, done = [], 0
+        for _, start, end in spans:
+            if start >= done:
+                parts += [text[done:start], placeholder]
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
 
-    return replaced(F.make_valid_utf8(text.cast("string")), spans)
+    def redacted(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        return pa.array(map(replaced, texts, find(texts)), pa.string())
 
-
-def _replace(text: str, spans: Iterable[dict], placeholder: str) -> str:
-    parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], placeholder]
-        done = max(done, span["end"])
-    return "".join([*parts, text[done:]])
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), map_texts(redacted, "string")))
