@@ -69,9 +69,10 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> Timeline:
         """Materialize ``rows`` if need be, and cut the keys that are too large. Without keys, all rows form one."""
-        saved = derive(rows if is_plain_scan(rows) else materialize(rows), **{SLICE: "0"})
+        saved = rows if is_plain_scan(rows) else materialize(rows)
         count = saved.count()
-        whole = cls(saved, tuple(keys), tuple(order), count)
+        # Unlike a constant, a generated slice number is not optimised out of the windows.
+        whole = cls(derive(saved, **{SLICE: "explode(array(0))"}), tuple(keys), tuple(order), count)
         size = slice_rows(rows.sparkSession)
         if not keys:
             per_core = count // rows.sparkSession.sparkContext.defaultParallelism
