@@ -17,11 +17,9 @@ def document_key() -> Column:
     Keys sort by id, with null ids last.
     """
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        doc_id.isNull().alias("unnamed"),
-        F.coalesce(doc_id, F.lit(0)).alias("id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    )
+    key = F.struct(doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64(whole_text()))
+    # With the nullable fields of a key read from Parquet, joins need no cast and their partitioning is reused.
+    return key.cast("struct<unnamed: boolean, id: long, text_hash: long>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

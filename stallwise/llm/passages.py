@@ -46,11 +46,13 @@ def find_echoes(docs: DataFrame, owner: Column, min_words: int) -> DataFrame:
     anchors = materialize(listed.select("owner", F.inline_outer("anchors")).where("digest IS NOT NULL"))
     repeated = anchors.groupBy("digest").count().where("count > 1")
     shared = materialize(lookup(anchors, repeated, "digest", "left_semi"))
+    in_several_texts = F.min("owner.key.text_hash") != F.max("owner.key.text_hash")
     sources = materialize(
         shared.groupBy("digest")
-        .agg(F.min(F.struct("owner", "word")).alias("first"), F.expr("count(DISTINCT owner.key.text_hash) AS texts"))
-        .where("texts > 1")
-        .select("digest", "first.owner.key", "first.word")
+        .agg(F.min(F.struct("owner", "word")).alias("first"), in_several_texts.alias("is_echoed"))
+        .where("is_echoed")
+        .groupBy("first.owner.key")
+        .agg(F.collect_list(F.struct("digest", "first.word")).alias("wanted"))
     )
     echoes = lookup(shared, _with_surroundings(docs, sources, min_words), "digest", "inner")
     return (
@@ -82,10 +84,9 @@ def _with_surroundings(docs: DataFrame, sources: DataFrame, min_words: int) -> D
         found = [[around(hashes, **one) for one in anchors] for hashes, anchors in zip(hashed, wanted.to_pylist())]
         return pa.array(found, pa.list_(pa.struct({"digest": "int64", "before": "binary", "onward": "binary"})))
 
-    wanted = sources.groupBy("key").agg(F.collect_list(F.struct("digest", "word")).alias("wanted"))
     keyed = docs.select(document_key().alias("key"), whole_text().alias("text")).withColumn("doc_id", F.col("key.id"))
-    texts = having_ids(keyed, wanted.selectExpr("key.id AS doc_id")).dropDuplicates(["key"])
-    found = texts.join(wanted, "key").select("key", surroundings("text", "wanted").alias("found"))
+    texts = having_ids(keyed, sources.selectExpr("key.id AS doc_id")).dropDuplicates(["key"])
+    found = texts.join(sources, "key").select("key", surroundings("text", "wanted").alias("found"))
     return found.select(F.col("key.text_hash").alias("source_hash"), F.inline_outer("found"))
 
 
