@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     _, leaders = _groups(docs, shingle_words, max_distance)
     key = unused_name(docs, "key")
     kept = leaders.where("first = leader").select(F.col("leader").alias(key))
-    return docs.withColumn(key, document_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    return docs.withColumn(key, document_key()).join(kept, key).dropDuplicates([key]).drop(key)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
@@ -70,9 +70,10 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Dat
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
 
-    members = materialize(docs.select(document_key().alias("key"), map_texts(fingerprints, "long").alias("fingerprint")))
+    members = docs.select(document_key().alias("key"), map_texts(fingerprints, "long").alias("fingerprint"))
+    members = materialize(members)
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("key").alias("first")))
-    links = link_fingerprints(distinct, plan_partitions(distinct, max_distance), max_distance)
+    links = materialize(link_fingerprints(distinct, plan_partitions(distinct, max_distance), max_distance))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = distinct.join(roots, "fingerprint")
     leaders = lookup(roots, linked.groupBy("root").agg(F.min("first").alias("leader")), "root")
