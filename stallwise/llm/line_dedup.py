@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.batches import arrow_function, map_texts
 from stallwise.llm.documents import document_key, unused_name
-from stallwise.llm.passages import extend_echoes, find_echoes, normalised
-from stallwise.operators.frames import lookup
+from stallwise.llm.passages import find_echoes, locate_echoes, normalised
+from stallwise.operators.frames import lookup, summarize
 from stallwise.session import materialize, split_skewed_joins
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n(?:[^\S\n]*+\n)++"}
@@ -42,8 +42,8 @@ def remove_repeats(
     repeats form a passage, which goes with its closing separator if it has ``min_chars`` normalised characters;
     shorter ones repeat by chance and stay. Blank units never count as repeats.
 
-    Unless ``min_words`` is None, so many consecutive words also go wherever they stand, if a different, earlier text
-    has them. They can be missed only if a still earlier text has a third of them but not all.
+    Unless ``min_words`` is None, so many consecutive words also go wherever they stand, if an earlier document has
+    them. The result is that of comparing all such windows.
 
     ``removed`` lists the passages' ``start`` and ``end`` in the original text, and ``n_removed_chars`` their total.
     A null text stays null, and a text can become empty. Rows equal in id and text are one document and get the
@@ -55,9 +55,9 @@ def remove_repeats(
     keyed = docs.select(owner.alias("owner"), _units(unit).alias("units"))
     units = materialize(keyed.select("owner", F.inline_outer("units")).where("digest IS NOT NULL"))
 
-    occurrence = F.struct("owner", "start")
-    earliest = units.groupBy("digest").agg(F.min(occurrence).alias("earliest"), F.count("*").alias("uses"))
-    repeats = lookup(units, earliest.where("uses > 1"), "digest", "inner").where(occurrence != F.col("earliest"))
+    earliest = summarize(units, "digest", earliest="min(struct(owner, start))", uses="count(*)").where("uses > 1")
+    is_later = "owner.key <> earliest.owner.key OR start <> earliest.start"
+    repeats = lookup(units, earliest, "digest", "inner").where(is_later)
     passages = _passages(repeats.select("owner.key", "start", "end", "chars", "after").distinct(), min_chars)
     if min_words is None:
         findings = passages.withColumn("echoes", F.lit(None).cast("array<int>"))
@@ -66,7 +66,7 @@ def remove_repeats(
 
     @arrow_function(_CUT)
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        rows = (_cut(text.as_py(), of_text.as_py(), min_words) for text, of_text in zip(texts, found))
+        rows = (_cut(text.as_py(), of_text.as_py()) for text, of_text in zip(texts, found))
         return pa.array(rows, _ARROW_CUT, size=len(texts))
 
     rest = docs.drop("removed", "n_removed_chars")
@@ -82,12 +82,12 @@ def remove_repeats(
     return marked.withColumns(columns).drop(key, found)
 
 
-def _cut(text: str | None, found: dict | None, min_words: int | None) -> tuple[str | None, list[tuple[int, int]]]:
+def _cut(text: str | None, found: dict | None) -> tuple[str | None, list[tuple[int, int]]]:
     """The text without what was found in it, and the offsets of that, with overlaps merged."""
     if found is None:
         return text, []
     ranges = [(passage["start"], passage["end"]) for passage in found["passages"] or ()]
-    ranges += extend_echoes(text, found["echoes"], min_words) if found["echoes"] else ()
+    ranges += locate_echoes(text, found["echoes"]) if found["echoes"] else ()
     removed: list[tuple[int, int]] = []
     for start, end in sorted(ranges):
         if removed and start <= removed[-1][1]:

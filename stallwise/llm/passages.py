@@ -1,8 +1,12 @@
-"""Finding long repeated passages that begin or end in the middle of a line.
+"""Finding every long window of words that an earlier document has, wherever in a line it begins or ends.
 
-Hashing every window of words would shuffle a row per word. Only *anchors* are hashed instead: short windows that
-winnowing (Schleimer et al., 2003) picks by their content, so that two copies of a passage share at least one.
-Each later occurrence of an anchor gets the words around the earliest one, and is extended as far as the two agree.
+Grouping the digests of all windows would shuffle a row per word. Winnowing (Schleimer et al., 2003) instead gives each
+window an *anchor*, a short part of it that its content picks, so equal windows have equal anchors. Consecutive windows
+with one anchor form a *stretch*, and a row per stretch settles nearly all of them:
+
+- A stretch whose anchor occurs nowhere else has no repeated window.
+- A stretch that an earlier document has word for word has only repeated windows.
+- Only where different stretches share an anchor, as at the ends of a quotation, are their windows grouped one by one.
 """
 
 from __future__ import annotations
@@ -10,21 +14,24 @@ from __future__ import annotations
 import re
 import unicodedata
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import arrow_function, map_texts, offsets_of, whole_text
+from stallwise.llm.batches import arrow_function, map_texts, offsets_of, places_in_runs, whole_text
 from stallwise.llm.documents import document_key, having_ids
 from stallwise.operators.components import scramble
 from stallwise.operators.frames import lookup
 from stallwise.session import materialize
 
-_ANCHORS = "array<struct<digest: long, word: int>>"
+_STRETCHES = "array<struct<anchor: long, digest: long, first: int, end: int>>"
+_WINDOWS = "array<struct<digest: long, first: int>>"
+_WINDOWS_AT_ONCE = 1 << 16
 
 
 def normalised(text: str) -> str:
@@ -32,62 +39,81 @@ def normalised(text: str) -> str:
 
 
 def find_echoes(docs: DataFrame, owner: Column, min_words: int) -> DataFrame:
-    """Per document ``key``, the anchors that another text has first, as ``echoes`` for ``extend_echoes``.
+    """Per document ``key``, its ``echoes``: ranges of words that cover just the windows which an earlier one has.
 
-    ``owner`` orders the documents, and has their key as its field ``key``.
+    ``owner`` orders the documents, and has their key as its field ``key``. Ranges run from ``first`` to before ``end``.
     """
-
-    def anchors_of(texts: pa.Array) -> pa.Array:
-        digests, places = zip(*(_winnow(_word_hashes(text), min_words) for text in texts.to_pylist()))
-        anchors = pa.StructArray.from_arrays([np.concatenate(digests), np.concatenate(places)], ["digest", "word"])
-        return pa.ListArray.from_arrays(pa.array(offsets_of(list(map(len, places))), pa.int32()), anchors)
-
-    listed = docs.select(owner.alias("owner"), map_texts(anchors_of, _ANCHORS).alias("anchors"))
-    anchors = materialize(listed.select("owner", F.inline_outer("anchors")).where("digest IS NOT NULL"))
-    repeated = anchors.groupBy("digest").count().where("count > 1")
-    shared = materialize(lookup(anchors, repeated, "digest", "left_semi"))
-    in_several_texts = F.min("owner.key.text_hash") != F.max("owner.key.text_hash")
-    sources = materialize(
-        shared.groupBy("digest")
-        .agg(F.min(F.struct("owner", "word")).alias("first"), in_several_texts.alias("is_echoed"))
-        .where("is_echoed")
-        .groupBy("first.owner.key")
-        .agg(F.collect_list(F.struct("digest", "first.word")).alias("wanted"))
-    )
-    echoes = lookup(shared, _with_surroundings(docs, sources, min_words), "digest", "inner")
+    sorted_out = materialize(_sort_out(_shared_stretches(docs, owner, min_words)))
+    windows = _windows_of(docs, sorted_out.where("size(doubtful) > 0"), min_words)
+    earliest = windows.groupBy("digest").agg(F.min("owner")["key"].alias("earliest"), F.count("*").alias("uses"))
+    later = lookup(windows, earliest.where("uses > 1"), "digest", "inner").where("owner.key <> earliest")
     return (
-        echoes.where("owner.key.text_hash <> source_hash")
-        .groupBy("owner.key")
-        .agg(F.collect_set(F.struct("word", "before", "onward")).alias("echoes"))
+        later.select("owner.key", "first", (F.col("first") + min_words).alias("end"))
+        .unionByName(sorted_out.select("owner.key", F.inline("repeated")))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("first", "end"))).alias("echoes"))
+        .withColumn("echoes", _merged(F.col("echoes")))
     )
 
 
-def extend_echoes(text: str, echoes: Iterable[dict], min_words: int) -> Iterator[tuple[int, int]]:
-    """Offsets of the stretches around the anchors that repeat ``min_words`` or more, with the white space after."""
-    hashes, starts = _word_hashes(text), [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
-    for echo in echoes:
-        word, (before, onward) = echo["word"], (np.frombuffer(echo[side], "<u4") for side in ("before", "onward"))
-        first, end = word - _agreement(hashes[:word][::-1], before[::-1]), word + _agreement(hashes[word:], onward)
-        if end - first >= min_words:
-            yield starts[first], starts[end]
+def locate_echoes(text: str, echoes: Iterable[dict]) -> list[tuple[int, int]]:
+    """The offsets of ranges of words, each with the white space after it."""
+    starts = [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
+    return [(starts[echo["first"]], starts[echo["end"]]) for echo in echoes]
+
 
+def _shared_stretches(docs: DataFrame, owner: Column, min_words: int) -> DataFrame:
+    """The stretches whose anchor occurs more than once."""
 
-def _with_surroundings(docs: DataFrame, sources: DataFrame, min_words: int) -> DataFrame:
-    """Per anchor, the hashes of the words ``before`` its earliest occurrence and from there ``onward``."""
+    def stretches_of(texts: pa.Array) -> pa.Array:
+        return _struct_lists([_stretches(_word_hashes(text), min_words) for text in texts.to_pylist()])
 
-    @arrow_function("array<struct<digest: long, before: binary, onward: binary>>")
-    def surroundings(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        def around(hashes: np.ndarray, digest: int, word: int) -> tuple[int, bytes, bytes]:
-            return digest, hashes[max(0, word - min_words) : word].tobytes(), hashes[word : word + min_words].tobytes()
+    listed = docs.select(owner.alias("owner"), map_texts(stretches_of, _STRETCHES).alias("stretches"))
+    stretches = materialize(listed.select("owner", F.inline_outer("stretches")).where("anchor IS NOT NULL"))
+    return materialize(lookup(stretches, stretches.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi"))
+
+
+def _sort_out(shared: DataFrame) -> DataFrame:
+    """Per ``owner``, the stretches that are ``repeated`` as a whole, and the ``doubtful`` that may be so in part."""
+    variants = materialize(shared.groupBy("anchor", "digest").agg(F.min("owner")["key"].alias("earliest")))
+    varied = variants.groupBy("anchor").agg((F.count("*") > 1).alias("is_varied"))
+    marked = lookup(shared, lookup(variants, varied, "anchor", "inner"), ["anchor", "digest"], "inner")
+    is_later, words = F.col("owner.key") != F.col("earliest"), F.struct("first", "end")
+    return (
+        marked.where(is_later | F.col("is_varied"))
+        .groupBy("owner")
+        .agg(
+            F.collect_set(F.when(is_later, words)).alias("repeated"),
+            F.collect_set(F.when(~is_later, words)).alias("doubtful"),
+        )
+    )
 
-        hashed = map(_word_hashes, texts.to_pylist())
-        found = [[around(hashes, **one) for one in anchors] for hashes, anchors in zip(hashed, wanted.to_pylist())]
-        return pa.array(found, pa.list_(pa.struct({"digest": "int64", "before": "binary", "onward": "binary"})))
+
+def _windows_of(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """The ``owner``, ``digest`` and ``first`` word of every window of the doubtful stretches."""
+
+    def of_text(text: str, stretches: list[dict]) -> dict[str, np.ndarray]:
+        firsts, ends = np.array(sorted((one["first"], one["end"]) for one in stretches)).T
+        counts = ends - firsts - min_words + 1
+        starts = (np.repeat(firsts, counts) + places_in_runs(counts)).astype(np.int32)
+        return {"digest": _digests(_word_hashes(text), starts, starts + min_words), "first": starts}
+
+    @arrow_function(_WINDOWS)
+    def windows(texts: pa.Array, doubtful: pa.Array) -> pa.Array:
+        return _struct_lists([of_text(text.as_py(), stretches.as_py()) for text, stretches in zip(texts, doubtful)])
 
     keyed = docs.select(document_key().alias("key"), whole_text().alias("text")).withColumn("doc_id", F.col("key.id"))
-    texts = having_ids(keyed, sources.selectExpr("key.id AS doc_id")).dropDuplicates(["key"])
-    found = texts.join(sources, "key").select("key", surroundings("text", "wanted").alias("found"))
-    return found.select(F.col("key.text_hash").alias("source_hash"), F.inline_outer("found"))
+    texts = having_ids(keyed, wanted.selectExpr("owner.key.id AS doc_id"))
+    asked = lookup(texts, wanted.select("owner.key", "owner", "doubtful"), "key", "inner")
+    listed = materialize(asked.select("owner", windows("text", "doubtful").alias("windows")))
+    return listed.select("owner", F.inline("windows"))
+
+
+def _merged(ranges: Column) -> Column:
+    """Join the ranges that overlap or touch. They must be sorted, and none may lie inside another."""
+    opening = F.filter(ranges, lambda one, at: F.coalesce(F.get(ranges, at - 1)["end"] < one["first"], F.lit(True)))
+    closing = F.filter(ranges, lambda one, at: F.coalesce(one["end"] < F.get(ranges, at + 1)["first"], F.lit(True)))
+    return F.zip_with(opening, closing, lambda one, last: one.withField("end", last["end"]))
 
 
 def _word_hashes(text: str) -> np.ndarray:
@@ -95,20 +121,27 @@ def _word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), "<u4", len(words))
 
 
-def _winnow(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Digest and first word of each window that has the lowest digest within some ``min_words`` words."""
-    if len(hashes) < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
-    width = 1 + min_words // 3
-    digests = np.correlate(scramble(hashes), scramble(np.arange(1, width + 1)) | np.uint64(1)).view(np.int64)
-    choices = sliding_window_view(digests, min_words - width + 1)
-    lowest = np.concatenate([choices[at : at + (1 << 16)].argmin(axis=1) for at in range(0, len(choices), 1 << 16)])
-    places = np.unique(lowest + np.arange(len(lowest))).astype(np.int32)
-    return digests[places], places
+def _stretches(hashes: np.ndarray, min_words: int) -> dict[str, np.ndarray]:
+    """A window's anchor is the first of its parts, each a third as long, that has the lowest digest."""
+    parts = places = np.empty(0, np.int64)
+    if len(hashes) >= min_words:
+        width = 1 + min_words // 3
+        parts = np.correlate(scramble(hashes), scramble(np.arange(1, width + 1)) | np.uint64(1)).view(np.int64)
+        choices = sliding_window_view(parts, min_words - width + 1)
+        blocks = (choices[at : at + _WINDOWS_AT_ONCE] for at in range(0, len(choices), _WINDOWS_AT_ONCE))
+        places = np.concatenate([block.argmin(axis=1) for block in blocks]) + np.arange(len(choices))
+    bounds = np.flatnonzero(np.diff(places, prepend=-1, append=-1)).astype(np.int32)
+    firsts, ends = bounds[:-1], bounds[1:] + (min_words - 1)
+    return {"anchor": parts[places[firsts]], "digest": _digests(hashes, firsts, ends), "first": firsts, "end": ends}
+
+
+def _digests(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    ranges = map(memoryview(hashes).__getitem__, map(slice, firsts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, ranges), np.uint64, len(firsts)).view(np.int64)
 
 
-def _agreement(own: np.ndarray, other: np.ndarray) -> int:
-    """How many leading words are the same."""
-    length = min(len(own), len(other))
-    differing = (own[:length] != other[:length]).nonzero()[0]
-    return int(differing[0]) if len(differing) else length
+def _struct_lists(lists: list[dict[str, np.ndarray]]) -> pa.ListArray:
+    """One list of structs for each set of equally long columns."""
+    fields = {name: np.concatenate([columns[name] for columns in lists]) for name in lists[0]}
+    offsets = pa.array(offsets_of([len(columns["first"]) for columns in lists]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from stallwise.llm.line_dedup import remove_repeats
@@ -20,6 +22,21 @@ def texts_after(spark, texts, **options):
     return values(remove_repeats(documents(spark, enumerate(texts)), **options).orderBy("doc_id"), "text")
 
 
+def covered(row: dict) -> set[int]:
+    return {at for cut in row["removed"] for at in range(cut["start"], cut["end"])}
+
+
+def in_repeated_windows(ranked_rows, size: int) -> dict[int, set[int]]:
+    """Per document, the offsets within windows that an earlier one has, by comparing all windows."""
+    first_holder, repeated = {}, {doc_id: set() for doc_id, _ in ranked_rows}
+    for doc_id, text in ranked_rows:
+        words, starts = text.casefold().split(), [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
+        for at in range(len(words) - size + 1):
+            if first_holder.setdefault(hash(tuple(words[at : at + size])), doc_id) != doc_id:
+                repeated[doc_id].update(range(starts[at], starts[at + size]))
+    return repeated
+
+
 def test_the_earliest_occurrence_stays_and_offsets_refer_to_the_original(spark):
     variant = " STRASSE  der ﬁne\tfooter lines\r"
     docs = documents(spark, [(2, f"🙂\n{variant}\nend"), (1, f"{FOOTER}\nmiddle\n{FOOTER}"), (None, FOOTER)])
@@ -43,6 +60,12 @@ def test_a_rank_comes_before_the_id_and_a_null_rank_last(spark):
     assert texts_after(spark, [FOOTER] * 4, rank=F.expr("array(NULL, 5, 3, 3)[doc_id]")) == ["", "", FOOTER, ""]
 
 
+def test_a_document_listed_under_two_ranks_does_not_repeat_itself(spark):
+    text = prose(0)
+    docs = spark.createDataFrame([(1, text, 2), (2, text, 1), (2, text, 3)], "doc_id long, text string, place int")
+    assert bag(remove_repeats(docs, rank=F.col("place")), "doc_id", "text") == Counter([(1, ""), (2, text), (2, text)])
+
+
 def test_a_passage_in_most_documents_survives_once_and_nothing_else_goes(spark):
     passage, own = prose(0, 60), [f"{prose(n, 24)} {n}\n" for n in range(1, 200)]
     assert texts_after(spark, [text + passage for text in own]) == [own[0] + passage, *own[1:]]
@@ -57,6 +80,24 @@ def test_a_passage_within_a_line_goes_to_the_word_from_fifty_words_on(spark):
     assert texts_after(spark, texts[:2]) == texts[:2] and texts_after(spark, texts, min_words=None) == texts
 
 
+def test_a_passage_goes_although_still_earlier_texts_hold_only_parts_of_it(spark):
+    words = prose(0, 50).split()
+    parts = [" ".join(["early", *words[:40], *["filler"] * 40]), " ".join([*["padding"] * 40, *words[10:], "late"])]
+    texts = [*parts, f"one {' '.join(words)} two", f"three {' '.join(words)} four"]
+    assert texts_after(spark, texts) == [*texts[:3], "three four"]
+
+
+@pytest.mark.parametrize("size", [1, 9, 50])
+def test_texts_spliced_from_each_other_lose_exactly_their_repeated_windows(spark, size):
+    draw, texts = random.Random(size), [prose(0, 300).split(), ["again", "and"] * 80]
+    for seed in range(1, 60):
+        quoted = [source[draw.randrange(len(source)) :][: draw.randint(5, 120)] for source in draw.choices(texts, k=4)]
+        texts.append([word for quote in quoted for word in (*quote, *prose(seed, draw.randrange(3)).split())])
+    rows = list(enumerate(map(" ".join, texts)))
+    cut = remove_repeats(documents(spark, rows), min_chars=10**6, min_words=size, rank=-F.col("doc_id"))
+    assert {row["doc_id"]: covered(row) for row in records(cut)} == in_repeated_windows(rows[::-1], size)
+
+
 def test_odd_rows_without_repeats_pass_unchanged_with_their_columns(spark):
     cut = remove_repeats(documents(spark, ODD_ROWS, ["key", "digest", "removed", "start"]))
     assert bag(cut) == Counter((*row, "extra", "extra", "extra", (), 0) for row in ODD_ROWS)
@@ -70,20 +111,11 @@ def test_removing_whole_lines_matches_plain_sql(spark, sample, sample_sql):
 
 
 def test_the_report_removes_what_comparing_all_lines_and_windows_would(spark, sample, sample_rows, sample_sql):
-    def covered(row: dict) -> set[int]:
-        return {at for cut in row["removed"] for at in range(cut["start"], cut["end"])}
-
     by_lines = {row["doc_id"]: covered(row) for row in sample_sql(TEXTS_WITHOUT_REPEATED_LINES)}
+    by_windows = in_repeated_windows(sorted(sample_rows), 50)
     report = {row["doc_id"]: row for row in records(remove_repeated_lines(spark, sample))}
-    first_text, beyond_lines, missed = {}, 0, 0
-    for doc_id, text in sorted(sample_rows):
-        words, starts = text.casefold().split(), [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
-        repeated = set(by_lines[doc_id])
-        for at in range(len(words) - 49):
-            if first_text.setdefault(hash(tuple(words[at : at + 50])), text) != text:
-                repeated.update(range(starts[at], starts[at + 50]))
+    for doc_id, text in sample_rows:
         removed = covered(report[doc_id])
-        assert by_lines[doc_id] <= removed <= repeated
+        assert removed == by_lines[doc_id] | by_windows[doc_id]
         assert report[doc_id]["text"] == "".join(letter for at, letter in enumerate(text) if at not in removed)
-        beyond_lines, missed = beyond_lines + len(repeated - by_lines[doc_id]), missed + len(repeated - removed)
-    assert missed < 0.01 * beyond_lines
+    assert any(by_windows[doc_id] - by_lines[doc_id] for doc_id in report)
