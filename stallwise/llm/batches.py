@@ -148,5 +148,6 @@ def flatten_items(strings: Sequence[bytes], item_type: str) -> tuple[np.ndarray,
 
 
 def release_memory() -> None:
-    """Arrow's allocator keeps what it has freed, also while the worker lies idle between tasks."""
+    """Arrow's allocator and the system's, which numpy uses, keep what was freed, also while the worker lies idle."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
