@@ -1,4 +1,4 @@
-"""Row numbers, ranks, tiles and fresh ids over any number of rows, without a single-task sort."""
+"""Row numbers, ranks, tiles and fresh ids over any number of rows. No task sorts more than about a slice of them."""
 
 from __future__ import annotations
 

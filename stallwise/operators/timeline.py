@@ -26,7 +26,6 @@ SLICE = "_slice"
 # Beyond this many, slices grow instead. It bounds the sample, the cuts and the broadcast carries.
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
-MIN_KEYLESS_SLICE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -73,11 +72,7 @@ class Timeline:
         count = saved.count()
         # Unlike a constant, a generated slice number is not optimised out of the windows.
         whole = cls(derive(saved, **{SLICE: "explode(array(0))"}), tuple(keys), tuple(order), count)
-        size = slice_rows(rows.sparkSession)
-        if not keys:
-            per_core = count // rows.sparkSession.sparkContext.defaultParallelism
-            size = min(size, max(per_core, MIN_KEYLESS_SLICE_ROWS))
-        size = max(size, math.ceil(count / MAX_SLICES))
+        size = max(slice_rows(rows.sparkSession), math.ceil(count / MAX_SLICES))
         return whole._cut(size) if count > size else whole
 
     @property

@@ -21,7 +21,7 @@ T = TypeVar("T")
 
 SLICE_ROWS_SETTING = "spark.stallwise.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 _SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 _APPLICATION_SCRATCH: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
