@@ -3,12 +3,13 @@ Training Data", 2010).
 
 A target model and a background model share their vocabulary, order and smoothing: both are interpolated
 Kneser-Ney bigram models. Bigram counts are exact and unpruned. They grow with the corpus, so they stay in a sharded
-table and the documents' bigrams are shuffled to them; only the vocabulary and its totals are sent to every task.
+table and the documents' bigrams are shuffled to them. The vocabulary grows too: only its commonest words and their
+totals are sent to every task, and the ids and totals of the rare ones come by shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,19 +18,66 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import ids_and_texts, offsets_of, shard_count, shard_of, sum_matrices, text_blocks
+from stallwise.llm.batches import (
+    ids_and_texts,
+    offsets_of,
+    places_in_runs,
+    release_memory,
+    shard_count,
+    shard_of,
+    sum_matrices,
+    text_blocks,
+)
 from stallwise.llm.bundles import BUNDLES, gather, pack, scatter, unpack
-from stallwise.session import materialize
+from stallwise.session import materialize, scratch_space
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _TARGET, _BACKGROUND = 0, 1
-_WORD_BITS = 24
+_WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
+_LAST_ID = _WORD_MASK >> 1
 _MICRONATS = 1_000_000
 _BLOCK_BYTES = 6 << 20
 _MAX_SHARDS = 1 << 22
 
 
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The ``common`` words in order of id, and a table of ``word`` and ``id`` for the ``rare`` ones, if any."""
+
+    common: pa.Array
+    rare: DataFrame | None
+    size: int
+
+    @property
+    def first_rare(self) -> int:
+        return _FIRST_WORD + len(self.common)
+
+
+class _Bigrams:
+    """The bigrams of some texts. Those of common words are read off the texts; the others are looked up once."""
+
+    def __init__(self, texts: DataFrame, vocabulary: _Vocabulary) -> None:
+        self.texts, self.common = texts, vocabulary.common
+        self.others = None if vocabulary.rare is None else _uncommon_bigrams(texts, vocabulary)
+
+    def bundled(self, deal: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
+        """What ``deal`` makes of each block, given per token whether its ``doc_id`` is null, that id and the bigram."""
+        common, all_common = self.common, self.others is None
+
+        def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches, _BLOCK_BYTES):
+                yield deal(*_common_records(block, common, all_common))
+
+        def of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (deal(*unpack(payload.as_py())) for payload in batch["payload"])
+                release_memory()
+
+        bundles = self.texts.mapInArrow(of_texts, BUNDLES)
+        return bundles if all_common else bundles.union(self.others.mapInArrow(of_others, BUNDLES))
+
+
 @dataclass(frozen=True)
 class _Smoothing:
     """What a Kneser-Ney model needs to know of each word, besides the count of the bigram in question."""
@@ -40,14 +88,15 @@ class _Smoothing:
     continuation: np.ndarray
 
     @classmethod
-    def of(cls, discount: float, uses: np.ndarray, followers: np.ndarray, predecessors: np.ndarray) -> _Smoothing:
+    def of(cls, discount: float, weight: int, totals: np.ndarray) -> _Smoothing:
+        """For the words in ``totals``. ``weight`` is the sum of predecessors plus one over the whole vocabulary."""
+        uses, followers, predecessors = totals.T
         per_count = 1 / np.maximum(uses, 1)
         backoff = np.where(uses > 0, discount * followers * per_count, 1.0)
-        return cls(discount, per_count, backoff, (predecessors + 1) / (predecessors + 1).sum())
+        return cls(discount, per_count, backoff, (predecessors + 1) / weight)
 
-    def loss(self, bigrams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def loss(self, context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """In whole millionths of a nat, so that sums do not depend on their order."""
-        context, word = bigrams >> _WORD_BITS, bigrams & _WORD_MASK
         seen = np.maximum(counts - self.discount, 0) * self.per_count[context]
         return np.rint(-_MICRONATS * np.log(seen + self.backoff[context] * self.continuation[word])).astype(np.int64)
 
@@ -55,52 +104,60 @@ class _Smoothing:
 def cross_entropy_difference(
     docs: DataFrame,
     target: DataFrame,
-    max_vocabulary: int = 250_000,
+    max_vocabulary: int | None = None,
     min_count: int = 2,
     discount: float = 1.0,
     shard_tokens: int = 1_500_000,
+    common_words: int = 250_000,
 ) -> DataFrame:
     """Score all of ``docs`` under a model of all ``target`` texts and one of all ``docs``.
 
-    Tokens are lower-cased words between white space, and an end mark. The vocabulary is the ``max_vocabulary``
-    commonest words (ties in byte order) among those that the target has ``min_count`` times; all others are one
-    unknown word. The default ``discount`` gives nothing for a bigram seen once, so a document earns little from
-    being part of the counts itself.
+    Tokens are lower-cased words between white space, and an end mark. The vocabulary is every word that the target
+    has ``min_count`` times, unless the caller asks for just the ``max_vocabulary`` commonest (ties in byte order); all
+    others are one unknown word. ``common_words`` of them are sent to every task, which has no effect on the result.
+    The default ``discount`` gives nothing for a bigram seen once, so a document earns little from being part of the
+    counts itself.
 
     Returns one row per ``doc_id``: ``n_tokens``, the mean losses ``target_loss`` and ``background_loss`` in nats,
     and ``score``, their difference. Lower is more like the target. Rows that share an id, null included, are scored
     as one document. A null or empty text is just the end mark. An empty target gives a uniform model.
     """
-    if not 0 < discount <= 1 or not 0 <= max_vocabulary <= _WORD_MASK - _FIRST_WORD:
-        raise ValueError("discount must be above 0 and at most 1, and the vocabulary must fit 24 bits")
+    if not 0 < discount <= 1 or min(max_vocabulary or 0, common_words) < 0:
+        raise ValueError("discount must be above 0 and at most 1, and numbers of words cannot be negative")
     docs = ids_and_texts(docs)
     target = ids_and_texts(target.withColumn("doc_id", F.lit(None)))
-    vocabulary = _vocabulary(target, max_vocabulary, min_count)
     shards = shard_count(docs.union(target), 6 * shard_tokens, _MAX_SHARDS)
-    counts = materialize(_count_bigrams(target, docs, vocabulary, shards))
-    totals = _word_totals(counts, _FIRST_WORD + len(vocabulary))
-    models = [_Smoothing.of(discount, *of_model.T) for of_model in np.hsplit(totals, 2)]
+    vocabulary = _vocabulary(target, max_vocabulary, min_count, common_words, shards)
+    of_docs, first_rare = _Bigrams(docs, vocabulary), vocabulary.first_rare
+    counts = materialize(_count_bigrams(_Bigrams(target, vocabulary), of_docs, shards))
+    common_totals = _common_totals(counts, first_rare)
+    distinct = counts.agg(F.sum("in_target"), F.sum("in_background")).first()
+    weights = [(of_model or 0) + _FIRST_WORD + vocabulary.size for of_model in distinct]
 
     # A shard with a very common bigram gets more than its share of lookups; it is served by several copies.
     copies = counts.withColumn("copies", F.greatest(F.lit(1), F.ceil(F.col("lookups") / shard_tokens)))
     served = copies.select(
         F.explode(F.sequence("shard", F.col("shard") + (F.col("copies") - 1) * shards, F.lit(shards))).alias("key"),
         "payload",
+        F.lit(True).alias("is_counts"),
     )
     copied = copies.where("copies > 1").select("shard", "copies").toArrow()
     copies_of = np.ones(shards, np.int32)
     copies_of[copied["shard"].to_numpy()] = copied["copies"].to_numpy()
+    if vocabulary.rare is not None:
+        served = served.union(_rare_totals(counts, first_rare, copies_of).withColumn("is_counts", F.lit(False)))
 
     def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(asked):
             return asked
-        (unnamed, doc_ids, bigrams), (known, *known_counts) = gather(asked), gather(shard)
+        unnamed, doc_ids, bigrams = gather(asked)
+        known, known_losses = _shard_losses(shard, common_totals, weights, discount)
         at = np.searchsorted(known, bigrams)
-        losses = [model.loss(bigrams, of_model[at]) for model, of_model in zip(models, known_counts)]
+        losses = [of_model[at] for of_model in known_losses]
         (unnamed, doc_ids), sums = _sum_runs([unnamed, doc_ids], [np.ones_like(at), *losses])
         return pa.table(scatter(shard_of(doc_ids, shards), unnamed, doc_ids, *sums))
 
-    asked = _bigrams_by_shard(docs, vocabulary, copies_of)
+    asked = _bigrams_by_shard(of_docs, copies_of)
     partial_sums = asked.groupBy("key").cogroup(served.groupBy("key")).applyInArrow(look_up, BUNDLES)
     sums = partial_sums.groupBy("key").applyInArrow(_add_up, "doc_id long, n_tokens long, target long, background long")
     scale = F.col("n_tokens") * float(_MICRONATS)
@@ -122,79 +179,196 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), np.bincount(owners, minlength=len(texts))
 
 
-def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every token with its context, as one number, and how many tokens each text has."""
-    words, lengths = _words(texts)
-    ids = pc.add(pc.index_in(words, vocabulary), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy().astype(np.int64)
-    stream = np.insert(ids, offsets_of(lengths), _BOUNDARY)
-    return stream[:-1] << _WORD_BITS | stream[1:], lengths + 1
+def _common_ids(words: pa.Array, common: pa.Array) -> np.ndarray:
+    return pc.add(pc.index_in(words, common), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy().astype(np.int64)
+
+
+def _records(block: pa.RecordBatch, lengths: np.ndarray, stream: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+    """Per chosen token: whether its ``doc_id`` is null, that id, and the token with its context as one number."""
+    unnamed = np.repeat(block["doc_id"].is_null().to_numpy(zero_copy_only=False), lengths + 1)[chosen]
+    doc_ids = np.repeat(block["doc_id"].fill_null(0).to_numpy(), lengths + 1)[chosen]
+    return [unnamed, doc_ids, (stream[:-1] << _WORD_BITS | stream[1:])[chosen]]
+
+
+def _common_records(block: pa.RecordBatch, common: pa.Array, all_common: bool) -> list[np.ndarray]:
+    """The records that need no lookup. Where the vocabulary is ``all_common``, none does."""
+    words, lengths = _words(block["text"])
+    stream = np.insert(_common_ids(words, common), offsets_of(lengths), _BOUNDARY)
+    settled = (stream != _UNKNOWN) | all_common
+    return _records(block, lengths, stream, settled[:-1] & settled[1:])
+
 
+def _halves(bigrams: np.ndarray) -> np.ndarray:
+    """A row of contexts and a row of words."""
+    return np.stack([bigrams >> _WORD_BITS, bigrams & _WORD_MASK])
 
-def _vocabulary(target: DataFrame, size: int, min_count: int) -> pa.Array:
+
+def _uncommon_bigrams(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+    """Per block, a ``payload`` of the records with a word that is rare or unknown.
+
+    A block numbers such words itself and asks for each once, so one that fills the texts makes no hot key.
+    """
+    common, first_rare = vocabulary.common, vocabulary.first_rare
+
+    def of_block(block: pa.RecordBatch) -> pa.RecordBatch:
+        words, lengths = _words(block["text"])
+        ids = _common_ids(words, common)
+        asked = words.filter(ids == _UNKNOWN).dictionary_encode()
+        ids[ids == _UNKNOWN] = first_rare + asked.indices.to_numpy()
+        stream = np.insert(ids, offsets_of(lengths), _BOUNDARY)
+        payload = pack(*_records(block, lengths, stream, np.maximum(stream[:-1], stream[1:]) >= first_rare))
+        listed = pa.ListArray.from_arrays([0, len(asked.dictionary)], asked.dictionary)
+        return pa.record_batch({"payload": [payload], "words": listed})
+
+    def set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(of_block, text_blocks(batches, _BLOCK_BYTES))
+
+    def renumber(block: pa.Table, found: pa.Table) -> pa.Table:
+        unnamed, doc_ids, bigrams = gather(block)
+        halves = _halves(bigrams)
+        ids = np.arange(halves.max(initial=0) + 1)
+        ids[first_rare:] = _UNKNOWN
+        ids[first_rare + found["place"].to_numpy()] = found["id"].to_numpy()
+        context, word = ids[halves]
+        return pa.table({"payload": [pack(unnamed, doc_ids, context << _WORD_BITS | word)]})
+
+    with scratch_space(texts.sparkSession) as keep:
+        blocks = texts.mapInArrow(set_aside, "payload binary, words array<string>")
+        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+        asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word"))
+        found = asked.join(vocabulary.rare, "word").drop("word").groupBy("asker")
+        return keep(blocks.drop("words").groupBy("block").cogroup(found).applyInArrow(renumber, "payload binary"))
+
+
+def _vocabulary(target: DataFrame, size: int | None, min_count: int, common_words: int, shards: int) -> _Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, 2 * _BLOCK_BYTES):
             yield pa.record_batch(_words(block["text"])[0].value_counts().flatten(), ["word", "uses"])
 
     counts = target.mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
     counts = materialize(counts.where(F.col("uses") >= min_count))
+    if size is not None:
+        counts = materialize(_commonest(counts, size))
+    common = _commonest(counts, common_words).toArrow()
+    words, size = common["word"].combine_chunks(), counts.count()
+    if size == len(words):
+        return _Vocabulary(words, None, size)
+
+    if len(words):
+        word, uses = words[-1].as_py(), common["uses"][-1].as_py()
+        counts = counts.where((F.col("uses") < uses) | ((F.col("uses") == uses) & (F.col("word") > word)))
+    shard = f"pmod(xxhash64(word), {shards})"
+    number = f"bigint(row_number() OVER (PARTITION BY {shard} ORDER BY word) - 1) * {shards} + {shard}"
+    rare = materialize(counts.selectExpr("word", f"{_FIRST_WORD + len(words)} + {number} AS id"))
+    if rare.agg(F.max("id")).first()[0] > _LAST_ID:
+        raise ValueError("the vocabulary must fit 31 bits")
+    return _Vocabulary(words, rare, size)
+
+
+def _commonest(counts: DataFrame, size: int) -> DataFrame:
     # Finding the count of the last word that fits first keeps every task from sending its own ``size`` commonest.
-    words_per_count, room = counts.groupBy("uses").count().orderBy(F.desc("uses")).collect(), size
-    for min_count, words in words_per_count:
+    words_per_count, room, least = counts.groupBy("uses").count().orderBy(F.desc("uses")).collect(), size, 0
+    for least, words in words_per_count:
         if (room := room - words) <= 0:
             break
-    commonest = counts.where(F.col("uses") >= min_count).orderBy(F.desc("uses"), "word").limit(size)
-    return commonest.toArrow()["word"].combine_chunks()
+    return counts.where(F.col("uses") >= least).orderBy(F.desc("uses"), "word").limit(size)
 
 
-def _count_bigrams(target: DataFrame, background: DataFrame, vocabulary: pa.Array, shards: int) -> DataFrame:
-    """One row per shard: its bigrams in order with both models' counts, and the ``lookups`` that it will get."""
+def _count_bigrams(target: _Bigrams, background: _Bigrams, shards: int) -> DataFrame:
+    """Per shard: its bigrams in order with both models' counts, how many each model has, and its ``lookups``."""
 
-    def block_counts(texts: DataFrame, model: int) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, _BLOCK_BYTES):
-                bigrams, uses = np.unique(_bigrams(block["text"], vocabulary)[0], return_counts=True)
-                of_model = [uses * (model == _TARGET), uses * (model == _BACKGROUND)]
-                yield scatter(shard_of(bigrams, shards), bigrams, *of_model)
+    def block_counts(of_texts: _Bigrams, model: int) -> DataFrame:
+        def count(_unnamed: np.ndarray, _doc_ids: np.ndarray, bigrams: np.ndarray) -> pa.RecordBatch:
+            bigrams, uses = np.unique(bigrams, return_counts=True)
+            of_model = [uses * (model == _TARGET), uses * (model == _BACKGROUND)]
+            return scatter(shard_of(bigrams, shards), bigrams, *of_model)
 
-        return texts.mapInArrow(count, BUNDLES)
+        return of_texts.bundled(count)
 
     def merge(key: tuple[pa.Scalar, ...], bundles: pa.Table) -> pa.Table:
         bigrams, *counts = gather(bundles)
         order = np.argsort(bigrams, kind="stable")
         (bigrams,), counts = _sum_runs([bigrams[order]], [of_model[order] for of_model in counts])
-        return pa.table({"shard": key, "lookups": [counts[_BACKGROUND].sum()], "payload": [pack(bigrams, *counts)]})
+        sizes = {name: [np.count_nonzero(of_model)] for name, of_model in zip(("in_target", "in_background"), counts)}
+        lookups = counts[_BACKGROUND].sum()
+        return pa.table({"shard": key, "lookups": [lookups], **sizes, "payload": [pack(bigrams, *counts)]})
 
     both = block_counts(target, _TARGET).union(block_counts(background, _BACKGROUND))
-    return both.groupBy("key").applyInArrow(merge, "shard long, lookups long, payload binary")
+    columns = "shard long, lookups long, in_target long, in_background long, payload binary"
+    return both.groupBy("key").applyInArrow(merge, columns)
+
 
+def _totals(halves: np.ndarray, of_models: list[np.ndarray], words: int) -> np.ndarray:
+    """Per word below ``words`` and model: its uses as a context, its distinct followers and distinct predecessors."""
+    context, word = np.minimum(halves, words)
+    totals = np.zeros((2, 3, words + 1), np.int64)
+    for (uses, followers, predecessors), of_model in zip(totals, of_models):
+        np.add.at(uses, context, of_model)
+        np.add.at(followers, context[of_model > 0], 1)
+        np.add.at(predecessors, word[of_model > 0], 1)
+    return totals.reshape(6, words + 1).T[:words]
 
-def _word_totals(counts: DataFrame, words: int) -> np.ndarray:
-    """Per word and model: its uses as a context, its distinct followers and its distinct predecessors."""
 
+def _common_totals(counts: DataFrame, words: int) -> np.ndarray:
     def measure(batch: pa.RecordBatch) -> np.ndarray:
-        totals = np.zeros((2, 3, words), np.int64)
-        for payload in batch["payload"]:
-            bigrams, *of_models = unpack(payload.as_py())
-            for (uses, followers, predecessors), of_model in zip(totals, of_models):
-                np.add.at(uses, bigrams >> _WORD_BITS, of_model)
-                np.add.at(followers, bigrams[of_model > 0] >> _WORD_BITS, 1)
-                np.add.at(predecessors, bigrams[of_model > 0] & _WORD_MASK, 1)
-        return totals.reshape(6, words).T
+        shards = (unpack(payload.as_py()) for payload in batch["payload"])
+        return sum(_totals(_halves(bigrams), of_models, words) for bigrams, *of_models in shards)
 
     return sum_matrices(counts.select("payload"), measure, (words, 6))
 
 
-def _bigrams_by_shard(docs: DataFrame, vocabulary: pa.Array, copies_of: np.ndarray) -> DataFrame:
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
-            bigrams, lengths = _bigrams(block["text"], vocabulary)
-            unnamed = np.repeat(block["doc_id"].is_null().to_numpy(zero_copy_only=False), lengths)
-            doc_ids = np.repeat(block["doc_id"].fill_null(0).to_numpy(), lengths)
-            shard = shard_of(bigrams, len(copies_of))
-            copy = shard_of(doc_ids, copies_of[shard])
-            yield scatter(shard + copy * len(copies_of), unnamed, doc_ids, bigrams)
-
-    return docs.mapInArrow(deal, BUNDLES)
+def _rare_totals(counts: DataFrame, first_rare: int, copies_of: np.ndarray) -> DataFrame:
+    """Bundles that tell every copy of a shard the totals, over all shards, of the rare words in its bigrams."""
+    shards = len(copies_of)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, payload in zip(batch["shard"].to_pylist(), batch["payload"]):
+                bigrams, *of_models = unpack(payload.as_py())
+                halves = _halves(bigrams)
+                rare = halves >= first_rare
+                words, halves[rare] = np.unique(halves[rare], return_inverse=True)
+                halves[~rare] = len(words)
+                parts = _totals(halves, of_models, len(words)).T
+                yield scatter(words % shards, np.full(len(words), shard), words // shards, *parts)
+            release_memory()
+
+    def answer(key: tuple[pa.Scalar, ...], bundles: pa.Table) -> pa.Table:
+        askers, places, *parts = gather(bundles)
+        totals = np.zeros((len(parts), places.max() + 1), np.int64)
+        for total, part in zip(totals, parts):
+            np.add.at(total, places, part)
+        answers = scatter(askers, places * shards + key[0].as_py(), *totals[:, places])
+        copies = copies_of[answers["key"].to_numpy()]
+        answers = answers.take(np.repeat(np.arange(len(answers)), copies))
+        keys = answers["key"].to_numpy() + places_in_runs(copies) * shards
+        return pa.table({"key": keys, "payload": answers["payload"]})
+
+    return counts.select("shard", "payload").mapInArrow(measure, BUNDLES).groupBy("key").applyInArrow(answer, BUNDLES)
+
+
+def _shard_losses(
+    shard: pa.Table, totals: np.ndarray, weights: list[int], discount: float
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A shard's bigrams in order and their losses in each model, given the ``totals`` of the common words."""
+    bigrams, *counts = gather(shard.filter(shard["is_counts"]))
+    halves = _halves(bigrams)
+    if (rare := halves >= len(totals)).any():
+        words, *of_rare = gather(shard.filter(pc.invert(shard["is_counts"])))
+        order = np.argsort(words)
+        halves[rare] = len(totals) + np.searchsorted(words[order], halves[rare])
+        totals = np.concatenate([totals, np.column_stack(of_rare)[order]])
+    models = (_Smoothing.of(discount, *of_model) for of_model in zip(weights, np.hsplit(totals, 2)))
+    return bigrams, [model.loss(*halves, of_model) for model, of_model in zip(models, counts)]
+
+
+def _bigrams_by_shard(of_docs: _Bigrams, copies_of: np.ndarray) -> DataFrame:
+    def deal(unnamed: np.ndarray, doc_ids: np.ndarray, bigrams: np.ndarray) -> pa.RecordBatch:
+        shard = shard_of(bigrams, len(copies_of))
+        copy = shard_of(doc_ids, copies_of[shard])
+        return scatter(shard + copy * len(copies_of), unnamed, doc_ids, bigrams)
+
+    return of_docs.bundled(deal)
 
 
 def _add_up(bundles: pa.Table) -> pa.Table:

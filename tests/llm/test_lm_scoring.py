@@ -39,7 +39,7 @@ class KneserNey:
         return (seen + self.discount * self.followers[context] * lower) / self.uses[context]
 
 
-def assert_scores(scored, rows, target, size=250_000, discount=1.0):
+def assert_scores(scored, rows, target, size=None, discount=1.0):
     uses = Counter(word for text in target for word in words_in(text))
     vocabulary = set(sorted((w for w in uses if uses[w] > 1), key=lambda w: (-uses[w], w.encode()))[:size])
     models = [KneserNey(texts, vocabulary, discount) for texts in (target, [text for _, text in rows])]
@@ -70,6 +70,21 @@ def test_scores_are_exact_over_many_shards_a_hot_bigram_and_odd_rows(spark):
     assert_scores(scored, rows, target, size=100, discount=0.75)
 
 
+def test_every_word_seen_twice_counts_however_many_there_are(spark):
+    target = [" ".join(f"w{n:06d}" for n in range(start, start + 1000)) for start in range(0, 251_000, 1000)] * 2
+    rows = [(1, "w250500 w250501 w250502"), (2, "w250502 w250501 w250500"), (3, "w249999 w250000 unseen")]
+    assert_scores(cross_entropy_difference(documents(spark, rows), documents(spark, enumerate(target))), rows, target)
+
+
+@pytest.mark.parametrize("common_words", [0, 30])
+def test_scores_do_not_depend_on_how_many_words_every_task_holds(spark, common_words):
+    rows = [(n, f"{prose(n)} {'la la ' * 300}") for n in range(100, 130)] + ODD_ROWS
+    target = [prose(n, 300) for n in range(125, 135)] + [None, "la la"]
+    tables = documents(spark, rows), documents(spark, enumerate(target))
+    scored = cross_entropy_difference(*tables, discount=0.75, shard_tokens=4_000, common_words=common_words)
+    assert_scores(scored, rows, target, discount=0.75)
+
+
 def test_empty_tables_give_a_uniform_model_or_no_rows(spark):
     rows, nothing = [(1, "a b"), (2, None)], documents(spark, [])
     assert_scores(cross_entropy_difference(documents(spark, rows), nothing), rows, [])
