@@ -33,14 +33,14 @@ _ARROW_UNITS = pa.list_(
 
 
 def remove_repeats(
-    docs: DataFrame, unit: str = "line", min_chars: int = 20, min_words: int | None = 50, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_chars: int = 0, min_words: int | None = 50, rank: Column | None = None
 ) -> DataFrame:
     """Every row with later occurrences of its units cut from ``text``, and what was cut.
 
     Units are equal if they are after NFKC normalisation, case folding and collapsing white space. The occurrence
     that stays is the first by ``rank`` (lowest first), then ``doc_id`` (nulls last in both), then position. Adjacent
-    repeats form a passage, which goes with its closing separator if it has ``min_chars`` normalised characters;
-    shorter ones repeat by chance and stay. Blank units never count as repeats.
+    repeats form a passage, which goes with its closing separator, however short it is, unless the caller asks to
+    spare those under ``min_chars`` normalised characters. Blank units never count as repeats.
 
     Unless ``min_words`` is None, so many consecutive words also go wherever they stand, if an earlier document has
     them. The result is that of comparing all such windows.

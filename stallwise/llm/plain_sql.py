@@ -41,7 +41,7 @@ WITH lines AS (
 ), passages AS (
     SELECT doc_id, min(finish - length(line)) AS start, max(finish) AS "end"
     FROM (SELECT *, count_if(NOT is_repeat) OVER (PARTITION BY doc_id ORDER BY place) AS run FROM marked)
-    WHERE is_repeat GROUP BY doc_id, run HAVING sum(length(normal)) >= 20
+    WHERE is_repeat GROUP BY doc_id, run
 ), kept AS (
     SELECT doc_id, string_agg(line, '' ORDER BY place) AS rest FROM located
     WHERE NOT EXISTS (FROM passages WHERE passages.doc_id = located.doc_id AND finish > start AND finish <= "end")

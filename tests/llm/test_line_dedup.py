@@ -45,9 +45,16 @@ def test_the_earliest_occurrence_stays_and_offsets_refer_to_the_original(spark):
     )
 
 
-def test_short_repeats_go_only_as_part_of_a_longer_passage(spark):
+def test_a_short_line_survives_once_whether_it_repeats_often_or_just_once(spark):
+    own = [f"body {n}\n" for n in range(30)]
+    texts = [f"Home\n{text}(c) Shop" if n % 3 == 0 else text for n, text in enumerate(own)]
+    assert texts_after(spark, [*texts, "a\nlast\nA"]) == [texts[0], *own[1:], "a\nlast\n"]
+
+
+def test_on_request_short_repeats_go_only_as_part_of_a_longer_passage(spark):
     texts = [f"Yes.\n{FOOTER}\nNo.", "Yes.\nnew\nNo.", f"newer\nNo.\n\n{FOOTER}\n\nlast"]
-    assert texts_after(spark, texts) == [*texts[:2], "newer\n\nlast"]
+    assert texts_after(spark, texts) == [texts[0], "new\n", "newer\n\nlast"]
+    assert texts_after(spark, texts, min_chars=20) == [*texts[:2], "newer\n\nlast"]
     assert texts_after(spark, texts, min_chars=1)[1] == "new\n"
 
 
