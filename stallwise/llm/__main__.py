@@ -19,6 +19,9 @@ JOBS = (
     queries.find_neighbours,
     queries.remove_repeated_lines,
     queries.score_toxicity,
+    queries.group_by_minhash,
+    queries.share_prefixes,
+    queries.align_tokens,
 )
 
 
@@ -27,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.add_argument("source", help="folder of documents.parquet, labels.parquet and embeddings.parquet")
+        command.add_argument("source", help="folder of documents.parquet and the other tables of a corpus")
         command.add_argument("output", help="new Parquet folder for the result")
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)

@@ -1,4 +1,4 @@
-"""Ready-made jobs over a corpus folder, which holds ``documents``, ``labels`` and ``embeddings`` as Parquet.
+"""Ready-made jobs over a corpus folder, with ``documents``, ``labels``, ``embeddings`` and ``conversations`` in Parquet.
 
 Each applies one operator to a whole table and returns a compact report, with digests in place of bulky values,
 so that two runs can be compared row by row.
@@ -11,14 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.llm import bpe, neighbours, packing, pii, pii_rules, quality, secret_scan, simhash, toxicity
+from stallwise.llm import bpe, minhash, neighbours, packing, pii, pii_rules, quality, secret_scan, simhash, toxicity
+from stallwise.llm.alignment import align_tokenizers
 from stallwise.llm.documents import having_ids
 from stallwise.llm.line_dedup import remove_repeats
 from stallwise.llm.lm_scoring import cross_entropy_difference
+from stallwise.llm.prefix_trie import PrefixTrie, build_trie, end_digests
+from stallwise.llm.tokenizer_pair import TokenizerPair
 from stallwise.llm.vocabularies import read_ranks, tokenizer_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 TOXIC_FROM = 0.5
 
 
@@ -111,6 +115,37 @@ def toxicity_tagger(spark: SparkSession, source: str) -> toxicity.ToxicityTagger
     return toxicity.learn_from_documents(read_table(spark, source, "documents"), labels)
 
 
+def group_by_minhash(spark: SparkSession, source: str) -> DataFrame:
+    """The smallest id in each document's group of near duplicates, which share four fifths of their word pairs."""
+    return minhash.group_near_duplicates(read_table(spark, source, "documents"), shingle_words=2)
+
+
+def share_prefixes(spark: SparkSession, source: str) -> DataFrame:
+    """Which conversations start alike, and how many bytes of text sharing their openings would save."""
+    return trie_report(build_trie(read_table(spark, source, "conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, with a byte counted as a token, and a digest in place of each list of ending ids."""
+    return trie.nodes.join(end_digests(trie.ends), "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_bytes AS saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def align_tokens(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual those pairings are in the corpus."""
+    pair = TokenizerPair.read(spark, *(tokenizer_path(name, tokenizers) for name in ALIGNED_TOKENIZERS))
+    aligned = align_tokenizers(read_table(spark, source, "documents"), pair).documents
+    return aligned.withColumn("groups_sha256", F.expr("IF(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 

@@ -20,8 +20,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> str:
-    """The text of a local file or, if the path has a scheme, of one on a file system that Spark reads."""
-    return files.read_text(spark, path) if "://" in path else Path(path).read_text(encoding="utf-8")
+    return read_model(spark, path).decode()
+
+
+def read_model(spark: SparkSession, path: str) -> bytes:
+    """The contents of a local file or, if the path has a scheme, of one on a file system that Spark reads."""
+    return files.read_bytes(spark, path) if "://" in path else Path(path).read_bytes()
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
