@@ -13,6 +13,12 @@ def one_of(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({listed})"
 
 
+def among(value: str, texts: Iterable[str]) -> str:
+    """``value IN (...)`` over any texts, or none."""
+    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
 def any_of(conditions: Iterable[str]) -> str:
     """True if some condition is true, else false; never null."""
     joined = " OR ".join(f"({condition})" for condition in conditions)

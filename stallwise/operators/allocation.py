@@ -2,7 +2,8 @@
 
 A refused request leaves what it wanted to later ones, so one running sum refuses too much. Requests are
 settled in passes instead, each of which decides only what is certain, so the result is the serial one. Where
-requests hinge on each other in chains, the groups that share no resource are served in order, side by side.
+requests hinge on each other in chains, they are served in order instead: groups that share no resource side by side,
+and the slices of a long group side by side too, from guesses of what the earlier slices leave.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ from pyspark.sql import DataFrame
 
 from stallwise.operators.components import connected_components
 from stallwise.operators.frames import derive, lookup, summarize, union_all
-from stallwise.operators.ranking import number_rows
 from stallwise.operators.timeline import Timeline, total
-from stallwise.session import materialize, scratch_space, slice_rows
+from stallwise.session import materialize, rolling_scratch, scratch_space, slice_rows
 
 # A pass that leaves more than this share of the claims open has met a chain of dependent requests.
 _STALLED = 0.9
@@ -42,8 +42,7 @@ def refused_requests(claims: DataFrame) -> DataFrame:
                     refused.append(_serve_in_order(derive(claims, group="0L")).where("NOT served").select("seq"))
                 return keep(union_all(refused))
             if open_before and still_open > _STALLED * open_before:
-                heads = _earliest_requests(with_groups(claims, "seq"), limit)
-                verdicts, open_before = materialize(_serve_in_order(heads, tasks=still_open // limit + 1)), None
+                verdicts, open_before = _serve_in_slices(_sliced(with_groups(claims, "seq"), limit), limit), None
                 refused.append(verdicts.where("NOT served").select("seq"))
             else:
                 verdicts, open_before = materialize(_certain_to_fit(claims)), still_open
@@ -76,11 +75,46 @@ def _certain_to_fit(claims: DataFrame) -> DataFrame:
     return summarize(queued, "seq", served="every(ahead + wanted <= supply)").where("served")
 
 
-def _earliest_requests(claims: DataFrame, limit: int) -> DataFrame:
-    """The whole requests among each group's first ``limit`` claims; later ones cannot affect them."""
-    head = materialize(number_rows(claims, ["seq", "resource"], ["group"]).where(f"position <= {limit + 1}"))
-    cuts = head.where(f"position > {limit}").selectExpr("group", "seq AS cut_at")
-    return head.join(cuts, "group", "left").where("cut_at IS NULL OR seq < cut_at")
+def _sliced(claims: DataFrame, limit: int) -> DataFrame:
+    """Cut each group into runs of whole requests with about ``limit`` claims. A ``slice`` is named by its first seq.
+
+    A request too large for one task ends its group here; it is left, with those after it, to the ordinary passes.
+    """
+    claims = materialize(claims)
+    requests = Timeline.of(summarize(claims, "group", "seq", size="count(*)"), ["group"])
+    placed = requests.scan(ahead=total("size"), oversized=total(f"int(size > {limit})")).rows
+    slices = placed.where(f"oversized = 0 AND size <= {limit}").selectExpr(
+        "seq", f"min(seq) OVER (PARTITION BY group, ahead DIV {limit}) AS slice"
+    )
+    return materialize(lookup(claims.drop("group"), slices, "seq", "inner"))
+
+
+def _serve_in_slices(claims: DataFrame, limit: int) -> DataFrame:
+    """Serve all slices at once, each from what the earlier ones left in the pass before, until no opening changes.
+
+    A group's first slice always opens right, so every pass settles at least one more, and the end is the serial
+    result. Mostly a slice is indifferent to what others do, and only those whose opening changed are served again.
+    """
+    spark, cell = claims.sparkSession, ["slice", "resource"]
+    cells = summarize(claims, *cell, supply="max(supply)", demand="sum(wanted)", size="count(*)")
+    cells, verdicts = derive(cells, opening="-1L", taken="0L"), None
+    with rolling_scratch(spark) as passes:
+        for _ in passes:
+            left = Timeline.of(cells, ["resource"], ["slice"]).scan(gone=total("taken")).rows
+            cells = materialize(derive(left, guess="least(demand, greatest(supply - gone, 0))").drop("gone"))
+            stale = summarize(cells, "slice", size="sum(size)", is_stale="any(guess <> opening)").where("is_stale")
+            stale = materialize(stale)
+            if not (size := stale.selectExpr("sum(size)").first()[0]):
+                return claims.selectExpr("seq", "false AS served") if verdicts is None else verdicts.drop("slice")
+
+            reopened = derive(cells.join(stale, "slice", "left_semi"), opening="guess").drop("taken")
+            again = claims.join(reopened.select(*cell, "opening"), cell)
+            served = _serve_in_order(derive(again, group="slice", supply="opening"), tasks=size // limit + 1)
+            judged = materialize(claims.join(served, "seq"))
+            taken = summarize(judged, *cell, taken="sum(IF(served, wanted, 0))")
+            cells = union_all([cells.join(stale, "slice", "left_anti"), reopened.join(taken, cell)])
+            standing = [] if verdicts is None else [verdicts.join(stale, "slice", "left_anti")]
+            verdicts = materialize(union_all([*standing, judged.select("slice", "seq", "served").distinct()]))
 
 
 def _serve_in_order(claims: DataFrame, tasks: int = 1) -> DataFrame:

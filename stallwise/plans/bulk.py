@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +32,7 @@ from stallwise.plans.statuses import set_statuses
 from stallwise.reports.measures import order_totals
 from stallwise.schema import LOG_TABLES, STORED_TABLES, TABLES
 from stallwise.session import materialize
+from stallwise.sources.deliveries import CORRUPT, read_delivery
 from stallwise.sources.store import Source, Store, empty_table
 
 log = logging.getLogger(__name__)
@@ -54,14 +54,15 @@ def bulk_insert(
 ) -> DataFrame:
     """Load Parquet, JSON or CSV rows into a table, converting types and filling in omitted columns and ids.
 
-    Returns every row with its ``outcome``. If ``strict``, one rejected row raises RuleViolation and nothing is saved.
+    ``path`` is a file, a folder or a pattern, and may be loaded again and again: only what is new there is offered.
+    Returns every such record with its ``outcome`` and ``file_path``. A line that cannot be parsed is rejected like a row
+    that breaks a rule, and uses up no id. If ``strict``, one rejection raises RuleViolation and nothing is saved.
     """
-    rows = spark.read.load(path, file_format, header=True, mode="FAILFAST")
-    _require_columns(rows.columns, TABLES[table].columns)
-    rows = derive(rows, place="monotonically_increasing_id()")
-    insert = partial(insert_rows, table=table, rows=rows, order="place", run_time=run_time)
-    step = _once(["insert", table, path], run_time, strict, insert)
-    return run_step(step, spark, source, target).details.drop("place")
+
+    def load(store: Store) -> Applied:
+        return _checked(load_files(store, table, path, file_format, run_time), strict)
+
+    return run_step(load, spark, source, target).details
 
 
 def bulk_update(
@@ -78,11 +79,20 @@ def bulk_update(
     """Apply assignments such as ``price = price * 0.9`` to the rows that match, and return their ``outcome``.
 
     A refused update changes no table. If ``strict`` it raises RuleViolation, and else its offending rows are recorded.
+    The very same update with the same ``run_time`` is made once; asked for again, it matches no rows.
     """
     assignments = {column.strip(): value for column, _, value in (text.partition("=") for text in assign)}
-    update = partial(update_matching, table=table, where=where, assignments=assignments, actor=actor, run_time=run_time)
-    step = _once(["update", table, where, assignments], run_time, strict, update)
-    return run_step(step, spark, source, target).details
+    run = json.dumps(["update", table, where, assignments, instant(run_time)])
+
+    def update(store: Store) -> Applied:
+        if run in store.runs:
+            log.warning("Nothing is updated, as the store has already had the change %s", run)
+            return Applied(store, update_matching(store, table, "false", assignments, actor, run_time).details)
+        changed, details = _checked(update_matching(store, table, where, assignments, actor, run_time), strict)
+        was_refused = not details.where("outcome = 'violation'").isEmpty()
+        return Applied(changed if was_refused else changed.with_run(run), details)
+
+    return run_step(update, spark, source, target).details
 
 
 def bulk_delete(
@@ -107,19 +117,47 @@ def bulk_delete(
     return run_step(delete, spark, source, target).details
 
 
+def load_files(store: Store, table: str, path: str, file_format: str, run_time: datetime = DEFAULT_RUN_TIME) -> Applied:
+    """Insert the records at ``path`` that the store has not had, and quarantine the lines that cannot be parsed.
+
+    The details are those of ``insert_rows``, with each record's ``file_path`` and the text of a ``corrupt_record``.
+    """
+    delivery = read_delivery(store, table, path, file_format)
+    if delivery is None:
+        log.info("No file at %s is new for %s", path, table)
+        notes = ("outcome", "reason", *["message"] * (table == "shop_order"), "file_path", "corrupt_record")
+        return Applied(store, derive(empty_table(store.spark, table), **dict.fromkeys(notes, "string(NULL)")))
+
+    changed, rows = insert_rows(store, table, delivery.records.where(f"{CORRUPT} IS NULL"), "place", run_time)
+    changed = delivery.mark_loaded(changed, rows.where("reason IS NULL"), instant(run_time))
+    sources = delivery.records.selectExpr("place", "file_path", f"{CORRUPT} AS corrupt_record")
+    details = derive(
+        rows.join(sources, "place", "right").drop("place"),
+        outcome="coalesce(outcome, 'rejected')",
+        reason="nvl2(corrupt_record, 'cannot be parsed', reason)",
+    )
+    broken = details.where("corrupt_record IS NOT NULL")
+    return Applied(_record(changed, table, "insert", broken, "struct(file_path, corrupt_record)", run_time), details)
+
+
 def insert_rows(
     store: Store, table: str, rows: DataFrame, order: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> Applied:
     """Insert ``rows`` by their column ``order``. They have any of the table's columns, in any type that converts.
 
+    A column that all rows lack, or that a row lists in an array ``_omitted``, takes its default.
     Unless rows bring ids, the n-th uses up the n-th next one. A new order notifies its customer. A cart line for a
     product that the cart holds adds to those lines instead, and either stamps the cart. The details are the rows with
     ``order``, ``outcome`` (inserted, merged or rejected), the ``reason`` of a rejection and an order's ``message``.
     """
     spec, given = TABLES[table], [name for name in TABLES[table].columns if name in rows.columns]
     typed = {name: f"try_cast({name} AS {spec[name].type})" for name in given}
-    offered = number_rows(rows.select(*dict.fromkeys([order, *given])), [order]).withColumnRenamed("position", "seq")
-    offered = derive(offered, asked=f"struct({', '.join(given)})", ts=instant(run_time), **typed)
+    rows = rows.select(*dict.fromkeys([order, *given, *{"_omitted"} & set(rows.columns)]))
+    offered = derive(number_rows(rows, [order]).withColumnRenamed("position", "seq"), ts=instant(run_time))
+    if "_omitted" in rows.columns:
+        defaults = defaults_for(offered.select("ts"), spec)
+        typed = {name: f"IF(array_contains(_omitted, '{name}'), {defaults[name]}, {typed[name]})" for name in given}
+    offered = derive(offered, asked=f"struct({', '.join(given) or f'bigint(NULL) AS {spec.key}'})", **typed)
     if spec.key not in given:
         offered = offered.withColumn(spec.key, store.last_id(table) + F.col("seq"))
     offered = derive(offered, **defaults_for(offered, spec))
@@ -148,9 +186,9 @@ def update_matching(
 ) -> Applied:
     """Update the rows that match, unless a new value breaks a rule.
 
-    Products and carts are stamped, price changes audited, totals checked, and payments and deliveries move their orders
-    on and notify the customers. The details are the matched rows as they are afterwards, with their ``old`` values,
-    those ``asked`` for, ``outcome`` (applied, violation or undone) and the ``reason`` of a violation.
+    Products, orders and carts are stamped, price changes audited, totals checked, and payments and deliveries move
+    their orders on and notify the customers. The details are the matched rows as they are afterwards, with their
+    ``old`` values, those ``asked`` for, ``outcome`` (applied, violation or undone) and the ``reason`` of a violation.
     """
     spec, now = TABLES[table], instant(run_time)
     _require_columns(assignments, spec.columns[1:])
@@ -209,23 +247,6 @@ def delete_matching(
     return Applied(changed, union_all(removed))
 
 
-def _once(
-    change: list[object], run_time: datetime, strict: bool, step: Callable[[Store], Applied]
-) -> Callable[[Store], Applied]:
-    """The step, made to do nothing if the store has had this very change: kind, table, arguments and run time."""
-    run = json.dumps([*change, instant(run_time)])
-
-    def bulk_change(store: Store) -> Applied:
-        if run in store.runs:
-            log.info("The store has already had the change %s", run)
-            return Applied(store, derive(empty_table(store.spark, change[1]), outcome="''", reason="''"))
-        changed, details = _checked(step(store), strict)
-        was_refused = not details.where("outcome = 'violation'").isEmpty()
-        return Applied(changed if was_refused else changed.with_run(run), details)
-
-    return bulk_change
-
-
 def _checked(result: Applied, strict: bool) -> Applied:
     if strict and (example := result.details.where("reason IS NOT NULL").first()):
         raise RuleViolation(f"Nothing was changed, because of this row ({example.reason}): {example.asDict()}")
@@ -301,12 +322,14 @@ def _react_to_update(
     store: Store, table: str, matched: DataFrame, others: DataFrame, assigned: Iterable[str], actor: str
 ) -> Store:
     def holding(rows: DataFrame) -> Store:
-        return store.replace(table, union_all([others, rows]))
+        return store.replace(table, union_all([others, rows]), only=matched.select(TABLES[table].key))
 
     if table == "product":
         changes = matched.where("price <> old.price").withColumn("changed_by", F.lit(actor))
         changes = derive(changes, old_price="old.price", new_price="price").drop("old", "asked")
         return log_price_changes(holding(derive(matched, updated_at="ts")), changes).store
+    if table == "shop_order" and "updated_at" not in assigned:
+        return holding(derive(matched, updated_at="ts"))
     if table == "cart_item":
         return carts.touch_carts(holding(matched), matched)
     if (status := f"{table}_status") in assigned:

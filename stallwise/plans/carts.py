@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED, first_match
-from stallwise.operators.changes import update_from_feed
 from stallwise.operators.frames import derive, lookup, mark_known, summarize, union_all
 from stallwise.operators.levels import fold_levels
 from stallwise.operators.ranking import number_rows
@@ -45,10 +44,7 @@ CART_OUTCOME = first_match(
 
 def merge_cart_items(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Add to a cart's lines for a product, or insert one if it has none. One row per line afterwards."""
-    store = Store.open(spark, source)
-    merge = partial(run_step, change_carts, spark, store, target, kinds=("cart_add",))
-    (_, lines), places = run_concurrently(spark, [merge, partial(_places_of_repeated_lines, store["cart_item"])])
-    return lines.join(places, "cart_item_id", "left").selectExpr(
+    return run_step(_merge_additions, spark, source, target).details.selectExpr(
         *LINE_KEY, "int(coalesce(position, 1)) AS line_no", "cart_item_id", "quantity", "added_at", "is_new"
     )
 
@@ -68,10 +64,7 @@ def apply_cart_changes(spark: SparkSession, source: Source, target: str | None =
 def change_carts(store: Store, kinds: tuple[str, ...] = CART_KINDS) -> Applied:
     """Handle the cart requests of these kinds. The details are all lines afterwards."""
     requests = with_cart_lines(store, store.requests(*kinds))
-    if set(kinds) != {"cart_add"}:
-        levelled = summarize(requests.where(f"spread > 0 AND ({LEVELS_LINES})"), *LINE_KEY, levelled_at="min(seq)")
-        requests = derive(lookup(requests, levelled, LINE_KEY), spread="IF(seq > levelled_at, 0, spread)")
-    decisions = materialize(decide_cart_changes(requests))
+    decisions = materialize(decide_cart_changes(requests if set(kinds) == {"cart_add"} else level_spreads(requests)))
     return apply_to_carts(store.record(decisions), decisions.where(SUCCEEDED))
 
 
@@ -109,6 +102,12 @@ def with_held(store: Store, requests: DataFrame) -> DataFrame:
     )
 
 
+def level_spreads(requests: DataFrame) -> DataFrame:
+    """Make ``spread`` 0 for the requests that come after one that sets or removes their lines."""
+    levelled = summarize(requests.where(f"spread > 0 AND ({LEVELS_LINES})"), *LINE_KEY, levelled_at="min(seq)")
+    return derive(lookup(requests, levelled, LINE_KEY), spread="IF(seq > levelled_at, 0, spread)").drop("levelled_at")
+
+
 def decide_cart_changes(requests: DataFrame) -> DataFrame:
     """Add ``outcome``, and the smallest quantity as ``level_before`` and ``level_after``."""
     return derive(fold_levels(requests, LINE_KEY, opening="smallest", **CART_STEP), outcome=CART_OUTCOME)
@@ -141,12 +140,19 @@ def apply_to_carts(store: Store, applied: DataFrame) -> Applied:
         opened = derive(store.with_new_ids("cart_item", opened), added_at="ts")
     inserted = derive(opened, quantity="level", is_new="true")
     lines = union_all([kept, inserted]).select(*store["cart_item"].columns, "is_new")
-    return Applied(touch_carts(store.replace("cart_item", kept).append("cart_item", inserted), applied), lines)
+    changed = store.replace("cart_item", kept, only=net.select(*LINE_KEY)).append("cart_item", inserted)
+    return Applied(touch_carts(changed, applied), lines)
 
 
 def touch_carts(store: Store, requests: DataFrame) -> Store:
     """Stamp each cart with the time of the last request that changed its lines."""
-    return store.replace("cart", update_from_feed(store["cart"], requests, "cart_id", updated_at="ts"))
+    return store.update("cart", requests, "cart_id", updated_at="ts")
+
+
+def _merge_additions(store: Store) -> Applied:
+    merge, number = partial(change_carts, store, ("cart_add",)), partial(_places_of_repeated_lines, store["cart_item"])
+    (changed, lines), places = run_concurrently(store.spark, [merge, number])
+    return Applied(changed, lines.join(places, "cart_item_id", "left"))
 
 
 def _places_of_repeated_lines(cart_items: DataFrame) -> DataFrame:

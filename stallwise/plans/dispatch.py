@@ -57,5 +57,6 @@ def dispatch(store: Store, run_time: datetime) -> Applied:
     dispatched, skipped = pending.where("reason IS NULL"), pending.where("reason IS NOT NULL")
     marked = mark_known(store["shipment"], skipped, "shipment_id", "is_skipped")
     shipments = update_where(marked, f"{_PENDING} AND NOT is_skipped", shipment_status="'in_transit'")
-    changed = store.replace("shipment", shipments).replace("skipped_shipment", skipped)
+    changed = store.replace("shipment", shipments, only=dispatched.select("shipment_id"))
+    changed = changed.replace("skipped_shipment", skipped)
     return Applied(notify(changed, dispatched, order=["shipment_id"]).store, dispatched)

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED
-from stallwise.session import work_folder
-from stallwise.sources.store import Source, Store
+from stallwise.session import materialize, work_folder
+from stallwise.sources.store import Source, Store, sole_writer
 
 
 class Applied(NamedTuple):
@@ -24,10 +24,16 @@ def run_step(
 ) -> Applied:
     """Run a step on ``source`` and save all of its changes, or none, as the store at ``target``.
 
-    The source changes only if it is also the target. Without a target, a new work folder is used.
+    The source changes only if it is also the target. Without a target, the run is a rehearsal in a new work folder.
     """
-    changed, details = step(Store.open(spark, source), **parameters)
-    return Applied(changed.save(target or work_folder(spark, step.__name__)), details)
+    if target is None:
+        changed, details = step(Store.open(spark, source), **parameters)
+        return Applied(changed.save(work_folder(spark, step.__name__.lstrip("_")), borrow=True), details)
+    with sole_writer(spark, target) as earlier:
+        changed, details = step(Store.open(spark, source), **parameters)
+        # The details may read folders that saving rewrites.
+        details = materialize(details) if earlier.layouts else details
+        return Applied(changed.save(target), details)
 
 
 def on_success(*columns: str, **expressions: str) -> list[str]:

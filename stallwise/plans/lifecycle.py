@@ -29,18 +29,12 @@ def order_lifecycle(
     Every new order is paid and delivered at ``run_time``; dispatch also takes stored pending shipments.
     The stages are saved together, and the result has one row per customer afterwards.
     """
-    before = Store.open(spark, source)
-    after, new_orders = run_step(run_journeys, spark, before, target, run_time=run_time)
-    raised = after["notification"].where(F.col("notification_id") > before.last_id("notification"))
+    after, users = run_step(run_journeys, spark, source, target, run_time=run_time)
     line_counts = summarize(after["cart_item"], "cart_id", lines="count(*)").join(after["cart"], "cart_id")
-
-    users = mark_known(after["shop_user"].select("user_id"), before["shop_user"], "user_id", "was_stored")
     for figures in (
         summarize(after["shop_order"], "user_id", orders="count(*)"),
-        summarize(new_orders, "user_id", placed="count(*)", spent="sum(total_amount)"),
         line_counts.select("user_id", "lines"),
         summarize(after["review"], "user_id", reviews="count(*)"),
-        summarize(raised, "user_id", notices="count(*)"),
     ):
         users = users.join(figures, "user_id", "left")
     return users.selectExpr(
@@ -55,9 +49,9 @@ def order_lifecycle(
     )
 
 
-def run_journeys(store: Store, run_time: datetime) -> Applied:
-    """The details are the new orders."""
-    store = insert_users(store).store
+def run_journeys(before: Store, run_time: datetime) -> Applied:
+    """The details have each customer with ``was_stored`` and the run's ``placed``, ``spent`` and ``notices``."""
+    store = insert_users(before).store
     store = change_carts(store, kinds=("cart_add",)).store
     store, checkouts = check_out(store)
     orders = materialize(
@@ -71,4 +65,11 @@ def run_journeys(store: Store, run_time: datetime) -> Applied:
     store = date_payments(set_statuses(store, payments, ("set_payment",)).store, payments)
     store = dispatch(store, run_time).store
     store = set_statuses(store, deliveries, ("set_shipment",)).store
-    return Applied(insert_reviews(store).store, orders)
+
+    raised = store["notification"].where(F.col("notification_id") > before.last_id("notification"))
+    users = (
+        mark_known(store["shop_user"].select("user_id"), before["shop_user"], "user_id", "was_stored")
+        .join(summarize(orders, "user_id", placed="count(*)", spent="sum(total_amount)"), "user_id", "left")
+        .join(summarize(raised, "user_id", notices="count(*)"), "user_id", "left")
+    )
+    return Applied(insert_reviews(store).store, users)

@@ -82,7 +82,7 @@ def announce_orders(store: Store) -> Applied:
     if store.has("notification"):
         announced = store["notification"].where("event_type = 'order_placed'")
         if store.origin:
-            inherited = Store.open(store.spark, store.origin, version=0).last_id("notification")
+            inherited = Store.of_files(store.spark, store.origin).last_id("notification")
             announced = announced.where(F.col("notification_id") > inherited)
         notices = notices.join(announced, "message", "left_anti")
     return notify(store, notices, order=["order_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED, first_match
 from stallwise.functions.times import DEFAULT_RUN_TIME, instant
-from stallwise.operators.changes import update_from_feed, update_where
+from stallwise.operators.changes import update_where
 from stallwise.operators.frames import derive, mark_matched, summarize
 from stallwise.operators.levels import fold_levels
 from stallwise.operators.timeline import Timeline, latest
@@ -114,7 +114,7 @@ def top_up_stock(store: Store, floor: int, run_time: datetime) -> Applied:
         stock_quantity=f"greatest(stock_quantity, {floor:d})",
         updated_at=instant(run_time),
     )
-    return Applied(store.replace("product", products), products)
+    return Applied(store.replace("product", products, only=wanted.select("product_id")), products)
 
 
 def with_stock(store: Store, requests: DataFrame) -> DataFrame:
@@ -141,5 +141,4 @@ def decide_stock(requests: DataFrame, cap: int | None = None) -> DataFrame:
 def apply_stock(store: Store, decisions: DataFrame) -> Store:
     """Write each product's final stock, stamped by its last applied request."""
     applied = decisions.where(SUCCEEDED)
-    products = update_from_feed(store["product"], applied, "product_id", stock_quantity="stock_after", updated_at="ts")
-    return store.replace("product", products)
+    return store.update("product", applied, "product_id", stock_quantity="stock_after", updated_at="ts")

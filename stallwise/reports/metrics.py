@@ -1,17 +1,20 @@
 """The five per-key metrics, for all keys at once and as SQL functions.
 
-Calling a metric also registers the SQL function of the same name. Those are SQL-bodied, so Spark turns
-``SELECT get_seller_revenue(seller_id) FROM seller`` into one aggregate and a join, not a query per row.
+Calling a metric also registers the SQL function of the same name. Those are SQL over the tables' names, so they see
+later changes, and Spark turns ``SELECT get_seller_revenue(seller_id) FROM seller`` into one aggregate and a join, not a
+query per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.functions.money import wide_or_zero
+from stallwise.functions.conditions import EARNED_ORDER
+from stallwise.functions.money import LINE_TOTAL, mean_rating, wide_or_zero
 from stallwise.reports.measures import (
     order_totals,
     product_review_stats,
@@ -20,38 +23,65 @@ from stallwise.reports.measures import (
     user_order_stats,
 )
 from stallwise.schema import TABLES
+from stallwise.sources.catalog import session_names
 from stallwise.sources.store import Source, Store
 
 
-class _SqlFunction(NamedTuple):
-    """``body`` gets as ``{found}`` the ``column`` of the ``per_key`` row whose first column is ``wanted_id``."""
+class SqlFunction(NamedTuple):
+    """``per_key`` selects ids and values from tables named in braces. ``body`` gets the wanted one as ``{found}``."""
 
-    per_key: Callable[[Store], DataFrame]
-    column: str
+    name: str
     returns: str
+    per_key: str
     parameters: str = "wanted_id BIGINT"
     body: str = "coalesce({found}, 0)"
 
-
-_SQL_FUNCTIONS = {
-    "calculate_order_total": _SqlFunction(order_totals, "order_total", "DECIMAL(38,2)"),
-    "get_product_avg_rating": _SqlFunction(product_review_stats, "average_rating", "DECIMAL(3,2)"),
-    "get_seller_revenue": _SqlFunction(seller_earnings, "revenue", "DECIMAL(38,2)"),
-    "get_user_order_count": _SqlFunction(user_order_stats, "order_count", "BIGINT"),
-    "check_product_availability": _SqlFunction(
-        stock_levels,
-        "stock_quantity",
+    def define(self, spark: SparkSession, names: Mapping[str, str], database: str | None = None) -> None:
+        """Store the function as SQL over the tables' ``names``, in a database or else for this session."""
+        function = f"FUNCTION `{database}`.{self.name}" if database else f"TEMPORARY FUNCTION {self.name}"
+        found = f"(SELECT max(value) FROM ({self.per_key.format(**names)}) AS per_key(id, value) WHERE id = wanted_id)"
+        spark.sql(f"""
+            CREATE OR REPLACE {function}({self.parameters}) RETURNS {self.returns}
+            RETURN {self.body.format(found=found)}
+        """)
+
+
+_FUNCTIONS = (
+    SqlFunction(
+        "calculate_order_total",
+        "DECIMAL(38,2)",
+        f"SELECT order_id, sum({LINE_TOTAL}) FROM {{order_item}} GROUP BY order_id",
+    ),
+    SqlFunction(
+        "get_product_avg_rating",
+        "DECIMAL(3,2)",
+        f"SELECT product_id, {mean_rating('sum(rating)', 'count(*)')} FROM {{review}} GROUP BY product_id",
+    ),
+    SqlFunction(
+        "get_seller_revenue",
+        "DECIMAL(38,2)",
+        f"""SELECT seller_id, sum(revenue) FROM {{product}} JOIN (
+                SELECT product_id, sum({LINE_TOTAL}) AS revenue
+                FROM {{order_item}} LEFT SEMI JOIN (SELECT * FROM {{shop_order}} WHERE {EARNED_ORDER}) USING (order_id)
+                GROUP BY product_id
+            ) USING (product_id) GROUP BY seller_id""",
+    ),
+    SqlFunction("get_user_order_count", "BIGINT", "SELECT user_id, count(*) FROM {shop_order} GROUP BY user_id"),
+    SqlFunction(
+        "check_product_availability",
         "BOOLEAN",
+        "SELECT product_id, stock_quantity FROM {product}",
         parameters="wanted_id BIGINT, wanted_quantity BIGINT",
         body="{found} IS NOT NULL AND {found} >= wanted_quantity",
     ),
-}
+)
+SQL_FUNCTIONS = {function.name: function for function in _FUNCTIONS}
 
 
 def calculate_order_total(spark: SparkSession, source: Source) -> DataFrame:
     """The sum of the lines of every order that is stored or asked about; 0 without lines."""
-    store = Store.open(spark, source)
-    totals = _define(store, "calculate_order_total")
+    store = _with_function(spark, source, "calculate_order_total")
+    totals = order_totals(store)
     return (
         _stored_or_requested(store, "shop_order")
         .join(totals, "order_id", "left")
@@ -61,8 +91,8 @@ def calculate_order_total(spark: SparkSession, source: Source) -> DataFrame:
 
 def get_product_avg_rating(spark: SparkSession, source: Source) -> DataFrame:
     """The mean rating of every product that is stored or asked about; 0 without reviews."""
-    store = Store.open(spark, source)
-    stats = _define(store, "get_product_avg_rating")
+    store = _with_function(spark, source, "get_product_avg_rating")
+    stats = product_review_stats(store)
     return (
         _stored_or_requested(store, "product")
         .join(stats, "product_id", "left")
@@ -72,8 +102,8 @@ def get_product_avg_rating(spark: SparkSession, source: Source) -> DataFrame:
 
 def get_seller_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """A leaderboard of what each seller earned from orders that are neither cancelled nor pending."""
-    store = Store.open(spark, source)
-    earnings = _define(store, "get_seller_revenue")
+    store = _with_function(spark, source, "get_seller_revenue")
+    earnings = seller_earnings(store)
     return (
         _stored_or_requested(store, "seller")
         .join(store["seller"], "seller_id", "left")
@@ -85,8 +115,8 @@ def get_seller_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def get_user_order_count(spark: SparkSession, source: Source) -> DataFrame:
     """The number of orders, of any status, of every customer who is stored or asked about."""
-    store = Store.open(spark, source)
-    stats = _define(store, "get_user_order_count")
+    store = _with_function(spark, source, "get_user_order_count")
+    stats = user_order_stats(store)
     return (
         _stored_or_requested(store, "shop_user")
         .join(stats, "user_id", "left")
@@ -96,8 +126,8 @@ def get_user_order_count(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_product_availability(spark: SparkSession, source: Source) -> DataFrame:
     """Answer every stock enquiry: false for an unknown product, else null if no quantity was named."""
-    store = Store.open(spark, source)
-    stock = _define(store, "check_product_availability")
+    store = _with_function(spark, source, "check_product_availability")
+    stock = stock_levels(store)
     return (
         store.requests("check_stock")
         .join(stock, "product_id", "left")
@@ -107,25 +137,13 @@ def check_product_availability(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def define_sql_functions(store: Store) -> None:
-    """Make all five metrics callable in SQL on this store."""
-    for name in _SQL_FUNCTIONS:
-        _define(store, name)
-
-
 def _stored_or_requested(store: Store, table: str) -> DataFrame:
     key = TABLES[table].key
     return store[table].select(key).union(store["request_log"].select(key).where(f"{key} IS NOT NULL")).distinct()
 
 
-def _define(store: Store, name: str) -> DataFrame:
-    """Register one SQL function and return the per-key rows that it reads."""
-    function = _SQL_FUNCTIONS[name]
-    per_key = function.per_key(store)
-    per_key.createOrReplaceTempView(f"_{name}")
-    found = f"(SELECT max({function.column}) FROM _{name} WHERE {per_key.columns[0]} = wanted_id)"
-    store.spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}({function.parameters}) RETURNS {function.returns}
-        RETURN {function.body.format(found=found)}
-    """)
-    return per_key
+def _with_function(spark: SparkSession, source: Source, name: str) -> Store:
+    """Open the store and register one SQL function on it."""
+    store, function = Store.open(spark, source), SQL_FUNCTIONS[name]
+    function.define(store.spark, session_names(store, re.findall(r"{(\w+)}", function.per_key)))
+    return store

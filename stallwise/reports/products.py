@@ -12,14 +12,14 @@ from stallwise.functions.money import LINE_TOTAL, ratio, wide
 from stallwise.functions.times import DEFAULT_AS_OF, days_before
 from stallwise.operators.frames import only, summarize
 from stallwise.reports.measures import LOW_STOCK_THRESHOLD, lines_of_orders
-from stallwise.reports.views import catalog_rows
+from stallwise.reports.views import PRODUCT_CATALOG
 from stallwise.sources.store import Source, Store
 
 
 def product_listing(spark: SparkSession, source: Source) -> DataFrame:
     """Every product with the names of its seller and category."""
     return (
-        catalog_rows(Store.open(spark, source))
+        PRODUCT_CATALOG.rows(Store.open(spark, source))
         .selectExpr(
             "product_id",
             "product_name",

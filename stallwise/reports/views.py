@@ -1,66 +1,101 @@
-"""The two consolidated views. Calling one also makes it queryable in SQL under its own name."""
+"""The two consolidated views. Calling one also makes it queryable in SQL under its own name, where it stays current."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.reports.measures import fulfilled_orders
+from stallwise.operators.salting import heavy_hitters, salted_join
+from stallwise.schema import TABLES
+from stallwise.sources.catalog import session_names
 from stallwise.sources.store import Source, Store
 
 
+@dataclass(frozen=True)
+class View:
+    """The rows of ``table`` that find a partner in each of the ``joined`` tables, by the key given with it."""
+
+    name: str
+    comment: str
+    table: str
+    joined: Mapping[str, str]
+    columns: tuple[str, ...]
+
+    def rows(self, tables: Store | Mapping[str, DataFrame], salted: bool = False) -> DataFrame:
+        """The view as a frame. ``salted`` suits a count, whose joins carry nothing but keys that may dominate."""
+        spec, rows = TABLES[self.table], tables[self.table].alias(self.table)
+        for name, key in self.joined.items():
+            hitters = heavy_hitters(tables[self.table], key) if salted and key != spec.key else {}
+            rows = salted_join(rows, tables[name], key, "inner", spec.key, hitters)
+        return rows.selectExpr(*self.columns)
+
+    def define(self, spark: SparkSession, names: Mapping[str, str], database: str | None = None) -> None:
+        """Store the view as SQL over the tables' ``names``, in a database or else for this session."""
+        view = f"VIEW `{database}`.{self.name}" if database else f"TEMPORARY VIEW {self.name}"
+        joins = " ".join(f"JOIN {names[name]} USING ({key})" for name, key in self.joined.items())
+        spark.sql(f"""
+            CREATE OR REPLACE {view} COMMENT '{self.comment}' AS
+            SELECT {", ".join(self.columns)} FROM {names[self.table]} AS {self.table} {joins}
+        """)
+
+
+ORDER_SUMMARY = View(
+    "order_summary",
+    "Orders beside their customer, payment and shipment",
+    "shop_order",
+    {"payment": "order_id", "shipment": "order_id", "shop_user": "user_id"},
+    (
+        "order_id",
+        "user_id",
+        "name AS customer_name",
+        "email AS customer_email",
+        "order_date",
+        "total_amount",
+        "order_status",
+        "payment_method",
+        "payment_status",
+        "courier_name",
+        "tracking_number",
+        "shipment_status",
+        "delivery_date",
+    ),
+)
+
+PRODUCT_CATALOG = View(
+    "product_catalog",
+    "Products beside their seller and category",
+    "product",
+    {"seller": "seller_id", "category": "category_id"},
+    (
+        "product_id",
+        "product_name",
+        "product.description",
+        "price",
+        "stock_quantity",
+        "image_url",
+        "seller_id",
+        "seller_name",
+        "rating AS seller_rating",
+        "category_id",
+        "category_name",
+    ),
+)
+
+VIEWS = (ORDER_SUMMARY, PRODUCT_CATALOG)
+
+
 def order_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every order that has a payment and a shipment, beside them and its customer."""
-    store = Store.open(spark, source)
-    view = (
-        fulfilled_orders(store)
-        .join(store["shop_user"], "user_id")
-        .selectExpr(
-            "order_id",
-            "user_id",
-            "name AS customer_name",
-            "email AS customer_email",
-            "order_date",
-            "total_amount",
-            "order_status",
-            "payment_method",
-            "payment_status",
-            "courier_name",
-            "tracking_number",
-            "shipment_status",
-            "delivery_date",
-        )
-    )
-    view.createOrReplaceTempView("order_summary")
-    return view
+    return _registered(ORDER_SUMMARY, Store.open(spark, source))
 
 
 def product_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Every product beside its seller and category."""
-    view = catalog_rows(Store.open(spark, source))
-    view.createOrReplaceTempView("product_catalog")
-    return view
-
-
-def catalog_rows(store: Store) -> DataFrame:
-    """The rows of ``product_catalog``, without registering the view."""
-    return (
-        store["product"]
-        .join(store["seller"], "seller_id")
-        .join(store["category"].drop("description"), "category_id")
-        .selectExpr(
-            "product_id",
-            "product_name",
-            "description",
-            "price",
-            "stock_quantity",
-            "image_url",
-            "seller_id",
-            "seller_name",
-            "rating AS seller_rating",
-            "category_id",
-            "category_name",
-        )
-    )
-
-
-VIEWS = (order_summary, product_catalog)
+    return _registered(PRODUCT_CATALOG, Store.open(spark, source))
+
+
+def _registered(view: View, store: Store) -> DataFrame:
+    view.define(store.spark, session_names(store, (view.table, *view.joined)))
+    return view.rows(store)

@@ -275,6 +275,8 @@ REQUEST_LOG = Table(
     ),
 )
 
+INSERTED_ORDERS = "inserted_order"
+
 _BOOKKEEPING = (
     Table(
         "request_outcome",
@@ -287,9 +289,27 @@ _BOOKKEEPING = (
         (*REQUEST_LOG.fields, Field("reason", "string")),
     ),
     Table(
-        "streamed_request",
-        "Requests that a stream has applied to the store and that a late one can still overturn",
-        REQUEST_LOG.fields,
+        INSERTED_ORDERS,
+        "Every order that a job has inserted, as it was then, with the number of that run",
+        (*next(table for table in _STORED if table.name == "shop_order").fields, Field("run_no", "bigint")),
+    ),
+    Table(
+        "loaded_file",
+        "Every state in which a file was loaded; states that only add to each other share a delivery number",
+        (
+            *(Field(name, "string") for name in ("file_path", "table_name")),
+            *(Field(name, "bigint") for name in ("delivery", "file_size")),
+            Field("file_modification_time", "timestamp"),
+            _stamp("loaded_at"),
+        ),
+    ),
+    Table(
+        "loaded_record",
+        "A digest of every record taken in from a file, numbered where the file repeats it",
+        (
+            *(Field(name, "string") for name in ("file_path", "table_name")),
+            *(Field(name, "bigint") for name in ("delivery", "digest", "occurrence")),
+        ),
     ),
     Table(
         "rejected_row",

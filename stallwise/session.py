@@ -124,7 +124,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield lambda rows: outside.run(materialize, rows)
     finally:
         _SCRATCH.reset(outer)
-        _remove_scratch(spark, folder)
+        files.remove_own(spark, folder)
 
 
 @contextmanager
@@ -134,7 +134,7 @@ def rolling_scratch(spark: SparkSession) -> Iterator[Iterator[int]]:
 
     def passes() -> Iterator[int]:
         for number in count(1):
-            _remove_scratch(spark, f"{folder}/{number - 2}")
+            files.remove_own(spark, f"{folder}/{number - 2}")
             _SCRATCH.set(f"{folder}/{number}")
             yield number
 
@@ -156,11 +156,6 @@ def _scratch_path(spark: SparkSession) -> str:
     return f"{_SCRATCH.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
 
 
-def _remove_scratch(spark: SparkSession, folder: str) -> None:
-    file_system, path = files.resolve(spark, folder)
-    file_system.delete(path, True)
-
-
 def _application_scratch(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _APPLICATION_SCRATCH:

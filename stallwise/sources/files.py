@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -19,9 +20,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, located = resolve(spark, path)
+    return file_system.exists(located) and file_system.getFileStatus(located).isDirectory()
+
+
+def literal_pattern(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, located = resolve(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """What Spark calls the folder of a partition."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return names.getPartitionPathString(column, value)
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below ``source``, if any, to the same places below ``target``. None is replaced."""
+    (file_system, origin), (_, destination) = resolve(spark, source), resolve(spark, target)
+    if not file_system.exists(origin):
+        return
+    if not file_system.exists(destination):
+        if not file_system.rename(origin, destination):
+            raise OSError(f"Could not move {source} to {target}")
+    elif file_system.getFileStatus(origin).isDirectory():
+        for name in (name for name in list_names(spark, source) if not name.startswith("_")):
+            move_into(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made, under a new random name, in this same run."""
     file_system, located = resolve(spark, folder)
-    file_system.mkdirs(located)
+    file_system.delete(located, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

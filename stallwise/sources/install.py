@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -10,47 +11,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.conditions import one_of
 from stallwise.quality.audit import constraint_checks, write_failures
-from stallwise.reports.metrics import define_sql_functions
+from stallwise.reports.metrics import SQL_FUNCTIONS
 from stallwise.reports.overview import measure_frames
 from stallwise.reports.views import VIEWS
 from stallwise.schema import LOG_TABLES, STORED_TABLES, TABLES
 from stallwise.session import run_concurrently, work_folder
-from stallwise.sources.store import Source, Store, empty_table
+from stallwise.sources import catalog
+from stallwise.sources.store import Source, Store, empty_table, sole_writer
 
 log = logging.getLogger(__name__)
 
 _INSTALLED = (*STORED_TABLES, *LOG_TABLES)
+_ATTACHED = (*_INSTALLED, "request_outcome", "rejected_request", "rejected_row", "loaded_file")
 _PRICE_AUDIT = "product_price_audit"
 
 
 def install_store(spark: SparkSession, source: Source, target: str | None = None, database: str = "shop") -> DataFrame:
     """Copy the source files into a store at ``target`` and register its tables, views and functions.
 
+    All three are kept in the catalog's ``database``, and this session also gets the views and functions without that
+    prefix. They show whatever jobs and streams write to the store from then on.
+
     A file that lacks its declared schema raises SchemaMismatch before anything is written. Rows that break
     a constraint are loaded all the same, logged, and listed under ``target/breaches``. The two logs start
     empty. An earlier installation is replaced, except for its price audit. Returns the size of every table and view.
     """
     incoming = Store.open(spark, source)
     target = target or work_folder(spark, "store")
-    _refuse_managed_tables(spark, database)
+    catalog.refuse_managed_tables(spark, database, _INSTALLED)
     run_concurrently(spark, (partial(incoming.check_schema, name) for name in STORED_TABLES))
     breaches = write_failures(spark, constraint_checks(incoming), f"{target}/breaches").count()
     if breaches:
         log.warning("%d rows break a declared constraint; their keys are in %s/breaches", breaches, target)
 
-    earlier = Store.open(spark, target)
-    contents = {name: incoming[name] if name in STORED_TABLES else empty_table(spark, name) for name in _INSTALLED}
-    if earlier.has(_PRICE_AUDIT):
-        contents[_PRICE_AUDIT] = earlier[_PRICE_AUDIT]
-    store = replace(incoming, origin=None, replaced=contents, appended={}).save(target)
-
-    _create_catalog_tables(store, database)
-    _register_views_and_functions(store)
-    views = [view.__name__ for view in VIEWS]
-    objects = {name: spark.table(f"`{database}`.{name}") for name in _INSTALLED} | {
-        name: spark.table(name) for name in views
-    }
-    return measure_frames(objects, "object_name").selectExpr(
+    with sole_writer(spark, target) as earlier:
+        store = replace(incoming, origin=None)
+        for name in _INSTALLED:
+            store = store.replace(name, incoming[name] if name in STORED_TABLES else empty_table(spark, name))
+        store = store.replace(_PRICE_AUDIT, earlier[_PRICE_AUDIT]).save(target, database=database)
+
+    names = catalog.create_tables(store, _INSTALLED)
+    _define_views_and_functions(spark, names, database)
+    _define_views_and_functions(spark, names)
+    tables = {table: spark.table(name).selectExpr(*TABLES[table].columns) for table, name in names.items()}
+    views = {view.name: view.rows(tables, salted=True) for view in VIEWS}
+    return measure_frames(tables | views, "object_name").selectExpr(
         "object_name",
         f"IF({one_of('object_name', views)}, 'view', 'table') AS object_type",
         "column_count",
@@ -59,38 +64,31 @@ def install_store(spark: SparkSession, source: Source, target: str | None = None
 
 
 def attach(spark: SparkSession, source: Source) -> Store:
-    """Make a store's current tables, both views and the five functions usable in this session's SQL."""
+    """Make any store's tables, both views and the five functions usable in this session's SQL.
+
+    Once is enough: they follow every change that a job or stream of this application saves.
+    """
     store = Store.open(spark, source)
-    for name in (*_INSTALLED, "request_outcome", "rejected_request", "rejected_row"):
-        store[name].createOrReplaceTempView(name)
-    _register_views_and_functions(store)
+    names = catalog.session_names(store, _ATTACHED)
+    for table, name in names.items():
+        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS SELECT * FROM {name}")
+    _define_views_and_functions(store.spark, names)
     return store
 
 
+def catch_up(spark: SparkSession, source: str) -> None:
+    """Show this application's SQL what another application has saved to the store. Nothing is defined again."""
+    store = Store.open(spark, source)
+    for table in _ATTACHED:
+        catalog.refresh(store, table)
+
+
 def run_sql(spark: SparkSession, source: Source, statement: str) -> DataFrame:
     """Answer an ad hoc Spark SQL query over the store's tables, views and functions."""
     attach(spark, source)
     return spark.sql(statement)
 
 
-def _register_views_and_functions(store: Store) -> None:
-    for view in VIEWS:
-        view(store.spark, store)
-    define_sql_functions(store)
-
-
-def _refuse_managed_tables(spark: SparkSession, database: str) -> None:
-    """Replacing a managed table would delete its data, and no installation makes one."""
-    for name in (f"`{database}`.{table}" for table in _INSTALLED):
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; install into another database")
-
-
-def _create_catalog_tables(store: Store, database: str) -> None:
-    """Point commented external tables at the installed files. Dropping one leaves its files alone."""
-    spark = store.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :folder", {"folder": f"{store.folder}/catalog"})
-    for name in _INSTALLED:
-        (path,) = store.paths_of(name)
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.{name}")
-        spark.catalog.createTable(f"`{database}`.{name}", path, "parquet", store[name].schema, TABLES[name].comment)
+def _define_views_and_functions(spark: SparkSession, names: Mapping[str, str], database: str | None = None) -> None:
+    for definition in (*VIEWS, *SQL_FUNCTIONS.values()):
+        definition.define(spark, names, database)

@@ -1,75 +1,49 @@
-"""File layouts that do for Parquet what indexes do for a database.
-
-Folders let a filter on month or status skip whole files. Sorting gives each row group a narrow range of
-a foreign key, so that a lookup skips most of them. Bloom filters do so for columns that are not sorted.
-"""
+"""Copies of a store that are laid out for lookups or for joins."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stallwise.functions.times import month_label, utc_date
-from stallwise.operators.frames import derive, summarize, union_all
+from stallwise.operators.frames import summarize, union_all
 from stallwise.schema import STORED_TABLES, TABLES
-from stallwise.session import run_concurrently, work_folder
+from stallwise.session import work_folder
 from stallwise.sources import files
-from stallwise.sources.store import MONTH_FOLDERS, Source, Store
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How one table is written. ``folder`` is one of its columns, or the month of ``month_of``."""
-
-    sort: tuple[str, ...]
-    descending: tuple[str, ...] = ()
-    folder: str | None = None
-    month_of: str | None = None
-    bloom_filters: tuple[str, ...] = ()
-
-
-LAYOUTS = {
-    "product": Layout(("category_id", "price"), bloom_filters=("seller_id",)),
-    "cart": Layout(("user_id",)),
-    "cart_item": Layout(("cart_id",), bloom_filters=("product_id",)),
-    "shop_order": Layout(
-        ("user_id", "order_date"), descending=("order_date",), folder=MONTH_FOLDERS["shop_order"], month_of="order_date"
-    ),
-    "order_item": Layout(("order_id",), bloom_filters=("product_id",)),
-    "payment": Layout(("order_id",), folder="payment_status"),
-    "shipment": Layout(("order_id",), folder="shipment_status", bloom_filters=("tracking_number",)),
-    "review": Layout(("product_id",), bloom_filters=("user_id",)),
-    "notification": Layout(("user_id", "is_read"), folder=MONTH_FOLDERS["notification"], month_of="timestamp"),
-}
+from stallwise.sources.store import Source, Store
+from stallwise.sources.tables import LAYOUTS
 
 
 def write_clustered(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write a laid-out copy of each large table to ``target/<table>``, replacing an earlier copy.
 
-    The target is then a store that reports and jobs can read. Returns the row count and id range of every
+    The target is then a store, and jobs that change it keep the layout. Returns the row count and id range of every
     folder, read back from the written files; the notification log is laid out too, but not listed.
     """
     store = Store.open(spark, source)
     target = files.qualified(spark, target or work_folder(spark, "clustered"))
-    paths = {name: f"{target}/{name}" for name in LAYOUTS if store.has(name)}
-    if any(path in store.paths_of(name) for name, path in paths.items()):
+    if any(f"{target}/{name}" in store.paths_of(name) for name in LAYOUTS):
         raise ValueError(f"The source reads from {target}, so the copies there cannot be replaced")
-
-    def copy(name: str) -> DataFrame:
-        layout, key = LAYOUTS[name], TABLES[name].key
-        return write_laid_out(store[name], key, layout, paths[name]).selectExpr(
-            f"'{name}' AS table_name", f"{layout.folder or repr('all')} AS folder_value", f"{key} AS id"
+    store = clustered(store, *filter(store.has, LAYOUTS)).save(target)
+    copies = union_all(
+        store.own(name)
+        .read()
+        .selectExpr(
+            f"'{name}' AS table_name",
+            f"{'_folder' if layout.folder else repr('all')} AS folder_value",
+            f"{TABLES[name].key} AS id",
         )
-
-    written = run_concurrently(spark, (partial(copy, name) for name in paths))
-    copies = union_all(rows for name, rows in zip(paths, written) if name in STORED_TABLES)
-    reduce(lambda moved, name: moved.reading(name, paths[name]), paths, store).save(target)
+        for name, layout in LAYOUTS.items()
+        if name in STORED_TABLES
+    )
     return summarize(copies, "table_name", "folder_value", row_count="count(*)", min_id="min(id)", max_id="max(id)")
 
 
+def clustered(store: Store, *tables: str) -> Store:
+    """The store with these tables to be saved in the layouts that serve lookups."""
+    for name in tables:
+        store = store.laid_out(name, LAYOUTS[name])
+    return store
+
+
 def bucket_by_order(store: Store, target: str, buckets: int, prefix: str = "by_order") -> Store:
     """Copy orders, payments and shipments into new bucketed catalog tables, and return a store that reads those.
 
@@ -81,20 +55,3 @@ def bucket_by_order(store: Store, target: str, buckets: int, prefix: str = "by_o
         writer.saveAsTable(f"{prefix}_{name}", "parquet", path=f"{target}/{prefix}_{name}")
         store = store.replace(name, store.spark.table(f"{prefix}_{name}"))
     return store
-
-
-def write_laid_out(rows: DataFrame, key: str, layout: Layout, path: str) -> DataFrame:
-    """Write ``rows`` in a layout and return them as read back.
-
-    The ranges that tasks write end in the unique ``key``, so a dominant folder or sort value is spread
-    over many files, while a small folder gets few.
-    """
-    if layout.month_of:
-        rows = derive(rows, **{layout.folder: month_label(utc_date(layout.month_of))})
-    folders = [layout.folder] if layout.folder else []
-    order = [F.desc(name) if name in layout.descending else F.asc(name) for name in (*folders, *layout.sort, key)]
-    options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in layout.bloom_filters}
-    options |= {"parquet.bloom.filter.adaptive.enabled": "true", "partitionOverwriteMode": "static"}
-    writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**options)
-    writer.parquet(path, mode="overwrite", partitionBy=folders)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

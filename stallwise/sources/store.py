@@ -1,17 +1,17 @@
-"""One consistent state of the shop's tables.
+"""The shop's tables in one folder, and the changes that a job makes to them.
 
-A folder of ``<table>.parquet`` files is a store. So is the target of a job: the job writes what it
-changed to a new data folder, and last of all a small snapshot file that lists every table's paths.
-Nothing is overwritten, so readers see all of a job or none of it, a stopped job can simply be run
-again, and unchanged tables and the old rows of appended ones are never copied.
+A folder of ``<table>.parquet`` files is a store. Those files are only ever read. What jobs write goes to the store's
+own tables, plain partitioned Parquet at ``<folder>/<table>``: inserted rows lie there beside the source file, and the
+first update or delete takes the whole table over. From then on a change rewrites only the folders that it affects.
 """
 
 from __future__ import annotations
 
-import json
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -19,18 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED, one_of
 from stallwise.functions.times import instant, month_label, utc_date
-from stallwise.operators.changes import fill_defaults
+from stallwise.operators.changes import fill_defaults, update_from_feed
 from stallwise.operators.frames import derive, lookup, union_all
 from stallwise.operators.ranking import with_new_ids
-from stallwise.schema import REQUEST_LOG, STORED_TABLES, TABLES, request_columns
-from stallwise.session import run_concurrently, split_skewed_joins
-from stallwise.sources import files
+from stallwise.schema import INSERTED_ORDERS, REQUEST_LOG, STORED_TABLES, TABLES, request_columns
+from stallwise.session import materialize, run_concurrently, scratch_space, split_skewed_joins
+from stallwise.sources import catalog, files, receipts, staging
+from stallwise.sources.tables import LAYOUTS, LaidOut, Layout, layout_for_changes
 
-# Tables that may be split into folders by month, and the name of those folders, which is not a column.
-MONTH_FOLDERS = {"shop_order": "order_month", "notification": "notification_month"}
-
-_SNAPSHOTS = "_snapshots"
-_SNAPSHOT_FIELDS = ("paths", "origin", "runs", "last_ids")
+_WRITERS: dict[str, threading.RLock] = {}
 
 
 class SchemaMismatch(ValueError):
@@ -38,43 +35,56 @@ class SchemaMismatch(ValueError):
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job saved to the same store first. Nothing of this one is visible; run it again."""
+    """Another job has changed the store since it was opened. Nothing of this one is saved; run it again."""
 
 
 @dataclass(frozen=True)
 class Store:
-    """The tables as of one snapshot, plus changes that are not saved yet. Changing one gives a new one.
+    """The saved tables plus changes that are not saved yet. Changing a store gives a new one.
+
+    Its last receipt, that of run ``version``, says which source files each table has ``inherited``, the ``layouts`` of
+    its own tables, the folder that is its ``origin``, the catalog ``database`` it is installed in, the ``runs`` that
+    must not be repeated, the ``last_ids`` of tables that have lost rows, so that an id is never issued twice, the
+    ``note`` that the run left for itself, and what it had ``staged`` if it is not done.
 
-    Besides the ``paths``, a snapshot keeps the folder of files that is its ``origin``, the ``runs`` that must not
-    be repeated, and the ``last_ids`` of tables that have lost rows, so that an id is never issued twice.
-    Unsaved are the ``replaced`` contents and the rows ``appended`` after them; ``ever_appended`` and ``shrunk``
-    track the ids that those changes use and give up.
+    Unsaved are the ``replaced`` contents, the rows ``appended`` after them, and tables to be ``relaid``. ``touched``
+    says which saved rows a replacement can affect, and ``ever_appended`` and ``shrunk`` track ids used and given up.
     """
 
     spark: SparkSession
     folder: str
     version: int
-    paths: Mapping[str, list[str]]
+    inherited: Mapping[str, list[str]]
+    layouts: dict[str, Layout] = field(default_factory=dict)
     origin: str | None = None
+    database: str | None = None
     runs: Sequence[str] = ()
     last_ids: Mapping[str, int] = field(default_factory=dict)
+    note: Mapping[str, int] = field(default_factory=dict)
+    staged: Mapping[str, Sequence] = field(default_factory=dict)
     replaced: dict[str, DataFrame] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
+    relaid: dict[str, Layout] = field(default_factory=dict)
+    touched: dict[str, Sequence[DataFrame | None]] = field(default_factory=dict)
     ever_appended: dict[str, Sequence[DataFrame]] = field(default_factory=dict)
     shrunk: frozenset[str] = frozenset()
-    offered: DataFrame | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source, version: int | None = None) -> Store:
-        """The latest state in a folder, or an earlier ``version``. A store that is open is returned as it is."""
+    def open(cls, spark: SparkSession, source: Source) -> Store:
+        """The store in a folder. One that is open already is returned as it is."""
         if isinstance(source, Store):
             return source
         split_skewed_joins(spark)
         folder = files.qualified(spark, str(source))
-        version = _latest_version(spark, folder) if version is None else version
-        if version:
-            snapshot = json.loads(files.read_text(spark, _snapshot_path(folder, version)))
-            return cls(spark, folder, version, *map(snapshot.get, _SNAPSHOT_FIELDS))
+        if not (version := receipts.last_run(spark, folder)):
+            return cls.of_files(spark, folder)
+        receipt = receipts.read(spark, folder, version)
+        layouts = {name: Layout(**layout) for name, layout in receipt.pop("layouts").items()}
+        return cls(spark, folder, version, layouts=layouts, **receipt)
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, folder: str) -> Store:
+        """The source files in a folder, without anything that jobs have written there."""
         paths = {name: [f"{folder}/{name}.parquet"] for name in (*STORED_TABLES, REQUEST_LOG.name)}
         return cls(spark, folder, 0, paths, origin=folder)
 
@@ -84,56 +94,78 @@ class Store:
 
     def orders_between(self, start: datetime, end: datetime) -> DataFrame:
         """The orders from ``start`` until just before ``end``. Folders of other months are not opened."""
-        name, month = "shop_order", MONTH_FOLDERS["shop_order"]
         first, last = (month_label(utc_date(instant(moment))) for moment in (start, end))
-        pruned = {name: self._read(name, folders=f"{month} BETWEEN {first} AND {last}")}
-        orders = replace(self, replaced=pruned | self.replaced)[name]
+        pruned = {"shop_order": self._read("shop_order", months=f"BETWEEN {first} AND {last}")}
+        orders = replace(self, replaced=pruned | self.replaced)["shop_order"]
         return orders.where(f"order_date >= {instant(start)} AND order_date < {instant(end)}")
 
+    def own(self, name: str) -> LaidOut:
+        """One of the store's own tables."""
+        return LaidOut(self.spark, TABLES[name], self.layouts[name], f"{self.folder}/{name}")
+
     def paths_of(self, name: str) -> list[str]:
         """Where a table's saved rows lie. A table that only jobs write may have none."""
-        if name in self.paths or self.version:
-            return self.paths.get(name, [])
-        optional = f"{self.folder}/{name}.parquet"
-        return [optional] if files.exists(self.spark, optional) else []
+        return self._inherited(name) + ([self.own(name).path] if name in self.layouts else [])
 
     def has(self, name: str) -> bool:
-        return name in self.replaced or name in self.appended or bool(self.paths_of(name))
+        return self.is_changed(name) or bool(self.paths_of(name))
+
+    def is_changed(self, name: str) -> bool:
+        return name in self.replaced or name in self.appended
 
     def check_schema(self, name: str) -> None:
         """Raise SchemaMismatch unless the table's files have exactly its declared columns and types."""
         declared = {column.name: column.type for column in TABLES[name].fields}
+        derived = ["id_range", *(layout.folder for layout in LAYOUTS.values() if layout.month_of)]
         for path in self.paths_of(name):
-            found = dict(self.spark.read.parquet(path).drop(*MONTH_FOLDERS.values()).dtypes)
-            if found != declared:
+            has_files = self.spark.read.schema(TABLES[name].ddl).parquet(path).inputFiles()
+            if has_files and (found := dict(self.spark.read.parquet(path).drop(*derived).dtypes)) != declared:
                 raise SchemaMismatch(f"{path} has {found}, but {name} is declared as {declared}")
 
+    def in_session(self, spark: SparkSession) -> Store:
+        """The same saved store, read through another session."""
+        return replace(self, spark=spark)
+
     def reading(self, name: str, path: str) -> Store:
         """Take a table, such as the request log, from another Parquet file or folder."""
-        paths = {**self.paths, name: [files.qualified(self.spark, path)]}
-        return replace(
-            self, paths=paths, replaced=_without(self.replaced, name), appended=_without(self.appended, name)
-        )
+        if name in self.layouts:
+            return self.replace(name, self.spark.read.schema(TABLES[name].ddl).parquet(path))
+        inherited = {**self.inherited, name: [files.qualified(self.spark, path)]}
+        unchanged = {"replaced": _without(self.replaced, name), "appended": _without(self.appended, name)}
+        return replace(self, inherited=inherited, **unchanged)
 
-    def offering(self, requests: DataFrame) -> Store:
-        """Have jobs handle these requests in place of the log's. The log itself stays as it is."""
-        return replace(self, offered=fill_defaults(requests, REQUEST_LOG))
+    def keeping(self, *names: str) -> Store:
+        """Just these saved tables, to be saved as a store of their own elsewhere."""
+        inherited = {name: self._inherited(name) if name in names else [] for name in TABLES}
+        return replace(self, inherited=inherited, layouts={n: self.layouts[n] for n in names if n in self.layouts})
 
     def requests(self, *kinds: str) -> DataFrame:
         """One row per request of these kinds that no job has handled, with the columns they use."""
-        deliveries = self[REQUEST_LOG.name] if self.offered is None else self.offered
-        return self.unhandled(deliveries.where(one_of("kind", kinds)).selectExpr(*request_columns(*kinds)))
+        deliveries = self[REQUEST_LOG.name].where(one_of("kind", kinds))
+        return self.unhandled(deliveries.selectExpr(*request_columns(*kinds)))
 
     def unhandled(self, deliveries: DataFrame) -> DataFrame:
         """Log rows without their copies and without those that already have an outcome."""
         once = deliveries.distinct()
         return once.join(self["request_outcome"], "seq", "left_anti") if self.has("request_outcome") else once
 
-    def replace(self, name: str, rows: DataFrame, loses_rows: bool = False) -> Store:
-        """Give a table new contents. If it ``loses_rows``, its highest id is remembered."""
-        contents = {**self.replaced, name: rows.selectExpr(*TABLES[name].columns)}
-        shrunk = self.shrunk | {name} if loses_rows else self.shrunk
-        return replace(self, replaced=contents, appended=_without(self.appended, name), shrunk=shrunk)
+    def replace(self, name: str, rows: DataFrame, only: DataFrame | None = None, loses_rows: bool = False) -> Store:
+        """Give a table new contents. If it ``loses_rows``, its highest id is remembered.
+
+        Unless the whole table is to be compared on saving, pass as ``only`` some of its columns, with the values of
+        every row that may be changed or gone. New rows must then be appended apart.
+        """
+        return replace(
+            self,
+            replaced=self.replaced | {name: rows.selectExpr(*TABLES[name].columns)},
+            appended=_without(self.appended, name),
+            touched=self.touched | {name: (*self.touched.get(name, ()), only)},
+            shrunk=self.shrunk | {name} if loses_rows else self.shrunk,
+        )
+
+    def update(self, name: str, feed: DataFrame, key: str, /, **assignments: str) -> Store:
+        """Assign from a feed of changes: per key and column, the non-null value with the highest ``seq`` wins."""
+        return self.replace(name, update_from_feed(self[name], feed, key, **assignments), only=feed.select(key))
 
     def append(self, name: str, rows: DataFrame) -> Store:
         """Add rows to a table. Omitted columns take their defaults and extra ones are ignored."""
@@ -144,7 +176,11 @@ class Store:
 
     def remove(self, name: str, gone: DataFrame, on: str) -> Store:
         """Drop the rows of a table whose ``on`` column occurs in ``gone``."""
-        return self.replace(name, lookup(self[name], gone, on, "left_anti"), loses_rows=True)
+        return self.replace(name, lookup(self[name], gone, on, "left_anti"), only=gone.select(on), loses_rows=True)
+
+    def laid_out(self, name: str, layout: Layout) -> Store:
+        """Have a table written anew in a layout, which later changes then keep."""
+        return replace(self.replace(name, self[name]), relaid=self.relaid | {name: layout})
 
     def last_id(self, name: str) -> Column:
         """The highest id that the table has ever had, as a scalar subquery; 0 if it has had none."""
@@ -163,64 +199,128 @@ class Store:
         """Note that a change which no request asked for has been made."""
         return replace(self, runs=(*self.runs, run))
 
-    def save(self, target: str) -> Store:
-        """Write the changes and publish them as the next snapshot of ``target``, which may be this store."""
-        target = files.qualified(self.spark, str(target))
-        version = 1 + (self.version if target == self.folder else _latest_version(self.spark, target))
-        data = f"{target}/data/{version:08d}-{uuid.uuid4().hex}"
-        changed = [name for name in TABLES if name in self.replaced or name in self.appended]
-        writes = (partial(self._write, name, f"{data}/{name}") for name in changed)
-        highest = run_concurrently(self.spark, [*(self._last_id(name).first for name in self.shrunk), *writes])
-
-        paths = {name: [] if name in self.replaced else list(self.paths_of(name)) for name in TABLES}
-        for name in changed:
-            paths[name].append(f"{data}/{name}")
-        last_ids = {**self.last_ids, **{name: row[0] for name, row in zip(self.shrunk, highest)}}
-        snapshot = dict(zip(_SNAPSHOT_FIELDS, (paths, self.origin, self.runs, last_ids)))
-        try:
-            files.create_text(self.spark, _snapshot_path(target, version), json.dumps(snapshot, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentChange(f"{target} got snapshot {version} from another job") from error
-        return Store(self.spark, target, version, **snapshot)
+    def save(self, target: str, borrow: bool = False, database: str | None = None, **note: int) -> Store:
+        """Write all changes, or none, to the store at ``target``, and return that store.
+
+        Another ``target`` than this store's folder ends up with this store's contents, whatever it held. It reads the
+        same source files, and gets copies of this store's own tables unless it may ``borrow`` them where they lie.
+        """
+        spark, target = self.spark, files.qualified(self.spark, str(target))
+        with sole_writer(spark, target) as earlier:
+            if self.staged or (target == self.folder and earlier.version != self.version):
+                raise ConcurrentChange(f"Another job was changing {self.folder} while this one read it")
+            run, stage = earlier.version + 1, f"{target}/_staging/{uuid.uuid4().hex}"
+            with scratch_space(spark):
+                receipt = self._with_landed_orders(run)._stage(earlier, stage, borrow)
+            try:
+                receipts.write(spark, target, run, receipt | {"database": database or earlier.database, "note": note})
+            except FileExistsError as error:
+                raise ConcurrentChange(f"Another job saved to {target} first") from error
+            saved = Store.open(spark, target)._finished()
+            files.remove_own(spark, stage)
+            return saved
+
+    def _with_landed_orders(self, run: int) -> Store:
+        """New orders also go to a table that only ever gains files, so that a running stream can watch it."""
+        orders = self.ever_appended.get("shop_order")
+        return self.append(INSERTED_ORDERS, derive(union_all(orders), run_no=f"{run}L")) if orders else self
+
+    def _stage(self, earlier: Store, stage: str, borrow: bool) -> dict:
+        """Stage whatever turns the store ``earlier`` into this one, and return the receipt for it."""
+        in_place, run = earlier.folder == self.folder, earlier.version + 1
+        inherited, layouts, work = {}, dict(earlier.layouts), {}
+        for name in TABLES:
+            is_occupied, path = name in earlier.layouts, f"{stage}/{name}"
+            is_whole = name in self.replaced or not in_place and (is_occupied or name in self.layouts and not borrow)
+            inherited[name] = [] if is_whole else self._inherited(name) if in_place else self.paths_of(name)
+            if not (is_whole or name in self.appended):
+                continue
+            layout = (self.layouts | self.relaid).get(name) or layout_for_changes(self.spark, name, self.paths_of(name))
+            table, layouts[name] = LaidOut(self.spark, TABLES[name], layout, f"{earlier.folder}/{name}"), layout
+            if not is_occupied and files.list_names(self.spark, table.path):
+                raise FileExistsError(f"{table.path} holds files that are not the store's; choose another target")
+            rows = table.placed(self[name] if is_whole else self.appended[name], run)
+            if not (is_whole and is_occupied):
+                work[name] = partial(staging.stage_additions, table, rows, path)
+            elif in_place and not (self._inherited(name) or name in self.relaid):
+                work[name] = partial(self._stage_differences, table, rows, path)
+            else:
+                work[name] = partial(staging.stage_replacement, rows, path)
+
+        results = run_concurrently(self.spark, [*work.values(), *(self._last_id(name).first for name in self.shrunk)])
+        return {
+            "inherited": inherited,
+            "layouts": {name: asdict(layout) for name, layout in layouts.items()},
+            "origin": self.origin,
+            "runs": self.runs,
+            "last_ids": {**self.last_ids, **{name: row[0] for name, row in zip(self.shrunk, results[len(work) :])}},
+            "staged": dict(zip(work, results)),
+        }
+
+    def _stage_differences(self, table: LaidOut, rows: DataFrame, path: str) -> staging.Staged:
+        name, key = table.table.name, table.table.key
+        if any(values is None for values in self.touched[name]):
+            return staging.stage_differences(table, rows, None, path)
+        matched = (
+            values if key in values.columns else lookup(table.read(), values.distinct(), values.columns, "left_semi")
+            for values in self.touched[name]
+        )
+        keys = union_all(some.select(key) for some in (*matched, *self.ever_appended.get(name, ())))
+        return staging.stage_differences(table, rows, materialize(keys.distinct()), path)
+
+    def _finished(self) -> Store:
+        """Put in place what the last run has staged, and show it to SQL."""
+        if not self.staged:
+            return self
+        done = replace(self, staged={})
+
+        def publish(name: str) -> None:
+            staging.publish(done.own(name), staging.Staged(*self.staged[name]))
+            catalog.refresh(done, name)
+
+        run_concurrently(self.spark, (partial(publish, name) for name in self.staged))
+        receipts.mark_done(self.spark, self.folder, self.version)
+        return done
+
+    def _inherited(self, name: str) -> list[str]:
+        if name in self.inherited or self.version:
+            return self.inherited.get(name, [])
+        optional = f"{self.folder}/{name}.parquet"
+        return [optional] if files.exists(self.spark, optional) else []
 
     def _last_id(self, name: str) -> DataFrame:
         key = TABLES[name].key
         ids = union_all(rows.selectExpr(key) for rows in (self._read(name), *self.ever_appended.get(name, ())))
         return ids.selectExpr(f"coalesce(greatest(max({key}), {self.last_ids.get(name, 'NULL')}), 0)")
 
-    def _read(self, name: str, folders: str | None = None) -> DataFrame:
-        """The first path is read apart from those appended to it, as only it may be split into ``folders``."""
-        paths = self.paths_of(name)
-        if not paths:
-            return empty_table(self.spark, name)
-        reader = self.spark.read.schema(TABLES[name].ddl)
-        rows = reader.parquet(paths[0])
-        if name in MONTH_FOLDERS and MONTH_FOLDERS[name] in rows.columns:
-            rows = (rows.where(folders) if folders else rows).drop(MONTH_FOLDERS[name])
-        return rows.unionByName(reader.parquet(*paths[1:])) if paths[1:] else rows
-
-    def _write(self, name: str, path: str) -> None:
-        """Write a table's unsaved rows in its declared types. Jobs refuse whatever would not fit them."""
-        rows = self[name] if name in self.replaced else self.appended[name]
-        declared = {column.name: f"CAST({column.name} AS {column.type})" for column in TABLES[name].fields}
-        derive(rows, **declared).write.parquet(path)
+    def _read(self, name: str, months: str | None = None) -> DataFrame:
+        table = TABLES[name]
+        parts = [self.spark.read.schema(table.ddl).parquet(path) for path in self._inherited(name)]
+        if name in self.layouts:
+            parts.append(self.own(name).read(months if self.layouts[name].month_of else None))
+        parts = [rows if rows.columns == table.columns else rows.selectExpr(*table.columns) for rows in parts]
+        return union_all(parts) if parts else empty_table(self.spark, name)
 
 
 Source = str | Store
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return fill_defaults(spark.range(0).limit(0), TABLES[name])
+@contextmanager
+def sole_writer(spark: SparkSession, folder: str) -> Iterator[Store]:
+    """The store in a folder, with a stopped run finished, while nothing else in this application writes to it."""
+    with write_lock(spark, folder):
+        yield Store.open(spark, folder)._finished()
 
 
-def _without(changes: Mapping[str, DataFrame], name: str) -> dict[str, DataFrame]:
-    return {table: rows for table, rows in changes.items() if table != name}
+def write_lock(spark: SparkSession, source: Source) -> threading.RLock:
+    """The lock by which the jobs and streams of this application take turns at a store."""
+    folder = source.folder if isinstance(source, Store) else files.qualified(spark, str(source))
+    return _WRITERS.setdefault(folder, threading.RLock())
 
 
-def _snapshot_path(folder: str, version: int) -> str:
-    return f"{folder}/{_SNAPSHOTS}/{version:08d}.json"
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    return fill_defaults(spark.range(0).limit(0), TABLES[name])
 
 
-def _latest_version(spark: SparkSession, folder: str) -> int:
-    names = files.list_names(spark, f"{folder}/{_SNAPSHOTS}")
-    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+def _without(changes: Mapping[str, DataFrame], name: str) -> dict[str, DataFrame]:
+    return {table: rows for table, rows in changes.items() if table != name}

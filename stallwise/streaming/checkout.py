@@ -20,10 +20,12 @@ from stallwise.plans.checkout import decide_checkouts
 from stallwise.plans.stock import with_stock
 from stallwise.session import materialize, run_concurrently, work_folder
 from stallwise.sources.store import Source, Store
-from stallwise.streaming.revising import following, from_first_of, ledger, run_on_requests, unseen
+from stallwise.streaming.history import History
+from stallwise.streaming.revising import REQUEST_TABLES, following, from_first_of, ledger, run_on_requests, unseen
 from stallwise.streaming.runner import Feed, starting_store
 from stallwise.streaming.scope import Scope
-from stallwise.streaming.upserts import UpsertTable
+
+_TABLES = ("cart", "cart_item", "product", *REQUEST_TABLES)
 
 
 class _Rewound(NamedTuple):
@@ -37,7 +39,7 @@ class _Rewound(NamedTuple):
 def stream_checkout(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Check out carts as requests arrive. One row per product sold, with its sales and remaining stock."""
     target = target or work_folder(spark, "checkout")
-    store = starting_store(spark, source, target)
+    store = starting_store(spark, source, target, _TABLES)
     run_on_requests(partial(_check_out_batch, store, target), ["checkout"], store, target, feed)
     return _inventory(spark, target).read().where("order_count > 0")
 
@@ -49,17 +51,17 @@ def checked_out_lines(spark: SparkSession, target: str) -> DataFrame:
 
 def remaining_cart_items(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """The cart lines that the checkout stream at ``target`` has not taken so far."""
-    lines = starting_store(spark, source, target)["cart_item"]
+    lines = starting_store(spark, source, target, _TABLES)["cart_item"]
     return lines.join(checked_out_lines(spark, target), "cart_item_id", "left_anti")
 
 
-def _lines(spark: SparkSession, target: str) -> UpsertTable:
+def _lines(spark: SparkSession, target: str) -> History:
     """Cart lines that were sold at some time; ``seq`` is null for one that went back into its cart."""
-    return UpsertTable(spark, f"{target}/lines", ["cart_id", "cart_item_id"])
+    return History(spark, f"{target}/lines", ["cart_id", "cart_item_id"])
 
 
-def _inventory(spark: SparkSession, target: str) -> UpsertTable:
-    return UpsertTable(spark, f"{target}/inventory", ["product_id"])
+def _inventory(spark: SparkSession, target: str) -> History:
+    return History(spark, f"{target}/inventory", ["product_id"])
 
 
 def _check_out_batch(store: Store, target: str, batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +89,7 @@ def _check_out_batch(store: Store, target: str, batch: DataFrame, batch_id: int)
 
     stock = derive(with_stock(store, sales), stock_quantity="stock_quantity - units_sold")
     writes = ((decided, decisions), (lines, changed_lines), (inventory, stock))
-    run_concurrently(spark, (partial(table.upsert, rows, batch_id) for table, rows in writes))
+    run_concurrently(spark, (partial(table.append, rows, batch_id) for table, rows in writes))
 
 
 def _rewind(store: Store, taken: DataFrame, sales: DataFrame, undone: DataFrame) -> _Rewound:

@@ -37,7 +37,7 @@ def stream_request_intake(
         new = unseen(seen.read(batch_id), batch)
         writer = derive(_routed(new), batch=f"{batch_id}L").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(folder, mode="overwrite", partitionBy=["route", "batch"])
-        seen.upsert(new.select("seq"), batch_id)
+        seen.append(new.select("seq"), batch_id)
 
     run_on_requests(land, None, Store.open(spark, source), target, feed)
     landed = spark.read.schema(_routed(empty_table(spark, "request_log")).schema).parquet(folder)

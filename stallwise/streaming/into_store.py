@@ -1,42 +1,46 @@
 """Keeping the shop's own tables current from the request stream.
 
-Each micro-batch is a batch job on the store and ends in one snapshot, so reports see all of it or none, and a batch
-that is run again finds its requests handled. A late request takes its order, product or cart back to how the stream
-found it, and that key's requests are applied again in ``seq`` order; other keys are not decided again.
+The store's rows are the stream's state. A micro-batch decides its requests with the batch rules, appends the decisions
+to a ledger, and saves their effects like any job, which rewrites only the folders they touch. A late request reopens
+the later decisions for its order, product or cart: those say what values they started from, so they are simply decided
+again after it. A batch that Spark runs again finds its requests handled.
 
 Once another job has changed the store, what the stream did before is final, as that job may have relied on it.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stallwise.functions.conditions import one_of
-from stallwise.functions.messages import order_numbers_in
+from stallwise.functions.conditions import SUCCEEDED, one_of
 from stallwise.operators.frames import derive, lookup, summarize, union_all
-from stallwise.plans.carts import CART_KINDS, change_carts
-from stallwise.plans.prices import update_products
-from stallwise.plans.statuses import STATUS_KINDS, change_statuses
-from stallwise.schema import TABLES
-from stallwise.session import materialize, work_folder
-from stallwise.sources.store import Source, Store, empty_table
-from stallwise.streaming.revising import following, run_on_requests
-from stallwise.streaming.runner import Feed, starting_store
-
-_JOURNAL = "streamed_request"
-_MARK = "stream_into_store"
-
-# Per key column: the kinds that act on it, the step that handles them, and the tables whose rows it identifies.
-_SUBJECTS = {
-    "order_id": (STATUS_KINDS, change_statuses, ("shop_order", "payment", "shipment")),
-    "product_id": (("set_price", "set_stock", "stock_delta"), update_products, ("product", "product_price_audit")),
-    "user_id": (CART_KINDS, change_carts, ("cart",)),
-}
+from stallwise.plans import carts, prices, statuses, stock
+from stallwise.plans.job import Applied
+from stallwise.schema import TABLES, request_columns
+from stallwise.session import materialize, run_concurrently, work_folder
+from stallwise.sources.readings import as_measures, changed_measures, read_once
+from stallwise.sources.store import Source, Store, sole_writer
+from stallwise.streaming.revising import ledger, reopen, run_on_requests
+from stallwise.streaming.runner import Feed
+from stallwise.streaming.scope import Scope
+
+_BEFORE_ALL = f"{-(1 << 63)}L"
+
+
+class _Subject(NamedTuple):
+    """Requests that affect each other only if they share the ``key``.
+
+    ``decide`` takes requests and ``apply`` the decisions; both also get the earlier decisions that those replace, if any.
+    """
+
+    key: str
+    kinds: tuple[str, ...]
+    decide: Callable[[Store, DataFrame, DataFrame | None], DataFrame]
+    apply: Callable[[Store, DataFrame, DataFrame | None], Applied]
 
 
 def stream_into_store(spark: SparkSession, source: Source, target: str | None = None, feed: Feed = Feed()) -> DataFrame:
@@ -45,36 +49,25 @@ def stream_into_store(spark: SparkSession, source: Source, target: str | None =
     ``target`` may be ``source``; if it holds no store yet, it starts as ``source``. Returns every status, price, stock
     level, cart size and log count that differs from when the stream first started.
     """
-    target = target or work_folder(spark, "live_store")
-    if not Store.open(spark, target).version:
-        Store.open(spark, source).save(target)
-    start = starting_store(spark, target, target)
-    kinds = [kind for of_subject, _, _ in _SUBJECTS.values() for kind in of_subject]
-    run_on_requests(partial(_apply_batch, spark, target), kinds, start, target, feed)
-    return store_differences(start, Store.open(spark, target))
-
-
-def store_differences(before: Store, after: Store) -> DataFrame:
-    """``table_name``, ``row_id``, ``measure``, ``old_value`` and ``new_value`` of the watched values that differ."""
-    differences = []
-    for (table, old), (_, new) in zip(_measures(before), _measures(after)):
-        key, *names = old.columns
-        pairs = ", ".join(f"'{name}', string({name}), string(new_{name})" for name in names)
-        both = old.join(new.toDF(key, *(f"new_{name}" for name in names)), key)
-        listed = f"stack({len(names)}, {pairs}) AS (measure, old_value, new_value)"
-        differences.append(both.selectExpr(f"'{table}' AS table_name", f"{key} AS row_id", listed))
-    return union_all(differences).where("NOT old_value <=> new_value")
-
-
-def _measures(store: Store) -> list[tuple[str, DataFrame]]:
-    def own(table: str, *columns: str) -> tuple[str, DataFrame]:
-        return table, store[table].select(TABLES[table].key, *columns)
-
-    def tally(table: str, child: str, **measure: str) -> tuple[str, DataFrame]:
+    is_rehearsal, target = target is None, target or work_folder(spark, "live_store")
+    with sole_writer(spark, target) as store:
+        store = store if store.version else Store.open(spark, source).save(target, borrow=is_rehearsal)
+        opening = read_once(_measures(store), f"{target}/_stream/opening")
+    kinds = [kind for subject in _SUBJECTS for kind in subject.kinds]
+    run_on_requests(partial(_apply_batch, spark, target), kinds, store, f"{target}/_stream", feed)
+    return changed_measures(opening, _measures(Store.open(spark, target)))
+
+
+def _measures(store: Store) -> DataFrame:
+    def own(table: str, *columns: str) -> DataFrame:
+        return derive(as_measures(store[table].select(TABLES[table].key, *columns)), table_name=f"'{table}'")
+
+    def tally(table: str, child: str, **measure: str) -> DataFrame:
         key = TABLES[table].key
-        return table, store[table].select(key).join(summarize(store[child], key, **measure), key, "left").fillna(0)
+        counted = store[table].select(key).join(summarize(store[child], key, **measure), key, "left").fillna(0)
+        return derive(as_measures(counted), table_name=f"'{table}'")
 
-    return [
+    measures = [
         own("shop_order", "order_status"),
         own("payment", "payment_status"),
         own("shipment", "shipment_status"),
@@ -83,48 +76,131 @@ def _measures(store: Store) -> list[tuple[str, DataFrame]]:
         tally("cart", "cart_item", total_units="sum(quantity)"),
         tally("shop_user", "notification", notification_count="count(*)"),
     ]
+    return union_all(measures).select("table_name", "row_id", "measure", "value")
 
 
 def _apply_batch(spark: SparkSession, target: str, batch: DataFrame, _: int) -> None:
-    current = Store.open(spark, target)
-    new = materialize(current.unhandled(batch))
-    if new.isEmpty():
-        return
-    base, store = _resume(current)
-    journal = store[_JOURNAL]
-    for key, (kinds, step, tables) in _SUBJECTS.items():
-        arrived, applied = (rows.where(one_of("kind", kinds)) for rows in (new, journal))
-        if arrived.isEmpty():
-            continue
-        late = materialize(following(applied, arrived, [key]).select(key).distinct())
-        if not late.isEmpty():
-            again = materialize(lookup(applied, late, key, "left_semi"))
-            store, arrived = _rewind(store, base, late, tables, again), union_all([arrived, again])
-        store = step(store.offering(arrived)).store
-    store.append(_JOURNAL, new).save(target)
-
-
-def _resume(current: Store) -> tuple[Store, Store]:
-    """The last snapshot that the stream did not make, and the store marked so that its next one is the stream's."""
-    marks = [run for run in current.runs if json.loads(run)[0] == _MARK]
-    _, base, made = json.loads(marks[0]) if marks else (_MARK, None, None)
-    if made != [current.folder, current.version]:
-        base, current = current.version, current.replace(_JOURNAL, empty_table(current.spark, _JOURNAL))
-    unmarked = replace(current, runs=[run for run in current.runs if run not in marks])
-    mark = json.dumps([_MARK, base, [current.folder, current.version + 1]])
-    return Store.open(current.spark, current.folder, base), unmarked.with_run(mark)
-
-
-def _rewind(store: Store, base: Store, keys: DataFrame, tables: tuple[str, ...], requests: DataFrame) -> Store:
-    """Undo ``requests``, which are all that the stream has applied to ``keys`` since ``base``."""
-    restored = dict.fromkeys(tables, keys)
-    if "cart" in tables:
-        restored["cart_item"] = store["cart"].join(keys, "user_id", "left_semi").select("cart_id")
-    for name, ids in restored.items():
-        kept, original = store[name].join(ids, ids.columns, "left_anti"), base[name].join(ids, ids.columns, "left_semi")
-        store = store.replace(name, union_all([kept, original]), loses_rows=True)
-    if "shop_order" in tables:
-        raised = store["notification"].where(F.col("notification_id") > base.last_id("notification"))
-        about = derive(raised, order_id=f"try_cast(get({order_numbers_in('message')}, 0) AS bigint)")
-        store = store.remove("notification", about.join(keys, "order_id", "left_semi"), "notification_id")
-    return store.remove("request_outcome", requests, "seq").remove("rejected_request", requests, "seq")
+    """Ledgers are partitioned by the store's run number, so a batch that never reached the store counts for nothing."""
+    with sole_writer(spark, target) as store:
+        new = materialize(store.unhandled(batch))
+        arrived, run = _kinds_in(new), store.version + 1
+        since = store.note.get("streaming_since", run)
+        subjects = [subject for subject in _SUBJECTS if set(subject.kinds) & set(arrived)]
+        ledgers = {subject.key: ledger(spark, f"{target}/_stream/by_{subject.key}") for subject in subjects}
+
+        def decide(subject: _Subject) -> tuple[DataFrame, DataFrame | None]:
+            own = new.where(one_of("kind", subject.kinds)).select(*request_columns(*subject.kinds))
+            requests, undone = reopen(ledgers[subject.key].read(run, since), own, [subject.key])
+            undone = None if undone is None or undone.isEmpty() else undone
+            return materialize(subject.decide(Scope.of(store, requests).narrow(store), requests, undone)), undone
+
+        changed, entries = store, []
+        for subject, (decisions, undone) in zip(subjects, run_concurrently(spark, (partial(decide, s) for s in subjects))):
+            changed, noted = subject.apply(changed, decisions, undone)
+            if undone is not None:
+                changed = changed.remove("request_outcome", undone, "seq").remove("rejected_request", undone, "seq")
+            changed = changed.record(decisions)
+            entries.append(partial(ledgers[subject.key].append, noted, run))
+        if subjects:
+            run_concurrently(spark, entries)
+            changed.save(target, streaming_since=since)
+
+
+def _decide_statuses(store: Store, requests: DataFrame, undone: DataFrame | None) -> DataFrame:
+    def as_before(rows: DataFrame, kinds: Sequence[str], *names: str) -> DataFrame:
+        return _as_before(rows, undone, ["order_id"], kinds, **{name: f"{name}_before" for name in names})
+
+    attached = statuses.with_progress(store, requests, _kinds_in(requests))
+    attached = as_before(attached, statuses.STATUS_KINDS, "order_status")
+    attached = as_before(attached, ["set_payment"], "payment_status")
+    return statuses.decide_statuses(as_before(attached, ["set_shipment"], "shipment_status", "delivery_date"))
+
+
+def _apply_statuses(store: Store, decisions: DataFrame, undone: DataFrame | None) -> Applied:
+    """Whatever an undone decision had set, a new one sets again, so nothing needs taking back but notifications."""
+    changed = statuses.apply_statuses(store, decisions, _kinds_in(decisions))
+    return _revise_log(changed, "notification", _notifications, decisions, undone)
+
+
+def _notifications(decisions: DataFrame) -> DataFrame:
+    return statuses.status_notices(decisions).withColumnRenamed("notified_at", "timestamp")
+
+
+def _decide_products(store: Store, requests: DataFrame, undone: DataFrame | None) -> DataFrame:
+    priced = prices.with_price(store, requests.where("kind = 'set_price'"))
+    priced = _as_before(priced, undone, ["product_id"], ["set_price"], price="old_price")
+    stocked = stock.with_stock(store, requests.where("kind <> 'set_price'"))
+    stocked = _as_before(stocked, undone, ["product_id"], ["set_stock", "stock_delta"], stock_quantity="stock_before")
+    rules = partial(prices.decide_prices, priced), partial(stock.decide_stock, stocked)
+    return union_all(run_concurrently(store.spark, rules))
+
+
+def _apply_products(store: Store, decisions: DataFrame, undone: DataFrame | None) -> Applied:
+    changed = prices.apply_prices_and_stock(store, decisions.where(SUCCEEDED))
+    return _revise_log(changed, "product_price_audit", prices.price_changes, decisions, undone)
+
+
+def _decide_carts(store: Store, requests: DataFrame, undone: DataFrame | None) -> DataFrame:
+    attached, opening = carts.with_cart_lines(store, requests), {"smallest": "level_before", "spread": "spread"}
+    attached = _as_before(attached, undone, carts.LINE_KEY, carts.CART_KINDS, **opening)
+    return carts.decide_cart_changes(carts.level_spreads(attached))
+
+
+def _apply_carts(store: Store, decisions: DataFrame, undone: DataFrame | None) -> Applied:
+    """Additions are relative, so the net effect of the undone ones goes first, as one step in the other direction."""
+    applied = decisions.where(SUCCEEDED)
+    if undone is None:
+        return Applied(carts.apply_to_carts(store, applied).store, decisions)
+    reversal = summarize(
+        undone.where(SUCCEEDED),
+        *carts.LINE_KEY,
+        kind="IF(min_by(level_before, seq) = 0, 'cart_remove', 'cart_add')",
+        closing="max_by(level_after, seq)",
+        opening="min_by(level_before, seq)",
+    )
+    steps = union_all([derive(reversal, seq=_BEFORE_ALL, level_before="closing", level_after="opening"), applied])
+    affected = applied.join(undone, "seq", "left_anti").select(*carts.LINE_KEY).distinct()
+    changed = carts.apply_to_carts(store, lookup(steps, affected, carts.LINE_KEY, "left_semi")).store
+    return Applied(carts.touch_carts(changed, applied), decisions)
+
+
+_SUBJECTS = (
+    _Subject("order_id", statuses.STATUS_KINDS, _decide_statuses, _apply_statuses),
+    _Subject("product_id", ("set_price", "set_stock", "stock_delta"), _decide_products, _apply_products),
+    _Subject("user_id", carts.CART_KINDS, _decide_carts, _apply_carts),
+)
+
+
+def _kinds_in(requests: DataFrame) -> tuple[str, ...]:
+    return tuple(row.kind for row in requests.select("kind").distinct().collect())
+
+
+def _as_before(
+    attached: DataFrame, undone: DataFrame | None, keys: Sequence[str], kinds: Sequence[str], **columns: str
+) -> DataFrame:
+    """Replace stored values by those from which the key's first undone decision of these kinds started."""
+    if undone is None:
+        return attached
+    values = ", ".join(f"{before} AS {name}" for name, before in columns.items())
+    openings = summarize(undone.where(one_of("kind", kinds)), *keys, _opening=f"min_by(struct({values}), seq)")
+    resumed = {name: f"nvl2(_opening, _opening.{name}, {name})" for name in columns}
+    return derive(lookup(attached, openings, keys), **resumed).select(*attached.columns)
+
+
+def _revise_log(
+    store: Store, table: str, entries_of: Callable[[DataFrame], DataFrame], decisions: DataFrame, undone: DataFrame | None
+) -> Applied:
+    """Make a log hold the entries of the decisions. One that an undone decision raised stays if it is still right.
+
+    The details are the decisions, each with the id of its entry, if any.
+    """
+    key, entries, standing = TABLES[table].key, entries_of(decisions), []
+    if undone is not None:
+        raised = entries_of(undone).join(undone.select("seq", key), "seq")
+        standing = [raised.join(entries, entries.columns, "left_semi")]
+        withdrawn = materialize(raised.join(entries, entries.columns, "left_anti"))
+        store = store if withdrawn.isEmpty() else store.remove(table, withdrawn, key)
+        entries = entries.join(raised, entries.columns, "left_anti")
+    numbered = materialize(store.with_new_ids(table, entries))
+    ids = union_all([numbered, *standing]).select("seq", key)
+    return Applied(store if numbered.isEmpty() else store.append(table, numbered), decisions.join(ids, "seq", "left"))

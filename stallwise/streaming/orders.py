@@ -1,15 +1,22 @@
-"""Streams over inserted orders. Arrival order does not matter to them, so Spark's own operators suffice."""
+"""Streams over inserted orders. Arrival order does not matter to them, so Spark's own operators suffice.
+
+By default they follow a store: first the orders that it holds at their first start, then those that jobs insert. Jobs
+land those in a table that only ever gains files, so an update of an old order never looks like a new one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from stallwise.functions.messages import ORDER_PLACED_NOTICE
+from stallwise.operators.frames import union_all
 from stallwise.reports.sales import daily_totals
+from stallwise.schema import INSERTED_ORDERS
 from stallwise.session import work_folder
 from stallwise.sources.store import Source, Store, empty_table
-from stallwise.streaming.runner import Feed, inserted_paths
-from stallwise.streaming.upserts import UpsertTable
+from stallwise.streaming.history import History
+from stallwise.streaming.runner import Feed, run_to_end, starting_store
 
 
 def stream_order_notifications(
@@ -17,10 +24,20 @@ def stream_order_notifications(
 ) -> DataFrame:
     """Append exactly one notification per arriving order to ``target/notifications``, and return them all."""
     target = target or work_folder(spark, "order_notifications")
-    folder = f"{target}/notifications"
+    run_to_end(start_order_notifications(spark, source, target, feed))
+    return order_notifications(spark, target)
+
+
+def start_order_notifications(spark: SparkSession, source: Source, target: str, feed: Feed) -> StreamingQuery:
+    """Start ``stream_order_notifications`` without waiting for it."""
     notices = _arriving_orders(spark, source, target, feed).selectExpr(*ORDER_PLACED_NOTICE)
-    feed.run(notices.writeStream.format("parquet").option("path", folder), target)
-    return spark.read.schema(notices.schema).parquet(folder)
+    return feed.start(notices.writeStream.format("parquet").option("path", f"{target}/notifications"), target)
+
+
+def order_notifications(spark: SparkSession, target: str) -> DataFrame:
+    """The notifications that the stream at ``target`` has appended so far."""
+    schema = empty_table(spark, "shop_order").selectExpr(*ORDER_PLACED_NOTICE).schema
+    return spark.read.schema(schema).parquet(f"{target}/notifications")
 
 
 def stream_daily_sales(
@@ -31,12 +48,17 @@ def stream_daily_sales(
     There is no watermark, because a backdated order must count however late it is. The state is one row per day.
     """
     target = target or work_folder(spark, "daily_sales")
-    table = UpsertTable(spark, f"{target}/daily_totals", ["sale_date"])
+    table = History(spark, f"{target}/daily_totals", ["sale_date"])
     totals = daily_totals(_arriving_orders(spark, source, target, feed))
-    feed.run(totals.writeStream.outputMode("update").foreachBatch(table.upsert), target)
+    run_to_end(feed.start(totals.writeStream.outputMode("update").foreachBatch(table.append), target))
     current = table.read()
     return daily_totals(empty_table(spark, "shop_order")) if current is None else current
 
 
 def _arriving_orders(spark: SparkSession, source: Source, target: str, feed: Feed) -> DataFrame:
-    return feed.read(spark, "shop_order", lambda: inserted_paths(Store.open(spark, source), "shop_order", target))
+    if feed.path:
+        return feed.read(spark, "shop_order")
+    start = starting_store(spark, source, target, ["shop_order"])
+    landed = feed.watch(spark, INSERTED_ORDERS, f"{Store.open(spark, source).folder}/{INSERTED_ORDERS}")
+    later = landed.where(f"run_no > {start.note['source_run']:d}").drop("run_no")
+    return union_all([feed.read(spark, "shop_order", start.paths_of("shop_order")), later])

@@ -3,7 +3,7 @@
 A late request can overturn decisions that were already written, and no watermark says how late is too
 late. So every decision goes into a ledger with the state it started from. A micro-batch reopens only the
 decisions that follow one of its requests for the same key, decides them again with the batch rule, and
-upserts the result. What it shuffles follows the batch and its lateness, not the length of the history,
+appends the result. What it shuffles follows the batch and its lateness, not the length of the history,
 and no key's history is ever held in one task's state.
 """
 
@@ -21,16 +21,19 @@ from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.schema import request_columns
 from stallwise.session import materialize, run_concurrently, scratch_space
 from stallwise.sources.store import Source, Store, empty_table
-from stallwise.streaming.runner import Feed, starting_store
+from stallwise.streaming.history import History
+from stallwise.streaming.runner import Feed, run_to_end, starting_store
 from stallwise.streaming.scope import Scope
-from stallwise.streaming.upserts import UpsertTable
+
+# What every stream of requests needs of its store.
+REQUEST_TABLES = ("request_log", "request_outcome")
 
 
 @dataclass(frozen=True)
 class KeyedRule:
     """A batch rule whose keys do not affect each other.
 
-    ``attach`` adds stored values to requests, and ``decide`` gives those their outcomes. ``carried`` names
+    ``attach`` adds values of the ``tables`` to requests, and ``decide`` gives those their outcomes. ``carried`` names
     the attached columns that requests change, each with the decision columns that hold it before and after.
     Per key, over the decisions where ``tracked`` holds, the state table has these columns, a count for each
     of the ``tallies`` conditions, and the last non-null value of each of the ``marks`` expressions.
@@ -38,6 +41,7 @@ class KeyedRule:
 
     kinds: tuple[str, ...]
     keys: tuple[str, ...]
+    tables: tuple[str, ...]
     attach: Callable[[Store, DataFrame], DataFrame]
     decide: Callable[[DataFrame], DataFrame]
     carried: Mapping[str, tuple[str, str]]
@@ -53,9 +57,9 @@ class Reopened(NamedTuple):
     undone: DataFrame | None
 
 
-def ledger(spark: SparkSession, target: str) -> UpsertTable:
+def ledger(spark: SparkSession, target: str) -> History:
     """Every request that the stream at ``target`` has seen, once, with its current outcome."""
-    return UpsertTable(spark, f"{target}/ledger", ["seq"])
+    return History(spark, f"{target}/ledger", ["seq"])
 
 
 def skipped_requests(spark: SparkSession, target: str) -> DataFrame:
@@ -65,8 +69,8 @@ def skipped_requests(spark: SparkSession, target: str) -> DataFrame:
 
 def run_keyed_rule(rule: KeyedRule, spark: SparkSession, source: Source, target: str, feed: Feed) -> DataFrame:
     """Apply the rule to the request stream and return the state table."""
-    store = starting_store(spark, source, target)
-    state = UpsertTable(store.spark, f"{target}/state", rule.keys)
+    store = starting_store(spark, source, target, (*rule.tables, *REQUEST_TABLES))
+    state = History(store.spark, f"{target}/state", rule.keys)
     run_on_requests(partial(_revise, rule, store, target, state), rule.kinds, store, target, feed)
     return state.read()
 
@@ -83,8 +87,8 @@ def run_on_requests(
         with scratch_space(store.spark):
             handle(batch, batch_id)
 
-    log = feed.read(store.spark, "request_log", partial(store.paths_of, "request_log"))
-    feed.run(wanted(log).writeStream.foreachBatch(handle_and_tidy), target)
+    log = feed.read(store.spark, "request_log", store.paths_of("request_log"))
+    run_to_end(feed.start(wanted(log).writeStream.foreachBatch(handle_and_tidy), target))
     if ledger(store.spark, target).read() is None:
         handle_and_tidy(wanted(empty_table(store.spark, "request_log")), 0)
 
@@ -118,7 +122,7 @@ def from_first_of(decided: DataFrame, requests: DataFrame) -> DataFrame:
     return decided.where("false" if lowest is None else f"seq >= {lowest}")
 
 
-def _revise(rule: KeyedRule, store: Store, target: str, state: UpsertTable, batch: DataFrame, batch_id: int) -> None:
+def _revise(rule: KeyedRule, store: Store, target: str, state: History, batch: DataFrame, batch_id: int) -> None:
     decided = ledger(store.spark, target)
     requests, undone = reopen(decided.read(batch_id), store.unhandled(batch), rule.keys)
     if undone is None:
@@ -132,7 +136,7 @@ def _revise(rule: KeyedRule, store: Store, target: str, state: UpsertTable, batc
     decisions = materialize(rule.decide(attached))
     advanced = _advanced(rule, earlier, decisions)
     run_concurrently(
-        store.spark, [partial(decided.upsert, decisions, batch_id), partial(state.upsert, advanced, batch_id)]
+        store.spark, [partial(decided.append, decisions, batch_id), partial(state.append, advanced, batch_id)]
     )
 
 

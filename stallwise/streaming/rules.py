@@ -1,6 +1,6 @@
 """Stock levels, the price audit, order statuses and carts, kept current from the request stream.
 
-Each stream reuses its batch rule and keeps two tables under its target: ``ledger``, with every request
+Each stream reuses its batch rule and appends to two tables under its target: ``ledger``, with every request
 and its outcome, and ``state``, with a row per key. Late requests count, and neither batching nor a restart
 changes the final result. A stream keeps working from the state of the store that it first started on,
 and skips the requests that a job had handled by then.
@@ -25,6 +25,7 @@ from stallwise.streaming.runner import Feed
 _STOCK = KeyedRule(
     kinds=("stock_delta",),
     keys=("product_id",),
+    tables=("product",),
     attach=with_stock,
     decide=decide_stock,
     carried={"stock_quantity": ("stock_before", "stock_after")},
@@ -36,6 +37,7 @@ _STOCK = KeyedRule(
 _PRICES = KeyedRule(
     kinds=("set_price",),
     keys=("product_id",),
+    tables=("product",),
     attach=with_price,
     decide=decide_prices,
     carried={"price": ("old_price", "new_price")},
@@ -44,6 +46,7 @@ _PRICES = KeyedRule(
 _STATUSES = KeyedRule(
     kinds=STATUS_KINDS,
     keys=("order_id",),
+    tables=("shop_order", "payment", "shipment"),
     attach=with_progress,
     decide=decide_statuses,
     carried={name: (f"{name}_before", f"{name}_after") for name in PROGRESS},
@@ -56,6 +59,7 @@ _STATUSES = KeyedRule(
 _CARTS = KeyedRule(
     kinds=("cart_add",),
     keys=("user_id", "product_id"),
+    tables=("cart", "cart_item", "product"),
     attach=with_cart_lines,
     decide=decide_cart_changes,
     carried={"smallest": ("level_before", "level_after")},

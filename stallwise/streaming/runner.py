@@ -1,17 +1,18 @@
-"""Reading a table's files as a stream, and running a streaming query to its end."""
+"""Reading a table's files as a stream, and running a streaming query."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stallwise.operators.frames import union_all
 from stallwise.schema import TABLES
 from stallwise.sources import files
-from stallwise.sources.store import Source, Store
+from stallwise.sources.store import Source, Store, sole_writer, write_lock
 
 
 @dataclass(frozen=True)
@@ -26,54 +27,43 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def read(self, spark: SparkSession, table: str, stored: Callable[[], Sequence[str]]) -> DataFrame:
-        """The rows of ``path``, or else of the paths that ``stored`` gives, in the table's declared schema."""
+    def read(self, spark: SparkSession, table: str, stored: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``path``, or else of the ``stored`` paths, which must exist."""
+        paths = [self.path] if self.path else stored
+        if missing := [path for path in paths if not files.exists(spark, path)]:
+            raise FileNotFoundError(missing[0])
+        return union_all(self.watch(spark, table, path) for path in paths)
+
+    def watch(self, spark: SparkSession, table: str, path: str) -> DataFrame:
+        """The rows of a file or folder, which may appear only later, in the table's declared schema."""
         reader = spark.readStream.schema(TABLES[table].ddl).option("recursiveFileLookup", "true")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        paths = [self.path] if self.path else stored()
-        if missing := [path for path in paths if not files.exists(spark, path)]:
-            raise FileNotFoundError(missing[0])
-        return reader.parquet(_as_pattern([files.qualified(spark, path) for path in paths]))
+        # A stream accepts a single file, or a path that is not there yet, only as a pattern.
+        root, rest = re.fullmatch(r"([^:]+:(?://[^/]*)?)/(.*)", files.qualified(spark, path)).groups()
+        return reader.parquet(f"{root}/{{{files.literal_pattern(rest)}}}")
 
-    def run(self, writer: DataStreamWriter, target: str) -> None:
-        """Start the query, resuming from the checkpoint under ``target``, and wait for it."""
+    def start(self, writer: DataStreamWriter, target: str) -> StreamingQuery:
+        """Start the query, resuming from the checkpoint under ``target``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{target}/_checkpoint").trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return writer.option("checkpointLocation", f"{target}/_checkpoint").trigger(**trigger).start()
 
 
-def starting_store(spark: SparkSession, source: Source, target: str) -> Store:
-    """The store as it was when the stream at ``target`` first started, whatever jobs have done to it since."""
-    pinned = Store.open(spark, f"{target}/start")
-    return pinned if pinned.version else Store.open(spark, source).save(pinned.folder)
+def run_to_end(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
-def inserted_paths(store: Store, table: str, target: str) -> list[str]:
-    """Paths that hold each of the table's rows once, and that only ever gain files from one start to the next.
+def starting_store(spark: SparkSession, source: Source, target: str, tables: Sequence[str]) -> Store:
+    """These tables as they were when the stream at ``target`` first started, whatever jobs have done to them since.
 
-    A job that updates a table writes all its rows to new files, which a file stream would take for new rows. So the
-    stream keeps the files that it started on, and the rows inserted since are copied under its ``target``.
+    Source files never change and are read where they lie; tables that jobs rewrite are copied. The store's note gives
+    the ``source_run`` that they are from.
     """
-    spark, folder = store.spark, files.qualified(store.spark, f"{target}/inserted")
-    starting = starting_store(spark, store, target).paths_of(table)
-    paths = [path for path in starting if _file_system(path) == _file_system(folder)]
-    files.make_folder(spark, folder)
-    if store.paths_of(table) != paths:
-        known = spark.read.schema(TABLES[table].ddl).parquet(*paths, folder, recursiveFileLookup=True)
-        store[table].join(known, TABLES[table].key, "left_anti").write.parquet(folder, mode="append")
-    return [*paths, folder]
-
-
-def _file_system(path: str) -> str:
-    return re.match(r"[^:]+:(//[^/]*)?", path)[0]
-
-
-def _as_pattern(paths: Sequence[str]) -> str:
-    """One glob that matches just these paths, as a stream cannot gain sources or be given a single file plainly."""
-    (root,) = set(map(_file_system, paths))
-    escaped = (re.sub(r"([*?\[\]{},\\])", r"\\\1", path.removeprefix(f"{root}/")) for path in paths)
-    return f"{root}/{{{','.join(escaped)}}}"
+    with sole_writer(spark, f"{target}/start") as pinned, write_lock(spark, source):
+        if pinned.version:
+            return pinned
+        store = Store.open(spark, source)
+        return store.keeping(*tables).save(pinned.folder, source_run=store.version)

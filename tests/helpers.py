@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -10,10 +12,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stallwise import Store
-from stallwise.schema import SUCCESS_OUTCOMES, TABLES, request_columns
+from stallwise.schema import LOG_TABLES, STORED_TABLES, SUCCESS_OUTCOMES, TABLES, request_columns
+from stallwise.sources.tables import RANGE_IDS_SETTING
 from tests.serial_shop import SerialShop
 from tests.shops import SOURCE_TABLES
 
@@ -36,6 +39,33 @@ def saved_rows(store: Store, name: str) -> list[dict]:
     return [row for path in store.paths_of(name) for row in pq.read_table(path.removeprefix("file:")).to_pylist()]
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
+def owned_copy(spark: SparkSession, source: str, target: Path, range_ids: int) -> str:
+    """A store that has taken all tables over, with only a few ids in each folder."""
+    session = spark.newSession()
+    session.conf.set(RANGE_IDS_SETTING, str(range_ids))
+    store = Store.open(session, source)
+    for name in (*STORED_TABLES, *LOG_TABLES):
+        store = store.replace(name, store[name])
+    store.save(str(target))
+    return str(target)
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The files of a store's tables that hold rows."""
+    paths = (path for path in Path(folder).glob("[!_]*/**/*.parquet") if pq.read_metadata(path).num_rows)
+    return {str(path.relative_to(folder)) for path in (*paths, *Path(folder).glob("*.parquet"))}
+
+
+def folders_written(folder: str, files_before: set[str]) -> set[str]:
+    return {str(Path(name).parent) for name in files_before ^ data_files(folder)}
+
+
 def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict], columns: Sequence[str]) -> None:
     """Order and the last four digits of tracking numbers are free; a column that a row lacks is null."""
 

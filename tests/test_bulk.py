@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import os
 from decimal import Decimal
 
 import pytest
@@ -9,6 +11,8 @@ import pytest
 from stallwise import Store
 from stallwise.functions.times import DEFAULT_RUN_TIME
 from stallwise.plans.bulk import RuleViolation, bulk_delete, bulk_insert, bulk_update, insert_rows
+from stallwise.schema import TABLES
+from tests import shops
 from tests.helpers import saved_rows, values
 
 
@@ -33,6 +37,70 @@ def test_one_bad_row_stops_a_load(spark, corner_shop, tmp_path, line):
     assert not (tmp_path / "store").exists()
 
 
+def load(spark, corner_shop, tmp_path, path, file_format):
+    """Load products into one store again and again. Gives each offered record's name or broken text, and outcome."""
+    shop = tmp_path / "shop"
+    source = str(shop) if shop.exists() else corner_shop
+    rows = bulk_insert(spark, source, "product", str(path), str(shop), file_format, strict=False)
+    assert rows.columns == [*TABLES["product"].columns, "outcome", "reason", "file_path", "corrupt_record"]
+    return sorted(values(rows.selectExpr("coalesce(corrupt_record, product_name) AS shown", "outcome")))
+
+
+def test_broken_json_lines_are_quarantined_and_loaded_once_repaired(spark, corner_shop, tmp_path):
+    # The lines are made up for the test, three of them broken on purpose.
+    kite, yarn, wool = (f'{{"seller_id": 1, "category_id": 2, "product_name": "{n}", "price": 12.345}}' for n in "KYW")
+    yarn, broken = yarn.replace("}", ', "stock_quantity": 4}'), [wool[:30], "[1]", '{"colour": "red"}']
+    path = tmp_path / "new.json"
+    path.write_text("\n".join([kite, broken[0], "", yarn, *broken[1:]]))
+    with pytest.raises(RuleViolation, match="cannot be parsed"):
+        bulk_insert(spark, corner_shop, "product", str(path), file_format="json")
+
+    quarantined = [(line, "rejected") for line in broken]
+    assert load(spark, corner_shop, tmp_path, path, "json") == sorted([("K", "inserted"), ("Y", "inserted"), *quarantined])
+    kept = saved(spark, tmp_path / "shop", "rejected_row", "reason", "content")
+    assert sorted((reason, json.loads(content)["corrupt_record"]) for reason, content in kept) == sorted(
+        ("cannot be parsed", line) for line in broken
+    )
+
+    path.write_text("\n".join([kite, wool, yarn]))
+    assert load(spark, corner_shop, tmp_path, path, "json") == [("W", "inserted")]
+    assert saved(spark, tmp_path / "shop", "product", "product_id", "product_name", "price", "stock_quantity")[-3:] == [
+        (number, name, Decimal("12.35"), stock) for number, name, stock in ((10, "K", 0), (11, "Y", 4), (12, "W", 0))
+    ]
+
+
+def test_new_data_at_a_known_path_is_loaded_once(spark, corner_shop, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+
+    def deliver(name, *lines):
+        (inbox / name).write_text("\n".join(["seller_id,category_id,product_name,price", *lines]))
+        return load(spark, corner_shop, tmp_path, inbox, "csv")
+
+    assert deliver("a[1].csv", "1,2,Kite,3", "1,2") == [("1,2", "rejected"), ("Kite", "inserted")]
+    assert load(spark, corner_shop, tmp_path, inbox, "csv") == []
+    os.utime(inbox / "a[1].csv", (1, 1))
+    assert load(spark, corner_shop, tmp_path, inbox, "csv") == [("1,2", "rejected")]
+    assert deliver("b.csv", "1,2,Kite,3", "1,2,Yarn,3") == [("Kite", "inserted"), ("Yarn", "inserted")]
+    assert deliver("b.csv", "1,2,Kite,3", "1,2,Yarn,3", "1,2,Kite,3") == [("Kite", "inserted")]
+    assert deliver("b.csv", "1,2,Kite,3", "1,2,Wool,3") == [("Kite", "inserted"), ("Wool", "inserted")]
+    assert len(saved(spark, tmp_path / "shop", "product", "product_id")) == 9 + 6
+
+
+def test_parquet_rows_keep_their_own_ids(spark, corner_shop, tmp_path):
+    shops.write_table("product", [row | {"product_id": row["product_id"] + 8} for row in shops.corner_shop()["product"][:2]], tmp_path / "new.parquet")
+    assert load(spark, corner_shop, tmp_path, tmp_path / "new.parquet", "parquet") == [("Ware 1", "rejected"), ("Ware 2", "inserted")]
+
+
+def test_an_updated_order_is_stamped_and_a_repeat_has_the_same_columns(spark, corner_shop, tmp_path):
+    first, again = (
+        bulk_update(spark, source, "shop_order", "order_id = 5", ["order_status = 'cancelled'"], str(tmp_path))
+        for source in (corner_shop, str(tmp_path))
+    )
+    assert first.dtypes == again.dtypes and again.isEmpty()
+    assert saved(spark, tmp_path, "shop_order", "order_id", "updated_at")[4:] == [(5, DEFAULT_RUN_TIME), (6, None)]
+
+
 def insert(spark, source, target, table, columns, *rows):
     offered = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], f"line int, {columns}")
     changed, details = insert_rows(Store.open(spark, source), table, offered, "line")

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from stallwise import Store
 from tests.expectations import JOBS
-from tests.helpers import assert_recorded, assert_returns, assert_same_tables
+from tests.helpers import assert_recorded, assert_returns, assert_same_tables, owned_copy
 from tests.serial_shop import SerialShop
 
 
-def check_job(spark, job, source, target):
+def check_job(spark, job, source, target, in_place=False):
     shop = SerialShop(source)
     handled, expected = JOBS[job](shop)
-    assert_returns(job(spark, source, str(target)), expected)
+    assert_returns(job(spark, str(target) if in_place else source, str(target)), expected)
     store = Store.open(spark, str(target))
     assert_same_tables(store, shop)
     assert_recorded(store, handled)
@@ -28,3 +30,19 @@ def checks(side_by_side, slicing_spark, crowded_shop, tmp_path_factory):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_equals_serial_run_with_hot_keys_split(checks, job):
     checks[job].result()
+
+
+@pytest.fixture(scope="module")
+def checks_in_place(side_by_side, spark, crowded_shop, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("in_place")
+    owned = owned_copy(spark, crowded_shop, folder / "owned", range_ids=16)
+
+    def check(job):
+        check_job(spark, job, crowded_shop, shutil.copytree(owned, folder / job.__name__), in_place=True)
+
+    return side_by_side("rewriting_job", check)
+
+
+@pytest.mark.parametrize("rewriting_job", JOBS, ids=lambda job: job.__name__)
+def test_job_equals_serial_run_when_it_rewrites_only_some_folders(checks_in_place, rewriting_job):
+    checks_in_place[rewriting_job].result()

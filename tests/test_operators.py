@@ -17,11 +17,14 @@ from stallwise.operators import allocation
 from stallwise.operators.allocation import refused_requests
 from stallwise.operators.changes import fill_defaults, update_from_feed, update_where
 from stallwise.operators.components import connected_components
+from stallwise.operators.curves import along_hilbert_curve
 from stallwise.operators.frames import differing_rows
 from stallwise.operators.levels import fold_levels
 from stallwise.operators.ranking import number_rows, rank_rows
+from stallwise.operators.salting import heavy_hitters, salted_join
 from stallwise.operators.timeline import SLICE, Timeline, as_of, earliest, latest, total
 from stallwise.schema import TABLES
+from stallwise.session import SLICE_ROWS_SETTING
 from tests.expectations import grouped
 from tests.helpers import assert_returns, records, values
 
@@ -153,7 +156,9 @@ def test_allocation_gets_through_a_chain_behind_an_oversized_request(slicing_spa
     check_allocation(slicing_spark, [1] * 55, [oversized, *({n: 1, n + 1: 1} for n in range(36)), oversized])
 
 
-def test_independent_chains_are_served_side_by_side(slicing_spark, monkeypatch):
+@pytest.fixture
+def busy_tasks(monkeypatch):
+    """How many tasks had work in each pass that served claims in order, with slices of a hundred claims."""
     serve, busy_tasks = allocation._serve_in_order, []
 
     def watched(claims, **options):
@@ -163,11 +168,46 @@ def test_independent_chains_are_served_side_by_side(slicing_spark, monkeypatch):
 
     monkeypatch.setattr(allocation, "_serve_in_order", watched)
     monkeypatch.setattr(allocation, "slice_rows", lambda _: 100)
+    return busy_tasks
+
+
+def test_one_long_group_is_served_in_several_tasks(slicing_spark, busy_tasks):
+    # Every request contends with the next, and the first slice's fate carries over into the second and third.
+    chain = [{link: 1, link + 1: 1} for link in range(400)]
+    supplies = [2 if link in (1, 130) else 1 for link in range(401)]
+    check_allocation(slicing_spark, supplies, [*chain, {1: 1, 130: 1}])
+    assert busy_tasks[0] >= 4 and 1 < len(busy_tasks) < 8
+
+
+def test_independent_chains_are_served_side_by_side(slicing_spark, busy_tasks):
     chains = [{50 * chain + link: 1, 50 * chain + link + 1: 1} for link in range(45) for chain in range(10)]
     check_allocation(slicing_spark, [1] * 500, chains)
     assert len(busy_tasks) == 1 and busy_tasks[0] >= 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_gives_the_plain_result_and_spreads_a_dominant_key(slicing_spark, how):
+    session = slicing_spark.newSession()
+    for name, value in (("autoBroadcastJoinThreshold", "-1"), ("adaptive.enabled", "false")):
+        session.conf.set(f"spark.sql.{name}", value)
+    session.conf.set(SLICE_ROWS_SETTING, "12")
+    rows = session.range(6000).selectExpr("id", "CASE WHEN id % 3 < 2 THEN id % 3 ELSE nullif(id % 700, 2) END AS key")
+    other = session.range(1, 400).selectExpr("id AS key", "-id AS value")
+
+    assert heavy_hitters(rows, "key").keys() == {0, 1} and heavy_hitters(rows, "id") == {}
+    joined = salted_join(rows, other, "key", how, spread_by="id")
+    assert Counter(values(joined)) == Counter(values(rows.join(other, "key", how)))
+    loads = Counter(values(joined.selectExpr("spark_partition_id()")))
+    assert max(loads.values()) < 1500
+
+
+def test_the_hilbert_curve_steps_from_every_cell_to_a_neighbour(spark):
+    grid = spark.range(64 * 64).selectExpr("id DIV 64 AS x", "id % 64 AS y", "pow(3, id % 64) AS stretched")
+    path = values(along_hilbert_curve(grid, "x", "stretched", "place").orderBy("place"), "x", "y")
+    assert sum(abs(x - next_x) + abs(y - next_y) for (x, y), (next_x, next_y) in pairwise(path)) < 1.3 * len(path)
+    assert max(abs(x - next_x) + abs(y - next_y) for (x, y), (next_x, next_y) in pairwise(path)) <= 4
+
+
 def test_components_join_a_long_chain_and_a_hub_across_tiny_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -13,7 +11,7 @@ from stallwise.cli import COMMANDS
 from stallwise.plain_sql import statements
 from stallwise.sources.install import run_sql
 from stallwise.sources.layout import bucket_by_order, write_clustered
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
 
 # Their only unpartitioned windows run over one row per day or per listed value.
 CALENDAR_OR_LIST_SIZED = {"daily_sales", "order_status_mix", "payment_method_mix", "rating_distribution"}
@@ -26,12 +24,6 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def plan_of(frame, mode="simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("name", sorted(statements()))
 def test_no_report_pairs_all_rows_forces_a_broadcast_or_leaves_the_jvm(spark, corner_shop, name):
     plan = plan_of(COMMANDS[name](spark, corner_shop))

@@ -13,8 +13,9 @@ from stallwise.plans.prices import reprice_category
 from stallwise.quality.audit import verify_store
 from stallwise.schema import STORED_TABLES, TABLES
 from stallwise.sources.install import attach, install_store
-from stallwise.sources.layout import LAYOUTS, write_clustered
+from stallwise.sources.layout import write_clustered
 from stallwise.sources.store import SchemaMismatch
+from stallwise.sources.tables import LAYOUTS
 from tests import shops
 from tests.expectations import grouped
 from tests.helpers import assert_returns, assert_same_rows, records, saved_rows, values

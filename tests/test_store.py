@@ -1,4 +1,4 @@
-"""Snapshots: a job is all or nothing, can be run again, and never hands out an id twice."""
+"""Saving: a job is all or nothing, can be run again, and never hands out an id twice."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from stallwise.plans.dispatch import dispatch_shipments
 from stallwise.plans.notifications import notify_order_placed
 from stallwise.plans.prices import reprice_category
 from stallwise.plans.stock import adjust_stock, move_stock
+from stallwise.quality.audit import verify_store
 from stallwise.reports.products import low_stock
 from stallwise.session import (
     is_plain_scan,
@@ -58,7 +59,7 @@ def test_a_later_log_continues_from_the_saved_state(spark, tmp_path):
     ]
 
 
-def test_a_job_stopped_before_its_snapshot_has_no_effect_and_can_be_rerun(spark, tmp_path, monkeypatch):
+def test_a_job_stopped_before_its_receipt_has_no_effect_and_can_be_rerun(spark, tmp_path, monkeypatch):
     shop = shop_asked(tmp_path, ("stock_delta", {"product_id": 1, "quantity": -20}))
 
     def stop(*_):
@@ -92,6 +93,18 @@ def test_the_id_of_a_deleted_order_is_not_issued_again(spark, tmp_path):
     assert values(place_orders(spark, shop, shop), "order_id", "total_amount") == [(7, 106)]
 
 
+def test_a_new_tracking_number_avoids_the_stored_ones(spark, tmp_path):
+    (drawn,) = values(place_orders(spark, shop_asked(tmp_path / "plain", shops.checkout(1))), "tracking_number")
+    tables, suffix = shops.corner_shop(), int(drawn[-4:])
+    # Clashes are planted for the test; the last number only looks like one of order 7.
+    for shipment, (order, step) in zip(tables["shipment"], (("7", 0), ("7", 1), ("07", 2))):
+        shipment["tracking_number"] = f"TRK{order}{(suffix + step) % 10_000:04d}"
+    shop = shop_asked(tmp_path / "clashing", shops.checkout(1), tables=tables)
+
+    assert values(place_orders(spark, shop, shop), "tracking_number") == [f"TRK7{(suffix + 2) % 10_000:04d}"]
+    assert not any(failed for check, _, failed in values(verify_store(spark, shop)) if check.endswith(".constraints"))
+
+
 def test_stock_beyond_32_bits_is_refused_and_the_column_keeps_its_type(spark, tmp_path):
     shop = shop_asked(tmp_path, *(("stock_delta", {"product_id": 1, "quantity": 2**31 - n}) for n in (44, 45)))
     adjust_stock(spark, shop, shop)

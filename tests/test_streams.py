@@ -18,8 +18,9 @@ from stallwise.plans.stock import adjust_stock
 from stallwise.reports.products import low_stock
 from stallwise.reports.sales import daily_sales
 from stallwise.schema import REQUEST_KINDS, SUCCESS_OUTCOMES, TABLES
-from stallwise.streaming import rules, upserts
+from stallwise.streaming import rules
 from stallwise.streaming.checkout import checked_out_lines, remaining_cart_items, stream_checkout
+from stallwise.streaming.history import History
 from stallwise.streaming.intake import stream_request_intake
 from stallwise.streaming.into_store import stream_into_store
 from stallwise.streaming.orders import stream_daily_sales, stream_order_notifications
@@ -101,7 +102,7 @@ def test_a_late_checkout_reopens_only_those_linked_to_it(spark, tmp_path):
     inventory = stream_checkout(spark, source, **inbox.deliver([late]))
 
     assert sorted(values(inventory, "product_id", "stock_quantity")) == [(1, 41), (3, 115), (8, 85)]
-    second_batch = spark.read.parquet(f"{inbox.arguments['target']}/ledger/*-0000000001")
+    second_batch = spark.read.parquet(f"{inbox.arguments['target']}/ledger/batch=1")
     assert dict(values(second_batch, "seq", "outcome")) == {1: "accepted", 3: "insufficient_stock", 6: "empty_cart"}
 
 
@@ -154,6 +155,29 @@ def test_late_requests_and_a_restart_leave_the_store_as_a_serial_run_does(spark,
     assert_recorded(store, handled)
 
 
+def test_late_requests_correct_the_logs_and_cart_lines_of_the_store(spark, tmp_path):
+    def cart(kind, product_id, quantity=None):
+        return f"cart_{kind}", {"user_id": 1, "product_id": product_id, "quantity": quantity}
+
+    late = [("set_payment", {"order_id": 5, "status": "completed"}), ("set_payment", {"order_id": 6, "status": "failed"})]
+    late += [("set_price", {"product_id": 1, "amount": 9}), cart("remove", 1), cart("add", 2, 4), cart("add", 3, 5)]
+    on_time = [("set_payment", {"order_id": order, "status": "completed"}) for order in (5, 6)]
+    on_time += [("set_price", {"product_id": 1, "amount": amount}) for amount in (9, 8)]
+    on_time += [cart("set", 1, 7), cart("add", 2, 1), cart("add", 3, -4), cart("add", 4, 1)]
+    log = shops.requests(*late, *on_time)
+    source, inbox = shops.write(shops.corner_shop() | {"request_log": log}, tmp_path / "source"), Inbox(tmp_path)
+    stream_into_store(spark, source, **inbox.deliver(log[len(late) :]))
+    stream_into_store(spark, source, **inbox.deliver(log[: len(late)]))
+
+    model, store = SerialShop(source), Store.open(spark, inbox.arguments["target"])
+    assert_recorded(store, model.run(*{request["kind"] for request in log}))
+    assert_same_tables(store, model, free_ids=("notification", "product_price_audit"))
+    # What the late requests leave right keeps its id.
+    assert (2, "Payment received for order #6") in values(store["notification"], "notification_id", "message")
+    assert (2, 9, 8) in values(store["product_price_audit"], "audit_id", "old_price", "new_price")
+    assert (8, 4) in values(store["cart_item"], "cart_item_id", "product_id")
+
+
 def test_the_store_stream_builds_on_what_other_jobs_did_in_between(spark, tmp_path):
     moves = [("stock_delta", {"product_id": 1, "quantity": quantity}) for quantity in (-1, -20)]
     payment = ("set_payment", {"order_id": 5, "status": "completed"})
@@ -192,14 +216,14 @@ def test_a_batch_that_fails_after_writing_counts_once(spark, corner_shop, tmp_pa
     moves = shops.requests(*(("stock_delta", {"product_id": 6, "quantity": quantity}) for quantity in (-15, -10, 4)))
     inbox = Inbox(tmp_path)
     stream_stock_levels(spark, corner_shop, **inbox.deliver(moves[1:]))
-    upsert = upserts.UpsertTable.upsert
+    append = History.append
 
     def write_then_fail(table, rows, batch_id):
-        upsert(table, rows, batch_id)
+        append(table, rows, batch_id)
         raise OSError("stopped before the batch was committed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(upserts.UpsertTable, "upsert", write_then_fail)
+        patch.setattr(History, "append", write_then_fail)
         stream_stock_levels(spark, corner_shop, **inbox.deliver(moves[:1]))
 
     assert values(stream_stock_levels(spark, corner_shop, **inbox.deliver(moves))) == [(6, 7, 2, 1, True)]
@@ -265,15 +289,18 @@ def test_backdated_orders_count_on_their_own_day(spark, crowded_shop, tmp_path):
     assert_returns(result, records(daily_sales(spark, crowded_shop)))
 
 
-def test_upserts_keep_the_newest_row_through_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "MERGE_FACTOR", 2)
-    table = upserts.UpsertTable(spark, str(tmp_path), ["id"])
-    history = [{}]
+def test_a_history_only_gains_files_and_reads_as_the_latest_row_of_each_key(spark, tmp_path):
+    table, states, written = History(spark, str(tmp_path), ["id"]), [{}], set()
     for batch_id in range(7):
-        table.upsert(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value"), batch_id)
-        history.append(history[-1] | {batch_id: batch_id, batch_id + 1: batch_id})
+        table.append(spark.range(batch_id, batch_id + 2).selectExpr("id", f"{batch_id} AS value"), batch_id)
+        states.append(states[-1] | {batch_id: batch_id, batch_id + 1: batch_id})
+        assert written < (written := set(tmp_path.rglob("*.parquet")))
 
     assert table.read(before=0) is None
     for before in (1, 3, 4, 6, 7):
-        assert Counter(values(table.read(before))) == Counter(history[before].items())
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+        assert Counter(values(table.read(before))) == Counter(states[before].items())
+    assert sorted(values(table.read(since=5))) == [(5, 5), (6, 6), (7, 6)]
+    assert spark.read.parquet(str(tmp_path)).count() == 14
+
+    (tmp_path / "batch=7").mkdir()
+    assert Counter(values(table.read())) == Counter(states[7].items())
