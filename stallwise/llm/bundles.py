@@ -6,13 +6,16 @@ send all records of a block that have the same destination as one row: a key and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 BUNDLES = "key long, payload binary"
+MAX_FAN_OUT = 1024
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -58,3 +61,30 @@ def scatter(keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
 def gather(bundles: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
     """The records of one or more bundles, column by column."""
     return [np.concatenate(parts) for parts in zip(*(unpack(payload.as_py()) for payload in bundles["payload"]))]
+
+
+class Route:
+    """The way to ``keys`` destinations, numbered from 0.
+
+    Blocks and destinations both grow with the corpus, and a row for each pair would grow with its square. So a block
+    that has very many destinations addresses ranges of them, and a relay sorts each range out for many blocks at once.
+    """
+
+    def __init__(self, keys: int) -> None:
+        self.stride = math.isqrt(keys) if keys > MAX_FAN_OUT else 1
+
+    def scatter(self, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Bundles that reach their keys by way of ``relay``."""
+        return scatter(*np.divmod(keys, self.stride), *columns) if self.stride > 1 else scatter(keys, *columns)
+
+    def relay(self, bundles: DataFrame) -> DataFrame:
+        """A range has as many relays as keys, so that each holds about as many records as one destination."""
+
+        def sort_out(arrived: pa.Table) -> pa.Table:
+            places, *columns = gather(arrived)
+            return pa.table(scatter(arrived["key"][0].as_py() * self.stride + places, *columns))
+
+        if self.stride == 1:
+            return bundles
+        dealt = bundles.selectExpr("key", "payload", f"pmod(xxhash64(payload), {self.stride}) AS relay")
+        return dealt.groupBy("key", "relay").applyInArrow(sort_out, BUNDLES)

@@ -3,8 +3,8 @@ Training Data", 2010).
 
 A target model and a background model share their vocabulary, order and smoothing: both are interpolated
 Kneser-Ney bigram models. Bigram counts are exact and unpruned. They grow with the corpus, so they stay in a sharded
-table and the documents' bigrams are shuffled to them. The vocabulary grows too: only its commonest words and their
-totals are sent to every task, and the ids and totals of the rare ones come by shuffle.
+table and the documents' bigrams are shuffled to them. The vocabulary grows too, so it is a table as well, which every
+block of texts asks once for each of its words. Only the totals of the commonest words are sent to every task.
 """
 
 from __future__ import annotations
@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from stallwise.llm.batches import (
     ids_and_texts,
     offsets_of,
-    places_in_runs,
     release_memory,
     shard_count,
     shard_of,
     sum_matrices,
     text_blocks,
 )
-from stallwise.llm.bundles import BUNDLES, gather, pack, scatter, unpack
+from stallwise.llm.bundles import BUNDLES, Route, gather, pack, unpack
 from stallwise.session import materialize, scratch_space
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
@@ -43,39 +42,28 @@ _MAX_SHARDS = 1 << 22
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The ``common`` words in order of id, and a table of ``word`` and ``id`` for the ``rare`` ones, if any."""
+    """A table of ``size`` rows of ``word`` and ``id``, in which the commonest words have the ids below ``first_rare``."""
 
-    common: pa.Array
-    rare: DataFrame | None
+    ids: DataFrame
     size: int
-
-    @property
-    def first_rare(self) -> int:
-        return _FIRST_WORD + len(self.common)
+    first_rare: int
 
 
 class _Bigrams:
-    """The bigrams of some texts. Those of common words are read off the texts; the others are looked up once."""
+    """The bigrams of some texts, whose words are looked up once."""
 
     def __init__(self, texts: DataFrame, vocabulary: _Vocabulary) -> None:
-        self.texts, self.common = texts, vocabulary.common
-        self.others = None if vocabulary.rare is None else _uncommon_bigrams(texts, vocabulary)
+        self.blocks = _numbered_blocks(texts, vocabulary.ids)
 
     def bundled(self, deal: Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
         """What ``deal`` makes of each block, given per token whether its ``doc_id`` is null, that id and the bigram."""
-        common, all_common = self.common, self.others is None
-
-        def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, _BLOCK_BYTES):
-                yield deal(*_common_records(block, common, all_common))
 
-        def of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from (deal(*unpack(payload.as_py())) for payload in batch["payload"])
+                yield from (deal(*_records(*unpack(payload.as_py()))) for payload in batch["payload"])
                 release_memory()
 
-        bundles = self.texts.mapInArrow(of_texts, BUNDLES)
-        return bundles if all_common else bundles.union(self.others.mapInArrow(of_others, BUNDLES))
+        return self.blocks.mapInArrow(of_blocks, BUNDLES)
 
 
 @dataclass(frozen=True)
@@ -135,17 +123,15 @@ def cross_entropy_difference(
     weights = [(of_model or 0) + _FIRST_WORD + vocabulary.size for of_model in distinct]
 
     # A shard with a very common bigram gets more than its share of lookups; it is served by several copies.
-    copies = counts.withColumn("copies", F.greatest(F.lit(1), F.ceil(F.col("lookups") / shard_tokens)))
-    served = copies.select(
-        F.explode(F.sequence("shard", F.col("shard") + (F.col("copies") - 1) * shards, F.lit(shards))).alias("key"),
-        "payload",
-        F.lit(True).alias("is_counts"),
-    )
-    copied = copies.where("copies > 1").select("shard", "copies").toArrow()
-    copies_of = np.ones(shards, np.int32)
+    copies = counts.select("shard", F.ceil(F.col("lookups") / shard_tokens).alias("copies")).where("copies > 1")
+    copied, copies_of = copies.toArrow(), np.ones(shards, np.int32)
     copies_of[copied["shard"].to_numpy()] = copied["copies"].to_numpy()
-    if vocabulary.rare is not None:
-        served = served.union(_rare_totals(counts, first_rare, copies_of).withColumn("is_counts", F.lit(False)))
+    served = counts.selectExpr("shard", "payload", "true AS is_counts")
+    served = served.union(_rare_totals(counts, first_rare, shards).withColumn("is_counts", F.lit(False)))
+    firsts = f"from_json('{offsets_of(copies_of).tolist()}', 'array<long>')"
+    keys = f"explode(sequence(get({firsts}, int(shard)), get({firsts}, int(shard) + 1) - 1)) AS key"
+    served = served.selectExpr(keys, "payload", "is_counts")
+    route = Route(shards)
 
     def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(asked):
@@ -155,10 +141,10 @@ def cross_entropy_difference(
         at = np.searchsorted(known, bigrams)
         losses = [of_model[at] for of_model in known_losses]
         (unnamed, doc_ids), sums = _sum_runs([unnamed, doc_ids], [np.ones_like(at), *losses])
-        return pa.table(scatter(shard_of(doc_ids, shards), unnamed, doc_ids, *sums))
+        return pa.table(route.scatter(shard_of(doc_ids, shards), unnamed, doc_ids, *sums))
 
     asked = _bigrams_by_shard(of_docs, copies_of)
-    partial_sums = asked.groupBy("key").cogroup(served.groupBy("key")).applyInArrow(look_up, BUNDLES)
+    partial_sums = route.relay(asked.groupBy("key").cogroup(served.groupBy("key")).applyInArrow(look_up, BUNDLES))
     sums = partial_sums.groupBy("key").applyInArrow(_add_up, "doc_id long, n_tokens long, target long, background long")
     scale = F.col("n_tokens") * float(_MICRONATS)
     return sums.select(
@@ -179,23 +165,10 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), np.bincount(owners, minlength=len(texts))
 
 
-def _common_ids(words: pa.Array, common: pa.Array) -> np.ndarray:
-    return pc.add(pc.index_in(words, common), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy().astype(np.int64)
-
-
-def _records(block: pa.RecordBatch, lengths: np.ndarray, stream: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
-    """Per chosen token: whether its ``doc_id`` is null, that id, and the token with its context as one number."""
-    unnamed = np.repeat(block["doc_id"].is_null().to_numpy(zero_copy_only=False), lengths + 1)[chosen]
-    doc_ids = np.repeat(block["doc_id"].fill_null(0).to_numpy(), lengths + 1)[chosen]
-    return [unnamed, doc_ids, (stream[:-1] << _WORD_BITS | stream[1:])[chosen]]
-
-
-def _common_records(block: pa.RecordBatch, common: pa.Array, all_common: bool) -> list[np.ndarray]:
-    """The records that need no lookup. Where the vocabulary is ``all_common``, none does."""
-    words, lengths = _words(block["text"])
-    stream = np.insert(_common_ids(words, common), offsets_of(lengths), _BOUNDARY)
-    settled = (stream != _UNKNOWN) | all_common
-    return _records(block, lengths, stream, settled[:-1] & settled[1:])
+def _records(unnamed: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+    """Per token: whether its ``doc_id`` is null, that id, and the token with its context as one number."""
+    stream = np.insert(ids, offsets_of(lengths), _BOUNDARY)
+    return [np.repeat(unnamed > 0, lengths + 1), np.repeat(doc_ids, lengths + 1), stream[:-1] << _WORD_BITS | stream[1:]]
 
 
 def _halves(bigrams: np.ndarray) -> np.ndarray:
@@ -203,20 +176,16 @@ def _halves(bigrams: np.ndarray) -> np.ndarray:
     return np.stack([bigrams >> _WORD_BITS, bigrams & _WORD_MASK])
 
 
-def _uncommon_bigrams(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    """Per block, a ``payload`` of the records with a word that is rare or unknown.
+def _numbered_blocks(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per block, a ``payload`` of its documents and the ids of their words.
 
-    A block numbers such words itself and asks for each once, so one that fills the texts makes no hot key.
+    A block numbers its words itself and asks for each once, so one that fills the texts makes no hot key.
     """
-    common, first_rare = vocabulary.common, vocabulary.first_rare
 
     def of_block(block: pa.RecordBatch) -> pa.RecordBatch:
         words, lengths = _words(block["text"])
-        ids = _common_ids(words, common)
-        asked = words.filter(ids == _UNKNOWN).dictionary_encode()
-        ids[ids == _UNKNOWN] = first_rare + asked.indices.to_numpy()
-        stream = np.insert(ids, offsets_of(lengths), _BOUNDARY)
-        payload = pack(*_records(block, lengths, stream, np.maximum(stream[:-1], stream[1:]) >= first_rare))
+        asked, unnamed = words.dictionary_encode(), block["doc_id"].is_null().to_numpy(zero_copy_only=False)
+        payload = pack(unnamed, block["doc_id"].fill_null(0).to_numpy(), lengths, asked.indices.to_numpy())
         listed = pa.ListArray.from_arrays([0, len(asked.dictionary)], asked.dictionary)
         return pa.record_batch({"payload": [payload], "words": listed})
 
@@ -224,19 +193,16 @@ def _uncommon_bigrams(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
         return map(of_block, text_blocks(batches, _BLOCK_BYTES))
 
     def renumber(block: pa.Table, found: pa.Table) -> pa.Table:
-        unnamed, doc_ids, bigrams = gather(block)
-        halves = _halves(bigrams)
-        ids = np.arange(halves.max(initial=0) + 1)
-        ids[first_rare:] = _UNKNOWN
-        ids[first_rare + found["place"].to_numpy()] = found["id"].to_numpy()
-        context, word = ids[halves]
-        return pa.table({"payload": [pack(unnamed, doc_ids, context << _WORD_BITS | word)]})
+        *documents, places = gather(block)
+        ids = np.full(places.max(initial=0) + 1, _UNKNOWN)
+        ids[found["place"].to_numpy()] = found["id"].to_numpy()
+        return pa.table({"payload": [pack(*documents, ids[places])]})
 
     with scratch_space(texts.sparkSession) as keep:
         blocks = texts.mapInArrow(set_aside, "payload binary, words array<string>")
         blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
         asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("place", "word"))
-        found = asked.join(vocabulary.rare, "word").drop("word").groupBy("asker")
+        found = asked.join(vocabulary.hint("merge"), "word").drop("word").groupBy("asker")
         return keep(blocks.drop("words").groupBy("block").cogroup(found).applyInArrow(renumber, "payload binary"))
 
 
@@ -251,18 +217,18 @@ def _vocabulary(target: DataFrame, size: int | None, min_count: int, common_word
         counts = materialize(_commonest(counts, size))
     common = _commonest(counts, common_words).toArrow()
     words, size = common["word"].combine_chunks(), counts.count()
-    if size == len(words):
-        return _Vocabulary(words, None, size)
+    first_rare = _FIRST_WORD + len(words)
+    common_ids = target.sparkSession.createDataFrame(pa.table({"word": words, "id": np.arange(_FIRST_WORD, first_rare)}))
 
     if len(words):
         word, uses = words[-1].as_py(), common["uses"][-1].as_py()
         counts = counts.where((F.col("uses") < uses) | ((F.col("uses") == uses) & (F.col("word") > word)))
     shard = f"pmod(xxhash64(word), {shards})"
     number = f"bigint(row_number() OVER (PARTITION BY {shard} ORDER BY word) - 1) * {shards} + {shard}"
-    rare = materialize(counts.selectExpr("word", f"{_FIRST_WORD + len(words)} + {number} AS id"))
-    if rare.agg(F.max("id")).first()[0] > _LAST_ID:
+    ids = materialize(common_ids.union(counts.selectExpr("word", f"{first_rare} + {number} AS id")))
+    if (ids.agg(F.max("id")).first()[0] or 0) > _LAST_ID:
         raise ValueError("the vocabulary must fit 31 bits")
-    return _Vocabulary(words, rare, size)
+    return _Vocabulary(ids, size, first_rare)
 
 
 def _commonest(counts: DataFrame, size: int) -> DataFrame:
@@ -276,12 +242,13 @@ def _commonest(counts: DataFrame, size: int) -> DataFrame:
 
 def _count_bigrams(target: _Bigrams, background: _Bigrams, shards: int) -> DataFrame:
     """Per shard: its bigrams in order with both models' counts, how many each model has, and its ``lookups``."""
+    route = Route(shards)
 
     def block_counts(of_texts: _Bigrams, model: int) -> DataFrame:
         def count(_unnamed: np.ndarray, _doc_ids: np.ndarray, bigrams: np.ndarray) -> pa.RecordBatch:
             bigrams, uses = np.unique(bigrams, return_counts=True)
             of_model = [uses * (model == _TARGET), uses * (model == _BACKGROUND)]
-            return scatter(shard_of(bigrams, shards), bigrams, *of_model)
+            return route.scatter(shard_of(bigrams, shards), bigrams, *of_model)
 
         return of_texts.bundled(count)
 
@@ -295,7 +262,7 @@ def _count_bigrams(target: _Bigrams, background: _Bigrams, shards: int) -> DataF
 
     both = block_counts(target, _TARGET).union(block_counts(background, _BACKGROUND))
     columns = "shard long, lookups long, in_target long, in_background long, payload binary"
-    return both.groupBy("key").applyInArrow(merge, columns)
+    return route.relay(both).groupBy("key").applyInArrow(merge, columns)
 
 
 def _totals(halves: np.ndarray, of_models: list[np.ndarray], words: int) -> np.ndarray:
@@ -317,9 +284,9 @@ def _common_totals(counts: DataFrame, words: int) -> np.ndarray:
     return sum_matrices(counts.select("payload"), measure, (words, 6))
 
 
-def _rare_totals(counts: DataFrame, first_rare: int, copies_of: np.ndarray) -> DataFrame:
-    """Bundles that tell every copy of a shard the totals, over all shards, of the rare words in its bigrams."""
-    shards = len(copies_of)
+def _rare_totals(counts: DataFrame, first_rare: int, shards: int) -> DataFrame:
+    """Bundles that tell every shard the totals, over all shards, of the rare words in its bigrams."""
+    route = Route(shards)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -330,7 +297,7 @@ def _rare_totals(counts: DataFrame, first_rare: int, copies_of: np.ndarray) -> D
                 words, halves[rare] = np.unique(halves[rare], return_inverse=True)
                 halves[~rare] = len(words)
                 parts = _totals(halves, of_models, len(words)).T
-                yield scatter(words % shards, np.full(len(words), shard), words // shards, *parts)
+                yield route.scatter(words % shards, np.full(len(words), shard), words // shards, *parts)
             release_memory()
 
     def answer(key: tuple[pa.Scalar, ...], bundles: pa.Table) -> pa.Table:
@@ -338,13 +305,10 @@ def _rare_totals(counts: DataFrame, first_rare: int, copies_of: np.ndarray) -> D
         totals = np.zeros((len(parts), places.max() + 1), np.int64)
         for total, part in zip(totals, parts):
             np.add.at(total, places, part)
-        answers = scatter(askers, places * shards + key[0].as_py(), *totals[:, places])
-        copies = copies_of[answers["key"].to_numpy()]
-        answers = answers.take(np.repeat(np.arange(len(answers)), copies))
-        keys = answers["key"].to_numpy() + places_in_runs(copies) * shards
-        return pa.table({"key": keys, "payload": answers["payload"]})
+        return pa.table(route.scatter(askers, places * shards + key[0].as_py(), *totals[:, places]))
 
-    return counts.select("shard", "payload").mapInArrow(measure, BUNDLES).groupBy("key").applyInArrow(answer, BUNDLES)
+    parts = route.relay(counts.select("shard", "payload").mapInArrow(measure, BUNDLES))
+    return route.relay(parts.groupBy("key").applyInArrow(answer, BUNDLES))
 
 
 def _shard_losses(
@@ -363,12 +327,14 @@ def _shard_losses(
 
 
 def _bigrams_by_shard(of_docs: _Bigrams, copies_of: np.ndarray) -> DataFrame:
+    firsts, route = offsets_of(copies_of), Route(int(copies_of.sum()))
+
     def deal(unnamed: np.ndarray, doc_ids: np.ndarray, bigrams: np.ndarray) -> pa.RecordBatch:
         shard = shard_of(bigrams, len(copies_of))
         copy = shard_of(doc_ids, copies_of[shard])
-        return scatter(shard + copy * len(copies_of), unnamed, doc_ids, bigrams)
+        return route.scatter(firsts[shard] + copy, unnamed, doc_ids, bigrams)
 
-    return of_docs.bundled(deal)
+    return route.relay(of_docs.bundled(deal))
 
 
 def _add_up(bundles: pa.Table) -> pa.Table:

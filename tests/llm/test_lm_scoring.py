@@ -6,8 +6,11 @@ import math
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from stallwise.llm import bundles
 from stallwise.llm.lm_scoring import cross_entropy_difference
 from stallwise.llm.queries import score_cross_entropy
 from tests.helpers import values
@@ -76,8 +79,19 @@ def test_every_word_seen_twice_counts_however_many_there_are(spark):
     assert_scores(cross_entropy_difference(documents(spark, rows), documents(spark, enumerate(target))), rows, target)
 
 
-@pytest.mark.parametrize("common_words", [0, 30])
-def test_scores_do_not_depend_on_how_many_words_every_task_holds(spark, common_words):
+def test_a_relay_delivers_every_record_in_far_fewer_rows_than_blocks_times_keys(spark):
+    keys, blocks, route = np.arange(1600), 200, bundles.Route(1600)
+    sent = pa.Table.from_batches(route.scatter(keys, keys * blocks + block) for block in range(blocks))
+    delivered = route.relay(spark.createDataFrame(sent)).toArrow()
+    assert len(sent) == 40 * blocks and len(delivered) <= 40 * len(keys)
+    records = [bundles.unpack(payload)[0] for payload in delivered["payload"].to_pylist()]
+    assert sorted(np.concatenate(records)) == list(range(len(keys) * blocks))
+    assert all(set(some // blocks) == {key} for key, some in zip(delivered["key"].to_pylist(), records))
+
+
+@pytest.mark.parametrize(("common_words", "fan_out"), [(0, 1024), (30, 4)])
+def test_scores_do_not_depend_on_what_tasks_hold_or_how_bundles_travel(spark, monkeypatch, common_words, fan_out):
+    monkeypatch.setattr(bundles, "MAX_FAN_OUT", fan_out)
     rows = [(n, f"{prose(n)} {'la la ' * 300}") for n in range(100, 130)] + ODD_ROWS
     target = [prose(n, 300) for n in range(125, 135)] + [None, "la la"]
     tables = documents(spark, rows), documents(spark, enumerate(target))
