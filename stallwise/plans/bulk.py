@@ -55,8 +55,8 @@ def bulk_insert(
     """Load Parquet, JSON or CSV rows into a table, converting types and filling in omitted columns and ids.
 
     ``path`` is a file, a folder or a pattern, and may be loaded again and again: only what is new there is offered.
-    Returns every such record with its ``outcome`` and ``file_path``. A line that cannot be parsed is rejected like a row
-    that breaks a rule, and uses up no id. If ``strict``, one rejection raises RuleViolation and nothing is saved.
+    Returns every such record with its ``outcome`` and ``file_path``. A line that cannot be parsed is rejected like a
+    row that breaks a rule, and uses up no id. If ``strict``, one rejection raises RuleViolation and nothing is saved.
     """
 
     def load(store: Store) -> Applied:

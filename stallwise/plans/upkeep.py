@@ -79,8 +79,8 @@ def change_in_place(
         counted = summarize(rows, "table_name", "folder_value", "file", rows="count(*)")
         listings.append(read_once(counted, f"{account}/files"))
         present = {row.file for row in listings[-1].select("file").collect()}
-        arrived = rows.where(among("file", present - known)).select("file", "id", "digest")
-        contents.append(read_once(arrived, f"{account}/rows"))
+        arrived = rows.where(among("file", present - known)) if known else rows
+        contents.append(read_once(arrived.select("file", "id", "digest"), f"{account}/rows"))
         known = present
     return _account(listings, union_all(contents))
 
@@ -107,9 +107,9 @@ def _account(listings: Sequence[DataFrame], contents: DataFrame) -> DataFrame:
     )
     files = summarize(signed, *_FOLDER, "file", came="sum(sign)", rows="sum(IF(sign > 0, rows, 0))")
     moved = contents.join(files.where("came <> 0"), "file")
-    ids = summarize(moved, *_FOLDER, "id", was="any(came < 0)", stays="any(came > 0)", differs="min(digest) < max(digest)")
+    fates = {"was": "any(came < 0)", "stays": "any(came > 0)", "differs": "min(digest) < max(digest)"}
     traffic = summarize(
-        ids,
+        summarize(moved, *_FOLDER, "id", **fates),
         *_FOLDER,
         rows_in="count_if(NOT was)",
         rows_out="count_if(NOT stays)",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.reports import carts, customers, orders, products, reviews, sales, sellers
 from stallwise.reports.overview import measure_frames
 from stallwise.session import run_concurrently, work_folder
-from stallwise.sources.store import Source, Store
+from stallwise.sources.store import Source, steady
 
 REPORT_PACK = (
     products.product_listing,
@@ -42,9 +42,8 @@ REPORT_PACK = (
 def publish_reports(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write every report of the pack to ``target/<name>`` and return their sizes as read back.
 
-    All reports see one snapshot of the store. A rerun replaces the folders.
+    All reports see one state of the store. A rerun replaces the folders.
     """
-    store = Store.open(spark, source)
     target = target or work_folder(spark, "reports")
 
     def publish(report: Callable[[SparkSession, Source], DataFrame]) -> tuple[str, DataFrame]:
@@ -52,5 +51,6 @@ def publish_reports(spark: SparkSession, source: Source, target: str | None = No
         rows.write.parquet(folder, mode="overwrite")
         return report.__name__, spark.read.schema(rows.schema).parquet(folder)
 
-    written = run_concurrently(spark, (partial(publish, report) for report in REPORT_PACK))
+    with steady(spark, source) as store:
+        written = run_concurrently(spark, (partial(publish, report) for report in REPORT_PACK))
     return measure_frames(dict(written), "report_name")

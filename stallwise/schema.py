@@ -275,6 +275,12 @@ REQUEST_LOG = Table(
     ),
 )
 
+FOLLOWUP_LOG = Table(
+    "followup_log",
+    "Unchecked requests about new orders; parent_seq names the checkout or import that asked for the order",
+    tuple(REQUEST_LOG[name] for name in ("seq", "ts", "kind", "actor", "order_id", "parent_seq", "amount", "status")),
+)
+
 INSERTED_ORDERS = "inserted_order"
 
 _BOOKKEEPING = (
@@ -327,7 +333,7 @@ _BOOKKEEPING = (
     ),
 )
 
-TABLES = {table.name: table for table in (*_STORED, *_LOGS, REQUEST_LOG, *_BOOKKEEPING)}
+TABLES = {table.name: table for table in (*_STORED, *_LOGS, REQUEST_LOG, FOLLOWUP_LOG, *_BOOKKEEPING)}
 
 # Parents come before their children.
 STORED_TABLES = tuple(table.name for table in _STORED)

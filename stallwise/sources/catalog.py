@@ -39,19 +39,8 @@ def create_tables(store: Store, tables: Iterable[str]) -> dict[str, str]:
     """Point commented external tables in the store's database at its own folders. Dropping one leaves the files."""
     spark, names = store.spark, {table: f"`{store.database}`.{table}" for table in tables}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{store.database}` LOCATION :path", {"path": f"{store.folder}/catalog"})
-    for table, name in names.items():
-        own = store.own(table)
-        is_partitioned = own.layout.serves_filters
-        columns, folders = own.table.ddl, "OPTIONS (recursiveFileLookup true)"
-        if is_partitioned:
-            columns, folders = own.ddl, f"PARTITIONED BY ({own.layout.folder})"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {folders} COMMENT :comment LOCATION :path",
-            {"comment": own.table.comment, "path": own.path},
-        )
-        if is_partitioned:
-            spark.catalog.recoverPartitions(name)
+    for table in names:
+        _create_table(spark, store, table)
         _READERS[store.folder, table].add(spark)
     return names
 
@@ -70,12 +59,35 @@ def refresh(store: Store, table: str) -> None:
     for spark in readers:
         if spark.catalog.tableExists(local):
             store.in_session(spark)[table].createOrReplaceTempView(local)
-    for spark in readers | {store.spark} if store.database else ():
-        if spark.catalog.tableExists(installed):
+    if store.database and store.spark.catalog.tableExists(installed):
+        described = dict(store.spark.sql(f"SHOW TBLPROPERTIES {installed}").collect())
+        if described.get("store") != store.folder:
+            return
+        if described["folders"] != _partition_column(store, table):
+            _create_table(store.spark, store, table)
+        elif described["folders"]:
+            store.spark.catalog.recoverPartitions(installed)
+        for spark in readers | {store.spark}:
             spark.catalog.refreshTable(installed)
-            layout = store.layouts.get(table)
-            if layout and layout.serves_filters and any(c.isPartition for c in spark.catalog.listColumns(installed)):
-                spark.catalog.recoverPartitions(installed)
+
+
+def _create_table(spark: SparkSession, store: Store, table: str) -> None:
+    own, name, column = store.own(table), f"`{store.database}`.{table}", _partition_column(store, table)
+    split = f"PARTITIONED BY ({column})" if column else "OPTIONS (recursiveFileLookup true)"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"""CREATE TABLE {name} ({own.ddl if column else own.table.ddl}) USING parquet {split}
+            COMMENT :comment LOCATION :path TBLPROPERTIES (store = :store, folders = :folders)""",
+        {"comment": own.table.comment, "path": own.path, "store": store.folder, "folders": column},
+    )
+    if column:
+        spark.catalog.recoverPartitions(name)
+
+
+def _partition_column(store: Store, table: str) -> str:
+    """Folders are partitions to the catalog only where a query can name them; others would just add a column."""
+    layout = store.layouts[table]
+    return layout.folder if layout.serves_filters else ""
 
 
 def _session_name(owner: str, table: str) -> str:

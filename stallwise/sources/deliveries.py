@@ -38,7 +38,7 @@ class Delivery:
     records: DataFrame
 
     def mark_loaded(self, store: Store, accepted: DataFrame, loaded_at: str) -> Store:
-        """Note the files, and the records with an ``accepted`` place. Others are offered again if their file changes."""
+        """Note the files and the records at an ``accepted`` place. Others are offered again if their file changes."""
         files = derive(self.files, table_name=f"'{self.table}'", ts=loaded_at)
         taken = lookup(self.records.select("place", *_RECORD).join(accepted, "place", "left_semi"), files, "file_path")
         return store.append("loaded_file", files).append("loaded_record", taken)
@@ -76,8 +76,10 @@ def _parsed(reader: DataFrameReader, paths: list[str], file_format: str, allowed
     if file_format == "csv":
         reader = reader.options(header=True, enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
         rows = reader.csv(paths, reader.csv(paths).schema.add(CORRUPT, "string"))
+    elif file_format == "json":
+        rows = reader.text(paths).where("trim(value) <> ''")
     else:
-        rows = reader.text(paths).where("trim(value) <> ''") if file_format == "json" else reader.load(paths, file_format)
+        rows = reader.load(paths, file_format, mergeSchema=True)
     if file_format != "json" and (unknown := sorted(set(rows.columns) - {*allowed, CORRUPT})):
         raise ValueError(f"Cannot set {unknown}; the columns are {allowed}")
     located = rows.selectExpr(

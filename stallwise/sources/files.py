@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def existing(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
+    """Those of the names that a folder has, asked for in one call."""
+    file_system, pattern = resolve(spark, f"{literal_pattern(folder)}/{{{','.join(map(literal_pattern, names))}}}")
+    return [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, located = resolve(spark, path)
     return file_system.exists(located) and file_system.getFileStatus(located).isDirectory()

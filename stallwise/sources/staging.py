@@ -47,7 +47,14 @@ def stage_differences(table: LaidOut, rows: DataFrame, keys: DataFrame | None, p
     def keyed(some: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
         return some.join(wanted.selectExpr(f"{key} AS _key"), F.expr(f"{key} <=> _key"), how)
 
-    before, after = (stored, rows) if keys is None else (keyed(stored, keys), keyed(rows, keys))
+    before, after = stored, rows
+    if keys is not None:
+        count, lowest, highest = keys.selectExpr("count(*)", f"nvl(min({key}), 0)", f"nvl(max({key}), 0)").first()
+        if not count:
+            return Staged(path)
+        # Literal bounds reach the scans, which then skip the row groups of all other ids.
+        in_range = f"{key} BETWEEN {lowest} AND {highest} OR {key} IS NULL"
+        before, after = keyed(stored.where(in_range), keys), keyed(rows.where(in_range), keys)
     differing = differing_rows(before.drop("_folder"), after.drop("_folder"))
     changes = materialize(keyed(union_all([derive(before, _lost="true"), derive(after, _lost="false")]), differing))
     loses_rows = dict(summarize(changes, "_folder", loses_rows="any(_lost)").collect())

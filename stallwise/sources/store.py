@@ -85,8 +85,10 @@ class Store:
     @classmethod
     def of_files(cls, spark: SparkSession, folder: str) -> Store:
         """The source files in a folder, without anything that jobs have written there."""
-        paths = {name: [f"{folder}/{name}.parquet"] for name in (*STORED_TABLES, REQUEST_LOG.name)}
-        return cls(spark, folder, 0, paths, origin=folder)
+        required = (*STORED_TABLES, REQUEST_LOG.name)
+        optional = files.existing(spark, folder, [f"{name}.parquet" for name in TABLES if name not in required])
+        names = (*required, *(name.removesuffix(".parquet") for name in optional))
+        return cls(spark, folder, 0, {name: [f"{folder}/{name}.parquet"] for name in names}, origin=folder)
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.replaced[name] if name in self.replaced else self._read(name)
@@ -130,13 +132,15 @@ class Store:
         """Take a table, such as the request log, from another Parquet file or folder."""
         if name in self.layouts:
             return self.replace(name, self.spark.read.schema(TABLES[name].ddl).parquet(path))
-        inherited = {**self.inherited, name: [files.qualified(self.spark, path)]}
-        unchanged = {"replaced": _without(self.replaced, name), "appended": _without(self.appended, name)}
-        return replace(self, inherited=inherited, **unchanged)
+        return replace(self.as_saved(name), inherited={**self.inherited, name: [files.qualified(self.spark, path)]})
+
+    def as_saved(self, name: str) -> Store:
+        """Give up the unsaved changes to a table."""
+        return replace(self, replaced=_without(self.replaced, name), appended=_without(self.appended, name))
 
     def keeping(self, *names: str) -> Store:
         """Just these saved tables, to be saved as a store of their own elsewhere."""
-        inherited = {name: self._inherited(name) if name in names else [] for name in TABLES}
+        inherited = {name: self._inherited(name) for name in names}
         return replace(self, inherited=inherited, layouts={n: self.layouts[n] for n in names if n in self.layouts})
 
     def requests(self, *kinds: str) -> DataFrame:
@@ -207,11 +211,15 @@ class Store:
         """
         spark, target = self.spark, files.qualified(self.spark, str(target))
         with sole_writer(spark, target) as earlier:
-            if self.staged or (target == self.folder and earlier.version != self.version):
-                raise ConcurrentChange(f"Another job was changing {self.folder} while this one read it")
+            self._require_current()
             run, stage = earlier.version + 1, f"{target}/_staging/{uuid.uuid4().hex}"
-            with scratch_space(spark):
-                receipt = self._with_landed_orders(run)._stage(earlier, stage, borrow)
+            try:
+                with scratch_space(spark):
+                    receipt = self._with_landed_orders(run)._stage(earlier, stage, borrow)
+                self._require_current()
+            except Exception:
+                files.remove_own(spark, stage)
+                raise
             try:
                 receipts.write(spark, target, run, receipt | {"database": database or earlier.database, "note": note})
             except FileExistsError as error:
@@ -220,6 +228,10 @@ class Store:
             files.remove_own(spark, stage)
             return saved
 
+    def _require_current(self) -> None:
+        if self.staged or receipts.last_run(self.spark, self.folder) != self.version:
+            raise ConcurrentChange(f"Another job was changing {self.folder} while this one read it")
+
     def _with_landed_orders(self, run: int) -> Store:
         """New orders also go to a table that only ever gains files, so that a running stream can watch it."""
         orders = self.ever_appended.get("shop_order")
@@ -227,46 +239,46 @@ class Store:
 
     def _stage(self, earlier: Store, stage: str, borrow: bool) -> dict:
         """Stage whatever turns the store ``earlier`` into this one, and return the receipt for it."""
-        in_place, run = earlier.folder == self.folder, earlier.version + 1
-        inherited, layouts, work = {}, dict(earlier.layouts), {}
-        for name in TABLES:
-            is_occupied, path = name in earlier.layouts, f"{stage}/{name}"
-            is_whole = name in self.replaced or not in_place and (is_occupied or name in self.layouts and not borrow)
-            inherited[name] = [] if is_whole else self._inherited(name) if in_place else self.paths_of(name)
-            if not (is_whole or name in self.appended):
-                continue
-            layout = (self.layouts | self.relaid).get(name) or layout_for_changes(self.spark, name, self.paths_of(name))
-            table, layouts[name] = LaidOut(self.spark, TABLES[name], layout, f"{earlier.folder}/{name}"), layout
-            if not is_occupied and files.list_names(self.spark, table.path):
-                raise FileExistsError(f"{table.path} holds files that are not the store's; choose another target")
-            rows = table.placed(self[name] if is_whole else self.appended[name], run)
-            if not (is_whole and is_occupied):
-                work[name] = partial(staging.stage_additions, table, rows, path)
-            elif in_place and not (self._inherited(name) or name in self.relaid):
-                work[name] = partial(self._stage_differences, table, rows, path)
-            else:
-                work[name] = partial(staging.stage_replacement, rows, path)
-
-        results = run_concurrently(self.spark, [*work.values(), *(self._last_id(name).first for name in self.shrunk)])
+        in_place = earlier.folder == self.folder
+        copied = () if in_place else (*earlier.layouts, *(() if borrow else self.layouts))
+        whole, kept = {*self.replaced, *copied}, self._inherited if in_place else self.paths_of
+        written = [name for name in TABLES if name in whole or name in self.appended]
+        work = [partial(self._stage_table, name, name in whole, earlier, f"{stage}/{name}") for name in written]
+        results = run_concurrently(self.spark, [*work, *(self._last_id(name).first for name in self.shrunk)])
+        layouts = earlier.layouts | {name: layout for name, (layout, _) in zip(written, results)}
         return {
-            "inherited": inherited,
+            "inherited": {name: kept(name) for name in TABLES if name not in whole},
             "layouts": {name: asdict(layout) for name, layout in layouts.items()},
             "origin": self.origin,
             "runs": self.runs,
             "last_ids": {**self.last_ids, **{name: row[0] for name, row in zip(self.shrunk, results[len(work) :])}},
-            "staged": dict(zip(work, results)),
+            "staged": {name: staged for name, (_, staged) in zip(written, results)},
         }
 
-    def _stage_differences(self, table: LaidOut, rows: DataFrame, path: str) -> staging.Staged:
-        name, key = table.table.name, table.table.key
+    def _stage_table(self, name: str, is_whole: bool, earlier: Store, path: str) -> tuple[Layout, staging.Staged]:
+        """Stage the whole table, or just its appended rows."""
+        layout = (self.layouts | self.relaid).get(name) or layout_for_changes(self.spark, name, self.paths_of(name))
+        table = LaidOut(self.spark, TABLES[name], layout, f"{earlier.folder}/{name}")
+        rows = table.placed(self[name] if is_whole else self.appended[name], run=earlier.version + 1)
+        if name not in earlier.layouts and files.list_names(self.spark, table.path):
+            raise FileExistsError(f"{table.path} holds files that are not the store's; choose another target")
+        if name not in earlier.layouts or not is_whole:
+            return layout, staging.stage_additions(table, rows, path)
+        if earlier.folder != self.folder or self._inherited(name) or name in self.relaid:
+            return layout, staging.stage_replacement(rows, path)
+        return layout, staging.stage_differences(table, rows, self._touched_keys(name), path)
+
+    def _touched_keys(self, name: str) -> DataFrame | None:
+        """The keys of the rows that unsaved changes can affect; None if that may be any."""
         if any(values is None for values in self.touched[name]):
-            return staging.stage_differences(table, rows, None, path)
+            return None
+        key, saved = TABLES[name].key, self._read(name)
         matched = (
-            values if key in values.columns else lookup(table.read(), values.distinct(), values.columns, "left_semi")
+            values if key in values.columns else lookup(saved, values.distinct(), values.columns, "left_semi")
             for values in self.touched[name]
         )
-        keys = union_all(some.select(key) for some in (*matched, *self.ever_appended.get(name, ())))
-        return staging.stage_differences(table, rows, materialize(keys.distinct()), path)
+        keys = union_all(rows.select(key) for rows in (*matched, *self.ever_appended.get(name, ())))
+        return materialize(keys.distinct())
 
     def _finished(self) -> Store:
         """Put in place what the last run has staged, and show it to SQL."""
@@ -283,10 +295,7 @@ class Store:
         return done
 
     def _inherited(self, name: str) -> list[str]:
-        if name in self.inherited or self.version:
-            return self.inherited.get(name, [])
-        optional = f"{self.folder}/{name}.parquet"
-        return [optional] if files.exists(self.spark, optional) else []
+        return self.inherited.get(name, [])
 
     def _last_id(self, name: str) -> DataFrame:
         key = TABLES[name].key
@@ -308,11 +317,23 @@ Source = str | Store
 @contextmanager
 def sole_writer(spark: SparkSession, folder: str) -> Iterator[Store]:
     """The store in a folder, with a stopped run finished, while nothing else in this application writes to it."""
-    with write_lock(spark, folder):
+    with _write_lock(spark, folder):
         yield Store.open(spark, folder)._finished()
 
 
-def write_lock(spark: SparkSession, source: Source) -> threading.RLock:
+@contextmanager
+def steady(spark: SparkSession, source: Source) -> Iterator[Store]:
+    """A store for reads that must agree with each other, or that must not meet a folder while it is rewritten.
+
+    This application's writers wait until the block ends. If another's did not, that raises ConcurrentChange.
+    """
+    with _write_lock(spark, source):
+        store = Store.open(spark, source)
+        yield store
+        store._require_current()
+
+
+def _write_lock(spark: SparkSession, source: Source) -> threading.RLock:
     """The lock by which the jobs and streams of this application take turns at a store."""
     folder = source.folder if isinstance(source, Store) else files.qualified(spark, str(source))
     return _WRITERS.setdefault(folder, threading.RLock())

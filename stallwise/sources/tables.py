@@ -25,6 +25,8 @@ DEFAULT_RANGE_IDS = 8192
 
 _FOLDER_BYTES = 128 << 20
 _FEWEST_FOLDERS = 64
+# A table too small for this many full tiles gets smaller ones, down to this many rows.
+_FEWEST_TILES, _FEWEST_TILE_ROWS = 16, 1000
 
 
 @dataclass(frozen=True)
@@ -125,12 +127,15 @@ class LaidOut:
         nothing.write.parquet(f"{self.path}/{folder}", mode="overwrite")
 
     def _arranged(self, rows: DataFrame, folders: list[str]) -> DataFrame:
-        """The ranges that tasks write end in the unique key, so a dominant folder or value is spread over many files."""
+        """The ranges that tasks write end in the unique key, so a dominant folder or value goes to many files."""
         layout, key = self.layout, self.table.key
         order = [F.desc(name) if name in layout.descending else F.asc(name) for name in (*folders, *layout.sort, key)]
         if layout.ranges:
             return rows.hint("rebalance", *folders).sortWithinPartitions(*order)
-        if layout.tiled_with and (tiles := math.ceil(rows.count() / slice_rows(self.spark))) > 1:
+        if layout.tiled_with and (tiles := self._tiles_for(rows.count())) > 1:
             on_curve = along_hilbert_curve(rows, layout.sort[0], layout.tiled_with, "_place")
             return on_curve.repartitionByRange(tiles, "_place", key).drop("_place").sortWithinPartitions(*order)
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def _tiles_for(self, rows: int) -> int:
+        return max(math.ceil(rows / slice_rows(self.spark)), min(_FEWEST_TILES, rows // _FEWEST_TILE_ROWS))

@@ -112,8 +112,9 @@ def _linked(store: Store, later: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _decide(store: Store, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    decisions, sold = decide_checkouts(store, requests)
-    return decisions, materialize(sold.withColumnRenamed("line_key", "cart_item_id"))
+    _, sold, decide_all = decide_checkouts(store, requests)
+    keep_lines = partial(materialize, sold.withColumnRenamed("line_key", "cart_item_id"))
+    return tuple(run_concurrently(store.spark, [decide_all, keep_lines]))
 
 
 def _after_sales(store: Store, sales: DataFrame, sold_lines: DataFrame) -> Store:

@@ -34,7 +34,7 @@ _BEFORE_ALL = f"{-(1 << 63)}L"
 class _Subject(NamedTuple):
     """Requests that affect each other only if they share the ``key``.
 
-    ``decide`` takes requests and ``apply`` the decisions; both also get the earlier decisions that those replace, if any.
+    ``decide`` takes requests and ``apply`` the decisions; both also get any earlier decisions that those replace.
     """
 
     key: str
@@ -47,7 +47,7 @@ def stream_into_store(spark: SparkSession, source: Source, target: str | None =
     """Apply payment, shipment, price, stock and cart changes to the store at ``target`` as they arrive.
 
     ``target`` may be ``source``; if it holds no store yet, it starts as ``source``. Returns every status, price, stock
-    level, cart size and log count that differs from when the stream first started.
+    level, cart size and log count that differs from when the stream first started, for the rows that were there then.
     """
     is_rehearsal, target = target is None, target or work_folder(spark, "live_store")
     with sole_writer(spark, target) as store:
@@ -55,7 +55,7 @@ def stream_into_store(spark: SparkSession, source: Source, target: str | None =
         opening = read_once(_measures(store), f"{target}/_stream/opening")
     kinds = [kind for subject in _SUBJECTS for kind in subject.kinds]
     run_on_requests(partial(_apply_batch, spark, target), kinds, store, f"{target}/_stream", feed)
-    return changed_measures(opening, _measures(Store.open(spark, target)))
+    return changed_measures(opening, _measures(Store.open(spark, target))).dropna()
 
 
 def _measures(store: Store) -> DataFrame:
@@ -94,8 +94,9 @@ def _apply_batch(spark: SparkSession, target: str, batch: DataFrame, _: int) ->
             undone = None if undone is None or undone.isEmpty() else undone
             return materialize(subject.decide(Scope.of(store, requests).narrow(store), requests, undone)), undone
 
+        decided = run_concurrently(spark, (partial(decide, subject) for subject in subjects))
         changed, entries = store, []
-        for subject, (decisions, undone) in zip(subjects, run_concurrently(spark, (partial(decide, s) for s in subjects))):
+        for subject, (decisions, undone) in zip(subjects, decided):
             changed, noted = subject.apply(changed, decisions, undone)
             if undone is not None:
                 changed = changed.remove("request_outcome", undone, "seq").remove("rejected_request", undone, "seq")
@@ -188,7 +189,11 @@ def _as_before(
 
 
 def _revise_log(
-    store: Store, table: str, entries_of: Callable[[DataFrame], DataFrame], decisions: DataFrame, undone: DataFrame | None
+    store: Store,
+    table: str,
+    entries_of: Callable[[DataFrame], DataFrame],
+    decisions: DataFrame,
+    undone: DataFrame | None,
 ) -> Applied:
     """Make a log hold the entries of the decisions. One that an undone decision raised stays if it is still right.
 

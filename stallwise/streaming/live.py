@@ -55,8 +55,8 @@ def follow_jobs(
     """Run jobs on a store one after another, reading the ``watched`` statements before the first and after each.
 
     The views and functions are defined once, and one stream announces new orders throughout; what it has said of each
-    order is read too, as ``message``. Returns ``stage_no``, ``measure``, ``row_id``, ``old_value`` and ``new_value`` for
-    every value that differs from the reading before. Readings are kept under ``label`` in the store's folder.
+    order is read too, as ``message``. Returns ``stage_no``, ``measure``, ``row_id``, ``old_value`` and ``new_value``
+    for every value that differs from the reading before. Readings are kept under ``label`` in the store's folder.
     """
     stream = f"{folder}/_order_stream"
     attach(spark, folder)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stallwise.operators.frames import union_all
 from stallwise.schema import TABLES
 from stallwise.sources import files
-from stallwise.sources.store import Source, Store, sole_writer, write_lock
+from stallwise.sources.store import Source, Store, sole_writer, steady
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,8 @@ def starting_store(spark: SparkSession, source: Source, target: str, tables: Seq
     Source files never change and are read where they lie; tables that jobs rewrite are copied. The store's note gives
     the ``source_run`` that they are from.
     """
-    with sole_writer(spark, f"{target}/start") as pinned, write_lock(spark, source):
+    with sole_writer(spark, f"{target}/start") as pinned:
         if pinned.version:
             return pinned
-        store = Store.open(spark, source)
-        return store.keeping(*tables).save(pinned.folder, source_run=store.version)
+        with steady(spark, source) as store:
+            return store.keeping(*tables).save(pinned.folder, source_run=store.version)

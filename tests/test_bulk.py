@@ -55,8 +55,8 @@ def test_broken_json_lines_are_quarantined_and_loaded_once_repaired(spark, corne
     with pytest.raises(RuleViolation, match="cannot be parsed"):
         bulk_insert(spark, corner_shop, "product", str(path), file_format="json")
 
-    quarantined = [(line, "rejected") for line in broken]
-    assert load(spark, corner_shop, tmp_path, path, "json") == sorted([("K", "inserted"), ("Y", "inserted"), *quarantined])
+    outcomes = [("K", "inserted"), ("Y", "inserted"), *((line, "rejected") for line in broken)]
+    assert load(spark, corner_shop, tmp_path, path, "json") == sorted(outcomes)
     kept = saved(spark, tmp_path / "shop", "rejected_row", "reason", "content")
     assert sorted((reason, json.loads(content)["corrupt_record"]) for reason, content in kept) == sorted(
         ("cannot be parsed", line) for line in broken
@@ -88,8 +88,9 @@ def test_new_data_at_a_known_path_is_loaded_once(spark, corner_shop, tmp_path):
 
 
 def test_parquet_rows_keep_their_own_ids(spark, corner_shop, tmp_path):
-    shops.write_table("product", [row | {"product_id": row["product_id"] + 8} for row in shops.corner_shop()["product"][:2]], tmp_path / "new.parquet")
-    assert load(spark, corner_shop, tmp_path, tmp_path / "new.parquet", "parquet") == [("Ware 1", "rejected"), ("Ware 2", "inserted")]
+    path, ware = tmp_path / "new.parquet", shops.corner_shop()["product"][0]
+    shops.write_table("product", [ware | {"product_id": key, "product_name": f"No. {key}"} for key in (9, 20)], path)
+    assert load(spark, corner_shop, tmp_path, path, "parquet") == [("No. 20", "inserted"), ("No. 9", "rejected")]
 
 
 def test_an_updated_order_is_stamped_and_a_repeat_has_the_same_columns(spark, corner_shop, tmp_path):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from decimal import Decimal
 
+import pytest
+
 from stallwise import Store
 from stallwise.plans.checkout import place_orders
 from stallwise.plans.statuses import confirm_on_payment
@@ -12,7 +15,8 @@ from stallwise.reports.metrics import check_product_availability
 from stallwise.reports.views import product_catalog
 from stallwise.sources import catalog
 from stallwise.sources.install import attach, catch_up, install_store
-from stallwise.sources.layout import write_clustered
+from stallwise.sources.layout import clustered
+from stallwise.sources.store import ConcurrentChange, steady
 from stallwise.streaming.into_store import stream_into_store
 from stallwise.streaming.live import run_live_store
 from stallwise.streaming.orders import order_notifications, start_order_notifications
@@ -48,11 +52,11 @@ def test_installed_tables_views_and_functions_show_a_streamed_change_that_writes
     assert folders_written(shop, before) == {*changed, "notification/id_range=0", "request_outcome/run=2"}
 
 
-def test_a_partitioned_catalog_table_gains_the_folders_that_a_job_makes(spark, tmp_path):
+def test_a_catalog_table_follows_a_new_layout_and_gains_the_folders_that_a_job_makes(spark, tmp_path):
     source = shop_asked(tmp_path / "source", ("set_payment", {"order_id": 5, "status": "failed"}))
     session, shop = spark.newSession(), str(tmp_path / "shop")
-    write_clustered(session, source, str(tmp_path / "clustered"))
-    install_store(session, str(tmp_path / "clustered"), shop, database="split")
+    install_store(session, source, shop, database="split")
+    clustered(Store.open(session, shop), "payment").save(shop)
     confirm_on_payment(session, shop, shop)
     assert values(session.sql("SELECT order_id FROM split.order_summary WHERE payment_status = 'failed'")) == [(5,)]
 
@@ -76,6 +80,17 @@ def test_sql_catches_up_with_a_writer_in_another_application(spark, tmp_path, mo
     assert values(session.sql("SELECT outcome FROM request_outcome")) == [("applied",)]
 
 
+def test_a_steady_reader_holds_writers_back_or_learns_that_one_got_through(spark, tmp_path):
+    shop = shop_asked(tmp_path)
+    with ThreadPoolExecutor(1) as pool:
+        with steady(spark, shop) as store:
+            writer = pool.submit(store.save, shop)
+            assert not wait([writer], timeout=1).done
+        assert writer.result().version == 1
+    with pytest.raises(ConcurrentChange), steady(spark, shop) as store:
+        store.save(shop)
+
+
 def test_a_running_stream_announces_new_orders_but_not_updated_ones(spark, tmp_path):
     shop = owned_copy(spark, shop_asked(tmp_path / "source", shops.checkout(1), PAYMENT), tmp_path / "shop", 2)
     target = str(tmp_path / "notices")
@@ -94,7 +109,8 @@ def read_measures(shop: SerialShop) -> dict[tuple[str, int], str]:
         return cents(sum((line["quantity"] * line["price_at_purchase"] for line in lines), Decimal(0)))
 
     found, orders, products = {}, shop.rows["shop_order"], shop.rows["product"]
-    earned = [line for line in shop.find("order_item") if orders[line["order_id"]]["order_status"] not in ("cancelled", "pending")]
+    unearned = {key for key, order in orders.items() if order["order_status"] in ("cancelled", "pending")}
+    earned = [line for line in shop.find("order_item") if line["order_id"] not in unearned]
     for key, product in products.items():
         stars = [review["rating"] for review in shop.find("review", product_id=key)]
         found["price", key], found["stock_quantity", key] = cents(product["price"]), product["stock_quantity"]
@@ -115,8 +131,8 @@ def read_measures(shop: SerialShop) -> dict[tuple[str, int], str]:
 
 def test_a_live_day_shows_what_a_serial_one_changes_and_is_not_run_twice(spark, crowded_shop, tmp_path):
     model, expected = SerialShop(crowded_shop), []
-    stages = [("set_price", "set_stock", "stock_delta"), ["checkout"], ["set_payment"], ["set_shipment"], ["new_review"]]
-    for stage, kinds in enumerate(stages, 1):
+    stages = ("set_price set_stock stock_delta", "checkout", "set_payment", "set_shipment", "new_review")
+    for stage, kinds in enumerate(map(str.split, stages), 1):
         old, _, new = read_measures(model), model.run(*kinds), read_measures(model)
         expected += [
             {"stage_no": stage, "measure": name, "row_id": key, "old_value": old.get((name, key)), "new_value": value}

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from stallwise import Store
 from stallwise.plans.replay import job, trading
-from stallwise.plans.replay.job import replay_request_log
+from stallwise.plans.replay.job import replay_order_journeys, replay_request_log, replayed_outcome_mix
 from tests import shops
 from tests.helpers import assert_recorded, assert_returns, assert_same_tables, values
-from tests.serial_shop import SerialShop
+from tests.serial_shop import SerialShop, cents
 from tests.shops import checkout
 
 
@@ -25,6 +28,36 @@ def check_replay(spark, source, target):
     assert_recorded(store, handled)
 
 
+def check_journeys(spark, source, target):
+    """The serial shop gets each follow-up addressed to the order that its parent has placed by then."""
+    shop, placed = SerialShop(source), {}
+    followups = {request["seq"]: request for request in shops.read(source)["followup_log"]}
+    shop.log = sorted([*shop.log, *followups.values()], key=lambda request: request["seq"])
+
+    def addressed(handle, request):
+        if request["seq"] in followups and request["parent_seq"] is not None:
+            request = request | {"order_id": placed.get(request["parent_seq"])}
+        outcome = handle(request)
+        placed[request["seq"]] = request.get("new_order_id")
+        return outcome
+
+    for kind in ("checkout", "import_order", *{request["kind"] for request in followups.values()}):
+        setattr(shop, kind, partial(addressed, getattr(shop, kind)))
+    handled = shop.replay()
+    assert {"applied", "deleted", "no_payment"} <= {r["outcome"] for r in handled if r["seq"] in followups}
+    assert_returns(replay_order_journeys(spark, source, str(target)), handled)
+    store = Store.open(spark, str(target))
+    assert_same_tables(store, shop)
+    assert store.paths_of("request_log") == Store.open(spark, source).paths_of("request_log")
+
+
+def check_outcome_mix(spark, source, target):
+    handled = SerialShop(source).replay()
+    kinds, outcomes = Counter(r["kind"] for r in handled), Counter((r["kind"], r["outcome"]) for r in handled)
+    expected = [(*pair, count, cents(Decimal(100 * count) / kinds[pair[0]])) for pair, count in outcomes.items()]
+    assert sorted(values(replayed_outcome_mix(spark, source, str(target)))) == sorted(expected)
+
+
 def cart(kind, user_id, product_id, quantity=None):
     return kind, {"user_id": user_id, "product_id": product_id, "quantity": quantity}
 
@@ -118,6 +151,18 @@ def journey_shop() -> shops.Tables:
     return scripted(shops.corner_shop(), script)
 
 
+def followed_up_shop() -> shops.Tables:
+    """The journeys, with new orders named by their request. Some parents are rejected, of another kind or missing."""
+    tables, placed_by = journey_shop(), {7: 1, 8: 7}
+    log = tables["request_log"]
+    followups = [r | {"parent_seq": placed_by[r["order_id"]], "order_id": 5} for r in log if r.get("order_id") in placed_by]
+    strays = [{"parent_seq": 22}, {"parent_seq": 2}, {"parent_seq": 999}, {"order_id": 8}, {}]
+    refund = {"ts": shops.NOON, "kind": "set_payment", "status": "refunded"}
+    followups += [refund | {"seq": seq} | reference for seq, reference in enumerate(strays, 100)]
+    kept = [request for request in log if request.get("order_id") not in placed_by]
+    return tables | {"request_log": kept, "followup_log": [*followups, *followups[:4]]}
+
+
 def stubborn_shop(size: int, commotion: int = 0) -> shops.Tables:
     """Buyer 5 adds ``size`` wares and tries as often, short of ware 9. Meanwhile others move stock and prices."""
     tables, dice = shops.corner_shop(), random.Random(size)
@@ -146,10 +191,13 @@ def checks(side_by_side, spark, slicing_spark, small_sample, tmp_path_factory):
         "journey": (spark, shops.write(journey_shop(), folder / "journey")),
         "stubborn": (spark, shops.write(stubborn_shop(70, commotion=6), folder / "stubborn")),
     }
-    return side_by_side("shop", lambda shop: check_replay(*cases[shop], folder / f"{shop}_after"))
+    tests = {shop: partial(check_replay, *case) for shop, case in cases.items()}
+    tests["followed_up"] = partial(check_journeys, spark, shops.write(followed_up_shop(), folder / "followed_up"))
+    tests["summed_up"] = partial(check_outcome_mix, spark, shops.write(stubborn_shop(7, commotion=3), folder / "short"))
+    return side_by_side("shop", lambda shop: tests[shop](folder / f"{shop}_after"))
 
 
-@pytest.mark.parametrize("shop", ["sample", "crowded", "tangled", "journey", "stubborn"])
+@pytest.mark.parametrize("shop", ["sample", "crowded", "tangled", "journey", "stubborn", "followed_up", "summed_up"])
 def test_replay_equals_serial_run(checks, shop):
     checks[shop].result()
 

@@ -159,7 +159,7 @@ def test_late_requests_correct_the_logs_and_cart_lines_of_the_store(spark, tmp_p
     def cart(kind, product_id, quantity=None):
         return f"cart_{kind}", {"user_id": 1, "product_id": product_id, "quantity": quantity}
 
-    late = [("set_payment", {"order_id": 5, "status": "completed"}), ("set_payment", {"order_id": 6, "status": "failed"})]
+    late = [("set_payment", {"order_id": key, "status": status}) for key, status in ((5, "completed"), (6, "failed"))]
     late += [("set_price", {"product_id": 1, "amount": 9}), cart("remove", 1), cart("add", 2, 4), cart("add", 3, 5)]
     on_time = [("set_payment", {"order_id": order, "status": "completed"}) for order in (5, 6)]
     on_time += [("set_price", {"product_id": 1, "amount": amount}) for amount in (9, 8)]
