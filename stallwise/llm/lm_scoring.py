@@ -42,7 +42,7 @@ _MAX_SHARDS = 1 << 22
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """A table of ``size`` rows of ``word`` and ``id``, in which the commonest words have the ids below ``first_rare``."""
+    """``size`` rows of ``word`` and ``id``, in which the commonest words have the ids below ``first_rare``."""
 
     ids: DataFrame
     size: int
@@ -168,7 +168,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _records(unnamed: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
     """Per token: whether its ``doc_id`` is null, that id, and the token with its context as one number."""
     stream = np.insert(ids, offsets_of(lengths), _BOUNDARY)
-    return [np.repeat(unnamed > 0, lengths + 1), np.repeat(doc_ids, lengths + 1), stream[:-1] << _WORD_BITS | stream[1:]]
+    bigrams = stream[:-1] << _WORD_BITS | stream[1:]
+    return [np.repeat(unnamed > 0, lengths + 1), np.repeat(doc_ids, lengths + 1), bigrams]
 
 
 def _halves(bigrams: np.ndarray) -> np.ndarray:
@@ -218,7 +219,8 @@ def _vocabulary(target: DataFrame, size: int | None, min_count: int, common_word
     common = _commonest(counts, common_words).toArrow()
     words, size = common["word"].combine_chunks(), counts.count()
     first_rare = _FIRST_WORD + len(words)
-    common_ids = target.sparkSession.createDataFrame(pa.table({"word": words, "id": np.arange(_FIRST_WORD, first_rare)}))
+    numbered = pa.table({"word": words, "id": np.arange(_FIRST_WORD, first_rare)})
+    common_ids = target.sparkSession.createDataFrame(numbered)
 
     if len(words):
         word, uses = words[-1].as_py(), common["uses"][-1].as_py()

@@ -8,10 +8,10 @@ cross any number of windows. Nothing is shuffled.
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.adam import minimise
 from stallwise.llm.batches import map_texts, offsets_of
-from stallwise.llm.bilstm_crf import BiLstmCrf
+from stallwise.llm.bilstm_crf import BiLstmCrf, marginals
 from stallwise.llm.documents import training_sample, unused_name
-from stallwise.llm.pii_rules import match_rules
+from stallwise.llm.pii_rules import match_rules, passes_check
+from stallwise.llm.pii_variants import variant_examples
 from stallwise.llm.spans import ARROW_SPANS, SPANS, Span, redact
 
 # A window is its core, whose tags count, with a margin of context on either side.
@@ -40,11 +41,13 @@ _FOUND = f"struct<rule_spans: {SPANS}, spans: {SPANS}>"
 class PiiTagger:
     """Tag 0 is outside; tags 2k + 1 and 2k + 2 begin and continue a span of the k-th of ``kinds``.
 
-    ``kinds`` maps each to the lengths that a span of it can plausibly have.
+    A decoded span of any length counts if the CRF's marginals give its characters, on average, a ``min_confidence`` of
+    being personal data. With 0, every decoded span counts.
     """
 
-    kinds: dict[str, range]
+    kinds: Sequence[str]
     network: BiLstmCrf
+    min_confidence: float = 0.9
 
     def tag(self, texts: list[str]) -> list[list[Span]]:
         found: list[list[Span]] = [[] for _ in texts]
@@ -53,17 +56,27 @@ class PiiTagger:
         symbols, starts = _lay_out(texts)
         windows = sliding_window_view(symbols, CORE + 2 * MARGIN)[::CORE]
         batches = np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE))
-        tags = np.concatenate([self.network.decode(batch.T)[MARGIN:-MARGIN].T.ravel() for batch in batches])
+        tags, confidence = map(np.concatenate, zip(*(self._decode(batch.T) for batch in batches)))
         for row in np.unique(np.searchsorted(starts, np.flatnonzero(tags), "right") - 1).tolist():
-            found[row] = self._spans(tags[starts[row] : starts[row] + len(texts[row])])
+            own = slice(starts[row], starts[row] + len(texts[row]))
+            found[row] = self._spans(tags[own], confidence[own])
         return found
 
-    def _spans(self, tags: np.ndarray) -> list[Span]:
+    def _decode(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tags of the windows' cores, and where a window has any, how likely each character is to be in a span."""
+        tags = self.network.decode(windows)
+        confidence, tagged = np.zeros(tags.shape, np.float32), np.flatnonzero(tags.any(axis=0))
+        if len(tagged):
+            chances, _ = marginals(self.network.emissions(windows[:, tagged]), self.network.transitions)
+            confidence[:, tagged] = chances[:, 1:].sum(axis=1)
+        return tags[MARGIN:-MARGIN].T.ravel(), confidence[MARGIN:-MARGIN].T.ravel()
+
+    def _spans(self, tags: np.ndarray, confidence: np.ndarray) -> list[Span]:
         """Runs of one kind. Where windows disagree, a run may lack its opening tag; it still counts."""
-        names, kinds = list(self.kinds), (tags + 1) // 2
+        kinds = (tags + 1) // 2
         bounds = np.append(np.flatnonzero((tags % 2 == 1) | (np.diff(kinds, prepend=0) != 0)), len(tags)).tolist()
-        runs = ((names[kinds[start] - 1], start, end) for start, end in pairwise(bounds) if kinds[start])
-        return [(kind, start, end) for kind, start, end in runs if end - start in self.kinds[kind]]
+        runs = ((self.kinds[kinds[start] - 1], start, end) for start, end in pairwise(bounds) if kinds[start])
+        return [(kind, start, end) for kind, start, end in runs if confidence[start:end].mean() >= self.min_confidence]
 
 
 def rule_spans(text: str | Column = "text") -> Column:
@@ -78,34 +91,37 @@ def train_tagger(
     hidden: int = 8,
     steps: int = 400,
     seed: int = 0,
+    with_variants: bool = False,
 ) -> PiiTagger:
     """Learn from the ``spans`` (``kind``, ``start``, ``end``) of a sample of whole texts; any kinds may occur.
 
     The sample holds at most ``max_documents`` distinct texts and ``max_bytes``. Spans that hold a null are ignored,
     and the others are cut to their text. Without any span the tagger tags nothing. The default size suits data of
-    regular form; names need more ``hidden`` units and ``steps``.
+    regular form; names need more ``hidden`` units and ``steps``. ``with_variants`` also shows the tagger the marked
+    passages with their addresses spelt out and their phone numbers in local form, which the patterns do not find.
     """
     sample = training_sample(labelled, "spans", max_documents, max_bytes)
-    marked = [[tuple(span.values()) for span in spans or () if span] for spans in sample["spans"].to_pylist()]
-    return fit_tagger(sample["text"].to_pylist(), marked, hidden, steps, seed)
+    examples = [(row["text"], _sound_spans(row["text"], row["spans"] or ())) for row in sample.to_pylist()]
+    if with_variants:
+        examples += variant_examples(examples, Random(seed))
+    return fit_tagger([text for text, _ in examples], [spans for _, spans in examples], hidden, steps, seed)
 
 
 def fit_tagger(texts: list[str], marked: list[list[Span]], hidden: int, steps: int, seed: int) -> PiiTagger:
     """Train on crops of the texts: half around spans, a quarter around unusual characters, a quarter anywhere."""
     symbols, starts = _lay_out(texts)
     spans = [
-        (kind, MARGIN + first + max(start, 0), MARGIN + first + min(end, len(text)))
-        for text, first, of_text in zip(texts, starts, marked)
+        (kind, MARGIN + first + start, MARGIN + first + end)
+        for first, of_text in zip(starts, marked)
         for kind, start, end in of_text
-        if None not in (kind, start, end) and max(start, 0) < min(end, len(text))
     ]
-    kinds, random = _plausible_lengths(spans), np.random.default_rng(seed)
+    kinds, random = sorted({kind for kind, _, _ in spans}), np.random.default_rng(seed)
     network = BiLstmCrf.initial(_traits(), 1 + 2 * len(kinds), hidden - 1, hidden, random)
     if not spans:
         return PiiTagger(kinds, network)
     tags = np.zeros(len(symbols), np.int16)
     for kind, start, end in spans:
-        tags[start] = 2 * list(kinds).index(kind) + 1
+        tags[start] = 2 * kinds.index(kind) + 1
         tags[start + 1 : end] = tags[start] + 1
     middles = np.array([(start + end) // 2 for _, start, end in spans])
     unusual = _places_by_symbol(symbols, tags == 0, random)
@@ -126,7 +142,8 @@ def fit_tagger(texts: list[str], marked: list[list[Span]], hidden: int, steps: i
 def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     """Every row, repeated or not, with the patterns' ``rule_spans`` and all ``spans``, by start.
 
-    The tagger adds the spans that overlap none of the patterns'. Null and empty texts have none.
+    The tagger adds the spans that overlap none of the patterns'. It cannot do sums, so a number that it adds must pass
+    the same check as a pattern's match, such as Luhn's for a card. Null and empty texts have none.
     """
 
     def find(texts: pa.Array) -> pa.StructArray:
@@ -153,16 +170,15 @@ def _add_spans(text: str, matched: list[Span], tagged: Iterable[Span]) -> list[S
     covered = np.zeros(len(text), bool)
     for _, start, end in matched:
         covered[start:end] = True
-    added = [(kind, start, end) for kind, start, end in tagged if not covered[start:end].any()]
+    free = ((kind, start, end) for kind, start, end in tagged if not covered[start:end].any())
+    added = [(kind, start, end) for kind, start, end in free if passes_check(kind, text[start:end])]
     return sorted(matched + added, key=lambda span: span[1])
 
 
-def _plausible_lengths(spans: list[Span]) -> dict[str, range]:
-    """Per kind, from half the length of its shortest labelled span to twice that of its longest."""
-    lengths = defaultdict(list)
-    for kind, start, end in spans:
-        lengths[kind].append(end - start)
-    return {kind: range(-(-min(seen) // 2), 2 * max(seen) + 1) for kind, seen in sorted(lengths.items())}
+def _sound_spans(text: str, spans: Iterable[dict | None]) -> list[Span]:
+    whole = (span.values() for span in spans if span and None not in span.values())
+    cut = ((kind, max(start, 0), min(end, len(text))) for kind, start, end in whole)
+    return [(kind, start, end) for kind, start, end in cut if start < end]
 
 
 def _lay_out(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,14 @@ def match_rules(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def passes_check(kind: str, found: str) -> bool:
+    """Whether the digits of a span, however they are separated, can be a number of its kind. Other kinds pass."""
+    if kind == "ip":
+        parts = re.findall("[0-9]+", found)
+        return len(parts) == 4 and _is_ip(".".join(parts))
+    return {"card": _is_card, "phone": _is_phone}.get(kind, bool)(found)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Found from the @, as searching for the mailbox first would try again at every letter of the text."""
     free_from = 0
@@ -40,7 +48,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _digits(found: str) -> list[int]:
-    return [int(character) for character in found if character.isdigit()]
+    return [int(character) for character in found if character.isdecimal()]
 
 
 def _is_ip(found: str) -> bool:

@@ -1,4 +1,4 @@
-"""Ready-made jobs over a corpus folder, with ``documents``, ``labels``, ``embeddings`` and ``conversations`` in Parquet.
+"""Ready-made jobs over a folder of Parquet tables: ``documents``, ``labels``, ``embeddings`` and ``conversations``.
 
 Each applies one operator to a whole table and returns a compact report, with digests in place of bulky values,
 so that two runs can be compared row by row.
@@ -79,10 +79,11 @@ def group_by_simhash(spark: SparkSession, source: str) -> DataFrame:
 def scan_personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Where each document holds personal data: counts and a digest of the patterns' spans, and a list of all spans.
 
-    A corpus folder has no spans marked by hand, so the tagger learns from those of the patterns and adds look-alikes.
+    A corpus folder has no spans marked by hand, so the tagger learns from those of the patterns, both as they stand
+    and spelt in ways that the patterns miss.
     """
     docs = read_table(spark, source, "documents")
-    tagger = pii.train_tagger(docs.select("text", pii.rule_spans().alias("spans")))
+    tagger = pii.train_tagger(docs.select("text", pii.rule_spans().alias("spans")), steps=800, with_variants=True)
     return _span_report(pii.find_pii(docs, tagger), F.col("rule_spans"), pii_rules.KINDS)
 
 

@@ -9,14 +9,14 @@ import hashlib
 import random
 import re
 from collections import Counter
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from stallwise.llm.bilstm_crf import BiLstmCrf, viterbi
-from stallwise.llm.pii import CORE, find_pii, redact_pii, rule_spans, train_tagger
+from stallwise.llm.pii import CORE, MARGIN, _lay_out, find_pii, redact_pii, rule_spans, train_tagger
 from stallwise.llm.pii_rules import KINDS, match_rules
 from stallwise.llm.queries import scan_personal_data
 from stallwise.llm.spans import SPANS
@@ -129,6 +129,31 @@ def test_a_span_across_two_windows_comes_out_whole(tagger):
     assert tagger.tag(texts[3:4]) == tagger.tag(texts)[3:4]
 
 
+def test_a_span_far_longer_than_any_labelled_one_is_kept(tagger):
+    longest = max(end - start for seed in range(300) for _, start, end in marked_text(seed)[1])
+    tags = np.array([0, 1, *[2] * 5 * longest, 0])
+    assert tagger._spans(tags, np.ones(len(tags))) == [("email", 1, len(tags) - 1)]
+    assert tagger._spans(tags, np.full(len(tags), 0.6)) == []
+    assert replace(tagger, min_confidence=0)._spans(tags, np.zeros(len(tags))) == [("email", 1, len(tags) - 1)]
+
+
+def test_windows_give_the_spans_that_decoding_a_whole_text_does(tagger):
+    text = " ".join(marked_text(seed)[0] for seed in range(2000, 2020))
+    tags = tagger.network.decode(_lay_out([text])[0][:, None])[MARGIN : MARGIN + len(text), 0]
+    assert len(text) > 20 * CORE
+    assert replace(tagger, min_confidence=0).tag([text]) == [tagger._spans(tags, np.ones(len(text)))]
+
+
+def test_trained_with_variants_the_tagger_finds_what_the_patterns_miss(spark, sample):
+    labelled = spark.read.parquet(f"{sample}/documents.parquet").withColumn("spans", rule_spans())
+    variants = [("email", "hake.limo [at] example [dot] org"), ("phone", "(415) 555-0142"), ("ip", "10[.]20[.]30[.]40")]
+    # The last number looks like a card's but fails Luhn's check.
+    texts = [f"write to {item} and more" for item in (*(item for _, item in variants), "4111 1111 1111 1112")]
+    found = find_pii(documents(spark, enumerate(texts)), train_tagger(labelled, steps=800, with_variants=True))
+    expected = [(number, (), ((kind, 9, 9 + len(item)),)) for number, (kind, item) in enumerate(variants)]
+    assert bag(found, "doc_id", "rule_spans", "spans") == Counter([*expected, (3, (), ())])
+
+
 def test_the_tagger_adds_to_the_patterns_and_leaves_clean_and_odd_rows_alone(spark, tagger):
     text = "bace dino hake.7@limo.test and fogu (415) 555-0142 and nupa 10.0.0.1"
     clean = [row for row in ODD_ROWS if (row[1] or "").isascii()]
