@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stallwise.functions.conditions import SUCCEEDED, first_match
-from stallwise.operators.frames import derive, lookup, mark_known, summarize, union_all
+from stallwise.operators.frames import derive, differing_rows, lookup, mark_known, summarize, union_all
 from stallwise.operators.timeline import as_of, latest, total
 from stallwise.plans.deletes import NEVER, blocked_until
 from stallwise.plans.records import decide_inserts, parse_records
@@ -88,11 +88,15 @@ class Registry:
     def resolve(self, rows: DataFrame, name: str, *facts: str, moment: str = "seq") -> DataFrame:
         """Add ``<x>_born`` and ``facts`` of the row that ``<x>_id`` names at each ``moment``; nulls if none."""
         key = TABLES[name].key
-        history = union_all([derive(self.lives(name), seq="born"), self.deleted(name).drop("born")]).selectExpr(
+        history = self._events(name).selectExpr(
             key, f"seq AS {moment}", f"struct({', '.join((f'born AS {born_column(name)}', *facts))}) AS _state"
         )
         return as_of(rows, history, [key], moment, _life=latest("_state")).selectExpr(*rows.columns, "_life.*")
 
+    def differing_ids(self, other: Registry, name: str) -> DataFrame:
+        """The ids that the two registries may resolve differently at some moment."""
+        return differing_rows(self._events(name), other._events(name)).select(TABLES[name].key).distinct()
+
     def lives(self, name: str) -> DataFrame:
         """Key, ``born`` and facts of every row that the log names and that exists at some time."""
         if name not in self.decided:
@@ -143,6 +147,9 @@ class Registry:
         judged = lookup(seen, first_free, [*target, "born"])
         return materialize(judged.selectExpr(*requests.columns, "born", f"{verdict} AS outcome"))
 
+    def _events(self, name: str) -> DataFrame:
+        return union_all([derive(self.lives(name), seq="born"), self.deleted(name).drop("born")])
+
     def _stored_holds(self, store: Store) -> list[DataFrame]:
         removed = self.deleted_stored_rows()
         return [hold(blocked_until(store, name, removed), name, STORED, "blocked_until") for name in _FACTS]

@@ -85,7 +85,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     they need, and Spark plans joins from its measured size, so a small change set never has a large table
     shuffled. The files go when the enclosing ``scratch_space`` ends, or else when the application does.
     """
-    path = _scratch_path(rows.sparkSession)
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -106,7 +106,7 @@ def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     Spark learns of buckets only from its catalog, so an external table is registered for a moment.
     """
     spark, table = rows.sparkSession, f"stallwise_{uuid.uuid4().hex}"
-    rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=files.qualified(spark, _scratch_path(spark)))
+    rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=files.qualified(spark, scratch_path(spark)))
     written = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return written
@@ -118,7 +118,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
     Gives a function that materializes a result outside the block, so that it lasts.
     """
-    folder, outside = _scratch_path(spark), copy_context()
+    folder, outside = scratch_path(spark), copy_context()
     outer = _SCRATCH.set(folder)
     try:
         yield lambda rows: outside.run(materialize, rows)
@@ -130,7 +130,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 @contextmanager
 def rolling_scratch(spark: SparkSession) -> Iterator[Iterator[int]]:
     """Count the passes of a loop from 1. What a pass materializes is removed when the pass after the next begins."""
-    folder = _scratch_path(spark)
+    folder = scratch_path(spark)
 
     def passes() -> Iterator[int]:
         for number in count(1):
@@ -152,7 +152,8 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [future.result() for future in futures]
 
 
-def _scratch_path(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession) -> str:
+    """A new path that is removed when the enclosing ``scratch_space`` ends, or else when the application does."""
     return f"{_SCRATCH.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
 
 

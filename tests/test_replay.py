@@ -155,11 +155,12 @@ def followed_up_shop() -> shops.Tables:
     """The journeys, with new orders named by their request. Some parents are rejected, of another kind or missing."""
     tables, placed_by = journey_shop(), {7: 1, 8: 7}
     log = tables["request_log"]
-    followups = [r | {"parent_seq": placed_by[r["order_id"]], "order_id": 5} for r in log if r.get("order_id") in placed_by]
+    moved = [request for request in log if request.get("order_id") in placed_by]
+    followups = [request | {"parent_seq": placed_by[request["order_id"]], "order_id": 5} for request in moved]
     strays = [{"parent_seq": 22}, {"parent_seq": 2}, {"parent_seq": 999}, {"order_id": 8}, {}]
     refund = {"ts": shops.NOON, "kind": "set_payment", "status": "refunded"}
     followups += [refund | {"seq": seq} | reference for seq, reference in enumerate(strays, 100)]
-    kept = [request for request in log if request.get("order_id") not in placed_by]
+    kept = [request for request in log if request not in moved]
     return tables | {"request_log": kept, "followup_log": [*followups, *followups[:4]]}
 
 
@@ -217,6 +218,8 @@ def test_a_cart_tried_as_often_as_it_has_lines_costs_linear_rows_and_later_passe
 
     assert values(history.orders, "outcome") == ["insufficient_stock"] * size
     assert folded[0] <= len(elsewhere) + 4 * size and 0 < max(folded[1:]) <= 6 * size
+    written = dict(values(history.trade.stock.written.groupBy("_pass").count()))
+    assert written.pop(1) > len(elsewhere) and 0 < max(written.values()) <= 6 * size
 
 
 @pytest.mark.parametrize("shop", [tangled_shop, journey_shop])
