@@ -20,7 +20,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +39,7 @@ from stallwise.llm.batches import (
     text_slices,
 )
 from stallwise.llm.bundles import groups, pack, unpack
+from stallwise.llm.pretokens import Splitter
 from stallwise.session import materialize_bucketed
 
 # Contractions; letters, digits or other marks with one leading space; white space.
@@ -53,19 +53,27 @@ _EXPLODED = pa.schema(
 
 
 def encode_documents(
-    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = 16 << 20,
+    max_word_buckets: int = 4096,
 ) -> DataFrame:
     """One row per input row, repeated or not: ``doc_id`` (null stays null), ``ids`` and ``n_tokens``.
 
     Each match of ``pattern``, which must have no capturing groups, is merged on its own. There are no special
     tokens. A null or empty text has no ids. A task holds ``block_bytes`` of text, or one longer document.
+
+    Distinct words grow far more slowly than a corpus, so their buckets stop at ``max_word_buckets``. A block shuffles
+    at most that many rows, however large the corpus is. Neither size has any effect on the result.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"A byte-level vocabulary needs a token for every byte; {len(missing)} have none.")
     texts = ids_and_texts(docs)
     buckets = shard_count(texts, _TEXT_BYTES_PER_BUCKET, _MAX_BUCKETS)
     # Blocks depend on the order of rows. Once written, they are the same for every retry of a later task.
-    exploded = materialize_bucketed(_explode(texts, pattern, block_bytes, buckets), "block", buckets)
+    exploded = _explode(texts, pattern, block_bytes, min(buckets, max_word_buckets))
+    exploded = materialize_bucketed(exploded, "block", buckets)
     layouts = exploded.where("bucket IS NULL").select("block", "doc_ids", "layout")
     words = exploded.where("bucket IS NOT NULL").select("block", "bucket", "payload")
 
@@ -118,7 +126,7 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 def _explode(texts: DataFrame, pattern: str, block_bytes: int, buckets: int) -> DataFrame:
     """Per block, one row with its layout and no bucket, and one row with its words for each bucket."""
-    splitter = regex.compile(pattern)
+    splitter = Splitter(pattern)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
@@ -132,13 +140,13 @@ def _explode(texts: DataFrame, pattern: str, block_bytes: int, buckets: int) ->
     return texts.mapInArrow(explode, "block long, doc_ids array<long>, layout binary, bucket long, payload binary")
 
 
-def _number_words(texts: pa.Array, splitter: regex.Pattern) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _number_words(texts: pa.Array, splitter: Splitter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pre-tokens, the number of the one at each position, and how many each text has.
 
     Frequent words get small numbers, which keeps the layout small.
     """
     first_seen: dict[str, int] = defaultdict(count().__next__)
-    codes = [np.fromiter(map(first_seen.__getitem__, splitter.findall(text.as_py())), np.int32) for text in texts]
+    codes = [np.fromiter(map(first_seen.__getitem__, words), np.int32) for words in splitter.split(texts)]
     words_per_text, codes = np.array([len(of_text) for of_text in codes]), np.concatenate(codes)
     uses = pa.table({"count": np.bincount(codes), "word": pa.array(list(first_seen), pa.binary())})
     first_seen.clear()

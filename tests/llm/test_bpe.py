@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import struct
+import sys
 from collections import Counter
 from hashlib import sha256
+from itertools import batched
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stallwise.llm import bpe
 from stallwise.llm.bpe import SPLIT_PATTERN, decode_documents, encode_documents, merge_word
+from stallwise.llm.pretokens import Splitter
 from stallwise.llm.queries import BYTE_RANKS, encode_and_decode
 from stallwise.llm.vocabularies import read_ranks, tokenizer_path
 from tests.helpers import values
@@ -40,6 +45,31 @@ def test_merges_equal_those_of_tiktoken(ranks, unsplit, word):
     assert merge_word(word.encode(), ranks) == unsplit.encode_ordinary(word)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    """A token of a probe and the first byte after it forms only where the two are in one match."""
+    pairs = (bytes([probe, byte]) for probe in b"a1!" for byte in range(256))
+    probes = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *pairs])}
+    encoding = tiktoken.Encoding("probes", pat_str=SPLIT_PATTERN, mergeable_ranks=probes, special_tokens={})
+    points = (chr(point) for point in range(0x80, sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    texts = ["".join(f"a{point}\n1{point}\n!{point}\n" for point in some) for some in batched(points, 128)]
+    for text, words in zip(texts, Splitter(SPLIT_PATTERN).split(pa.array(texts))):
+        joined = [probes[word.encode()[:2]] for word in words if len(word) > 1 and word[0] in "a1!"]
+        assert joined == [token for token in encoding.encode_ordinary(text) if token >= 256]
+
+
+def test_a_block_shuffles_a_bounded_number_of_rows(spark, ranks, monkeypatch):
+    shuffled, encode_words = [], bpe._encode_words
+
+    def counted(words, ranks):
+        shuffled.extend(values(words.groupBy("block").count(), "count"))
+        return encode_words(words, ranks)
+
+    monkeypatch.setattr(bpe, "_encode_words", counted)
+    rows = [(number, f"{prose(number)} a\u088f's") for number in range(30)]
+    encoded = encode_documents(documents(spark, rows), ranks, block_bytes=2_000, max_word_buckets=2)
+    assert bag(decode_documents(encoded, ranks)) == Counter(encode_plainly(rows, ranks)) and max(shuffled) <= 2
+
+
 @pytest.mark.parametrize("name", [BYTE_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_rows_in_many_blocks_encode_exactly_and_come_back(spark, name):
     ranks = read_ranks(spark, f"file://{tokenizer_path(name)}")
