@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 import unicodedata
-import zlib
 from collections.abc import Iterable
 
 import numpy as np
@@ -118,7 +117,7 @@ def _merged(ranges: Column) -> Column:
 
 def _word_hashes(text: str) -> np.ndarray:
     words = normalised("\n".join(text.split())).encode().splitlines()
-    return np.fromiter(map(zlib.crc32, words), "<u4", len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def _stretches(hashes: np.ndarray, min_words: int) -> dict[str, np.ndarray]:

@@ -78,6 +78,11 @@ def test_a_passage_in_most_documents_survives_once_and_nothing_else_goes(spark):
     assert texts_after(spark, [text + passage for text in own]) == [own[0] + passage, *own[1:]]
 
 
+def test_words_with_the_same_short_checksum_are_not_taken_for_each_other(spark):
+    texts = [f"{first} {' '.join(prose(0, 49).split())}" for first in ("plumless", "buckeroo")]
+    assert texts_after(spark, texts) == texts
+
+
 def test_a_passage_within_a_line_goes_to_the_word_from_fifty_words_on(spark):
     words = prose(0, 130).split()
     hosts = [(f"own{n} start{n} ", f"end{n}\nlast{n}") for n in range(5)]
