@@ -21,5 +21,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean the documents of the corpus folder ``sf_dir`` and return the place of every piece that remains."""
+    """Clean the documents of the corpus folder ``sf_dir`` and return the place of every piece that remains.
+
+    Null and blank texts are near duplicates of each other, so one stays, as a piece with just the end mark. Of repeated
+    rows one stays. Long texts are processed whole, other columns change nothing, and no documents give no rows.
+    """
     return stages.run_stages(spark, sf_dir, STAGES)

@@ -4,7 +4,8 @@ Rows are dealt to shards by id, so shards are even however the vectors cluster.
 shard; what the searches find is scored exactly and ranked.
 
 A vector takes no part if it is null, empty or zero, or holds a null or non-finite component, or if its id is null.
-Vectors are compared only with those of their own length. Repeated rows count once.
+Vectors are compared only with those of their own length. Repeated rows count once, but an id that has several
+different vectors is a candidate with each, and may be ranked more than once.
 """
 
 from __future__ import annotations

@@ -21,29 +21,44 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger learnt from the folder's labels rejects. Null and empty texts stay."""
+    """Drop the documents that a tagger learnt from the folder's labels rejects.
+
+    Null and empty texts stay. A text of any length is judged whole, and repeated rows share its verdict.
+    """
     tagged = tag_toxicity(_wrapped(docs), queries.toxicity_tagger(spark, sf_dir))
     return tagged.where(F.col("toxicity") < queries.TOXIC_FROM).select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Null and blank texts are one group."""
+    """Keep the smallest id of each group of near duplicates.
+
+    Null and blank texts are one group. Every word of a long text counts, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines and passages that occur earlier, and drop documents that this leaves blank. Empty texts stay."""
+    """Cut lines and passages that occur earlier, and drop documents that this leaves blank.
+
+    Null and empty texts stay, and long ones are searched whole. Repeated rows are one document and are cut alike.
+    """
     cut = remove_repeats(_wrapped(docs))
     return _unwrapped(cut.where((F.col("n_removed_chars") == 0) | F.col("text").rlike(r"\S")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder. All documents stay."""
+    """Replace every credential by a placeholder. All rows stay, repeated ones too.
+
+    A null text stays null, and a long one is scanned whole.
+    """
     return _unwrapped(redact_secrets(_wrapped(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence. A null text is an empty one."""
+    """Tokenise the documents and give each piece its place in a training sequence.
+
+    A null text is an empty one, a long one is cut into pieces, and every copy of a repeated row is packed.
+    """
     return queries.packing_plan(docs)
 
 
