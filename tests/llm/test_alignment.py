@@ -92,7 +92,7 @@ def test_odd_rows_and_every_kind_of_blank_align_as_whole_texts_do(spark, pair, a
 
 
 def test_tokenizers_that_stay_out_of_step_make_one_huge_group_cheaply(spark, pair, align_whole_texts):
-    rows = list(enumerate(f"{start}{unit * 60_000}" for start in ("", "x") for unit in ("z", "ab", "ha", "=")))
+    rows = list(enumerate(f"{start}{unit * 60_000}" for start in ("", "x") for unit in ("z", "er", "rn")))
     expected, _ = align_whole_texts(rows)
     assert max(row[4] for row in expected) > 10**8
     assert bag(align_tokenizers(documents(spark, rows), pair).documents) == expected
