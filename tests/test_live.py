@@ -91,6 +91,34 @@ def test_a_steady_reader_holds_writers_back_or_learns_that_one_got_through(spark
         store.save(shop)
 
 
+def test_sql_and_a_batch_job_share_the_store_with_a_running_stream(spark, tmp_path):
+    session, inbox = spark.newSession(), tmp_path / "inbox"
+    first, bought, second = shops.requests(SALE, shops.checkout(1), ("stock_delta", {"product_id": 1, "quantity": 20}))
+    source = shops.write(shops.corner_shop() | {"request_log": [bought]}, tmp_path / "source")
+    shop = owned_copy(session, source, tmp_path / "shop", range_ids=2)
+    attach(session, shop)
+    inbox.mkdir()
+
+    def stock_after(request: dict) -> list:
+        shops.write_table("request_log", [request], tmp_path / "draft.parquet")
+        (tmp_path / "draft.parquet").rename(inbox / f"{request['seq']}.parquet")
+        query.processAllAvailable()
+        return values(session.sql(STOCK.format("")))
+
+    with ThreadPoolExecutor(1) as pool:
+        stream = pool.submit(stream_into_store, session, shop, shop, Feed(str(inbox), interval="100 milliseconds"))
+        while not session.streams.active:
+            assert not wait([stream], timeout=0.1).done, stream.result()
+        (query,) = session.streams.active
+        try:
+            assert stock_after(first) == [(4, False)]
+            place_orders(session, shop, shop)
+            assert stock_after(second) == [(21, True)]
+        finally:
+            query.stop()
+    assert ("product", 1, "stock_quantity", "44", "21") in values(stream.result())
+
+
 def test_a_running_stream_announces_new_orders_but_not_updated_ones(spark, tmp_path):
     shop = owned_copy(spark, shop_asked(tmp_path / "source", shops.checkout(1), PAYMENT), tmp_path / "shop", 2)
     target = str(tmp_path / "notices")
