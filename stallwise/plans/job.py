@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +31,31 @@ def run_step(
         changed, details = step(Store.open(spark, source), **parameters)
         return Applied(changed.save(work_folder(spark, step.__name__.lstrip("_")), borrow=True), details)
     with sole_writer(spark, target) as earlier:
-        changed, details = step(Store.open(spark, source), **parameters)
+        store = Store.open(spark, source)
+        if store.folder == earlier.folder:
+            # The caller may have opened it before a stopped run was finished.
+            store = replace(store, staged={})
+        changed, details = step(store, **parameters)
         # The details may read folders that saving rewrites.
         details = materialize(details) if earlier.layouts else details
         return Applied(changed.save(target), details)
 
 
+def working_store(spark: SparkSession, source: Source, target: str | None, label: str) -> Store:
+    """The saved store for work that changes it many times, and goes on where it was if started again.
+
+    If ``target`` holds no store yet, it starts as ``source``; if it does, it takes only the request log from there.
+    Without a target, the work is a rehearsal in a new work folder.
+    """
+    with sole_writer(spark, target or work_folder(spark, label)) as store:
+        given = Store.open(spark, source)
+        if not store.version:
+            return given.save(store.folder, borrow=target is None)
+        if (log := given.paths_of("request_log")) != store.paths_of("request_log"):
+            return store.reading("request_log", *log).save(store.folder)
+        return store
+
+
 def on_success(*columns: str, **expressions: str) -> list[str]:
     """Report columns that are null unless the request succeeded."""
     named = {name: name for name in columns} | expressions

@@ -20,10 +20,10 @@ from stallwise.operators.frames import derive, summarize, union_all
 from stallwise.plans.bulk import delete_matching
 from stallwise.plans.dispatch import dispatch
 from stallwise.plans.imports import insert_orders
-from stallwise.plans.job import Applied
+from stallwise.plans.job import Applied, working_store
 from stallwise.plans.statuses import change_statuses, settle_newest_payment
 from stallwise.schema import TABLES
-from stallwise.session import scratch_space, work_folder
+from stallwise.session import scratch_space
 from stallwise.sources.layout import clustered
 from stallwise.sources.readings import read_once
 from stallwise.sources.store import Source, Store, sole_writer
@@ -52,12 +52,10 @@ def maintain_layout(
         partial(settle_newest_payment, run_time=run_time),
         partial(delete_matching, table="shop_order", where="true", without=("payment", "shipment"), run_time=run_time),
     )
-    is_rehearsal, target = target is None, target or work_folder(spark, "laid_out")
-    with sole_writer(spark, target) as saved:
-        store = saved if saved.version else Store.open(spark, source)
-        folders = {name: layout.folder for name, layout in saved.layouts.items()}
+    with sole_writer(spark, working_store(spark, source, target, "laid_out").folder) as store:
+        folders = {name: layout.folder for name, layout in store.layouts.items()}
         if unsplit := [name for name in SPLIT_TABLES if folders.get(name) != LAYOUTS[name].folder]:
-            store = clustered(store, *unsplit).save(target, borrow=is_rehearsal)
+            store = clustered(store, *unsplit).save(store.folder)
         return change_in_place(store, steps, f"{run_time:%Y%m%dT%H%M%S%f%z}")
 
 

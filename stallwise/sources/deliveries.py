@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader
 
-from stallwise.operators.frames import derive, lookup, summarize
+from stallwise.operators.frames import derive, lookup, mark_matched, summarize
 from stallwise.operators.ranking import number_rows
 from stallwise.schema import TABLES
 from stallwise.session import materialize
@@ -62,13 +62,10 @@ def read_delivery(store: Store, table: str, path: str, file_format: str) -> Deli
 
     last = summarize(loaded.join(changed, "file_path", "left_semi"), "file_path", delivery="max(delivery)")
     known = lookup(store["loaded_record"].where(of_table), last, ["file_path", "delivery"], "left_semi")
-    superseded = known.join(records, list(_RECORD), "left_anti").select("file_path").distinct()
-    continued = materialize(last.join(superseded, "file_path", "left_anti"))
-    return Delivery(
-        table,
-        changed.join(continued, "file_path", "left").fillna({"delivery": store.version + 1}),
-        materialize(records.join(lookup(known, continued, "file_path", "left_semi"), list(_RECORD), "left_anti")),
-    )
+    states = mark_matched(changed, known.join(records, list(_RECORD), "left_anti"), ["file_path"], "is_replaced")
+    states = materialize(derive(states.join(last, "file_path", "left"), delivery="nvl(delivery + int(is_replaced), 1)"))
+    had = lookup(known, states.where("NOT is_replaced"), "file_path", "left_semi")
+    return Delivery(table, states, materialize(records.join(had, list(_RECORD), "left_anti")))
 
 
 def _parsed(reader: DataFrameReader, paths: list[str], file_format: str, allowed: Sequence[str]) -> DataFrame:

@@ -128,11 +128,12 @@ class Store:
         """The same saved store, read through another session."""
         return replace(self, spark=spark)
 
-    def reading(self, name: str, path: str) -> Store:
-        """Take a table, such as the request log, from another Parquet file or folder."""
+    def reading(self, name: str, *paths: str) -> Store:
+        """Take a table, such as the request log, from other Parquet files or folders."""
         if name in self.layouts:
-            return self.replace(name, self.spark.read.schema(TABLES[name].ddl).parquet(path))
-        return replace(self.as_saved(name), inherited={**self.inherited, name: [files.qualified(self.spark, path)]})
+            return self.replace(name, self.spark.read.schema(TABLES[name].ddl).parquet(*paths))
+        located = [files.qualified(self.spark, path) for path in paths]
+        return replace(self.as_saved(name), inherited={**self.inherited, name: located})
 
     def as_saved(self, name: str) -> Store:
         """Give up the unsaved changes to a table."""
@@ -240,14 +241,15 @@ class Store:
     def _stage(self, earlier: Store, stage: str, borrow: bool) -> dict:
         """Stage whatever turns the store ``earlier`` into this one, and return the receipt for it."""
         in_place = earlier.folder == self.folder
-        copied = () if in_place else (*earlier.layouts, *(() if borrow else self.layouts))
+        # Landed orders carry the run numbers of their own store, so they stay where they are.
+        copied = set() if in_place else {*earlier.layouts, *(() if borrow else self.layouts)} - {INSERTED_ORDERS}
         whole, kept = {*self.replaced, *copied}, self._inherited if in_place else self.paths_of
         written = [name for name in TABLES if name in whole or name in self.appended]
         work = [partial(self._stage_table, name, name in whole, earlier, f"{stage}/{name}") for name in written]
         results = run_concurrently(self.spark, [*work, *(self._last_id(name).first for name in self.shrunk)])
         layouts = earlier.layouts | {name: layout for name, (layout, _) in zip(written, results)}
         return {
-            "inherited": {name: kept(name) for name in TABLES if name not in whole},
+            "inherited": {name: kept(name) for name in TABLES if name not in {*whole, INSERTED_ORDERS}},
             "layouts": {name: asdict(layout) for name, layout in layouts.items()},
             "origin": self.origin,
             "runs": self.runs,

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.functions.conditions import SUCCEEDED, one_of
 from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.plans import carts, prices, statuses, stock
-from stallwise.plans.job import Applied
+from stallwise.plans.job import Applied, working_store
 from stallwise.schema import TABLES, request_columns
-from stallwise.session import materialize, run_concurrently, work_folder
+from stallwise.session import materialize, run_concurrently
 from stallwise.sources.readings import as_measures, changed_measures, read_once
 from stallwise.sources.store import Source, Store, sole_writer
 from stallwise.streaming.revising import ledger, reopen, run_on_requests
@@ -49,9 +49,8 @@ def stream_into_store(spark: SparkSession, source: Source, target: str | None =
     ``target`` may be ``source``; if it holds no store yet, it starts as ``source``. Returns every status, price, stock
     level, cart size and log count that differs from when the stream first started, for the rows that were there then.
     """
-    is_rehearsal, target = target is None, target or work_folder(spark, "live_store")
+    target = working_store(spark, source, target, "live_store").folder
     with sole_writer(spark, target) as store:
-        store = store if store.version else Store.open(spark, source).save(target, borrow=is_rehearsal)
         opening = read_once(_measures(store), f"{target}/_stream/opening")
     kinds = [kind for subject in _SUBJECTS for kind in subject.kinds]
     run_on_requests(partial(_apply_batch, spark, target), kinds, store, f"{target}/_stream", feed)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.operators.frames import union_all
 from stallwise.plans.checkout import place_orders
+from stallwise.plans.job import working_store
 from stallwise.plans.prices import apply_product_updates
 from stallwise.plans.records import submit_reviews
 from stallwise.plans.statuses import confirm_on_payment, deliver_on_shipment
-from stallwise.session import scratch_space, work_folder
+from stallwise.session import scratch_space
 from stallwise.sources.install import attach
 from stallwise.sources.readings import as_measures, changed_measures, read_once
-from stallwise.sources.store import Source, Store, sole_writer
+from stallwise.sources.store import Source
 from stallwise.streaming.orders import order_notifications, start_order_notifications
 from stallwise.streaming.runner import Feed
 
@@ -42,11 +43,7 @@ def run_live_store(spark: SparkSession, source: Source, target: str | None = Non
     starts as ``source`` if it holds none yet. A run that was stopped goes on where it was; a new day needs a new
     ``label``. See ``follow_jobs`` for the result.
     """
-    is_rehearsal, target = target is None, target or work_folder(spark, "live_store")
-    with sole_writer(spark, target) as store:
-        if not store.version:
-            Store.open(spark, source).save(target, borrow=is_rehearsal)
-    return follow_jobs(spark, target, TRADING_DAY, label)
+    return follow_jobs(spark, working_store(spark, source, target, "live_store").folder, TRADING_DAY, label)
 
 
 def follow_jobs(

@@ -9,6 +9,7 @@ import pytest
 
 from stallwise import Store
 from stallwise.plans.checkout import place_orders
+from stallwise.plans.job import working_store
 from stallwise.plans.statuses import confirm_on_payment
 from stallwise.plans.stock import adjust_stock
 from stallwise.reports.metrics import check_product_availability
@@ -19,7 +20,7 @@ from stallwise.sources.layout import clustered
 from stallwise.sources.store import ConcurrentChange, steady
 from stallwise.streaming.into_store import stream_into_store
 from stallwise.streaming.live import run_live_store
-from stallwise.streaming.orders import order_notifications, start_order_notifications
+from stallwise.streaming.orders import order_notifications, start_order_notifications, stream_order_notifications
 from stallwise.streaming.runner import Feed
 from tests import shops
 from tests.helpers import assert_returns, assert_same_tables, data_files, folders_written, owned_copy, values
@@ -132,6 +133,20 @@ def test_a_running_stream_announces_new_orders_but_not_updated_ones(spark, tmp_p
         query.stop()
 
 
+def test_a_copy_of_a_store_does_not_announce_its_landed_orders_twice(spark, tmp_path):
+    shop = shop_asked(tmp_path / "shop")
+    store = Store.open(spark, shop).save(shop)
+    store = store.append("shop_order", spark.range(7, 8).toDF("order_id")).save(shop).save(str(tmp_path / "copy"))
+    assert sorted(values(stream_order_notifications(spark, store), "order_id")) == list(range(1, 8))
+
+
+def test_work_on_an_existing_store_takes_only_the_request_log_from_its_source(spark, corner_shop, tmp_path):
+    working_store(spark, corner_shop, str(tmp_path / "shop"), "first")
+    later = shops.write({"request_log": shops.requests(SALE)}, tmp_path / "later")
+    store = working_store(spark, later, str(tmp_path / "shop"), "second")
+    assert values(store["request_log"], "kind") == ["stock_delta"] and store["product"].count() == 9
+
+
 def read_measures(shop: SerialShop) -> dict[tuple[str, int], str]:
     def worth(lines) -> Decimal:
         return cents(sum((line["quantity"] * line["price_at_purchase"] for line in lines), Decimal(0)))
