@@ -131,10 +131,14 @@ def test_a_span_across_two_windows_comes_out_whole(tagger):
 
 def test_a_span_far_longer_than_any_labelled_one_is_kept(tagger):
     longest = max(end - start for seed in range(300) for _, start, end in marked_text(seed)[1])
-    tags = np.array([0, 1, *[2] * 5 * longest, 0])
-    assert tagger._spans(tags, np.ones(len(tags))) == [("email", 1, len(tags) - 1)]
-    assert tagger._spans(tags, np.full(len(tags), 0.6)) == []
-    assert replace(tagger, min_confidence=0)._spans(tags, np.zeros(len(tags))) == [("email", 1, len(tags) - 1)]
+    address = f"hake.{'7' * 2 * longest}@limo.test"
+    assert tagger.tag([f"bace dino {address} and fogu"]) == [[("email", 10, 10 + len(address))]]
+
+
+def test_only_confidence_decides_whether_a_decoded_span_counts(tagger):
+    tags, doubtful = np.array([0, 1, 2, 2, 0]), np.full(5, 0.6)
+    assert tagger._spans(tags, np.ones(5)) == [("email", 1, 4)] and tagger._spans(tags, doubtful) == []
+    assert replace(tagger, min_confidence=0)._spans(tags, doubtful) == [("email", 1, 4)]
 
 
 def test_windows_give_the_spans_that_decoding_a_whole_text_does(tagger):
