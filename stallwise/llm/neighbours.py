@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product, over shards that each hold a robust-pruned graph.
 
-Rows are dealt to shards by id, so shards are even however the vectors cluster. Every block of queries searches every
-shard; what the searches find is scored exactly and ranked.
+Rows are dealt to cells of similar direction, and a crowded cell is split into several shards by hash. A query searches
+the shards of its best few cells; what the searches find is scored exactly and ranked. How many cells that takes depends
+on the vectors, so it is measured on a sample of the queries. Where vectors cluster it is a handful at any size, and
+the work grows with the rows. Where they are spread evenly it is most cells, and recall is kept at that price.
 
 A vector takes no part if it is null, empty or zero, or holds a null or non-finite component, or if its id is null.
 Vectors are compared only with those of their own length. Repeated rows count once, but an id that has several
@@ -10,71 +12,111 @@ different vectors is a candidate with each, and may be ranked more than once.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stallwise.llm.batches import offsets_of, places_in_runs, slices
 from stallwise.llm.pruned_graph import build_graph, search_graph
+from stallwise.llm.routing import Cells, as_matrix, best_cells, draw, fit_cells
 from stallwise.operators.components import scramble
+from stallwise.operators.frames import derive, summarize
 from stallwise.session import materialize
 
-_NODES = "dimension int, part long, parts long, node int, vec_ids array<long>, vector array<double>, edges array<int>"
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NODES = (
+    "dimension int, cell int, part long, parts long, "
+    "node int, vec_ids array<long>, vector array<double>, edges array<int>, centre array<float>"
+)
+_FOUND = pa.schema({"query_id": pa.int64(), "probe": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
+_CELL = ["dimension", "cell"]
 _VALUES_AT_ONCE = 1 << 22
 _MAX_PARTITIONS = 1 << 17
 
 
 def build_index(
-    vectors: DataFrame, shard_size: int = 8_000, degree: int = 32, beam: int = 64, alpha: float = 1.2
+    vectors: DataFrame,
+    shard_size: int = 8_000,
+    degree: int = 32,
+    beam: int = 64,
+    alpha: float = 1.2,
+    sample_values: int = 1 << 23,
 ) -> DataFrame:
     """Index every usable row (``vec_id``, ``embedding``). The result can be saved like any table.
 
     It has one row per graph node; equal vectors of a shard share a node. ``beam`` is the width of the searches that
-    propose neighbours, ``degree`` how many of them pruning keeps, and ``alpha`` how far it is relaxed.
+    propose neighbours, ``degree`` how many of them pruning keeps, and ``alpha`` how far it is relaxed. The cells are
+    fitted on a sample of at most ``sample_values`` components, and a shard's first node carries its cell's centre.
     """
     if degree < 2:
         raise ValueError("degree must be at least 2")
+    usable = _usable(vectors)
+    cells = fit_cells(usable, shard_size, sample_values)
 
     def build(rows: pa.Table) -> pa.Table:
-        distinct, node_of = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
+        distinct, node_of = np.unique(as_matrix(rows["vector"]), axis=0, return_inverse=True)
         node_of, ids = np.unique(np.column_stack([node_of.ravel(), rows["id"].to_numpy()]), axis=0).T
         members = _lists(np.bincount(node_of), ids)
         order = np.argsort(scramble(ids[members.offsets.to_numpy()[:-1]]), kind="stable")
         edges = build_graph(distinct[order], degree, beam, alpha).astype(np.int32)
-        shard = {name: rows[name][: len(order)] for name in ("dimension", "part", "parts")}
+        centres = [None] * len(order)
+        if distinct.shape[1] in cells:
+            centres[0] = cells[distinct.shape[1]].centres[rows["cell"][0].as_py()]
+        shard = {name: rows[name][: len(order)] for name in (*_CELL, "part", "parts")}
         nodes = {
             "node": np.arange(len(order), dtype=np.int32),
             "vec_ids": members.take(order),
             "vector": _lists(np.full(len(order), distinct.shape[1]), distinct[order].ravel()),
             "edges": _lists((edges < len(order)).sum(axis=1), edges[edges < len(order)]),
+            "centre": pa.array(centres, pa.list_(pa.float32())),
         }
         return pa.table(shard | nodes)
 
-    dealt, shards = _deal(vectors, shard_size)
-    return materialize(_grouped(dealt, sum(shards.values()), "dimension", "part").applyInArrow(build, _NODES))
+    placed = materialize(usable.distinct().withColumn("cell", best_cells(cells)[0]))
+    sizes = materialize(summarize(placed, *_CELL, parts=f"greatest(1, bigint(round(count(*) / {shard_size:d})))"))
+    dealt = derive(placed.join(sizes, _CELL), part="pmod(xxhash64(id, vector), parts)")
+    return materialize(_grouped(dealt, _total(sizes, "parts"), *_CELL, "part").applyInArrow(build, _NODES))
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 160, block_size: int = 4_000
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 160,
+    block_size: int = 4_000,
+    coverage: float = 0.99,
+    trial_queries: int = 256,
 ) -> DataFrame:
     """For each usable query (``vec_id``, ``embedding``), the ``k`` nearest found rows that have another id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double precision. Ties go to
     the smaller id. A wider ``beam`` raises recall; shards no larger than it are searched exhaustively.
+
+    At most ``trial_queries`` first search all shards. Every query then goes to as many of its best cells as held the
+    share ``coverage`` of their neighbours, and to more if those have too few rows. A coverage of 1 searches all cells.
     """
+    if not 0 < coverage <= 1:
+        raise ValueError("coverage must be above 0 and at most 1")
 
-    def search(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    def walk(nodes: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
         lists = nodes["edges"].combine_chunks()
         degrees = lists.value_lengths().to_numpy()
         edges = np.full((len(nodes), degrees.max()), len(nodes), np.int32)
         edges[np.repeat(np.arange(len(nodes)), degrees), places_in_runs(degrees)] = lists.flatten().to_numpy()
         return search_graph(vectors, edges, asked, max(beam, k + 1))
 
-    return _nearest(index, queries, k, block_size, search)
+    search, asked = _Search(index, k, block_size, walk), materialize(_usable(queries).distinct())
+    if search.cells and coverage < 1:
+        trial = search.nearest(search.routed(draw(asked, asked.count(), trial_queries), search.most_cells))
+        needed = trial.selectExpr(f"percentile_disc({coverage:f}) WITHIN GROUP (ORDER BY probe)").first()[0]
+        if needed is not None:
+            return search.nearest(search.routed(asked, int(needed) + 1)).drop("probe")
+    return search.nearest(search.everywhere(asked)).drop("probe")
 
 
 def search_exactly(index: DataFrame, queries: DataFrame, k: int = 20, block_size: int = 500) -> DataFrame:
@@ -83,7 +125,8 @@ def search_exactly(index: DataFrame, queries: DataFrame, k: int = 20, block_size
     def compare(_: pa.Table, vectors: np.ndarray, asked: np.ndarray) -> np.ndarray:
         return np.broadcast_to(np.arange(len(vectors)), (len(asked), len(vectors)))
 
-    return _nearest(index, queries, k, block_size, compare)
+    search = _Search(index, k, block_size, compare)
+    return search.nearest(search.everywhere(materialize(_usable(queries).distinct()))).drop("probe")
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -92,21 +135,88 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
 
-def _deal(vectors: DataFrame, part_size: int) -> tuple[DataFrame, dict[int, int]]:
-    """The usable vectors, each in a ``part`` of about ``part_size``, and how many ``parts`` each dimension has."""
-    usable = (
+@dataclass(frozen=True)
+class _Search:
+    """A search in which ``propose`` names each query's candidates among a shard's nodes.
+
+    A *visit* is a query with a ``cell`` to search, and that cell's place in its ranking, the ``probe``.
+    """
+
+    index: DataFrame
+    k: int
+    block_size: int
+    propose: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        measures = {"parts": "max(parts)", "size": "sum(size(vec_ids))", "centre": "first(centre, true)"}
+        return materialize(summarize(self.index, *_CELL, **measures))
+
+    @cached_property
+    def cells(self) -> dict[int, Cells]:
+        """The cells that have centres, whose number the sample of ``build_index`` has bounded."""
+        listed = defaultdict(list)
+        for row in sorted(self.summary.where("centre IS NOT NULL").collect()):
+            listed[row.dimension].append((row.cell, row.centre, row.size))
+        types = (np.int32, np.float32, np.int64)
+        return {dimension: Cells(*map(np.array, zip(*rows), types)) for dimension, rows in listed.items()}
+
+    @property
+    def most_cells(self) -> int:
+        return max(len(cells.numbers) for cells in self.cells.values())
+
+    def routed(self, queries: DataFrame, probes: int) -> DataFrame:
+        """The visits to each query's best cells. One row more than ``k`` is needed, as one may be the query's own."""
+        routes = materialize(queries.withColumn("cells", best_cells(self.cells, probes, self.k + 1)))
+        return routes.selectExpr(*queries.columns, "posexplode(cells) AS (probe, cell)")
+
+    def everywhere(self, queries: DataFrame) -> DataFrame:
+        return derive(queries.join(self.summary.select(*_CELL), "dimension"), probe="0")
+
+    def meetings(self, visits: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The nodes and the queries of every meeting of a shard with a block of its visitors, and how many meet."""
+        loads = summarize(visits, *_CELL, blocks=f"ceil(count(*) / {self.block_size:d})")
+        loads = materialize(loads.join(self.summary.select(*_CELL, "parts"), _CELL))
+        nodes = self.index.join(loads.drop("parts"), _CELL).selectExpr(
+            *_CELL, "part", "explode(sequence(0L, blocks - 1)) AS block", "node", "vec_ids", "vector", "edges"
+        )
+        asked = derive(visits.join(loads, _CELL), block="pmod(xxhash64(id, vector), blocks)").selectExpr(
+            *_CELL, "explode(sequence(0L, parts - 1)) AS part", "block", "id", "probe", "vector"
+        )
+        return nodes, asked, _total(loads, "parts * blocks")
+
+    def nearest(self, visits: DataFrame) -> DataFrame:
+        """Each query's best ``k`` rows over its visits, with the ``probe`` that found them."""
+        k, propose = self.k, self.propose
+
+        def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard) or not len(block):
+                return _FOUND.empty_table()
+            shard = shard.sort_by("node")
+            vectors, members = as_matrix(shard["vector"]), shard["vec_ids"].combine_chunks()
+            proposed = propose(shard, vectors, as_matrix(block["vector"]))
+            work = np.full(len(block), proposed.shape[1] * vectors.shape[1])
+            return pa.concat_tables(
+                _best(block[some], proposed[some], vectors, members, k) for some in slices(work, _VALUES_AT_ONCE)
+            )
+
+        nodes, asked, count = self.meetings(visits)
+        met = _grouped(nodes, count, *_CELL, "part", "block").cogroup(_grouped(asked, count, *_CELL, "part", "block"))
+        found = met.applyInArrow(meet, "query_id long, probe int, vec_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "probe").where(F.col("rank") <= k)
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    return (
         vectors.selectExpr("CAST(vec_id AS long) AS id", "CAST(embedding AS array<double>) AS vector")
         .where("id IS NOT NULL AND exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))")
         .withColumn("dimension", F.size("vector"))
     )
-    parts = dict(usable.groupBy("dimension").agg(F.ceil(F.count("*") / part_size)).collect())
-    sized = usable.distinct().withColumn("parts", _by_dimension(parts))
-    return sized.withColumn("part", F.expr("pmod(xxhash64(id, vector), parts)")), parts
 
 
-def _by_dimension(counts: dict[int, int]) -> Column:
-    listed = ", ".join(f"{dimension}, {count}" for dimension, count in counts.items())
-    return F.expr(f"try_element_at(CAST(map({listed}) AS map<int, long>), dimension)")
+def _total(rows: DataFrame, value: str) -> int:
+    return rows.selectExpr(f"coalesce(sum({value}), 0)").first()[0]
 
 
 def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
@@ -114,47 +224,10 @@ def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     return rows.repartition(min(1 + 2 * groups, _MAX_PARTITIONS), *keys).groupBy(*keys)
 
 
-def _nearest(
-    index: DataFrame,
-    queries: DataFrame,
-    k: int,
-    block_size: int,
-    propose: Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Meet every shard with every block of queries, and rank the nodes that ``propose`` names."""
-    dealt, blocks = _deal(queries, block_size)
-    shards = dict(index.select("dimension", "parts").distinct().collect())
-
-    def each_of(counts: dict[int, int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), _by_dimension(counts) - 1))
-
-    nodes = index.withColumnRenamed("part", "shard").withColumn("block", each_of(blocks))
-    asked = dealt.withColumnRenamed("part", "block").withColumn("shard", each_of(shards))
-
-    def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return _FOUND.empty_table()
-        shard = shard.sort_by("node")
-        vectors, wanted = _matrix(shard["vector"]), _matrix(block["vector"])
-        proposed, members = propose(shard, vectors, wanted), shard["vec_ids"].combine_chunks()
-        query_ids, work = block["id"].to_numpy(), np.full(len(block), proposed.shape[1] * vectors.shape[1])
-        return pa.concat_tables(
-            _best(query_ids[some], wanted[some], proposed[some], vectors, members, k)
-            for some in slices(work, _VALUES_AT_ONCE)
-        )
-
-    cell, cells = ("dimension", "shard", "block"), sum(shards.get(size, 0) * count for size, count in blocks.items())
-    met = _grouped(nodes, cells, *cell).cogroup(_grouped(asked, cells, *cell))
-    found = met.applyInArrow(meet, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _best(
-    query_ids: np.ndarray, queries: np.ndarray, proposed: np.ndarray, vectors: np.ndarray, members: pa.ListArray, k: int
-) -> pa.Table:
+def _best(queries: pa.Table, proposed: np.ndarray, vectors: np.ndarray, members: pa.ListArray, k: int) -> pa.Table:
     """Each query's best ``k`` rows among its proposed nodes. Products are summed in order, so equal vectors tie."""
-    scores = np.cumsum(vectors[proposed] * queries[:, None], axis=2)[:, :, -1]
+    query_ids, probes = queries["id"].to_numpy(), queries["probe"].to_numpy()
+    scores = np.cumsum(vectors[proposed] * as_matrix(queries["vector"])[:, None], axis=2)[:, :, -1]
     cutoff = np.sort(scores, axis=1)[:, -min(k + 1, scores.shape[1])]
     rows, columns = np.nonzero(~(scores < cutoff[:, None]))
     # A node's ids ascend, so only its first k + 1 can rank, one of them being the query's own.
@@ -164,11 +237,8 @@ def _best(
     order = np.lexsort([ids, -scores[rows, columns], rows])
     order = order[ids[order] != query_ids[rows[order]]]
     order = order[places_in_runs(np.bincount(rows[order])) < k]
-    return pa.table([query_ids[rows[order]], ids[order], scores[rows[order], columns[order]]], schema=_FOUND)
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+    rows, columns = rows[order], columns[order]
+    return pa.table([query_ids[rows], probes[rows], ids[order], scores[rows, columns]], schema=_FOUND)
 
 
 def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:

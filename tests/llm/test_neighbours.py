@@ -7,9 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stallwise.llm import neighbours
 from stallwise.llm.neighbours import build_index, recall, search_exactly, search_index
 from stallwise.llm.pruned_graph import build_graph, robust_prune
 from stallwise.llm.queries import find_neighbours
+from stallwise.llm.routing import Cells
 from tests.helpers import values
 
 
@@ -51,6 +53,55 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
     assert recall(search_index(index, queries, block_size=100), exact) >= 0.97
 
 
+def test_rows_shuffled_for_clustered_vectors_grow_with_the_table_and_not_with_its_square(spark, monkeypatch):
+    shuffled, meetings = {}, neighbours._Search.meetings
+
+    def counted(search, visits):
+        nodes, asked, count = meetings(search, visits)
+        shuffled[size] = shuffled.get(size, 0) + nodes.count() + asked.count()
+        return nodes, asked, count
+
+    monkeypatch.setattr(neighbours._Search, "meetings", counted)
+    monkeypatch.setattr(neighbours, "_MAX_PARTITIONS", 8)
+    for size in (3_000, 6_000, 12_000):
+        dice = np.random.default_rng(size)
+        points = dice.normal(size=(size // 50, 24))[np.arange(size) // 50] + 0.15 * dice.normal(size=(size, 24))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        vectors = vectors_of(spark, enumerate(points.tolist()))
+        index = build_index(vectors, shard_size=100, degree=8, beam=16)
+        found = values(search_index(index, vectors.where("vec_id % 20 = 0"), beam=40, trial_queries=50))
+        exact = rank_plainly(points)
+        assert sorted(row[:2] for row in found) == [row[:2] for row in exact]
+        assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.95 * len(exact)
+
+    # Sending every query to all 30, 60 and 120 shards would take 2.5, 4 and 7 rows for each row of the table.
+    assert all(rows <= 3 * size for size, rows in shuffled.items()), shuffled
+    assert shuffled[12_000] <= 4.5 * shuffled[3_000]
+
+
+def test_a_query_visits_further_cells_until_they_hold_enough_rows():
+    cells = Cells(np.array([3, 5, 8]), np.array([[1, 0], [0, 1], [-1, 0]], np.float32), np.array([2, 30, 30]))
+    points = np.array([[1, 0.1], [-0.1, 1]], np.float32)
+    assert [listed.tolist() for listed in cells.ranked(points, probes=1, rows=21)] == [[3, 5], [5]]
+    assert [listed.tolist() for listed in cells.ranked(points, probes=2, rows=33)] == [[3, 5, 8], [5, 8]]
+
+
+def test_a_saved_index_routes_vectors_of_several_lengths_and_splits_a_crowded_cell(spark, tmp_path):
+    points = shaped("clusters", 900, 8)
+    points[::3] = points[0]
+    vectors = vectors_of(spark, [*enumerate(points.tolist()), (1000, [1.0, 0.0]), (1001, [3.0, 1.0])])
+    build_index(vectors, shard_size=100).write.parquet(str(tmp_path / "index"))
+    index, queries = spark.read.parquet(str(tmp_path / "index")), vectors.where("vec_id % 20 = 0")
+    exact = [*rank_plainly(points), (1000, 1, 1001, 3.0)]
+
+    held = index.selectExpr("dimension", "cell", "part", "explode(vec_ids)").groupBy("dimension", "cell", "part")
+    assert max(values(held.count(), "count")) <= 170 and max(values(index, "parts")) >= 3
+    found = values(search_index(index, queries))
+    assert len(found) == len(exact) and len(set(found) & set(exact)) >= 0.97 * len(exact) and exact[-1] in found
+    assert sorted(values(search_index(index, queries, beam=200, coverage=1))) == exact
+    assert values(search_index(index, queries.limit(0))) == []
+
+
 def test_pruning_prefers_other_directions_and_relaxing_it_keeps_more():
     points = np.array([[0, 0], [1, 0], [1.1, 0], [10, 0], [0, 3]], np.float32)
     candidates = np.array([[3, 2, 1, 4, 5]])
