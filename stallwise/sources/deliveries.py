@@ -7,7 +7,7 @@ grown or been repaired, and only its other records are new. Any other changed fi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader
@@ -44,8 +44,13 @@ class Delivery:
         return store.append("loaded_file", files).append("loaded_record", taken)
 
 
-def read_delivery(store: Store, table: str, path: str, file_format: str) -> Delivery | None:
-    """What is new for a table in a file, folder or pattern; None if no file is. Files are taken in order of name."""
+def read_delivery(
+    store: Store, table: str, path: str, file_format: str, options: Mapping[str, str] | None = None
+) -> Delivery | None:
+    """What is new for a table in a file, folder or pattern; None if no file is. Files are taken in order of name.
+
+    ``options`` go to Spark's reader, such as the separator, quoting or encoding of CSV files.
+    """
     spark, of_table = store.spark, f"table_name = '{table}'"
     loaded = store["loaded_file"].where(of_table)
     listed = spark.read.load(path, "binaryFile").selectExpr("path", *(f"_metadata.{name}" for name in _STATE))
@@ -55,7 +60,7 @@ def read_delivery(store: Store, table: str, path: str, file_format: str) -> Deli
         return None
 
     reader = spark.read.option("basePath", path) if files.is_folder(spark, path) else spark.read
-    records = materialize(_parsed(reader, paths, file_format, TABLES[table].columns))
+    records = materialize(_parsed(reader.options(**options or {}), paths, file_format, TABLES[table].columns))
     records = number_rows(records, ["file_path", "_block", "_row"]).withColumnRenamed("position", "place")
     records = number_rows(records, ["place"], ["file_path", "digest"]).withColumnRenamed("position", "occurrence")
     records = materialize(records.drop("_block", "_row"))
@@ -92,10 +97,15 @@ def _parsed(reader: DataFrameReader, paths: list[str], file_format: str, allowed
 
 
 def _from_json(lines: DataFrame, allowed: Sequence[str]) -> DataFrame:
-    """Fields stay text, so that amounts stay exact. A line that is no object of the table's fields is corrupt."""
+    """Fields stay text, so that amounts stay exact. A line is corrupt unless it is one object of the table's fields.
+
+    Spark's parsers stop after the first value, and would lose a record that follows it without a line break. So the
+    line is also read as part of an array, which must go on to its end.
+    """
     names, fields = f"array({', '.join(map(repr, allowed))})", ", ".join(f"{name} string" for name in allowed)
     keyed = derive(lines, _keys="json_object_keys(value)", _fields=f"from_json(value, '{fields}')")
-    keyed = derive(keyed, **{CORRUPT: f"IF(size(array_except(_keys, {names})) <=> 0, NULL, value)"})
+    is_single = "json_array_length(concat('[', value, ',0]')) <=> 2"
+    keyed = derive(keyed, **{CORRUPT: f"IF(size(array_except(_keys, {names})) <=> 0 AND {is_single}, NULL, value)"})
     given = {row[0] for row in keyed.where(f"{CORRUPT} IS NULL").selectExpr("explode(_keys)").distinct().collect()}
     columns = {name: f"_fields.{name}" for name in allowed if name in given}
     return derive(keyed, _omitted=f"array_except({names}, _keys)", **columns).drop("value", "_keys", "_fields")
