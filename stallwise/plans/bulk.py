@@ -51,16 +51,18 @@ def bulk_insert(
     file_format: str = "parquet",
     run_time: datetime = DEFAULT_RUN_TIME,
     strict: bool = True,
+    options: Sequence[str] = (),
 ) -> DataFrame:
     """Load Parquet, JSON or CSV rows into a table, converting types and filling in omitted columns and ids.
 
     ``path`` is a file, a folder or a pattern, and may be loaded again and again: only what is new there is offered.
     Returns every such record with its ``outcome`` and ``file_path``. A line that cannot be parsed is rejected like a
     row that breaks a rule, and uses up no id. If ``strict``, one rejection raises RuleViolation and nothing is saved.
+    ``options`` such as ``sep=;`` go to Spark's reader; a CSV file with line breaks in values needs ``multiLine=true``.
     """
 
     def load(store: Store) -> Applied:
-        return _checked(load_files(store, table, path, file_format, run_time), strict)
+        return _checked(load_files(store, table, path, file_format, run_time, _named(options)), strict)
 
     return run_step(load, spark, source, target).details
 
@@ -81,7 +83,7 @@ def bulk_update(
     A refused update changes no table. If ``strict`` it raises RuleViolation, and else its offending rows are recorded.
     The very same update with the same ``run_time`` is made once; asked for again, it matches no rows.
     """
-    assignments = {column.strip(): value for column, _, value in (text.partition("=") for text in assign)}
+    assignments = _named(assign)
     run = json.dumps(["update", table, where, assignments, instant(run_time)])
 
     def update(store: Store) -> Applied:
@@ -95,6 +97,29 @@ def bulk_update(
     return run_step(update, spark, source, target).details
 
 
+def bulk_correct(
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    path: str,
+    target: str | None = None,
+    order: str = "seq",
+    actor: str = DEFAULT_ACTOR,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    strict: bool = True,
+) -> DataFrame:
+    """Update a table from Parquet rows that give its key and new values, such as a price list or a courier's report.
+
+    See ``update_from_rows`` for which value wins and what is returned. A refused feed changes no table, and raises
+    RuleViolation if ``strict``. Values are absolute, so the same feed again audits and announces nothing more.
+    """
+
+    def correct(store: Store) -> Applied:
+        return _checked(update_from_rows(store, table, spark.read.parquet(path), order, actor, run_time), strict)
+
+    return run_step(correct, spark, source, target).details
+
+
 def bulk_delete(
     spark: SparkSession,
     source: Source,
@@ -117,12 +142,19 @@ def bulk_delete(
     return run_step(delete, spark, source, target).details
 
 
-def load_files(store: Store, table: str, path: str, file_format: str, run_time: datetime = DEFAULT_RUN_TIME) -> Applied:
+def load_files(
+    store: Store,
+    table: str,
+    path: str,
+    file_format: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    options: Mapping[str, str] | None = None,
+) -> Applied:
     """Insert the records at ``path`` that the store has not had, and quarantine the lines that cannot be parsed.
 
     The details are those of ``insert_rows``, with each record's ``file_path`` and the text of a ``corrupt_record``.
     """
-    delivery = read_delivery(store, table, path, file_format)
+    delivery = read_delivery(store, table, path, file_format, options)
     if delivery is None:
         log.info("No file at %s is new for %s", path, table)
         notes = ("outcome", "reason", *["message"] * (table == "shop_order"), "file_path", "corrupt_record")
@@ -190,13 +222,58 @@ def update_matching(
     their orders on and notify the customers. The details are the matched rows as they are afterwards, with their
     ``old`` values, those ``asked`` for, ``outcome`` (applied, violation or undone) and the ``reason`` of a violation.
     """
-    spec, now = TABLES[table], instant(run_time)
+    spec = TABLES[table]
     _require_columns(assignments, spec.columns[1:])
     asked = ", ".join(f"({value}) AS {name}" for name, value in assignments.items())
     typed = {name: f"try_cast(asked.{name} AS {spec[name].type})" for name in assignments}
-    matched = derive(store[table].where(where), old="struct(*)", asked=f"struct({asked})", seq=spec.key, ts=now)
-    others = store[table].where(f"({where}) IS NOT TRUE")
-    matched = _with_reason(store, table, derive(matched, **typed), assignments)
+    matched = derive(store[table].where(where), old="struct(*)", asked=f"struct({asked})")
+    return _update(store, table, matched, store[table].where(f"({where}) IS NOT TRUE"), typed, actor, run_time)
+
+
+def update_from_rows(
+    store: Store,
+    table: str,
+    rows: DataFrame,
+    order: str,
+    actor: str = DEFAULT_ACTOR,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> Applied:
+    """Update by key from ``rows`` with ``order``, the key and some of the table's columns, in any type that converts.
+
+    Per key and column, the last value by ``order`` that is not null wins, or the greater of two that tie; without one
+    the stored value stays. The winners make one update, with the rules and details of ``update_matching``. Keys that
+    the table lacks are listed as not_found, all null and unreadable ones as one, and refuse nothing.
+    """
+    spec = TABLES[table]
+    given = [name for name in rows.columns if name not in (order, spec.key)]
+    _require_columns(given, spec.columns[1:])
+    if not given:
+        raise ValueError(f"The rows give no column of {table} to set")
+    winners = ", ".join(f"max(nvl2({name}, struct(`{order}`, {name}), NULL)).{name} AS {name}" for name in given)
+    keyed = rows.withColumn(spec.key, F.col(spec.key).try_cast("bigint"))
+    feed = materialize(summarize(keyed, spec.key, asked=f"struct({winners})"))
+
+    typed = {name: f"nvl2(asked.{name}, try_cast(asked.{name} AS {spec[name].type}), {name})" for name in given}
+    matched = derive(store[table], old="struct(*)").join(feed, spec.key)
+    others = store[table].join(feed, spec.key, "left_anti")
+    changed, details = _update(store, table, matched, others, typed, actor, run_time)
+    unknown = derive(feed.join(store[table], spec.key, "left_anti"), outcome="'not_found'")
+    return Applied(changed, union_all([details, unknown]))
+
+
+def _update(
+    store: Store,
+    table: str,
+    matched: DataFrame,
+    others: DataFrame,
+    assignments: Mapping[str, str],
+    actor: str,
+    run_time: datetime,
+) -> Applied:
+    """Assign to all ``matched`` rows or to none. They come with their ``old`` values and those ``asked`` for."""
+    spec = TABLES[table]
+    matched = derive(matched, seq=spec.key, ts=instant(run_time), **assignments)
+    matched = _with_reason(store, table, matched, assignments)
     matched = materialize(_with_clashes(store, table, matched, others, assignments))
 
     if not matched.where("reason IS NOT NULL").isEmpty():
@@ -253,6 +330,10 @@ def _checked(result: Applied, strict: bool) -> Applied:
     return result
 
 
+def _named(settings: Iterable[str]) -> dict[str, str]:
+    return {name.strip(): value for name, _, value in (text.partition("=") for text in settings)}
+
+
 def _require_columns(given: Iterable[str], allowed: Sequence[str]) -> None:
     if unknown := sorted(set(given) - set(allowed)):
         raise ValueError(f"Cannot set {unknown}; the columns are {allowed}")
@@ -300,7 +381,7 @@ def _with_clashes(
         shared = summarize(union_all([matched, others]), *columns, _found="count(*) > 1").where("_found")
         matched = _blamed(lookup(matched, shared, columns), "_found", f"{', '.join(columns)} is taken")
     if "total_amount" in assigned:
-        wrong = totals_disagree("total_amount", "coalesce(order_total, 0)")
+        wrong = f"asked.total_amount IS NOT NULL AND {totals_disagree('total_amount', 'coalesce(order_total, 0)')}"
         matched = _blamed(matched.join(order_totals(store), "order_id", "left"), wrong, "total_amount is not its lines")
     return matched
 
