@@ -40,6 +40,7 @@ _ID_BITS = 32
 _ITEMS_AT_ONCE = 1 << 18
 _MAX_BUCKETS = 100_000
 _DOCUMENTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+_SPANS = "doc_id long, place long, start long, end long, a_ids array<int>, b_ids array<int>"
 
 
 class Alignment(NamedTuple):
@@ -96,6 +97,30 @@ def align_tokenizers(docs: DataFrame, pair: TokenizerPair, block_bytes: int = 12
     )
 
 
+def group_spans(documents: DataFrame, pair: TokenizerPair) -> DataFrame:
+    """One row per group of some or all aligned ``documents``, as a loss that compares two models span by span needs.
+
+    A row has ``doc_id``, the group's ``place`` from 0, its ``start`` and exclusive ``end`` in the UTF-8 bytes of a
+    space and the text, and its ``a_ids`` and ``b_ids``. A document without tokens has no rows, and a repeated one has
+    them repeatedly. Other columns are ignored, and nothing is shuffled.
+    """
+    a_widths = pc.binary_length(pair.a_bytes).to_numpy()
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            listed = pc.split_pattern(rows["groups"], ";")
+            counts, sides = pc.list_value_length(listed).to_numpy(), pc.split_pattern(listed.flatten(), "|")
+            a, b = (pc.split_pattern(pc.list_element(sides, side), ",").cast(pa.list_(pa.int32())) for side in (0, 1))
+            widths = _sum_runs(a_widths[a.flatten().to_numpy()], pc.list_value_length(a).to_numpy())
+            ahead = offsets_of(widths)[:-1]
+            starts = ahead - np.repeat(ahead[offsets_of(counts)[:-1]], counts)
+            ids = rows["doc_id"].take(pc.list_parent_indices(listed))
+            columns = [ids, places_in_runs(counts).astype(np.int64), starts, starts + widths, a, b]
+            yield pa.record_batch(columns, [column.split()[0] for column in _SPANS.split(", ")])
+
+    return documents.where("groups <> ''").select("doc_id", "groups").mapInArrow(spans, _SPANS)
+
+
 def coalesce_intervals(a_widths: np.ndarray, b_widths: np.ndarray) -> Groups:
     """The groups of two rows of tokens that cover the same bytes, given each token's width."""
     ends = np.concatenate([np.cumsum(a_widths), np.cumsum(b_widths)])

@@ -15,20 +15,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.batches import flatten_items, ids_and_texts, map_texts, offsets_of, places_in_runs
+from stallwise.llm.batches import flatten_items, ids_and_texts, map_texts, offsets_of, places_in_runs, whole_text
+from stallwise.llm.documents import unused_name
 from stallwise.operators.components import connected_components, scramble
 from stallwise.operators.frames import derive, lookup, summarize
 from stallwise.operators.timeline import Timeline, total
 from stallwise.session import materialize, scratch_space, split_skewed_joins
 
 _SHINGLES_AT_ONCE = 512
+_MOST_HALF_KEYS = 256
 # What a node adds to its block besides its shingles, so that short texts make no block of very many nodes.
 _NODE_WEIGHT = 256
 
@@ -44,6 +47,19 @@ class Banding:
         if self.half_keys < 2 or self.half_key_hashes < 1:
             raise ValueError("a table needs two half keys of at least one minhash")
 
+    @classmethod
+    def for_threshold(cls, threshold: float, max_miss: float = 2e-6) -> Banding:
+        """The default banding, loosened until it overlooks at most ``max_miss`` of the pairs at ``threshold``.
+
+        Half keys get shorter first, which adds candidates but no tables; then there are more of them.
+        """
+        shorter = (cls(half_key_hashes=hashes) for hashes in range(cls.half_key_hashes, 0, -1))
+        more = (cls(keys, 1) for keys in range(cls.half_keys + 1, _MOST_HALF_KEYS + 1))
+        for banding in chain(shorter, more):
+            if banding.miss_chance(threshold) <= max_miss:
+                return banding
+        raise ValueError(f"{_MOST_HALF_KEYS} half keys would overlook pairs at {threshold}; pass a banding of your own")
+
     @property
     def tables(self) -> int:
         return self.half_keys * (self.half_keys - 1) // 2
@@ -80,22 +96,57 @@ def group_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    banding: Banding = Banding(),
+    banding: Banding | None = None,
     block_shingles: int = 1 << 19,
 ) -> DataFrame:
     """One row per input row, repeated or not: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents link if the Jaccard similarity of their shingle sets is ``threshold`` or more, compared in integers. The
-    default banding overlooks about one pair in a million at 0.8, and one in 10^13 at 0.9; a lower threshold needs
-    another. ``component_id`` is the smallest id that links lead to, the row's own included, and is null only if all
+    default banding follows the threshold, and overlooks at most two in a million of the pairs that only just reach
+    it. ``component_id`` is the smallest id that links lead to, the row's own included, and is null only if all
     those ids are. A row is ``kept`` if that is its own id. Null, empty and blank texts have no shingles and link with
     nothing. ``block_shingles`` bounds what a task verifies at once and has no effect on the result.
     """
+    members, rooted = _groups(docs, shingle_words, threshold, banding, block_shingles)
+    leaders = lookup(rooted, summarize(rooted, "root", leader="min(first)"), "root").select("digest", "leader")
+    grouped = derive(lookup(members, leaders, "digest"), component_id="coalesce(leader, doc_id)")
+    return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    banding: Banding | None = None,
+    block_shingles: int = 1 << 19,
+) -> DataFrame:
+    """Exactly one row of each group of ``group_near_duplicates``, with all its columns.
+
+    That row has the group's smallest id, a null counting as the largest; where ids tie, a hash of the text decides, and
+    of repeated rows one stays. Rows with a null, empty or blank text are in no group, and all of them stay.
+    """
+    _, rooted = _groups(docs, shingle_words, threshold, banding, block_shingles)
+    first, digest = unused_name(docs, "first"), unused_name(docs, "digest")
+    leaders = summarize(rooted, "root", leader="min(struct(first IS NULL, first, digest))")
+    leaders = leaders.selectExpr(f"leader.first AS {first}", f"leader.digest AS {digest}")
+    is_leader = (_text_digest() == F.col(digest)) & F.col("doc_id").cast("long").eqNullSafe(F.col(first))
+    kept = docs.join(leaders, is_leader).dropDuplicates([digest]).drop(first, digest)
+    return kept.union(docs.where(~whole_text().rlike(r"[^\x20\x09-\x0D]")))
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
+def _groups(
+    docs: DataFrame, shingle_words: int, threshold: float, banding: Banding | None, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's sketch; and per ``digest`` of a text with words, its ``first`` id and the ``root`` of its group."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     split_skewed_joins(docs.sparkSession)
-    texts = ids_and_texts(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    members = materialize(_sketched(texts, shingle_words, banding))
+    texts = ids_and_texts(docs).withColumn("digest", _text_digest())
+    members = materialize(_sketched(texts, shingle_words, banding or Banding.for_threshold(threshold)))
     copies = summarize(
         members.where("n_shingles > 0"), "digest", first="min(doc_id)", size="max(n_shingles)", halves="first(halves)"
     )
@@ -106,10 +157,7 @@ def group_near_duplicates(
         sets = materialize(_with_shingles(texts, _laid_out(nodes, buckets, block_shingles), shingle_words))
         roots = keep(_components(sets, buckets, Fraction(str(threshold)).limit_denominator(1_000_000)))
 
-    rooted = derive(nodes.join(roots, "node", "left"), root="coalesce(root, node)")
-    leaders = lookup(rooted, summarize(rooted, "root", leader="min(first)"), "root").select("digest", "leader")
-    grouped = derive(lookup(members, leaders, "digest"), component_id="coalesce(leader, doc_id)")
-    return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+    return members, derive(nodes.join(roots, "node", "left"), root="coalesce(root, node)")
 
 
 def _sketched(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:

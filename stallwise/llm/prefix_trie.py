@@ -22,11 +22,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.batches import offsets_of
 from stallwise.operators.frames import lookup, summarize, union_all
+from stallwise.operators.ranking import number_rows
 from stallwise.session import materialize, split_skewed_joins
 
 _DIGEST_BYTES = 16
@@ -87,6 +88,20 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_s
     return PrefixTrie(_merged(parts), parts.where("size(ends) > 0").selectExpr("node", "ends AS conv_ids"))
 
 
+def with_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to some or all ``nodes`` of the trie of these ``turns`` the ``text`` of their last turn; null for the root.
+
+    All nodes with their texts, and the end lists, hold every conversation and each shared opening only once: the parent
+    of a node has its ``parent_conv_id`` and a depth of one less. Odd rows count as in ``build_trie``.
+    """
+    spoken = _digested(turns, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    numbered = number_rows(spoken.select("conv_id", "turn", "digest"), ["turn", "digest"], ["conv_id"])
+    last_turns = numbered.selectExpr("conv_id", "position AS depth", "digest")
+    texts = spoken.select("conv_id", "digest", "text").dropDuplicates(["conv_id", "digest"])
+    named = nodes.join(last_turns, ["conv_id", "depth"], "left")
+    return lookup(named, texts, ["conv_id", "digest"]).select(*nodes.columns, "text")
+
+
 def end_digests(ends: DataFrame) -> DataFrame:
     """Per ``node`` with an end list, ``ends_sha256``: the SHA-256 of its ascending decimal ids, joined by commas.
 
@@ -109,7 +124,7 @@ def end_digests(ends: DataFrame) -> DataFrame:
     return listed.mapInArrow(digest, "node binary, ends_sha256 string")
 
 
-def _digested(turns: DataFrame) -> DataFrame:
+def _digested(turns: DataFrame, *further: Column) -> DataFrame:
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256))
     return turns.select(
@@ -118,6 +133,7 @@ def _digested(turns: DataFrame) -> DataFrame:
         F.substring(digest, 1, _DIGEST_BYTES).alias("digest"),
         F.make_valid_utf8(role).alias("role"),
         F.octet_length(text).cast("long").alias("text_bytes"),
+        *further,
     )
 
 

@@ -12,7 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from stallwise.llm.alignment import align_tokenizers, coalesce_intervals
+from stallwise.llm.alignment import align_tokenizers, coalesce_intervals, group_spans
 from stallwise.llm.queries import ALIGNED_TOKENIZERS, BYTE_RANKS, PACKING_TOKENIZER, align_tokens
 from stallwise.llm.tokenizer_pair import TokenizerPair
 from stallwise.llm.vocabularies import read_ranks, tokenizer_path
@@ -114,3 +114,18 @@ def test_the_report_digests_the_groups_of_the_sample(spark, sample, sample_rows,
     described, _ = align_whole_texts(sample_rows)
     digested = ((*figures, groups and hashlib.sha256(groups.encode()).hexdigest()) for *figures, groups in described)
     assert bag(align_tokens(spark, sample)) == Counter(digested)
+
+
+def test_both_sides_of_every_span_spell_its_bytes_and_the_spans_tile_the_text(spark, pair):
+    texts = {1: prose(1, 5_000), 2: "naïve 漢字 🙂\n\tend", None: "no id", 3: "", 4: None}
+    aligned = align_tokenizers(documents(spark, [*texts.items(), (2, texts[2])]), pair).documents
+    spans, found = group_spans(aligned.selectExpr("*", "'extra' AS start"), pair).collect(), defaultdict(Counter)
+    for span in spans:
+        wanted = f" {texts[span.doc_id]}".encode()[span.start : span.end]
+        for entries, ids in ((pair.a_bytes, span.a_ids), (pair.b_bytes, span.b_ids)):
+            assert b"".join(entries[number].as_py() for number in ids) == wanted
+        found[span.doc_id][span.place, wanted] += 1
+    assert {doc_id: set(uses.values()) for doc_id, uses in found.items()} == {1: {1}, 2: {2}, None: {1}}
+    for doc_id, uses in found.items():
+        assert b"".join(spelt for _, spelt in sorted(uses)) == f" {texts[doc_id]}".encode()
+    assert values(group_spans(aligned.limit(0), pair)) == []

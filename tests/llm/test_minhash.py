@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from stallwise.llm import minhash
-from stallwise.llm.minhash import Banding, group_near_duplicates, shingle_set
+from stallwise.llm.minhash import Banding, drop_near_duplicates, group_near_duplicates, shingle_set
 from stallwise.llm.queries import group_by_minhash
 from tests.helpers import values
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
@@ -57,6 +57,33 @@ def test_pairs_of_half_keys_collide_as_often_as_the_formula_says():
     assert Banding().tables == 496 and Banding().miss_chance(0.8) < 2e-6
 
 
+def test_the_banding_follows_the_threshold():
+    assert Banding.for_threshold(0.8) == Banding.for_threshold(1) == Banding()
+    assert all(Banding.for_threshold(tenths / 10).miss_chance(tenths / 10) <= 2e-6 for tenths in range(1, 11))
+    with pytest.raises(ValueError, match="banding of your own"):
+        Banding.for_threshold(0.01)
+
+
+def test_a_low_threshold_loses_no_pair(spark):
+    def text(pair: int, start: int) -> str:
+        return " ".join(f"w{pair}_{number}" for number in range(start, start + 30))
+
+    rows = [(2 * pair + side, text(pair, 10 * side)) for pair in range(60) for side in (0, 1)]
+    groups = group_near_duplicates(documents(spark, rows), shingle_words=1, threshold=0.5)
+    assert dict(values(groups, "doc_id", "component_id")) == {number: number - number % 2 for number, _ in rows}
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, another, third, long = prose(1, 300), prose(2, 300), prose(3, 300), prose(4, 50_000)
+    staying = [(1, one), (1, another), (None, third), (4, long), (7, None), (8, ""), (9, " \n"), (9, " \n")]
+    going = [(1, one), (None, one), (2, edited(one, 0, 1)), (3, another.upper()), (None, third), (5, long)]
+    docs = documents(spark, going + staying, ["digest", "first", "root"])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert bag(kept.select("doc_id", "text")) == Counter(staying)
+    assert values(drop_near_duplicates(documents(spark, []))) == []
+
+
 def test_the_threshold_is_inclusive_and_links_are_transitive(spark):
     def words(start: int, end: int) -> str:
         return " ".join(f"w{number}" for number in range(start, end))

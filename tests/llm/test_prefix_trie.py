@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from stallwise.llm.prefix_trie import build_trie
+from stallwise.llm.prefix_trie import build_trie, with_texts
 from stallwise.llm.queries import share_prefixes, trie_report
 from tests.helpers import values
 from tests.llm.corpora import bag
@@ -66,8 +66,29 @@ def test_nulls_ties_and_repeated_rows_have_their_stated_meaning(spark):
     assert bag(trie_report(build_trie(spark.createDataFrame(rows, TURNS)))) == list_every_prefix(paths)
 
 
+def test_the_nodes_with_their_texts_give_every_conversation_back(spark):
+    dice, said = random.Random(2), [("user", "hi"), ("bot", "hi"), ("bot", None), (None, "grüß 🙂" * 5_000)]
+    paths = {number: dice.choices(said, k=dice.randrange(1, 6)) for number in range(60)}
+    odd = spark.createDataFrame([(None, 0, "lost", "lost"), (99, None, "x", "y"), (99, None, "x", "y")], TURNS)
+    turns = as_turns(spark, paths).union(odd).selectExpr("*", "'extra' AS digest", "'extra' AS position")
+    trie = build_trie(turns, shard_size=7)
+    nodes = with_texts(trie.nodes, turns).collect()
+    by_name, by_place = {bytes(n.node): n for n in nodes}, {(n.conv_id, n.depth): n for n in nodes}
+
+    def path_to(node):
+        return [*path_to(by_place[node.parent_conv_id, node.depth - 1]), (node.role, node.text)] if node.depth else []
+
+    rebuilt = {number: path_to(by_name[bytes(name)]) for name, numbers in trie.ends.collect() for number in numbers}
+    expected = {number: [(role or "", text or "") for role, text in path] for number, path in paths.items()}
+    assert rebuilt == expected | {99: [("x", "y")] * 2}
+    spoken = sum(len(text.encode()) for path in rebuilt.values() for _, text in path)
+    assert spoken - sum(len(node.text.encode()) for node in nodes if node.depth) == by_place[0, 0].saved_bytes
+
+
 def test_no_conversations_make_no_nodes(spark):
-    assert values(trie_report(build_trie(spark.createDataFrame([], TURNS)))) == []
+    turns = spark.createDataFrame([], TURNS)
+    trie = build_trie(turns)
+    assert values(trie_report(trie)) == values(with_texts(trie.nodes, turns)) == []
 
 
 def test_the_report_covers_the_sample(spark, sample):
