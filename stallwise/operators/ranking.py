@@ -11,9 +11,11 @@ from stallwise.operators.frames import derive
 from stallwise.operators.timeline import Timeline, latest, total
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, counted from 1 in ascending ``order`` within ``keys``."""
-    return Timeline.of(rows, keys, order).scan(position=total("1")).derive(position="position + 1").rows
+def number_rows(
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), longest: int | None = None
+) -> DataFrame:
+    """Add ``position``, counted from 1 in ascending ``order`` within ``keys``. ``longest`` bounds it, if known."""
+    return Timeline.of(rows, keys, order, longest).scan(position=total("1")).derive(position="position + 1").rows
 
 
 def rank_rows(rows: DataFrame, value: str, tie_break: str, tiles: int | None = None) -> DataFrame:

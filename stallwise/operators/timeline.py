@@ -62,16 +62,22 @@ class Timeline:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    row_count: int
+    row_count: int | None
     is_cut: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> Timeline:
-        """Materialize ``rows`` if need be, and cut the keys that are too large. Without keys, all rows form one."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",), longest: int | None = None
+    ) -> Timeline:
+        """Materialize ``rows`` if need be, and cut the keys that are too large. Without keys, all rows form one.
+
+        ``longest`` is a known bound on the rows of one key. If that fits a slice, nothing is written or counted.
+        """
+        if longest is not None and longest <= slice_rows(rows.sparkSession):
+            return cls(_uncut(rows), tuple(keys), tuple(order), None)
         saved = rows if is_plain_scan(rows) else materialize(rows)
         count = saved.count()
-        # Unlike a constant, a generated slice number is not optimised out of the windows.
-        whole = cls(derive(saved, **{SLICE: "explode(array(0))"}), tuple(keys), tuple(order), count)
+        whole = cls(_uncut(saved), tuple(keys), tuple(order), count)
         size = max(slice_rows(rows.sparkSession), math.ceil(count / MAX_SLICES))
         return whole._cut(size) if count > size else whole
 
@@ -128,20 +134,30 @@ class Timeline:
 
 
 def as_of(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], order: str = "seq", **measures: Measure
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    order: str = "seq",
+    longest: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add to each probe the measures over the events of its key that come strictly before it.
 
     Unlike a range join, this never pairs a key's probes with its events. Measures must read only
-    columns that the probes do not have.
+    columns that the probes do not have. ``longest`` bounds one key's probes and events together, if known.
     """
     both = union_all([derive(probes, _is_event="false"), derive(events, _is_event="true")])
     # An arbitrary last sort key lets a large tie be cut too.
     spread = derive(both, _tie_break="monotonically_increasing_id()")
-    scanned = Timeline.of(spread, keys, (order, "_is_event", "_tie_break")).scan(**measures).rows
+    scanned = Timeline.of(spread, keys, (order, "_is_event", "_tie_break"), longest).scan(**measures).rows
     return scanned.where("NOT _is_event").selectExpr(*probes.columns, *measures)
 
 
+def _uncut(rows: DataFrame) -> DataFrame:
+    """Unlike a constant, a generated slice number is not optimised out of the windows."""
+    return derive(rows, **{SLICE: "explode(array(0))"})
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
     return f"{partition}ORDER BY {', '.join(order)}"

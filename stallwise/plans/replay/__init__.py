@@ -6,6 +6,7 @@ ever depends on earlier ones. So the replay guesses the outcomes that close a ci
 else from that guess in parallel, and judges the guessed requests again. The earliest wrong guess is always
 put right, and a guess that confirms itself is the serial result.
 
+- ``crowding`` bounds the rows of any one id, so that passes look for hot keys only where there can be some.
 - ``registry`` works out which customers, sellers, categories and products exist at each moment.
 - ``trading`` works out carts, stock, checkouts and imports among those.
 - ``retries`` keeps a cart that is tried again and again from being listed at every try.

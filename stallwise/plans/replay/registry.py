@@ -6,7 +6,7 @@ it, or ``STORED``. *Deletions* are rows of ``kind``, ``target_id``, ``born`` and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from stallwise.functions.conditions import SUCCEEDED, first_match
 from stallwise.operators.frames import derive, differing_rows, lookup, mark_known, summarize, union_all
-from stallwise.operators.timeline import as_of, latest, total
+from stallwise.operators.timeline import Measure, as_of, latest, total
 from stallwise.plans.deletes import NEVER, blocked_until
 from stallwise.plans.records import decide_inserts, parse_records
+from stallwise.plans.replay.crowding import most_rows_per_id
 from stallwise.schema import DELETES_FROM, INSERTS_INTO, PAYLOAD_FIELDS, TABLES
 from stallwise.session import materialize, run_concurrently
 from stallwise.sources.store import Store
@@ -40,17 +41,21 @@ _FACTS = {
 
 @dataclass(frozen=True)
 class Registry:
-    """Per table: the ``stored`` rows that the log names, its parsed ``records``, and those ``decided``."""
+    """Per table: the ``stored`` rows that the log names, its parsed ``records``, and those ``decided``.
+
+    ``most_rows`` bounds, per id column, the rows that one id can gather.
+    """
 
     stored: Mapping[str, DataFrame]
     stored_emails: Mapping[str, DataFrame]
     records: Mapping[str, DataFrame]
+    most_rows: Mapping[str, int]
     deletions: DataFrame | None = None
     decided: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def prepare(cls, store: Store) -> Registry:
-        """Everything that does not depend on any outcome."""
+    def prepare(cls, store: Store, held: DataFrame) -> Registry:
+        """Everything that does not depend on any outcome. ``held`` has the lines of the shoppers' stored carts."""
 
         def named(name: str) -> DataFrame:
             key, rows = TABLES[name].key, store[name]
@@ -62,27 +67,37 @@ class Registry:
         def parsed(kind: str) -> DataFrame:
             return materialize(parse_records(store.requests(kind), kind))
 
-        spark = store.spark
-        stored = dict(zip(_FACTS, run_concurrently(spark, (partial(named, name) for name in _FACTS))))
-        tables = (INSERTS_INTO[kind] for kind in PAYLOAD_FIELDS)
-        records = dict(zip(tables, run_concurrently(spark, (partial(parsed, kind) for kind in PAYLOAD_FIELDS))))
+        reads = [*(partial(named, name) for name in _FACTS), *(partial(parsed, kind) for kind in PAYLOAD_FIELDS)]
+        *read, most = run_concurrently(store.spark, [*reads, partial(most_rows_per_id, store["request_log"], held)])
+        stored = dict(zip(_FACTS, read))
+        records = {INSERTS_INTO[kind]: rows for kind, rows in zip(PAYLOAD_FIELDS, read[len(stored) :])}
         emails = {
             name: store[name].join(records[name].select(email).distinct(), email, "left_semi").select(email)
             for name, email in (("shop_user", "email"), ("seller", "contact_email"))
         }
-        return cls(stored, emails, records)
+        return cls(stored, emails, records, most)
+
+    def assuming(self, deletions: DataFrame, changed: Collection[str] = ()) -> Registry:
+        """Decide all inserts as if exactly these deletions happened.
 
-    def assuming(self, deletions: DataFrame) -> Registry:
-        """Decide all inserts as if exactly these deletions happened."""
+        If this registry has decided them already, ``changed`` names the kinds of deletion that differ from its own.
+        Decisions that none of those can affect are only written again, as a pass's scratch space does not last.
+        """
         given = replace(self, deletions=deletions, decided={})
 
+        def decided(decide: Callable[[], DataFrame], name: str, *parents: str) -> DataFrame:
+            stands = name in self.decided and not any(DELETE_KIND[table] in changed for table in (name, *parents))
+            return materialize(self.decided[name]) if stands else decide()
+
+        def accounts(name: str) -> DataFrame:
+            return decided(partial(given._decide_accounts, name), name)
+
         def catalogue() -> dict[str, DataFrame]:
-            sellers = {"seller": given._decide_accounts("seller")}
-            return sellers | {"product": replace(given, decided=sellers)._decide_products()}
+            sellers = {"seller": accounts("seller")}
+            listings = replace(given, decided=sellers)._decide_products
+            return sellers | {"product": decided(listings, "product", "seller", "category")}
 
-        users, rest = run_concurrently(
-            deletions.sparkSession, [partial(given._decide_accounts, "shop_user"), catalogue]
-        )
+        users, rest = run_concurrently(deletions.sparkSession, [partial(accounts, "shop_user"), catalogue])
         return replace(given, decided={"shop_user": users, **rest})
 
     def resolve(self, rows: DataFrame, name: str, *facts: str, moment: str = "seq") -> DataFrame:
@@ -91,7 +106,8 @@ class Registry:
         history = self._events(name).selectExpr(
             key, f"seq AS {moment}", f"struct({', '.join((f'born AS {born_column(name)}', *facts))}) AS _state"
         )
-        return as_of(rows, history, [key], moment, _life=latest("_state")).selectExpr(*rows.columns, "_life.*")
+        found = _as_of_value(rows, history, key, moment, self.most_rows[key], _life=latest("_state"))
+        return found.selectExpr(*rows.columns, "_life.*")
 
     def differing_ids(self, other: Registry, name: str) -> DataFrame:
         """The ids that the two registries may resolve differently at some moment."""
@@ -159,10 +175,14 @@ class Registry:
         listings = self.decided["product"].where(SUCCEEDED).join(ends, "seq", "left")
         return [hold(listings, parent, "seq", f"coalesce(ended, {NEVER})") for parent in ("seller", "category")]
 
+    def _with_id_era(self, name: str) -> DataFrame:
+        key = TABLES[name].key
+        return _with_era(self.records[name], key, self.stored[name], self.deleted(name), self.most_rows[key])
+
     def _decide_accounts(self, name: str) -> DataFrame:
         key, email = TABLES[name].key, _FACTS[name][0]
         owners = union_all([self.stored[name], self.records[name].selectExpr(key, "seq AS born", email)])
-        records = _with_era(self.records[name], key, self.stored[name], self.deleted(name))
+        records = self._with_id_era(name)
         records = _with_era(records, email, self.stored_emails[name], self.deleted(name).join(owners, [key, "born"]))
         return decide_inserts(
             derive(records, is_taken=f"{key}_era = {STORED}"),
@@ -173,7 +193,7 @@ class Registry:
         )
 
     def _decide_products(self) -> DataFrame:
-        records = _with_era(self.records["product"], "product_id", self.stored["product"], self.deleted("product"))
+        records = self._with_id_era("product")
         return decide_inserts(
             derive(self.resolve(self.resolve(records, "seller"), "category"), is_taken=f"product_id_era = {STORED}"),
             ["product_id", "product_id_era"],
@@ -194,12 +214,23 @@ def hold(rows: DataFrame, name: str, since: str, until: str = NEVER) -> DataFram
     )
 
 
-def _with_era(records: DataFrame, value: str, stored: DataFrame, released: DataFrame) -> DataFrame:
+def _as_of_value(
+    requests: DataFrame, events: DataFrame, value: str, moment: str, longest: int | None, **measures: Measure
+) -> DataFrame:
+    """``as_of`` by one column. Requests that lack the value match nothing, and are kept from forming one huge key."""
+    probes = derive(requests, _apart=f"nvl2({value}, 0L, seq)")
+    events = derive(events.where(f"{value} IS NOT NULL"), _apart="0L")
+    return as_of(probes, events, [value, "_apart"], moment, longest, **measures).drop("_apart")
+
+
+def _with_era(
+    records: DataFrame, value: str, stored: DataFrame, released: DataFrame, longest: int | None = None
+) -> DataFrame:
     """Add ``<value>_era``. A unique value can be claimed once per era, and each delete of its owner starts one.
 
     The era is ``STORED`` while a stored row has the value.
     """
     starts = union_all([stored.selectExpr(value, f"{STORED} AS seq"), released.selectExpr(value, "seq")])
     era = f"{value}_era"
-    found = as_of(records, derive(starts, _start="seq"), [value], **{era: latest("_start")})
+    found = _as_of_value(records, derive(starts, _start="seq"), value, "seq", longest, **{era: latest("_start")})
     return derive(found, **{era: f"coalesce({era}, {NEVER})"})

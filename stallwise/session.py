@@ -37,6 +37,8 @@ _SESSION_DEFAULTS = {
     ),
     # Iterative jobs run the same stages many times; the default cache of 100 classes recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every adaptive step describes its whole plan to the listeners, and the default format is the slowest.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a call site for every Column operation multiplies the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,9 @@ from functools import partial
 import pytest
 
 from stallwise import Store
+from stallwise.operators.timeline import Timeline, total
 from stallwise.plans.replay import job, trading
+from stallwise.plans.replay.crowding import most_rows_per_id
 from stallwise.plans.replay.job import replay_order_journeys, replay_request_log, replayed_outcome_mix
 from tests import shops
 from tests.helpers import assert_recorded, assert_returns, assert_same_tables, values
@@ -206,9 +208,9 @@ def test_replay_equals_serial_run(checks, shop):
 def test_a_cart_tried_as_often_as_it_has_lines_costs_linear_rows_and_later_passes_fewer(spark, tmp_path, monkeypatch):
     size, folded, fold = 300, [], trading._fold_stock
 
-    def counted(steps, opening):
+    def counted(steps, *settings):
         folded.append(steps.count())
-        return fold(steps, opening)
+        return fold(steps, *settings)
 
     monkeypatch.setattr(trading, "_fold_stock", counted)
     tables = stubborn_shop(size)
@@ -222,6 +224,22 @@ def test_a_cart_tried_as_often_as_it_has_lines_costs_linear_rows_and_later_passe
     assert written.pop(1) > len(elsewhere) and 0 < max(written.values()) <= 6 * size
 
 
+def test_a_product_is_as_crowded_as_the_checkouts_that_can_find_it(spark, tmp_path):
+    asked = [cart("cart_add", 1, 4, 1), cart("cart_set", 1, 4, 2), *[checkout(1)] * 3, *[checkout(2)] * 5]
+    log = shops.requests(*asked, *[checkout(None)] * 20)
+    requests = Store.open(spark, shops.write({"request_log": log}, tmp_path))["request_log"]
+    held = spark.sql("SELECT 2L AS user_id, 4L AS product_id")
+    # Product 4 has its stored row, two edits, a stored line and the eight checkouts of both carts.
+    assert most_rows_per_id(requests, held) == {"user_id": 7, "seller_id": 1, "category_id": 1, "product_id": 12}
+
+
+@pytest.mark.parametrize("size, row_count", [(12, None), (100, 100)])
+def test_a_bound_spares_the_search_for_hot_keys_only_if_it_fits_a_slice(slicing_spark, size, row_count):
+    timeline = Timeline.of(slicing_spark.range(size).selectExpr("1 AS key", "id AS seq"), ["key"], longest=size)
+    assert (timeline.row_count, timeline.is_cut) == (row_count, row_count is not None)
+    assert sorted(values(timeline.scan(ahead=total("1")).rows, "ahead")) == list(range(size))
+
+
 @pytest.mark.parametrize("shop", [tangled_shop, journey_shop])
 def test_the_serial_shop_gives_the_outcomes_worked_out_by_hand(tmp_path, shop):
     tables = shop()
