@@ -129,13 +129,13 @@ def drop_near_duplicates(
     first, digest = unused_name(docs, "first"), unused_name(docs, "digest")
     leaders = summarize(rooted, "root", leader="min(struct(first IS NULL, first, digest))")
     leaders = leaders.selectExpr(f"leader.first AS {first}", f"leader.digest AS {digest}")
-    is_leader = (_text_digest() == F.col(digest)) & F.col("doc_id").cast("long").eqNullSafe(F.col(first))
+    is_leader = (_digest_of(whole_text()) == F.col(digest)) & F.col("doc_id").cast("long").eqNullSafe(F.col(first))
     kept = docs.join(leaders, is_leader).dropDuplicates([digest]).drop(first, digest)
     return kept.union(docs.where(~whole_text().rlike(r"[^\x20\x09-\x0D]")))
 
 
-def _text_digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))
+def _digest_of(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
 
 
 def _groups(
@@ -145,7 +145,7 @@ def _groups(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     split_skewed_joins(docs.sparkSession)
-    texts = ids_and_texts(docs).withColumn("digest", _text_digest())
+    texts = ids_and_texts(docs).withColumn("digest", _digest_of("text"))
     members = materialize(_sketched(texts, shingle_words, banding or Banding.for_threshold(threshold)))
     copies = summarize(
         members.where("n_shingles > 0"), "digest", first="min(doc_id)", size="max(n_shingles)", halves="first(halves)"
