@@ -9,6 +9,10 @@ corpus is spread over all of them. A shard indexes every (position, turn) to the
 it. A depth-first walk intersects a node's bitset with those postings: each result is a child, its popcount the number
 of members, and its intersection with the conversations of that length the end list. Nodes are named by a digest of
 their path, so the shards' parts of a node are added up by an ordinary aggregation. No text is shuffled.
+
+One conversation may hold a large share of all turns. So the trie is also cut across, into *tiers* of a fixed number of
+levels, and a longer conversation into one *stretch* per tier. Stretches are sharded and walked like conversations,
+below the *top* node that the earlier ones lead to, and what each adds to the subtrees above it is passed up afterwards.
 """
 
 from __future__ import annotations
@@ -26,8 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.llm.batches import offsets_of
-from stallwise.operators.frames import lookup, summarize, union_all
+from stallwise.operators.frames import derive, lookup, summarize, union_all
 from stallwise.operators.ranking import number_rows
+from stallwise.operators.timeline import Timeline, latest, total
 from stallwise.session import materialize, split_skewed_joins
 
 _DIGEST_BYTES = 16
@@ -36,10 +41,12 @@ _SHARD_TURNS = 100_000
 _ROWS_AT_ONCE = 10_000
 
 # A shard's part of a node. Parts are numbered by their ``place`` in the walk, so a subtree is a range of places.
+# ``passing`` lists the members that go on from there into the next tier.
 _PARTS = (
-    "shard long, place long, subtree_end long, node binary, parent_place long, depth long, "
-    "role string, text_bytes long, members long, first long, ends array<long>"
+    "tier long, shard long, place long, subtree_end long, node binary, parent_place long, depth long, "
+    "role string, text_bytes long, members long, first long, ends array<long>, passing array<long>"
 )
+_BELOW = ("children_below", "leaves_below", "saved_below")
 
 
 class PrefixTrie(NamedTuple):
@@ -59,7 +66,18 @@ class _Turn(NamedTuple):
     text_bytes: int
 
 
-def build_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_size: int = 1024) -> PrefixTrie:
+class _Stretch(NamedTuple):
+    """A conversation within one tier, starting below the node ``top``. It ``goes_on`` if it has further turns."""
+
+    tier: int
+    top: bytes
+    conv_id: int
+    goes_on: bool
+
+
+def build_trie(
+    turns: DataFrame, conversations: DataFrame | None = None, shard_size: int = 1024, tier_turns: int = 20_000
+) -> PrefixTrie:
     """The trie of the rows ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
     ``conversations`` may list further ``conv_id`` values; those without turns end at the root. Each node has:
@@ -71,21 +89,25 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_s
 
     Turns are ordered by ``turn``, null first. Rows that tie, repeated ones too, are all turns, ordered by a digest of
     role and text. A null role or text is empty. Rows without a ``conv_id`` belong to no conversation and are left out.
-    Without conversations there is no node, not even a root. Texts may have any length; the digests of one conversation
-    must fit a task. ``shard_size`` has no effect on the nodes.
+    Without conversations there is no node, not even a root. Texts and conversations may have any length.
+    ``shard_size`` and ``tier_turns`` bound what a task holds. They change no figure, but the digests of nodes from
+    depth ``tier_turns`` on depend on it.
     """
+    if shard_size < 1 or tier_turns < 1:
+        raise ValueError("a shard needs a conversation, and a tier a turn")
     split_skewed_joins(turns.sparkSession)
     digested = _digested(turns)
     if conversations is not None:
         digested = union_all([digested, conversations.select(F.col("conv_id").cast("long")).distinct()])
-    ordered = materialize(digested.where("conv_id IS NOT NULL")).repartitionByRange("conv_id")
-    ordered = ordered.sortWithinPartitions("conv_id", "turn", "digest").select("conv_id", *_Turn._fields)
+    digested = materialize(digested.where("conv_id IS NOT NULL"))
+    tiered, stretches = _in_stretches(digested, tier_turns)
+    ordered = tiered.repartitionByRange("top", "conv_id").sortWithinPartitions("top", "conv_id", "turn", "digest")
 
     def walk_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_walk(shard) for shard in _shards(_rows(batches), shard_size))
+        return (_walk(shard, tier_turns) for shard in _shards(_rows(batches), shard_size))
 
-    parts = materialize(ordered.mapInArrow(walk_shards, _PARTS))
-    return PrefixTrie(_merged(parts), parts.where("size(ends) > 0").selectExpr("node", "ends AS conv_ids"))
+    parts = materialize(ordered.select(*_Stretch._fields, *_Turn._fields).mapInArrow(walk_shards, _PARTS))
+    return PrefixTrie(_merged(parts, stretches), parts.where("size(ends) > 0").selectExpr("node", "ends AS conv_ids"))
 
 
 def with_texts(nodes: DataFrame, turns: DataFrame) -> DataFrame:
@@ -116,8 +138,7 @@ def end_digests(ends: DataFrame) -> DataFrame:
             return state.hexdigest()
 
         digests = ((node, of_node(pieces)) for node, pieces in groupby(_rows(batches), itemgetter(0)))
-        for some in batched(digests, _ROWS_AT_ONCE):
-            yield pa.record_batch(list(map(pa.array, zip(*some))), ["node", "ends_sha256"])
+        return _batches(digests, "node", "ends_sha256")
 
     pieces = ends.repartition("node").sortWithinPartitions("node", F.col("conv_ids")[0])
     listed = pieces.selectExpr("node", "array_join(CAST(conv_ids AS array<string>), ',')")
@@ -141,48 +162,100 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
 
 
-def _shards(rows: Iterable[tuple], shard_size: int) -> Iterator[dict[int, list[_Turn]]]:
-    """Runs of whole conversations, bounded in conversations and turns. A row without a digest only names one."""
-    shard, size = {}, 0
-    for conv_id, of_conversation in groupby(rows, itemgetter(0)):
-        shard[conv_id] = [_Turn(*row[1:]) for row in of_conversation if row[1] is not None]
-        size += len(shard[conv_id])
-        if len(shard) >= shard_size or size >= _SHARD_TURNS:
+def _batches(rows: Iterable[tuple], *names: str) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(map(pa.array, zip(*some))), list(names)) for some in batched(rows, _ROWS_AT_ONCE))
+
+
+def _node_below(node: bytes, digest: bytes) -> bytes:
+    """The name of the node that a turn, or a whole stretch, with this digest leads to."""
+    return hashlib.blake2b(node + digest, digest_size=_DIGEST_BYTES).digest()
+
+
+def _in_stretches(digested: DataFrame, tier_turns: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns with the columns of their stretch; and the stretches of long conversations, if there are any."""
+    whole = derive(digested, tier="0L", top=f"X'{_ROOT.hex()}'", goes_on="false")
+    long = summarize(digested, "conv_id", length="count(digest)").where(f"length > {tier_turns}")
+    if long.isEmpty():
+        return whole, None
+    long = materialize(long)
+    # The last sort key lets a long run of repeated rows be cut too.
+    turns = derive(digested.join(long, "conv_id").where("digest IS NOT NULL"), copy="monotonically_increasing_id()")
+    turns = number_rows(turns, ["turn", "digest", "copy"], ["conv_id"])
+    turns = materialize(derive(turns, tier=f"(position - 1) DIV {tier_turns}"))
+    in_order = "transform(sort_array(collect_list(struct(position, digest))), one -> hex(one.digest))"
+    digest = f"unhex(sha2(unhex(array_join({in_order}, '')), 256))"
+    stretches = materialize(summarize(turns, "conv_id", "tier", digest=digest, spoken="sum(text_bytes)"))
+    cut = derive(turns.join(_tops(stretches), ["conv_id", "tier"]), goes_on=f"length > (tier + 1) * {tier_turns}")
+    return materialize(union_all([whole.join(long, "conv_id", "left_anti"), cut.select(*whole.columns)])), stretches
+
+
+def _tops(stretches: DataFrame) -> DataFrame:
+    """The ``top`` of every stretch. Each follows from the one before, but only a digest per stretch streams by."""
+
+    def chained(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for conv_id, of_conversation in groupby(rows, itemgetter(0)):
+            top = _ROOT
+            for _, tier, digest in of_conversation:
+                yield conv_id, tier, top
+                top = _node_below(top, digest)
+
+    def name_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(chained(_rows(batches)), "conv_id", "tier", "top")
+
+    ordered = stretches.repartition("conv_id").sortWithinPartitions("conv_id", "tier")
+    return ordered.select("conv_id", "tier", "digest").mapInArrow(name_tops, "conv_id long, tier long, top binary")
+
+
+def _shards(rows: Iterable[tuple], shard_size: int) -> Iterator[dict[_Stretch, list[_Turn]]]:
+    """Runs of stretches below one top, bounded in stretches and turns. A row without a digest only names a stretch."""
+    for _, below_top in groupby(rows, itemgetter(1)):
+        shard, size = {}, 0
+        for stretch, turns in groupby(below_top, itemgetter(0, 1, 2, 3)):
+            shard[_Stretch(*stretch)] = path = [_Turn(*row[4:]) for row in turns if row[4] is not None]
+            size += len(path)
+            if len(shard) >= shard_size or size >= _SHARD_TURNS:
+                yield shard
+                shard, size = {}, 0
+        if shard:
             yield shard
-            shard, size = {}, 0
-    if shard:
-        yield shard
 
 
-def _walk(shard: dict[int, list[_Turn]]) -> pa.RecordBatch:
+def _walk(shard: dict[_Stretch, list[_Turn]], tier_turns: int) -> pa.RecordBatch:
     """The shard's parts of nodes, depth first. Bit n of a bitset stands for its n-th smallest conversation."""
-    ids, paths = list(shard), list(shard.values())
+    tier, top, *_ = next(iter(shard))
+    ids, paths = [stretch.conv_id for stretch in shard], list(shard.values())
+    unfinished = sum(stretch.goes_on << number for number, stretch in enumerate(shard))
     postings, of_length = defaultdict(int), defaultdict(int)
     for number, path in enumerate(paths):
         of_length[len(path)] |= 1 << number
         for position, turn in enumerate(path):
             postings[position, turn.digest] |= 1 << number
 
-    parts, waiting = [], [((1 << len(ids)) - 1, _ROOT, 0, 0, _Turn(_ROOT, None, 0))]
+    parts, waiting = [], [((1 << len(ids)) - 1, top, 0, 0, _Turn(top, None, 0))]
     while waiting:
         members, node, parent_place, depth, turn = waiting.pop()
         ended = members & of_length[depth]
         going_on = members ^ ended
         while going_on:
-            next_turn = paths[_lowest_bit(going_on)][depth]
-            child = going_on & postings[depth, next_turn.digest]
-            name = hashlib.blake2b(node + next_turn.digest, digest_size=_DIGEST_BYTES).digest()
-            waiting.append((child, name, len(parts), depth + 1, next_turn))
+            path = paths[_lowest_bit(going_on)]
+            child = going_on & postings[depth, path[depth].digest]
+            if depth + 1 < tier_turns:
+                name = _node_below(node, path[depth].digest)
+            else:
+                name = _node_below(top, hashlib.sha256(b"".join(step.digest for step in path)).digest())
+            waiting.append((child, name, len(parts), depth + 1, path[depth]))
             going_on ^= child
-        counted = (members.bit_count(), ids[_lowest_bit(members)], [ids[number] for number in _set_bits(ended)])
-        parts.append((node, parent_place, depth, turn.role, turn.text_bytes, *counted))
+        listed = ([ids[number] for number in _set_bits(ended & some)] for some in (~unfinished, unfinished))
+        counted = (members.bit_count(), ids[_lowest_bit(members)], *listed)
+        parts.append((node, parent_place, tier * tier_turns + depth, turn.role, turn.text_bytes, *counted))
 
-    node, parent_place, depth, role, text_bytes, members, first, ends = zip(*parts)
+    node, parent_place, depth, role, text_bytes, members, first, ends, passing = zip(*parts)
     subtree_end = list(range(1, len(parts) + 1))
     for place in reversed(range(len(parts))):
         subtree_end[parent_place[place]] = max(subtree_end[parent_place[place]], subtree_end[place])
     return pa.record_batch(
         {
+            "tier": np.full(len(parts), tier),
             "shard": np.full(len(parts), ids[0]),
             "place": np.arange(len(parts)),
             "subtree_end": subtree_end,
@@ -194,6 +267,7 @@ def _walk(shard: dict[int, list[_Turn]]) -> pa.RecordBatch:
             "members": members,
             "first": first,
             "ends": pa.array(ends, pa.list_(pa.int64())),
+            "passing": pa.array(passing, pa.list_(pa.int64())),
         }
     )
 
@@ -208,34 +282,64 @@ def _set_bits(bits: int) -> Iterator[int]:
         bits &= bits - 1
 
 
-def _merged(parts: DataFrame) -> DataFrame:
+def _merged(parts: DataFrame, stretches: DataFrame | None) -> DataFrame:
     """Add the parts up to nodes.
 
     What must count once per node is counted by the shard that holds its smallest member. That shard has all the node's
-    ancestors too, so every shard sums its own subtrees, and one aggregation finishes all depths at once.
+    ancestors in its tier too, so every shard sums its own subtrees, and one aggregation finishes all depths at once.
     """
     whole = summarize(parts, "node", conv_id="min(first)", is_leaf="every(subtree_end = place + 1)")
-    known = lookup(parts.drop("ends"), whole, "node", "inner")
+    known = lookup(parts.drop("ends", "passing"), whole, "node", "inner")
+    if stretches is None:
+        known = derive(known, **dict.fromkeys(_BELOW, "0L"))
+    else:
+        known = materialize(known)
+        known = known.join(_below(parts, known, stretches), ["tier", "shard", "place"], "left")
+        known = derive(known, **{name: f"coalesce({name}, 0)" for name in _BELOW})
     sums = ("n_convs", "n_children", "n_leaves", "saved_bytes")
     columns = "node binary, conv_id long, depth long, parent_conv_id long, role string"
-    shares = known.groupBy("shard").applyInArrow(_shares, ", ".join([columns, *(f"{name} long" for name in sums)]))
+    schema = ", ".join([columns, *(f"{name} long" for name in sums)])
+    shares = known.groupBy("tier", "shard").applyInArrow(_shares, schema)
     return summarize(shares, *shares.columns[: -len(sums)], **{name: f"sum({name})" for name in sums})
 
 
+def _below(parts: DataFrame, known: DataFrame, stretches: DataFrame) -> DataFrame:
+    """What the deeper tiers add to each part that conversations pass through into the next tier.
+
+    A conversation adds the children and leaves of which it is the smallest member, and the bytes of all its turns at
+    whose nodes it is not. So these are sums along single conversations, and no tier waits for another.
+    """
+    owned = summarize(
+        known.where("tier > 0 AND place > 0 AND first = conv_id"),
+        "conv_id",
+        "tier",
+        children="count_if(parent_place = 0)",
+        leaves="count_if(is_leaf)",
+        stored="sum(text_bytes)",
+    )
+    added = derive(stretches.drop("digest").join(owned, ["conv_id", "tier"], "left"), upwards="-tier")
+    measures = latest("coalesce(children, 0)"), total("leaves"), total("spoken - coalesce(stored, 0)")
+    deeper = Timeline.of(added, ["conv_id"], ["upwards"]).scan(**dict(zip(_BELOW, measures))).rows
+    passing = parts.selectExpr("tier", "shard", "place", "explode(passing) AS conv_id")
+    sums = {name: f"sum({name})" for name in _BELOW}
+    return summarize(passing.join(deeper, ["conv_id", "tier"]), "tier", "shard", "place", **sums)
+
+
 def _shares(parts: pa.Table) -> pa.Table:
-    """What one shard adds to each of its nodes."""
+    """What one shard adds to each of its nodes. The top of a deeper tier is counted in the tier above."""
     parts = parts.sort_by("place")
     conv_id, parent, subtree_end, members, text_bytes, first, is_leaf = (
         parts[name].to_numpy()
         for name in ("conv_id", "parent_place", "subtree_end", "members", "text_bytes", "first", "is_leaf")
     )
+    children_below, leaves_below, saved_below = (parts[name].to_numpy() for name in _BELOW)
     is_owned = first == conv_id
 
     def over_subtree(values: np.ndarray) -> np.ndarray:
         running = offsets_of(values)
         return running[subtree_end] - running[:-1]
 
-    return pa.table(
+    shares = pa.table(
         {
             "node": parts["node"],
             "conv_id": conv_id,
@@ -243,8 +347,9 @@ def _shares(parts: pa.Table) -> pa.Table:
             "parent_conv_id": pa.array(conv_id[parent], mask=np.arange(len(parts)) == 0),
             "role": parts["role"],
             "n_convs": members,
-            "n_children": np.bincount(parent[1:][is_owned[1:]], minlength=len(parts)),
-            "n_leaves": over_subtree(is_owned & is_leaf),
-            "saved_bytes": over_subtree((members - is_owned) * text_bytes),
+            "n_children": np.bincount(parent[1:][is_owned[1:]], minlength=len(parts)) + children_below,
+            "n_leaves": over_subtree((is_owned & is_leaf) + leaves_below),
+            "saved_bytes": over_subtree((members - is_owned) * text_bytes + saved_below),
         }
     )
+    return shares.slice(1) if parts["tier"][0].as_py() else shares

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from stallwise.llm import prefix_trie
 from stallwise.llm.prefix_trie import build_trie, with_texts
 from stallwise.llm.queries import share_prefixes, trie_report
 from tests.helpers import values
@@ -57,6 +58,31 @@ def test_nodes_are_exact_with_a_hot_opening_a_hot_conversation_and_a_long_one(sp
     assert sorted(sum(pieces, [])) == sorted(paths) and max(map(len, pieces)) <= shard_size
 
 
+@pytest.mark.parametrize("tier_turns, shard_size", [(1, 1024), (5, 2)])
+def test_long_conversations_that_part_and_end_around_the_tiers_give_exact_nodes(spark, tier_turns, shard_size):
+    dice, said = random.Random(3), [(role, text) for role in ("user", "bot") for text in ("hi", "grüß 🙂", "")]
+    trunk = dice.choices(said, k=200)
+    paths = {n: trunk[: dice.randrange(17)] + dice.choices(said[:2], k=dice.randrange(8)) for n in range(-20, 40)}
+    paths |= {7: trunk, 2**63 - 1: trunk, -(2**63): trunk[:10], 50: trunk[:10], 51: [said[0]] + trunk[:60], 52: []}
+    ids = spark.createDataFrame([(number,) for number in paths], "conv_id long")
+    assert bag(trie_report(build_trie(as_turns(spark, paths), ids, shard_size, tier_turns))) == list_every_prefix(paths)
+
+
+def test_no_shard_holds_a_conversation_of_very_many_repeated_rows_whole(slicing_spark, monkeypatch):
+    rows = [(1, None, "user", "ping")] * 70 + [(1, 0, "bot", "pong")] * 30 + [(2, None, "user", "ping")] * 25
+    paths = {1: [row[2:] for row in rows[:100]], 2: [row[2:] for row in rows[100:]]}
+    sizes, merged = [], prefix_trie._merged
+
+    def measured(parts, stretches):
+        sizes.extend(values(parts.groupBy("tier", "shard").count(), "count"))
+        return merged(parts, stretches)
+
+    monkeypatch.setattr(prefix_trie, "_merged", measured)
+    trie = build_trie(slicing_spark.createDataFrame(rows, TURNS), tier_turns=10)
+    assert bag(trie_report(trie)) == list_every_prefix(paths)
+    assert max(sizes) == 11
+
+
 def test_nulls_ties_and_repeated_rows_have_their_stated_meaning(spark):
     rows = [(1, 0, "a", "b"), (1, None, None, None), (2, 0, "", ""), (2, 1, "a", "b"), (None, 0, "lost", "lost")]
     rows += [(3, 0, "a", "bc"), (4, 0, "ab", "c"), (5, 0, "x", "y"), (5, 0, "x", "y"), (6, 0, "x", "y")]
