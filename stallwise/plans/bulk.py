@@ -23,6 +23,7 @@ from stallwise.operators.allocation import refused_requests
 from stallwise.operators.changes import defaults_for
 from stallwise.operators.frames import derive, lookup, mark_known, mark_matched, summarize, union_all
 from stallwise.operators.ranking import number_rows
+from stallwise.operators.skipping import IdSpans
 from stallwise.plans import carts
 from stallwise.plans.deletes import removed_rows, restricting_children, without_deleted
 from stallwise.plans.job import Applied, run_step
@@ -254,11 +255,12 @@ def update_from_rows(
     feed = materialize(summarize(keyed, spec.key, asked=f"struct({winners})"))
 
     typed = {name: f"nvl2(asked.{name}, try_cast(asked.{name} AS {spec[name].type}), {name})" for name in given}
-    matched = derive(store[table], old="struct(*)").join(feed, spec.key)
+    near = IdSpans.of(feed, spec.key)
+    matched = derive(near.filter(store[table]), old="struct(*)").join(feed, spec.key)
     others = store[table].join(feed, spec.key, "left_anti")
     changed, details = _update(store, table, matched, others, typed, actor, run_time)
-    unknown = derive(feed.join(store[table], spec.key, "left_anti"), outcome="'not_found'")
-    return Applied(changed, union_all([details, unknown]))
+    unknown = derive(feed.join(near.filter(store[table]), spec.key, "left_anti"), outcome="'not_found'")
+    return Applied(changed, union_all([near.filter(details), unknown]))
 
 
 def _update(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.conditions import among
 from stallwise.operators.frames import derive, differing_rows, summarize, union_all
+from stallwise.operators.skipping import IdSpans
 from stallwise.session import materialize, run_concurrently
 from stallwise.sources import files
 from stallwise.sources.tables import LaidOut
@@ -49,12 +50,10 @@ def stage_differences(table: LaidOut, rows: DataFrame, keys: DataFrame | None, p
 
     before, after = stored, rows
     if keys is not None:
-        count, lowest, highest = keys.selectExpr("count(*)", f"nvl(min({key}), 0)", f"nvl(max({key}), 0)").first()
-        if not count:
+        near = IdSpans.of(keys, key)
+        if not near.count:
             return Staged(path)
-        # Literal bounds reach the scans, which then skip the row groups of all other ids.
-        in_range = f"{key} BETWEEN {lowest} AND {highest} OR {key} IS NULL"
-        before, after = keyed(stored.where(in_range), keys), keyed(rows.where(in_range), keys)
+        before, after = keyed(near.filter(stored), keys), keyed(near.filter(rows), keys)
     differing = differing_rows(before.drop("_folder"), after.drop("_folder"))
     changes = materialize(keyed(union_all([derive(before, _lost="true"), derive(after, _lost="false")]), differing))
     loses_rows = dict(summarize(changes, "_folder", loses_rows="any(_lost)").collect())

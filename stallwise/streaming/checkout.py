@@ -23,7 +23,7 @@ from stallwise.sources.store import Source, Store
 from stallwise.streaming.history import History
 from stallwise.streaming.revising import REQUEST_TABLES, following, from_first_of, ledger, run_on_requests, unseen
 from stallwise.streaming.runner import Feed, starting_store
-from stallwise.streaming.scope import Scope
+from stallwise.streaming.scope import Scope, unhandled
 
 _TABLES = ("cart", "cart_item", "product", *REQUEST_TABLES)
 
@@ -68,7 +68,7 @@ def _check_out_batch(store: Store, target: str, batch: DataFrame, batch_id: int)
     spark = store.spark
     decided, lines, inventory = ledger(spark, target), _lines(spark, target), _inventory(spark, target)
     earlier = decided.read(batch_id)
-    new = unseen(earlier, store.unhandled(batch))
+    new = unseen(earlier, unhandled(store, batch))
 
     if earlier is None:
         decisions, sold = _decide(store, new)

@@ -26,7 +26,7 @@ from stallwise.sources.readings import as_measures, changed_measures, read_once
 from stallwise.sources.store import Source, Store, sole_writer
 from stallwise.streaming.revising import ledger, reopen, run_on_requests
 from stallwise.streaming.runner import Feed
-from stallwise.streaming.scope import Scope
+from stallwise.streaming.scope import Scope, unhandled
 
 _BEFORE_ALL = f"{-(1 << 63)}L"
 
@@ -81,7 +81,7 @@ def _measures(store: Store) -> DataFrame:
 def _apply_batch(spark: SparkSession, target: str, batch: DataFrame, _: int) -> None:
     """Ledgers are partitioned by the store's run number, so a batch that never reached the store counts for nothing."""
     with sole_writer(spark, target) as store:
-        new = materialize(store.unhandled(batch))
+        new = materialize(unhandled(store, batch))
         arrived, run = _kinds_in(new), store.version + 1
         since = store.note.get("streaming_since", run)
         subjects = [subject for subject in _SUBJECTS if set(subject.kinds) & set(arrived)]

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise.functions.conditions import SUCCEEDED, one_of
 from stallwise.operators.frames import derive, lookup, summarize, union_all
+from stallwise.operators.skipping import IdSpans
 from stallwise.schema import request_columns
 from stallwise.session import materialize, run_concurrently, scratch_space
 from stallwise.sources.store import Source, Store, empty_table
 from stallwise.streaming.history import History
 from stallwise.streaming.runner import Feed, run_to_end, starting_store
-from stallwise.streaming.scope import Scope
+from stallwise.streaming.scope import Scope, unhandled
 
 # What every stream of requests needs of its store.
 REQUEST_TABLES = ("request_log", "request_outcome")
@@ -98,7 +99,7 @@ def unseen(decided: DataFrame | None, batch: DataFrame) -> DataFrame:
     arrived = materialize(batch.distinct())
     if decided is None:
         return arrived
-    return materialize(arrived.join(from_first_of(decided, arrived), "seq", "left_anti"))
+    return materialize(arrived.join(IdSpans.of(arrived, "seq").filter(decided), "seq", "left_anti"))
 
 
 def reopen(decided: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> Reopened:
@@ -124,7 +125,7 @@ def from_first_of(decided: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _revise(rule: KeyedRule, store: Store, target: str, state: History, batch: DataFrame, batch_id: int) -> None:
     decided = ledger(store.spark, target)
-    requests, undone = reopen(decided.read(batch_id), store.unhandled(batch), rule.keys)
+    requests, undone = reopen(decided.read(batch_id), unhandled(store, batch), rule.keys)
     if undone is None:
         attached, earlier = rule.attach(store, requests), None
     else:

@@ -1,8 +1,8 @@
 """Cutting the stored tables down to what one micro-batch can touch.
 
 A rule joins its requests to whole tables. For a small batch that would shuffle the whole shop every time,
-so the batch's ids are broadcast and the tables filtered where they lie. Ids that are too many to broadcast
-filter nothing, and the rule's own joins do the work.
+so the batch's ids are broadcast and the tables filtered where they lie, skipping row groups that hold none of them.
+Ids that are too many to broadcast filter nothing, and the rule's own joins do the work.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.operators.skipping import IdSpans
 from stallwise.session import materialize
 from stallwise.sources.store import Store
 
@@ -23,9 +24,9 @@ _SCOPED_TABLES = ("product", "cart", "cart_item", "shop_order", "payment", "ship
 
 @dataclass(frozen=True)
 class Scope:
-    """Per id column, the values that matter, each set counted and found small."""
+    """Per id column, the values that matter, each set counted and found small, and the spans that cover them."""
 
-    ids: Mapping[str, DataFrame]
+    ids: Mapping[str, tuple[DataFrame, IdSpans]]
 
     @classmethod
     def of(cls, store: Store, requests: DataFrame) -> Scope:
@@ -41,9 +42,9 @@ class Scope:
         return scope
 
     def filter(self, rows: DataFrame) -> DataFrame:
-        for column, wanted in self.ids.items():
+        for column, (wanted, near) in self.ids.items():
             if column in rows.columns:
-                rows = rows.join(F.broadcast(wanted), column, "left_semi")
+                rows = near.filter(rows).join(F.broadcast(wanted), column, "left_semi")
         return rows
 
     def narrow(self, store: Store) -> Store:
@@ -53,4 +54,12 @@ class Scope:
 
     def _with(self, rows: DataFrame, column: str) -> Scope:
         values = materialize(rows.select(column).distinct())
-        return Scope({**self.ids, column: values}) if values.count() <= MAX_BROADCAST_IDS else self
+        near = IdSpans.of(values, column)
+        return Scope({**self.ids, column: (values, near)}) if near.count <= MAX_BROADCAST_IDS else self
+
+
+def unhandled(store: Store, batch: DataFrame) -> DataFrame:
+    """One copy of each request in the batch that has no outcome. Only outcomes near its own ``seq`` values are read."""
+    if store.has("request_outcome"):
+        store = store.replace("request_outcome", IdSpans.of(batch, "seq").filter(store["request_outcome"]))
+    return store.unhandled(batch)
