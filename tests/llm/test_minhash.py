@@ -11,7 +11,7 @@ import pytest
 from stallwise.llm import minhash
 from stallwise.llm.minhash import Banding, drop_near_duplicates, group_near_duplicates, shingle_set
 from stallwise.llm.queries import group_by_minhash
-from tests.helpers import values
+from tests.helpers import plan_of, values
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 
@@ -125,3 +125,17 @@ def test_tables_without_rows_or_words_give_no_links(spark):
 
 def test_the_report_groups_the_sample_as_all_pairs_do(spark, sample, sample_rows):
     assert bag(group_by_minhash(spark, sample)) == compare_all_pairs(sample_rows, 2)
+
+
+def test_keys_and_sets_of_near_copies_are_never_gathered_for_a_broadcast(spark, monkeypatch):
+    plans, materialize = [], minhash.materialize
+
+    def explained(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(minhash, "materialize", explained)
+    groups = group_near_duplicates(documents(spark, [(seed, edited(prose(1, 300), seed, 1)) for seed in range(40)]))
+    assert set(values(groups, "component_id")) == {0}
+    assert any("Join" in plan for plan in plans)
+    assert not [plan for plan in (*plans, plan_of(groups)) if "Broadcast" in plan]
