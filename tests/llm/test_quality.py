@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallwise.llm.plain_sql import TEXT_MEASURES
-from stallwise.llm.quality import fit_log_ratios, judge_quality
+from stallwise.llm.quality import _tokens, fit_log_ratios, judge_quality
 from stallwise.llm.queries import read_table, screen_quality
-from tests.helpers import assert_same_rows, records, values
+from tests.helpers import assert_same_rows, plan_of, records, values
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words_of
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -90,3 +90,15 @@ def test_the_report_matches_plain_sql_and_never_leaves_the_jvm(spark, sample, sa
     report.where("kept").explain()
     plan = capsys.readouterr().out
     assert not re.search("Python|Arrow|Pandas|Exchange", plan) and plan.count("flatten(") == 1
+
+
+def test_a_text_is_validated_once_and_split_alike_at_every_character(spark):
+    # Made up for the test: each control, punctuation and Latin character and some Unicode spaces, amid letters.
+    rows = [(code, f"a{chr(code)}b{chr(code) * 2}!") for code in (*range(0x180), 0x2003, 0x2028, 0x3000, 0x1F642)]
+    docs = documents(spark, rows)
+    token = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|[!-/:-@\[-`{-~]+"
+    tokens = docs.select("doc_id", _tokens(F.col("text")).alias("tokens"))
+    assert dict(values(tokens)) == {code: re.findall(token, text) for code, text in rows}
+    judged = judge_quality(docs, [0])
+    assert plan_of(judged).lower().replace("_", "").count("makevalid") == 1
+    assert bag(judged, *MEASURES) == Counter(measure(*row) for row in rows)
