@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallwise.functions.conditions import SUCCEEDED
 from stallwise.functions.money import wide_or_zero
@@ -20,6 +19,8 @@ from stallwise.plans.statuses import as_payment_changes, date_payments, set_stat
 from stallwise.session import materialize
 from stallwise.sources.store import Source, Store
 
+_ORDER_TABLES = ("shop_order", "payment", "shipment")
+
 
 def order_lifecycle(
     spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
@@ -61,12 +62,20 @@ def run_journeys(before: Store, run_time: datetime) -> Applied:
     )
     payments = as_payment_changes(orders)
     deliveries = derive(payments, kind="'set_shipment'", status="'delivered'")
+    first_id = orders.selectExpr("min(order_id)").first()[0]
+    of_new_orders = "false" if first_id is None else f"order_id >= {first_id}L"
+
+    def pay(part: Store) -> Store:
+        return date_payments(set_statuses(part, payments, ("set_payment",)).store, payments)
+
+    def deliver(part: Store) -> Store:
+        return set_statuses(part, deliveries, ("set_shipment",)).store
 
-    store = date_payments(set_statuses(store, payments, ("set_payment",)).store, payments)
+    store = store.confined(_ORDER_TABLES, of_new_orders, pay)
     store = dispatch(store, run_time).store
-    store = set_statuses(store, deliveries, ("set_shipment",)).store
+    store = store.confined(_ORDER_TABLES, of_new_orders, deliver)
 
-    raised = store["notification"].where(F.col("notification_id") > before.last_id("notification"))
+    raised = store.appended_since(before, "notification")
     users = (
         mark_known(store["shop_user"].select("user_id"), before["shop_user"], "user_id", "was_stored")
         .join(summarize(orders, "user_id", placed="count(*)", spent="sum(total_amount)"), "user_id", "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -183,6 +183,35 @@ class Store:
         """Drop the rows of a table whose ``on`` column occurs in ``gone``."""
         return self.replace(name, lookup(self[name], gone, on, "left_anti"), only=gone.select(on), loses_rows=True)
 
+    def confined(self, names: Sequence[str], condition: str, step: Callable[[Store], Store]) -> Store:
+        """Run a ``step`` that needs, and updates, only those rows of the named tables that meet ``condition``.
+
+        The other rows take part in none of its joins. If all that meet it were appended and are not saved yet, they
+        are still appended afterwards, so that saving does not rewrite their table.
+        """
+        parts = {name: self[name].where(condition) for name in names}
+        changed = step(replace(self, replaced=self.replaced | parts, appended=_without(self.appended, *names)))
+        for name in names:
+            rows, others = changed[name], f"({condition}) IS NOT TRUE"
+            older = replace(self, appended={})[name]
+            if rows is not parts[name] and not (name in self.appended and older.where(condition).isEmpty()):
+                whole = union_all([self[name].where(others), rows])
+                changed = replace(changed, replaced=changed.replaced | {name: whole})
+                continue
+            changed = changed.as_saved(name)
+            if name in self.replaced:
+                changed = replace(changed, replaced=changed.replaced | {name: older})
+            if name in self.appended:
+                added = self.appended[name]
+                added = added if rows is parts[name] else union_all([added.where(others), rows])
+                changed = replace(changed, appended=changed.appended | {name: added})
+        return changed
+
+    def appended_since(self, earlier: Store, name: str) -> DataFrame:
+        """The rows that unsaved changes have appended to a table of the ``earlier`` store, as they were appended."""
+        added = self.ever_appended.get(name, ())[len(earlier.ever_appended.get(name, ())) :]
+        return union_all(added) if added else empty_table(self.spark, name)
+
     def laid_out(self, name: str, layout: Layout) -> Store:
         """Have a table written anew in a layout, which later changes then keep."""
         return replace(self.replace(name, self[name]), relaid=self.relaid | {name: layout})
@@ -345,5 +374,5 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return fill_defaults(spark.range(0).limit(0), TABLES[name])
 
 
-def _without(changes: Mapping[str, DataFrame], name: str) -> dict[str, DataFrame]:
-    return {table: rows for table, rows in changes.items() if table != name}
+def _without(changes: Mapping[str, DataFrame], *names: str) -> dict[str, DataFrame]:
+    return {table: rows for table, rows in changes.items() if table not in names}

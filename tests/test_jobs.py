@@ -7,8 +7,10 @@ import shutil
 import pytest
 
 from stallwise import Store
+from stallwise.plans.lifecycle import order_lifecycle
+from tests import shops
 from tests.expectations import JOBS
-from tests.helpers import assert_recorded, assert_returns, assert_same_tables, owned_copy
+from tests.helpers import assert_recorded, assert_returns, assert_same_tables, owned_copy, values
 from tests.serial_shop import SerialShop
 
 
@@ -46,3 +48,21 @@ def checks_in_place(side_by_side, spark, crowded_shop, tmp_path_factory):
 @pytest.mark.parametrize("rewriting_job", JOBS, ids=lambda job: job.__name__)
 def test_job_equals_serial_run_when_it_rewrites_only_some_folders(checks_in_place, rewriting_job):
     checks_in_place[rewriting_job].result()
+
+
+def test_paying_and_delivering_new_orders_rewrites_no_stored_order_or_payment(spark, tmp_path):
+    source = shops.write(shops.corner_shop() | {"request_log": shops.requests(shops.checkout(1))}, tmp_path / "shop")
+    check_job(spark, order_lifecycle, source, tmp_path / "after")
+    store = Store.open(spark, str(tmp_path / "after"))
+    assert values(store.own("shop_order").read(), "order_id", "order_status") == [(7, "delivered")]
+    assert values(store.own("payment").read(), "order_id", "payment_status") == [(7, "completed")]
+
+
+def test_a_confined_step_also_reaches_the_stored_rows_that_meet_its_condition(spark, corner_shop):
+    store = Store.open(spark, corner_shop).append("payment", spark.sql("SELECT 7L AS payment_id, 7L AS order_id"))
+    feed = spark.range(1, 8).selectExpr("id AS seq", "id AS order_id")
+    changed = store.confined(
+        ["payment"], "order_id >= 6", lambda part: part.update("payment", feed, "order_id", payment_status="'failed'")
+    )
+    found = values(changed["payment"].selectExpr("order_id", "payment_status = 'failed'"))
+    assert sorted(found) == [(order_id, order_id >= 6) for order_id in range(1, 8)]
