@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.operators.frames import summarize, union_all
+from stallwise.operators.frames import derive, summarize, union_all
+from stallwise.session import slice_rows
 from stallwise.sources import files
 
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SLICES_PER_TASK = 20
 
 
 def write_whole(rows: DataFrame, path: str) -> None:
@@ -39,3 +44,20 @@ def changed_measures(old: DataFrame, new: DataFrame) -> DataFrame:
     both = union_all([old.withColumnRenamed("value", "old"), new.withColumnRenamed("value", "new")])
     compared = summarize(both, *old.drop("value").columns, old_value="max(old)", new_value="max(new)")
     return compared.where("NOT old_value <=> new_value")
+
+
+def changes_by_stage(readings: Sequence[DataFrame]) -> DataFrame:
+    """``changed_measures`` between each saved reading and the one before, after the ``stage_no`` of the later one.
+
+    Readings compress so well that tasks sized by bytes would each sort many millions of rows. They are dealt out by
+    their number instead, before anything is sorted, and each reading only once.
+    """
+    spark, keys, stages = readings[0].sparkSession, readings[0].drop("value").columns, range(len(readings))
+    rows = union_all(derive(readings[stage], _stage=str(stage)) for stage in stages)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / (_SLICES_PER_TASK * slice_rows(spark))))
+    values = {f"_value_{stage}": f"max(IF(_stage = {stage}, value, NULL))" for stage in stages}
+    pairs = ", ".join(f"{stage}, _value_{stage - 1}, _value_{stage}" for stage in stages[1:])
+    compared = summarize(rows.repartition(tasks, *keys), *keys, **values).selectExpr(
+        *keys, f"stack({stages[-1]}, {pairs}) AS (stage_no, old_value, new_value)"
+    )
+    return compared.where("NOT old_value <=> new_value").select("stage_no", *keys, "old_value", "new_value")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from stallwise.plans.records import submit_reviews
 from stallwise.plans.statuses import confirm_on_payment, deliver_on_shipment
 from stallwise.session import scratch_space
 from stallwise.sources.install import attach
-from stallwise.sources.readings import as_measures, changed_measures, read_once
+from stallwise.sources.readings import as_measures, changes_by_stage, read_once
 from stallwise.sources.store import Source
 from stallwise.streaming.orders import order_notifications, start_order_notifications
 from stallwise.streaming.runner import Feed
@@ -72,5 +71,4 @@ def follow_jobs(
             readings.append(reading(len(readings)))
     finally:
         announcer.stop()
-    changes = (changed_measures(*pair) for pair in pairwise(readings))
-    return union_all(rows.selectExpr(f"{stage} AS stage_no", "*") for stage, rows in enumerate(changes, 1))
+    return changes_by_stage(readings)

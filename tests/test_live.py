@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 from decimal import Decimal
 
@@ -17,6 +18,7 @@ from stallwise.reports.views import product_catalog
 from stallwise.sources import catalog
 from stallwise.sources.install import attach, catch_up, install_store
 from stallwise.sources.layout import clustered
+from stallwise.sources.readings import changed_measures, changes_by_stage
 from stallwise.sources.store import ConcurrentChange, steady
 from stallwise.streaming.into_store import stream_into_store
 from stallwise.streaming.live import run_live_store
@@ -186,3 +188,16 @@ def test_a_live_day_shows_what_a_serial_one_changes_and_is_not_run_twice(spark,
     for _ in range(2):
         assert_returns(run_live_store(spark.newSession(), crowded_shop, str(tmp_path)), expected)
         assert_same_tables(Store.open(spark, str(tmp_path)), model)
+
+
+@pytest.mark.parametrize("ids", [800, 3200])
+def test_readings_are_compared_in_tasks_that_do_not_grow_with_them(slicing_spark, ids):
+    def reading(stage):
+        value = f"IF(id % 7 = {stage}, NULL, string(id + IF(id % 3 = 0, 0, {stage}))) AS value"
+        return slicing_spark.range(stage, ids + stage, 1, 1).selectExpr("'price' AS measure", "id AS row_id", value)
+
+    readings = [reading(stage) for stage in range(3)]
+    expected = [(stage, *row) for stage in (1, 2) for row in values(changed_measures(*readings[stage - 1 : stage + 1]))]
+    found = values(changes_by_stage(readings).selectExpr("*", "spark_partition_id()"))
+    assert Counter(row[:-1] for row in found) == Counter(expected)
+    assert max(Counter(row[-1] for row in found).values()) <= 240
