@@ -224,6 +224,20 @@ def test_a_cart_tried_as_often_as_it_has_lines_costs_linear_rows_and_later_passe
     assert written.pop(1) > len(elsewhere) and 0 < max(written.values()) <= 6 * size
 
 
+@pytest.fixture(scope="module")
+def stuck_cart(spark, tmp_path_factory):
+    """Buyer 5 adds a ware before each of 60 checkouts. Ware 9 is short until it is restocked for the last ten."""
+    asked = [cart("cart_add", 5, 3, 1), checkout(5)] * 60
+    asked.insert(100, ("stock_delta", {"product_id": 9, "quantity": 1}))
+    source = shops.write(shops.corner_shop() | {"request_log": shops.requests(*asked)}, tmp_path_factory.mktemp("cart"))
+    return job._settle_history(Store.open(spark, source))
+
+
+def test_a_cart_that_is_stuck_for_long_does_not_cost_a_pass_per_checkout(stuck_cart):
+    assert values(stuck_cart.orders.orderBy("seq"), "outcome") == ["insufficient_stock"] * 50 + ["accepted"] * 10
+    assert stuck_cart.trade.stock.passes <= 10
+
+
 def test_a_product_is_as_crowded_as_the_checkouts_that_can_find_it(spark, tmp_path):
     asked = [cart("cart_add", 1, 4, 1), cart("cart_set", 1, 4, 2), *[checkout(1)] * 3, *[checkout(2)] * 5]
     log = shops.requests(*asked, *[checkout(None)] * 20)
