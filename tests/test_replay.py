@@ -229,6 +229,7 @@ def stuck_cart(spark, tmp_path_factory):
     """Buyer 5 adds a ware before each of 60 checkouts. Ware 9 is short until it is restocked for the last ten."""
     asked = [cart("cart_add", 5, 3, 1), checkout(5)] * 60
     asked.insert(100, ("stock_delta", {"product_id": 9, "quantity": 1}))
+    asked += [("check_stock", {"product_id": 2, "quantity": 1})] * 100
     source = shops.write(shops.corner_shop() | {"request_log": shops.requests(*asked)}, tmp_path_factory.mktemp("cart"))
     return job._settle_history(Store.open(spark, source))
 
@@ -238,6 +239,11 @@ def test_a_cart_that_is_stuck_for_long_does_not_cost_a_pass_per_checkout(stuck_c
     assert stuck_cart.trade.stock.passes <= 10
 
 
+def test_a_small_cart_is_simply_looked_at_however_often_it_is_tried(stuck_cart):
+    assert stuck_cart.market.persistent is None
+    assert values(stuck_cart.placed.orderBy("seq"), "total_amount") == [5 * 20 + 3 * 410 + 51 * 35] + [35] * 9
+
+
 def test_a_product_is_as_crowded_as_the_checkouts_that_can_find_it(spark, tmp_path):
     asked = [cart("cart_add", 1, 4, 1), cart("cart_set", 1, 4, 2), *[checkout(1)] * 3, *[checkout(2)] * 5]
     log = shops.requests(*asked, *[checkout(None)] * 20)
