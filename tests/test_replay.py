@@ -244,6 +244,16 @@ def test_a_small_cart_is_simply_looked_at_however_often_it_is_tried(stuck_cart):
     assert values(stuck_cart.placed.orderBy("seq"), "total_amount") == [5 * 20 + 3 * 410 + 51 * 35] + [35] * 9
 
 
+def test_a_corrected_delete_that_concerns_no_shopper_leaves_the_trade_alone(spark, tmp_path):
+    # The sign-up is made up for the test.
+    sign_up = "new_user", {"user_id": 9, "payload": json.dumps({"name": "N", "email": "x@shop.test"})}
+    log = shops.requests(sign_up, checkout(1), ("delete_user", {"user_id": 9}))
+    tables = shops.corner_shop() | {"request_log": log}
+    history = job._settle_history(Store.open(spark, shops.write(tables, tmp_path)))
+    assert (values(history.orders, "outcome"), values(history.deletes, "outcome")) == (["accepted"], ["deleted"])
+    assert history.trade.stock.passes == 1
+
+
 def test_a_product_is_as_crowded_as_the_checkouts_that_can_find_it(spark, tmp_path):
     asked = [cart("cart_add", 1, 4, 1), cart("cart_set", 1, 4, 2), *[checkout(1)] * 3, *[checkout(2)] * 5]
     log = shops.requests(*asked, *[checkout(None)] * 20)
